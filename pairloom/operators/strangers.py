@@ -1,0 +1,128 @@
+"""Rank a node's strangers, the nodes it never meets, without listing or scoring them all.
+
+Under a score that is ``monotone_apart``, a stranger's standing depends only on its frequency and its id. So a task
+needs just a block of the vocabulary, as a frequency array in id order, and the partners that a band of nodes has in
+that block. Bands and blocks are bounded, and Spark shuffles one tile of each to a task.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
+
+from pairloom.columns import FREQUENCY, NODE, X, Y
+from pairloom.functions.arrays import from_matrix, to_matrix
+from pairloom.functions.hashing import bucket, every_bucket
+from pairloom.operators.cooccurrence import Cooccurrence, both_directions
+from pairloom.workspace import concurrently, task_count
+
+BLOCK_NODES = 262_144
+BAND_NODES = 16_384
+TILE_PARTNERS = 4_000_000
+
+
+def leading_strangers(counts: Cooccurrence, n: int, symmetric: bool = False) -> DataFrame:
+    """A few strangers per node, as pairs with ``fxy`` 0, that include its ``n`` best under every monotone score.
+
+    A stranger is left out only if ``n`` others have a smaller id and at least its frequency, which outranks it
+    whatever the score and however ties fall. Unless ``symmetric``, a node considers only larger ids.
+    """
+    partners = both_directions(counts.joint) if symmetric else counts.joint
+    askers = counts.nodes.select(F.col(NODE).alias(X))
+    pick = partial(_pick_leaders, n=n, symmetric=symmetric)
+    leaders = _by_tile(counts, askers, partners.select(X, Y), pick, counts.joint.select(X, Y).schema)
+    return leaders.withColumn("fxy", F.lit(0).cast("long"))
+
+
+def count_ahead(counts: Cooccurrence, edges: DataFrame, partners: DataFrame, symmetric: bool = False) -> DataFrame:
+    """For each edge and block, the numbers of its ``x`` node's pairs that rank ``ahead`` of it, one per score.
+
+    ``edges`` and the observed ``partners`` have an array of rank ``keys``. ``edges`` also has the frequencies from
+    which a stranger ``ties`` with the edge, and from which it ``beats`` it.
+    """
+    schema = StructType(counts.joint.select(X, Y).schema.fields).add("ahead", ArrayType(LongType()))
+    return _by_tile(counts, edges, partners, partial(_count_ahead, symmetric=symmetric), schema)
+
+
+def _by_tile(
+    counts: Cooccurrence, askers: DataFrame, partners: DataFrame, work: Callable[["_Tile"], pa.Table], schema: StructType
+) -> DataFrame:
+    spark = counts.nodes.sparkSession
+    node_count, pair_count = concurrently(spark, lambda: counts.node_count, lambda: counts.pair_count)
+    blocks = max(1, math.ceil(node_count / BLOCK_NODES))
+    bands = max(math.ceil(node_count / BAND_NODES), task_count(spark, pair_count / blocks, TILE_PARTNERS))
+    vocabulary = counts.nodes.select(NODE, FREQUENCY, bucket(blocks, NODE).alias("block"), every_bucket(bands).alias("band"))
+    rows = (
+        askers.select("*", F.lit(True).alias("asks"), every_bucket(blocks).alias("block"))
+        .unionByName(partners.withColumns({"asks": F.lit(False), "block": bucket(blocks, Y)}), allowMissingColumns=True)
+        .withColumn("band", bucket(bands, X))
+    )
+    tiles = vocabulary.groupBy("band", "block").cogroup(rows.groupBy("band", "block"))
+    return tiles.applyInArrow(lambda block, band: work(_Tile(block, band)), schema)
+
+
+class _Tile:
+    """One block of the vocabulary in id order, with the asking rows and the partners of one band of nodes."""
+
+    def __init__(self, block: pa.Table, band: pa.Table):
+        self.block = block.sort_by(NODE)
+        self.ids = self.block[NODE].to_numpy()
+        self.askers = band.filter(band["asks"]).sort_by(X)
+        self.nodes = self.askers[X].unique()
+        self.partners = band.filter(pc.and_not(pc.is_in(band[X], self.nodes), band["asks"])).sort_by(X)
+        self.partner_positions = pc.index_in(self.partners[Y], self.block[NODE]).to_numpy()
+
+    def by_node(self, symmetric: bool) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Each node's asking rows, its partner rows, and the block's frequencies with 0 for all but its strangers."""
+        frequencies = self.block[FREQUENCY].to_numpy()
+        node_ids = self.nodes.to_numpy(zero_copy_only=False)
+        before, after = (np.searchsorted(self.ids, node_ids, side) for side in ("left", "right"))
+        for index, (asking, met) in enumerate(zip(self._runs(self.askers), self._runs(self.partners))):
+            strangers = frequencies.copy()
+            strangers[before[index] if symmetric else 0 : after[index]] = 0
+            strangers[self.partner_positions[met]] = 0
+            yield asking, met, strangers
+
+    def _runs(self, rows: pa.Table) -> Iterator[slice]:
+        bounds = np.searchsorted(pc.index_in(rows[X], self.nodes).to_numpy(), np.arange(len(self.nodes) + 1))
+        return map(slice, bounds[:-1], bounds[1:])
+
+
+def _pick_leaders(tile: _Tile, n: int, symmetric: bool) -> pa.Table:
+    picks = [_unbeaten(strangers, n) for _, _, strangers in tile.by_node(symmetric)]
+    owners = np.repeat(np.arange(len(picks)), [len(pick) for pick in picks])
+    positions = np.concatenate([np.empty(0, np.int64), *picks])
+    return pa.table({X: tile.nodes.take(owners), Y: tile.block[NODE].take(positions)})
+
+
+def _unbeaten(frequencies: np.ndarray, n: int) -> np.ndarray:
+    """Walk the non-zero positions ``n`` at a time, skipping those no higher than the ``n``-th highest so far."""
+    waiting = np.flatnonzero(frequencies)
+    kept, waiting = waiting[:n], waiting[n:]
+    while len(waiting):
+        waiting = waiting[frequencies[waiting] > np.partition(frequencies[kept], -n)[-n]]
+        kept, waiting = np.concatenate([kept, waiting[:n]]), waiting[n:]
+    return kept
+
+
+def _count_ahead(tile: _Tile, symmetric: bool) -> pa.Table:
+    edges = tile.askers.select([X, Y])
+    if not len(edges):
+        return edges.append_column("ahead", pa.array([], pa.list_(pa.int64())))
+    keys, ties, beats = (to_matrix(tile.askers[name])[:, :, None] for name in ("keys", "ties", "beats"))
+    rival_keys = to_matrix(tile.partners["keys"]).T if len(tile.partners) else np.empty((keys.shape[1], 0))
+    own_positions = np.searchsorted(tile.ids, edges[Y].to_numpy())[:, None, None]
+    positions = np.arange(len(tile.ids))
+    ahead = []
+    for asking, met, strangers in tile.by_node(symmetric):
+        # A rival with a smaller id is ahead on a tie; any other needs a key that is at least one unit higher.
+        frequency_needed = np.where(positions < own_positions[asking], ties[asking], beats[asking])
+        key_needed = keys[asking] + (tile.partner_positions[met] >= own_positions[asking])
+        ahead.append((strangers >= frequency_needed).sum(axis=2) + (rival_keys[:, met] >= key_needed).sum(axis=2))
+    return edges.append_column("ahead", from_matrix(np.concatenate(ahead)))
