@@ -22,7 +22,8 @@ def typical_treatments(tables: Tables, n: int) -> DataFrame:
     A concept's role comes from the table that records it. Only pairs across roles are formed.
     """
     roles = {table.name: F.when(F.col(SOURCE_TABLE) == table.name, F.col(NODE)) for table in FACT_TABLES}
-    records = pack(person_incidence(tables, SOURCE_TABLE), [OCCURRENCE], NODE, roles)
+    records = pack(person_incidence(tables, SOURCE_TABLE), [OCCURRENCE], NODE, roles).stored()
+    persons = records.groups().count()
     patients = dict(zip(roles, materialize_all(*(records.members(NODE, role).groupBy(NODE).count() for role in roles))))
 
     def counts(kind: str) -> DataFrame:
@@ -33,7 +34,7 @@ def typical_treatments(tables: Tables, n: int) -> DataFrame:
             .agg(F.count("*").alias("fxy"))
             .join(patients[role].toDF("x", "fx"), "x", "left")
             .join(patients[CONDITIONS.name].toDF("y", "fy"), "y", "left")
-            .withColumns({"kind": F.lit(kind), COHORT: F.lit(records.group_count)})
+            .withColumns({"kind": F.lit(kind), COHORT: F.lit(persons)})
         )
 
     raised = counts("drug").union(counts("procedure")).where((F.col("x") != F.col("y")) & (excess_over_chance() > 0))

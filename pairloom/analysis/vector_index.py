@@ -21,7 +21,8 @@ from pairloom.operators.neighbors import ITEM, QUERY, SKIP, TILE_VALUES, VECTOR,
 from pairloom.operators.ranking import PLACE
 from pairloom.workspace import materialize, task_count
 
-MIN_CELL_SIZE = 200
+MIN_INDEXED_VECTORS = 400
+MAX_CELL_SIZE = 4000
 MAX_CENTROID_VALUES = 4_000_000
 TRAINING_VECTORS_PER_CELL = 256
 TRAINING_STEPS = 2
@@ -39,7 +40,7 @@ def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.9) ->
     vectors = materialize(embeddings.select(F.col(NODE).alias(QUERY), unit_length(F.col(EMBEDDING)).alias(VECTOR)).dropna())
     items = first_copies(vectors.toDF(ITEM, VECTOR), n + 1)
     length = F.size(VECTOR)
-    indexed = dict(items.groupBy(length).count().where(F.col("count") >= 2 * MIN_CELL_SIZE).collect())
+    indexed = dict(items.groupBy(length).count().where(F.col("count") >= MIN_INDEXED_VECTORS).collect())
 
     one_cell = ~length.isin(list(indexed))
     filed = [(vectors.where(one_cell).withColumn("cells", F.lit([0])), items.where(one_cell).withColumn("cell", F.lit(0)))]
@@ -50,7 +51,7 @@ def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.9) ->
 
 def _file(queries: DataFrame, items: DataFrame, count: int, length: int, n: int, recall: float) -> list[DataFrame]:
     """The queries with the ``cells`` to search, and the items with their ``cell``, for vectors of one length."""
-    cells = max(1, min(count // MIN_CELL_SIZE, 4 * math.isqrt(count), MAX_CENTROID_VALUES // length))
+    cells = max(1, min(max(math.isqrt(count) // 4, count // MAX_CELL_SIZE), MAX_CENTROID_VALUES // length))
     centroids = _train(items.where(uniform(1, ITEM) < cells * TRAINING_VECTORS_PER_CELL / count), cells)
     items = materialize(items.withColumn("cell", _nearest_cells(centroids, 1)[0]))
     sizes = dict(items.groupBy("cell").count().collect())

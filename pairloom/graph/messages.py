@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import NEIGHBOR, NODE, X, Y
-from pairloom.operators.skew import BLOCK, BLOCKS, LargeGroups
+from pairloom.operators.skew import BLOCKS, LargeGroups
 from pairloom.workspace import materialize
 
 WEIGHT = "weight"
@@ -25,7 +25,7 @@ class Graph:
 
     nodes: DataFrame
     arcs: DataFrame
-    hubs: LargeGroups | None
+    hubs: LargeGroups
 
     @classmethod
     def of(cls, links: DataFrame, weight: Column | None = None) -> "Graph":
@@ -37,13 +37,11 @@ class Graph:
         nodes = materialize(arcs.groupBy(NODE).agg((F.count("*") - 1).alias("degree"), F.sum(WEIGHT).alias("strength")))
         blocks = F.ceil(F.col("degree") / HUB_DEGREE).cast("int")
         hubs = nodes.where(F.col("degree") > HUB_DEGREE).select(NODE, blocks.alias(BLOCKS))
-        return cls(nodes, arcs, None if hubs.isEmpty() else LargeGroups(materialize(hubs), [NODE], NEIGHBOR))
+        return cls(nodes, arcs, LargeGroups(None if hubs.isEmpty() else materialize(hubs), [NODE], NEIGHBOR))
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each row of ``state`` once per arc of its node. A hub's arcs are spread over several tasks."""
-        if self.hubs is None:
-            return state.join(self.arcs, NODE)
-        return self.hubs.repeat(state).join(self.hubs.spread(self.arcs), [NODE, BLOCK])
+        return self.hubs.join(state, self.arcs)
 
 
 def from_self() -> Column:

@@ -32,7 +32,7 @@ class StoredCounts:
             held = touched(self.store.read("facts", like=load), load, group)
             rows = load.withColumn("stored", F.lit(False)).unionByName(held.withColumn("stored", F.lit(True)))
             lists = {"listed": F.col(NODE), "held": F.when(F.col("stored"), F.col(NODE))}
-            baskets = pack(rows, group, NODE, lists)
+            baskets = pack(rows, group, NODE, lists).stored()
             new = F.array_except("listed", "held")
             facts = baskets.members(NODE, new)
             if self.store.version and facts.isEmpty():

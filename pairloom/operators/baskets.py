@@ -7,17 +7,18 @@ array is split into blocks, and each two blocks form a *tile* that any task can
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.hashing import bucket, every_bucket
-from pairloom.operators.skew import BLOCK, BLOCKS, LargeGroups
+from pairloom.operators.skew import BLOCK, BLOCKS, size_up
 from pairloom.workspace import materialize, task_count
 
 MEMBERS = "members"
 BLOCK_SIZE = 1024
+VOCABULARY_BLOCK_SIZE = 256
 PAIRS_PER_TASK = 10_000_000
 
 _OTHER_BLOCK = "_other_block"
@@ -33,14 +34,19 @@ class Baskets:
 
     blocks: DataFrame
     group: list[str]
-    group_count: int
     any_split: bool
     tasks: int
+    is_stored: bool = False
+
+    def stored(self) -> "Baskets":
+        """These baskets, computed once, for callers that read them more than once."""
+        return self if self.is_stored else replace(self, blocks=materialize(self.blocks), is_stored=True)
 
     def groups(self) -> DataFrame:
         """One row per group."""
         whole = self.blocks.where(F.col(BLOCKS) == 1).select(self.group)
-        return whole.union(_split_groups(self.blocks, self.group)) if self.any_split else whole
+        split = self.blocks.where(F.col(BLOCKS) > 1).select(self.group).distinct()
+        return whole.union(split) if self.any_split else whole
 
     def members(self, name: str, members: Column | str = MEMBERS) -> DataFrame:
         """One row per group and member, the member as ``name``."""
@@ -88,39 +94,27 @@ class Baskets:
         return halves.select(*self.group, "x", F.explode("ys").alias("y"))
 
 
-def pack(
-    rows: DataFrame,
-    group: Sequence[str],
-    member: str,
-    lists: Mapping[str, Column] | None = None,
-    block_size: int | None = None,
-) -> Baskets:
+def pack(rows: DataFrame, group: Sequence[str], member: str, lists: Mapping[str, Column] | None = None) -> Baskets:
     """Pack the distinct values of the ``member`` column of each group. Group columns must not be null.
 
     ``lists`` names other things to collect in their place: a struct that carries more about the member, or an
     expression that is null for members left out of that list. ``rows`` is read twice, so store it first if it is
     costly to compute.
     """
-    group = list(group)
-    lists = lists or {MEMBERS: F.col(member)}
-    spread = LargeGroups.find(rows, group, member, block_size or BLOCK_SIZE).spread(rows)
-    arrays = [F.collect_set(value).alias(name) for name, value in lists.items()]
-    blocks = materialize(spread.groupBy(*group, BLOCKS, BLOCK).agg(*arrays))
-
-    size = sum(F.size(name) for name in lists).cast("double")
-    whole, split, work = blocks.agg(
-        F.count_if(F.col(BLOCKS) == 1), F.count_if(F.col(BLOCKS) > 1), F.sum(size * size * F.col(BLOCKS) / 2)
-    ).first()
-    group_count = whole + (_split_groups(blocks, group).count() if split else 0)
-    return Baskets(blocks, group, group_count, split > 0, task_count(rows.sparkSession, work or 0, PAIRS_PER_TASK))
+    large, pairs = size_up(rows, group, member, BLOCK_SIZE)
+    arrays = [F.collect_set(value).alias(name) for name, value in (lists or {MEMBERS: F.col(member)}).items()]
+    blocks = large.spread(rows).groupBy(*group, BLOCKS, BLOCK).agg(*arrays)
+    tasks = task_count(rows.sparkSession, pairs, PAIRS_PER_TASK)
+    baskets = Baskets(blocks, list(group), large.table is not None, tasks)
+    return baskets.stored() if baskets.any_split else baskets
 
 
-def every_pair(rows: DataFrame, member: Column | str, size: int, block_size: int = 256) -> DataFrame:
+def every_pair(rows: DataFrame, member: Column | str, size: int) -> DataFrame:
     """Each two of ``size`` distinct rows once, as ``x < y``, generated tile by tile."""
-    blocks = max(1, math.ceil(size / block_size))
+    blocks = max(1, math.ceil(size / VOCABULARY_BLOCK_SIZE))
     packed = rows.groupBy(bucket(blocks, member).alias(BLOCK)).agg(F.collect_list(member).alias(MEMBERS))
     tasks = task_count(rows.sparkSession, size * size / 2, PAIRS_PER_TASK)
-    return Baskets(packed.withColumn(BLOCKS, F.lit(blocks)), [], 1, blocks > 1, tasks).pairs()
+    return Baskets(packed.withColumn(BLOCKS, F.lit(blocks)), [], blocks > 1, tasks).pairs()
 
 
 def in_order(pairs: DataFrame) -> DataFrame:
@@ -128,9 +122,5 @@ def in_order(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"x": F.least("x", "y"), "y": F.greatest("x", "y")})
 
 
-def _split_groups(blocks: DataFrame, group: list[str]) -> DataFrame:
-    return blocks.where(F.col(BLOCKS) > 1).select(group).distinct()
-
-
 def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column

@@ -139,12 +139,10 @@ def count_cooccurrence(incidence: DataFrame, by: Sequence[str] = ()) -> Cooccurr
     Repeated rows and rows with a null id change nothing. Each value of the ``by`` columns, which must not be null,
     is a cohort of its own.
     """
-    baskets = pack(from_facts(incidence, NODE, OCCURRENCE, *by), [*by, OCCURRENCE], NODE)
+    baskets = pack(from_facts(incidence, NODE, OCCURRENCE, *by), [*by, OCCURRENCE], NODE).stored()
     nodes = baskets.members(NODE).groupBy(*by, NODE).agg(F.count("*").alias(FREQUENCY))
-    if by:
-        nodes = nodes.join(baskets.groups().groupBy(*by).agg(F.count("*").alias(COHORT)), list(by), "left")
-    else:
-        nodes = nodes.withColumn(COHORT, F.lit(baskets.group_count).cast("long"))
+    cohorts = baskets.groups().groupBy(*by).agg(F.count("*").alias(COHORT))
+    nodes = nodes.join(cohorts, list(by), "left") if by else nodes.withColumn(COHORT, cohorts.scalar())
     return Cooccurrence(*materialize_all(nodes, count_pairs(baskets.pairs(), by)), tuple(by))
 
 

@@ -50,7 +50,7 @@ def best_matches(queries: DataFrame, items: DataFrame, n: int, excluded: DataFra
         asking = asking.withColumn(SKIP, F.array(QUERY))
     else:
         skips = excluded.groupBy(QUERY, bucket(blocks, ITEM).alias("block")).agg(F.collect_list(ITEM).alias(SKIP))
-        asking = asking.join(skips, [QUERY, "block"], "left")
+        asking = asking.join(skips, [QUERY, "block"], "left").withColumn(SKIP, F.coalesce(SKIP, F.array()))
     offered = items.select("*", bucket(blocks, ITEM).alias("block"), every_bucket(bands).alias("band"))
     return match_in_tiles(asking, offered, ["band", "block"], n, tiles)
 
@@ -75,7 +75,7 @@ def nearest_neighbors(embeddings: DataFrame, n: int) -> DataFrame:
 
 def first_copies(items: DataFrame, n: int) -> DataFrame:
     """Of items with equal vectors, the ``n`` with the smallest ids. The others lose every tie to these."""
-    copy = F.row_number().over(Window.partitionBy(VECTOR).orderBy(ITEM))
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64(VECTOR), VECTOR).orderBy(ITEM))
     return materialize(items.withColumn("copy", copy).where(F.col("copy") <= n).drop("copy"))
 
 
@@ -106,7 +106,7 @@ def _match_tile(queries: pa.Table, items: pa.Table, n: int) -> pa.Table:
             continue
         scores = to_matrix(step[VECTOR]) @ item_vectors
         skipped = pc.index_in(step[SKIP].flatten(), items[ITEM])
-        owners = np.repeat(np.arange(len(step)), step[SKIP].value_lengths().fill_null(0))
+        owners = np.repeat(np.arange(len(step)), step[SKIP].value_lengths())
         scores[owners[np.asarray(skipped.is_valid())], skipped.drop_null().to_numpy()] = -np.inf
         rows, columns = best_in_rows(scores, n)
         found.append(pa.table({QUERY: step[QUERY].take(rows), ITEM: items[ITEM].take(columns), SCORE: scores[rows, columns]}))

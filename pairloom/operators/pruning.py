@@ -56,33 +56,29 @@ def ranked_top_edges(
         return rank_neighbors(pairs.select(X, Y, *names), names).where(F.array_min(F.array(*ranks)) <= n)
 
     kept = materialize(keep_top_n(pairs.select(X, Y, "fx", COHORT, *names, *map(log_max_name, scores)), names, n))
-    keys = [rank_key(F.col(name)) for name in names]
+    keys = F.array(*(rank_key(F.col(name)) for name in names)).alias("keys")
     tasks = task_count(kept.sparkSession, counts.node_count * n * len(scores) ** 2, _SEARCHES_PER_TASK)
-    asking = kept.repartition(tasks, X).select(
-        X,
-        Y,
-        F.array(*keys).alias("keys"),
-        F.array(*(_frequency_reaching(score, key) for score, key in zip(scores, keys))).alias("ties"),
-        F.array(*(_frequency_reaching(score, key + 1) for score, key in zip(scores, keys))).alias("beats"),
-    )
-    partners = pairs.where(F.col("fxy") > 0).select(X, Y, F.array(*keys).alias("keys"))
+    asking = kept.repartition(tasks, X).select(X, Y, keys, F.concat(*map(_frequencies_to_match, scores)).alias("bars"))
+    partners = pairs.where(F.col("fxy") > 0).select(X, Y, keys)
     ahead = count_ahead(counts, asking, partners, symmetric).groupBy(X, Y)
     ranked = ahead.agg(*((F.sum(F.col("ahead")[index]) + 1).alias(rank) for index, rank in enumerate(ranks)))
     return ranked.join(kept, [X, Y], "left").select(X, Y, *names, *ranks)
 
 
-def _frequency_reaching(score: Score, key: Column) -> Column:
-    """The least frequency at which a stranger of ``x`` has at least this rank key, by bisection."""
+def _frequencies_to_match(score: Score) -> Column:
+    """The least frequencies at which a stranger of ``x`` ties with this edge, and beats it, each found bit by bit."""
+    most = (F.col(COHORT) - F.col("fx")).cast("double")
+    bits = F.sequence(F.floor(F.log2(most + 1)), F.lit(0))
 
-    def reaches(frequency: Column) -> Column:
-        raw = score.of("fx", frequency, F.lit(0), COHORT)
-        return rank_key(log_scaled(raw, F.col(log_max_name(score)))) >= key
+    def least_reaching(key: Column) -> Column:
+        def extend(too_low: Column, bit: Column) -> Column:
+            def verdict(trial: Column) -> Column:
+                scaled = log_scaled(score.of("fx", trial, F.lit(0), COHORT), F.col(log_max_name(score)))
+                return F.when(rank_key(scaled) >= key, too_low).otherwise(trial)
 
-    def extend(short: Column, bit: Column) -> Column:
-        trial = F.least(short + F.pow(F.lit(2.0), bit), most)
-        return F.when(reaches(trial), short).otherwise(trial)
+            return F.transform(F.array(F.least(too_low + F.pow(F.lit(2.0), bit), most)), verdict)[0]
 
-    most = (F.col(COHORT) - F.col("fx")).cast("double")
-    bits = F.sequence(F.ceil(F.log2(most + 1)), F.lit(0))
-    searched = F.when(reaches(F.lit(1)), 0.0).when(~reaches(most), most).otherwise(F.aggregate(bits, F.lit(0.0), extend))
-    return searched + 1
+        return F.aggregate(bits, F.lit(0.0), extend) + 1
+
+    key = rank_key(F.col(score.name))
+    return F.transform(F.array(key, key + 1), least_reaching)

@@ -11,39 +11,58 @@ from pairloom.workspace import materialize
 
 BLOCK = "_block"
 BLOCKS = "_blocks"
+MAX_COLLECTED_GROUPS = 5_000
 
-_PROBES_PER_BLOCK = 32
+_PROBES_PER_BLOCK = 64
 _PROBE_SEED = 17
 
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """``table`` lists the groups that exceed a block, and the number of blocks that each needs."""
+    """``table`` lists the groups that exceed a block with the number of blocks each needs; None if there are none."""
 
-    table: DataFrame
+    table: DataFrame | None
     group: list[str]
     member: str
 
-    @classmethod
-    def find(cls, rows: DataFrame, group: Sequence[str], member: str, block_size: int) -> "LargeGroups":
-        """Find the groups with more than about ``block_size`` distinct members.
-
-        Sizes are estimated from the members whose hash falls in one bucket, so this pass shuffles almost nothing.
-        The estimate decides only where rows go; every row is still processed.
-        """
-        one_in = max(1, block_size // _PROBES_PER_BLOCK)
-        probed = rows.where(bucket(one_in, F.lit(_PROBE_SEED), *group, member) == 0)
-        blocks = F.ceil(F.approx_count_distinct(member, 0.15) * one_in / block_size).cast("int")
-        sizes = probed.groupBy(*group).agg(blocks.alias(BLOCKS))
-        return cls(materialize(sizes.where(F.col(BLOCKS) > 1)), list(group), member)
-
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row its block. Rows of the same member share one."""
+        """Give each row its block, and its group's number of blocks. Rows of the same member share a block."""
+        if self.table is None:
+            return rows.withColumns({BLOCKS: F.lit(1), BLOCK: F.lit(0)})
         return self._with_block_count(rows).withColumn(BLOCK, bucket(F.col(BLOCKS), self.member))
 
-    def repeat(self, per_group: DataFrame) -> DataFrame:
-        """Repeat each row once for every block of its group, to be joined with spread rows."""
-        return self._with_block_count(per_group).withColumn(BLOCK, every_bucket(F.col(BLOCKS))).drop(BLOCKS)
+    def join(self, per_group: DataFrame, rows: DataFrame) -> DataFrame:
+        """An inner join on the group, salted so that each block of a large group's ``rows`` can go to its own task."""
+        if self.table is None:
+            return per_group.join(rows, self.group)
+        copies = self._with_block_count(per_group).withColumn(BLOCK, every_bucket(F.col(BLOCKS))).drop(BLOCKS)
+        return copies.join(self.spread(rows), [*self.group, BLOCK]).drop(BLOCK, BLOCKS)
 
     def _with_block_count(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.table, self.group, "left").fillna({BLOCKS: 1})
+
+
+def size_up(rows: DataFrame, group: Sequence[str], member: str, block_size: int) -> tuple[LargeGroups, float]:
+    """The groups with more than about ``block_size`` distinct members, and roughly how many pairs all groups make.
+
+    Sizes are estimated from the members whose hash falls in one bucket, so this pass shuffles little. The estimate
+    decides only where rows go and how many tasks there are; every row is still processed.
+    """
+    one_in = max(1, block_size // _PROBES_PER_BLOCK)
+    probed = rows.where(bucket(one_in, F.lit(_PROBE_SEED), *group, member) == 0)
+    sizes = probed.groupBy(*group).agg((F.approx_count_distinct(member, 0.15) * float(one_in)).alias("_size"))
+
+    size = F.col("_size")
+    named_if_large = [F.when(size > block_size, F.col(column)).alias(column) for column in group]
+    summary = sizes.groupBy(*named_if_large, F.ceil(size / block_size).cast("int").alias(BLOCKS)).agg(
+        F.sum(size * (size - one_in) / 2).alias("_pairs")
+    )
+    found = summary.limit(MAX_COLLECTED_GROUPS + 1).toArrow()
+    if len(found) > MAX_COLLECTED_GROUPS:
+        summary = materialize(summary)
+        any_large, pairs = True, summary.agg(F.sum("_pairs")).first()[0]
+    else:
+        any_large, pairs = any(blocks > 1 for blocks in found[BLOCKS].to_pylist()), sum(found["_pairs"].to_pylist())
+        summary = rows.sparkSession.createDataFrame(found, summary.schema) if any_large else summary
+    table = summary.where(F.col(BLOCKS) > 1).drop("_pairs") if any_large else None
+    return LargeGroups(table, list(group), member), pairs

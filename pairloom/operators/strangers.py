@@ -8,6 +8,7 @@ that block. Bands and blocks are bounded, and Spark shuffles one tile of each to
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +44,12 @@ def leading_strangers(counts: Cooccurrence, n: int, symmetric: bool = False) ->
 def count_ahead(counts: Cooccurrence, edges: DataFrame, partners: DataFrame, symmetric: bool = False) -> DataFrame:
     """For each edge and block, the numbers of its ``x`` node's pairs that rank ``ahead`` of it, one per score.
 
-    ``edges`` and the observed ``partners`` have an array of rank ``keys``. ``edges`` also has the frequencies from
-    which a stranger ``ties`` with the edge, and from which it ``beats`` it.
+    ``edges`` and the observed ``partners`` have an array of rank ``keys``. ``edges`` also has ``bars``: per score,
+    the frequency from which a stranger ties with the edge, then that from which it beats it.
     """
     schema = StructType(counts.joint.select(X, Y).schema.fields).add("ahead", ArrayType(LongType()))
+    # Spark converts long runs of null arrays to Arrow very slowly, so the partners get empty ones.
+    partners = partners.withColumn("bars", F.array())
     return _by_tile(counts, edges, partners, partial(_count_ahead, symmetric=symmetric), schema)
 
 
@@ -115,14 +118,16 @@ def _count_ahead(tile: _Tile, symmetric: bool) -> pa.Table:
     edges = tile.askers.select([X, Y])
     if not len(edges):
         return edges.append_column("ahead", pa.array([], pa.list_(pa.int64())))
-    keys, ties, beats = (to_matrix(tile.askers[name])[:, :, None] for name in ("keys", "ties", "beats"))
-    rival_keys = to_matrix(tile.partners["keys"]).T if len(tile.partners) else np.empty((keys.shape[1], 0))
-    own_positions = np.searchsorted(tile.ids, edges[Y].to_numpy())[:, None, None]
-    positions = np.arange(len(tile.ids))
-    ahead = []
+    keys, bars = (to_matrix(tile.askers[name]).astype(np.int64) for name in ("keys", "bars"))
+    ties, beats = bars[:, ::2], bars[:, 1::2]
+    rival_keys = to_matrix(tile.partners["keys"]) if len(tile.partners) else keys[:0]
+    positions = np.searchsorted(tile.ids, edges[Y].to_numpy())
+    ahead = np.zeros_like(keys)
     for asking, met, strangers in tile.by_node(symmetric):
         # A rival with a smaller id is ahead on a tie; any other needs a key that is at least one unit higher.
-        frequency_needed = np.where(positions < own_positions[asking], ties[asking], beats[asking])
-        key_needed = keys[asking] + (tile.partner_positions[met] >= own_positions[asking])
-        ahead.append((strangers >= frequency_needed).sum(axis=2) + (rival_keys[:, met] >= key_needed).sum(axis=2))
-    return edges.append_column("ahead", from_matrix(np.concatenate(ahead)))
+        loses_ties = tile.partner_positions[met] >= positions[asking, None]
+        ahead[asking] = (rival_keys[met].T >= keys[asking, :, None] + loses_ties[:, None]).sum(axis=2)
+        for edge, score in product(range(asking.start, asking.stop), range(keys.shape[1])):
+            ahead[edge, score] += np.count_nonzero(strangers[: positions[edge]] >= ties[edge, score])
+            ahead[edge, score] += np.count_nonzero(strangers[positions[edge] :] >= beats[edge, score])
+    return edges.append_column("ahead", from_matrix(ahead))

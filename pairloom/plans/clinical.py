@@ -13,7 +13,7 @@ from pairloom.functions.scores import DEFAULT_SCORES, Score
 from pairloom.operators.cooccurrence import Cooccurrence, count_cooccurrence
 from pairloom.operators.dictionary import build_dictionary, decode, encode
 from pairloom.operators.embeddings import embed_descriptions
-from pairloom.operators.ranking import PLACE, top_per_group
+from pairloom.operators.ranking import PLACE, top_of_large_groups
 from pairloom.operators.scoring import scored_edges
 from pairloom.plans.mining import EdgeOptions, MinedGraph, graph_from_counts
 from pairloom.sources.clinical import CONCEPT, person_incidence, roster_size
@@ -120,5 +120,5 @@ def strongest_by_domain(edges: DataFrame, tables: Tables, score: str, n: int) ->
     domains = {"first_domain": F.least("x_domain", "y_domain"), "second_domain": F.greatest("x_domain", "y_domain")}
     placed = with_concept_field(edges.select(*ends, score), tables, "domain_id", "domain")
     placed = placed.fillna(UNKNOWN_DOMAIN, ["x_domain", "y_domain"]).withColumns(domains)
-    best = top_per_group(placed.select(*ends, *domains, score), list(domains), score, ends, n)
+    best = top_of_large_groups(placed.select(*ends, *domains, score), list(domains), score, ends, n)
     return with_concept_field(best, tables, "concept_name", "name").select(*ends, "x_name", "y_name", *domains, PLACE, score)

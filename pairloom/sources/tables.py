@@ -2,13 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.sources.files import SharedPath
-from pairloom.workspace import scratch_path
+from pairloom.workspace import concurrently, scratch_path
 
 _NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
 
@@ -68,6 +68,9 @@ def scratch_database(spark: SparkSession) -> str:
 
 def register_tables(spark: SparkSession, folder: str, names: Iterable[str], database: str) -> None:
     """List Parquet tables of ``folder`` in a catalog database, as external tables. No data is copied."""
-    for name in names:
+
+    def register(name: str) -> None:
         location = SharedPath(spark, parquet_path(folder, name)).uri
         spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
+
+    concurrently(spark, *(partial(register, name) for name in names))
