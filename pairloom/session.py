@@ -1,20 +1,20 @@
 """The Spark session that the command line runs on."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.app.name": "pairloom",
+SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lookups by node or occurrence meet hot keys; splitting those is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative and streaming jobs run the same few hundred pieces of generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or start a session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
+    """Get or start a session with the settings that suit the library. All others come from the cluster."""
+    return SparkSession.builder.appName("pairloom").config(map=SETTINGS | (overrides or {})).getOrCreate()
