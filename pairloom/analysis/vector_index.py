@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pairloom.columns import EMBEDDING, NEIGHBOR, NODE
 from pairloom.functions.arrays import from_matrix, to_matrix, unit_length
 from pairloom.functions.hashing import bucket, every_bucket, uniform
-from pairloom.operators.neighbors import ITEM, QUERY, SKIP, TILE_VALUES, VECTOR, best_matches, first_copies, match_in_tiles
+from pairloom.functions.scaling import as_ranked
+from pairloom.operators.neighbors import ITEM, QUERY, SCORE, SKIP, TILE_VALUES, VECTOR, best_matches, first_copies, match_in_tiles
 from pairloom.operators.ranking import PLACE
 from pairloom.workspace import materialize, task_count
 
@@ -46,7 +47,8 @@ def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.9) ->
     filed = [(vectors.where(one_cell).withColumn("cells", F.lit([0])), items.where(one_cell).withColumn("cell", F.lit(0)))]
     filed += [_file(vectors.where(length == size), items.where(length == size), count, size, n, recall) for size, count in indexed.items()]
     asking, offered = (reduce(DataFrame.union, side).withColumn("length", length) for side in zip(*filed))
-    return _search(asking.withColumn("cell", F.explode("cells")), offered, n).toDF(NODE, NEIGHBOR, "cosine", PLACE)
+    matches = _search(asking.withColumn("cell", F.explode("cells")), offered, n)
+    return matches.withColumn(SCORE, as_ranked(F.col(SCORE))).toDF(NODE, NEIGHBOR, "cosine", PLACE)
 
 
 def _file(queries: DataFrame, items: DataFrame, count: int, length: int, n: int, recall: float) -> list[DataFrame]:

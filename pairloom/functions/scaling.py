@@ -29,3 +29,8 @@ def clipped_logit(score: Column) -> Column:
 def rank_key(score: Column) -> Column:
     """A score in units of 1e-9, so that floating-point noise does not decide ranks. Null if it is not a number."""
     return F.rint(F.nanvl(score, F.lit(None).cast("double")) * RANK_PRECISION)
+
+
+def as_ranked(score: Column) -> Column:
+    """A score at the precision that ranks it, so that it never rises from one place to the next."""
+    return rank_key(score) / RANK_PRECISION

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,11 +49,25 @@ def score_names(scores: Sequence[Score]) -> list[str]:
     return names
 
 
-def _information(fx: Column, fy: Column, fxy: Column, n: Column, ratio: Callable[..., Column]) -> Column:
-    """Mean of ``log2(ratio(count, row total, column total))`` over the 2x2 presence table, weighted by count."""
-    no_x, no_y = n - fx, n - fy
-    cells = [(fxy, fx, fy), (fx - fxy, fx, no_y), (fy - fxy, no_x, fy), (no_x - fy + fxy, no_x, no_y)]
-    terms = [F.when(cell[0] > 0, cell[0] * F.log(ratio(*cell))).otherwise(0.0) for cell in cells]
+class _Cell(NamedTuple):
+    """A cell of a pair's 2x2 presence table. It holds ``excess / N`` more occurrences than chance would give it."""
+
+    count: Column
+    row_total: Column
+    column_total: Column
+    excess: Column
+
+
+def _bits(fx: Column, fy: Column, fxy: Column, n: Column, nats: Callable[[_Cell], Column]) -> Column:
+    """The mean of ``nats`` over the non-empty cells, weighted by their counts, in bits."""
+    no_x, no_y, excess = n - fx, n - fy, n * fxy - fx * fy
+    cells = [
+        _Cell(fxy, fx, fy, excess),
+        _Cell(fx - fxy, fx, no_y, -excess),
+        _Cell(fy - fxy, no_x, fy, -excess),
+        _Cell(no_x - fy + fxy, no_x, no_y, excess),
+    ]
+    terms = [F.when(cell.count > 0, cell.count * nats(cell)).otherwise(0.0) for cell in cells]
     return F.try_divide(sum(terms[1:], terms[0]), n * math.log(2))
 
 
@@ -63,7 +78,8 @@ def _chi_squared(fx: Column, fy: Column, fxy: Column, n: Column) -> Column:
 
 
 def _mutual_information(fx: Column, fy: Column, fxy: Column, n: Column) -> Column:
-    bits = _information(fx, fy, fxy, n, lambda count, row, column: F.try_divide(count * n, row * column))
+    # In a large cohort the ratio of count to chance is so near 1 that only its difference from 1 keeps its digits.
+    bits = _bits(fx, fy, fxy, n, lambda cell: F.log1p(F.try_divide(cell.excess, cell.row_total * cell.column_total)))
     return F.greatest(bits, F.lit(0.0))
 
 
@@ -82,6 +98,15 @@ def _jlh(fx: Column, fy: Column, fxy: Column, n: Column) -> Column:
     return F.when(fxy * n > fx * fy, (within_y - overall) * within_y / overall).otherwise(0.0)
 
 
+def _mutual_information_literal(fx: Column, fy: Column, fxy: Column, n: Column) -> Column:
+    return _bits(fx, fy, fxy, n, lambda cell: F.log(F.try_divide(cell.count, cell.row_total + cell.column_total)))
+
+
+def _jlh_literal(fx: Column, fy: Column, fxy: Column, n: Column) -> Column:
+    # Adding zero turns the negative zero of pairs that never meet into a plain one.
+    return F.try_divide((fxy - fx) * fxy, n * fx) + 0.0
+
+
 # Pearson's statistic of the 2x2 presence table. Unsigned: nodes that avoid each other score highly too.
 CHI_SQUARED = Score("chi_squared", _chi_squared, monotone_apart=True)
 # Bits that the presence of one node tells about the other. Also unsigned.
@@ -96,11 +121,8 @@ DEFAULT_SCORES = (CHI_SQUARED, MUTUAL_INFORMATION, NGD, JLH)
 # Variants for comparing with tables made under other conventions. They are never positive, so use them unscaled.
 # The first adds the marginal totals that the textbook multiplies; the second puts the joint share of x and y in
 # place of x's share among y's occurrences.
-MUTUAL_INFORMATION_LITERAL = Score(
-    "mutual_information_literal",
-    lambda fx, fy, fxy, n: _information(fx, fy, fxy, n, lambda count, row, column: F.try_divide(count, row + column)),
-)
-JLH_LITERAL = Score("jlh_literal", lambda fx, fy, fxy, n: F.try_divide((fxy - fx) * fxy, n * fx) + 0.0)
+MUTUAL_INFORMATION_LITERAL = Score("mutual_information_literal", _mutual_information_literal)
+JLH_LITERAL = Score("jlh_literal", _jlh_literal)
 
 
 def excess_over_chance(lift: int = 1) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import NODE, OCCURRENCE
+from pairloom.functions.scaling import as_ranked
 from pairloom.operators.dictionary import build_dictionary, decode, encode
 from pairloom.operators.incidence import deduplicate
 from pairloom.operators.neighbors import ITEM, QUERY, SCORE, VECTOR, best_matches
@@ -41,4 +42,4 @@ def factor_suggestions(
 
     best = best_matches(queries, items, n, excluded=numbered.select(*(F.col(name).cast("int") for name in (QUERY, ITEM))))
     named = decode(decode(best, occurrences, QUERY), nodes, ITEM)
-    return named.select(F.col(QUERY).alias(OCCURRENCE), PLACE, F.col(ITEM).alias(NODE), SCORE)
+    return named.select(F.col(QUERY).alias(OCCURRENCE), PLACE, F.col(ITEM).alias(NODE), as_ranked(F.col(SCORE)).alias(SCORE))

@@ -263,8 +263,13 @@ SCORE_AGREEMENT_SQL = sql.statement(
             rank() OVER (PARTITION BY name ORDER BY round(v, 9))
                 + (count(*) OVER (PARTITION BY name, round(v, 9)) - 1) / 2 AS mean_rank
         FROM long)""",
-    """SELECT a.name AS first_score, b.name AS second_score, nullif(corr(a.v, b.v), 'nan') AS pearson,
-        nullif(corr(a.mean_rank, b.mean_rank), 'nan') AS spearman,
-        count(*) FILTER (a.is_top AND b.is_top) AS shared_top_edges
-    FROM ranks a JOIN ranks b USING (x, y) WHERE a.name < b.name GROUP BY ALL""",
+    f"""couples AS (
+        SELECT *, unnest([{sql.each("'{}'")}]) AS second_score
+        FROM (SELECT unnest([{sql.each("'{}'")}]) AS first_score))""",
+    """measures AS (
+        SELECT a.name AS first_score, b.name AS second_score, nullif(corr(a.v, b.v), 'nan') AS pearson,
+            nullif(corr(a.mean_rank, b.mean_rank), 'nan') AS spearman, count(*) FILTER (a.is_top AND b.is_top) AS shared
+        FROM ranks a JOIN ranks b USING (x, y) GROUP BY ALL)""",
+    """SELECT first_score, second_score, pearson, spearman, coalesce(shared, 0) AS shared_top_edges
+    FROM couples LEFT JOIN measures USING (first_score, second_score) WHERE first_score < second_score""",
 )

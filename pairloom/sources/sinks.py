@@ -13,6 +13,7 @@ DICTIONARY_FOLDER = "node_id_mappings"
 _CSV_OPTIONS = {
     "header": False,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

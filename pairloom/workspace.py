@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from pairloom.sources.files import OwnFolder
 
+MIN_TASKS = 2
 MAX_TASKS = 100_000
 
 _run_folders: dict[str, str] = {}
@@ -107,4 +108,4 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
     No task gets more than ``per_task`` units of work, and all cores are used unless tasks would be tiny.
     """
     needed = work / per_task
-    return min(MAX_TASKS, math.ceil(max(1, needed, min(spark.sparkContext.defaultParallelism, 100 * needed))))
+    return min(MAX_TASKS, math.ceil(max(MIN_TASKS, needed, min(spark.sparkContext.defaultParallelism, 100 * needed))))
