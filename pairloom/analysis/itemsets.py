@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import FREQUENCY, NODE, OCCURRENCE
-from pairloom.operators.baskets import pack
-from pairloom.operators.cooccurrence import count_pairs
+from pairloom.operators.cooccurrence import count_pairs, pack_occurrences
 from pairloom.operators.incidence import deduplicate
 from pairloom.workspace import materialize
 
@@ -34,7 +33,7 @@ class _CommonNodes:
 def frequent_pairs(incidence: DataFrame, share: float) -> DataFrame:
     """The pairs in at least ``share`` of the occurrences, with exact ``fxy``, counting only pairs of common nodes."""
     common = _CommonNodes(incidence, share, 1)
-    return count_pairs(pack(common.incidence, [OCCURRENCE], NODE).pairs()).where(F.col("fxy") >= common.threshold)
+    return count_pairs(pack_occurrences(common.incidence).pairs()).where(F.col("fxy") >= common.threshold)
 
 
 def frequent_sets(incidence: DataFrame, share: float, min_count: int = 1) -> DataFrame:

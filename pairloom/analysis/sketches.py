@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pairloom.columns import FREQUENCY, NODE, OCCURRENCE, X, Y
 from pairloom.functions.hashing import bucket
 from pairloom.operators.baskets import pack
-from pairloom.operators.cooccurrence import count_pairs
-from pairloom.operators.incidence import deduplicate, from_facts
+from pairloom.operators.cooccurrence import count_pairs, pack_occurrences
+from pairloom.operators.incidence import deduplicate
 from pairloom.workspace import materialize
 
 SKETCH = "sketch"
@@ -36,7 +36,7 @@ class Sample(NamedTuple):
 
 def sample_pairs(incidence: DataFrame, one_in: int, seed: int = 0) -> Sample:
     """Preview the pair counts from one in so many occurrences, each chosen by the hash of its id and kept whole."""
-    baskets = pack(from_facts(incidence).where(bucket(one_in, F.lit(seed), OCCURRENCE) == 0), [OCCURRENCE], NODE).stored()
+    baskets = pack_occurrences(incidence.where(bucket(one_in, F.lit(seed), OCCURRENCE) == 0)).stored()
     pairs = count_pairs(baskets.pairs()).withColumnRenamed("fxy", "sample_fxy")
     return Sample(baskets.groups(), pairs.withColumn("fxy_estimate", F.col("sample_fxy") * one_in))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, FREQUENCY, NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import JLH, excess_over_chance
-from pairloom.operators.cooccurrence import Cooccurrence, count_cooccurrence
+from pairloom.operators.cooccurrence import Cooccurrence, count_baskets, pack_occurrences
 from pairloom.operators.incidence import deduplicate
 from pairloom.operators.ranking import top_per_group
 from pairloom.operators.scoring import add_scores
@@ -18,8 +18,7 @@ from pairloom.workspace import materialize, materialize_all
 
 def subgroup_counts(incidence: DataFrame, membership: DataFrame, subgroup: str) -> Cooccurrence:
     """Counts with each subgroup as a cohort of its own. No step is keyed by the subgroup alone, so sizes may differ."""
-    membership = materialize(membership)
-    counts = count_cooccurrence(incidence.join(membership, OCCURRENCE), by=[subgroup])
+    counts = count_baskets(pack_occurrences(incidence).within(membership))
     return counts.with_cohort_size(_sizes(membership, subgroup, COHORT))
 
 

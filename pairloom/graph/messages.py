@@ -37,7 +37,8 @@ class Graph:
         nodes = materialize(arcs.groupBy(NODE).agg((F.count("*") - 1).alias("degree"), F.sum(WEIGHT).alias("strength")))
         blocks = F.ceil(F.col("degree") / HUB_DEGREE).cast("int")
         hubs = nodes.where(F.col("degree") > HUB_DEGREE).select(NODE, blocks.alias(BLOCKS))
-        return cls(nodes, arcs, LargeGroups(None if hubs.isEmpty() else materialize(hubs), [NODE], NEIGHBOR))
+        count = hubs.count()
+        return cls(nodes, arcs, LargeGroups(materialize(hubs) if count else hubs, count, [NODE], NEIGHBOR))
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each row of ``state`` once per arc of its node. A hub's arcs are spread over several tasks."""

@@ -42,6 +42,11 @@ class Baskets:
         """These baskets, computed once, for callers that read them more than once."""
         return self if self.is_stored else replace(self, blocks=materialize(self.blocks), is_stored=True)
 
+    def within(self, membership: DataFrame) -> "Baskets":
+        """Each group once per row that ``membership`` has for it; that table's other columns join the group's."""
+        added = [column for column in membership.columns if column not in self.group]
+        return replace(self, blocks=self.blocks.join(membership, self.group), group=added + self.group, is_stored=False)
+
     def groups(self) -> DataFrame:
         """One row per group."""
         whole = self.blocks.where(F.col(BLOCKS) == 1).select(self.group)
@@ -105,7 +110,7 @@ def pack(rows: DataFrame, group: Sequence[str], member: str, lists: Mapping[str,
     arrays = [F.collect_set(value).alias(name) for name, value in (lists or {MEMBERS: F.col(member)}).items()]
     blocks = large.spread(rows).groupBy(*group, BLOCKS, BLOCK).agg(*arrays)
     tasks = task_count(rows.sparkSession, pairs, PAIRS_PER_TASK)
-    baskets = Baskets(blocks, list(group), large.table is not None, tasks)
+    baskets = Baskets(blocks, list(group), large.count > 0, tasks)
     return baskets.stored() if baskets.any_split else baskets
 
 

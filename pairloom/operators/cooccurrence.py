@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pairloom.columns import COHORT, COUNTS, FREQUENCY, NODE, OCCURRENCE, X, Y
 from pairloom.functions.hashing import bucket, every_bucket
 from pairloom.functions.statistics import pairs_among
-from pairloom.operators.baskets import PAIRS_PER_TASK, every_pair, pack
+from pairloom.operators.baskets import PAIRS_PER_TASK, Baskets, every_pair, pack
 from pairloom.operators.incidence import from_facts
 from pairloom.workspace import materialize, materialize_all, task_count
 
@@ -139,10 +139,21 @@ def count_cooccurrence(incidence: DataFrame, by: Sequence[str] = ()) -> Cooccurr
     Repeated rows and rows with a null id change nothing. Each value of the ``by`` columns, which must not be null,
     is a cohort of its own.
     """
-    baskets = pack(from_facts(incidence, NODE, OCCURRENCE, *by), [*by, OCCURRENCE], NODE).stored()
+    return count_baskets(pack_occurrences(incidence, by))
+
+
+def pack_occurrences(incidence: DataFrame, by: Sequence[str] = ()) -> Baskets:
+    """The distinct nodes of each occurrence, apart for each value of the ``by`` columns."""
+    return pack(from_facts(incidence, NODE, OCCURRENCE, *by), [*by, OCCURRENCE], NODE)
+
+
+def count_baskets(baskets: Baskets) -> Cooccurrence:
+    """Count packed occurrences. Any further group columns divide them into cohorts."""
+    baskets = baskets.stored()
+    by = [column for column in baskets.group if column != OCCURRENCE]
     nodes = baskets.members(NODE).groupBy(*by, NODE).agg(F.count("*").alias(FREQUENCY))
     cohorts = baskets.groups().groupBy(*by).agg(F.count("*").alias(COHORT))
-    nodes = nodes.join(cohorts, list(by), "left") if by else nodes.withColumn(COHORT, cohorts.scalar())
+    nodes = nodes.join(cohorts, by, "left") if by else nodes.withColumn(COHORT, cohorts.scalar())
     return Cooccurrence(*materialize_all(nodes, count_pairs(baskets.pairs(), by)), tuple(by))
 
 

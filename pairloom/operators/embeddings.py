@@ -13,8 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from pairloom.columns import DESCRIPTION, EMBEDDING, NODE, OCCURRENCE
 from pairloom.functions.arrays import from_matrix
 from pairloom.functions.encoders import Encoder
-from pairloom.operators.baskets import pack
-from pairloom.operators.incidence import from_facts
+from pairloom.operators.cooccurrence import pack_occurrences
 
 BATCH_SIZE = 1024
 
@@ -51,7 +50,7 @@ def _encode(encoder: Encoder, texts: list[str]) -> np.ndarray:
 def pool_embeddings(incidence: DataFrame, embeddings: DataFrame, dimension: int) -> DataFrame:
     """Per occurrence: its distinct ``nodes``, how many are ``embedded_nodes``, and the mean of their embeddings."""
     # Packing leaves an occurrence's nodes side by side, so their vectors are summed before any is shuffled.
-    held = pack(from_facts(incidence), [OCCURRENCE], NODE).members(NODE)
+    held = pack_occurrences(incidence).members(NODE)
     rows = held.join(embeddings.select(NODE, EMBEDDING), NODE, "left")
     vector = array_to_vector(F.coalesce(EMBEDDING, F.array_repeat(F.lit(0.0), dimension)))
     pooled = rows.groupBy(OCCURRENCE).agg(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.hashing import bucket, every_bucket
@@ -12,6 +12,7 @@ from pairloom.workspace import materialize
 BLOCK = "_block"
 BLOCKS = "_blocks"
 MAX_COLLECTED_GROUPS = 5_000
+MAX_BROADCAST_GROUPS = 500_000
 
 _PROBES_PER_BLOCK = 64
 _PROBE_SEED = 17
@@ -19,27 +20,32 @@ _PROBE_SEED = 17
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """``table`` lists the groups that exceed a block with the number of blocks each needs; None if there are none."""
+    """``table`` lists the ``count`` groups that exceed a block, with the number of blocks that each needs."""
 
-    table: DataFrame | None
+    table: DataFrame
+    count: int
     group: list[str]
     member: str
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row its block, and its group's number of blocks. Rows of the same member share a block."""
-        if self.table is None:
+        """Give each row its block, and its group's number of blocks. Copies of a row may be merged."""
+        if not self.count:
             return rows.withColumns({BLOCKS: F.lit(1), BLOCK: F.lit(0)})
-        return self._with_block_count(rows).withColumn(BLOCK, bucket(F.col(BLOCKS), self.member))
+        return self._with_blocks(rows, bucket(F.col(BLOCKS), self.member))
 
     def join(self, per_group: DataFrame, rows: DataFrame) -> DataFrame:
-        """An inner join on the group, salted so that each block of a large group's ``rows`` can go to its own task."""
-        if self.table is None:
+        """Join two tables of distinct rows on the group, salted so that each block of ``rows`` can have its own task."""
+        if not self.count:
             return per_group.join(rows, self.group)
-        copies = self._with_block_count(per_group).withColumn(BLOCK, every_bucket(F.col(BLOCKS))).drop(BLOCKS)
+        copies = self._with_blocks(per_group, every_bucket(F.col(BLOCKS))).drop(BLOCKS)
         return copies.join(self.spread(rows), [*self.group, BLOCK]).drop(BLOCK, BLOCKS)
 
-    def _with_block_count(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.table, self.group, "left").fillna({BLOCKS: 1})
+    def _with_blocks(self, rows: DataFrame, block: Column) -> DataFrame:
+        if self.count <= MAX_BROADCAST_GROUPS:
+            return rows.join(F.broadcast(self.table), self.group, "left").fillna({BLOCKS: 1}).withColumn(BLOCK, block)
+        # This join shuffles by group, so copies are merged before it, and the blocks are spread out again after it.
+        sized = rows.distinct().join(self.table, self.group, "left").fillna({BLOCKS: 1})
+        return sized.withColumn(BLOCK, block).repartition(*self.group, BLOCK)
 
 
 def size_up(rows: DataFrame, group: Sequence[str], member: str, block_size: int) -> tuple[LargeGroups, float]:
@@ -52,17 +58,18 @@ def size_up(rows: DataFrame, group: Sequence[str], member: str, block_size: int)
     probed = rows.where(bucket(one_in, F.lit(_PROBE_SEED), *group, member) == 0)
     sizes = probed.groupBy(*group).agg((F.approx_count_distinct(member, 0.15) * float(one_in)).alias("_size"))
 
+    # One row for each large group, and one for all the others together.
     size = F.col("_size")
     named_if_large = [F.when(size > block_size, F.col(column)).alias(column) for column in group]
-    summary = sizes.groupBy(*named_if_large, F.ceil(size / block_size).cast("int").alias(BLOCKS)).agg(
-        F.sum(size * (size - one_in) / 2).alias("_pairs")
-    )
+    blocks = F.ceil(size / block_size).cast("int").alias(BLOCKS)
+    summary = sizes.groupBy(*named_if_large, blocks).agg(F.sum(size * (size - one_in) / 2).alias("_pairs"))
+
+    is_large = F.col(BLOCKS) > 1
     found = summary.limit(MAX_COLLECTED_GROUPS + 1).toArrow()
     if len(found) > MAX_COLLECTED_GROUPS:
         summary = materialize(summary)
-        any_large, pairs = True, summary.agg(F.sum("_pairs")).first()[0]
+        count, pairs = summary.agg(F.count_if(is_large), F.sum("_pairs")).first()
     else:
-        any_large, pairs = any(blocks > 1 for blocks in found[BLOCKS].to_pylist()), sum(found["_pairs"].to_pylist())
-        summary = rows.sparkSession.createDataFrame(found, summary.schema) if any_large else summary
-    table = summary.where(F.col(BLOCKS) > 1).drop("_pairs") if any_large else None
-    return LargeGroups(table, list(group), member), pairs
+        summary = rows.sparkSession.createDataFrame(found, summary.schema)
+        count, pairs = sum(blocks > 1 for blocks in found[BLOCKS].to_pylist()), sum(found["_pairs"].to_pylist())
+    return LargeGroups(summary.where(is_large).drop("_pairs"), count, list(group), member), pairs

@@ -6,8 +6,8 @@ from pyspark.sql.types import LongType
 from pairloom.analysis import sizing
 from pairloom.columns import COHORT, NODE, OCCURRENCE, X, Y
 from pairloom.operators import incidence
-from pairloom.operators.baskets import every_pair, pack
-from pairloom.operators.cooccurrence import count_pairs
+from pairloom.operators.baskets import every_pair
+from pairloom.operators.cooccurrence import count_pairs, pack_occurrences
 from pairloom.operators.dictionary import build_dictionary, encode
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, as_terms, clinical_catalog, concept_facts, mentions, term_counts
@@ -139,7 +139,7 @@ CANDIDATE_PAIRS_SQL = sql.statement(sql.TERM_COUNTS, "SELECT x AS x_node, y AS y
 
 def cooccurrence_join(spark: SparkSession, folder: str) -> DataFrame:
     """The evidence behind the pair counts: each document with each two terms that it holds."""
-    meetings = pack(incidence.from_facts(mentions(spark, folder)), [OCCURRENCE], NODE).pairs()
+    meetings = pack_occurrences(mentions(spark, folder)).pairs()
     return as_terms(meetings.toDF(OCCURRENCE, X, Y))
 
 
@@ -152,7 +152,7 @@ COOCCURRENCE_JOIN_SQL = sql.statement(
 
 def pair_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """The number of persons who have each pair of concepts that meet."""
-    return as_concepts(count_pairs(pack(concept_facts(spark, folder), [OCCURRENCE], NODE).pairs()))
+    return as_concepts(count_pairs(pack_occurrences(concept_facts(spark, folder)).pairs()))
 
 
 PAIR_FREQUENCY_SQL = sql.statement(sql.CONCEPT_COUNTS, "SELECT x AS x_concept_id, y AS y_concept_id, fxy FROM observed")

@@ -1,9 +1,9 @@
 """Intermediate tables in the cluster's shared folder, and helpers to size and overlap Spark jobs.
 
 A result that is read more than once is written as Parquet under ``spark.checkpoint.dir``. That cuts its lineage,
-survives the loss of any executor, and tells the planner its true size. The library therefore gives no broadcast
-hints: Spark broadcasts a stored table only if it is under ``spark.sql.autoBroadcastJoinThreshold``, and otherwise
-shuffles it, splitting skewed partitions.
+survives the loss of any executor, and tells the planner its true size. Joins with such tables therefore need
+no hints: Spark broadcasts one only if it is under ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles
+it, splitting skewed partitions.
 """
 
 import math

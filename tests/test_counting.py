@@ -41,9 +41,10 @@ def test_all_pairs_match_brute_force(spark, tiny_blocks, rows):
     }
 
 
-@pytest.mark.parametrize("collected", [5000, 2], ids=["few large groups", "too many to collect"])
-def test_split_occurrences_lose_and_repeat_no_pair(spark, tiny_blocks, like_a_cluster, monkeypatch, collected):
-    monkeypatch.setattr(skew, "MAX_COLLECTED_GROUPS", collected)
+@pytest.mark.parametrize("limit", [5000, 2], ids=["few large groups", "too many to collect or broadcast"])
+def test_split_occurrences_lose_and_repeat_no_pair(spark, tiny_blocks, like_a_cluster, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_COLLECTED_GROUPS", limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", limit)
     rows = skewed_rows()
     assert by_pair(count_cooccurrence(incidence_of(spark, rows).repartition(5)).joint) == Counts.of(rows).joint
 
