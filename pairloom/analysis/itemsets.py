@@ -1,22 +1,25 @@
-"""Common combinations of nodes. A combination is at most as common as its rarest node, so rare nodes go first."""
+"""Common combinations of nodes. A combination is at most as common as any part of it, so rare parts go first."""
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import FREQUENCY, NODE, OCCURRENCE
+from pairloom.operators.baskets import PAIRS_PER_TASK
 from pairloom.operators.cooccurrence import count_pairs, pack_occurrences
 from pairloom.operators.incidence import deduplicate
-from pairloom.workspace import materialize
+from pairloom.workspace import materialize, task_count
+
+_WORD_BITS = 64
 
 
 class _CommonNodes:
     """The nodes held by at least ``share`` of the occurrences, and their incidence rows.
 
-    However large the vocabulary, there are at most (mean nodes per occurrence) / ``share`` of them.
+    However large the vocabulary, there are at most (mean nodes per occurrence) / ``share`` such nodes.
     """
 
     def __init__(self, incidence: DataFrame, share: float, min_count: int):
@@ -37,19 +40,42 @@ def frequent_pairs(incidence: DataFrame, share: float) -> DataFrame:
 
 
 def frequent_sets(incidence: DataFrame, share: float, min_count: int = 1) -> DataFrame:
-    """All sets of two or more nodes that ``share`` of the occurrences, and at least ``min_count``, hold in full.
+    """All sets of two or more ``nodes`` that ``share`` of the occurrences, and at least ``min_count``, hold in full.
 
-    ``lift`` is the set's share over the product of its members' shares.
+    ``lift`` is the set's share over the product of its members' shares. Sets grow one node at a time by intersecting
+    bitmaps of their occurrences (Zaki, 2000). A row holds one 64-bit word of a bitmap, so even the commonest set is
+    spread over the whole cluster.
     """
     common = _CommonNodes(incidence, share, min_count)
-    baskets = materialize(common.incidence.groupBy(OCCURRENCE).agg(F.collect_list(NODE).alias("items")).select("items"))
-    # Half a count below the threshold, so that floating point cannot move the whole number that Spark derives.
-    support = min(1.0, (common.threshold - 0.5) / max(1, baskets.count()))
-    parallelism = incidence.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(minSupport=support, numPartitions=parallelism).fit(baskets).freqItemsets
+    work = common.cohort_size / _WORD_BITS * common.nodes.count() ** 2 / 2
+    tasks = task_count(incidence.sparkSession, work, PAIRS_PER_TASK)
+    bitmaps, levels = _node_bitmaps(common), []
+    while not (levels and levels[-1].isEmpty()):
+        grown = _grow(materialize(bitmaps).repartition(tasks, "stem", "word"))
+        counted = grown.groupBy("stem", NODE).agg(F.sum(F.bit_count("bits")).alias("occurrences"))
+        levels.append(materialize(counted.where(F.col("occurrences") >= common.threshold)))
+        bitmaps = grown.join(levels[-1], ["stem", NODE], "left_semi")
 
-    sets = found.where(F.size("items") > 1).select(F.sort_array("items").alias("nodes"), F.col("freq").alias("occurrences"))
+    nodes = F.sort_array(F.array_append("stem", F.col(NODE))).alias("nodes")
+    sets = reduce(DataFrame.union, levels).select(nodes, F.size(nodes).alias("set_size"), "occurrences")
     members = sets.withColumn(NODE, F.explode("nodes")).join(common.nodes, NODE, "left")
-    chance = F.product(F.col(FREQUENCY) / common.cohort_size)
-    lifted = members.groupBy("nodes", "occurrences").agg((F.col("occurrences") / common.cohort_size / chance).alias("lift"))
-    return lifted.select("nodes", F.size("nodes").alias("set_size"), "occurrences", "lift")
+    by_chance = common.cohort_size * F.product(F.col(FREQUENCY) / common.cohort_size)
+    return members.groupBy(sets.columns).agg((F.col("occurrences") / by_chance).alias("lift"))
+
+
+def _node_bitmaps(common: _CommonNodes) -> DataFrame:
+    """Each common node, as a set with an empty ``stem``, and the ``bits`` of its occurrences in each ``word``."""
+    baskets = common.incidence.groupBy(OCCURRENCE).agg(F.collect_list(NODE).alias("nodes"))
+    # Stored, so that an occurrence keeps its position if a later task is retried.
+    placed = materialize(baskets.select("nodes", F.monotonically_increasing_id().alias("position")))
+    members = placed.select("position", F.slice("nodes", 1, 0).alias("stem"), F.explode("nodes").alias(NODE))
+    word, bit = F.expr(f"position div {_WORD_BITS}"), F.expr(f"shiftleft(1L, int(position % {_WORD_BITS}))")
+    return members.groupBy("stem", word.alias("word"), NODE).agg(F.bit_or(bit).alias("bits"))
+
+
+def _grow(bitmaps: DataFrame) -> DataFrame:
+    """Unite each two sets that differ only in their last node."""
+    siblings = bitmaps.select("stem", "word", NODE, "bits").toDF("stem", "word", "earlier", "earlier_bits")
+    pairs = bitmaps.join(siblings.hint("merge"), ["stem", "word"]).where(F.col("earlier") < F.col(NODE))
+    united = {"stem": F.array_append("stem", F.col("earlier")), "bits": F.col("bits").bitwiseAND(F.col("earlier_bits"))}
+    return pairs.withColumns(united).select("stem", "word", NODE, "bits").where(F.col("bits") != 0)

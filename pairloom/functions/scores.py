@@ -18,9 +18,9 @@ class Score:
     ``formula`` takes ``fx``, ``fy``, ``fxy`` and the cohort size as double columns. Any Spark expression will do, a
     pandas UDF too. Use ``try_divide`` where a divisor can be 0.
 
-    ``monotone_apart`` promises that, for nodes that never meet, the formula is a built-in expression that is defined,
-    not negative, the same in both directions, and never falls as a frequency grows. Pruning can then find the best
-    of those pairs without listing them all.
+    ``monotone_apart`` is a promise about nodes that never meet: that the formula is a built-in expression, and is
+    either null for them all, or not negative, the same in both directions, and never falls as a frequency grows.
+    Pruning can then find the best of those pairs without listing them all.
     """
 
     name: str

@@ -29,7 +29,7 @@ class StoredCounts:
         group = [*self.by, OCCURRENCE]
         with scratch_scope(self.store.spark):
             load = materialize(from_facts(incidence, NODE, OCCURRENCE, *self.by).select(*group, NODE).distinct())
-            held = touched(self.store.read("facts", like=load), load, group)
+            held = materialize(touched(self.store.read("facts"), load, group)) if self.store.version else load.limit(0)
             rows = load.withColumn("stored", F.lit(False)).unionByName(held.withColumn("stored", F.lit(True)))
             lists = {"listed": F.col(NODE), "held": F.when(F.col("stored"), F.col(NODE))}
             baskets = pack(rows, group, NODE, lists).stored()

@@ -56,7 +56,7 @@ def ranked_top_edges(
         return rank_neighbors(pairs.select(X, Y, *names), names).where(F.array_min(F.array(*ranks)) <= n)
 
     kept = materialize(keep_top_n(pairs.select(X, Y, "fx", COHORT, *names, *map(log_max_name, scores)), names, n))
-    keys = F.array(*(rank_key(F.col(name)) for name in names)).alias("keys")
+    keys = F.array(*(_key(F.col(name)) for name in names)).alias("keys")
     tasks = task_count(kept.sparkSession, counts.node_count * n * len(scores) ** 2, _SEARCHES_PER_TASK)
     asking = kept.repartition(tasks, X).select(X, Y, keys, F.concat(*map(_frequencies_to_match, scores)).alias("bars"))
     partners = pairs.where(F.col("fxy") > 0).select(X, Y, keys)
@@ -65,6 +65,11 @@ def ranked_top_edges(
     return ranked.join(kept, [X, Y], "left").select(X, Y, *names, *ranks)
 
 
+def _key(scaled: Column) -> Column:
+    """The rank key of a scaled score, with a missing one below all others."""
+    return F.coalesce(rank_key(scaled), F.lit(-1.0))
+
+
 def _frequencies_to_match(score: Score) -> Column:
     """The least frequencies at which a stranger of ``x`` ties with this edge, and beats it, each found bit by bit."""
     most = (F.col(COHORT) - F.col("fx")).cast("double")
@@ -74,11 +79,11 @@ def _frequencies_to_match(score: Score) -> Column:
         def extend(too_low: Column, bit: Column) -> Column:
             def verdict(trial: Column) -> Column:
                 scaled = log_scaled(score.of("fx", trial, F.lit(0), COHORT), F.col(log_max_name(score)))
-                return F.when(rank_key(scaled) >= key, too_low).otherwise(trial)
+                return F.when(_key(scaled) >= key, too_low).otherwise(trial)
 
             return F.transform(F.array(F.least(too_low + F.pow(F.lit(2.0), bit), most)), verdict)[0]
 
         return F.aggregate(bits, F.lit(0.0), extend) + 1
 
-    key = rank_key(F.col(score.name))
+    key = _key(F.col(score.name))
     return F.transform(F.array(key, key + 1), least_reaching)

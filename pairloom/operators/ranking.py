@@ -54,5 +54,8 @@ def keep_top_n(edges: DataFrame, names: Sequence[str], n: int) -> DataFrame:
 
 
 def rank_neighbors(edges: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add every edge's rank among its ``x`` node's edges under each named score, as ``<name>_rank``."""
+    """Add every edge's rank among its ``x`` node's edges under each named score, as ``<name>_rank``.
+
+    One task sorts all of a node's edges. That suits a table of all pairs, in which no node has a large share.
+    """
     return edges.withColumns({f"{name}_rank": _place([X], name, [Y]).cast("long") for name in names})

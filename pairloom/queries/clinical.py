@@ -10,18 +10,19 @@ from pairloom.columns import NODE, X, Y
 from pairloom.functions.encoders import BigramEncoder
 from pairloom.functions.scores import DEFAULT_SCORES, JLH_LITERAL, MUTUAL_INFORMATION, MUTUAL_INFORMATION_LITERAL, NGD, score_names
 from pairloom.operators.cooccurrence import count_cooccurrence
+from pairloom.operators.dictionary import build_dictionary, decode, encode
 from pairloom.operators.fusion import SIMILARITY
 from pairloom.operators.incidence import as_text, deduplicate
 from pairloom.operators.pruning import ranked_top_edges, top_edges
 from pairloom.operators.scoring import add_scores
-from pairloom.operators.vectors import VECTOR_PARTS
+from pairloom.operators.vectors import VECTOR_PARTS, node_vectors
 from pairloom.plans.clinical import ClinicalEdgeJob, mine_clinical_graph, roster_counts, strongest_by_domain, with_concept_field
 from pairloom.plans.mining import EdgeOptions
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, clinical_catalog, cohort_counts, concept_counts, concept_facts
 from pairloom.sources.clinical import CONCEPT, person_incidence, roster_rows
 from pairloom.sources.tables import Tables
-from pairloom.workspace import materialize, scratch_path
+from pairloom.workspace import concurrently, materialize, scratch_path, write_and_read
 
 
 def _edge_job(spark: SparkSession, folder: str) -> ClinicalEdgeJob:
@@ -213,10 +214,12 @@ SYMMETRIC_TOP_NEIGHBORS_SQL = sql.statement(
 
 
 def node_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """One sparse vector per concept, holding the scores of its five best edges under any score."""
-    graph = mine_clinical_graph(Tables.in_folder(spark, folder), EdgeOptions(top_n=5))
-    numbered = graph.vectors.join(graph.dictionary.toDF(NODE, "node_number"), NODE, "left")
-    return as_concepts(numbered.select(NODE, "node_number", *VECTOR_PARTS))
+    """Save one sparse vector per concept, with the scores of its five best edges under any score; return its parts."""
+    counts = cohort_counts(spark, folder)
+    edges, dictionary = concurrently(spark, lambda: top_edges(counts, 5), lambda: build_dictionary(counts.nodes, NODE))
+    vectors = node_vectors(encode(edges, dictionary, X, Y), counts.node_count, score_names(DEFAULT_SCORES))
+    saved = write_and_read(decode(vectors.withColumn(CONCEPT, F.col(X)), dictionary, CONCEPT), scratch_path(spark, "vectors"))
+    return saved.select(CONCEPT, F.col(X).alias("node_number"), *VECTOR_PARTS)
 
 
 NODE_FEATURE_VECTORS_SQL = sql.statement(

@@ -120,16 +120,11 @@ EDGE_TABLE_SINK_SQL = EDGE_PROJECTION_SQL
 
 
 def neighbor_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Each row of ``edge_projection`` with its rank among its first term's edges under each score."""
-    return as_terms(rank_neighbors(edge_projection(spark, folder), NAMES).drop(*NAMES))
+    """Each term pair's rank among its first term's pairs, under each score."""
+    return as_terms(rank_neighbors(_edges(spark, folder), NAMES).drop(*NAMES))
 
 
-NEIGHBOR_RANK_SQL = sql.statement(
-    sql.TERM_COUNTS,
-    sql.scaled("observed"),
-    sql.kept(1),
-    f"SELECT x AS x_node, y AS y_node, {sql.each('{}_rank')} FROM ranked",
-)
+NEIGHBOR_RANK_SQL = _per_pair_sql(sql.each("{}_rank"), "ranked", sql.kept(1))
 
 
 def scale_logit(spark: SparkSession, folder: str) -> DataFrame:

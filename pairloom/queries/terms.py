@@ -1,5 +1,7 @@
 """Mining terms that are found in documents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -20,8 +22,9 @@ from pairloom.workspace import concurrently, scratch_path, write_and_read
 
 TOP_N = 5
 
-JACCARD = Score("jaccard", lambda fx, fy, fxy, n: fxy / (fx + fy - fxy))
-POINTWISE_INFORMATION = Score("pmi", lambda fx, fy, fxy, n: F.log2(fxy * n / (fx * fy)))
+# For terms that never meet, the first is always 0 and the second always undefined.
+JACCARD = Score("jaccard", lambda fx, fy, fxy, n: fxy / (fx + fy - fxy), monotone_apart=True)
+POINTWISE_INFORMATION = Score("pmi", lambda fx, fy, fxy, n: F.log2(fxy * n / (fx * fy)), monotone_apart=True)
 
 
 def score_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,10 +169,12 @@ FUSION_MODEL_APPLY_SQL = sql.statement(
 
 
 def encode_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The mentions with both text ids replaced by dense numbers, and the original texts beside them."""
+    """The mentions with both text ids replaced by dense numbers, beside the originals; the dictionaries are saved."""
     ids = [NODE, OCCURRENCE]
     rows = mentions(spark, folder).dropna(subset=ids).withColumns({f"src_{column}": F.col(column) for column in ids})
-    encoded, _ = dictionary.encode_ids(rows, *ids)
+    encoded, dictionaries = dictionary.encode_ids(rows, *ids)
+    path = scratch_path(spark, "dictionaries")
+    concurrently(spark, *(partial(dictionaries[column].write.parquet, f"{path}/{column}") for column in ids))
     return encoded
 
 

@@ -12,9 +12,11 @@ from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.operators import strangers
 from pairloom.operators.pruning import ranked_top_edges
 from pairloom.operators.ranking import top_of_large_groups, top_per_group
+from pairloom.queries.terms import POINTWISE_INFORMATION
 from tests.frames import by_pair, incidence_of, links_of
 
-UNDECLARED = [replace(score, monotone_apart=False) for score in DEFAULT_SCORES]
+DECLARED = [*DEFAULT_SCORES, POINTWISE_INFORMATION]
+UNDECLARED = [replace(score, monotone_apart=False) for score in DECLARED]
 
 
 @pytest.mark.parametrize(
@@ -28,7 +30,8 @@ def test_shortcut_gives_the_edges_and_ranks_of_all_pairs(spark, monkeypatch, sym
     chance = random.Random(2)
     rows = [(int(chance.expovariate(0.05)) * 37 % 101, chance.randrange(300)) for _ in range(700)]
     counts = count_cooccurrence(incidence_of(spark, rows)).with_cohort_size(cohort_size)
-    assert by_pair(ranked_top_edges(counts, 3, DEFAULT_SCORES, symmetric)) == by_pair(ranked_top_edges(counts, 3, UNDECLARED, symmetric))
+    shortcut, in_full = (by_pair(ranked_top_edges(counts, 3, scores, symmetric)) for scores in (DECLARED, UNDECLARED))
+    assert shortcut == in_full
 
 
 def test_a_large_vocabulary_of_strangers_yields_few_contenders(spark):
