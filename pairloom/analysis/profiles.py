@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -54,15 +54,17 @@ def similar_profiles(counts: Cooccurrence, n: int, score: Score = NGD) -> DataFr
     slab = F.floor(F.col(COLUMN) / SLAB_COLUMNS).alias("slab")
     pieces = profiles.entries.groupBy(ROW, slab).agg(F.collect_list(F.struct(COLUMN, VALUE)).alias("entries"))
 
-    def side(own: str, other: str):
-        copies = pieces.toDF(*pieces.columns).select("*", bucket(blocks, ROW).alias(own), every_bucket(blocks).alias(other))
+    def side(own: str, other: str) -> GroupedData:
+        # Fresh column identities let the two sides come from the same table.
+        copies = pieces.toDF(*pieces.columns).withColumns({own: bucket(blocks, ROW), other: every_bucket(blocks)})
         return copies.groupBy("band", "block")
 
     tiles = side("band", "block").cogroup(side("block", "band"))
     matches = tiles.applyInArrow(lambda band, block: _match_tile(band, block, n), match_schema(LongType(), LongType()))
     best = decode(top_per_group(matches, [QUERY], SCORE, [ITEM], n), profiles.dictionary, QUERY, ITEM)
     pairs = best.withColumns({X: F.least(QUERY, ITEM), Y: F.greatest(QUERY, ITEM)}).join(counts.joint, [X, Y], "left")
-    return pairs.fillna({"fxy": 0}).select(QUERY, ITEM, SCORE, "fxy", PLACE).toDF(NODE, NEIGHBOR, "cosine", "fxy", PLACE)
+    report = pairs.select(QUERY, ITEM, SCORE, F.coalesce("fxy", F.lit(0)), PLACE)
+    return report.toDF(NODE, NEIGHBOR, "cosine", "fxy", PLACE)
 
 
 class _UnitRows:

@@ -5,7 +5,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.sources.clinical import CONCEPT, FACT_TABLES, PERSON, RECORD, SOURCE_TABLE, UNMAPPED, FactTable, roster_rows
+from pairloom.sources.clinical import (
+    CONCEPT,
+    FACT_TABLES,
+    PERSON,
+    RECORD,
+    SOURCE_TABLE,
+    UNMAPPED,
+    FactTable,
+    roster_rows,
+)
 from pairloom.sources.tables import Tables, require_columns
 from pairloom.workspace import concurrently, materialize
 
@@ -29,7 +38,8 @@ def audit_facts(tables: Tables, folder: str) -> DataFrame:
     concepts = tables.read("concept", CONCEPT, "domain_id", "invalid_reason").toDF("_concept", "_domain", "_retired")
     roster = materialize(roster_rows(tables).distinct().toDF("_listed"))
 
-    writes = [partial(_sort_out, _with_verdict(rows, table, roster, concepts), table, folder) for table, rows in facts.items()]
+    marked = {table: _with_verdict(rows, table, roster, concepts) for table, rows in facts.items()}
+    writes = [partial(_sort_out, rows, table, folder) for table, rows in marked.items()]
     written = reduce(DataFrame.union, concurrently(tables.spark, *writes))
     verdicts = written.groupBy(SOURCE_TABLE, VERDICT).agg(
         F.count("*").alias("row_count"), F.count_distinct(RECORD).alias("records")
@@ -49,7 +59,8 @@ def _with_verdict(rows: DataFrame, table: FactTable, roster: DataFrame, concepts
         .when(F.col("_retired").isNotNull(), "retired")
         .otherwise("ok")
     )
-    looked_up = rows.join(roster, person == F.col("_listed"), "left").join(concepts, concept == F.col("_concept"), "left")
+    looked_up = rows.join(roster, person == F.col("_listed"), "left")
+    looked_up = looked_up.join(concepts, concept == F.col("_concept"), "left")
     return looked_up.select(*rows.columns, verdict.alias(VERDICT))
 
 

@@ -43,8 +43,12 @@ def score_quantiles(
     scaled = scale_scores(add_scores(counts.observed(), scores), scores, maxima=maxima)
     shares = [percentile / 100 for percentile in percentiles]
     names = score_names(scores)
-    sketches = scaled.agg(F.count("*").alias(PAIRS), *(F.percentile_approx(name, shares, accuracy).alias(name) for name in names))
-    cutoffs = sketches.unpivot(PAIRS, names, "score", "cutoffs").select("*", F.posexplode("cutoffs").alias("index", "cutoff"))
+    sketches = [F.percentile_approx(name, shares, accuracy).alias(name) for name in names]
+    cutoffs = (
+        scaled.agg(F.count("*").alias(PAIRS), *sketches)
+        .unpivot(PAIRS, names, "score", "cutoffs")
+        .select("*", F.posexplode("cutoffs").alias("index", "cutoff"))
+    )
     return cutoffs.select("score", F.lit(list(percentiles))[F.col("index")].alias("percentile"), PAIRS, "cutoff")
 
 
@@ -83,11 +87,13 @@ def _mean_ranks(profiles: DataFrame, names: list[str]) -> DataFrame:
     """
     keys = [rank_key(F.col(name)) for name in names]
     values = profiles.select(PAIRS, F.posexplode(F.array(*keys)).alias("index", "key"))
-    levels = running_sum(values.groupBy("index", "key").agg(F.sum(PAIRS).alias("tied")), ["index", "key"], "tied", "last")
+    levels = values.groupBy("index", "key").agg(F.sum(PAIRS).alias("tied"))
+    levels = running_sum(levels, ["index", "key"], "tied", "last")
     levels = materialize(levels.select("index", "key", (F.col("last") - (F.col("tied") - 1) / 2).alias("rank")))
     for index, (name, key) in enumerate(zip(names, keys)):
-        own = levels.where(F.col("index") == index).select(F.col("key").alias("own_key"), F.col("rank").alias("own_rank"))
-        profiles = profiles.join(own, key == F.col("own_key"), "left").withColumn(name, F.col("own_rank")).drop(*own.columns)
+        ranks = levels.where(F.col("index") == index).drop("index")
+        ranked = profiles.join(ranks, key == F.col("key"), "left")
+        profiles = ranked.withColumn(name, F.col("rank")).drop(*ranks.columns)
     return materialize(profiles)
 
 

@@ -1,5 +1,6 @@
 """Test every pair for association, controlling the false discovery rate (Benjamini and Hochberg, 1995)."""
 
+import math
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,8 @@ def significant_pairs(counts: Cooccurrence, rate: float) -> DataFrame:
     profiles = add_scores(counts.profiles(), [CHI_SQUARED]).withColumn("p_value", chi_squared_tail(F.col(_STATISTIC)))
     # A q-value is never below its p-value, so larger p-values can neither pass nor help another to.
     profiles = materialize(profiles.where(F.col(_STATISTIC) >= _critical_value(rate)))
-    passing = materialize(_q_values(profiles, counts.node_count * (counts.node_count - 1) // 2).where(F.col("q_value") <= rate))
+    tests = math.comb(counts.node_count, 2)
+    passing = materialize(_q_values(profiles, tests).where(F.col("q_value") <= rate))
 
     avoiding = profiles.where(F.col("fxy") == 0).join(passing, _STATISTIC, "left_semi")
     pairs = counts.with_marginals(counts.joint.unionByName(_strangers_at(counts, avoiding.select("fx", "fy"))))

@@ -41,7 +41,9 @@ def sample_pairs(incidence: DataFrame, one_in: int, seed: int = 0) -> Sample:
     return Sample(baskets.groups(), pairs.withColumn("fxy_estimate", F.col("sample_fxy") * one_in))
 
 
-def overlapping_nodes(incidence: DataFrame, min_overlap: float, min_frequency: int = 1, sketch_size: int = 512) -> DataFrame:
+def overlapping_nodes(
+    incidence: DataFrame, min_overlap: float, min_frequency: int = 1, sketch_size: int = 512
+) -> DataFrame:
     """Pairs whose estimated Jaccard overlap is at least ``min_overlap``, with exact ``fx`` and ``fy``.
 
     A node's sketch is the smallest hashes of its occurrences (Broder, 1997), so the work after sketching depends on
@@ -66,4 +68,5 @@ def overlapping_nodes(incidence: DataFrame, min_overlap: float, min_frequency: i
         .withColumn("either", F.slice(F.sort_array(F.array_union("xs", "ys")), 1, sketch_size))
     )
     overlap = F.size(F.array_intersect(F.array_intersect("xs", "ys"), "either")) / F.size("either")
-    return compared.select(X, Y, "fx", "fy", overlap.alias("jaccard_estimate")).where(F.col("jaccard_estimate") >= min_overlap)
+    estimated = compared.select(X, Y, "fx", "fy", overlap.alias("jaccard_estimate"))
+    return estimated.where(F.col("jaccard_estimate") >= min_overlap)

@@ -22,7 +22,9 @@ def subgroup_counts(incidence: DataFrame, membership: DataFrame, subgroup: str)
     return counts.with_cohort_size(_sizes(membership, subgroup, COHORT))
 
 
-def distinctive_nodes(incidence: DataFrame, cohort: DataFrame, membership: DataFrame, subgroup: str, n: int) -> DataFrame:
+def distinctive_nodes(
+    incidence: DataFrame, cohort: DataFrame, membership: DataFrame, subgroup: str, n: int
+) -> DataFrame:
     """The ``n`` nodes that are most over-represented in each subgroup, by JLH against the one-column ``cohort``.
 
     ``fxy`` counts the subgroup's members with the node, and ``fx`` the cohort's.
@@ -52,7 +54,7 @@ def odds_ratios(incidence: DataFrame, membership: DataFrame, stratum: str, min_c
     pooled = Cooccurrence(*materialize_all(nodes, joint)).with_cohort_size(membership.count())
 
     agreeing, differing = _cross_products()
-    crude = pooled.observed().select(X, Y, F.col("fxy").alias("total"), F.try_divide(agreeing, differing).alias("crude"))
+    crude = pooled.observed().select(X, Y, "fxy", F.try_divide(agreeing, differing)).toDF(X, Y, "total", "crude")
     by_stratum = (
         crude.join(strata.nodes.withColumnsRenamed({NODE: X, FREQUENCY: "fx"}), X)
         .join(strata.nodes.drop(COHORT).withColumnsRenamed({NODE: Y, FREQUENCY: "fy"}), [stratum, Y])

@@ -22,9 +22,11 @@ def pairs_within_days(incidence: DataFrame, date: str, days: int) -> DataFrame:
     pairs = _pairs_with(history.withColumn("spans", _spans(F.col("days"), 2 * days + 1)), "spans")
 
     def is_near(ours: Column) -> Column:
-        return F.exists("y.spans", lambda theirs: (theirs.first - ours.last <= days) & (ours.first - theirs.last <= days))
+        since, until = ours.first - days, ours.last + days
+        return F.exists("y.spans", lambda theirs: (theirs.last >= since) & (theirs.first <= until))
 
-    counted = pairs.groupBy(X, Y).agg(F.count_if(F.exists("x.spans", is_near)).alias("near"), F.count("*").alias("ever"))
+    near = F.exists("x.spans", is_near)
+    counted = pairs.groupBy(X, Y).agg(F.count_if(near).alias("near"), F.count("*").alias("ever"))
     return counted.where(F.col("near") > 0)
 
 

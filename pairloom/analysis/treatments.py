@@ -38,5 +38,6 @@ def typical_treatments(tables: Tables, n: int) -> DataFrame:
         )
 
     raised = counts("drug").union(counts("procedure")).where((F.col("x") != F.col("y")) & (excess_over_chance() > 0))
-    scored = raised.select("y", "kind", "x", "fxy", JLH.of()).toDF(CONDITION, "kind", TREATMENT, "persons", JLH.raw_name)
+    scored = raised.select("y", "kind", "x", "fxy", JLH.of().alias(JLH.raw_name))
+    scored = scored.withColumnsRenamed({"y": CONDITION, "x": TREATMENT, "fxy": "persons"})
     return top_per_group(scored, [CONDITION, "kind"], JLH.raw_name, [TREATMENT], n)

@@ -5,7 +5,9 @@ all then search as many cells as those needed to reach the wanted recall.
 """
 
 import math
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +16,17 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.columns import EMBEDDING, NEIGHBOR, NODE
-from pairloom.functions.arrays import from_matrix, to_matrix, unit_length
+from pairloom.columns import NEIGHBOR, NODE
+from pairloom.functions.arrays import from_matrix, to_matrix
 from pairloom.functions.hashing import bucket, every_bucket, uniform
 from pairloom.functions.scaling import as_ranked
-from pairloom.operators.neighbors import ITEM, QUERY, SCORE, SKIP, TILE_VALUES, VECTOR, best_matches, first_copies, match_in_tiles
+from pairloom.operators import neighbors
+from pairloom.operators.neighbors import ITEM, QUERY, SCORE, SKIP, VECTOR
 from pairloom.operators.ranking import PLACE
 from pairloom.workspace import materialize, task_count
 
 MIN_INDEXED_VECTORS = 400
-MAX_CELL_SIZE = 4000
+MAX_MEAN_CELL_SIZE = 4000
 MAX_CENTROID_VALUES = 4_000_000
 TRAINING_VECTORS_PER_CELL = 256
 TRAINING_STEPS = 2
@@ -31,87 +34,109 @@ CALIBRATION_QUERIES = 300
 
 _CELL = ["length", "cell"]
 _PRODUCTS_PER_STEP = 4_000_000
+_TILES_PER_TASK = 10
+
+
+class _Filed(NamedTuple):
+    """Queries with the ``cells`` that they search, and items with the ``cell`` that they are filed in."""
+
+    queries: DataFrame
+    items: DataFrame
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The ids of some cells, and their centroids as the rows of a matrix."""
+
+    ids: np.ndarray
+    centroids: np.ndarray
+
+    def nearest(self, count: int) -> Column:
+        """The ids of the ``count`` cells nearest to each row's vector, nearest first."""
+
+        @F.arrow_udf("array<int>")
+        def rank_cells(vectors: pa.Array) -> pa.Array:
+            steps = np.array_split(to_matrix(vectors), math.ceil(len(vectors) * len(self.ids) / _PRODUCTS_PER_STEP))
+            ranked = [np.argsort(-(step @ self.centroids.T), axis=1, kind="stable")[:, :count] for step in steps]
+            return from_matrix(self.ids[np.concatenate(ranked)].astype(np.int32))
+
+        return rank_cells(VECTOR)
+
+    def only(self, ids: list[int]) -> "_Cells":
+        kept = np.isin(self.ids, ids)
+        return _Cells(self.ids[kept], self.centroids[kept])
 
 
 def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.9) -> DataFrame:
     """``n`` near nodes for each node, with their true ``cosine``; about ``recall`` of them are among the nearest.
 
-    Vectors are compared only with vectors of the same length. Those that cannot be scaled to length 1 take no part.
+    Vectors are compared only with vectors of the same length, and a length that few have gets a single cell.
+    Vectors that cannot be scaled to length 1 take no part.
     """
-    vectors = materialize(embeddings.select(F.col(NODE).alias(QUERY), unit_length(F.col(EMBEDDING)).alias(VECTOR)).dropna())
-    items = first_copies(vectors.toDF(ITEM, VECTOR), n + 1)
+    queries, items = neighbors.unit_queries_and_items(embeddings, n)
     length = F.size(VECTOR)
     indexed = dict(items.groupBy(length).count().where(F.col("count") >= MIN_INDEXED_VECTORS).collect())
 
-    one_cell = ~length.isin(list(indexed))
-    filed = [(vectors.where(one_cell).withColumn("cells", F.lit([0])), items.where(one_cell).withColumn("cell", F.lit(0)))]
-    filed += [_file(vectors.where(length == size), items.where(length == size), count, size, n, recall) for size, count in indexed.items()]
+    rare = ~length.isin(list(indexed))
+    filed = [
+        _Filed(queries.where(rare).withColumn("cells", F.lit([0])), items.where(rare).withColumn("cell", F.lit(0)))
+    ]
+    for size, count in indexed.items():
+        alike = items.where(length == size)
+        filed.append(_file(queries.where(length == size), alike, _train(alike, count, size), n, recall))
     asking, offered = (reduce(DataFrame.union, side).withColumn("length", length) for side in zip(*filed))
+
     matches = _search(asking.withColumn("cell", F.explode("cells")), offered, n)
     return matches.withColumn(SCORE, as_ranked(F.col(SCORE))).toDF(NODE, NEIGHBOR, "cosine", PLACE)
 
 
-def _file(queries: DataFrame, items: DataFrame, count: int, length: int, n: int, recall: float) -> list[DataFrame]:
-    """The queries with the ``cells`` to search, and the items with their ``cell``, for vectors of one length."""
-    cells = max(1, min(max(math.isqrt(count) // 4, count // MAX_CELL_SIZE), MAX_CENTROID_VALUES // length))
-    centroids = _train(items.where(uniform(1, ITEM) < cells * TRAINING_VECTORS_PER_CELL / count), cells)
-    items = materialize(items.withColumn("cell", _nearest_cells(centroids, 1)[0]))
+def _train(items: DataFrame, count: int, length: int) -> _Cells:
+    """Cells for ``count`` vectors of one length, by a few steps of spherical k-means, each an aggregate."""
+    wanted = max(1, min(max(math.isqrt(count) // 4, count // MAX_MEAN_CELL_SIZE), MAX_CENTROID_VALUES // length))
+    training = items.where(uniform(1, ITEM) < wanted * TRAINING_VECTORS_PER_CELL / count)
+    starts = to_matrix(training.orderBy(uniform(2, ITEM), ITEM).limit(wanted).toArrow()[VECTOR])
+    cells = _Cells(np.arange(len(starts)), starts)
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col(VECTOR)))).alias("total")
+    for _ in range(TRAINING_STEPS):
+        sums = training.withColumn("cell", cells.nearest(1)[0]).groupBy("cell").agg(total).toArrow().sort_by("cell")
+        totals = to_matrix(sums["total"])
+        lengths = np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), np.finfo(float).tiny)
+        cells = _Cells(sums["cell"].to_numpy(), totals / lengths)
+    return cells
+
+
+def _file(queries: DataFrame, items: DataFrame, cells: _Cells, n: int, recall: float) -> _Filed:
+    items = materialize(items.withColumn("cell", cells.nearest(1)[0]))
     sizes = dict(items.groupBy("cell").count().collect())
-    occupied = np.array(sorted(sizes))
+    occupied = cells.only(list(sizes))
     # Even the smallest cells must together offer n vectors besides the query itself.
     enough = int(np.searchsorted(np.cumsum(sorted(sizes.values())), n + 1)) + 1
-    probes = max(enough, _probes_needed(queries, items, centroids, occupied, n, recall))
-    return [materialize(queries.withColumn("cells", _nearest_cells(centroids, probes, occupied))), items]
+    probes = max(enough, _probes_needed(queries, items, occupied, n, recall))
+    return _Filed(materialize(queries.withColumn("cells", occupied.nearest(probes))), items)
 
 
-def _train(sample: DataFrame, cells: int) -> np.ndarray:
-    """Unit centroids by a few steps of spherical k-means, each an aggregate over the sample."""
-    centroids = to_matrix(sample.orderBy(uniform(2, ITEM), ITEM).limit(cells).toArrow()[VECTOR])
-    for _ in range(TRAINING_STEPS):
-        total = vector_to_array(Summarizer.sum(array_to_vector(F.col(VECTOR)))).alias("total")
-        sums = sample.withColumn("cell", _nearest_cells(centroids, 1)[0]).groupBy("cell").agg(total)
-        totals = to_matrix(sums.toArrow().sort_by("cell")["total"])
-        centroids = totals / np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), np.finfo(float).tiny)
-    return centroids
-
-
-def _nearest_cells(centroids: np.ndarray, probes: int, among: np.ndarray | None = None) -> Column:
-    """The ``probes`` cells whose centroids are nearest to each vector, nearest first."""
-    among = (np.arange(len(centroids)) if among is None else among).astype(np.int32)
-
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        directions = centroids[among].T
-        steps = np.array_split(to_matrix(vectors), math.ceil(len(vectors) * len(among) / _PRODUCTS_PER_STEP))
-        ranked = [np.argsort(-(step @ directions), axis=1, kind="stable")[:, :probes] for step in steps]
-        return from_matrix(among[np.concatenate(ranked)])
-
-    return nearest(VECTOR)
-
-
-def _probes_needed(
-    queries: DataFrame, items: DataFrame, centroids: np.ndarray, occupied: np.ndarray, n: int, recall: float
-) -> int:
-    """The number of nearest cells that hold ``recall`` of the exact neighbours of a sample of queries."""
-    sample = materialize(queries.orderBy(uniform(3, QUERY), QUERY).limit(CALIBRATION_QUERIES))
-    exact = materialize(best_matches(sample, items.select(ITEM, VECTOR), n))
-    ranked = sample.select(QUERY, _nearest_cells(centroids, len(occupied), occupied).alias("cells"))
-    found = exact.join(items.select(ITEM, "cell"), ITEM).join(ranked, QUERY)
+def _probes_needed(queries: DataFrame, items: DataFrame, cells: _Cells, n: int, recall: float) -> int:
+    """The number of nearest cells that hold ``recall`` of the exact neighbours of a few queries."""
+    trial = materialize(queries.orderBy(uniform(3, QUERY), QUERY).limit(CALIBRATION_QUERIES))
+    exact = materialize(neighbors.best_matches(trial, items.select(ITEM, VECTOR), n))
+    rankings = trial.select(QUERY, cells.nearest(len(cells.ids)).alias("cells"))
+    found = exact.join(items.select(ITEM, "cell"), ITEM).join(rankings, QUERY)
     return math.ceil(found.agg(F.percentile(F.array_position("cells", F.col("cell")), recall)).first()[0])
 
 
 def _search(asking: DataFrame, offered: DataFrame, n: int) -> DataFrame:
     """Match within each cell, cutting crowded cells into tiles of bounded size."""
-    values = F.sum("length")
-    tiles_needed = F.ceil(values / TILE_VALUES)
-    bands = asking.groupBy(_CELL).agg(tiles_needed.alias("bands"), values.alias("values"))
-    layout = materialize(bands.join(offered.groupBy(_CELL).agg(tiles_needed.alias("blocks")), _CELL))
-    work = layout.agg(F.sum(F.col("values") * F.col("blocks"))).first()[0] or 0
-
-    asking = asking.join(layout, _CELL, "left").select(
-        "*", F.array(QUERY).alias(SKIP), bucket(F.col("bands"), QUERY).alias("band"), every_bucket(F.col("blocks")).alias("block")
+    tiles = F.sum("length") / neighbors.TILE_VALUES
+    demand = asking.groupBy(_CELL).agg(F.ceil(tiles).alias("bands"), tiles.alias("load"))
+    layout = materialize(demand.join(offered.groupBy(_CELL).agg(F.ceil(tiles).alias("blocks")), _CELL))
+    work = layout.agg(F.sum(F.col("load") * F.col("blocks"))).first()[0] or 0
+
+    bands, blocks = F.col("bands"), F.col("blocks")
+    asking = asking.join(layout, _CELL, "left").withColumns(
+        {SKIP: F.array(QUERY), "band": bucket(bands, QUERY), "block": every_bucket(blocks)}
     )
-    offered = offered.join(layout, _CELL, "left").select(
-        "*", bucket(F.col("blocks"), ITEM).alias("block"), every_bucket(F.col("bands")).alias("band")
+    offered = offered.join(layout, _CELL, "left").withColumns(
+        {"block": bucket(blocks, ITEM), "band": every_bucket(bands)}
     )
-    return match_in_tiles(asking, offered, [*_CELL, "band", "block"], n, task_count(layout.sparkSession, work, 10 * TILE_VALUES))
+    tasks = task_count(layout.sparkSession, work, _TILES_PER_TASK)
+    return neighbors.match_in_tiles(asking, offered, [*_CELL, "band", "block"], n, tasks)

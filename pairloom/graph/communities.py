@@ -64,4 +64,5 @@ def _sweep(graph: Graph, parts: DataFrame, total: float, to_heavier: bool, seed:
     best = F.max(F.struct(gain, home, community.alias("community")))["community"]
     current = F.max(F.when(home, community))
     moves = (best > current if to_heavier else best < current) & (uniform(~seed, NODE) < MOVING_SHARE)
-    return offers.groupBy(NODE, strength.alias("strength")).agg(F.when(moves, best).otherwise(current)[PART].alias(PART))
+    choice = F.when(moves, best).otherwise(current)
+    return offers.groupBy(NODE, strength.alias("strength")).agg(choice[PART].alias(PART))

@@ -35,7 +35,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def maximum_spanning_forest(links: DataFrame, score: str) -> DataFrame:
     """The links that close no cycle when taken by descending ``score``, ties by smaller ids, with all their columns."""
-    ranked = links.select(X, Y, F.struct(-rank_key(F.col(score)), X, Y, F.struct(links.columns).alias("row")).alias("link"))
+    link = F.struct(-rank_key(F.col(score)), X, Y, F.struct(links.columns).alias("row"))
+    ranked = links.select(X, Y, link.alias("link"))
     picked = reduce(DataFrame.union, (phase.picked for phase in _phases(ranked)), ranked.select("link").limit(0))
     return picked.select("link.row.*").distinct()
 
@@ -43,7 +44,8 @@ def maximum_spanning_forest(links: DataFrame, score: str) -> DataFrame:
 def _phases(links: DataFrame) -> Iterator[_Phase]:
     """``links`` has the two ends, and a ``link`` struct that orders the links without ties, best first."""
     while True:
-        best = both_directions(links).groupBy(F.col(X).alias(NODE)).agg(F.min(F.struct("link", F.col(Y).alias(PART))).alias("best"))
+        pick = F.min(F.struct("link", F.col(Y).alias(PART)))
+        best = both_directions(links).groupBy(F.col(X).alias(NODE)).agg(pick.alias("best"))
         links, picks = materialize_all(links, best.select(NODE, "best.*"))
         if picks.isEmpty():
             return
@@ -54,9 +56,11 @@ def _phases(links: DataFrame) -> Iterator[_Phase]:
 
 
 def _follow_pointers(pointers: DataFrame) -> DataFrame:
-    """Move each pointer several hops on. Every path ends in two nodes that picked each other; the smaller is the root."""
+    """Move each pointer several hops on. A path ends in two nodes that picked each other; the smaller is the root."""
     path = pointers.select(NODE, F.col(PART).alias("hop0"))
     for hop in range(_HOPS_PER_WRITE):
         path = path.join(pointers.select(NODE, PART).toDF(f"hop{hop}", f"hop{hop + 1}"), f"hop{hop}", "left")
     before, previous, last = (F.col(f"hop{_HOPS_PER_WRITE - back}") for back in (2, 1, 0))
-    return path.select(NODE, F.when(last == before, F.least(previous, last)).otherwise(last).alias(PART), (last != before).alias(CHANGED))
+    arrived = last == before
+    pointer = F.when(arrived, F.least(previous, last)).otherwise(last)
+    return path.select(NODE, pointer.alias(PART), (~arrived).alias(CHANGED))

@@ -19,10 +19,11 @@ def triangles(graph: Graph) -> DataFrame:
     number of links, hubs included, and each triangle is found once.
     """
     degrees = graph.nodes.select(NODE, "degree")
+    ours, theirs = F.col("degree"), F.col("their_degree")
     upward = (
         graph.send(degrees)
         .join(degrees.toDF(NEIGHBOR, "their_degree"), NEIGHBOR, "left")
-        .where((F.col("degree") < F.col("their_degree")) | ((F.col("degree") == F.col("their_degree")) & (F.col(NODE) < F.col(NEIGHBOR))))
+        .where((ours < theirs) | ((ours == theirs) & (F.col(NODE) < F.col(NEIGHBOR))))
     )
     above = materialize(upward.groupBy(NODE).agg(F.collect_list(NEIGHBOR).alias("ours")))
     corners = (
@@ -31,8 +32,9 @@ def triangles(graph: Graph) -> DataFrame:
         .withColumn("third", F.explode(F.array_intersect("ours", "theirs")))
         .select(F.explode(F.array(NODE, NEIGHBOR, "third")).alias(NODE))
     )
-    counted = degrees.join(corners.groupBy(NODE).agg(F.count("*").alias("triangles")), NODE, "left").fillna({"triangles": 0})
-    return counted.withColumn("clustering", F.coalesce(F.try_divide("triangles", pairs_among(F.col("degree"))), F.lit(0.0)))
+    found = corners.groupBy(NODE).agg(F.count("*").alias("triangles"))
+    clustering = F.try_divide("triangles", pairs_among(ours))
+    return degrees.join(found, NODE, "left").withColumn("clustering", clustering).fillna(0, ["triangles", "clustering"])
 
 
 def indirect_links(graph: Graph, met: DataFrame, min_bridges: int, n: int) -> DataFrame:

@@ -29,7 +29,8 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-8) -> Da
 def seeded_relevance(graph: Graph, seeds: Sequence, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Each node's ``relevance`` to each of a few linked seeds, for a walker who always restarts at that seed."""
     seed_ids = F.lit(list(seeds)).cast(f"array<{graph.nodes.schema[NODE].dataType.simpleString()}>")
-    start = graph.nodes.withColumn(SEED, F.explode(seed_ids)).withColumn("restart", (F.col(NODE) == F.col(SEED)).cast("double"))
+    start = graph.nodes.withColumn(SEED, F.explode(seed_ids))
+    start = start.withColumn("restart", (F.col(NODE) == F.col(SEED)).cast("double"))
     return _visit_shares(graph, start, [SEED], damping, tolerance).withColumnRenamed("share", "relevance")
 
 

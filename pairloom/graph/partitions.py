@@ -14,7 +14,8 @@ PART = "part"
 def coarsen(links: DataFrame, parts: DataFrame) -> DataFrame:
     """The links with each end replaced by its part."""
     for end in (X, Y):
-        links = links.join(parts.select(F.col(NODE).alias(end), PART), end, "left").withColumn(end, F.col(PART)).drop(PART)
+        placed = links.join(parts.select(F.col(NODE).alias(end), PART), end, "left")
+        links = placed.withColumn(end, F.col(PART)).drop(PART)
     return links
 
 

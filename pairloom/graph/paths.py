@@ -23,7 +23,11 @@ def path_distances(graph: Graph, sources: Sequence) -> DataFrame:
         (~distance.eqNullSafe(own("distance"))).alias(CHANGED),
     ]
     start = graph.nodes.where(F.col(NODE).isin(list(sources))).select(
-        F.col(NODE).alias(SOURCE), NODE, F.lit(0).alias("hops"), F.lit(0.0).alias("distance"), F.lit(True).alias(CHANGED)
+        F.col(NODE).alias(SOURCE),
+        NODE,
+        F.lit(0).alias("hops"),
+        F.lit(0.0).alias("distance"),
+        F.lit(True).alias(CHANGED),
     )
 
     def relax(state: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def _shifts(stored: DataFrame, accepted: DataFrame) -> DataFrame:
         accepted.select(PERSON, CONCEPT, F.lit(False), F.lit(True))
     )
     facts = materialize(versions.toDF(PERSON, CONCEPT, "was", "is").where(is_usable()).distinct())
-    charts = pack(facts, [PERSON], CONCEPT, {state: F.when(F.col(state), F.col(CONCEPT)) for state in ("was", "is")}).stored()
+    lists = {state: F.when(F.col(state), F.col(CONCEPT)) for state in ("was", "is")}
+    charts = pack(facts, [PERSON], CONCEPT, lists).stored()
 
     def pairs_with(changed: Column, gain: bool) -> DataFrame:
         return charts.pairs_touching(changed, F.array_intersect("was", "is")).withColumn("gain", F.lit(gain))

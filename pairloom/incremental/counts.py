@@ -17,7 +17,7 @@ from pairloom.workspace import materialize, scratch_scope
 
 
 class StoredCounts:
-    """The distinct ``facts`` seen so far, with their ``nodes`` and ``pairs`` counted per value of the ``by`` columns."""
+    """The distinct ``facts`` seen so far, with their ``nodes`` and ``pairs`` counted per value of ``by``."""
 
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ()):
         self.by = tuple(by)
@@ -49,7 +49,8 @@ class StoredCounts:
         """The stored counts, ready for scoring. The cohort defaults to the occurrences seen."""
         if cohort_size is None:
             occurrences = self.store.read("facts").select(*self.by, OCCURRENCE).distinct()
-            cohort_size = occurrences.groupBy(*self.by).agg(F.count("*").alias(COHORT)) if self.by else occurrences.count()
+            sizes = occurrences.groupBy(*self.by).agg(F.count("*").alias(COHORT))
+            cohort_size = sizes if self.by else sizes.first()[COHORT]
         return Cooccurrence(materialize(self.store.read("nodes")), self.pairs(), self.by).with_cohort_size(cohort_size)
 
 
@@ -67,7 +68,8 @@ class StoredEdges:
         self._counts.merge(incidence, batch)
         with scratch_scope(self.store.spark):
             counts = self._counts.counts(self._cohort_size).checked()
-            self.store.commit(replacements={"edges": scored_edges(materialize(counts.observed()), self._scores)}, batch=batch)
+            edges = scored_edges(materialize(counts.observed()), self._scores)
+            self.store.commit(replacements={"edges": edges}, batch=batch)
 
     def edges(self) -> DataFrame:
         return self.store.read("edges")
@@ -85,7 +87,8 @@ class StoredFrequencies:
             return
         with scratch_scope(self.store.spark):
             tallies = [F.count("*").alias("mentions"), F.max("noted_at").alias("last_noted_at")]
-            load = materialize(from_facts(mentions, NODE, OCCURRENCE, "noted_at").groupBy(NODE, OCCURRENCE).agg(*tallies))
+            rows = from_facts(mentions, NODE, OCCURRENCE, "noted_at")
+            load = materialize(rows.groupBy(NODE, OCCURRENCE).agg(*tallies))
             keys = load.select(NODE, OCCURRENCE)
             facts = materialize(unseen(keys, self.store.read("facts", like=keys), keys.columns))
             changes = load.withColumn(FREQUENCY, F.lit(0)).unionByName(facts.withColumn(FREQUENCY, F.lit(1)), True)

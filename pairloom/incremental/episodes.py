@@ -26,7 +26,9 @@ class StoredEpisodes:
     def merge(self, incidence: DataFrame, batch: int | None = None) -> None:
         """Add dated rows, replacing the stored episodes that they extend or unite, however late they come."""
         with scratch_scope(self.store.spark):
-            load = materialize(incidence.select(OCCURRENCE, self._date, self._date, NODE).toDF(OCCURRENCE, FIRST, LAST, NODE).dropna().distinct())
+            day = F.col(self._date)
+            load = incidence.select(OCCURRENCE, day.alias(FIRST), day.alias(LAST), NODE)
+            load = materialize(load.dropna().distinct())
             reopened = materialize(self._within_reach(load))
             pieces = load.union(reopened.select(OCCURRENCE, FIRST, LAST, F.explode(NODES)))
             changes = self._unite(pieces).withColumn("copies", F.lit(1)).union(reopened.withColumn("copies", F.lit(-1)))
@@ -40,7 +42,8 @@ class StoredEpisodes:
         """The stored episodes near the range of dates that the load has for their occurrence."""
         stored = self.store.read("episodes", like=load.withColumn(NODES, F.array(NODE))).select(_EPISODE)
         reach = load.groupBy(F.col(OCCURRENCE).alias("loaded")).agg(
-            F.date_sub(F.min(FIRST), self._max_gap_days).alias("since"), F.date_add(F.max(LAST), self._max_gap_days).alias("until")
+            F.date_sub(F.min(FIRST), self._max_gap_days).alias("since"),
+            F.date_add(F.max(LAST), self._max_gap_days).alias("until"),
         )
         near = [F.col(OCCURRENCE) == F.col("loaded"), F.col(LAST) >= F.col("since"), F.col(FIRST) <= F.col("until")]
         return stored.join(reach, near, "left_semi")
@@ -52,5 +55,7 @@ class StoredEpisodes:
         spans = pieces.select(OCCURRENCE, FIRST, LAST).distinct().withColumn("opens", gap > self._max_gap_days)
         numbered = spans.withColumn("episode", F.count_if("opens").over(in_order))
         episodes = pieces.join(numbered, [OCCURRENCE, FIRST, LAST]).groupBy(OCCURRENCE, "episode")
-        united = episodes.agg(F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST), F.sort_array(F.collect_set(NODE)).alias(NODES))
+        united = episodes.agg(
+            F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST), F.sort_array(F.collect_set(NODE)).alias(NODES)
+        )
         return united.select(_EPISODE)

@@ -41,6 +41,7 @@ class NodeRegistry:
     def _known_and_added(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         source = f"src_{self.column}"
         ids = rows.select(self.column).distinct()
-        known = self.store.read("dictionary", like=ids.toDF(source).withColumn(f"tgt_{self.column}", F.lit(0).cast("long")))
+        layout = ids.toDF(source).withColumn(f"tgt_{self.column}", F.lit(0).cast("long"))
+        known = self.store.read("dictionary", like=layout)
         new = ids.join(known, F.col(self.column) == F.col(source), "left").where(F.col(source).isNull())
         return known, build_dictionary(new, self.column, first=known.count() + 1)

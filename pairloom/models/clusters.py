@@ -48,7 +48,8 @@ def cluster_profiles(profiles: Profiles, k: int, restless_share: float = 0.03) -
 def _seeds(unit: DataFrame, k: int) -> list[int]:
     """Up to ``k`` rows with different vectors, drawn by the hash of the vector."""
     prints = unit.groupBy(ROW).agg(F.bit_xor(F.xxhash64(COLUMN, rank_key(F.col(VALUE)))).alias("print"))
-    return [row[ROW] for row in prints.groupBy("print").agg(F.min(ROW).alias(ROW)).orderBy(uniform(0, "print"), ROW).take(k)]
+    distinct = prints.groupBy("print").agg(F.min(ROW).alias(ROW))
+    return [row[ROW] for row in distinct.orderBy(uniform(0, "print"), ROW).take(k)]
 
 
 def _measure(unit: DataFrame, rows: DataFrame, members: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
@@ -63,7 +64,8 @@ def _measure(unit: DataFrame, rows: DataFrame, members: DataFrame, sizes: dict[i
     offsets = constant(np.array([1 + squares[cluster] if cluster in sizes else 5.0 for cluster in range(k)]))
     squared = F.coalesce(F.zip_with(offsets, VECTOR, lambda offset, product: offset - 2 * product), offsets)
     keys = F.transform("squared", rank_key)
-    measured = rows.join(members, ROW, "left").join(multiply(unit, means, k), ROW, "left").withColumn("squared", squared)
+    products = multiply(unit, means, k)
+    measured = rows.join(members, ROW, "left").join(products, ROW, "left").withColumn("squared", squared)
     return measured.select(
         ROW,
         "partners",

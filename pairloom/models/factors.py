@@ -25,14 +25,15 @@ def factor_suggestions(
     iterations: int = 8,
     seed: int = 0,
 ) -> DataFrame:
-    """The ``n`` nodes that each occurrence lacks with the highest ``score`` under implicit-feedback ALS, by ``place``."""
+    """The ``n`` nodes that each occurrence lacks with the highest ``score`` under implicit-feedback ALS."""
     held = materialize(deduplicate(incidence))
     facts, occurrences, nodes = concurrently(
         held.sparkSession, held.count, lambda: build_dictionary(held, OCCURRENCE), lambda: build_dictionary(held, NODE)
     )
     if not facts:
         return held.select(OCCURRENCE, F.lit(0).cast("long").alias(PLACE), NODE, F.lit(0.0).alias(SCORE))
-    numbered = materialize(encode(encode(held, occurrences, OCCURRENCE), nodes, NODE).select(OCCURRENCE, NODE).toDF(QUERY, ITEM))
+    numbered = encode(encode(held, occurrences, OCCURRENCE), nodes, NODE)
+    numbered = materialize(numbered.select(OCCURRENCE, NODE).toDF(QUERY, ITEM))
 
     # ALS seeds each block, so the number of blocks follows from the data alone, not from the size of the cluster.
     blocks = MIN_BLOCKS + facts // FACTS_PER_BLOCK
@@ -40,6 +41,6 @@ def factor_suggestions(
     model = als.setMaxIter(iterations).setSeed(seed).setNumBlocks(blocks).fit(numbered.withColumn("rating", F.lit(1.0)))
     queries, items = materialize_all(model.userFactors.toDF(QUERY, VECTOR), model.itemFactors.toDF(ITEM, VECTOR))
 
-    best = best_matches(queries, items, n, excluded=numbered.select(*(F.col(name).cast("int") for name in (QUERY, ITEM))))
+    best = best_matches(queries, items, n, excluded=numbered)
     named = decode(decode(best, occurrences, QUERY), nodes, ITEM)
-    return named.select(F.col(QUERY).alias(OCCURRENCE), PLACE, F.col(ITEM).alias(NODE), as_ranked(F.col(SCORE)).alias(SCORE))
+    return named.select(QUERY, PLACE, ITEM, as_ranked(F.col(SCORE))).toDF(OCCURRENCE, PLACE, NODE, SCORE)

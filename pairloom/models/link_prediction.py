@@ -16,7 +16,7 @@ from pairloom.functions.scores import DEFAULT_SCORES
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions
 from pairloom.operators.scoring import add_scores
 from pairloom.sources.files import SharedPath
-from pairloom.workspace import concurrently, materialize
+from pairloom.workspace import materialize
 
 LABEL = "label"
 HELD_OUT = "held_out"
@@ -56,10 +56,13 @@ def predict_links(examples: DataFrame, folder: str) -> LinkPredictions:
     examples = materialize(examples.withColumn("target", F.col(LABEL).cast("double")))
     training = examples.where(~F.col(HELD_OUT))
     prior = training.agg(F.avg("target")).first()[0] or 0.0
-    model = _estimator().fit(training) if 0 < prior < 1 else None
-    scored = apply_link_model(model, examples) if model else examples.withColumn(PROBABILITY, F.lit(prior))
-    scored = materialize(scored)
-    quality, _ = concurrently(spark, lambda: _quality(scored.where(HELD_OUT), prior), lambda: model and model.save(f"{folder}/model"))
+    if 0 < prior < 1:
+        model = _estimator().fit(training)
+        model.save(f"{folder}/model")
+        scored = materialize(apply_link_model(model, examples))
+    else:
+        scored = examples.withColumn(PROBABILITY, F.lit(prior))
+    quality = _quality(scored.where(HELD_OUT), prior)
     SharedPath(spark, f"{folder}/quality.json").publish_text(json.dumps(quality, indent=2))
     return LinkPredictions(scored.select(X, Y, LABEL, HELD_OUT, PROBABILITY), quality)
 

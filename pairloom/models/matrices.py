@@ -1,6 +1,6 @@
 """Products and low-rank bases of sparse matrices that stay distributed.
 
-A sparse matrix is a table of ``row``, ``column`` and ``value``. A narrow dense one is a table of ``row`` and ``vector``.
+A sparse matrix is a table of ``row``, ``column`` and ``value``; a narrow dense one has ``row`` and ``vector``.
 """
 
 import numpy as np
@@ -49,7 +49,8 @@ def leading_subspace(entries: DataFrame, size: int, rank: int) -> tuple[DataFram
 def _orthonormalize(dense: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """The left singular vectors of a narrow matrix, strongest first, and its singular values."""
     cells = dense.select(VECTOR, F.posexplode(VECTOR).alias("index", VALUE))
-    gram = np.array([row[1] for row in sorted(cells.groupBy("index").agg(weighted_sum(VECTOR, VALUE, width)).collect())])
+    products = cells.groupBy("index").agg(weighted_sum(VECTOR, VALUE, width))
+    gram = np.array([entries for _, entries in sorted(products.collect())])
     _, squares, directions = np.linalg.svd(gram, hermitian=True)
     values = np.sqrt(np.maximum(squares, squares[0] * np.finfo(float).eps))
     signs = np.sign(directions[np.arange(width), np.abs(directions).argmax(axis=1)])

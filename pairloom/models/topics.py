@@ -39,7 +39,9 @@ def learn_topics(incidence: DataFrame, k: int, updates: int = 30, seed: int = 0)
     """
     spark = incidence.sparkSession
     held = materialize(deduplicate(incidence))
-    dictionary, occurrences = concurrently(spark, lambda: build_dictionary(held, NODE), held.select(OCCURRENCE).distinct().count)
+    dictionary, occurrences = concurrently(
+        spark, lambda: build_dictionary(held, NODE), held.select(OCCURRENCE).distinct().count
+    )
     size = dictionary.count()
     if size * k > MAX_MODEL_VALUES:
         raise ValueError(f"{k} topics over {size} nodes exceed the limit of {MAX_MODEL_VALUES} model values")
@@ -47,20 +49,23 @@ def learn_topics(incidence: DataFrame, k: int, updates: int = 30, seed: int = 0)
         nothing = held.withColumns({TOPIC: F.lit(0), WEIGHT: F.lit(0.0)})
         return Topics(nothing.select(TOPIC, NODE, WEIGHT), nothing.select(OCCURRENCE, TOPIC, WEIGHT))
 
-    documents = _documents(encode(held, dictionary, NODE), size, MIN_PARTITIONS + occurrences // OCCURRENCES_PER_PARTITION)
+    partitions = MIN_PARTITIONS + occurrences // OCCURRENCES_PER_PARTITION
+    documents = _documents(encode(held, dictionary, NODE), size, partitions)
     share = float(np.clip(OCCURRENCES_PER_UPDATE / occurrences, MIN_UPDATE_SHARE, 1))
     model = LDA(k=k, maxIter=updates, seed=seed, subsamplingRate=share, learningOffset=1.0).fit(documents)
 
     weights = model.topicsMatrix().toArray()
     numbers, topics = np.indices(weights.shape).reshape(2, -1)
-    themes = pa.table({TOPIC: topics.astype(np.int32), NODE: numbers + 1, WEIGHT: (weights / weights.sum(axis=0)).ravel()})
+    shares = (weights / weights.sum(axis=0)).ravel()
+    themes = spark.createDataFrame(pa.table({TOPIC: topics.astype(np.int32), NODE: numbers + 1, WEIGHT: shares}))
     mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias(TOPIC, WEIGHT)
-    return Topics(decode(spark.createDataFrame(themes), dictionary, NODE), model.transform(documents).select(OCCURRENCE, mix))
+    return Topics(decode(themes, dictionary, NODE), model.transform(documents).select(OCCURRENCE, mix))
 
 
 def _documents(numbered: DataFrame, size: int, partitions: int) -> DataFrame:
     """A presence vector per occurrence. Updates are drawn by row position, so the layout follows from the ids alone."""
     indices = F.sort_array(F.collect_list((F.col(NODE) - 1).cast("int"))).alias("indices")
-    documents = numbered.groupBy(OCCURRENCE).agg(indices).repartition(partitions, OCCURRENCE).sortWithinPartitions(OCCURRENCE)
+    documents = numbered.groupBy(OCCURRENCE).agg(indices)
+    documents = documents.repartition(partitions, OCCURRENCE).sortWithinPartitions(OCCURRENCE)
     ones = F.array_repeat(F.lit(1.0), F.size("indices"))
     return documents.select(OCCURRENCE, sparse_vector(F.lit(size), F.col("indices"), ones).alias("features"))

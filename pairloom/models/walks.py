@@ -6,7 +6,7 @@ whole model on any one machine.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.analysis.profiles import COLUMN, ROW, VALUE
@@ -32,12 +32,17 @@ def random_walks(edges: DataFrame, weight: str, walks_per_node: int, steps: int,
     exits = edges.where(F.col(weight) > 0).groupBy(F.col(X).alias("at"))
     exits = materialize(exits.agg(F.collect_list(F.struct(Y, F.col(weight).alias("weight"))).alias("exits")))
     tasks = task_count(edges.sparkSession, exits.count() * walks_per_node * steps, _STEPS_PER_TASK)
-    walks = exits.select("at", every_bucket(walks_per_node).alias("walk"), F.array("at").alias(PATH)).repartition(tasks, "at")
+    starts = exits.select("at").repartition(tasks, "at")
+    walks = starts.select("at", every_bucket(walks_per_node).alias("walk"), F.array("at").alias(PATH))
 
-    # Each exit draws an exponential waiting time at the rate of its weight, and the earliest is taken.
-    draws = F.transform("exits", lambda way: F.struct(-F.log1p(-uniform(seed, "lot", way[Y])) / way.weight, way[Y].alias(Y)))
+    def draw(way: Column) -> Column:
+        """An exponential waiting time at the rate of the exit's weight. The walker takes the earliest exit."""
+        return F.struct(-F.log1p(-uniform(seed, "lot", way[Y])) / way.weight, way[Y].alias(Y))
+
+    destination = F.array_min(F.transform("exits", draw))[Y]
     for _ in range(steps):
-        chosen = walks.withColumn("lot", F.xxhash64("walk", PATH)).join(exits, "at", "left").withColumn("at", F.array_min(draws)[Y])
+        choosing = walks.withColumn("lot", F.xxhash64("walk", PATH)).join(exits, "at", "left")
+        chosen = choosing.withColumn("at", destination)
         walks = chosen.select("at", "walk", F.array_append(PATH, F.col("at")).alias(PATH))
     return walks.select(F.array_compact(PATH).alias(PATH))
 
@@ -47,15 +52,18 @@ def walk_embeddings(
 ) -> DataFrame:
     """An ``embedding`` for each node of the edges: of length 1, and close for nodes that walks visit together."""
     dictionary = build_dictionary(edges.select(F.explode(F.array(X, Y)).alias(NODE)), NODE)
-    visits = random_walks(encode(edges, dictionary, X, Y), weight, walks_per_node, steps).select(PATH, F.posexplode(PATH).alias("step", X))
+    walks = random_walks(encode(edges, dictionary, X, Y), weight, walks_per_node, steps)
+    visits = walks.select(PATH, F.posexplode(PATH).alias("step", X))
     nearby = visits.select(X, F.explode(F.slice(PATH, F.col("step") + 2, window)).alias(Y))
     together = materialize(both_directions(nearby).groupBy(X, Y).agg(F.count("*").cast("double").alias("fxy")))
 
     totals = materialize(together.groupBy(X).agg(F.sum("fxy").alias("fx")))
     information = F.log(F.col("fxy") * totals.agg(F.sum("fx")).scalar() / (F.col("fx") * F.col("fy")))
-    entries = together.join(totals, X, "left").join(totals.toDF(Y, "fy"), Y, "left").select(X, Y, information).toDF(ROW, COLUMN, VALUE)
+    counted = together.join(totals, X, "left").join(totals.toDF(Y, "fy"), Y, "left")
+    entries = counted.select(X, Y, information).toDF(ROW, COLUMN, VALUE)
     basis, strengths = leading_subspace(materialize(entries.where(F.col(VALUE) > 0)), dictionary.count(), dimension)
 
-    weighted = basis.withColumn(VECTOR, F.zip_with(VECTOR, constant(np.sqrt(strengths)), lambda entry, scale: entry * scale))
+    scales = constant(np.sqrt(strengths))
+    weighted = basis.withColumn(VECTOR, F.zip_with(VECTOR, scales, lambda entry, scale: entry * scale))
     embedded = weighted.select(F.col(ROW).alias(NODE), F.coalesce(unit_length(F.col(VECTOR)), VECTOR).alias(EMBEDDING))
     return decode(embedded, dictionary, NODE)

@@ -87,7 +87,8 @@ class Baskets:
         tile = [*self.group, BLOCK, _OTHER_BLOCK]
 
         def side(members: Column, own: str, other: str) -> DataFrame:
-            copies = split.select(*self.group, members, F.col(BLOCK).alias(own), every_bucket(F.col(BLOCKS)).alias(other))
+            position = [F.col(BLOCK).alias(own), every_bucket(F.col(BLOCKS)).alias(other)]
+            copies = split.select(*self.group, members, *position)
             return copies.where(wanted).repartition(self.tasks, *tile)
 
         xs = side(_column(left).alias("xs"), BLOCK, _OTHER_BLOCK)

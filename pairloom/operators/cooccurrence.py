@@ -101,7 +101,7 @@ class Cooccurrence:
         covered = (F.col("fx") + F.col("fy") - F.col("fxy")).alias("covered")
         worst = self.profiles().where(covered > F.col(COHORT)).select(covered, COHORT).first()
         if worst:
-            raise CohortTooSmallError(f"a pair covers {worst.covered} occurrences, but the cohort size is {worst[COHORT]}")
+            raise CohortTooSmallError(f"a pair covers {worst.covered} occurrences in a cohort of {worst[COHORT]}")
         return self
 
     def _strangers(self) -> DataFrame:

@@ -58,5 +58,7 @@ def node_descriptions(mentions: DataFrame) -> DataFrame:
 def node_catalog(mentions: DataFrame) -> DataFrame:
     """Each node once, with its smallest description and its numbers of ``descriptions`` and of occurrences."""
     wordings = mentions.where(F.col(NODE).isNotNull()).select(NODE, DESCRIPTION).distinct()
-    nodes = wordings.groupBy(NODE).agg(F.min(DESCRIPTION).alias(DESCRIPTION), F.count(DESCRIPTION).alias("descriptions"))
+    nodes = wordings.groupBy(NODE).agg(
+        F.min(DESCRIPTION).alias(DESCRIPTION), F.count(DESCRIPTION).alias("descriptions")
+    )
     return nodes.join(node_frequency(mentions), NODE, "left").fillna({FREQUENCY: 0})

@@ -31,7 +31,8 @@ def moments(rows: DataFrame, columns: Sequence[str], weight: str | None = None)
     spans = [F.array(*map(F.min, columns)), F.array(*map(F.max, columns))]
     if weight is None:
         products = F.array(*(F.covar_samp(columns[i], columns[j]) for i, j in zip(*upper)))
-        count, means, lows, highs, entries = rows.agg(F.count("*"), F.array(*map(F.avg, columns)), *spans, products).first()
+        averages = F.array(*map(F.avg, columns))
+        count, means, lows, highs, entries = rows.agg(F.count("*"), averages, *spans, products).first()
     else:
         averages = F.array(*(F.try_divide(F.sum(F.col(name) * F.col(weight)), F.sum(weight)) for name in columns))
         count, means, lows, highs = rows.agg(F.coalesce(F.sum(weight), F.lit(0)), averages, *spans).first()

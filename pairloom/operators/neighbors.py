@@ -49,7 +49,8 @@ def best_matches(queries: DataFrame, items: DataFrame, n: int, excluded: DataFra
     if excluded is None:
         asking = asking.withColumn(SKIP, F.array(QUERY))
     else:
-        skips = excluded.groupBy(QUERY, bucket(blocks, ITEM).alias("block")).agg(F.collect_list(ITEM).alias(SKIP))
+        item = F.col(ITEM).cast(items.schema[ITEM].dataType)
+        skips = excluded.groupBy(QUERY, bucket(blocks, item).alias("block")).agg(F.collect_list(item).alias(SKIP))
         asking = asking.join(skips, [QUERY, "block"], "left").withColumn(SKIP, F.coalesce(SKIP, F.array()))
     offered = items.select("*", bucket(blocks, ITEM).alias("block"), every_bucket(bands).alias("band"))
     return match_in_tiles(asking, offered, ["band", "block"], n, tiles)
@@ -68,15 +69,19 @@ def match_in_tiles(asking: DataFrame, offered: DataFrame, tile: list[str], n: in
 
 def nearest_neighbors(embeddings: DataFrame, n: int) -> DataFrame:
     """Each node's ``n`` nearest others by the ``cosine`` of their embeddings. All-zero vectors take no part."""
-    vectors = materialize(embeddings.select(NODE, unit_length(F.col(EMBEDDING)).alias(VECTOR)).dropna())
-    matches = best_matches(vectors.toDF(QUERY, VECTOR), first_copies(vectors.toDF(ITEM, VECTOR), n + 1), n)
-    return matches.toDF(NODE, NEIGHBOR, "cosine", PLACE)
+    return best_matches(*unit_queries_and_items(embeddings, n), n).toDF(NODE, NEIGHBOR, "cosine", PLACE)
 
 
-def first_copies(items: DataFrame, n: int) -> DataFrame:
-    """Of items with equal vectors, the ``n`` with the smallest ids. The others lose every tie to these."""
+def unit_queries_and_items(embeddings: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """The usable embeddings scaled to length 1, as the queries and the items of a search for ``n`` neighbours.
+
+    Every node is a query. Of nodes with equal vectors, only the ``n + 1`` with the smallest ids need be items: any
+    other loses its tie to ``n`` of those, whichever node asks.
+    """
+    queries = materialize(embeddings.select(NODE, unit_length(F.col(EMBEDDING))).toDF(QUERY, VECTOR).dropna())
     copy = F.row_number().over(Window.partitionBy(F.xxhash64(VECTOR), VECTOR).orderBy(ITEM))
-    return materialize(items.withColumn("copy", copy).where(F.col("copy") <= n).drop("copy"))
+    items = queries.toDF(ITEM, VECTOR).withColumn("copy", copy).where(F.col("copy") <= n + 1)
+    return queries, materialize(items.drop("copy"))
 
 
 def match_schema(query_type: DataType, item_type: DataType) -> StructType:
@@ -109,5 +114,6 @@ def _match_tile(queries: pa.Table, items: pa.Table, n: int) -> pa.Table:
         owners = np.repeat(np.arange(len(step)), step[SKIP].value_lengths())
         scores[owners[np.asarray(skipped.is_valid())], skipped.drop_null().to_numpy()] = -np.inf
         rows, columns = best_in_rows(scores, n)
-        found.append(pa.table({QUERY: step[QUERY].take(rows), ITEM: items[ITEM].take(columns), SCORE: scores[rows, columns]}))
+        matches = {QUERY: step[QUERY].take(rows), ITEM: items[ITEM].take(columns), SCORE: scores[rows, columns]}
+        found.append(pa.table(matches))
     return pa.concat_tables(found).combine_chunks()

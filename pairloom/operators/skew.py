@@ -34,7 +34,7 @@ class LargeGroups:
         return self._with_blocks(rows, bucket(F.col(BLOCKS), self.member))
 
     def join(self, per_group: DataFrame, rows: DataFrame) -> DataFrame:
-        """Join two tables of distinct rows on the group, salted so that each block of ``rows`` can have its own task."""
+        """Join two tables of distinct rows on the group, salted so that each block of ``rows`` has its own key."""
         if not self.count:
             return per_group.join(rows, self.group)
         copies = self._with_blocks(per_group, every_bucket(F.col(BLOCKS))).drop(BLOCKS)

@@ -54,13 +54,19 @@ def count_ahead(counts: Cooccurrence, edges: DataFrame, partners: DataFrame, sym
 
 
 def _by_tile(
-    counts: Cooccurrence, askers: DataFrame, partners: DataFrame, work: Callable[["_Tile"], pa.Table], schema: StructType
+    counts: Cooccurrence,
+    askers: DataFrame,
+    partners: DataFrame,
+    work: Callable[["_Tile"], pa.Table],
+    schema: StructType,
 ) -> DataFrame:
     spark = counts.nodes.sparkSession
     node_count, pair_count = concurrently(spark, lambda: counts.node_count, lambda: counts.pair_count)
     blocks = max(1, math.ceil(node_count / BLOCK_NODES))
     bands = max(math.ceil(node_count / BAND_NODES), task_count(spark, pair_count / blocks, TILE_PARTNERS))
-    vocabulary = counts.nodes.select(NODE, FREQUENCY, bucket(blocks, NODE).alias("block"), every_bucket(bands).alias("band"))
+    vocabulary = counts.nodes.select(
+        NODE, FREQUENCY, bucket(blocks, NODE).alias("block"), every_bucket(bands).alias("band")
+    )
     rows = (
         askers.select("*", F.lit(True).alias("asks"), every_bucket(blocks).alias("block"))
         .unionByName(partners.withColumns({"asks": F.lit(False), "block": bucket(blocks, Y)}), allowMissingColumns=True)

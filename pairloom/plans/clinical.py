@@ -121,4 +121,5 @@ def strongest_by_domain(edges: DataFrame, tables: Tables, score: str, n: int) ->
     placed = with_concept_field(edges.select(*ends, score), tables, "domain_id", "domain")
     placed = placed.fillna(UNKNOWN_DOMAIN, ["x_domain", "y_domain"]).withColumns(domains)
     best = top_of_large_groups(placed.select(*ends, *domains, score), list(domains), score, ends, n)
-    return with_concept_field(best, tables, "concept_name", "name").select(*ends, "x_name", "y_name", *domains, PLACE, score)
+    named = with_concept_field(best, tables, "concept_name", "name")
+    return named.select(*ends, "x_name", "y_name", *domains, PLACE, score)

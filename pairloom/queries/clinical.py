@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pairloom.analysis import local_structure, quality, score_statistics, significance, sizing
 from pairloom.columns import NODE, X, Y
 from pairloom.functions.encoders import BigramEncoder
-from pairloom.functions.scores import DEFAULT_SCORES, JLH_LITERAL, MUTUAL_INFORMATION, MUTUAL_INFORMATION_LITERAL, NGD, score_names
+from pairloom.functions.scores import (
+    DEFAULT_SCORES,
+    JLH_LITERAL,
+    MUTUAL_INFORMATION,
+    MUTUAL_INFORMATION_LITERAL,
+    NGD,
+    score_names,
+)
 from pairloom.operators.cooccurrence import count_cooccurrence
 from pairloom.operators.dictionary import build_dictionary, decode, encode
 from pairloom.operators.fusion import SIMILARITY
@@ -16,7 +23,13 @@ from pairloom.operators.incidence import as_text, deduplicate
 from pairloom.operators.pruning import ranked_top_edges, top_edges
 from pairloom.operators.scoring import add_scores
 from pairloom.operators.vectors import VECTOR_PARTS, node_vectors
-from pairloom.plans.clinical import ClinicalEdgeJob, mine_clinical_graph, roster_counts, strongest_by_domain, with_concept_field
+from pairloom.plans.clinical import (
+    ClinicalEdgeJob,
+    mine_clinical_graph,
+    roster_counts,
+    strongest_by_domain,
+    with_concept_field,
+)
 from pairloom.plans.mining import EdgeOptions
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, clinical_catalog, cohort_counts, concept_counts, concept_facts
@@ -141,7 +154,8 @@ FACT_QUALITY_AUDIT_SQL = sql.statement(
     sql.FACTS,
     """verdicts AS (
         SELECT source_table, record, CASE
-            WHEN person_id IS NULL THEN 'null_person' WHEN node IS NULL THEN 'null_concept' WHEN node = 0 THEN 'unmapped'
+            WHEN person_id IS NULL THEN 'null_person' WHEN node IS NULL THEN 'null_concept'
+            WHEN node = 0 THEN 'unmapped'
             WHEN person_id NOT IN (SELECT person_id FROM person WHERE person_id IS NOT NULL) THEN 'off_roster'
             WHEN concept_id IS NULL THEN 'unknown_concept' WHEN domain_id <> domain THEN 'wrong_domain'
             WHEN invalid_reason IS NOT NULL THEN 'retired' ELSE 'ok' END AS verdict
@@ -218,7 +232,8 @@ def node_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     counts = cohort_counts(spark, folder)
     edges, dictionary = concurrently(spark, lambda: top_edges(counts, 5), lambda: build_dictionary(counts.nodes, NODE))
     vectors = node_vectors(encode(edges, dictionary, X, Y), counts.node_count, score_names(DEFAULT_SCORES))
-    saved = write_and_read(decode(vectors.withColumn(CONCEPT, F.col(X)), dictionary, CONCEPT), scratch_path(spark, "vectors"))
+    identified = decode(vectors.withColumn(CONCEPT, F.col(X)), dictionary, CONCEPT)
+    saved = write_and_read(identified, scratch_path(spark, "vectors"))
     return saved.select(CONCEPT, F.col(X).alias("node_number"), *VECTOR_PARTS)
 
 
@@ -259,14 +274,16 @@ def person_concept_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """For each person, the five concepts that their record most suggests but lacks."""
     facts = concept_facts(spark, folder)
     supported = count_cooccurrence(facts).observed().where(F.col("fxy") >= 3)
-    suggestions = local_structure.suggest_nodes(facts, local_structure.best_partners(supported, NGD, 10), NGD.raw_name, 5)
+    neighbors = local_structure.best_partners(supported, NGD, 10)
+    suggestions = local_structure.suggest_nodes(facts, neighbors, NGD.raw_name, 5)
     return as_concepts(suggestions.withColumnRenamed("supporters", "supporting_concepts"))
 
 
 PERSON_CONCEPT_SUGGESTIONS_SQL = sql.statement(
     sql.CONCEPT_COUNTS,
     f"""best AS (
-        SELECT x, y, {sql.NGD} AS ngd FROM observed_both_ways WHERE fxy >= 3 QUALIFY {sql.place("x", "ngd", "y")} <= 10)""",
+        SELECT x, y, {sql.NGD} AS ngd FROM observed_both_ways WHERE fxy >= 3
+        QUALIFY {sql.place("x", "ngd", "y")} <= 10)""",
     """candidates AS (
         SELECT occurrence, y AS node, sum(ngd) AS score, count(*) AS supporting_concepts
         FROM incidence JOIN best ON x = node GROUP BY occurrence, y)""",

@@ -83,7 +83,8 @@ YEARLY_EDGE_DRIFT_SQL = sql.statement(
 def site_edges(spark: SparkSession, folder: str) -> DataFrame:
     """One graph per care site, each with its own cohort size and scaling."""
     tables = Tables.in_folder(spark, folder)
-    counts = subgroups.subgroup_counts(person_incidence(tables), clinical.site_members(tables).toDF(OCCURRENCE, SITE), SITE)
+    members = clinical.site_members(tables).toDF(OCCURRENCE, SITE)
+    counts = subgroups.subgroup_counts(person_incidence(tables), members, SITE)
     return as_concepts(scored_edges(counts.observed(), by=[SITE], keep=["fxy", COHORT]))
 
 
@@ -98,7 +99,8 @@ cohort AS (SELECT part, count(*) AS n FROM members GROUP BY part),
 SITE_EDGES_SQL = sql.statement(
     _SITES_SQL,
     sql.scaled("observed", within="PARTITION BY part"),
-    f"SELECT part AS care_site_id, x AS x_concept_id, y AS y_concept_id, fxy, n AS cohort_size, {sql.NAMES} FROM scaled",
+    f"""SELECT part AS care_site_id, x AS x_concept_id, y AS y_concept_id, fxy, n AS cohort_size, {sql.NAMES}
+    FROM scaled""",
 )
 
 
@@ -113,7 +115,8 @@ def site_significant_concepts(spark: SparkSession, folder: str) -> DataFrame:
 
 SITE_SIGNIFICANT_CONCEPTS_SQL = sql.statement(
     _SITES_SQL,
-    "overall AS (SELECT node, count(DISTINCT person_id) AS fx FROM facts SEMI JOIN person USING (person_id) GROUP BY node)",
+    """overall AS (
+        SELECT node, count(DISTINCT person_id) AS fx FROM facts SEMI JOIN person USING (person_id) GROUP BY node)""",
     """shares AS (
         SELECT part, node, f AS fxy, fx, cohort.n AS fy, (SELECT count(DISTINCT person_id) FROM person) AS n
         FROM nodes JOIN overall USING (node) JOIN cohort USING (part))""",
@@ -143,7 +146,8 @@ ADJUSTED_ODDS_EDGES_SQL = sql.statement(
     """cells AS (
         SELECT x, y, n, coalesce(fxy, 0) AS a, coalesce(p.f, 0) - a AS b, coalesce(q.f, 0) - a AS c, n - a - b - c AS d
         FROM common JOIN cohort USING (part) LEFT JOIN joint USING (part, x, y)
-        LEFT JOIN nodes p ON p.part = common.part AND p.node = x LEFT JOIN nodes q ON q.part = common.part AND q.node = y)""",
+        LEFT JOIN nodes p ON p.part = common.part AND p.node = x
+        LEFT JOIN nodes q ON q.part = common.part AND q.node = y)""",
     """SELECT x AS x_concept_id, y AS y_concept_id, sum(a)::BIGINT AS fxy,
         sum(a) * sum(d) / nullif(sum(b) * sum(c), 0) AS crude_odds_ratio,
         sum(a * d / n) / nullif(sum(b * c / n), 0) AS adjusted_odds_ratio
@@ -227,7 +231,8 @@ def basket_top_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BASKET_TOP_EDGES_SQL = sql.statement(
-    "incidence AS (SELECT DISTINCT l_partkey AS node, l_orderkey AS occurrence FROM lineitem WHERE l_partkey IS NOT NULL)",
+    """incidence AS (
+        SELECT DISTINCT l_partkey AS node, l_orderkey AS occurrence FROM lineitem WHERE l_partkey IS NOT NULL)""",
     sql.INFERRED,
     sql.COUNTS,
     sql.scaled("observed_both_ways"),

@@ -56,7 +56,8 @@ DESCRIPTION_NEIGHBORS_SQL = sql.statement(
 
 def occurrence_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A vector for every document: the mean embedding of the terms it holds."""
-    return pool_embeddings(mentions(spark, folder), materialize(description_embeddings(spark, folder)), ENCODER.dimension)
+    embedded = materialize(description_embeddings(spark, folder))
+    return pool_embeddings(mentions(spark, folder), embedded, ENCODER.dimension)
 
 
 OCCURRENCE_EMBEDDINGS_SQL = sql.statement(

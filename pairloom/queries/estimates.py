@@ -34,7 +34,8 @@ FREQUENT_CONCEPT_SETS_SQL = sql.statement(
 
 def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The term pairs in at least 1% of the documents. Only pairs of terms that common are counted, and exactly."""
-    return as_terms(itemsets.frequent_pairs(mentions(spark, folder), share=0.01).withColumnRenamed("fxy", "fxy_estimate"))
+    pairs = itemsets.frequent_pairs(mentions(spark, folder), share=0.01)
+    return as_terms(pairs.withColumnRenamed("fxy", "fxy_estimate"))
 
 
 APPROX_FREQUENT_PAIRS_SQL = sql.statement(

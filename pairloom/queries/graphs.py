@@ -60,7 +60,8 @@ GRAPH_PAGERANK_SQL = sql.statement(
     _LINKED_SQL,
     "restarts AS (SELECT 0 AS seed, node, 1 / count(*) OVER () AS restart FROM linked)",
     _VISITS_SQL,
-    "SELECT node AS concept_id, degree, strength, share AS pagerank FROM linked JOIN visits USING (node) WHERE step = 150",
+    """SELECT node AS concept_id, degree, strength, share AS pagerank
+    FROM linked JOIN visits USING (node) WHERE step = 150""",
 )
 
 

@@ -20,7 +20,19 @@ from pairloom.queries import (
     updates,
 )
 
-_MODULES = (clinical, terms, cohorts, embeddings, updates, streams, graphs, estimates, learning, counting_steps, scoring_steps)
+_MODULES = (
+    clinical,
+    terms,
+    cohorts,
+    embeddings,
+    updates,
+    streams,
+    graphs,
+    estimates,
+    learning,
+    counting_steps,
+    scoring_steps,
+)
 
 
 class Query(NamedTuple):

@@ -24,7 +24,8 @@ def treatment_link_model(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables.in_folder(spark, folder)
     concepts = tables.read("concept", CONCEPT, "domain_id").toDF(NODE, "domain_id")
     drugs, conditions = (concepts.where(F.col("domain_id") == domain) for domain in ("Drug", "Condition"))
-    pairs = link_prediction.labeled_pairs(concept_counts(spark, folder), drugs, conditions, concept_links(tables, "May treat"))
+    known = concept_links(tables, "May treat")
+    pairs = link_prediction.labeled_pairs(concept_counts(spark, folder), drugs, conditions, known)
     # Whole drugs are held out, so that the quality shows how the model does on drugs it has no labels for.
     examples = pairs.withColumn(link_prediction.HELD_OUT, F.col(X) % 5 == 0)
     predictions = link_prediction.predict_links(examples, scratch_path(spark, "link_model"))

@@ -96,7 +96,9 @@ def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return as_concepts(scoring.score_pairs(concept_facts(spark, folder), roster_size(Tables.in_folder(spark, folder))))
 
 
-SCORE_PAIRS_SQL = sql.statement(sql.COHORT_SCORES, f"SELECT x AS x_concept_id, y AS y_concept_id, {sql.NAMES} FROM scaled")
+SCORE_PAIRS_SQL = sql.statement(
+    sql.COHORT_SCORES, f"SELECT x AS x_concept_id, y AS y_concept_id, {sql.NAMES} FROM scaled"
+)
 
 
 def edge_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,5 +164,8 @@ def pca_component(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PCA_COMPONENT_SQL = sql.statement(
-    sql.TERM_COUNTS, sql.scaled("observed"), sql.fused("scaled"), "SELECT x AS x_node, y AS y_node, sim_score FROM fused"
+    sql.TERM_COUNTS,
+    sql.scaled("observed"),
+    sql.fused("scaled"),
+    "SELECT x AS x_node, y AS y_node, sim_score FROM fused",
 )

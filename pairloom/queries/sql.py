@@ -84,7 +84,7 @@ LINKS = "links AS (SELECT * FROM observed_both_ways WHERE fxy >= 3 AND fxy * n >
 
 
 def over_cells(term: str) -> str:
-    """Sum ``term`` over the 2x2 presence table, whose cells have a count ``o``, row total ``r`` and column total ``c``."""
+    """Sum ``term`` over the 2x2 presence table; a cell has a count ``o``, row total ``r`` and column total ``c``."""
     cells = [
         ("fxy", "fx", "fy"),
         ("(fx - fxy)", "fx", "(n - fy)"),
@@ -201,4 +201,6 @@ points AS (SELECT *, [unicode(c) FOR c IN regexp_extract_all(node_description, '
 slots AS (SELECT *, [(31 * points[i] + points[i + 1]) % 64 FOR i IN range(1, len(points))] AS slots FROM points),
 tallies AS (SELECT *, [len([s FOR s IN slots IF s = j]) FOR j IN range(64)] AS tally FROM slots),
 lengths AS (SELECT *, sqrt(list_sum([t * t FOR t IN tally])) AS length FROM tallies),
-embedded AS (SELECT node, node_description, length, [t / greatest(length, 1) FOR t IN tally] AS embedding FROM lengths)"""
+embedded AS (
+    SELECT node, node_description, length, [t / greatest(length, 1) FOR t IN tally] AS embedding FROM lengths
+)"""

@@ -53,7 +53,8 @@ def stream_monthly_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_MONTHLY_PAIRS_SQL = sql.statement(
     """monthly AS (
-        SELECT DISTINCT date_trunc('month', noted_at)::DATE AS month_start, occurrence_id, node_id FROM term_mentions)""",
+        SELECT DISTINCT date_trunc('month', noted_at)::DATE AS month_start, occurrence_id, node_id
+        FROM term_mentions)""",
     """SELECT month_start, a.node_id AS x_node, b.node_id AS y_node, count(*) AS fxy
     FROM monthly a JOIN monthly b USING (month_start, occurrence_id) WHERE a.node_id < b.node_id GROUP BY ALL""",
 )
@@ -64,7 +65,8 @@ def stream_node_registry(spark: SparkSession, folder: str) -> DataFrame:
     registry = _over_mentions(jobs.node_registry_job, spark, folder)
     by_number = registry.encoded().groupBy(F.col(NODE).alias("node_number"))
     written = by_number.agg(F.count("*").alias("encoded_rows"), F.min(LOADED_AT).alias("first_loaded_at"))
-    return registry.dictionary().toDF(NODE, "node_number").join(written, "node_number", "left").select(NODE, *written.columns)
+    numbers = registry.dictionary().toDF(NODE, "node_number")
+    return numbers.join(written, "node_number", "left").select(NODE, *written.columns)
 
 
 def stream_omop_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +82,8 @@ STREAM_OMOP_EDGES_SQL = sql.statement(
 
 def stream_care_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's episodes of care, with no gap above 30 days, kept current as facts stream in."""
-    return as_concepts(_over_facts(jobs.care_episode_job, spark, folder).episodes().withColumnRenamed(NODES, "concept_ids"))
+    episodes = _over_facts(jobs.care_episode_job, spark, folder).episodes()
+    return as_concepts(episodes.withColumnRenamed(NODES, "concept_ids"))
 
 
 STREAM_CARE_EPISODES_SQL = sql.statement(
@@ -88,7 +91,8 @@ STREAM_CARE_EPISODES_SQL = sql.statement(
     """steps AS (
         SELECT person_id, day, node, day - lag(day) OVER (PARTITION BY person_id ORDER BY day) AS gap
         FROM facts WHERE day IS NOT NULL)""",
-    "numbered AS (SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY person_id ORDER BY day) AS episode FROM steps)",
+    """numbered AS (
+        SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY person_id ORDER BY day) AS episode FROM steps)""",
     """SELECT person_id, min(day) AS first_date, max(day) AS last_date, list_sort(list(DISTINCT node)) AS concept_ids
     FROM numbered GROUP BY person_id, episode""",
 )

@@ -36,7 +36,7 @@ SCORE_TERM_PAIRS_SQL = sql.statement(sql.TERM_SCORES, f"SELECT x AS x_node, y AS
 
 
 def observed_term_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Only the term pairs that meet, scored and scaled among themselves; for vocabularies too large to score in full."""
+    """Only the term pairs that meet, scaled among themselves; for vocabularies too large to score in full."""
     return as_terms(scored_edges(term_counts(spark, folder).observed(), keep=["fxy"]))
 
 
@@ -133,7 +133,8 @@ def edge_release_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _release_sql(condition: str) -> str:
-    steps = [sql.terms(condition), sql.INFERRED, sql.COUNTS, sql.scaled("all_pairs"), sql.kept(TOP_N), sql.fused("kept")]
+    counts = [sql.terms(condition), sql.INFERRED, sql.COUNTS]
+    steps = [*counts, sql.scaled("all_pairs"), sql.kept(TOP_N), sql.fused("kept")]
     return sql.statement(*steps, "SELECT x AS x_node, y AS y_node, sim_score FROM fused")
 
 
@@ -180,7 +181,8 @@ def encode_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 ENCODE_IDS_SQL = """
 SELECT * REPLACE (
-        dense_rank() OVER (ORDER BY m.node_id) AS node_id, dense_rank() OVER (ORDER BY m.occurrence_id) AS occurrence_id),
+        dense_rank() OVER (ORDER BY m.node_id) AS node_id,
+        dense_rank() OVER (ORDER BY m.occurrence_id) AS occurrence_id),
     m.node_id AS src_node_id, m.occurrence_id AS src_occurrence_id
 FROM term_mentions m WHERE m.node_id IS NOT NULL AND m.occurrence_id IS NOT NULL"""
 

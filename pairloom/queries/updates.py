@@ -34,7 +34,8 @@ PAIR_COUNTS_MERGE_SQL = sql.statement(
     sql.CONCEPT_COUNTS,
     f"early AS (SELECT DISTINCT person_id, node FROM facts WHERE {sql.EARLIER})",
     """early_pairs AS (
-        SELECT a.node AS x, b.node AS y, count(*) AS persons FROM early a JOIN early b USING (person_id) GROUP BY ALL)""",
+        SELECT a.node AS x, b.node AS y, count(*) AS persons
+        FROM early a JOIN early b USING (person_id) GROUP BY ALL)""",
     """SELECT x AS x_concept_id, y AS y_concept_id, fx, fy, fxy, coalesce(persons, 0) AS fxy_before
     FROM observed LEFT JOIN early_pairs USING (x, y)""",
 )
@@ -66,7 +67,7 @@ CORRECTED_FACTS_UPSERT_SQL = sql.statement(
 
 
 def dictionary_extend(spark: SparkSession, folder: str) -> DataFrame:
-    """A saved dictionary of terms after new ones are added, with each old term's earlier number beside its current one."""
+    """A saved dictionary of terms after new ones are added, with each old term's number before and after."""
     rows, path = mentions(spark, folder), scratch_path(spark, "registry")
     NodeRegistry(spark, path).extend(rows.where(earlier()))
     registry = NodeRegistry(spark, path)
@@ -78,7 +79,8 @@ def dictionary_extend(spark: SparkSession, folder: str) -> DataFrame:
 
 DICTIONARY_EXTEND_SQL = sql.statement(
     f"""numbered AS (
-        SELECT node_id, NOT bool_or({sql.EARLIER}) AS is_new, row_number() OVER (ORDER BY is_new, node_id) AS node_number
+        SELECT node_id, NOT bool_or({sql.EARLIER}) AS is_new,
+            row_number() OVER (ORDER BY is_new, node_id) AS node_number
         FROM term_mentions WHERE node_id IS NOT NULL GROUP BY node_id)""",
     "SELECT node_id, is_new, if(is_new, NULL, node_number) AS old_number, node_number FROM numbered",
 )
@@ -94,7 +96,8 @@ def embeddings_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 EMBEDDINGS_REFRESH_SQL = sql.statement(
     f"""descriptions AS (
-        SELECT node_id AS node, first(m.node_description ORDER BY loaded_at DESC, m.node_description) AS node_description,
+        SELECT node_id AS node,
+            first(m.node_description ORDER BY loaded_at DESC, m.node_description) AS node_description,
             first(m.node_description ORDER BY loaded_at DESC, m.node_description) FILTER ({sql.EARLIER}) AS stored
         FROM term_mentions m WHERE node_id IS NOT NULL AND m.node_description IS NOT NULL GROUP BY node_id)""",
     sql.EMBEDDED,

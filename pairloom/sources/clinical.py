@@ -91,10 +91,12 @@ def demographic_strata(tables: Tables) -> DataFrame:
     """Each roster person's ``stratum``: the smallest gender and birth decade listed. Missing is a value of its own."""
     listed = roster_rows(tables, "gender_concept_id", "year_of_birth").groupBy(PERSON)
     parts = (F.min("gender_concept_id"), F.floor(F.min("year_of_birth") / 10))
-    return listed.agg(F.concat_ws("/", *(F.coalesce(part.cast("string"), F.lit("")) for part in parts)).alias("stratum"))
+    labels = [F.coalesce(part.cast("string"), F.lit("missing")) for part in parts]
+    return listed.agg(F.concat_ws("/", *labels).alias("stratum"))
 
 
 def concept_links(tables: Tables, relationship: str) -> DataFrame:
     """Distinct ``(source, target)`` concepts of one kind of curated link, such as ``Is a``."""
     links = tables.read("concept_relationship", "concept_id_1", "concept_id_2", "relationship_id")
-    return links.where(F.col("relationship_id") == relationship).drop("relationship_id").toDF("source", "target").distinct()
+    wanted = links.where(F.col("relationship_id") == relationship)
+    return wanted.select("concept_id_1", "concept_id_2").toDF("source", "target").distinct()

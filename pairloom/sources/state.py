@@ -101,7 +101,8 @@ class StateStore:
         parts = [*(stored["parts"] if stored else []), self._write(name, rows, 0)]
         while sum(part["tier"] == parts[-1]["tier"] for part in parts) >= FOLDERS_PER_COMPACTION:
             newest = parts[-FOLDERS_PER_COMPACTION:]
-            parts[-FOLDERS_PER_COMPACTION:] = [self._write(name, self._read(name, schema, newest), newest[0]["tier"] + 1)]
+            compacted = self._write(name, self._read(name, schema, newest), newest[0]["tier"] + 1)
+            parts[-FOLDERS_PER_COMPACTION:] = [compacted]
         return {"schema": schema, "parts": parts}
 
     def _write(self, name: str, rows: DataFrame, tier: int) -> dict:

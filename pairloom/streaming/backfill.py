@@ -16,7 +16,11 @@ from pairloom.workspace import concurrently
 
 
 def backfill(
-    job: Callable[[Tables, str], StreamingJob[Result]], tables: Tables, names: Sequence[str], folder: str, batches: int = 3
+    job: Callable[[Tables, str], StreamingJob[Result]],
+    tables: Tables,
+    names: Sequence[str],
+    folder: str,
+    batches: int = 3,
 ) -> Result:
     """Run ``job`` over the history in the named tables, as several batches of about equal size.
 

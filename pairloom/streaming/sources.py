@@ -25,7 +25,9 @@ SCHEMAS = {
 
 def arriving_tables(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> Tables:
     """Tables that stream the files which appear anywhere under ``<folder>/<name>``."""
-    options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {})
+    options = {"recursiveFileLookup": "true"}
+    if max_files_per_batch:
+        options["maxFilesPerTrigger"] = str(max_files_per_batch)
 
     def open_stream(name: str) -> DataFrame:
         return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{folder}/{name}")

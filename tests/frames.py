@@ -10,7 +10,8 @@ def incidence_of(spark, rows, kind="bigint"):
 
 def links_of(spark, weights):
     """Links from a mapping of pairs to weights."""
-    return small_table(spark, [(*pair, weight) for pair, weight in weights.items()], f"{X} bigint, {Y} bigint, w double")
+    rows = [(*pair, weight) for pair, weight in weights.items()]
+    return small_table(spark, rows, f"{X} bigint, {Y} bigint, w double")
 
 
 def by_pair(frame):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, time, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,11 +13,10 @@ from pairloom.sources.clinical import FACT_TABLES
 THEMES = 6
 CODES_PER_THEME = 4
 LOCAL_CODE = 2_000_000_001
-AWKWARD_IDS = [
-    *("", " ", "0", "7", "007", "NULL", "null", "a,b", 'say "hi"', '"', "back\\slash", "end\\", "tab\there"),
-    *("two\nlines", "two\r\nlines", "return\r", " padded ", "#hash", "﻿mark", "nul\0a", "nul\0b", "x" * 400),
-    *("café", "café", "CAFÉ", "Ｚ", "\U0001d6fc"),
-]
+_LOOKALIKE_IDS = ["", " ", "0", "7", "007", "NULL", "null", " padded ", "nul\0a", "nul\0b", "x" * 400]
+_PUNCTUATED_IDS = ["a,b", 'say "hi"', '"', "back\\slash", "end\\", "#hash", "a\tb", "a\nb", "a\r\nb", "return\r"]
+_UNICODE_IDS = ["café", "café", "CAFÉ", "﻿mark", "Ｚ", "\U0001d6fc"]
+AWKWARD_IDS = _LOOKALIKE_IDS + _PUNCTUATED_IDS + _UNICODE_IDS
 
 _LONG, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
 SCHEMAS = {
@@ -89,26 +89,36 @@ def _clinical(chance: random.Random) -> dict[str, list[tuple]]:
         for _ in range(900 if person == 3 else chance.randrange(4, 14)):
             index = chance.randrange(len(facts))
             theme = chance.randrange(THEMES) if person == 3 or chance.random() < 0.06 else person % THEMES
-            concept = _mostly(chance, concept_id(index, theme, chance.randrange(CODES_PER_THEME)), 0, None, LOCAL_CODE, 1000)
+            concept = concept_id(index, theme, chance.randrange(CODES_PER_THEME))
+            concept = _mostly(chance, concept, 0, None, LOCAL_CODE, 1000)
             day = start + timedelta(days=chance.choice([0, 30, 61, 62, 123, 200]))
-            record = (len(facts[index]), _mostly(chance, person, None), concept, _mostly(chance, day, None, date(1970, 1, 1)))
+            patient, dated = _mostly(chance, person, None), _mostly(chance, day, None, date(1970, 1, 1))
+            record = (len(facts[index]), patient, concept, dated)
             row = (*record, _mostly(chance, 100 * person + day.month, None), _arrival(chance, day))
-            correction = (row[0], chance.choice([person, 5]), chance.choice([0, 1001]), *row[3:5], row[5] + timedelta(300))
+            corrected = (chance.choice([person, 5]), chance.choice([0, 1001]))
+            correction = (row[0], *corrected, *row[3:5], row[5] + timedelta(days=300))
             facts[index] += [row, *_mostly(chance, [], [row], [correction])]
     return {"person": roster, **{table.name: rows for table, rows in zip(FACT_TABLES, facts)}}
 
 
 def _vocabulary() -> dict[str, list[tuple]]:
-    codes = [(index, theme, code) for index in range(3) for theme in range(THEMES) for code in range(CODES_PER_THEME)]
     concepts = [
-        (concept_id(*key), f'Thème "{key[1]}", code {key[2]}', FACT_TABLES[key[0]].domain, "U" if key[1:] == (0, 3) else None)
-        for key in codes
+        (
+            concept_id(index, theme, code),
+            f'Thème "{theme}", code {code}',
+            FACT_TABLES[index].domain,
+            "U" if (theme, code) == (0, 3) else None,
+        )
+        for index, theme, code in product(range(len(FACT_TABLES)), range(THEMES), range(CODES_PER_THEME))
     ]
     classes = [(concept_id(0, theme, code), 9000 + theme) for theme in range(THEMES) for code in range(3)]
     chain_into_cycle = [(9000, 9100), *((9100 + step, 9101 + step) for step in range(10)), (9110, 9105), (9001, 9100)]
     parents = [*classes, *chain_into_cycle, (1000, 9001), (1011, 1010), (1020, 1020), (1030, 0), (0, 9002)]
     successors = [(1003, 1001), (1003, 1002), (2003, 0), (3003, 3002), (3002, 3001)]
-    treats = [(concept_id(1, t, drug), concept_id(0, t, code)) for t in range(THEMES) for drug in range(4) for code in range(3)]
+    treats = [
+        (concept_id(1, theme, drug), concept_id(0, theme, condition))
+        for theme, drug, condition in product(range(THEMES), range(CODES_PER_THEME), range(3))
+    ]
     links = {"Is a": parents, "Maps to": successors, "May treat": treats}
     return {
         "concept": [(0, "No matching concept", "Metadata", None), *concepts],
@@ -122,7 +132,7 @@ def _mentions(chance: random.Random) -> dict[str, list[tuple]]:
         written = date(2023, 1, 20) + timedelta(days=chance.randrange(600))
         for _ in range(700 if document == "unlinked" else chance.randrange(1, 12)):
             # Themes overlap like links of a chain, so some terms share neighbours without ever meeting.
-            usual = f"term-{chance.randrange(8) if document == 'unlinked' else 5 * (number % 8) + chance.randrange(8):02d}"
+            usual = f"term-{5 * (number % 8) + chance.randrange(8):02d}"
             term = _mostly(chance, usual, None, *AWKWARD_IDS)
             wording = chance.choice([f"about {term}", f"About {term} ", None])
             wording = {"7": None, "0": "", "007": "z", "term-01": "twin", "term-02": "twin"}.get(term, wording)

@@ -18,8 +18,9 @@ def test_mine_takes_any_two_columns(spark, made_up_folder, tmp_path):
 
 def test_clinical_edges_reads_and_writes_the_catalog(spark, made_up_folder, tmp_path):
     database = clinical_catalog(spark, made_up_folder)
-    main(["clinical-edges", "--database", database, "--output", str(tmp_path), "--edge-table", f"{database}.pairs", "--resume"])
-    assert spark.table(f"{database}.pairs").columns == ["x_node_id", "y_node_id", "chi_squared", "mutual_information", "ngd", "jlh"]
+    table = f"{database}.pairs"
+    main(["clinical-edges", "--database", database, "--output", str(tmp_path), "--edge-table", table, "--resume"])
+    assert spark.table(table).columns == ["x_node_id", "y_node_id", "chi_squared", "mutual_information", "ngd", "jlh"]
 
 
 def test_query_writes_its_result(spark, made_up_folder, tmp_path):

@@ -81,7 +81,8 @@ def test_a_roster_too_small_for_the_facts_fails_before_any_write(job, tables, tm
 
 def test_audit_puts_each_row_in_exactly_one_place(spark, tables, tmp_path):
     audit_facts(tables, str(tmp_path))
-    usable, quarantined = (pq.read_table(tmp_path / f"drug_exposure/destination={name}") for name in ("usable", "quarantine"))
+    usable = pq.read_table(tmp_path / "drug_exposure/destination=usable")
+    quarantined = pq.read_table(tmp_path / "drug_exposure/destination=quarantine")
     assert set(quarantined["verdict"].to_pylist()) == set(UNUSABLE_VERDICTS)
     assert set(usable["verdict"].to_pylist()) == {"ok", "off_roster", "unknown_concept", "wrong_domain", "retired"}
     source = tables.read("drug_exposure")

@@ -28,7 +28,8 @@ def tiny_blocks(monkeypatch):
 
 def skewed_rows():
     chance = random.Random(1)
-    return [(node, 0) for node in range(25)] * 8 + [(int(chance.expovariate(0.08)), chance.randrange(90)) for _ in range(400)]
+    giant = [(node, 0) for node in range(25)] * 8
+    return giant + [(int(chance.expovariate(0.08)), chance.randrange(90)) for _ in range(400)]
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
@@ -54,7 +55,8 @@ def test_pairs_between_two_lists_of_a_split_group(spark, tiny_blocks):
     lists = {"even": F.when(node % 2 == 0, node), "odd": F.when(node % 2 == 1, node)}
     packed = baskets.pack(incidence_of(spark, [(node, 7) for node in range(20)]), [OCCURRENCE], NODE, lists)
     assert packed.any_split
-    assert sorted(packed.pairs_between("even", "odd").collect()) == [(7, x, y) for x in range(0, 20, 2) for y in range(1, 20, 2)]
+    across = [(7, x, y) for x in range(0, 20, 2) for y in range(1, 20, 2)]
+    assert sorted(packed.pairs_between("even", "odd").collect()) == across
     touching = [(7, x, y) for x, y in combinations(range(20), 2) if x * y % 2 == 0]
     assert sorted(packed.pairs_touching("even", "odd").collect()) == touching
 
@@ -65,7 +67,8 @@ def test_profiles_stand_for_exactly_all_pairs(spark, tiny_blocks):
     for fx, fy, fxy, _, pairs in count_cooccurrence(incidence_of(spark, rows)).profiles().collect():
         found[min(fx, fy), max(fx, fy), fxy] += pairs
     nodes = sorted(counts.frequency.items())
-    assert found == Counter((min(fx, fy), max(fx, fy), counts.joint[x, y]) for (x, fx), (y, fy) in combinations(nodes, 2))
+    pairs = combinations(nodes, 2)
+    assert found == Counter((min(fx, fy), max(fx, fy), counts.joint[x, y]) for (x, fx), (y, fy) in pairs)
 
 
 def test_no_task_gets_much_of_a_giant_occurrence(spark):

@@ -33,7 +33,8 @@ def test_running_aggregates_carry_across_partitions(spark, like_a_cluster):
 
 
 def test_encoding_keeps_other_columns_repeats_and_nulls(spark):
-    rows = small_table(spark, [(1, "b", "x"), (1, "b", "x"), (2, "", "y"), (3, None, "z")], "n int, code string, note string")
+    values = [(1, "b", "x"), (1, "b", "x"), (2, "", "y"), (3, None, "z")]
+    rows = small_table(spark, values, "n int, code string, note string")
     encoded, dictionaries = encode_ids(rows, "code")
     assert sorted(encoded.collect()) == [(1, 2, "x"), (1, 2, "x"), (2, 1, "y"), (3, None, "z")]
     assert sorted(decode(encoded, dictionaries["code"], "code").collect()) == sorted(rows.collect())

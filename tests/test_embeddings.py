@@ -41,7 +41,9 @@ def stand_in_service():
     return answer
 
 
-@pytest.mark.parametrize(("count", "batches"), [(0, set()), (1, {1}), (1024, {1024}), (1025, {1024, 1}), (2500, {1024, 452})])
+@pytest.mark.parametrize(
+    ("count", "batches"), [(0, set()), (1, {1}), (1024, {1024}), (1025, {1024, 1}), (2500, {1024, 452})]
+)
 def test_texts_go_in_full_batches_and_come_back_to_their_nodes(spark, count, batches):
     rows = embed_descriptions(numbered_texts(spark, count), replace(SERVICE, open_url=stand_in_service())).collect()
     assert sorted((row[NODE], row.embedding[0]) for row in rows) == [(node, node) for node in range(count)]

@@ -39,7 +39,7 @@ def test_a_split_hub_still_hears_all_its_neighbours(spark, like_a_cluster, monke
     weights = WHEEL | {(30, 31): 1.0, (31, 32): 1.0}
     graph = graph_of(spark, weights)
     assert [row[NODE] for row in graph.hubs.table.collect()] == [0]
-    assert {row[NODE]: row.core_number for row in cores.core_numbers(graph).collect()} == brute_force.core_numbers(weights)
+    assert dict(cores.core_numbers(graph).drop("degree").collect()) == brute_force.core_numbers(weights)
     assert [row.triangles for row in sorted(neighborhoods.triangles(graph).collect())] == [30, *[2] * 30, 0, 0]
 
 

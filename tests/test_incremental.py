@@ -66,13 +66,16 @@ def test_new_nodes_pair_with_held_ones_and_a_repeated_load_changes_nothing(spark
 
 def test_corrections_take_support_back_unless_another_record_gives_it(spark, tmp_path):
     def records(*rows):
-        return small_table(spark, rows, "source_table string, record_id int, loaded_at int, person_id int, concept_id int")
+        schema = "source_table string, record_id int, loaded_at int, person_id int, concept_id int"
+        return small_table(spark, rows, schema)
 
     stored = CorrectedCounts(spark, str(tmp_path))
-    stored.merge(records(("a", 1, 5, 1, 10), ("b", 1, 5, 1, 10), ("a", 2, 5, 1, 20), ("a", 3, 5, 1, 30), ("a", 4, 5, 2, 10)))
+    first_person = [("a", 1, 5, 1, 10), ("b", 1, 5, 1, 10), ("a", 2, 5, 1, 20), ("a", 3, 5, 1, 30)]
+    stored.merge(records(*first_person, ("a", 4, 5, 2, 10)))
     unmapped, moved, outdated = ("a", 1, 6, 1, 0), ("a", 3, 6, 2, 30), ("a", 2, 4, 1, 99)
     load = records(unmapped, moved, outdated)
-    assert by_pair(stored.merge_and_report(load)) == {(10, 20): (1, 1, 0, 0), (10, 30): (1, 1, 1, 1), (20, 30): (1, 0, 0, 1)}
+    report = by_pair(stored.merge_and_report(load))
+    assert report == {(10, 20): (1, 1, 0, 0), (10, 30): (1, 1, 1, 1), (20, 30): (1, 0, 0, 1)}
     assert by_pair(stored.merge_and_report(load)) == {(10, 20): (1, 1, 0, 0), (10, 30): (1, 1, 0, 0)}
     assert stored.store.version == 2 and stored.records().count() == 5
 
@@ -110,7 +113,8 @@ def test_a_late_row_unites_two_episodes(spark, tmp_path):
         return date(2020, 1, 1) + timedelta(offset)
 
     def facts(*rows):
-        return small_table(spark, [(node, 1, day(offset)) for node, offset in rows], "node_id int, occurrence_id int, d date")
+        dated = [(node, 1, day(offset)) for node, offset in rows]
+        return small_table(spark, dated, "node_id int, occurrence_id int, d date")
 
     stored = StoredEpisodes(spark, str(tmp_path), "d", 30)
     stored.merge(facts((7, 0), (8, 60), (9, 91)))

@@ -69,10 +69,12 @@ def test_best_edge_under_any_score(mentions, options, expected):
 
 def test_vectors_decode_to_their_edges_and_can_be_trained_on(graph):
     vectors = {row[NODE]: row.features for row in graph.vectors.collect()}
-    assert {node: list(vector.indices) for node, vector in vectors.items()} == {x: list(range(4 * x, 20)) for x in range(1, 5)}
+    slots = {node: list(vector.indices) for node, vector in vectors.items()}
+    assert slots == {x: list(range(4 * x, 20)) for x in range(1, 5)}
     for (x, y), values in by_pair(graph.edges).items():
         assert tuple(vectors[x].toArray()[4 * y - 4 : 4 * y]) == values[:4]
-    assert KMeans(k=2, maxIter=1).fit(graph.vectors).transform(graph.vectors).select("prediction").distinct().count() == 2
+    clustered = KMeans(k=2, maxIter=1).fit(graph.vectors).transform(graph.vectors)
+    assert clustered.select("prediction").distinct().count() == 2
 
 
 def test_vectors_too_long_for_their_indices_are_refused(spark):
@@ -106,7 +108,8 @@ def test_missing_columns_are_named(mentions):
 
 
 def test_opposed_and_constant_scores_get_a_definite_sign(spark):
-    edges = small_table(spark, [(0.3, 0.2, 0.8), (0.3, 0.8, 0.2), (0.3, 0.5, 0.5)], "flat double, up double, down double")
+    rows = [(0.3, 0.2, 0.8), (0.3, 0.8, 0.2), (0.3, 0.5, 0.5)]
+    edges = small_table(spark, rows, "flat double, up double, down double")
     assert fit_fusion(edges, ["flat", "up", "down"]).loadings == pytest.approx([0, 0.5**0.5, -(0.5**0.5)])
     assert {row.sim_score for row in fuse_scores(edges, ["flat"]).collect()} == {0.0}
 

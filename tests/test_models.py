@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out rows or on themes planted in the made-up tables."""
+"""The learned models, measured on held-out rows or on themes planted in the made-up tables."""
 
 from collections import Counter, defaultdict
 
@@ -31,7 +31,8 @@ def test_link_model_matches_the_best_single_score_on_held_out_drugs(spark, learn
         WHERE (x, 'Drug') IN (SELECT concept_id, domain_id FROM concept)
             AND (y, 'Condition') IN (SELECT concept_id, domain_id FROM concept)
         ORDER BY x, y"""
-    pairs = run_sql(sql.statement(sql.CONCEPT_COUNTS, sql.scaled("observed_both_ways"), select), learnable_folder).to_pandas()
+    statement = sql.statement(sql.CONCEPT_COUNTS, sql.scaled("observed_both_ways"), select)
+    pairs = run_sql(statement, learnable_folder).to_pandas()
     found = learning.treatment_link_model(spark, learnable_folder).orderBy(1, 2).toPandas()
     assert found.iloc[:, :3].to_numpy().tolist() == pairs.iloc[:, :3].to_numpy().tolist()
     assert list(found.held_out) == list(pairs.x % 5 == 0)
@@ -51,7 +52,8 @@ def scored_pairs(spark, made_up_folder):
 def test_saved_link_model_ignores_held_out_labels(spark, scored_pairs, tmp_path):
     truth = F.col("fxy") > 5
     honest = link_prediction.predict_links(scored_pairs.withColumn("label", truth), f"{tmp_path}/honest")
-    flipped = link_prediction.predict_links(scored_pairs.withColumn("label", truth != F.col("held_out")), f"{tmp_path}/flipped")
+    misleading = scored_pairs.withColumn("label", truth != F.col("held_out"))
+    flipped = link_prediction.predict_links(misleading, f"{tmp_path}/flipped")
     assert honest.quality["area_under_roc"] > 0.99 and flipped.quality["area_under_roc"] < 0.01
 
     reloaded = link_prediction.apply_link_model(PipelineModel.load(f"{tmp_path}/flipped/model"), scored_pairs)
@@ -82,7 +84,10 @@ def test_factor_suggestions_beat_the_most_popular_concepts(spark, learnable_fold
     assert all(len(suggested[person]) == min(10, len(popular) - len(held)) for person, held in history.items())
     assert all(list(scores.values()) == sorted(scores.values(), reverse=True) for scores in suggested.values())
 
-    baseline = {person: [c for c in popular[: len(held) + 10] if c not in held][:10] for person, held in history.items()}
+    baseline = {
+        person: [concept for concept in popular[: len(held) + 10] if concept not in held][:10]
+        for person, held in history.items()
+    }
     ours, theirs = (sum((p, c) in future for p in lists for c in lists[p]) for lists in (suggested, baseline))
     assert ours > 1.2 * theirs
 
@@ -117,7 +122,8 @@ def test_walk_embeddings_put_terms_of_one_theme_together(spark, made_up_folder):
 def test_walks_follow_edges_in_proportion_to_weight(spark):
     rows = [(1, 2, 3.0), (1, 3, 1.0), (1, 4, 0.0), (1, 5, None), (2, 1, 1.0)]
     edges = small_table(spark, rows, f"{X} bigint, {Y} bigint, weight double")
-    paths = Counter(tuple(row.path) for row in walks.random_walks(edges, "weight", walks_per_node=2000, steps=2).collect())
+    walked = walks.random_walks(edges, "weight", walks_per_node=2000, steps=2)
+    paths = Counter(tuple(row.path) for row in walked.collect())
     expected = {(1, 2, 1): 1500, (1, 3): 500, (2, 1, 2): 1500, (2, 1, 3): 500}
     assert paths == pytest.approx(expected, abs=80)
 

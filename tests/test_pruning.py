@@ -40,7 +40,8 @@ def test_a_large_vocabulary_of_strangers_yields_few_contenders(spark):
 
 
 def test_ties_go_to_the_smaller_id_and_missing_scores_come_last(spark):
-    edges = links_of(spark, {(1, 2): None, (1, 3): math.nan, (1, 4): 0.5, (1, 5): 0.5 + 1e-12, (1, 6): 0.0, (2, 3): None})
+    scores = {(1, 2): None, (1, 3): math.nan, (1, 4): 0.5, (1, 5): 0.5 + 1e-12, (1, 6): 0.0, (2, 3): None}
+    edges = links_of(spark, scores)
     assert {pair: rest[1] for pair, rest in by_pair(keep_top_n(edges, ["w"], 4)).items()} == {
         (1, 4): 1,
         (1, 5): 2,

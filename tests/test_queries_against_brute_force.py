@@ -65,7 +65,8 @@ def test_communities_are_about_as_modular_as_greedy_merging(spark, folder, conce
 
 def test_registry_numbers_every_streamed_node_once(spark, folder):
     found = streams.stream_node_registry(spark, folder).collect()
-    expected = rows_of("SELECT node_id, count(*), min(loaded_at) FROM term_mentions WHERE node_id NOT NULL GROUP BY 1", folder)
+    select = "SELECT node_id, count(*), min(loaded_at) FROM term_mentions WHERE node_id IS NOT NULL GROUP BY node_id"
+    expected = rows_of(select, folder)
     assert sorted((row.node_id, row.encoded_rows, row.first_loaded_at) for row in found) == sorted(expected)
     assert sorted(row.node_number for row in found) == list(range(1, len(expected) + 1))
 

@@ -34,7 +34,7 @@ def test_scoring_all_pairs_needs_no_python_product_single_task_or_forced_broadca
 
 
 def test_pruning_limits_each_group_before_the_shuffle(spark):
-    edges = spark.range(100).select((F.col("id") % 3).alias(X), F.col("id").alias(Y), F.sin("id").alias("a"), F.cos("id").alias("b"))
+    edges = spark.range(100).select(F.col("id") % 3, "id", F.sin("id"), F.cos("id")).toDF(X, Y, "a", "b")
     assert "5, Partial" in plan_of(keep_top_n(edges, ["a", "b"], 5))
 
 
@@ -46,7 +46,8 @@ def test_a_hot_id_is_split_when_its_dictionary_is_too_large_to_broadcast(spark,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias(NODE), F.xxhash64("id"))
+    a_third_zero = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = spark.range(0, 60_000, 1, 8).select(a_third_zero, F.xxhash64("id"))
     encoded, _ = encode_ids(rows.toDF(NODE, "payload"), NODE)
     assert len(encoded.collect()) == 60_000
     assert "skew=true" in plan_of(encoded)

@@ -33,7 +33,8 @@ WORKED_EXAMPLES = {
 def test_raw_scores_match_worked_examples(spark):
     counts = small_table(spark, list(WORKED_EXAMPLES), COUNT_SCHEMA)
     scored = add_scores(counts, [*DEFAULT_SCORES, MUTUAL_INFORMATION_LITERAL, JLH_LITERAL]).collect()
-    assert {row[:4]: row[4:] for row in scored} == {key: pytest.approx(row, abs=1e-6) for key, row in WORKED_EXAMPLES.items()}
+    expected = {key: pytest.approx(values, abs=1e-6) for key, values in WORKED_EXAMPLES.items()}
+    assert {row[:4]: row[4:] for row in scored} == expected
 
 
 def test_counts_whose_products_overflow_a_bigint(spark):
@@ -45,7 +46,8 @@ def test_counts_whose_products_overflow_a_bigint(spark):
 def test_chi_squared_tail_is_accurate_from_zero_to_far_out(spark):
     statistics = [0.0, *(10 ** (power / 8) for power in range(-120, 25)), 78.95, 78.96, 1e9]
     found = small_table(spark, [(value,) for value in statistics], "s double").select("s", chi_squared_tail(F.col("s")))
-    assert dict(found.collect()) == pytest.approx({s: math.erfc(math.sqrt(s / 2)) for s in statistics}, rel=1e-12, abs=0)
+    expected = {statistic: math.erfc(math.sqrt(statistic / 2)) for statistic in statistics}
+    assert dict(found.collect()) == pytest.approx(expected, rel=1e-12, abs=0)
 
 
 def test_unusable_raw_scores_become_null_and_do_not_set_the_scale(spark):
