@@ -47,11 +47,18 @@ class Baskets:
         added = [column for column in membership.columns if column not in self.group]
         return replace(self, blocks=self.blocks.join(membership, self.group), group=added + self.group, is_stored=False)
 
+    def whole(self) -> "Baskets":
+        """Only the groups that fit in one block."""
+        return replace(self, blocks=self.blocks.where(F.col(BLOCKS) == 1), any_split=False)
+
+    def split(self) -> "Baskets":
+        """Only the groups that need several blocks."""
+        return replace(self, blocks=self.blocks.where(F.col(BLOCKS) > 1))
+
     def groups(self) -> DataFrame:
         """One row per group."""
-        whole = self.blocks.where(F.col(BLOCKS) == 1).select(self.group)
-        split = self.blocks.where(F.col(BLOCKS) > 1).select(self.group).distinct()
-        return whole.union(split) if self.any_split else whole
+        whole = self.whole().blocks.select(self.group)
+        return whole.union(self.split().blocks.select(self.group).distinct()) if self.any_split else whole
 
     def members(self, name: str, members: Column | str = MEMBERS) -> DataFrame:
         """One row per group and member, the member as ``name``."""
@@ -83,7 +90,7 @@ class Baskets:
         return self.blocks.select(*self.group, BLOCK, *arrays).repartition(self.tasks, *self.group, BLOCK).drop(BLOCK)
 
     def _tiles(self, left: Column | str, right: Column | str, wanted: Column) -> DataFrame:
-        split = self.blocks.where(F.col(BLOCKS) > 1)
+        split = self.split().blocks
         tile = [*self.group, BLOCK, _OTHER_BLOCK]
 
         def side(members: Column, own: str, other: str) -> DataFrame:

@@ -31,12 +31,13 @@ class Cooccurrence:
     """The counts behind every score, for one cohort or for one cohort per value of the ``by`` columns.
 
     ``nodes`` has ``node_id``, ``frequency`` and ``cohort_size``. ``joint`` has ``x_node_id < y_node_id`` and ``fxy``
-    for the pairs that meet.
+    for the pairs that meet, though it may lack those with a node rarer than ``min_frequency``.
     """
 
     nodes: DataFrame
     joint: DataFrame
     by: tuple[str, ...] = ()
+    min_frequency: int = 1
 
     @cached_property
     def node_count(self) -> int:
@@ -77,7 +78,7 @@ class Cooccurrence:
         Strangers with the same two frequencies share a row, with ``fx <= fy``. A statistic over all pairs can thus
         be exact while reading far fewer rows, for scores that treat strangers the same in both directions.
         """
-        self._require_one_cohort()
+        self.require_known_strangers()
         classes = self.nodes.groupBy(FREQUENCY, COHORT).agg(F.count("*").alias("size"))
         unlike = every_pair(classes, F.struct(FREQUENCY, COHORT, "size"), classes.count())
         unlike = unlike.select(f"x.{FREQUENCY}", f"y.{FREQUENCY}", f"x.{COHORT}", F.col("x.size") * F.col("y.size"))
@@ -104,9 +105,14 @@ class Cooccurrence:
             raise CohortTooSmallError(f"a pair covers {worst.covered} occurrences in a cohort of {worst[COHORT]}")
         return self
 
+    def require_known_strangers(self) -> None:
+        """Fail unless every pair that is missing from ``joint`` is a pair of strangers in one cohort."""
+        if self.by or self.min_frequency > 1:
+            raise ValueError("pairs that never meet are known only from the complete counts of one cohort")
+
     def _strangers(self) -> DataFrame:
         """Each node takes each block of the vocabulary and strikes out its partners; no stranger is shuffled."""
-        self._require_one_cohort()
+        self.require_known_strangers()
         blocks = max(1, math.ceil(self.node_count / STRANGER_BLOCK_SIZE))
         tasks = task_count(self.nodes.sparkSession, self.node_count**2, PAIRS_PER_TASK)
         tile = ["band", "block"]
@@ -128,18 +134,15 @@ class Cooccurrence:
         strangers = partners.join(members.hint("shuffle_hash"), tile).select(X, unmet.alias(Y), F.lit(0).alias("fxy"))
         return strangers.where(F.col(X) < F.col(Y))
 
-    def _require_one_cohort(self) -> None:
-        if self.by:
-            raise ValueError("pairs that never meet are defined for one cohort only")
-
 
-def count_cooccurrence(incidence: DataFrame, by: Sequence[str] = ()) -> Cooccurrence:
+def count_cooccurrence(incidence: DataFrame, by: Sequence[str] = (), min_frequency: int = 1) -> Cooccurrence:
     """Count nodes and pairs, with the occurrences seen as the cohort.
 
     Repeated rows and rows with a null id change nothing. Each value of the ``by`` columns, which must not be null,
-    is a cohort of its own.
+    is a cohort of its own. A caller that has no use for pairs with a node rarer than ``min_frequency`` can say so:
+    huge occurrences consist mostly of rare nodes, and those are then not paired.
     """
-    return count_baskets(pack_occurrences(incidence, by))
+    return count_baskets(pack_occurrences(incidence, by), min_frequency)
 
 
 def pack_occurrences(incidence: DataFrame, by: Sequence[str] = ()) -> Baskets:
@@ -147,14 +150,21 @@ def pack_occurrences(incidence: DataFrame, by: Sequence[str] = ()) -> Baskets:
     return pack(from_facts(incidence, NODE, OCCURRENCE, *by), [*by, OCCURRENCE], NODE)
 
 
-def count_baskets(baskets: Baskets) -> Cooccurrence:
+def count_baskets(baskets: Baskets, min_frequency: int = 1) -> Cooccurrence:
     """Count packed occurrences. Any further group columns divide them into cohorts."""
     baskets = baskets.stored()
     by = [column for column in baskets.group if column != OCCURRENCE]
     nodes = baskets.members(NODE).groupBy(*by, NODE).agg(F.count("*").alias(FREQUENCY))
     cohorts = baskets.groups().groupBy(*by).agg(F.count("*").alias(COHORT))
     nodes = nodes.join(cohorts, by, "left") if by else nodes.withColumn(COHORT, cohorts.scalar())
-    return Cooccurrence(*materialize_all(nodes, count_pairs(baskets.pairs(), by)), tuple(by))
+    if min_frequency > 1 and baskets.any_split:
+        nodes = materialize(nodes)
+        common = nodes.where(F.col(FREQUENCY) >= min_frequency)
+        thinned = pack_occurrences(baskets.split().members(NODE).join(common, [*by, NODE], "left_semi"), by)
+        joint = materialize(count_pairs(baskets.whole().pairs().unionByName(thinned.pairs()), by))
+    else:
+        nodes, joint = materialize_all(nodes, count_pairs(baskets.pairs(), by))
+    return Cooccurrence(nodes, joint, tuple(by), min_frequency)
 
 
 def count_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

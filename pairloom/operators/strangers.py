@@ -60,6 +60,7 @@ def _by_tile(
     work: Callable[["_Tile"], pa.Table],
     schema: StructType,
 ) -> DataFrame:
+    counts.require_known_strangers()
     spark = counts.nodes.sparkSession
     node_count, pair_count = concurrently(spark, lambda: counts.node_count, lambda: counts.pair_count)
     blocks = max(1, math.ceil(node_count / BLOCK_NODES))

@@ -1,4 +1,4 @@
-"""The structure of the concept and term graphs. Unless said otherwise, a link is a pair at twice its chance rate."""
+"""The structure of the concept and term graphs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,17 @@ from pairloom.operators.scoring import add_scores
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, as_terms, concept_counts, term_counts
 
+# Unless a query says otherwise, a link is a pair that meets this often, and at this multiple of its chance rate.
+LINK_MEETINGS = 3
+LINK_LIFT = 2
+
+
+def _links(counts: Cooccurrence) -> DataFrame:
+    return links.above_chance(counts, LINK_MEETINGS, LINK_LIFT)
+
 
 def _linked(counts: Cooccurrence, weight: Column | None = None) -> Graph:
-    return Graph.of(links.above_chance(counts), weight)
+    return Graph.of(_links(counts), weight)
 
 
 def _with_unlinked(measures: DataFrame, counts: Cooccurrence) -> DataFrame:
@@ -24,8 +32,9 @@ def _with_unlinked(measures: DataFrame, counts: Cooccurrence) -> DataFrame:
 
 def graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of concepts that are connected by overlaps of at least a tenth."""
-    counts = concept_counts(spark, folder)
-    return as_concepts(connectivity.connected_components(counts.nodes, links.overlapping(counts)))
+    counts = concept_counts(spark, folder, min_frequency=2)
+    overlaps = links.overlapping(counts, min_count=2, one_in=10)
+    return as_concepts(connectivity.connected_components(counts.nodes, overlaps))
 
 
 GRAPH_COMPONENTS_SQL = sql.statement(
@@ -38,7 +47,7 @@ GRAPH_COMPONENTS_SQL = sql.statement(
 
 def graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each linked concept is, with links weighted by their persons."""
-    return as_concepts(pagerank.pagerank(_linked(concept_counts(spark, folder), F.col("fxy"))))
+    return as_concepts(pagerank.pagerank(_linked(concept_counts(spark, folder, LINK_MEETINGS), F.col("fxy"))))
 
 
 _LINKED_SQL = """
@@ -67,8 +76,8 @@ GRAPH_PAGERANK_SQL = sql.statement(
 
 def seeded_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """Each linked concept's closeness, over all paths, to each of the three most common ones."""
-    counts = concept_counts(spark, folder)
-    seeds = links.most_frequent(links.above_chance(counts), 3)
+    counts = concept_counts(spark, folder, LINK_MEETINGS)
+    seeds = links.most_frequent(_links(counts), 3)
     return as_concepts(pagerank.seeded_relevance(_linked(counts, F.col("fxy")), seeds))
 
 
@@ -86,14 +95,14 @@ SEEDED_RELEVANCE_SQL = sql.statement(
 
 def graph_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of conditions, drugs and procedures that belong together."""
-    return as_concepts(communities.communities(_linked(concept_counts(spark, folder), F.col("fxy"))))
+    return as_concepts(communities.communities(_linked(concept_counts(spark, folder, LINK_MEETINGS), F.col("fxy"))))
 
 
 def graph_path_distances(spark: SparkSession, folder: str) -> DataFrame:
     """How far each concept lies from the five most common linked ones, in links and in normalized distance."""
-    counts = concept_counts(spark, folder)
+    counts = concept_counts(spark, folder, LINK_MEETINGS)
     graph = _linked(counts, normalized_distance(*map(F.col, COUNTS)))
-    return as_concepts(paths.path_distances(graph, links.most_frequent(links.above_chance(counts), 5)))
+    return as_concepts(paths.path_distances(graph, links.most_frequent(_links(counts), 5)))
 
 
 GRAPH_PATH_DISTANCES_SQL = sql.statement(
@@ -114,13 +123,13 @@ GRAPH_PATH_DISTANCES_SQL = sql.statement(
 
 def graph_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's core number, which separates the dense core of the graph from its fringe."""
-    counts = term_counts(spark, folder)
+    counts = term_counts(spark, folder, LINK_MEETINGS)
     return _with_unlinked(cores.core_numbers(_linked(counts)), counts)
 
 
 def graph_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's triangles and local clustering, which tell terms inside a topic from terms that bridge topics."""
-    counts = term_counts(spark, folder)
+    counts = term_counts(spark, folder, LINK_MEETINGS)
     return _with_unlinked(neighborhoods.triangles(_linked(counts)), counts)
 
 
@@ -139,13 +148,13 @@ GRAPH_TRIANGLES_SQL = sql.statement(
 
 def graph_backbone(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest cycle-free skeleton, by NGD, of the term pairs that share at least two documents."""
-    edges = add_scores(term_counts(spark, folder).observed().where(F.col("fxy") >= 2), [NGD])
+    edges = add_scores(term_counts(spark, folder, min_frequency=2).observed().where(F.col("fxy") >= 2), [NGD])
     return as_terms(connectivity.maximum_spanning_forest(edges.select(X, Y, "fxy", NGD.raw_name), NGD.raw_name))
 
 
 def indirect_links(spark: SparkSession, folder: str) -> DataFrame:
     """New hypotheses: for each term, ten that it never meets but that are linked to the same other terms."""
-    counts = term_counts(spark, folder)
+    counts = term_counts(spark, folder, LINK_MEETINGS)
     candidates = neighborhoods.indirect_links(_linked(counts), counts.joint, min_bridges=2, n=10)
     return candidates.withColumnsRenamed({X: NODE, Y: "candidate_id"})
 

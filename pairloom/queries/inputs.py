@@ -22,9 +22,9 @@ def mentions(spark: SparkSession, folder: str) -> DataFrame:
     return Tables.in_folder(spark, folder).read("term_mentions")
 
 
-def term_counts(spark: SparkSession, folder: str) -> Cooccurrence:
+def term_counts(spark: SparkSession, folder: str, min_frequency: int = 1) -> Cooccurrence:
     """Terms counted over documents."""
-    return count_cooccurrence(mentions(spark, folder))
+    return count_cooccurrence(mentions(spark, folder), min_frequency=min_frequency)
 
 
 def clinical_catalog(spark: SparkSession, folder: str, *extra: str) -> str:
@@ -38,9 +38,9 @@ def concept_facts(spark: SparkSession, folder: str) -> DataFrame:
     return person_incidence(Tables.in_folder(spark, folder))
 
 
-def concept_counts(spark: SparkSession, folder: str) -> Cooccurrence:
+def concept_counts(spark: SparkSession, folder: str, min_frequency: int = 1) -> Cooccurrence:
     """Concepts counted over the persons who have facts."""
-    return count_cooccurrence(concept_facts(spark, folder))
+    return count_cooccurrence(concept_facts(spark, folder), min_frequency=min_frequency)
 
 
 def cohort_counts(spark: SparkSession, folder: str) -> Cooccurrence:

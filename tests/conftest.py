@@ -1,10 +1,13 @@
 """The session and the tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 
+from pairloom.queries.index import all_queries
 from pairloom.session import build_session
 from tests.made_up import write_tables
 
@@ -47,6 +50,32 @@ def folder(request, made_up_folder):
     return str(request.getfixturevalue("data_root") / request.config.getoption("--scale", "sf0.001"))
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, folder):
+    """The queries of the module's selected tests, started together; on small tables each leaves most cores idle."""
+    marks = [item.get_closest_marker("query") for item in request.session.items if item.module is request.module]
+    queries = all_queries()
+
+    def run(name):
+        return queries[name].run(spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    yield {mark.args[0]: pool.submit(run, mark.args[0]) for mark in marks if mark}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries):
+    """The result, as an Arrow table, of the query that the test's ``query`` mark names."""
+    return running_queries.pop(request.node.get_closest_marker("query").args[0]).result()
+
+
+@pytest.fixture
+def found(result):
+    """That result as rows."""
+    return [Row(**values) for values in result.to_pylist()]
+
+
 @pytest.fixture
 def settings(spark):
     """Change Spark settings for one test."""

@@ -50,6 +50,16 @@ def test_split_occurrences_lose_and_repeat_no_pair(spark, tiny_blocks, like_a_cl
     assert by_pair(count_cooccurrence(incidence_of(spark, rows).repartition(5)).joint) == Counts.of(rows).joint
 
 
+def test_rare_nodes_of_a_giant_occurrence_need_not_be_paired(spark):
+    rows = skewed_rows()
+    giant = spark.range(1000, 200_000).select(F.col("id").alias(NODE), F.lit(0).alias(OCCURRENCE))
+    counts = count_cooccurrence(incidence_of(spark, rows).union(giant), min_frequency=2)
+    assert counts.node_count > 199_000 and counts.pair_count < 2000
+    assert by_pair(counts.joint.where("fxy > 1")) == {pair: n for pair, n in Counts.of(rows).joint.items() if n > 1}
+    with pytest.raises(ValueError, match="complete counts"):
+        counts.all_pairs()
+
+
 def test_pairs_between_two_lists_of_a_split_group(spark, tiny_blocks):
     node = F.col(NODE)
     lists = {"even": F.when(node % 2 == 0, node), "odd": F.when(node % 2 == 1, node)}

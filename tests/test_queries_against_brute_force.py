@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pairloom.queries import clinical, embeddings, estimates, graphs, learning, sql, streams
+from pairloom.queries import sql
 from tests import brute_force
 from tests.brute_force import Counts, rows_of
 from tests.comparison import run_sql
@@ -23,14 +23,14 @@ def terms(folder):
     return Counts.read(sql.TERMS, folder)
 
 
-def test_significant_edges_follow_benjamini_hochberg(spark, folder, concepts):
+@pytest.mark.query("significant_edges")
+def test_significant_edges_follow_benjamini_hochberg(found, concepts):
     pairs = list(combinations(sorted(concepts.frequency), 2))
     p_values = {pair: math.erfc(math.sqrt(concepts.chi_squared(*pair) / 2)) for pair in pairs}
     pairs.sort(key=p_values.get)
     adjusted = np.array([p_values[pair] for pair in pairs]) * len(pairs) / np.arange(1, len(pairs) + 1)
     expected = {pair: q for pair, q in zip(pairs, np.minimum.accumulate(adjusted[::-1])[::-1]) if q <= 0.05}
 
-    found = clinical.significant_edges(spark, folder).collect()
     assert sorted(row[:2] for row in found) == sorted(expected)
     for x, y, statistic, attracts, p_value, q_value in found:
         assert statistic == pytest.approx(concepts.chi_squared(x, y), abs=1e-9)
@@ -38,22 +38,25 @@ def test_significant_edges_follow_benjamini_hochberg(spark, folder, concepts):
         assert (p_value, q_value) == pytest.approx((p_values[x, y], expected[x, y]), rel=1e-9, abs=1e-300)
 
 
-def test_core_numbers_match_peeling(spark, folder, terms):
+@pytest.mark.query("graph_core_numbers")
+def test_core_numbers_match_peeling(found, terms):
     cores = brute_force.core_numbers(terms.links())
     degrees = Counter(node for link in terms.links() for node in link)
     expected = sorted((node, degrees[node], cores.get(node, 0)) for node in terms.frequency)
-    assert sorted(graphs.graph_core_numbers(spark, folder).collect()) == expected
+    assert sorted(found) == expected
 
 
-def test_backbone_matches_kruskal(spark, folder, terms):
+@pytest.mark.query("graph_backbone")
+def test_backbone_matches_kruskal(found, terms):
     edges = [pair for pair, fxy in terms.joint.items() if fxy >= 2]
     forest = brute_force.spanning_forest(sorted(edges, key=lambda pair: (-round(terms.ngd(*pair), 9), pair)))
     expected = [(*pair, terms.joint[pair], pytest.approx(terms.ngd(*pair))) for pair in sorted(forest)]
-    assert sorted(graphs.graph_backbone(spark, folder).collect()) == expected
+    assert sorted(found) == expected
 
 
-def test_communities_are_about_as_modular_as_greedy_merging(spark, folder, concepts):
-    found = graphs.graph_communities(spark, folder).orderBy("concept_id").toPandas()
+@pytest.mark.query("graph_communities")
+def test_communities_are_about_as_modular_as_greedy_merging(result, concepts):
+    found = result.sort_by("concept_id").to_pandas()
     assert list(found.concept_id) == sorted({node for link in concepts.links() for node in link})
     matrix = brute_force.symmetric_matrix(found.concept_id, concepts.links())
     members = found.groupby("community_id").concept_id
@@ -63,32 +66,32 @@ def test_communities_are_about_as_modular_as_greedy_merging(spark, folder, conce
     assert brute_force.modularity(matrix, found.community_id.to_numpy()) > brute_force.greedy_modularity(matrix) - 0.04
 
 
-def test_registry_numbers_every_streamed_node_once(spark, folder):
-    found = streams.stream_node_registry(spark, folder).collect()
+@pytest.mark.query("stream_node_registry")
+def test_registry_numbers_every_streamed_node_once(found, folder):
     select = "SELECT node_id, count(*), min(loaded_at) FROM term_mentions WHERE node_id IS NOT NULL GROUP BY node_id"
     expected = rows_of(select, folder)
     assert sorted((row.node_id, row.encoded_rows, row.first_loaded_at) for row in found) == sorted(expected)
     assert sorted(row.node_number for row in found) == list(range(1, len(expected) + 1))
 
 
-def test_frequency_estimates_are_within_five_percent(spark, folder):
+@pytest.mark.query("approx_concept_frequency")
+def test_frequency_estimates_are_within_five_percent(found, folder):
     select = """
         SELECT node, coalesce(year(day)::VARCHAR, 'all'), count(DISTINCT person_id) FROM facts WHERE day IS NOT NULL
         GROUP BY node, ROLLUP (year(day))"""
     exact = {row[:2]: row[2] for row in rows_of(sql.statement(sql.FACTS, select), folder)}
-    found = estimates.approx_concept_frequency(spark, folder).collect()
     assert sorted(row[:2] for row in found) == sorted(exact)
     assert all(abs(row.persons_estimate - exact[row[:2]]) <= max(2, 0.05 * exact[row[:2]]) for row in found)
 
 
-def test_overlapping_concepts_are_found_and_estimated(spark, folder, concepts):
+@pytest.mark.query("approx_overlapping_concepts")
+def test_overlapping_concepts_are_found_and_estimated(found, concepts):
     frequency = concepts.frequency
     overlaps = {
         (x, y): fxy / (frequency[x] + frequency[y] - fxy)
         for (x, y), fxy in concepts.joint.items()
         if min(frequency[x], frequency[y]) >= 5
     }
-    found = estimates.approx_overlapping_concepts(spark, folder).collect()
     for x, y, fx, fy, estimate in found:
         assert (fx, fy) == (frequency[x], frequency[y])
         assert overlaps[x, y] >= 0.2
@@ -97,9 +100,9 @@ def test_overlapping_concepts_are_found_and_estimated(spark, folder, concepts):
     assert len(strong & {row[:2] for row in found}) >= 0.98 * len(strong)
 
 
-def test_score_quantiles_are_close_in_rank(spark, folder):
+@pytest.mark.query("approx_score_quantiles")
+def test_score_quantiles_are_close_in_rank(found, folder):
     exact = run_sql(sql.statement(sql.COHORT_SCORES, f"SELECT {sql.NAMES} FROM scaled WHERE fxy > 0"), folder)
-    found = estimates.approx_score_quantiles(spark, folder).collect()
     assert len({row[:2] for row in found}) == len(found) == 28
     for score, percentile, pairs, cutoff in found:
         values, wanted, slack = exact[score].to_numpy(), percentile / 100 * pairs, 0.001 * pairs + 1
@@ -108,48 +111,51 @@ def test_score_quantiles_are_close_in_rank(spark, folder):
         assert (values <= cutoff * (1 + 1e-6)).sum() >= wanted - slack
 
 
-def test_sampled_counts_estimate_the_common_pairs(spark, folder, concepts):
-    found = {row[:2]: row for row in estimates.sampled_pair_counts(spark, folder).collect()}
-    assert all(0 < row.sample_fxy <= concepts.joint[pair] for pair, row in found.items())
-    assert all(row.fxy_estimate == 10 * row.sample_fxy for row in found.values())
+@pytest.mark.query("sampled_pair_counts")
+def test_sampled_counts_estimate_the_common_pairs(found, concepts):
+    sampled = {row[:2]: row for row in found}
+    assert all(0 < row.sample_fxy <= concepts.joint[pair] for pair, row in sampled.items())
+    assert all(row.fxy_estimate == 10 * row.sample_fxy for row in sampled.values())
     close = [
-        abs((found[pair].fxy_estimate if pair in found else 0) - fxy) <= 12 * math.sqrt(fxy)
+        abs((sampled[pair].fxy_estimate if pair in sampled else 0) - fxy) <= 12 * math.sqrt(fxy)
         for pair, fxy in concepts.joint.items()
         if fxy >= 10
     ]
     assert sum(close) >= 0.95 * len(close)
 
 
-def test_approximate_neighbors_are_mostly_the_nearest(spark, folder):
+@pytest.mark.query("approx_embedding_neighbors")
+def test_approximate_neighbors_are_mostly_the_nearest(found, folder):
     by_length = defaultdict(dict)
     for node, entries in rows_of("SELECT vec_id, embedding FROM embeddings WHERE embedding IS NOT NULL", folder):
         vector = np.array(entries, dtype=float)
         if np.isfinite(vector).all() and vector.any():
             by_length[len(vector)][node] = vector / np.linalg.norm(vector)
-    found = defaultdict(list)
-    for node, place, neighbor, cosine in sorted(embeddings.approx_embedding_neighbors(spark, folder).collect()):
-        found[node].append((neighbor, cosine))
-        assert place == len(found[node])
+    lists = defaultdict(list)
+    for node, place, neighbor, cosine in sorted(found):
+        lists[node].append((neighbor, cosine))
+        assert place == len(lists[node])
 
     hits = []
     for vectors in by_length.values():
         matrix, wanted = np.array(list(vectors.values())), min(10, len(vectors) - 1)
         for node, vector in vectors.items():
-            neighbors = dict(found.pop(node, []))
+            neighbors = dict(lists.pop(node, []))
             assert len(neighbors) == wanted and node not in neighbors
             assert list(neighbors.values()) == pytest.approx([vector @ vectors[other] for other in neighbors], abs=1e-9)
             assert list(neighbors.values()) == sorted(neighbors.values(), reverse=True)
             bar = np.sort(matrix @ vector)[-wanted - 1]
             hits += [cosine >= bar - 1e-9 for cosine in neighbors.values()]
-    assert not found
+    assert not lists
     assert np.mean(hits) >= 0.85
 
 
-def test_clusters_are_settled_around_their_means(spark, folder, terms):
+@pytest.mark.query("node_clusters")
+def test_clusters_are_settled_around_their_means(found, terms):
     nodes, profiles = terms.profiles()
     connected = profiles.any(axis=1)
     vectors = profiles[connected] / np.linalg.norm(profiles[connected], axis=1, keepdims=True)
-    found = sorted(learning.node_clusters(spark, folder).collect())
+    found.sort()
     assert [row.node_id for row in found] == [node for node, kept in zip(nodes, connected) if kept]
     assert [row.partners for row in found] == list(np.count_nonzero(vectors, axis=1))
 
@@ -162,9 +168,10 @@ def test_clusters_are_settled_around_their_means(spark, folder, terms):
     assert np.mean(to_own <= distances.min(axis=0) + 1e-6) >= 0.97
 
 
-def test_low_rank_vectors_capture_nearly_the_best_possible(spark, folder, concepts):
+@pytest.mark.query("low_rank_node_vectors")
+def test_low_rank_vectors_capture_nearly_the_best_possible(found, concepts):
     nodes, profiles = concepts.profiles()
-    found = sorted(learning.low_rank_node_vectors(spark, folder).collect())
+    found.sort()
     assert [row[:2] for row in found] == list(zip(nodes, np.count_nonzero(profiles, axis=1)))
     basis = np.array([row.embedding for row in found])
     assert basis.T @ basis == pytest.approx(np.eye(16), abs=1e-8)

@@ -1,7 +1,5 @@
 """Every query that has an SQL statement returns what that statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from pairloom.queries.index import all_queries
@@ -16,20 +14,6 @@ def tolerance(columns):
     return 1e-7 if any(column.endswith(loose) for column in columns) else 1e-9
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, folder):
-    """The selected queries, started ahead of their tests; on small tables they mostly wait for one another's stages."""
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-
-    def run(name):
-        return QUERIES[name].run(spark, folder).toArrow()
-
-    pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(run, name) for name in QUERIES if name in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(name, results, folder):
-    result = results.pop(name).result()
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in QUERIES])
+def test_query_matches_its_sql(name, result, folder):
     assert_same_table(result, run_sql(QUERIES[name].sql, folder), tolerance(result.column_names))
