@@ -10,12 +10,14 @@ from pairloom.analysis.quality import audit_facts
 from pairloom.columns import DESCRIPTION, NODE, OCCURRENCE
 from pairloom.functions.encoders import BigramEncoder, Encoder, HostedEncoder
 from pairloom.functions.scores import DEFAULT_SCORES, Score
+from pairloom.operators.cooccurrence import CohortTooSmallError
 from pairloom.plans.clinical import ClinicalEdgeJob, mine_clinical_graph
 from pairloom.plans.mining import EdgeOptions, mine_graph
 from pairloom.queries.index import all_queries
 from pairloom.session import build_session
 from pairloom.sources.clinical import roster_size
-from pairloom.sources.tables import Tables
+from pairloom.sources.files import SharedPath
+from pairloom.sources.tables import MissingInputError, Tables
 from pairloom.streaming import jobs
 from pairloom.streaming.sources import arriving_tables
 
@@ -31,12 +33,17 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        arguments.command(arguments)
+    except (CohortTooSmallError, FileExistsError, FileNotFoundError, MissingInputError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _mine(arguments: argparse.Namespace) -> None:
     """Mine and save a graph from any table of nodes and occurrences."""
+    SharedPath(_session(), arguments.output).require_absent()
     encoder = _encoder(arguments)
     columns = {NODE: arguments.node_column, OCCURRENCE: arguments.occurrence_column}
     if encoder:
@@ -54,6 +61,7 @@ def _mine(arguments: argparse.Namespace) -> None:
 
 def _clinical_graph(arguments: argparse.Namespace) -> None:
     """Mine and save a graph from the clinical tables, with concept names as descriptions."""
+    SharedPath(_session(), arguments.output).require_absent()
     options = EdgeOptions(arguments.top_n, _scores(arguments), arguments.observed_only, arguments.symmetric)
     mine_clinical_graph(_tables(arguments), options, _encoder(arguments)).save(arguments.output)
 

@@ -20,7 +20,7 @@ from pairloom.operators.pruning import top_edges
 from pairloom.operators.ranking import BEST_RANK, keep_top_n
 from pairloom.operators.scoring import counts_for_cohort, scored_edges
 from pairloom.operators.vectors import node_vectors
-from pairloom.sources.files import OwnFolder, SharedPath
+from pairloom.sources.files import SharedPath, published_folder
 from pairloom.sources.sinks import DICTIONARY_FOLDER, export_dictionary, import_dictionary
 from pairloom.sources.tables import require_columns
 from pairloom.workspace import concurrently, materialize
@@ -64,18 +64,14 @@ class MinedGraph:
     def save(self, folder: str) -> "MinedGraph":
         """Write all results into a new folder, which appears only when it is complete, and return the saved graph."""
         spark = self.edges.sparkSession
-        target = SharedPath(spark, folder)
-        if target.exists():
-            raise FileExistsError(f"{folder} already exists")
-        draft = OwnFolder(spark, target.parent, "_graph")
         tables = {name: getattr(self, name) for name in _TABLES if getattr(self, name) is not None}
-        concurrently(
-            spark,
-            partial(export_dictionary, self.dictionary, f"{draft}/{DICTIONARY_FOLDER}"),
-            partial(self.model.save, spark, f"{draft}/{_MODEL_FILE}"),
-            *(partial(table.write.parquet, f"{draft}/{name}") for name, table in tables.items()),
-        )
-        draft.move_to(target)
+        with published_folder(spark, folder) as draft:
+            concurrently(
+                spark,
+                partial(export_dictionary, self.dictionary, f"{draft}/{DICTIONARY_FOLDER}"),
+                partial(self.model.save, spark, f"{draft}/{_MODEL_FILE}"),
+                *(partial(table.write.parquet, f"{draft}/{name}") for name, table in tables.items()),
+            )
         saved = {name: spark.read.schema(table.schema).parquet(f"{folder}/{name}") for name, table in tables.items()}
         return replace(self, **saved)
 

@@ -1,6 +1,8 @@
 """Small operations on any file system that Spark can write to (HDFS, object stores, local disk)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def require_absent(self) -> None:
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+
     def children(self) -> list[str]:
         """Names in this folder, sorted; none if it does not exist."""
         if not self.exists():
@@ -43,8 +49,7 @@ class SharedPath:
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename to ``target``, which must not exist."""
-        if target.exists():
-            raise FileExistsError(f"{target} already exists")
+        target.require_absent()
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
@@ -57,8 +62,7 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of ``text`` or no file. Fails if it exists."""
-        if self.exists():
-            raise FileExistsError(f"{self} already exists")
+        self.require_absent()
         draft = SharedPath(self._spark, f"{self._location}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
@@ -82,3 +86,16 @@ class OwnFolder(SharedPath):
         """Create the folder now, and have it removed when the application ends."""
         self.make_folder()
         self._system.deleteOnExit(self._path)
+
+
+@contextmanager
+def published_folder(spark: SparkSession, location: str) -> Iterator[str]:
+    """Give the block a draft path to write to, and move it to ``location``, which must be new, once it is complete."""
+    target = SharedPath(spark, location)
+    target.require_absent()
+    draft = OwnFolder(spark, target.parent, "_draft")
+    try:
+        yield str(draft)
+        draft.move_to(target)
+    finally:
+        draft.remove()

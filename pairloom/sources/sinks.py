@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from pairloom.columns import NODE
-from pairloom.sources.files import OwnFolder, SharedPath
+from pairloom.sources.files import OwnFolder, published_folder
 
 DICTIONARY_FOLDER = "node_id_mappings"
 
@@ -25,14 +25,9 @@ def export_dictionary(dictionary: DataFrame, path: str, files: int = 1) -> None:
 
     One file suits a node vocabulary; ask for more to export something as large as the occurrences.
     """
-    spark = dictionary.sparkSession
-    target = SharedPath(spark, path)
-    if target.exists():
-        raise FileExistsError(f"{path} already exists")
-    draft = OwnFolder(spark, target.parent, "_dictionary")
     free_text = isinstance(dictionary.schema[0].dataType, StringType)
-    dictionary.repartition(files).write.options(**_CSV_OPTIONS, quoteAll=free_text).csv(str(draft))
-    draft.move_to(target)
+    with published_folder(dictionary.sparkSession, path) as draft:
+        dictionary.repartition(files).write.options(**_CSV_OPTIONS, quoteAll=free_text).csv(draft)
 
 
 def import_dictionary(spark: SparkSession, path: str, key_type: DataType, column: str = NODE) -> DataFrame:

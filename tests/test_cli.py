@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from pairloom import MinedGraph
 from pairloom.cli import main
 from pairloom.queries.index import all_queries
@@ -23,6 +25,12 @@ def test_clinical_edges_reads_and_writes_the_catalog(spark, made_up_folder, tmp_
     assert spark.table(table).columns == ["x_node_id", "y_node_id", "chi_squared", "mutual_information", "ngd", "jlh"]
 
 
+def test_an_existing_output_is_refused_before_any_input_is_read(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["clinical-graph", "--tables", f"{tmp_path}/nowhere", "--output", str(tmp_path)])
+    assert capsys.readouterr().err == f"pairloom: {tmp_path} already exists\n"
+
+
 def test_query_writes_its_result(spark, made_up_folder, tmp_path):
     main(["query", "cohort_size_roster", "--tables", made_up_folder, "--output", f"{tmp_path}/size"])
     assert spark.read.parquet(f"{tmp_path}/size").collect() == [(327,)]
