@@ -42,25 +42,51 @@ def frequent_pairs(incidence: DataFrame, share: float) -> DataFrame:
 def frequent_sets(incidence: DataFrame, share: float, min_count: int = 1) -> DataFrame:
     """All sets of two or more ``nodes`` that ``share`` of the occurrences, and at least ``min_count``, hold in full.
 
-    ``lift`` is the set's share over the product of its members' shares. Sets grow one node at a time by intersecting
-    bitmaps of their occurrences (Zaki, 2000). A row holds one 64-bit word of a bitmap, so even the commonest set is
-    spread over the whole cluster.
+    ``lift`` is the set's share over the product of its members' shares.
     """
     common = _CommonNodes(incidence, share, min_count)
+    sets = _common_sets(common).select("nodes", F.size("nodes").alias("set_size"), "occurrences")
+    members = sets.withColumn(NODE, F.explode("nodes")).join(common.nodes, NODE, "left")
+    by_chance = common.cohort_size * F.product(F.col(FREQUENCY) / common.cohort_size)
+    return members.groupBy(sets.columns).agg((F.col("occurrences") / by_chance).alias("lift"))
+
+
+def rules(incidence: DataFrame, share: float, min_confidence: float, min_count: int = 1) -> DataFrame:
+    """Within the frequent sets, where the ``given`` nodes come with ``node_id`` in ``min_confidence`` of cases.
+
+    ``lift`` is that ``confidence`` over the node's share of all occurrences.
+    """
+    common = _CommonNodes(incidence, share, min_count)
+    sets = _common_sets(common)
+    premises = sets.union(common.nodes.select(F.array(NODE), FREQUENCY)).toDF("given", "cases")
+    confidence = F.col("occurrences") / F.col("cases")
+    lift = confidence * common.cohort_size / F.col(FREQUENCY)
+    return (
+        sets.withColumn(NODE, F.explode("nodes"))
+        .withColumn("given", F.array_remove("nodes", F.col(NODE)))
+        .join(premises, "given")
+        .where(confidence >= min_confidence)
+        .join(common.nodes, NODE)
+        .select("given", NODE, "occurrences", confidence.alias("confidence"), lift.alias("lift"))
+    )
+
+
+def _common_sets(common: _CommonNodes) -> DataFrame:
+    """The ascending ``nodes`` and the ``occurrences`` of each set that reaches the threshold.
+
+    Sets grow one node at a time by intersecting bitmaps of their occurrences (Zaki, 2000). A row holds one 64-bit
+    word of a bitmap, so even the commonest set is spread over the whole cluster.
+    """
     work = common.cohort_size / _WORD_BITS * common.nodes.count() ** 2 / 2
-    tasks = task_count(incidence.sparkSession, work, PAIRS_PER_TASK)
+    tasks = task_count(common.nodes.sparkSession, work, PAIRS_PER_TASK)
     bitmaps, levels = _node_bitmaps(common), []
     while not (levels and levels[-1].isEmpty()):
         grown = _grow(materialize(bitmaps).repartition(tasks, "stem", "word"))
         counted = grown.groupBy("stem", NODE).agg(F.sum(F.bit_count("bits")).alias("occurrences"))
         levels.append(materialize(counted.where(F.col("occurrences") >= common.threshold)))
         bitmaps = grown.join(levels[-1], ["stem", NODE], "left_semi")
-
-    nodes = F.sort_array(F.array_append("stem", F.col(NODE))).alias("nodes")
-    sets = reduce(DataFrame.union, levels).select(nodes, F.size(nodes).alias("set_size"), "occurrences")
-    members = sets.withColumn(NODE, F.explode("nodes")).join(common.nodes, NODE, "left")
-    by_chance = common.cohort_size * F.product(F.col(FREQUENCY) / common.cohort_size)
-    return members.groupBy(sets.columns).agg((F.col("occurrences") / by_chance).alias("lift"))
+    nodes = F.sort_array(F.array_append("stem", F.col(NODE)))
+    return reduce(DataFrame.union, levels).select(nodes.alias("nodes"), "occurrences")
 
 
 def _node_bitmaps(common: _CommonNodes) -> DataFrame:

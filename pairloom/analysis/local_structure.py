@@ -14,10 +14,10 @@ from pairloom.operators.scoring import add_scores
 from pairloom.workspace import materialize_all
 
 
-def best_partners(pair_counts: DataFrame, score: Score, n: int) -> DataFrame:
-    """Each node, as ``x``, with its ``n`` best partners under one raw score, and their ``place``."""
-    scored = add_scores(both_directions(pair_counts), [score]).select(X, Y, score.raw_name)
-    return top_per_group(scored, [X], score.raw_name, [Y], n)
+def best_partners(pair_counts: DataFrame, score: Score, n: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each node, as ``x``, with its ``n`` best partners under one raw score and their ``place``, per ``by``."""
+    scored = add_scores(both_directions(pair_counts), [score]).select(*by, X, Y, score.raw_name)
+    return top_per_group(scored, [X, *by], score.raw_name, [Y], n)
 
 
 def best_partners_under_any(pair_counts: DataFrame, scores: Sequence[Score], n: int) -> DataFrame:

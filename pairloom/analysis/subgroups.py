@@ -49,12 +49,10 @@ def odds_ratios(incidence: DataFrame, membership: DataFrame, stratum: str, min_c
     """
     membership = materialize(membership)
     strata = subgroup_counts(incidence, membership, stratum)
-    nodes = strata.nodes.groupBy(NODE).agg(F.sum(FREQUENCY).alias(FREQUENCY))
-    joint = strata.joint.groupBy(X, Y).agg(F.sum("fxy").alias("fxy")).where(F.col("fxy") >= min_count)
-    pooled = Cooccurrence(*materialize_all(nodes, joint)).with_cohort_size(membership.count())
+    pooled = strata.pooled().with_cohort_size(membership.count()).observed().where(F.col("fxy") >= min_count)
 
     agreeing, differing = _cross_products()
-    crude = pooled.observed().select(X, Y, "fxy", F.try_divide(agreeing, differing)).toDF(X, Y, "total", "crude")
+    crude = pooled.select(X, Y, "fxy", F.try_divide(agreeing, differing)).toDF(X, Y, "total", "crude")
     by_stratum = (
         crude.join(strata.nodes.withColumnsRenamed({NODE: X, FREQUENCY: "fx"}), X)
         .join(strata.nodes.drop(COHORT).withColumnsRenamed({NODE: Y, FREQUENCY: "fy"}), [stratum, Y])

@@ -1,13 +1,24 @@
-"""The drugs and procedures most typical of each condition's patients."""
+"""Pairs of a condition and a drug or procedure that may treat it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.columns import COHORT, NODE, OCCURRENCE
+from pairloom.columns import COHORT, NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import JLH, excess_over_chance
 from pairloom.operators.baskets import pack
+from pairloom.operators.cooccurrence import both_directions, count_cooccurrence
 from pairloom.operators.ranking import top_per_group
-from pairloom.sources.clinical import CONDITIONS, DRUGS, FACT_TABLES, PROCEDURES, SOURCE_TABLE, person_incidence
+from pairloom.operators.scoring import add_scores
+from pairloom.sources.clinical import (
+    CONCEPT,
+    CONDITIONS,
+    DRUGS,
+    FACT_TABLES,
+    PROCEDURES,
+    SOURCE_TABLE,
+    concept_links,
+    person_incidence,
+)
 from pairloom.sources.tables import Tables
 from pairloom.workspace import materialize_all
 
@@ -41,3 +52,17 @@ def typical_treatments(tables: Tables, n: int) -> DataFrame:
     scored = raised.select("y", "kind", "x", "fxy", JLH.of().alias(JLH.raw_name))
     scored = scored.withColumnsRenamed({"y": CONDITION, "x": TREATMENT, "fxy": "persons"})
     return top_per_group(scored, [CONDITION, "kind"], JLH.raw_name, [TREATMENT], n)
+
+
+def drug_condition_pairs(tables: Tables) -> DataFrame:
+    """The counts and raw scores of each drug ``x`` and condition ``y`` that meet, by their domain in the vocabulary.
+
+    ``label`` says whether a curated link states that the drug may treat the condition.
+    """
+    concepts = tables.read("concept", CONCEPT, "domain_id")
+    pairs = both_directions(count_cooccurrence(person_incidence(tables)).observed())
+    for end, table in ((X, DRUGS), (Y, CONDITIONS)):
+        in_domain = concepts.where(F.col("domain_id") == table.domain).select(F.col(CONCEPT).alias(end))
+        pairs = pairs.join(in_domain, end, "left_semi")
+    curated = concept_links(tables, "May treat").toDF(X, Y).withColumn("label", F.lit(True))
+    return add_scores(pairs.join(curated, [X, Y], "left").fillna({"label": False}))

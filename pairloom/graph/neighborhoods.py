@@ -1,4 +1,6 @@
-"""Measures from shared neighbours: triangles, and links that the graph suggests but lacks."""
+"""Measures from shared neighbours: triangles, links that they explain, and links that they suggest."""
+
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,11 @@ from pairloom.operators.ranking import top_per_group
 from pairloom.workspace import materialize
 
 
-def triangles(graph: Graph) -> DataFrame:
-    """Each linked node's ``degree``, ``triangles`` and local ``clustering``.
+def _list_triangles(graph: Graph) -> DataFrame:
+    """Each triangle once, as its ascending ``corners``.
 
     Links are pointed towards the end with more links. No node then points to more than the square root of twice the
-    number of links, hubs included, and each triangle is found once.
+    number of links, hubs included.
     """
     degrees = graph.nodes.select(NODE, "degree")
     ours, theirs = F.col("degree"), F.col("their_degree")
@@ -26,15 +28,36 @@ def triangles(graph: Graph) -> DataFrame:
         .where((ours < theirs) | ((ours == theirs) & (F.col(NODE) < F.col(NEIGHBOR))))
     )
     above = materialize(upward.groupBy(NODE).agg(F.collect_list(NEIGHBOR).alias("ours")))
-    corners = (
+    return (
         above.withColumn(NEIGHBOR, F.explode("ours"))
         .join(above.toDF(NEIGHBOR, "theirs"), NEIGHBOR, "left")
         .withColumn("third", F.explode(F.array_intersect("ours", "theirs")))
-        .select(F.explode(F.array(NODE, NEIGHBOR, "third")).alias(NODE))
+        .select(F.sort_array(F.array(NODE, NEIGHBOR, "third")).alias("corners"))
     )
+
+
+def triangles(graph: Graph) -> DataFrame:
+    """Each linked node's ``degree``, ``triangles`` and local ``clustering``."""
+    corners = _list_triangles(graph).select(F.explode("corners").alias(NODE))
     found = corners.groupBy(NODE).agg(F.count("*").alias("triangles"))
-    clustering = F.try_divide("triangles", pairs_among(ours))
-    return degrees.join(found, NODE, "left").withColumn("clustering", clustering).fillna(0, ["triangles", "clustering"])
+    counted = graph.nodes.select(NODE, "degree").join(found, NODE, "left")
+    clustering = F.try_divide("triangles", pairs_among(F.col("degree")))
+    return counted.withColumn("clustering", clustering).fillna(0, ["triangles", "clustering"])
+
+
+def direct_links(links: DataFrame, score: str, tolerance: float) -> DataFrame:
+    """The links ``x < y`` that no third node explains (Margolin et al., 2006).
+
+    If two nodes are associated only through a third, their link is the weakest of the triangle. It is dropped when
+    its ``score`` is more than the share ``tolerance`` below both others.
+    """
+    links = materialize(links)
+    sides = [F.struct(F.col("corners")[i].alias(X), F.col("corners")[j].alias(Y)) for i, j in combinations(range(3), 2)]
+    scored = _list_triangles(Graph.of(links)).select("corners", F.inline(F.array(*sides))).join(links, [X, Y], "left")
+    ranked = scored.groupBy("corners").agg(F.sort_array(F.collect_list(F.struct(score, X, Y))).alias("sides"))
+    weakest, middle = F.col("sides")[0], F.col("sides")[1]
+    explained = ranked.where(weakest[score] < (1 - tolerance) * middle[score]).select(weakest[X], weakest[Y])
+    return links.join(explained.toDF(X, Y).distinct(), [X, Y], "left_anti")
 
 
 def indirect_links(graph: Graph, met: DataFrame, min_bridges: int, n: int) -> DataFrame:

@@ -11,10 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.columns import NODE, X, Y
+from pairloom.columns import X, Y
 from pairloom.functions.scores import DEFAULT_SCORES
-from pairloom.operators.cooccurrence import Cooccurrence, both_directions
-from pairloom.operators.scoring import add_scores
 from pairloom.sources.files import SharedPath
 from pairloom.workspace import materialize
 
@@ -32,22 +30,8 @@ class LinkPredictions:
     quality: dict[str, float | None]
 
 
-def labeled_pairs(counts: Cooccurrence, sources: DataFrame, targets: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs that meet with ``x`` in ``sources`` and ``y`` in ``targets``: counts, raw scores and ``label``.
-
-    The label says whether ``links``, distinct rows of ``source`` and ``target``, lead from ``x`` to ``y``.
-    """
-    pairs = (
-        both_directions(counts.observed())
-        .join(sources.select(F.col(NODE).alias(X)), X, "left_semi")
-        .join(targets.select(F.col(NODE).alias(Y)), Y, "left_semi")
-        .join(links.toDF(X, Y).withColumn(LABEL, F.lit(True)), [X, Y], "left")
-    )
-    return add_scores(pairs.fillna({LABEL: False}))
-
-
 def predict_links(examples: DataFrame, folder: str) -> LinkPredictions:
-    """Train a logistic regression on the labeled pairs that are not ``held_out``, and score all of them.
+    """Train a logistic regression of ``label`` on the counts and raw scores of pairs not ``held_out``; score all.
 
     The model is saved as ``<folder>/model``, and its quality as ``<folder>/quality.json``. If the training rows lack
     either label there is nothing to learn: no model is saved, and every pair gets their share of true labels.

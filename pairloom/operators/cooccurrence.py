@@ -56,6 +56,17 @@ class Cooccurrence:
             return replace(self, nodes=materialize(self.nodes.drop(COHORT).join(size, list(self.by), "left")))
         return replace(self, nodes=self.nodes.withColumn(COHORT, F.lit(size).cast("long")))
 
+    def cohorts(self) -> DataFrame:
+        """The ``by`` columns and ``cohort_size`` of each cohort that has nodes."""
+        return self.nodes.select(*self.by, COHORT).distinct()
+
+    def pooled(self) -> "Cooccurrence":
+        """The counts of all those cohorts together. No occurrence may be in two of them."""
+        nodes = self.nodes.groupBy(NODE).agg(F.sum(FREQUENCY).alias(FREQUENCY))
+        nodes = nodes.withColumn(COHORT, self.cohorts().agg(F.sum(COHORT)).scalar())
+        joint = self.joint.groupBy(X, Y).agg(F.sum("fxy").alias("fxy"))
+        return Cooccurrence(*materialize_all(nodes, joint))
+
     def with_marginals(self, pairs: DataFrame) -> DataFrame:
         """Add ``fx``, ``fy`` and ``cohort_size`` to pairs of these nodes."""
         xs = self.nodes.select(*self.by, F.col(NODE).alias(X), F.col(FREQUENCY).alias("fx"), COHORT)

@@ -15,12 +15,13 @@ PLACE = "place"
 BEST_RANK = "best_rank"
 
 
-def _place(group: Sequence[str], score: str, ties: Sequence[str]) -> Column:
-    return F.row_number().over(Window.partitionBy(*group).orderBy(rank_key(F.col(score)).desc_nulls_last(), *ties))
+def _place(group: Sequence[str], score: str | None, ties: Sequence[str]) -> Column:
+    by_score = [rank_key(F.col(score)).desc_nulls_last()] if score else []
+    return F.row_number().over(Window.partitionBy(*group).orderBy(*by_score, *ties))
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], score: str, ties: Sequence[str], n: int) -> DataFrame:
-    """The ``n`` best rows of each group, numbered from 1 as ``place``.
+def top_per_group(rows: DataFrame, group: Sequence[str], score: str | None, ties: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` best rows of each group, or without a ``score`` the first by ``ties``, numbered from 1 as ``place``.
 
     Spark applies the limit in each task before the shuffle too, so a huge group never gathers in one task.
     """

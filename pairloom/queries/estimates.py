@@ -18,20 +18,39 @@ def frequent_concept_sets(spark: SparkSession, folder: str) -> DataFrame:
     return sets.withColumnsRenamed({"nodes": "concept_ids", "occurrences": "persons"})
 
 
+_SETS_SQL = f"""{sql.CONCEPT_COUNTS},
+shares AS (SELECT node, occurrence, (SELECT n FROM cohort) AS n, f FROM incidence JOIN nodes USING (node)),
+held(ids, occurrence, persons, by_chance) AS (
+    SELECT [node], occurrence, f, f::DOUBLE FROM shares
+    UNION ALL
+    SELECT list_append(ids, node), occurrence, count(*) OVER (PARTITION BY ids, node) AS holders, by_chance * f / n
+    FROM held JOIN shares USING (occurrence) WHERE node > ids[-1] QUALIFY holders >= 5 AND 50 * holders >= n
+),
+sets AS (SELECT DISTINCT ids, persons, by_chance FROM held)"""
+
 FREQUENT_CONCEPT_SETS_SQL = sql.statement(
-    sql.CONCEPT_COUNTS,
-    "shares AS (SELECT node, occurrence, (SELECT n FROM cohort) AS n, f FROM incidence JOIN nodes USING (node))",
-    """sets(ids, occurrence, persons, chance) AS (
-        SELECT [node], occurrence, f, f / n FROM shares
-        UNION ALL
-        SELECT list_append(ids, node), occurrence, count(*) OVER (PARTITION BY ids, node) AS holders, chance * f / n
-        FROM sets JOIN shares USING (occurrence) WHERE node > ids[-1] QUALIFY holders >= 5 AND 50 * holders >= n)""",
-    """SELECT DISTINCT ids AS concept_ids, len(ids)::INTEGER AS set_size, persons,
-        persons / (SELECT n FROM cohort) / chance AS lift
+    _SETS_SQL,
+    """SELECT ids AS concept_ids, len(ids)::INTEGER AS set_size, persons, persons / by_chance AS lift
     FROM sets WHERE len(ids) > 1""",
 )
 
 
+def concept_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Common combinations of concepts that come with a further one in nine of ten persons, to spot gaps in records."""
+    found = itemsets.rules(concept_facts(spark, folder), share=0.02, min_confidence=0.9, min_count=5)
+    return as_concepts(found.withColumnsRenamed({"given": "given_concept_ids", "occurrences": "persons"}))
+
+
+CONCEPT_RULES_SQL = sql.statement(
+    _SETS_SQL,
+    "conclusions AS (SELECT ids, persons, unnest(ids) AS node FROM sets)",
+    """SELECT sets.ids AS given_concept_ids, node AS concept_id, c.persons, c.persons / sets.persons AS confidence,
+        confidence * (SELECT n FROM cohort) / f AS lift
+    FROM conclusions c JOIN nodes USING (node) JOIN sets ON sets.ids = [id FOR id IN c.ids IF id <> node]
+    WHERE confidence >= 0.9""",
+)
+
+
 def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The term pairs in at least 1% of the documents. Only pairs of terms that common are counted, and exactly."""
     pairs = itemsets.frequent_pairs(mentions(spark, folder), share=0.01)

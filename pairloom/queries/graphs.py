@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.columns import COUNTS, NODE, X, Y
-from pairloom.functions.scores import NGD, normalized_distance
+from pairloom.functions.scores import MUTUAL_INFORMATION, NGD, normalized_distance
 from pairloom.graph import communities, connectivity, cores, links, neighborhoods, pagerank, paths
 from pairloom.graph.messages import Graph
 from pairloom.operators.cooccurrence import Cooccurrence
@@ -146,6 +146,24 @@ GRAPH_TRIANGLES_SQL = sql.statement(
 )
 
 
+def direct_concept_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The concept links that no third concept explains, as a condition explains the link between two of its drugs."""
+    name = MUTUAL_INFORMATION.raw_name
+    scored = add_scores(_links(concept_counts(spark, folder, LINK_MEETINGS)), [MUTUAL_INFORMATION])
+    return as_concepts(neighborhoods.direct_links(scored.select(X, Y, "fxy", name), name, tolerance=0.15))
+
+
+DIRECT_CONCEPT_EDGES_SQL = sql.statement(
+    sql.CONCEPT_COUNTS,
+    sql.LINKS,
+    f"scored AS (SELECT x, y, fxy, {sql.MUTUAL_INFORMATION} AS bits FROM links)",
+    """SELECT x AS x_concept_id, y AS y_concept_id, fxy, bits AS mutual_information_raw FROM scored e
+    WHERE x < y AND NOT EXISTS (
+        FROM scored a JOIN scored b ON a.y = b.x
+        WHERE a.x = e.x AND b.y = e.y AND e.bits < 0.85 * least(a.bits, b.bits))""",
+)
+
+
 def graph_backbone(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest cycle-free skeleton, by NGD, of the term pairs that share at least two documents."""
     edges = add_scores(term_counts(spark, folder, min_frequency=2).observed().where(F.col("fxy") >= 2), [NGD])

@@ -10,6 +10,7 @@ from pairloom.queries import (
     clinical,
     cohorts,
     counting_steps,
+    curation,
     embeddings,
     estimates,
     graphs,
@@ -30,6 +31,7 @@ _MODULES = (
     graphs,
     estimates,
     learning,
+    curation,
     counting_steps,
     scoring_steps,
 )

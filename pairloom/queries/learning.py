@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.analysis.profiles import Profiles
+from pairloom.analysis.treatments import drug_condition_pairs
 from pairloom.columns import NODE, X, Y
 from pairloom.functions.scores import NGD
 from pairloom.models import clusters, factors, link_prediction, matrices, topics, walks
 from pairloom.operators.ranking import top_per_group
 from pairloom.plans.mining import EdgeOptions, mine_edges
 from pairloom.queries.inputs import as_concepts, concept_counts, concept_facts, earlier, term_counts
-from pairloom.sources.clinical import CONCEPT, DATE, PERSON, concept_links, dated_incidence
+from pairloom.sources.clinical import CONCEPT, DATE, PERSON, dated_incidence
 from pairloom.sources.tables import Tables
 from pairloom.workspace import scratch_path
 
@@ -20,12 +21,8 @@ logger = logging.getLogger(__name__)
 
 
 def treatment_link_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability that each drug treats each condition it meets, learned from curated links of other drugs too."""
-    tables = Tables.in_folder(spark, folder)
-    concepts = tables.read("concept", CONCEPT, "domain_id").toDF(NODE, "domain_id")
-    drugs, conditions = (concepts.where(F.col("domain_id") == domain) for domain in ("Drug", "Condition"))
-    known = concept_links(tables, "May treat")
-    pairs = link_prediction.labeled_pairs(concept_counts(spark, folder), drugs, conditions, known)
+    """The probability that each drug treats each condition it meets, learned from the curated links."""
+    pairs = drug_condition_pairs(Tables.in_folder(spark, folder))
     # Whole drugs are held out, so that the quality shows how the model does on drugs it has no labels for.
     examples = pairs.withColumn(link_prediction.HELD_OUT, F.col(X) % 5 == 0)
     predictions = link_prediction.predict_links(examples, scratch_path(spark, "link_model"))
