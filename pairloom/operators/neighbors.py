@@ -29,7 +29,7 @@ SCORE = "score"
 TILE_VALUES = 2_000_000
 PRODUCTS_PER_TASK = 200_000_000
 
-_PRODUCTS_PER_STEP = 1_000_000
+_PRODUCTS_PER_STEP = 500_000
 
 
 def best_matches(queries: DataFrame, items: DataFrame, n: int, excluded: DataFrame | None = None) -> DataFrame:
@@ -92,10 +92,9 @@ def best_in_rows(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's ``n`` best finite scores, at nine decimals and with ties to the first column."""
     if scores.shape[1] <= n:
         return np.nonzero(np.isfinite(scores))
-    keys = np.rint(scores * RANK_PRECISION)
-    bar = np.partition(keys, -n, axis=1)[:, -n, None]
-    rows, columns = np.nonzero((keys >= bar) & np.isfinite(keys))
-    order = np.lexsort((columns, -keys[rows, columns], rows))
+    bar = np.partition(scores, -n, axis=1)[:, -n, None]
+    rows, columns = np.nonzero(scores > bar - 2 * np.maximum(1, np.abs(bar)) / RANK_PRECISION)
+    order = np.lexsort((columns, -np.rint(scores[rows, columns] * RANK_PRECISION), rows))
     kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < n]
     return rows[kept], columns[kept]
 
