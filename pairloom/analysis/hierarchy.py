@@ -42,4 +42,4 @@ def rollup_pair_counts(incidence: DataFrame, links: DataFrame) -> DataFrame:
     lineage = lineages(vocabulary(held).union(links.select("target")).distinct(), links)
     counts = count_cooccurrence(held.join(lineage, NODE).select(F.col("ancestor").alias(NODE), OCCURRENCE))
     related = lineage.select(F.least(NODE, "ancestor").alias(X), F.greatest(NODE, "ancestor").alias(Y))
-    return counts.with_marginals(counts.joint.join(related, [X, Y], "left_anti"))
+    return counts.observed().join(related, [X, Y], "left_anti")

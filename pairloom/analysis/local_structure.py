@@ -7,29 +7,32 @@ from pyspark.sql import functions as F
 
 from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import Score
-from pairloom.operators.cooccurrence import both_directions
+from pairloom.operators.cooccurrence import Cooccurrence
 from pairloom.operators.incidence import deduplicate
+from pairloom.operators.pruning import contending_counts
 from pairloom.operators.ranking import PLACE, keep_top_n, top_per_group
 from pairloom.operators.scoring import add_scores
 from pairloom.workspace import materialize_all
 
 
-def best_partners(pair_counts: DataFrame, score: Score, n: int, by: Sequence[str] = ()) -> DataFrame:
-    """Each node, as ``x``, with its ``n`` best partners under one raw score and their ``place``, per ``by``."""
-    scored = add_scores(both_directions(pair_counts), [score]).select(*by, X, Y, score.raw_name)
+def best_partners(directed: DataFrame, score: Score, n: int, by: Sequence[str] = ()) -> DataFrame:
+    """From pair counts in both directions, each ``x`` node's ``n`` best under one raw score, with their ``place``."""
+    scored = add_scores(directed, [score]).select(*by, X, Y, score.raw_name)
     return top_per_group(scored, [X, *by], score.raw_name, [Y], n)
 
 
-def best_partners_under_any(pair_counts: DataFrame, scores: Sequence[Score], n: int) -> DataFrame:
+def best_partners_under_any(counts: Cooccurrence, scores: Sequence[Score], n: int) -> DataFrame:
     """Each node, as ``x``, with the partners among its ``n`` best under any raw score, and their ``best_rank``."""
     names = [score.raw_name for score in scores]
-    return keep_top_n(add_scores(both_directions(pair_counts), scores).select(X, Y, "fxy", *names), names, n)
+    directed = contending_counts(counts, n, scores, symmetric=True, observed_only=True)
+    return keep_top_n(add_scores(directed, scores).select(X, Y, "fxy", *names), names, n)
 
 
-def mutual_partners(pair_counts: DataFrame, score: Score, n: int) -> DataFrame:
+def mutual_partners(counts: Cooccurrence, score: Score, n: int) -> DataFrame:
     """The pairs that both ends rank among their ``n`` best, so that no hub keeps more than ``n`` edges."""
     forward = F.col(X) < F.col(Y)
-    pairs = best_partners(pair_counts, score, n).groupBy(F.least(X, Y).alias("low"), F.greatest(X, Y).alias("high"))
+    directed = contending_counts(counts, n, [score], symmetric=True, observed_only=True)
+    pairs = best_partners(directed, score, n).groupBy(F.least(X, Y).alias("low"), F.greatest(X, Y).alias("high"))
     ranked = pairs.agg(
         F.max(F.when(forward, F.col(score.raw_name))).alias(score.raw_name),
         F.max(F.when(forward, F.col(PLACE))).alias("rank_at_x"),

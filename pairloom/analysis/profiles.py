@@ -50,7 +50,7 @@ def similar_profiles(counts: Cooccurrence, n: int, score: Score = NGD) -> DataFr
     Blocks of rows are multiplied as matrices instead, and only each row's best few leave the task.
     """
     profiles = Profiles.of(counts, score)
-    blocks = math.ceil(max(1, profiles.size / TILE_ROWS, 2 * counts.pair_count / TILE_ENTRIES))
+    blocks = math.ceil(max(1, profiles.size / TILE_ROWS, profiles.entries.count() / TILE_ENTRIES))
     slab = F.floor(F.col(COLUMN) / SLAB_COLUMNS).alias("slab")
     pieces = profiles.entries.groupBy(ROW, slab).agg(F.collect_list(F.struct(COLUMN, VALUE)).alias("entries"))
 
@@ -62,9 +62,8 @@ def similar_profiles(counts: Cooccurrence, n: int, score: Score = NGD) -> DataFr
     tiles = side("band", "block").cogroup(side("block", "band"))
     matches = tiles.applyInArrow(lambda band, block: _match_tile(band, block, n), match_schema(LongType(), LongType()))
     best = decode(top_per_group(matches, [QUERY], SCORE, [ITEM], n), profiles.dictionary, QUERY, ITEM)
-    pairs = best.withColumns({X: F.least(QUERY, ITEM), Y: F.greatest(QUERY, ITEM)}).join(counts.joint, [X, Y], "left")
-    report = pairs.select(QUERY, ITEM, SCORE, F.coalesce("fxy", F.lit(0)), PLACE)
-    return report.toDF(NODE, NEIGHBOR, "cosine", "fxy", PLACE)
+    pairs = counts.look_up(best.withColumns({X: F.least(QUERY, ITEM), Y: F.greatest(QUERY, ITEM)}))
+    return pairs.select(QUERY, ITEM, SCORE, "fxy", PLACE).toDF(NODE, NEIGHBOR, "cosine", "fxy", PLACE)
 
 
 class _UnitRows:

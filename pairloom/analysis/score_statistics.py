@@ -39,6 +39,7 @@ def score_quantiles(
 
     The scores are scaled over all pairs, as in the full edge table.
     """
+    counts = counts.fully_listed()
     maxima = log_maxima(add_scores(_profiles(counts, scores), scores), scores)
     scaled = scale_scores(add_scores(counts.observed(), scores), scores, maxima=maxima)
     shares = [percentile / 100 for percentile in percentiles]
@@ -74,8 +75,8 @@ def agreement(counts: Cooccurrence, top_n: int, scores: Sequence[Score] = DEFAUL
 
 def _profiles(counts: Cooccurrence, scores: Sequence[Score]) -> DataFrame:
     """Profiles ignore which stranger is ``x``, so a score that may depend on that has to see every pair."""
-    if all(score.monotone_apart for score in scores):
-        return counts.profiles()
+    if all(score.regular for score in scores):
+        return counts.fully_listed().profiles()
     return counts.all_pairs().withColumn(PAIRS, F.lit(1))
 
 

@@ -23,6 +23,7 @@ def significant_pairs(counts: Cooccurrence, rate: float) -> DataFrame:
     The correction runs on the distinct values of the statistic with their multiplicities. Pairs that never meet are
     listed only for the frequencies at which never meeting is significant.
     """
+    counts = counts.fully_listed()
     profiles = add_scores(counts.profiles(), [CHI_SQUARED]).withColumn("p_value", chi_squared_tail(F.col(_STATISTIC)))
     # A q-value is never below its p-value, so larger p-values can neither pass nor help another to.
     profiles = materialize(profiles.where(F.col(_STATISTIC) >= _critical_value(rate)))
@@ -30,7 +31,7 @@ def significant_pairs(counts: Cooccurrence, rate: float) -> DataFrame:
     passing = materialize(_q_values(profiles, tests).where(F.col("q_value") <= rate))
 
     avoiding = profiles.where(F.col("fxy") == 0).join(passing, _STATISTIC, "left_semi")
-    pairs = counts.with_marginals(counts.joint.unionByName(_strangers_at(counts, avoiding.select("fx", "fy"))))
+    pairs = counts.complete(counts.listed.unionByName(_strangers_at(counts, avoiding.select("fx", "fy"))))
     tested = add_scores(pairs, [CHI_SQUARED]).join(passing, _STATISTIC)
     return tested.select(X, Y, _STATISTIC, (excess_over_chance() > 0).alias("attracts"), "p_value", "q_value")
 
@@ -53,4 +54,4 @@ def _strangers_at(counts: Cooccurrence, frequencies: DataFrame) -> DataFrame:
     pairs = frequencies.join(nodes.toDF("commoner", "fy"), "fy").join(nodes.toDF("rarer", "fx"), "fx")
     once = pairs.where((F.col("fx") < F.col("fy")) | (F.col("rarer") < F.col("commoner")))
     ordered = once.select(F.least("rarer", "commoner").alias(X), F.greatest("rarer", "commoner").alias(Y))
-    return ordered.join(counts.joint, [X, Y], "left_anti").withColumn("fxy", F.lit(0))
+    return ordered.join(counts.listed, [X, Y], "left_anti").withColumn("fxy", F.lit(0))

@@ -56,7 +56,7 @@ def odds_ratios(incidence: DataFrame, membership: DataFrame, stratum: str, min_c
     by_stratum = (
         crude.join(strata.nodes.withColumnsRenamed({NODE: X, FREQUENCY: "fx"}), X)
         .join(strata.nodes.drop(COHORT).withColumnsRenamed({NODE: Y, FREQUENCY: "fy"}), [stratum, Y])
-        .join(strata.joint.hint("shuffle_hash"), [stratum, X, Y], "left")
+        .join(strata.listed.hint("shuffle_hash"), [stratum, X, Y], "left")
         .fillna({"fxy": 0})
     )
     return by_stratum.groupBy(X, Y, F.col("total").alias("fxy"), F.col("crude").alias("crude_odds_ratio")).agg(

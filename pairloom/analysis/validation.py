@@ -9,7 +9,7 @@ from pairloom.analysis.local_structure import best_partners
 from pairloom.columns import COHORT, FREQUENCY, NODE, OCCURRENCE, X, Y
 from pairloom.functions.hashing import every_bucket
 from pairloom.functions.scores import Score
-from pairloom.operators.cooccurrence import Cooccurrence, count_cooccurrence
+from pairloom.operators.cooccurrence import Cooccurrence, both_directions, count_cooccurrence
 from pairloom.operators.incidence import deduplicate, from_facts
 from pairloom.operators.ranking import PLACE, top_per_group, top_under_each
 from pairloom.workspace import materialize
@@ -36,9 +36,9 @@ def stability(incidence: DataFrame, score: Score, n: int, folds: int) -> DataFra
     digest = F.conv(F.substring(F.md5(F.col(OCCURRENCE).cast("string")), 1, 8), 16, 10).cast("long")
     by_fold = count_cooccurrence(from_facts(incidence).withColumn(FOLD, (digest % folds).cast("int")), by=[FOLD])
     total = by_fold.pooled()
-    best = best_partners(total.observed(), score, n)
-    recounts = best_partners(_without_each_fold(total, by_fold, folds).observed(), score, n, by=[FOLD])
-    votes = recounts.groupBy(X, Y).agg(F.count("*").alias("recounts_kept"))
+    best = best_partners(both_directions(total.observed()), score, n)
+    recounts = both_directions(_without_each_fold(total, by_fold, folds).observed())
+    votes = best_partners(recounts, score, n, by=[FOLD]).groupBy(X, Y).agg(F.count("*").alias("recounts_kept"))
     return best.join(votes, [X, Y], "left").fillna({"recounts_kept": 0})
 
 
@@ -50,9 +50,9 @@ def _without_each_fold(total: Cooccurrence, by_fold: Cooccurrence, folds: int) -
         return rest.where(F.col(count) > 0)
 
     nodes = remainder(total.nodes, by_fold.nodes, [NODE], FREQUENCY)
-    joint = remainder(total.joint, by_fold.joint, [X, Y], "fxy")
+    listed = remainder(total.listed, by_fold.listed, [X, Y], "fxy")
     sizes = remainder(total.cohorts(), by_fold.cohorts(), [], COHORT)
-    return Cooccurrence(nodes, joint, (FOLD,)).with_cohort_size(sizes)
+    return Cooccurrence(nodes, listed, (FOLD,)).with_cohort_size(sizes)
 
 
 def precision_by_score(labeled: DataFrame, scores: Sequence[Score], depths: Sequence[int]) -> DataFrame:

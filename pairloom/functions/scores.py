@@ -18,14 +18,14 @@ class Score:
     ``formula`` takes ``fx``, ``fy``, ``fxy`` and the cohort size as double columns. Any Spark expression will do, a
     pandas UDF too. Use ``try_divide`` where a divisor can be 0.
 
-    ``monotone_apart`` is a promise about nodes that never meet: that the formula is a built-in expression, and is
-    either null for them all, or not negative, the same in both directions, and never falls as a frequency grows.
-    Pruning can then find the best of those pairs without listing them all.
+    ``regular`` lets pruning skip most pairs. It promises that the formula is a built-in expression; that as ``fy``
+    alone grows, the score never rises and then falls; and that for nodes which never meet it is either always null,
+    or not negative, the same in both directions, and never falling.
     """
 
     name: str
     formula: Callable[[Column, Column, Column, Column], Column]
-    monotone_apart: bool = False
+    regular: bool = False
 
     @property
     def raw_name(self) -> str:
@@ -108,13 +108,13 @@ def _jlh_literal(fx: Column, fy: Column, fxy: Column, n: Column) -> Column:
 
 
 # Pearson's statistic of the 2x2 presence table. Unsigned: nodes that avoid each other score highly too.
-CHI_SQUARED = Score("chi_squared", _chi_squared, monotone_apart=True)
+CHI_SQUARED = Score("chi_squared", _chi_squared, regular=True)
 # Bits that the presence of one node tells about the other. Also unsigned.
-MUTUAL_INFORMATION = Score("mutual_information", _mutual_information, monotone_apart=True)
+MUTUAL_INFORMATION = Score("mutual_information", _mutual_information, regular=True)
 # 1 / (1 + normalized distance): 1 for nodes that always meet, 0 for nodes that never do.
-NGD = Score("ngd", _ngd, monotone_apart=True)
+NGD = Score("ngd", _ngd, regular=True)
 # Absolute times relative rise of x's share among y's occurrences; 0 without a rise. Not symmetric.
-JLH = Score("jlh", _jlh, monotone_apart=True)
+JLH = Score("jlh", _jlh, regular=True)
 
 DEFAULT_SCORES = (CHI_SQUARED, MUTUAL_INFORMATION, NGD, JLH)
 

@@ -10,13 +10,13 @@ from pairloom.operators.cooccurrence import Cooccurrence, both_directions
 
 def above_chance(counts: Cooccurrence, min_count: int, lift: int) -> DataFrame:
     """The pair counts of pairs that meet at least ``min_count`` times, and ``lift`` times as often as by chance."""
-    return counts.observed().where((F.col("fxy") >= min_count) & (excess_over_chance(lift) >= 0))
+    return counts.observed(min_count).where(excess_over_chance(lift) >= 0)
 
 
 def overlapping(counts: Cooccurrence, min_count: int, one_in: int) -> DataFrame:
     """The pair counts of pairs that meet at least ``min_count`` times, and in one in so many of their occurrences."""
     fxy = F.col("fxy")
-    return counts.observed().where((fxy >= min_count) & (one_in * fxy >= F.col("fx") + F.col("fy") - fxy))
+    return counts.observed(min_count).where(one_in * fxy >= F.col("fx") + F.col("fy") - fxy)
 
 
 def most_frequent(links: DataFrame, n: int) -> list:

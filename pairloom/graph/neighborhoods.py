@@ -9,7 +9,7 @@ from pairloom.columns import NEIGHBOR, NODE, X, Y
 from pairloom.functions.statistics import pairs_among
 from pairloom.graph.messages import Graph, from_self
 from pairloom.operators.baskets import pack
-from pairloom.operators.cooccurrence import both_directions
+from pairloom.operators.cooccurrence import Cooccurrence, both_directions
 from pairloom.operators.ranking import top_per_group
 from pairloom.workspace import materialize
 
@@ -60,17 +60,38 @@ def direct_links(links: DataFrame, score: str, tolerance: float) -> DataFrame:
     return links.join(explained.toDF(X, Y).distinct(), [X, Y], "left_anti")
 
 
-def indirect_links(graph: Graph, met: DataFrame, min_bridges: int, n: int) -> DataFrame:
-    """Each node's ``n`` best candidates: nodes it has not ``met`` but shares at least ``min_bridges`` neighbours with.
+def indirect_links(graph: Graph, counts: Cooccurrence, min_bridges: int, n: int) -> DataFrame:
+    """Each node's ``n`` best candidates: nodes that it never meets but shares at least ``min_bridges`` neighbours with.
 
     ``score`` sums 1 / ln(degree) over these ``bridges`` (Adamic and Adar, 2003), so that hubs count for little.
+
+    Two nodes with several bridges have one that is neither's largest neighbour. So a node's largest neighbour
+    proposes no pairs, which spares pairing up all of a hub's neighbours, and is checked afterwards.
     """
-    spokes = graph.send(graph.nodes.where(F.col("degree") > 1)).where(~from_self())
-    bridged = (
-        pack(spokes, [NODE, "degree"], NEIGHBOR)
+    if min_bridges < 2:
+        raise ValueError(f"candidates need at least two bridges: {min_bridges}")
+    spokes = graph.send(graph.nodes).where(~from_self()).select(NEIGHBOR, F.struct("degree", NODE).alias("bridge"))
+    largest = materialize(spokes.groupBy(NEIGHBOR).agg(F.max("bridge").alias("largest")))
+    proposing = spokes.join(largest, NEIGHBOR, "left").where(F.col("bridge") < F.col("largest"))
+    proposed = (
+        pack(proposing.select(NEIGHBOR, "bridge.*"), [NODE, "degree"], NEIGHBOR)
         .pairs()
         .groupBy(F.col("x").alias(X), F.col("y").alias(Y))
         .agg(F.count("*").alias("bridges"), F.sum(1 / F.log("degree")).alias("score"))
-        .where(F.col("bridges") >= min_bridges)
     )
-    return top_per_group(both_directions(bridged.join(met, [X, Y], "left_anti")), [X], "score", [Y], n)
+
+    # Only the lesser of the two largest neighbours can be shared. It is if the other node has a spoke to it.
+    other = F.when(F.col("x_largest") < F.col("y_largest"), F.col(Y)).otherwise(F.col(X))
+    completed = (
+        counts.look_up(proposed)
+        .where(F.col("fxy") == 0)
+        .join(largest.toDF(X, "x_largest"), X, "left")
+        .join(largest.toDF(Y, "y_largest"), Y, "left")
+        .withColumns({"bridge": F.least("x_largest", "y_largest"), NEIGHBOR: other})
+        .join(spokes.withColumn("shared", F.lit(1)), ["bridge", NEIGHBOR], "left")
+        .fillna({"shared": 0})
+    )
+    shared = F.col("shared")
+    totals = completed.select(X, Y, F.col("bridges") + shared, F.col("score") + shared / F.log("bridge.degree"))
+    candidates = totals.toDF(X, Y, "bridges", "score").where(F.col("bridges") >= min_bridges)
+    return top_per_group(both_directions(candidates), [X], "score", [Y], n)

@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairloom.functions.hashing import bucket, every_bucket
@@ -47,18 +47,23 @@ class Baskets:
         added = [column for column in membership.columns if column not in self.group]
         return replace(self, blocks=self.blocks.join(membership, self.group), group=added + self.group, is_stored=False)
 
-    def whole(self) -> "Baskets":
-        """Only the groups that fit in one block."""
-        return replace(self, blocks=self.blocks.where(F.col(BLOCKS) == 1), any_split=False)
-
-    def split(self) -> "Baskets":
-        """Only the groups that need several blocks."""
-        return replace(self, blocks=self.blocks.where(F.col(BLOCKS) > 1))
+    def only(self, condition: Column) -> "Baskets":
+        """The groups that meet ``condition``, with as many tasks as their own pairs need."""
+        blocks = self.blocks.where(condition)
+        most, pairs = blocks.agg(F.max(BLOCKS), F.sum(F.size(MEMBERS) ** 2 * F.col(BLOCKS) / 2)).first()
+        tasks = task_count(blocks.sparkSession, pairs or 0, PAIRS_PER_TASK)
+        return replace(self, blocks=blocks, any_split=(most or 1) > 1, tasks=tasks)
 
     def groups(self) -> DataFrame:
         """One row per group."""
-        whole = self.whole().blocks.select(self.group)
-        return whole.union(self.split().blocks.select(self.group).distinct()) if self.any_split else whole
+        whole = self.blocks.where(F.col(BLOCKS) == 1).select(self.group)
+        return whole.union(self._split().select(self.group).distinct()) if self.any_split else whole
+
+    def largest_split(self, n: int) -> list[Row]:
+        """The group columns of up to ``n`` groups that needed several blocks, largest first."""
+        if not self.any_split:
+            return []
+        return self._split().select(*self.group, BLOCKS).distinct().orderBy(F.desc(BLOCKS), *self.group).take(n)
 
     def members(self, name: str, members: Column | str = MEMBERS) -> DataFrame:
         """One row per group and member, the member as ``name``."""
@@ -86,11 +91,14 @@ class Baskets:
         """The pairs ``x < y`` with at least one ``changed`` member. The two lists must not overlap."""
         return self.pairs(changed).union(in_order(self.pairs_between(changed, others)))
 
+    def _split(self) -> DataFrame:
+        return self.blocks.where(F.col(BLOCKS) > 1)
+
     def _balanced(self, *arrays: Column) -> DataFrame:
         return self.blocks.select(*self.group, BLOCK, *arrays).repartition(self.tasks, *self.group, BLOCK).drop(BLOCK)
 
     def _tiles(self, left: Column | str, right: Column | str, wanted: Column) -> DataFrame:
-        split = self.split().blocks
+        split = self._split()
         tile = [*self.group, BLOCK, _OTHER_BLOCK]
 
         def side(members: Column, own: str, other: str) -> DataFrame:

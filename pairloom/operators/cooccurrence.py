@@ -1,7 +1,8 @@
 """Count how often nodes occur, alone and in pairs.
 
-Only pairs that meet are counted and stored. Pairs that never meet, here called *strangers*, follow from the node
-table, and are listed only by jobs whose result needs a row for each.
+Two kinds of pair are far too many to store, and follow from the node table instead. *Strangers* never meet. Others
+meet only in a *giant*, one of the few largest occurrences, such as a placeholder id; each node just notes which
+giants hold it. Such pairs are listed only by jobs whose result needs a row for each.
 """
 
 import math
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, COUNTS, FREQUENCY, NODE, OCCURRENCE, X, Y
@@ -19,6 +20,8 @@ from pairloom.operators.baskets import PAIRS_PER_TASK, Baskets, every_pair, pack
 from pairloom.operators.incidence import from_facts
 from pairloom.workspace import materialize, materialize_all, task_count
 
+GIANTS = "giants"
+MAX_GIANTS = 63
 STRANGER_BLOCK_SIZE = 256
 
 
@@ -30,100 +33,129 @@ class CohortTooSmallError(ValueError):
 class Cooccurrence:
     """The counts behind every score, for one cohort or for one cohort per value of the ``by`` columns.
 
-    ``nodes`` has ``node_id``, ``frequency`` and ``cohort_size``. ``joint`` has ``x_node_id < y_node_id`` and ``fxy``
-    for the pairs that meet, though it may lack those with a node rarer than ``min_frequency``.
+    ``nodes`` has ``node_id``, ``frequency``, ``cohort_size`` and, if ``giant_count`` is not 0, a bit per giant.
+    ``listed`` has ``x_node_id < y_node_id`` and ``fxy``, counted outside the giants. The methods give *pair-count
+    tables*, which have both ids and the four complete counts.
     """
 
     nodes: DataFrame
-    joint: DataFrame
+    listed: DataFrame
     by: tuple[str, ...] = ()
-    min_frequency: int = 1
+    giant_count: int = 0
 
     @cached_property
     def node_count(self) -> int:
         return self.nodes.count()
 
     @cached_property
-    def pair_count(self) -> int:
-        return self.joint.count()
+    def listed_count(self) -> int:
+        return self.listed.count()
+
+    def observed(self, min_count: int = 1) -> DataFrame:
+        """The pair-count table of the pairs that meet at least ``min_count`` times."""
+        if self.giant_count < min_count:
+            pairs = self.complete(self.listed)
+        else:
+            found = self.listed.unionByName(self._pairs_in_giants(min_count))
+            pairs = self.complete(materialize(found.groupBy(X, Y).agg(F.sum("fxy").alias("fxy"))))
+        return pairs.where(F.col("fxy") >= min_count)
 
-    def with_cohort_size(self, size: int | DataFrame) -> "Cooccurrence":
-        """These counts for a cohort that also has occurrences without nodes, such as a roster.
-
-        With ``by`` columns, ``size`` is a table of those and ``cohort_size``.
-        """
-        if isinstance(size, DataFrame):
-            return replace(self, nodes=materialize(self.nodes.drop(COHORT).join(size, list(self.by), "left")))
-        return replace(self, nodes=self.nodes.withColumn(COHORT, F.lit(size).cast("long")))
-
-    def cohorts(self) -> DataFrame:
-        """The ``by`` columns and ``cohort_size`` of each cohort that has nodes."""
-        return self.nodes.select(*self.by, COHORT).distinct()
+    def all_pairs(self) -> DataFrame:
+        """The pair-count table of all pairs ``x < y``; ``fxy`` is 0 for strangers."""
+        return self.complete(self.listed.unionByName(self._unlisted()))
 
-    def pooled(self) -> "Cooccurrence":
-        """The counts of all those cohorts together. No occurrence may be in two of them."""
-        nodes = self.nodes.groupBy(NODE).agg(F.sum(FREQUENCY).alias(FREQUENCY))
-        nodes = nodes.withColumn(COHORT, self.cohorts().agg(F.sum(COHORT)).scalar())
-        joint = self.joint.groupBy(X, Y).agg(F.sum("fxy").alias("fxy"))
-        return Cooccurrence(*materialize_all(nodes, joint))
+    def look_up(self, pairs: DataFrame) -> DataFrame:
+        """Add the four counts to any pairs ``x < y`` of these nodes."""
+        return self.complete(pairs.join(self.listed, [*self.by, X, Y], "left").fillna({"fxy": 0}))
 
-    def with_marginals(self, pairs: DataFrame) -> DataFrame:
-        """Add ``fx``, ``fy`` and ``cohort_size`` to pairs of these nodes."""
-        xs = self.nodes.select(*self.by, F.col(NODE).alias(X), F.col(FREQUENCY).alias("fx"), COHORT)
-        ys = self.nodes.select(*self.by, F.col(NODE).alias(Y), F.col(FREQUENCY).alias("fy"))
+    def complete(self, pairs: DataFrame) -> DataFrame:
+        """A pair-count table from pairs whose ``fxy`` is as in ``listed``, or 0 if they are not listed."""
+        xs = self.nodes.select(*self.by, NODE, FREQUENCY, self.giant_bits(), COHORT)
+        ys = self.nodes.select(*self.by, NODE, FREQUENCY, self.giant_bits())
         rest = [column for column in pairs.columns if column not in (*self.by, X, Y)]
-        joined = pairs.join(xs, [*self.by, X], "left").join(ys, [*self.by, Y], "left")
-        return joined.select(*self.by, X, Y, "fx", "fy", *rest, COHORT)
+        return (
+            pairs.join(xs.toDF(*self.by, X, "fx", "x_giants", COHORT), [*self.by, X], "left")
+            .join(ys.toDF(*self.by, Y, "fy", "y_giants"), [*self.by, Y], "left")
+            .withColumn("fxy", F.col("fxy") + self._shared_giants("x_giants", "y_giants"))
+            .select(*self.by, X, Y, "fx", "fy", *rest, COHORT)
+        )
 
-    def observed(self) -> DataFrame:
-        """The pair-count table (both ids and the four counts) of the pairs that meet."""
-        return self.with_marginals(self.joint)
+    def giant_bits(self) -> Column:
+        """The column of ``nodes`` that says which giants hold a node."""
+        return (F.col(GIANTS) if self.giant_count else F.lit(0).cast("long")).alias(GIANTS)
 
-    def all_pairs(self) -> DataFrame:
-        """The pair-count table of all pairs ``x < y``; ``fxy`` is 0 for strangers."""
-        return self.with_marginals(self.joint.unionByName(self._strangers()))
+    def fully_listed(self) -> "Cooccurrence":
+        """The same counts with the giants' pairs listed too, for work that has to read each pair that meets."""
+        if not self.giant_count:
+            return self
+        return Cooccurrence(self.nodes.drop(GIANTS), materialize(self.observed().select(X, Y, "fxy")))
 
     def profiles(self) -> DataFrame:
         """The four counts of all pairs without their ids; ``pairs`` says how many pairs a row stands for.
 
-        Strangers with the same two frequencies share a row, with ``fx <= fy``. A statistic over all pairs can thus
-        be exact while reading far fewer rows, for scores that treat strangers the same in both directions.
+        Unlisted pairs with the same counts share a row, with ``fx <= fy``. A statistic over all pairs can thus be
+        exact while reading far fewer rows, provided that it treats those pairs the same in both directions.
         """
-        self.require_known_strangers()
-        classes = self.nodes.groupBy(FREQUENCY, COHORT).agg(F.count("*").alias("size"))
-        unlike = every_pair(classes, F.struct(FREQUENCY, COHORT, "size"), classes.count())
-        unlike = unlike.select(f"x.{FREQUENCY}", f"y.{FREQUENCY}", f"x.{COHORT}", F.col("x.size") * F.col("y.size"))
-        alike = classes.select(FREQUENCY, FREQUENCY, COHORT, pairs_among(F.col("size")))
-        observed = self.observed()
-        met = observed.select(F.least("fx", "fy"), F.greatest("fx", "fy"), COHORT, F.lit(-1))
-        strangers = (
-            unlike.union(alike)
-            .union(met)
-            .toDF("fx", "fy", COHORT, "pairs")
-            .groupBy("fx", "fy", COHORT)
-            .agg(F.lit(0).alias("fxy"), F.sum("pairs").alias("pairs"))
-            .where(F.col("pairs") > 0)
-        )
-        return observed.select(*COUNTS, F.lit(1).alias("pairs")).unionByName(strangers)
+        self.require_one_cohort()
+        classes = self.nodes.groupBy(FREQUENCY, self.giant_bits(), COHORT).agg(F.count("*").alias("size"))
+        node_class = F.struct(classes.columns)
+        unlike = every_pair(classes, node_class, classes.count()).withColumn("pairs", F.col("x.size") * F.col("y.size"))
+        alike = classes.select(node_class, node_class, pairs_among(F.col("size")))
+        shared = self._shared_giants(f"x.{GIANTS}", f"y.{GIANTS}")
+        possible = unlike.union(alike).select(f"x.{FREQUENCY}", f"y.{FREQUENCY}", shared, f"x.{COHORT}", "pairs")
+
+        as_if_unlisted = self.complete(self.listed.withColumn("fxy", F.lit(0)))
+        taken = as_if_unlisted.select(F.least("fx", "fy"), F.greatest("fx", "fy"), "fxy", COHORT, F.lit(-1))
+        unlisted = possible.union(taken).toDF(*COUNTS, "pairs").groupBy(*COUNTS).agg(F.sum("pairs").alias("pairs"))
+        return unlisted.where(F.col("pairs") > 0).union(self.complete(self.listed).select(*COUNTS, F.lit(1)))
+
+    def with_cohort_size(self, size: int | DataFrame) -> "Cooccurrence":
+        """These counts for a cohort that also has occurrences without nodes, such as a roster.
+
+        With ``by`` columns, ``size`` is a table of those and ``cohort_size``.
+        """
+        if isinstance(size, DataFrame):
+            return replace(self, nodes=materialize(self.nodes.drop(COHORT).join(size, list(self.by), "left")))
+        return replace(self, nodes=self.nodes.withColumn(COHORT, F.lit(size).cast("long")))
 
     def checked(self) -> "Cooccurrence":
         """These counts, after making sure that no pair covers more occurrences than the cohort has."""
         if self.nodes.where(2 * F.col(FREQUENCY) > F.col(COHORT)).isEmpty():
             return self
-        covered = (F.col("fx") + F.col("fy") - F.col("fxy")).alias("covered")
-        worst = self.profiles().where(covered > F.col(COHORT)).select(covered, COHORT).first()
-        if worst:
-            raise CohortTooSmallError(f"a pair covers {worst.covered} occurrences in a cohort of {worst[COHORT]}")
+        covered = F.max(F.col("fx") + F.col("fy") - F.col("fxy"))
+        most, size = self.profiles().agg(covered, F.max(COHORT)).first()
+        if most is not None and most > size:
+            raise CohortTooSmallError(f"a pair covers {most} occurrences in a cohort of {size}")
         return self
 
-    def require_known_strangers(self) -> None:
-        """Fail unless every pair that is missing from ``joint`` is a pair of strangers in one cohort."""
-        if self.by or self.min_frequency > 1:
-            raise ValueError("pairs that never meet are known only from the complete counts of one cohort")
+    def cohorts(self) -> DataFrame:
+        """The ``by`` columns and ``cohort_size`` of each cohort that has nodes."""
+        return self.nodes.select(*self.by, COHORT).distinct()
 
-    def _strangers(self) -> DataFrame:
-        """Each node takes each block of the vocabulary and strikes out its partners; no stranger is shuffled."""
-        self.require_known_strangers()
+    def pooled(self) -> "Cooccurrence":
+        """The counts of all those cohorts together. No occurrence may be in two of them."""
+        nodes = self.nodes.groupBy(NODE).agg(F.sum(FREQUENCY).alias(FREQUENCY))
+        nodes = nodes.withColumn(COHORT, self.cohorts().agg(F.sum(COHORT)).scalar())
+        listed = self.fully_listed().listed.groupBy(X, Y).agg(F.sum("fxy").alias("fxy"))
+        return Cooccurrence(*materialize_all(nodes, listed))
+
+    def require_one_cohort(self) -> None:
+        if self.by:
+            raise ValueError("pairs that never meet are defined for one cohort only")
+
+    def _shared_giants(self, ours: str, theirs: str) -> Column:
+        return F.bit_count(F.col(ours).bitwiseAND(F.col(theirs))) if self.giant_count else F.lit(0)
+
+    def _pairs_in_giants(self, min_count: int) -> DataFrame:
+        """Pairs with ``fxy`` 0, some repeated, that include all those which share ``min_count`` giants."""
+        members = self.nodes.where(F.bit_count(GIANTS) >= min_count)
+        held = members.withColumn(OCCURRENCE, every_bucket(self.giant_count))
+        pairs = pack_occurrences(held.where(F.getbit(GIANTS, F.col(OCCURRENCE)) == 1)).pairs()
+        return pairs.select("x", "y", F.lit(0)).toDF(X, Y, "fxy")
+
+    def _unlisted(self) -> DataFrame:
+        """Each node takes each block of the vocabulary and strikes out its partners; the rest is never shuffled."""
+        self.require_one_cohort()
         blocks = max(1, math.ceil(self.node_count / STRANGER_BLOCK_SIZE))
         tasks = task_count(self.nodes.sparkSession, self.node_count**2, PAIRS_PER_TASK)
         tile = ["band", "block"]
@@ -135,25 +167,24 @@ class Cooccurrence:
         )
         partners = (
             self.nodes.select(F.col(NODE).alias(X), every_bucket(blocks).alias("block"))
-            .unionByName(self.joint.select(X, Y, bucket(blocks, Y).alias("block")), allowMissingColumns=True)
+            .unionByName(self.listed.select(X, Y, bucket(blocks, Y).alias("block")), allowMissingColumns=True)
             .withColumn("band", bucket(blocks, X))
             .repartition(tasks, *tile)
             .groupBy(*tile, X)
             .agg(F.collect_list(Y).alias("partners"))
         )
-        unmet = F.explode(F.array_except("members", "partners"))
-        strangers = partners.join(members.hint("shuffle_hash"), tile).select(X, unmet.alias(Y), F.lit(0).alias("fxy"))
-        return strangers.where(F.col(X) < F.col(Y))
+        others = F.explode(F.array_except("members", "partners"))
+        pairs = partners.join(members.hint("shuffle_hash"), tile).select(X, others.alias(Y), F.lit(0).alias("fxy"))
+        return pairs.where(F.col(X) < F.col(Y))
 
 
-def count_cooccurrence(incidence: DataFrame, by: Sequence[str] = (), min_frequency: int = 1) -> Cooccurrence:
+def count_cooccurrence(incidence: DataFrame, by: Sequence[str] = ()) -> Cooccurrence:
     """Count nodes and pairs, with the occurrences seen as the cohort.
 
     Repeated rows and rows with a null id change nothing. Each value of the ``by`` columns, which must not be null,
-    is a cohort of its own. A caller that has no use for pairs with a node rarer than ``min_frequency`` can say so:
-    huge occurrences consist mostly of rare nodes, and those are then not paired.
+    is a cohort of its own.
     """
-    return count_baskets(pack_occurrences(incidence, by), min_frequency)
+    return count_baskets(pack_occurrences(incidence, by))
 
 
 def pack_occurrences(incidence: DataFrame, by: Sequence[str] = ()) -> Baskets:
@@ -161,21 +192,22 @@ def pack_occurrences(incidence: DataFrame, by: Sequence[str] = ()) -> Baskets:
     return pack(from_facts(incidence, NODE, OCCURRENCE, *by), [*by, OCCURRENCE], NODE)
 
 
-def count_baskets(baskets: Baskets, min_frequency: int = 1) -> Cooccurrence:
-    """Count packed occurrences. Any further group columns divide them into cohorts."""
+def count_baskets(baskets: Baskets) -> Cooccurrence:
+    """Count packed occurrences. Any further group columns divide them into cohorts, whose pairs are all listed."""
     baskets = baskets.stored()
     by = [column for column in baskets.group if column != OCCURRENCE]
-    nodes = baskets.members(NODE).groupBy(*by, NODE).agg(F.count("*").alias(FREQUENCY))
+    giants = [] if by else [row[OCCURRENCE] for row in baskets.largest_split(MAX_GIANTS)]
+    tallies, ordinary = [F.count("*").alias(FREQUENCY)], baskets
+    if giants:
+        position = F.array_position(F.lit(giants), F.col(OCCURRENCE)).cast("int")
+        bits = F.array(*(F.lit(bit).cast("long") for bit in [0, *(1 << index for index in range(len(giants)))]))
+        tallies.append(F.bit_or(bits[position]).alias(GIANTS))
+        ordinary = baskets.only(position == 0)
+
+    nodes = baskets.members(NODE).groupBy(*by, NODE).agg(*tallies)
     cohorts = baskets.groups().groupBy(*by).agg(F.count("*").alias(COHORT))
     nodes = nodes.join(cohorts, by, "left") if by else nodes.withColumn(COHORT, cohorts.scalar())
-    if min_frequency > 1 and baskets.any_split:
-        nodes = materialize(nodes)
-        common = nodes.where(F.col(FREQUENCY) >= min_frequency)
-        thinned = pack_occurrences(baskets.split().members(NODE).join(common, [*by, NODE], "left_semi"), by)
-        joint = materialize(count_pairs(baskets.whole().pairs().unionByName(thinned.pairs()), by))
-    else:
-        nodes, joint = materialize_all(nodes, count_pairs(baskets.pairs(), by))
-    return Cooccurrence(nodes, joint, tuple(by), min_frequency)
+    return Cooccurrence(*materialize_all(nodes, count_pairs(ordinary.pairs(), by)), tuple(by), len(giants))
 
 
 def count_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,39 +10,48 @@ from pairloom.functions.scaling import log_scaled, rank_key
 from pairloom.functions.scores import DEFAULT_SCORES, Score, score_names
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions
 from pairloom.operators.ranking import keep_top_n, rank_neighbors
-from pairloom.operators.scoring import add_scores, log_max_name, scale_scores
-from pairloom.operators.strangers import count_ahead, leading_strangers
+from pairloom.operators.scoring import add_scores, log_max_name, pair_table, scale_scores
+from pairloom.operators.unlisted import count_ahead, leading_unlisted
 from pairloom.workspace import materialize, task_count
 
 _SEARCHES_PER_TASK = 1_000_000
 
 
-def contenders(counts: Cooccurrence, n: int, scores: Sequence[Score], symmetric: bool = False) -> DataFrame:
-    """Counts and scaled scores of pairs that include each node's ``n`` best under each score.
+def contending_counts(
+    counts: Cooccurrence, n: int, scores: Sequence[Score], symmetric: bool = False, observed_only: bool = False
+) -> DataFrame:
+    """A pair-count table that includes each ``x`` node's ``n`` best pairs under each score, and so the overall best.
 
-    They therefore include the overall best, and are scaled exactly as all pairs would be. With monotone scores
-    there are about as many as pairs that meet; any other score has to see every pair.
+    With regular scores it is about as large as the listed pairs; any other score has to see every pair.
     """
     if n < 1:
         raise ValueError(f"the number of edges to keep must be positive: {n}")
-    directed = both_directions if symmetric else lambda pairs: pairs
-    if all(score.monotone_apart for score in scores):
-        strangers = materialize(leading_strangers(counts, n, symmetric))
-        pairs = counts.with_marginals(directed(counts.joint).unionByName(strangers))
-    else:
-        pairs = directed(counts.all_pairs())
-    return scale_scores(add_scores(pairs, scores), scores)
+    if not all(score.regular for score in scores) or (observed_only and not counts.giant_count):
+        return pair_table(counts, symmetric, observed_only)
+    listed = both_directions(counts.listed) if symmetric else counts.listed
+    return counts.complete(listed.unionByName(materialize(leading_unlisted(counts, n, symmetric, observed_only))))
+
+
+def contenders(
+    counts: Cooccurrence, n: int, scores: Sequence[Score], symmetric: bool = False, observed_only: bool = False
+) -> DataFrame:
+    """``contending_counts`` with the scores, scaled exactly as they would be without leaving any pair out."""
+    return scale_scores(add_scores(contending_counts(counts, n, scores, symmetric, observed_only), scores), scores)
 
 
 def top_edges(
-    counts: Cooccurrence, n: int, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False
+    counts: Cooccurrence,
+    n: int,
+    scores: Sequence[Score] = DEFAULT_SCORES,
+    symmetric: bool = False,
+    observed_only: bool = False,
 ) -> DataFrame:
     """The pairs among their ``x`` node's ``n`` best under any score, with scaled scores and ``best_rank``.
 
-    A node ranks only the nodes with a larger id, unless ``symmetric``.
+    A node ranks only the nodes with a larger id, unless ``symmetric``, and strangers too, unless ``observed_only``.
     """
     names = score_names(scores)
-    return keep_top_n(contenders(counts, n, scores, symmetric).select(X, Y, *names), names, n)
+    return keep_top_n(contenders(counts, n, scores, symmetric, observed_only).select(X, Y, *names), names, n)
 
 
 def ranked_top_edges(
@@ -51,8 +60,9 @@ def ranked_top_edges(
     """``top_edges`` with each edge's rank under every score, as ``<name>_rank``, among all of its node's pairs."""
     names = score_names(scores)
     ranks = [f"{name}_rank" for name in names]
+    counts = counts.fully_listed()
     pairs = contenders(counts, n, scores, symmetric)
-    if not all(score.monotone_apart for score in scores):
+    if not all(score.regular for score in scores):
         return rank_neighbors(pairs.select(X, Y, *names), names).where(F.array_min(F.array(*ranks)) <= n)
 
     kept = materialize(keep_top_n(pairs.select(X, Y, "fx", COHORT, *names, *map(log_max_name, scores)), names, n))

@@ -55,6 +55,12 @@ def scored_edges(
     return scale_scores(add_scores(pair_counts, scores), scores, by).select(*by, X, Y, *keep, *score_names(scores))
 
 
+def pair_table(counts: Cooccurrence, symmetric: bool = False, observed_only: bool = False) -> DataFrame:
+    """The pair-count table of all pairs or only those that meet, with ``x < y`` or in both directions."""
+    pairs = counts.observed() if observed_only else counts.all_pairs()
+    return both_directions(pairs) if symmetric else pairs
+
+
 def counts_for_cohort(incidence: DataFrame, cohort_size: int = 0) -> Cooccurrence:
     """Count ``incidence`` for a cohort of the given size, which is checked; 0 infers the size."""
     if cohort_size < 0:
@@ -78,6 +84,4 @@ def score_pairs(
     directions.
     """
     score_names(scores)
-    counts = counts_for_cohort(incidence, cohort_size)
-    pairs = counts.observed() if observed_only else counts.all_pairs()
-    return scored_edges(both_directions(pairs) if symmetric else pairs, scores)
+    return scored_edges(pair_table(counts_for_cohort(incidence, cohort_size), symmetric, observed_only), scores)

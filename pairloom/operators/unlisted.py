@@ -1,8 +1,8 @@
-"""Rank a node's strangers, the nodes it never meets, without listing or scoring them all.
+"""Rank a node's unlisted pairs, with the nodes it meets never or only in giants, without scoring them all.
 
-Under a score that is ``monotone_apart``, a stranger's standing depends only on its frequency and its id. So a task
-needs just a block of the vocabulary, as a frequency array in id order, and the partners that a band of nodes has in
-that block. Bands and blocks are bounded, and Spark shuffles one tile of each to a task.
+Under a ``regular`` score, the standing of such a pair depends only on the other node's frequency, id and giants. So
+a task needs just a block of the vocabulary, as arrays in id order, and the listed partners that a band of nodes has
+in that block. Bands and blocks are bounded, and Spark shuffles one of each, a *tile*, to a task.
 """
 
 import math
@@ -20,34 +20,39 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from pairloom.columns import FREQUENCY, NODE, X, Y
 from pairloom.functions.arrays import from_matrix, to_matrix
 from pairloom.functions.hashing import bucket, every_bucket
-from pairloom.operators.cooccurrence import Cooccurrence, both_directions
+from pairloom.operators.cooccurrence import GIANTS, Cooccurrence, both_directions
 from pairloom.workspace import concurrently, task_count
 
 BLOCK_NODES = 262_144
 BAND_NODES = 16_384
 TILE_PARTNERS = 4_000_000
 
+_NOTHING = np.empty(0, np.int64)
 
-def leading_strangers(counts: Cooccurrence, n: int, symmetric: bool = False) -> DataFrame:
-    """A few strangers per node, as pairs with ``fxy`` 0, that include its ``n`` best under every monotone score.
+
+def leading_unlisted(counts: Cooccurrence, n: int, symmetric: bool = False, observed_only: bool = False) -> DataFrame:
+    """A few unlisted pairs per node, with ``fxy`` 0, that include its ``n`` best under every regular score.
 
     A stranger is left out only if ``n`` others have a smaller id and at least its frequency, which outranks it
-    whatever the score and however ties fall. Unless ``symmetric``, a node considers only larger ids.
+    whatever the score and however ties fall. Among nodes that share equally many giants with the asking one, rarity
+    can win too, so there must also be ``n`` with a smaller id and at most its frequency. Unless ``symmetric``, a
+    node considers only larger ids.
     """
-    partners = both_directions(counts.joint) if symmetric else counts.joint
-    askers = counts.nodes.select(F.col(NODE).alias(X))
-    pick = partial(_pick_leaders, n=n, symmetric=symmetric)
-    leaders = _by_tile(counts, askers, partners.select(X, Y), pick, counts.joint.select(X, Y).schema)
+    partners = both_directions(counts.listed) if symmetric else counts.listed
+    askers = counts.nodes.select(F.col(NODE).alias(X), counts.giant_bits())
+    pick = partial(_pick_leaders, n=n, symmetric=symmetric, observed_only=observed_only)
+    leaders = _by_tile(counts, askers, partners.select(X, Y), pick, counts.listed.select(X, Y).schema)
     return leaders.withColumn("fxy", F.lit(0).cast("long"))
 
 
 def count_ahead(counts: Cooccurrence, edges: DataFrame, partners: DataFrame, symmetric: bool = False) -> DataFrame:
     """For each edge and block, the numbers of its ``x`` node's pairs that rank ``ahead`` of it, one per score.
 
-    ``edges`` and the observed ``partners`` have an array of rank ``keys``. ``edges`` also has ``bars``: per score,
-    the frequency from which a stranger ties with the edge, then that from which it beats it.
+    The counts must be fully listed. ``edges`` and the observed ``partners`` have an array of rank ``keys``. ``edges``
+    also has ``bars``: per score, the frequency from which a stranger ties with the edge, then that from which it
+    beats it.
     """
-    schema = StructType(counts.joint.select(X, Y).schema.fields).add("ahead", ArrayType(LongType()))
+    schema = StructType(counts.listed.select(X, Y).schema.fields).add("ahead", ArrayType(LongType()))
     # Spark converts long runs of null arrays to Arrow very slowly, so the partners get empty ones.
     partners = partners.withColumn("bars", F.array())
     return _by_tile(counts, edges, partners, partial(_count_ahead, symmetric=symmetric), schema)
@@ -60,25 +65,29 @@ def _by_tile(
     work: Callable[["_Tile"], pa.Table],
     schema: StructType,
 ) -> DataFrame:
-    counts.require_known_strangers()
+    counts.require_one_cohort()
     spark = counts.nodes.sparkSession
-    node_count, pair_count = concurrently(spark, lambda: counts.node_count, lambda: counts.pair_count)
+    node_count, listed_count = concurrently(spark, lambda: counts.node_count, lambda: counts.listed_count)
     blocks = max(1, math.ceil(node_count / BLOCK_NODES))
-    bands = max(math.ceil(node_count / BAND_NODES), task_count(spark, pair_count / blocks, TILE_PARTNERS))
+    bands = max(math.ceil(node_count / BAND_NODES), task_count(spark, listed_count / blocks, TILE_PARTNERS))
     vocabulary = counts.nodes.select(
-        NODE, FREQUENCY, bucket(blocks, NODE).alias("block"), every_bucket(bands).alias("band")
+        NODE, FREQUENCY, counts.giant_bits(), bucket(blocks, NODE).alias("block"), every_bucket(bands).alias("band")
     )
     rows = (
         askers.select("*", F.lit(True).alias("asks"), every_bucket(blocks).alias("block"))
         .unionByName(partners.withColumns({"asks": F.lit(False), "block": bucket(blocks, Y)}), allowMissingColumns=True)
         .withColumn("band", bucket(bands, X))
     )
+    if node_count > BAND_NODES:
+        # The work then outgrows the bytes by which Spark would size the tasks.
+        tasks = task_count(spark, bands * blocks, 1)
+        vocabulary, rows = (side.repartition(tasks, "band", "block") for side in (vocabulary, rows))
     tiles = vocabulary.groupBy("band", "block").cogroup(rows.groupBy("band", "block"))
     return tiles.applyInArrow(lambda block, band: work(_Tile(block, band)), schema)
 
 
 class _Tile:
-    """One block of the vocabulary in id order, with the asking rows and the partners of one band of nodes."""
+    """One block of the vocabulary in id order, with the asking rows and the listed partners of one band of nodes."""
 
     def __init__(self, block: pa.Table, band: pa.Table):
         self.block = block.sort_by(NODE)
@@ -89,34 +98,42 @@ class _Tile:
         self.partner_positions = pc.index_in(self.partners[Y], self.block[NODE]).to_numpy()
 
     def by_node(self, symmetric: bool) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Each node's asking rows, its partner rows, and the block's frequencies with 0 for all but its strangers."""
+        """Each node's asking rows, its partner rows, and the block's frequencies with 0 outside its unlisted pairs."""
         frequencies = self.block[FREQUENCY].to_numpy()
         node_ids = self.nodes.to_numpy(zero_copy_only=False)
         before, after = (np.searchsorted(self.ids, node_ids, side) for side in ("left", "right"))
         for index, (asking, met) in enumerate(zip(self._runs(self.askers), self._runs(self.partners))):
-            strangers = frequencies.copy()
-            strangers[before[index] if symmetric else 0 : after[index]] = 0
-            strangers[self.partner_positions[met]] = 0
-            yield asking, met, strangers
+            others = frequencies.copy()
+            others[before[index] if symmetric else 0 : after[index]] = 0
+            others[self.partner_positions[met]] = 0
+            yield asking, met, others
 
     def _runs(self, rows: pa.Table) -> Iterator[slice]:
         bounds = np.searchsorted(pc.index_in(rows[X], self.nodes).to_numpy(), np.arange(len(self.nodes) + 1))
         return map(slice, bounds[:-1], bounds[1:])
 
 
-def _pick_leaders(tile: _Tile, n: int, symmetric: bool) -> pa.Table:
-    picks = [_unbeaten(strangers, n) for _, _, strangers in tile.by_node(symmetric)]
+def _pick_leaders(tile: _Tile, n: int, symmetric: bool, observed_only: bool) -> pa.Table:
+    block_giants = tile.block[GIANTS].to_numpy()
+    picks = []
+    for own_giants, (_, _, others) in zip(tile.askers[GIANTS].to_numpy(), tile.by_node(symmetric)):
+        shared = np.bitwise_count(block_giants & own_giants)
+        found = [_NOTHING]
+        for level in range(int(observed_only), shared.max(initial=0) + 1):
+            rivals = np.flatnonzero((shared == level) & (others > 0))
+            found.append(_unbeaten(rivals, others, n))
+            if level:
+                found.append(_unbeaten(rivals, -others, n))
+        picks.append(np.unique(np.concatenate(found)))
     owners = np.repeat(np.arange(len(picks)), [len(pick) for pick in picks])
-    positions = np.concatenate([np.empty(0, np.int64), *picks])
-    return pa.table({X: tile.nodes.take(owners), Y: tile.block[NODE].take(positions)})
+    return pa.table({X: tile.nodes.take(owners), Y: tile.block[NODE].take(np.concatenate([_NOTHING, *picks]))})
 
 
-def _unbeaten(frequencies: np.ndarray, n: int) -> np.ndarray:
-    """Walk the non-zero positions ``n`` at a time, skipping those no higher than the ``n``-th highest so far."""
-    waiting = np.flatnonzero(frequencies)
-    kept, waiting = waiting[:n], waiting[n:]
+def _unbeaten(positions: np.ndarray, merits: np.ndarray, n: int) -> np.ndarray:
+    """Walk the positions ``n`` at a time, skipping those of no more merit than the ``n``-th best so far."""
+    kept, waiting = positions[:n], positions[n:]
     while len(waiting):
-        waiting = waiting[frequencies[waiting] > np.partition(frequencies[kept], -n)[-n]]
+        waiting = waiting[merits[waiting] > np.partition(merits[kept], -n)[-n]]
         kept, waiting = np.concatenate([kept, waiting[:n]]), waiting[n:]
     return kept
 

@@ -11,14 +11,14 @@ from pairloom.columns import DESCRIPTION, EMBEDDING, NODE, OCCURRENCE, X, Y
 from pairloom.functions.arrays import cosine, norm
 from pairloom.functions.encoders import Encoder
 from pairloom.functions.scores import DEFAULT_SCORES, Score, score_names
-from pairloom.operators.cooccurrence import Cooccurrence, both_directions
+from pairloom.operators.cooccurrence import Cooccurrence
 from pairloom.operators.dictionary import build_dictionary, encode
 from pairloom.operators.embeddings import embed_descriptions
 from pairloom.operators.fusion import SIMILARITY, FusionModel, fit_fusion
 from pairloom.operators.incidence import node_descriptions
 from pairloom.operators.pruning import top_edges
-from pairloom.operators.ranking import BEST_RANK, keep_top_n
-from pairloom.operators.scoring import counts_for_cohort, scored_edges
+from pairloom.operators.ranking import BEST_RANK
+from pairloom.operators.scoring import counts_for_cohort, pair_table, scored_edges
 from pairloom.operators.vectors import node_vectors
 from pairloom.sources.files import SharedPath, published_folder
 from pairloom.sources.sinks import DICTIONARY_FOLDER, export_dictionary, import_dictionary
@@ -116,15 +116,12 @@ def mine_edges(counts: Cooccurrence, options: EdgeOptions) -> tuple[DataFrame, F
 
     Scaling sees the pairs before pruning, and fusion those after it.
     """
-    names = score_names(options.scores)
-    if options.top_n > 0 and not options.observed_only:
-        edges = top_edges(counts, options.top_n, options.scores, options.symmetric)
+    if options.top_n > 0:
+        edges = top_edges(counts, options.top_n, options.scores, options.symmetric, options.observed_only)
     else:
-        pairs = counts.observed() if options.observed_only else counts.all_pairs()
-        edges = scored_edges(both_directions(pairs) if options.symmetric else pairs, options.scores)
-        edges = keep_top_n(edges, names, options.top_n) if options.top_n > 0 else edges
+        edges = scored_edges(pair_table(counts, options.symmetric, options.observed_only), options.scores)
     edges = materialize(edges.drop(BEST_RANK))
-    model = fit_fusion(edges, names)
+    model = fit_fusion(edges, score_names(options.scores))
     return model.transform(edges), model
 
 

@@ -16,7 +16,7 @@ from pairloom.functions.scores import (
     NGD,
     score_names,
 )
-from pairloom.operators.cooccurrence import count_cooccurrence
+from pairloom.operators.cooccurrence import both_directions, count_cooccurrence
 from pairloom.operators.dictionary import build_dictionary, decode, encode
 from pairloom.operators.fusion import SIMILARITY
 from pairloom.operators.incidence import as_text, deduplicate
@@ -273,7 +273,7 @@ def significant_edges(spark: SparkSession, folder: str) -> DataFrame:
 def person_concept_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """For each person, the five concepts that their record most suggests but lacks."""
     facts = concept_facts(spark, folder)
-    supported = count_cooccurrence(facts, min_frequency=3).observed().where(F.col("fxy") >= 3)
+    supported = both_directions(count_cooccurrence(facts).observed(min_count=3))
     neighbors = local_structure.best_partners(supported, NGD, 10)
     suggestions = local_structure.suggest_nodes(facts, neighbors, NGD.raw_name, 5)
     return as_concepts(suggestions.withColumnRenamed("supporters", "supporting_concepts"))

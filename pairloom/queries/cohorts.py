@@ -226,7 +226,7 @@ STANDARD_CONCEPT_EDGES_SQL = sql.statement(
 def basket_top_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's five best partners, by chi-squared or NGD, among the products it is ordered with."""
     baskets = from_facts(Tables.in_folder(spark, folder).read("lineitem"), "l_partkey", "l_orderkey")
-    best = local_structure.best_partners_under_any(count_cooccurrence(baskets).observed(), [CHI_SQUARED, NGD], 5)
+    best = local_structure.best_partners_under_any(count_cooccurrence(baskets), [CHI_SQUARED, NGD], 5)
     return best.withColumnsRenamed({X: "x_partkey", Y: "y_partkey"})
 
 

@@ -32,7 +32,7 @@ def _with_unlinked(measures: DataFrame, counts: Cooccurrence) -> DataFrame:
 
 def graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of concepts that are connected by overlaps of at least a tenth."""
-    counts = concept_counts(spark, folder, min_frequency=2)
+    counts = concept_counts(spark, folder)
     overlaps = links.overlapping(counts, min_count=2, one_in=10)
     return as_concepts(connectivity.connected_components(counts.nodes, overlaps))
 
@@ -47,7 +47,7 @@ GRAPH_COMPONENTS_SQL = sql.statement(
 
 def graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each linked concept is, with links weighted by their persons."""
-    return as_concepts(pagerank.pagerank(_linked(concept_counts(spark, folder, LINK_MEETINGS), F.col("fxy"))))
+    return as_concepts(pagerank.pagerank(_linked(concept_counts(spark, folder), F.col("fxy"))))
 
 
 _LINKED_SQL = """
@@ -76,7 +76,7 @@ GRAPH_PAGERANK_SQL = sql.statement(
 
 def seeded_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """Each linked concept's closeness, over all paths, to each of the three most common ones."""
-    counts = concept_counts(spark, folder, LINK_MEETINGS)
+    counts = concept_counts(spark, folder)
     seeds = links.most_frequent(_links(counts), 3)
     return as_concepts(pagerank.seeded_relevance(_linked(counts, F.col("fxy")), seeds))
 
@@ -95,12 +95,12 @@ SEEDED_RELEVANCE_SQL = sql.statement(
 
 def graph_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of conditions, drugs and procedures that belong together."""
-    return as_concepts(communities.communities(_linked(concept_counts(spark, folder, LINK_MEETINGS), F.col("fxy"))))
+    return as_concepts(communities.communities(_linked(concept_counts(spark, folder), F.col("fxy"))))
 
 
 def graph_path_distances(spark: SparkSession, folder: str) -> DataFrame:
     """How far each concept lies from the five most common linked ones, in links and in normalized distance."""
-    counts = concept_counts(spark, folder, LINK_MEETINGS)
+    counts = concept_counts(spark, folder)
     graph = _linked(counts, normalized_distance(*map(F.col, COUNTS)))
     return as_concepts(paths.path_distances(graph, links.most_frequent(_links(counts), 5)))
 
@@ -123,13 +123,13 @@ GRAPH_PATH_DISTANCES_SQL = sql.statement(
 
 def graph_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's core number, which separates the dense core of the graph from its fringe."""
-    counts = term_counts(spark, folder, LINK_MEETINGS)
+    counts = term_counts(spark, folder)
     return _with_unlinked(cores.core_numbers(_linked(counts)), counts)
 
 
 def graph_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's triangles and local clustering, which tell terms inside a topic from terms that bridge topics."""
-    counts = term_counts(spark, folder, LINK_MEETINGS)
+    counts = term_counts(spark, folder)
     return _with_unlinked(neighborhoods.triangles(_linked(counts)), counts)
 
 
@@ -149,7 +149,7 @@ GRAPH_TRIANGLES_SQL = sql.statement(
 def direct_concept_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The concept links that no third concept explains, as a condition explains the link between two of its drugs."""
     name = MUTUAL_INFORMATION.raw_name
-    scored = add_scores(_links(concept_counts(spark, folder, LINK_MEETINGS)), [MUTUAL_INFORMATION])
+    scored = add_scores(_links(concept_counts(spark, folder)), [MUTUAL_INFORMATION])
     return as_concepts(neighborhoods.direct_links(scored.select(X, Y, "fxy", name), name, tolerance=0.15))
 
 
@@ -166,14 +166,14 @@ DIRECT_CONCEPT_EDGES_SQL = sql.statement(
 
 def graph_backbone(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest cycle-free skeleton, by NGD, of the term pairs that share at least two documents."""
-    edges = add_scores(term_counts(spark, folder, min_frequency=2).observed().where(F.col("fxy") >= 2), [NGD])
+    edges = add_scores(term_counts(spark, folder).observed(min_count=2), [NGD])
     return as_terms(connectivity.maximum_spanning_forest(edges.select(X, Y, "fxy", NGD.raw_name), NGD.raw_name))
 
 
 def indirect_links(spark: SparkSession, folder: str) -> DataFrame:
     """New hypotheses: for each term, ten that it never meets but that are linked to the same other terms."""
-    counts = term_counts(spark, folder, LINK_MEETINGS)
-    candidates = neighborhoods.indirect_links(_linked(counts), counts.joint, min_bridges=2, n=10)
+    counts = term_counts(spark, folder)
+    candidates = neighborhoods.indirect_links(_linked(counts), counts, min_bridges=2, n=10)
     return candidates.withColumnsRenamed({X: NODE, Y: "candidate_id"})
 
 

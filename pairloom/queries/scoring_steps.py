@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pairloom.columns import X, Y
 from pairloom.functions.scores import CHI_SQUARED, DEFAULT_SCORES, JLH, MUTUAL_INFORMATION, NGD, Score, score_names
 from pairloom.operators import fusion, scoring
+from pairloom.operators.pruning import contending_counts
 from pairloom.operators.ranking import rank_neighbors
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, as_terms, concept_facts, mentions, term_counts
@@ -76,7 +77,7 @@ CUSTOM_HEURISTIC_SQL = sql.statement(
 
 def score_log_max(spark: SparkSession, folder: str) -> DataFrame:
     """The divisor that scales each score: its largest ``ln(1 + raw)`` over all term pairs."""
-    return scoring.log_maxima(scoring.add_scores(term_counts(spark, folder).profiles()))
+    return scoring.log_maxima(scoring.add_scores(contending_counts(term_counts(spark, folder), 1, DEFAULT_SCORES)))
 
 
 SCORE_LOG_MAX_SQL = sql.statement(sql.TERM_SCORES, f"SELECT {sql.each('max(ln(1 + {0}_raw)) AS {0}_log_max')} FROM raw")

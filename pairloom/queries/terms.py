@@ -22,9 +22,9 @@ from pairloom.workspace import concurrently, scratch_path, write_and_read
 
 TOP_N = 5
 
-# For terms that never meet, the first is always 0 and the second always undefined.
-JACCARD = Score("jaccard", lambda fx, fy, fxy, n: fxy / (fx + fy - fxy), monotone_apart=True)
-POINTWISE_INFORMATION = Score("pmi", lambda fx, fy, fxy, n: F.log2(fxy * n / (fx * fy)), monotone_apart=True)
+# Both fall as fy grows. For terms that never meet, the first is always 0 and the second always undefined.
+JACCARD = Score("jaccard", lambda fx, fy, fxy, n: fxy / (fx + fy - fxy), regular=True)
+POINTWISE_INFORMATION = Score("pmi", lambda fx, fy, fxy, n: F.log2(fxy * n / (fx * fy)), regular=True)
 
 
 def score_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +227,7 @@ OCCURRENCE_SIZE_PROFILE_SQL = sql.statement(
 
 def mutual_top_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The term pairs that both ends rank among their ten best by NGD, so that hubs do not dominate."""
-    return as_terms(local_structure.mutual_partners(term_counts(spark, folder).observed(), NGD, 10))
+    return as_terms(local_structure.mutual_partners(term_counts(spark, folder), NGD, 10))
 
 
 MUTUAL_TOP_EDGES_SQL = sql.statement(

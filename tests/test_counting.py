@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairloom import count_cooccurrence
-from pairloom.columns import NODE, OCCURRENCE
+from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.operators import baskets, cooccurrence, skew
 from tests.brute_force import Counts
 from tests.frames import by_pair, incidence_of
@@ -24,6 +24,7 @@ def tiny_blocks(monkeypatch):
     monkeypatch.setattr(baskets, "BLOCK_SIZE", 4)
     monkeypatch.setattr(baskets, "VOCABULARY_BLOCK_SIZE", 3)
     monkeypatch.setattr(cooccurrence, "STRANGER_BLOCK_SIZE", 5)
+    monkeypatch.setattr(cooccurrence, "MAX_GIANTS", 3)
 
 
 def skewed_rows():
@@ -47,17 +48,17 @@ def test_split_occurrences_lose_and_repeat_no_pair(spark, tiny_blocks, like_a_cl
     monkeypatch.setattr(skew, "MAX_COLLECTED_GROUPS", limit)
     monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", limit)
     rows = skewed_rows()
-    assert by_pair(count_cooccurrence(incidence_of(spark, rows).repartition(5)).joint) == Counts.of(rows).joint
+    packed = cooccurrence.pack_occurrences(incidence_of(spark, rows).repartition(5))
+    assert by_pair(cooccurrence.count_pairs(packed.pairs())) == Counts.of(rows).joint
 
 
-def test_rare_nodes_of_a_giant_occurrence_need_not_be_paired(spark):
+@pytest.mark.parametrize("min_count", [1, 2, 4])
+def test_giants_count_like_any_occurrence(spark, tiny_blocks, min_count):
     rows = skewed_rows()
-    giant = spark.range(1000, 200_000).select(F.col("id").alias(NODE), F.lit(0).alias(OCCURRENCE))
-    counts = count_cooccurrence(incidence_of(spark, rows).union(giant), min_frequency=2)
-    assert counts.node_count > 199_000 and counts.pair_count < 2000
-    assert by_pair(counts.joint.where("fxy > 1")) == {pair: n for pair, n in Counts.of(rows).joint.items() if n > 1}
-    with pytest.raises(ValueError, match="complete counts"):
-        counts.all_pairs()
+    counts = count_cooccurrence(incidence_of(spark, rows))
+    assert counts.giant_count == 3
+    expected = {pair: fxy for pair, fxy in Counts.of(rows).joint.items() if fxy >= min_count}
+    assert by_pair(counts.observed(min_count).select(X, Y, "fxy")) == expected
 
 
 def test_pairs_between_two_lists_of_a_split_group(spark, tiny_blocks):

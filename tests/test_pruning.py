@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from pairloom import DEFAULT_SCORES, count_cooccurrence, keep_top_n
 from pairloom.columns import NODE, OCCURRENCE, X, Y
-from pairloom.operators import strangers
-from pairloom.operators.pruning import ranked_top_edges
+from pairloom.operators import baskets, unlisted
+from pairloom.operators.pruning import contending_counts, ranked_top_edges, top_edges
 from pairloom.operators.ranking import top_of_large_groups, top_per_group
 from pairloom.queries.terms import POINTWISE_INFORMATION
 from tests.frames import by_pair, incidence_of, links_of
 
 DECLARED = [*DEFAULT_SCORES, POINTWISE_INFORMATION]
-UNDECLARED = [replace(score, monotone_apart=False) for score in DECLARED]
+UNDECLARED = [replace(score, regular=False) for score in DECLARED]
 
 
 @pytest.mark.parametrize(
@@ -25,8 +25,8 @@ UNDECLARED = [replace(score, monotone_apart=False) for score in DECLARED]
     [(False, 300), (True, 300), (False, 10**9)],
 )
 def test_shortcut_gives_the_edges_and_ranks_of_all_pairs(spark, monkeypatch, symmetric, cohort_size):
-    monkeypatch.setattr(strangers, "BLOCK_NODES", 30)
-    monkeypatch.setattr(strangers, "BAND_NODES", 20)
+    monkeypatch.setattr(unlisted, "BLOCK_NODES", 30)
+    monkeypatch.setattr(unlisted, "BAND_NODES", 20)
     chance = random.Random(2)
     rows = [(int(chance.expovariate(0.05)) * 37 % 101, chance.randrange(300)) for _ in range(700)]
     counts = count_cooccurrence(incidence_of(spark, rows)).with_cohort_size(cohort_size)
@@ -34,9 +34,23 @@ def test_shortcut_gives_the_edges_and_ranks_of_all_pairs(spark, monkeypatch, sym
     assert shortcut == in_full
 
 
-def test_a_large_vocabulary_of_strangers_yields_few_contenders(spark):
-    mentions = spark.range(100_000).select(F.pmod(F.xxhash64("id"), 20_000).alias(NODE), F.col("id").alias(OCCURRENCE))
-    assert strangers.leading_strangers(count_cooccurrence(mentions), 5).count() < 50 * 20_000
+@pytest.mark.parametrize(("symmetric", "observed_only"), [(False, False), (True, True)])
+def test_shortcut_gives_the_same_edges_with_giants(spark, monkeypatch, symmetric, observed_only):
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 20)
+    monkeypatch.setattr(unlisted, "BLOCK_NODES", 80)
+    chance = random.Random(5)
+    rows = [(int(chance.expovariate(0.08)) * 37 % 151, chance.randrange(60)) for _ in range(400)]
+    giants = [(node, giant) for giant in (-1, -2, -3) for node in chance.sample(range(151), 90)]
+    counts = count_cooccurrence(incidence_of(spark, rows + giants))
+    assert counts.giant_count == 3
+    shortcut, in_full = (top_edges(counts, 3, scores, symmetric, observed_only) for scores in (DECLARED, UNDECLARED))
+    assert by_pair(shortcut) == by_pair(in_full)
+
+
+def test_a_large_vocabulary_with_a_giant_occurrence_yields_few_contenders(spark):
+    occurrence = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    mentions = spark.range(100_000).select(F.pmod(F.xxhash64("id"), 20_000), occurrence).toDF(NODE, OCCURRENCE)
+    assert contending_counts(count_cooccurrence(mentions), 5, DEFAULT_SCORES).count() < 100 * 20_000
 
 
 def test_ties_go_to_the_smaller_id_and_missing_scores_come_last(spark):
