@@ -7,7 +7,7 @@ in that block. Bands and blocks are bounded, and Spark shuffles one of each, a *
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import product
 
 import numpy as np
@@ -27,6 +27,7 @@ BLOCK_NODES = 262_144
 BAND_NODES = 16_384
 TILE_PARTNERS = 4_000_000
 
+_FIRST_SPAN = 256
 _NOTHING = np.empty(0, np.int64)
 
 
@@ -92,21 +93,21 @@ class _Tile:
     def __init__(self, block: pa.Table, band: pa.Table):
         self.block = block.sort_by(NODE)
         self.ids = self.block[NODE].to_numpy()
+        self.frequencies = self.block[FREQUENCY].to_numpy()
         self.askers = band.filter(band["asks"]).sort_by(X)
         self.nodes = self.askers[X].unique()
         self.partners = band.filter(pc.and_not(pc.is_in(band[X], self.nodes), band["asks"])).sort_by(X)
         self.partner_positions = pc.index_in(self.partners[Y], self.block[NODE]).to_numpy()
 
     def by_node(self, symmetric: bool) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Each node's asking rows, its partner rows, and the block's frequencies with 0 outside its unlisted pairs."""
-        frequencies = self.block[FREQUENCY].to_numpy()
+        """Each node's asking rows, its partner rows, and a mask of its unlisted pairs over the block."""
         node_ids = self.nodes.to_numpy(zero_copy_only=False)
         before, after = (np.searchsorted(self.ids, node_ids, side) for side in ("left", "right"))
         for index, (asking, met) in enumerate(zip(self._runs(self.askers), self._runs(self.partners))):
-            others = frequencies.copy()
-            others[before[index] if symmetric else 0 : after[index]] = 0
-            others[self.partner_positions[met]] = 0
-            yield asking, met, others
+            unlisted = np.ones(len(self.ids), bool)
+            unlisted[before[index] if symmetric else 0 : after[index]] = False
+            unlisted[self.partner_positions[met]] = False
+            yield asking, met, unlisted
 
     def _runs(self, rows: pa.Table) -> Iterator[slice]:
         bounds = np.searchsorted(pc.index_in(rows[X], self.nodes).to_numpy(), np.arange(len(self.nodes) + 1))
@@ -115,26 +116,39 @@ class _Tile:
 
 def _pick_leaders(tile: _Tile, n: int, symmetric: bool, observed_only: bool) -> pa.Table:
     block_giants = tile.block[GIANTS].to_numpy()
-    picks = []
-    for own_giants, (_, _, others) in zip(tile.askers[GIANTS].to_numpy(), tile.by_node(symmetric)):
+    rarities = 1 / tile.frequencies
+
+    @lru_cache(maxsize=8)
+    def contests(own_giants: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For a node in these giants, each mask of nodes that compete with one another, with what they compete on."""
         shared = np.bitwise_count(block_giants & own_giants)
-        found = [_NOTHING]
-        for level in range(int(observed_only), shared.max(initial=0) + 1):
-            rivals = np.flatnonzero((shared == level) & (others > 0))
-            found.append(_unbeaten(rivals, others, n))
-            if level:
-                found.append(_unbeaten(rivals, -others, n))
-        picks.append(np.unique(np.concatenate(found)))
+        meeting = [shared == level for level in np.flatnonzero(np.bincount(shared)) if level]
+        strangers = [] if observed_only else [(shared == 0, tile.frequencies)]
+        return [*strangers, *product(meeting, (tile.frequencies, rarities))]
+
+    picks = []
+    for own_giants, (_, _, unlisted) in zip(tile.askers[GIANTS].to_pylist(), tile.by_node(symmetric)):
+        found = [_unbeaten(entered & unlisted, merits, n) for entered, merits in contests(own_giants)]
+        picks.append(np.unique(np.concatenate([_NOTHING, *found])))
     owners = np.repeat(np.arange(len(picks)), [len(pick) for pick in picks])
     return pa.table({X: tile.nodes.take(owners), Y: tile.block[NODE].take(np.concatenate([_NOTHING, *picks]))})
 
 
-def _unbeaten(positions: np.ndarray, merits: np.ndarray, n: int) -> np.ndarray:
-    """Walk the positions ``n`` at a time, skipping those of no more merit than the ``n``-th best so far."""
-    kept, waiting = positions[:n], positions[n:]
-    while len(waiting):
-        waiting = waiting[merits[waiting] > np.partition(merits[kept], -n)[-n]]
-        kept, waiting = np.concatenate([kept, waiting[:n]]), waiting[n:]
+def _unbeaten(entered: np.ndarray, merits: np.ndarray, n: int) -> np.ndarray:
+    """Walk the entered positions ``n`` at a time, skipping those of no more merit than the ``n``-th best so far.
+
+    The bar rises fast, so the positions are read in ever longer spans of which ever fewer pass.
+    """
+    kept, bar = _NOTHING, 0
+    start, span = int(entered.argmax()) if entered.any() else len(entered), _FIRST_SPAN
+    while start < len(entered):
+        window = slice(start, start + span)
+        waiting = start + np.flatnonzero(entered[window] & (merits[window] > bar))
+        while len(waiting):
+            kept, waiting = np.concatenate([kept, waiting[:n]]), waiting[n:]
+            bar = np.sort(merits[kept])[-n] if len(kept) >= n else 0
+            waiting = waiting[merits[waiting] > bar]
+        start, span = window.stop, 16 * span
     return kept
 
 
@@ -147,7 +161,8 @@ def _count_ahead(tile: _Tile, symmetric: bool) -> pa.Table:
     rival_keys = to_matrix(tile.partners["keys"]) if len(tile.partners) else keys[:0]
     positions = np.searchsorted(tile.ids, edges[Y].to_numpy())
     ahead = np.zeros_like(keys)
-    for asking, met, strangers in tile.by_node(symmetric):
+    for asking, met, unlisted in tile.by_node(symmetric):
+        strangers = tile.frequencies * unlisted
         # A rival with a smaller id is ahead on a tie; any other needs a key that is at least one unit higher.
         loses_ties = tile.partner_positions[met] >= positions[asking, None]
         ahead[asking] = (rival_keys[met].T >= keys[asking, :, None] + loses_ties[:, None]).sum(axis=2)

@@ -29,7 +29,8 @@ def backfill(
     """
     spark = tables.spark
     root = SharedPath(spark, folder)
-    history = {name: tables.read(name, *StructType.fromDDL(SCHEMAS[name]).names) for name in names}
+    schemas = {name: StructType.fromDDL(SCHEMAS[name]) for name in names}
+    history = {name: tables.read(name, *schema.names).to(schema) for name, schema in schemas.items()}
     day = F.unix_date(F.to_date(LOADED_AT))
     days = reduce(DataFrame.union, (rows.select(day.alias("day")) for rows in history.values()))
     cuts = days.approxQuantile("day", [index / batches for index in range(1, batches)], 0.01)
