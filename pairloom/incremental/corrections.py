@@ -30,8 +30,8 @@ class CorrectedCounts:
         """
         with scratch_scope(self.store.spark):
             load = materialize(_latest(records.select(*RECORD_FIELDS)))
-            stored = self.store.read("records", like=load)
-            previous = touched(stored, load, _KEY).select(*_KEY, F.struct(LOADED_AT, PERSON).alias("old"))
+            stored = self.store.written_rows("records", like=load)
+            previous = _latest(touched(stored, load, _KEY)).select(*_KEY, F.struct(LOADED_AT, PERSON).alias("old"))
             newer = F.coalesce(F.col(LOADED_AT) > F.col("old")[LOADED_AT], F.lit(True))
             accepted = materialize(load.join(previous, _KEY, "left").where(newer))
             if self.store.version and accepted.isEmpty():
@@ -61,7 +61,9 @@ def _shifts(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per pair, the persons who have it only after (``gained``) or only before (``lost``) the accepted versions."""
     persons = accepted.select(F.explode(F.array(PERSON, F.col("old")[PERSON])).alias(PERSON))
     replaced = accepted.select(*_KEY, F.lit(True).alias("replaced"))
-    earlier = touched(stored, persons, [PERSON]).join(replaced, _KEY, "left")
+    # ``stored`` has old versions too, so find the records that ever named these persons, then their current versions.
+    current = _latest(touched(stored, materialize(touched(stored, persons, [PERSON]).select(_KEY)), _KEY))
+    earlier = touched(current, persons, [PERSON]).join(replaced, _KEY, "left")
     versions = earlier.select(PERSON, CONCEPT, F.lit(True), F.col("replaced").isNull()).union(
         accepted.select(PERSON, CONCEPT, F.lit(False), F.lit(True))
     )

@@ -50,8 +50,10 @@ class ClinicalEdgeJob:
         """Do the whole job, refusing to start if either output exists."""
         if self._dictionary_path.exists() or self._has_edges():
             raise FileExistsError(f"{self._dictionary_path} or the table {self.edge_table} already exists")
-        self.export_dictionary()
-        self.save_edges()
+        counts = self._counts
+        # Scoring has to find each score's maximum before anything is saved, which need not wait for the export.
+        _, edges = concurrently(self.tables.spark, self.export_dictionary, lambda: self._score(counts))
+        self._save(edges)
 
     def resume(self) -> None:
         """Do whatever an earlier attempt on the same input left undone. After a finished run this changes nothing."""
@@ -70,8 +72,7 @@ class ClinicalEdgeJob:
 
     def save_edges(self) -> None:
         """Second step: save the edges under the numbers read back from the export, so that the two always match."""
-        edges = scored_edges(self._counts.all_pairs(), self.scores)
-        save_table(encode(edges, self.dictionary(), X, Y), self.edge_table, f"{self.folder}/edges")
+        self._save(self._score(self._counts))
 
     def dictionary(self) -> DataFrame:
         """The exported dictionary."""
@@ -84,6 +85,12 @@ class ClinicalEdgeJob:
         ends = saved.select(F.col(X).alias("x_concept_id"), F.col(Y).alias("y_concept_id"), "*")
         return decode(ends, self.dictionary(), "x_concept_id", "y_concept_id")
 
+    def _score(self, counts: Cooccurrence) -> DataFrame:
+        return scored_edges(counts.all_pairs(), self.scores)
+
+    def _save(self, edges: DataFrame) -> None:
+        save_table(encode(edges, self.dictionary(), X, Y), self.edge_table, f"{self.folder}/edges")
+
     @cached_property
     def _counts(self) -> Cooccurrence:
         return roster_counts(self.tables).checked()

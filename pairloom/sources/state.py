@@ -67,9 +67,14 @@ class StateStore:
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table as of the last commit. Before its first, an empty table with the columns of ``like``."""
+        rows = self.written_rows(name, like)
+        in_several_folders = name in self._manifest["tables"] and len(self._manifest["tables"][name]["parts"]) > 1
+        return self._upserted(name, rows) if in_several_folders else rows
+
+    def written_rows(self, name: str, like: DataFrame | None = None) -> DataFrame:
+        """A table's rows before its upsert rule is applied, for callers that first narrow them down to a few keys."""
         if name in self._manifest["tables"]:
-            table = self._manifest["tables"][name]
-            return self._read(name, table["schema"], table["parts"])
+            return self._scan(**self._manifest["tables"][name])
         if like is None:
             raise LookupError(f"{self.folder} has no table {name} yet")
         return like.limit(0)
@@ -101,7 +106,7 @@ class StateStore:
         parts = [*(stored["parts"] if stored else []), self._write(name, rows, 0)]
         while sum(part["tier"] == parts[-1]["tier"] for part in parts) >= FOLDERS_PER_COMPACTION:
             newest = parts[-FOLDERS_PER_COMPACTION:]
-            compacted = self._write(name, self._read(name, schema, newest), newest[0]["tier"] + 1)
+            compacted = self._write(name, self._upserted(name, self._scan(schema, newest)), newest[0]["tier"] + 1)
             parts[-FOLDERS_PER_COMPACTION:] = [compacted]
         return {"schema": schema, "parts": parts}
 
@@ -111,10 +116,12 @@ class StateStore:
         rows.write.parquet(str(folder))
         return {"folder": folder.name, "tier": tier}
 
-    def _read(self, name: str, schema: dict, parts: list[dict]) -> DataFrame:
+    def _scan(self, schema: dict, parts: list[dict]) -> DataFrame:
         paths = [f"{self.folder}/data/{part['folder']}" for part in parts]
-        rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
-        return self._upserts[name](rows) if name in self._upserts and len(parts) > 1 else rows
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+
+    def _upserted(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._upserts[name](rows) if name in self._upserts else rows
 
     def _remove_superseded(self) -> None:
         """Remove folders that this object wrote and that no recent version lists. Those of earlier runs are left."""

@@ -79,6 +79,10 @@ def test_corrections_take_support_back_unless_another_record_gives_it(spark, tmp
     assert by_pair(stored.merge_and_report(load)) == {(10, 20): (1, 1, 0, 0), (10, 30): (1, 1, 0, 0)}
     assert stored.store.version == 2 and stored.records().count() == 5
 
+    # The record that moved away from the first person must not pair with what they gain later.
+    stored.merge(records(("a", 5, 7, 1, 40)))
+    assert by_pair(stored.pairs()) == {(10, 20): 1, (10, 30): 1, (10, 40): 1, (20, 40): 1}
+
 
 def test_extending_a_dictionary_never_renumbers(spark, tmp_path):
     for nodes in ([5, 9], [9, 7, 1, None], [9, 7, 1]):
