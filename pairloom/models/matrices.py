@@ -16,7 +16,8 @@ from pairloom.operators.neighbors import VECTOR
 from pairloom.workspace import materialize
 
 EXTRA_DIRECTIONS = 16
-POWER_STEPS = 4
+MAX_STEPS = 30
+MIN_GAIN = 0.02
 
 _SHIFT_SHARE = 1e-3
 
@@ -30,8 +31,8 @@ def multiply(entries: DataFrame, dense: DataFrame, width: int) -> DataFrame:
 def leading_subspace(entries: DataFrame, size: int, rank: int) -> tuple[DataFrame, np.ndarray]:
     """Orthonormal leading singular vectors of a symmetric matrix with rows 1 to ``size``, and their singular values.
 
-    Uses randomized subspace iteration (Halko et al., 2011); only a small Gram matrix leaves the cluster. If ``size``
-    is below ``rank``, the surplus columns are zero.
+    Uses randomized subspace iteration (Halko et al., 2011) until a step captures hardly any more of the matrix; only
+    a small Gram matrix leaves the cluster. If ``size`` is below ``rank``, the surplus columns are zero.
     """
     width = max(1, min(size, rank + EXTRA_DIRECTIONS))
     rows = entries.sparkSession.range(1, size + 1).toDF(ROW)
@@ -40,8 +41,12 @@ def leading_subspace(entries: DataFrame, size: int, rank: int) -> tuple[DataFram
     shifted = entries.union(rows.select(ROW, ROW, F.lit(_SHIFT_SHARE * (heaviest or 1.0))))
     noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda index: uniform(0, ROW, index) - 0.5)
     basis, values = rows.withColumn(VECTOR, noise), np.zeros(width)
-    for _ in range(POWER_STEPS if size else 0):
+    for step in range(MAX_STEPS if size else 0):
+        captured = np.sum(values[:rank] ** 2)
         basis, values = _orthonormalize(materialize(multiply(shifted, basis, width)), width)
+        # The values of the first step are those of the noise, and say nothing about the matrix.
+        if step > 1 and np.sum(values[:rank] ** 2) <= (1 + MIN_GAIN) * captured:
+            break
     padded = F.concat(F.slice(VECTOR, 1, rank), F.array_repeat(F.lit(0.0), max(0, rank - width)))
     return basis.withColumn(VECTOR, padded), np.pad(values[:rank], (0, max(0, rank - width)))
 

@@ -106,10 +106,14 @@ class ClinicalEdgeJob:
 def mine_clinical_graph(tables: Tables, options: EdgeOptions, encoder: Encoder | None = None) -> MinedGraph:
     """The whole mining job, with concept names as descriptions. A concept without a name gets no embedding."""
     counts = roster_counts(tables).checked()
-    if encoder is None:
-        return graph_from_counts(counts, options)
+    embeddings = None if encoder is None else embed_concept_names(tables, counts.nodes, encoder)
+    return graph_from_counts(counts, options, embeddings)
+
+
+def embed_concept_names(tables: Tables, nodes: DataFrame, encoder: Encoder) -> DataFrame:
+    """The name, as ``node_description``, and its embedding for each of ``nodes`` that the vocabulary has."""
     names = tables.read("concept", CONCEPT, "concept_name").toDF(NODE, DESCRIPTION)
-    return graph_from_counts(counts, options, embed_descriptions(names.join(counts.nodes, NODE, "left_semi"), encoder))
+    return embed_descriptions(names.join(nodes, NODE, "left_semi"), encoder)
 
 
 def with_concept_field(edges: DataFrame, tables: Tables, field: str, name: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.analysis.vector_index import approximate_neighbors
-from pairloom.columns import DESCRIPTION, EMBEDDING, NEIGHBOR, NODE
+from pairloom.columns import EMBEDDING, NEIGHBOR, NODE
 from pairloom.functions.encoders import BigramEncoder
 from pairloom.operators.embeddings import embed_descriptions, pool_embeddings
-from pairloom.operators.incidence import node_descriptions
+from pairloom.operators.incidence import node_descriptions, vocabulary
 from pairloom.operators.neighbors import nearest_neighbors
 from pairloom.operators.ranking import PLACE
+from pairloom.plans.clinical import embed_concept_names
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, mentions
+from pairloom.sources.clinical import person_incidence
 from pairloom.sources.tables import Tables
 from pairloom.workspace import materialize
 
@@ -28,13 +30,17 @@ DESCRIPTION_EMBEDDINGS_SQL = sql.statement(
 
 
 def node_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """An embedding of every name in the clinical vocabulary."""
-    names = Tables.in_folder(spark, folder).read("concept", "concept_id", "concept_name").toDF(NODE, DESCRIPTION)
-    return as_concepts(embed_descriptions(names, ENCODER).select(NODE, EMBEDDING))
+    """An embedding of the name of every concept that some person has."""
+    tables = Tables.in_folder(spark, folder)
+    embedded = embed_concept_names(tables, vocabulary(person_incidence(tables)), ENCODER)
+    return as_concepts(embedded.select(NODE, EMBEDDING))
 
 
 NODE_EMBEDDINGS_SQL = sql.statement(
-    "descriptions AS (SELECT concept_id AS node, concept_name AS node_description FROM concept)",
+    sql.FACTS,
+    """descriptions AS (
+        SELECT concept_id AS node, concept_name AS node_description FROM concept
+        WHERE concept_id IN (SELECT node FROM facts))""",
     sql.EMBEDDED,
     "SELECT node AS concept_id, embedding FROM embedded",
 )
