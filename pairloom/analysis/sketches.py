@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.columns import FREQUENCY, NODE, OCCURRENCE, X, Y
@@ -48,7 +48,7 @@ def overlapping_nodes(
 
     A node's sketch is the smallest hashes of its occurrences (Broder, 1997), so the work after sketching depends on
     the vocabulary, not on the data. Two nodes are compared only if they share some of their first few hashes. The
-    estimate is exact while their union fits in a sketch, and otherwise has a deviation below ``0.5 / sqrt(size)``.
+    estimate is exact while both fit in their sketches, and otherwise has a deviation of about ``0.5 / sqrt(size)``.
     """
     held = materialize(deduplicate(incidence).select(NODE, F.xxhash64(OCCURRENCE).alias("hash")))
     position = F.row_number().over(Window.partitionBy(NODE).orderBy("hash"))
@@ -65,8 +65,19 @@ def overlapping_nodes(
         candidates.join(sketches.toDF(X, "fx", "xs"), X, "left")
         .join(sketches.toDF(Y, "fy", "ys"), Y, "left")
         .where(F.least("fx", "fy") >= min_overlap * F.greatest("fx", "fy"))
-        .withColumn("either", F.slice(F.sort_array(F.array_union("xs", "ys")), 1, sketch_size))
     )
-    overlap = F.size(F.array_intersect(F.array_intersect("xs", "ys"), "either")) / F.size("either")
-    estimated = compared.select(X, Y, "fx", "fy", overlap.alias("jaccard_estimate"))
+    estimated = compared.select(X, Y, "fx", "fy", _overlap(sketch_size).alias("jaccard_estimate"))
     return estimated.where(F.col("jaccard_estimate") >= min_overlap)
+
+
+def _overlap(sketch_size: int) -> Column:
+    """The Jaccard overlap of two nodes, from their sketches ``xs`` and ``ys`` and their exact frequencies.
+
+    The sketch that was cut off at the lower hash is a fair sample of its node, and the other sketch shows for every
+    hash in it whether the other node has it too.
+    """
+    fx, fy = F.col("fx"), F.col("fy")
+    x_cut_first = (fx > sketch_size) & ((fy <= sketch_size) | (F.element_at("xs", -1) < F.element_at("ys", -1)))
+    scale = F.when(x_cut_first, fx / F.size("xs")).otherwise(fy / F.size("ys"))
+    fxy = F.least(F.size(F.array_intersect("xs", "ys")) * scale, fx, fy)
+    return 1 / (F.try_divide(fx + fy, fxy) - 1)
