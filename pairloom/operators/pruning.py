@@ -57,7 +57,10 @@ def top_edges(
 def ranked_top_edges(
     counts: Cooccurrence, n: int, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False
 ) -> DataFrame:
-    """``top_edges`` with each edge's rank under every score, as ``<name>_rank``, among all of its node's pairs."""
+    """``top_edges`` with each edge's rank under every score, as ``<name>_rank``, among all of its node's pairs.
+
+    With regular scores, the strangers ahead of an edge are counted from their frequencies instead of being scored.
+    """
     names = score_names(scores)
     ranks = [f"{name}_rank" for name in names]
     counts = counts.fully_listed()
@@ -81,19 +84,24 @@ def _key(scaled: Column) -> Column:
 
 
 def _frequencies_to_match(score: Score) -> Column:
-    """The least frequencies at which a stranger of ``x`` ties with this edge, and beats it, each found bit by bit."""
+    """The least frequencies at which a stranger of ``x`` ties with this edge, and beats it.
+
+    A stranger's score never falls as its frequency grows, so each is found by bisection: the highest frequency that
+    is still too low is built up bit by bit, from the top bit down.
+    """
     most = (F.col(COHORT) - F.col("fx")).cast("double")
     bits = F.sequence(F.floor(F.log2(most + 1)), F.lit(0))
 
-    def least_reaching(key: Column) -> Column:
-        def extend(too_low: Column, bit: Column) -> Column:
-            def verdict(trial: Column) -> Column:
-                scaled = log_scaled(score.of("fx", trial, F.lit(0), COHORT), F.col(log_max_name(score)))
-                return F.when(_key(scaled) >= key, too_low).otherwise(trial)
+    def stranger_key(frequency: Column) -> Column:
+        return _key(log_scaled(score.of("fx", frequency, F.lit(0), COHORT), F.col(log_max_name(score))))
 
-            return F.transform(F.array(F.least(too_low + F.pow(F.lit(2.0), bit), most)), verdict)[0]
+    def least_reaching(key: Column) -> Column:
+        def try_bit(too_low: Column, bit: Column) -> Column:
+            trial = F.least(too_low + F.pow(F.lit(2.0), bit), most)
+            # Passing the trial through an array computes it once, however often the formula names it.
+            return F.when(F.transform(F.array(trial), stranger_key)[0] >= key, too_low).otherwise(trial)
 
-        return F.aggregate(bits, F.lit(0.0), extend) + 1
+        return F.aggregate(bits, F.lit(0.0), try_bit) + 1
 
-    key = _key(F.col(score.name))
-    return F.transform(F.array(key, key + 1), least_reaching)
+    own_key = _key(F.col(score.name))
+    return F.transform(F.array(own_key, own_key + 1), least_reaching)

@@ -71,7 +71,7 @@ class ClinicalEdgeJob:
         export_dictionary(build_dictionary(self._counts.nodes, NODE), str(self._dictionary_path))
 
     def save_edges(self) -> None:
-        """Second step: save the edges under the numbers read back from the export, so that the two always match."""
+        """Second step: score all pairs, and save them under the exported numbers."""
         self._save(self._score(self._counts))
 
     def dictionary(self) -> DataFrame:
@@ -89,6 +89,7 @@ class ClinicalEdgeJob:
         return scored_edges(counts.all_pairs(), self.scores)
 
     def _save(self, edges: DataFrame) -> None:
+        """The numbers are read back from the export, so that the two outputs always match."""
         save_table(encode(edges, self.dictionary(), X, Y), self.edge_table, f"{self.folder}/edges")
 
     @cached_property

@@ -1,6 +1,7 @@
 """The score formulas, and how scores are scaled."""
 
 import math
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -10,6 +11,7 @@ from pairloom import DEFAULT_SCORES, JLH, NGD, CohortTooSmallError, Score, score
 from pairloom.functions.scores import JLH_LITERAL, MUTUAL_INFORMATION_LITERAL, excess_over_chance, score_names
 from pairloom.functions.statistics import chi_squared_tail
 from pairloom.operators.scoring import add_scores, scale_scores
+from pairloom.queries.terms import JACCARD, POINTWISE_INFORMATION
 from pairloom.workspace import small_table
 from tests.frames import by_pair, incidence_of
 
@@ -37,6 +39,22 @@ def test_raw_scores_match_worked_examples(spark):
     assert {row[:4]: row[4:] for row in scored} == expected
 
 
+@pytest.mark.parametrize("score", [*DEFAULT_SCORES, JACCARD, POINTWISE_INFORMATION], ids=lambda score: score.name)
+def test_scores_marked_regular_keep_that_promise(spark, score):
+    cohort = 24
+    possible = [
+        (fx, fy, fxy, cohort)
+        for fx, fy in product(range(1, cohort + 1), repeat=2)
+        for fxy in range(max(0, fx + fy - cohort), min(fx, fy) + 1)
+    ]
+    scored = add_scores(small_table(spark, possible, COUNT_SCHEMA), [score]).orderBy("fy").toPandas()
+    for (_, fxy), values in scored.groupby(["fx", "fxy"])[score.raw_name]:
+        rises, falls = values.diff() > 1e-12, values.diff() < -1e-12
+        assert not (falls & (rises.cummax() | (fxy == 0))).any()
+    apart = scored[scored.fxy == 0].pivot(index="fx", columns="fy", values=score.raw_name).to_numpy()
+    assert apart == pytest.approx(abs(apart.T), nan_ok=True)
+
+
 def test_counts_whose_products_overflow_a_bigint(spark):
     counts = small_table(spark, [(5 * 10**11, 4 * 10**11, 4 * 10**11, 10**12)], COUNT_SCHEMA)
     assert add_scores(counts).first()[4:] == pytest.approx((6.666667e11, 0.609987, 0.804163, 1), rel=1e-6)
