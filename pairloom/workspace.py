@@ -3,19 +3,21 @@
 A result that is read more than once is written as Parquet under ``spark.checkpoint.dir``. That cuts its lineage,
 survives the loss of any executor, and tells the planner its true size. Joins with such tables therefore need
 no hints: Spark broadcasts one only if it is under ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles
-it, splitting skewed partitions.
+it. Results that must outlive the application go to the output folder instead.
 """
 
+import logging
 import math
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,26 +25,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pairloom.sources.files import OwnFolder
+from pairloom.sources.files import OwnFolder, SharedPath
 
+OUTPUT_SETTING = "spark.pairloom.output.dir"
 MIN_TASKS = 2
 MAX_TASKS = 100_000
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_stored: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
+
+def _in_warehouse(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairloom-"))
-    return context.getCheckpointDir()
+    """The folder that all executors can reach: the checkpoint folder or, if none is set, one in the warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or _in_warehouse(spark, "pairloom-scratch")
+
+
+def output_path(spark: SparkSession, label: str) -> str:
+    """An unused, lasting path ``<output folder>/<label>/<UTC time>-<suffix>``, which is also logged.
+
+    The output folder is the setting ``spark.pairloom.output.dir``, by default ``pairloom-output`` in the warehouse.
+    """
+    path = f"{_outputs(spark, label)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    logging.getLogger(__package__).info("saving %s to %s", label, path)
+    return path
+
+
+def latest_output(spark: SparkSession, label: str) -> str:
+    """Where this or an earlier application last saved ``label``."""
+    runs = _outputs(spark, label)
+    names = [name for name in runs.children() if name[0].isdigit()]
+    if not names:
+        raise FileNotFoundError(f"nothing has been saved under {runs}")
+    return str(runs / names[-1])
+
+
+def _outputs(spark: SparkSession, label: str) -> SharedPath:
+    return SharedPath(spark, spark.conf.get(OUTPUT_SETTING, None) or _in_warehouse(spark, "pairloom-output")) / label
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -55,9 +80,13 @@ def _run_folder(spark: SparkSession) -> str:
         return _run_folders[shared]
 
 
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, _scope.get() or _run_folder(spark), label)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, removed when the application or the enclosing scope ends."""
-    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return str(_scratch_folder(spark, label))
 
 
 @contextmanager
@@ -80,7 +109,27 @@ def write_and_read(frame: DataFrame, path: str) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it as a stored table."""
-    return write_and_read(frame, scratch_path(frame.sparkSession, "table"))
+    return _store(frame, _scratch_folder(frame.sparkSession, "table"))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and remove the intermediate tables that it wrote on the way."""
+    folder = _scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _store(step(), folder)
+
+
+def _store(frame: DataFrame, folder: OwnFolder) -> DataFrame:
+    table = write_and_read(frame, str(folder))
+    _stored[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned and that nothing reads any more; ignore other frames."""
+    for table in tables:
+        if folder := _stored.pop(table, None):
+            folder.remove()
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -109,3 +158,7 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
     """
     needed = work / per_task
     return min(MAX_TASKS, math.ceil(max(MIN_TASKS, needed, min(spark.sparkContext.defaultParallelism, 100 * needed))))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -61,7 +61,14 @@ def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(
     assert not file.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster)
+def test_a_released_table_leaves_the_disk_but_a_given_one_stays(spark, tmp_path):
+    stored, given = workspace.materialize(spark.range(5)), workspace.write_and_read(spark.range(5), f"{tmp_path}/given")
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (stored, given)]
+    workspace.release(stored, given)
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"}, sparkContext=context)
+    assert workspace.shared_folder(cluster) == "hdfs:///warehouse/pairloom-scratch"
