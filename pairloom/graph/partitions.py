@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import NODE, X, Y
+from pairloom.operators.lookup import lookup
 from pairloom.workspace import materialize
 
 PART = "part"
@@ -14,16 +15,15 @@ PART = "part"
 def coarsen(links: DataFrame, parts: DataFrame) -> DataFrame:
     """The links with each end replaced by its part."""
     for end in (X, Y):
-        placed = links.join(parts.select(F.col(NODE).alias(end), PART), end, "left")
-        links = placed.withColumn(end, F.col(PART)).drop(PART)
-    return links
+        links = lookup(links, parts.select(NODE, PART).toDF(end, f"{end}_part"), end, "left", spread_by=(X, Y))
+    return links.withColumns({end: F.col(f"{end}_part") for end in (X, Y)}).drop(f"{X}_part", f"{Y}_part")
 
 
 def compose(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """Each node's final part, where each level groups the parts of the one before. Unlisted parts stay as they are."""
     parts = nodes.select(NODE, F.col(NODE).alias(PART))
     for level in levels:
-        parts = parts.join(level.select(NODE, PART).toDF(PART, "merged"), PART, "left")
+        parts = lookup(parts, level.select(NODE, PART).toDF(PART, "merged"), PART, "left")
         parts = parts.select(NODE, F.coalesce("merged", PART).alias(PART))
     return materialize(parts)
 
@@ -31,4 +31,4 @@ def compose(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
 def describe_parts(parts: DataFrame, name: str) -> DataFrame:
     """Each node with its part's smallest id as ``<name>_id``, and its number of nodes as ``<name>_size``."""
     summary = parts.groupBy(PART).agg(F.min(NODE).alias(f"{name}_id"), F.count("*").alias(f"{name}_size"))
-    return parts.join(materialize(summary), PART, "left").drop(PART)
+    return lookup(parts, materialize(summary), PART, "left").drop(PART)
