@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.operators.cooccurrence import count_cooccurrence
 from pairloom.operators.incidence import deduplicate, vocabulary
+from pairloom.operators.lookup import lookup
 from pairloom.workspace import materialize, materialize_all
 
 _STEPS_PER_WRITE = 4
@@ -13,7 +14,7 @@ _STEPS_PER_WRITE = 4
 
 def map_to_successors(incidence: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each node that is the source of links by all their targets, one step only. Other nodes stay."""
-    mapped = incidence.join(links, F.col(NODE) == F.col("source"), "left")
+    mapped = lookup(incidence, links.withColumnRenamed("source", NODE), NODE, "left")
     return mapped.select(F.coalesce("target", NODE).alias(NODE), OCCURRENCE)
 
 
@@ -33,6 +34,19 @@ def lineages(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return known
 
 
+def with_ancestors(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct ``nodes`` and everything that they reach over links, each once. Cycles are fine."""
+    known = frontier = materialize(nodes.select(NODE))
+    while not frontier.isEmpty():
+        further = frontier
+        for _ in range(_STEPS_PER_WRITE):
+            step = further.join(links.toDF(NODE, "parent"), NODE, "left")
+            further = step.select(F.explode(F.array(NODE, "parent")).alias(NODE)).dropna().distinct()
+        frontier = materialize(further.join(known, NODE, "left_anti"))
+        known = known.union(frontier)
+    return known
+
+
 def rollup_pair_counts(incidence: DataFrame, links: DataFrame) -> DataFrame:
     """Pair counts after giving each occurrence all ancestors of its nodes, without a node paired with its ancestor.
 
@@ -40,6 +54,6 @@ def rollup_pair_counts(incidence: DataFrame, links: DataFrame) -> DataFrame:
     """
     held, links = materialize_all(deduplicate(incidence), links)
     lineage = lineages(vocabulary(held).union(links.select("target")).distinct(), links)
-    counts = count_cooccurrence(held.join(lineage, NODE).select(F.col("ancestor").alias(NODE), OCCURRENCE))
+    counts = count_cooccurrence(lookup(held, lineage, NODE).select(F.col("ancestor").alias(NODE), OCCURRENCE))
     related = lineage.select(F.least(NODE, "ancestor").alias(X), F.greatest(NODE, "ancestor").alias(Y))
     return counts.observed().join(related, [X, Y], "left_anti")

@@ -9,6 +9,7 @@ from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import Score
 from pairloom.operators.cooccurrence import Cooccurrence
 from pairloom.operators.incidence import deduplicate
+from pairloom.operators.lookup import lookup
 from pairloom.operators.pruning import contending_counts
 from pairloom.operators.ranking import PLACE, keep_top_n, top_per_group
 from pairloom.operators.scoring import add_scores
@@ -47,7 +48,7 @@ def suggest_nodes(incidence: DataFrame, edges: DataFrame, weight: str, n: int) -
     ``score`` sums those edges' ``weight``, and ``supporters`` counts them.
     """
     held, edges = materialize_all(deduplicate(incidence), edges.select(F.col(X).alias(NODE), Y, weight))
-    votes = held.join(edges, NODE).select(OCCURRENCE, F.col(Y).alias(NODE), weight, F.lit(False).alias("held"))
+    votes = lookup(held, edges, NODE).select(OCCURRENCE, F.col(Y).alias(NODE), weight, F.lit(False).alias("held"))
     candidates = (
         votes.unionByName(held.withColumn("held", F.lit(True)), allowMissingColumns=True)
         .groupBy(OCCURRENCE, NODE)

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairloom.operators.lookup import lookup
 from pairloom.sources.clinical import (
     CONCEPT,
     FACT_TABLES,
@@ -59,8 +60,10 @@ def _with_verdict(rows: DataFrame, table: FactTable, roster: DataFrame, concepts
         .when(F.col("_retired").isNotNull(), "retired")
         .otherwise("ok")
     )
-    looked_up = rows.join(roster, person == F.col("_listed"), "left")
-    looked_up = looked_up.join(concepts, concept == F.col("_concept"), "left")
+    looked_up = rows
+    for key, known in ((PERSON, roster), (table.concept_column, concepts)):
+        entries = known.withColumn(key, known[0])
+        looked_up = lookup(looked_up, entries, key, "left", spread_by=[table.column(RECORD)], count_in=rows)
     return looked_up.select(*rows.columns, verdict.alias(VERDICT))
 
 

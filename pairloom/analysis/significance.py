@@ -10,6 +10,7 @@ from pairloom.columns import FREQUENCY, NODE, X, Y
 from pairloom.functions.scores import CHI_SQUARED, excess_over_chance
 from pairloom.functions.statistics import chi_squared_tail
 from pairloom.operators.cooccurrence import Cooccurrence
+from pairloom.operators.lookup import lookup
 from pairloom.operators.ordering import running_min, running_sum
 from pairloom.operators.scoring import add_scores
 from pairloom.workspace import materialize
@@ -30,9 +31,9 @@ def significant_pairs(counts: Cooccurrence, rate: float) -> DataFrame:
     tests = math.comb(counts.node_count, 2)
     passing = materialize(_q_values(profiles, tests).where(F.col("q_value") <= rate))
 
-    avoiding = profiles.where(F.col("fxy") == 0).join(passing, _STATISTIC, "left_semi")
+    avoiding = lookup(profiles.where(F.col("fxy") == 0), passing, _STATISTIC, "left_semi")
     pairs = counts.complete(counts.listed.unionByName(_strangers_at(counts, avoiding.select("fx", "fy"))))
-    tested = add_scores(pairs, [CHI_SQUARED]).join(passing, _STATISTIC)
+    tested = lookup(add_scores(pairs, [CHI_SQUARED]), passing, _STATISTIC)
     return tested.select(X, Y, _STATISTIC, (excess_over_chance() > 0).alias("attracts"), "p_value", "q_value")
 
 
@@ -51,7 +52,8 @@ def _q_values(profiles: DataFrame, tests: int) -> DataFrame:
 def _strangers_at(counts: Cooccurrence, frequencies: DataFrame) -> DataFrame:
     """The pairs that never meet and have one of the given frequency pairs ``fx <= fy``."""
     nodes = counts.nodes.select(NODE, FREQUENCY)
-    pairs = frequencies.join(nodes.toDF("commoner", "fy"), "fy").join(nodes.toDF("rarer", "fx"), "fx")
+    commoner = materialize(lookup(nodes.toDF("commoner", "fy"), frequencies, "fy"))
+    pairs = lookup(nodes.toDF("rarer", "fx"), commoner, "fx")
     once = pairs.where((F.col("fx") < F.col("fy")) | (F.col("rarer") < F.col("commoner")))
     ordered = once.select(F.least("rarer", "commoner").alias(X), F.greatest("rarer", "commoner").alias(Y))
     return ordered.join(counts.listed, [X, Y], "left_anti").withColumn("fxy", F.lit(0))

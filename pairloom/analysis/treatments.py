@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import JLH, excess_over_chance
-from pairloom.operators.baskets import pack
-from pairloom.operators.cooccurrence import both_directions, count_cooccurrence
+from pairloom.operators.baskets import Baskets, pack
+from pairloom.operators.lookup import lookup
 from pairloom.operators.ranking import top_per_group
 from pairloom.operators.scoring import add_scores
 from pairloom.sources.clinical import (
@@ -34,19 +34,9 @@ def typical_treatments(tables: Tables, n: int) -> DataFrame:
     """
     roles = {table.name: F.when(F.col(SOURCE_TABLE) == table.name, F.col(NODE)) for table in FACT_TABLES}
     records = pack(person_incidence(tables, SOURCE_TABLE), [OCCURRENCE], NODE, roles).stored()
-    persons = records.groups().count()
-    patients = dict(zip(roles, materialize_all(*(records.members(NODE, role).groupBy(NODE).count() for role in roles))))
 
     def counts(kind: str) -> DataFrame:
-        role = KINDS[kind].name
-        return (
-            records.pairs_between(role, CONDITIONS.name)
-            .groupBy("x", "y")
-            .agg(F.count("*").alias("fxy"))
-            .join(patients[role].toDF("x", "fx"), "x", "left")
-            .join(patients[CONDITIONS.name].toDF("y", "fy"), "y", "left")
-            .withColumns({"kind": F.lit(kind), COHORT: F.lit(persons)})
-        )
+        return _counts_between(records, KINDS[kind].name, CONDITIONS.name).withColumn("kind", F.lit(kind))
 
     raised = counts("drug").union(counts("procedure")).where((F.col("x") != F.col("y")) & (excess_over_chance() > 0))
     scored = raised.select("y", "kind", "x", "fxy", JLH.of().alias(JLH.raw_name))
@@ -57,12 +47,19 @@ def typical_treatments(tables: Tables, n: int) -> DataFrame:
 def drug_condition_pairs(tables: Tables) -> DataFrame:
     """The counts and raw scores of each drug ``x`` and condition ``y`` that meet, by their domain in the vocabulary.
 
-    ``label`` says whether a curated link states that the drug may treat the condition.
+    ``label`` says whether a curated link states that the drug may treat the condition. No other pair is formed.
     """
-    concepts = tables.read("concept", CONCEPT, "domain_id")
-    pairs = both_directions(count_cooccurrence(person_incidence(tables)).observed())
-    for end, table in ((X, DRUGS), (Y, CONDITIONS)):
-        in_domain = concepts.where(F.col("domain_id") == table.domain).select(F.col(CONCEPT).alias(end))
-        pairs = pairs.join(in_domain, end, "left_semi")
+    domains = tables.read("concept", CONCEPT, "domain_id").withColumnRenamed(CONCEPT, NODE)
+    roles = {table.name: F.when(F.col("domain_id") == table.domain, F.col(NODE)) for table in (DRUGS, CONDITIONS)}
+    records = pack(lookup(person_incidence(tables), domains, NODE, "left"), [OCCURRENCE], NODE, roles).stored()
+    pairs = _counts_between(records, DRUGS.name, CONDITIONS.name).withColumnsRenamed({"x": X, "y": Y})
     curated = concept_links(tables, "May treat").toDF(X, Y).withColumn("label", F.lit(True))
     return add_scores(pairs.join(curated, [X, Y], "left").fillna({"label": False}))
+
+
+def _counts_between(records: Baskets, left: str, right: str) -> DataFrame:
+    """The four counts of each ``x`` of the ``left`` list and ``y`` of the ``right`` one that share a record."""
+    xs, ys = materialize_all(*(records.members(NODE, role).groupBy(NODE).count() for role in (left, right)))
+    pairs = records.pairs_between(left, right).groupBy("x", "y").agg(F.count("*").alias("fxy"))
+    counted = pairs.join(xs.toDF("x", "fx"), "x", "left").join(ys.toDF("y", "fy"), "y", "left")
+    return counted.select("x", "y", "fx", "fy", "fxy", F.lit(records.groups().count()).cast("long").alias(COHORT))

@@ -11,8 +11,9 @@ from pairloom.functions.hashing import every_bucket
 from pairloom.functions.scores import Score
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions, count_cooccurrence
 from pairloom.operators.incidence import deduplicate, from_facts
+from pairloom.operators.lookup import lookup
 from pairloom.operators.ranking import PLACE, top_per_group, top_under_each
-from pairloom.workspace import materialize
+from pairloom.workspace import materialize, materialize_all
 
 FOLD = "fold"
 
@@ -20,11 +21,15 @@ FOLD = "fold"
 def evidence(edges: DataFrame, incidence: DataFrame, n: int) -> DataFrame:
     """For each edge whose nodes meet, the first ``n`` occurrences by id that hold both, to be read by a person.
 
-    An occurrence's nodes are looked up along their edges rather than paired, so give pruned edges.
+    An occurrence's nodes are looked up along their edges rather than paired, so give pruned edges. Each edge is
+    followed from its rarer end, so the rows of a very common node are hardly ever multiplied.
     """
     held = materialize(deduplicate(incidence))
-    expected = held.toDF(X, OCCURRENCE).join(edges.select(X, Y), X)
-    found = expected.join(held.toDF(Y, OCCURRENCE), [Y, OCCURRENCE], "left_semi")
+    edges, frequencies = materialize_all(edges.select(X, Y), held.groupBy(NODE).count())
+    counted = lookup(lookup(edges, frequencies.toDF(X, "fx"), X), frequencies.toDF(Y, "fy"), Y, count_in=edges)
+    ends = F.when(F.col("fx") <= F.col("fy"), F.array(X, Y)).otherwise(F.array(Y, X))
+    routes = materialize(counted.select(X, Y, ends[0].alias(NODE), ends[1].alias("other")))
+    found = lookup(held, routes, NODE).join(held.toDF("other", OCCURRENCE), ["other", OCCURRENCE], "left_semi")
     return top_per_group(found.select(X, Y, OCCURRENCE), [X, Y], None, [OCCURRENCE], n)
 
 

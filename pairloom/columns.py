@@ -15,3 +15,8 @@ COHORT = "cohort_size"
 X = "x_node_id"
 Y = "y_node_id"
 COUNTS = ("fx", "fy", "fxy", COHORT)
+
+
+def quoted(name: str) -> str:
+    """``name`` as a column reference, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"

@@ -14,6 +14,7 @@ from pairloom.columns import NEIGHBOR, NODE, X, Y
 from pairloom.functions.hashing import uniform
 from pairloom.graph.messages import WEIGHT, Graph, from_self, receiver
 from pairloom.graph.partitions import PART, coarsen, compose, describe_parts
+from pairloom.operators.lookup import lookup
 from pairloom.workspace import materialize
 
 SWEEPS_PER_LEVEL = 3
@@ -42,7 +43,7 @@ def communities(graph: Graph, tolerance: float = 0.01) -> DataFrame:
 def _with_strengths(graph: Graph) -> Graph:
     """The graph with the receiving node's strength on every arc, as ``own_strength``."""
     strengths = graph.nodes.select(NODE, "strength").toDF(NEIGHBOR, "own_strength")
-    return replace(graph, arcs=materialize(graph.arcs.join(strengths, NEIGHBOR, "left")))
+    return replace(graph, arcs=materialize(lookup(graph.arcs, strengths, NEIGHBOR, "left")))
 
 
 def _gain_left(graph: Graph, total: float) -> float:
@@ -54,7 +55,7 @@ def _gain_left(graph: Graph, total: float) -> float:
 def _sweep(graph: Graph, parts: DataFrame, total: float, to_heavier: bool, seed: int) -> DataFrame:
     masses = materialize(parts.groupBy(PART).agg(F.sum("strength").alias("mass")))
     offers = (
-        graph.send(parts.join(masses, PART, "left"))
+        graph.send(lookup(parts, masses, PART, "left"))
         .groupBy(receiver(), "own_strength", PART, "mass")
         .agg(F.sum(F.when(from_self(), 0).otherwise(F.col(WEIGHT))).alias("pull"), F.max(from_self()).alias("home"))
     )

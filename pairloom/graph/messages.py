@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pairloom.columns import NEIGHBOR, NODE, X, Y
 from pairloom.operators.skew import BLOCKS, LargeGroups
-from pairloom.workspace import materialize
+from pairloom.workspace import LoopState, materialize
 
 WEIGHT = "weight"
 CHANGED = "changed"
@@ -62,9 +62,10 @@ def receiver() -> Column:
 
 def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps_per_write: int = 1) -> DataFrame:
     """Repeat ``step`` until it marks no row as ``changed``, storing the state every few steps to cut its lineage."""
+    stored = LoopState()
     while True:
         for _ in range(steps_per_write):
             state = step(state)
-        state = materialize(state)
+        state = stored.replace(state)
         if state.where(CHANGED).isEmpty():
             return state.drop(CHANGED)

@@ -10,6 +10,7 @@ from pairloom.functions.statistics import pairs_among
 from pairloom.graph.messages import Graph, from_self
 from pairloom.operators.baskets import pack
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions
+from pairloom.operators.lookup import lookup
 from pairloom.operators.ranking import top_per_group
 from pairloom.workspace import materialize
 
@@ -22,15 +23,12 @@ def _list_triangles(graph: Graph) -> DataFrame:
     """
     degrees = graph.nodes.select(NODE, "degree")
     ours, theirs = F.col("degree"), F.col("their_degree")
-    upward = (
-        graph.send(degrees)
-        .join(degrees.toDF(NEIGHBOR, "their_degree"), NEIGHBOR, "left")
-        .where((ours < theirs) | ((ours == theirs) & (F.col(NODE) < F.col(NEIGHBOR))))
-    )
+    arcs = lookup(graph.send(degrees), degrees.toDF(NEIGHBOR, "their_degree"), NEIGHBOR, count_in=graph.arcs)
+    upward = arcs.where((ours < theirs) | ((ours == theirs) & (F.col(NODE) < F.col(NEIGHBOR))))
     above = materialize(upward.groupBy(NODE).agg(F.collect_list(NEIGHBOR).alias("ours")))
+    steps = above.withColumn(NEIGHBOR, F.explode("ours"))
     return (
-        above.withColumn(NEIGHBOR, F.explode("ours"))
-        .join(above.toDF(NEIGHBOR, "theirs"), NEIGHBOR, "left")
+        lookup(steps, above.toDF(NEIGHBOR, "theirs"), NEIGHBOR, spread_by=[NODE])
         .withColumn("third", F.explode(F.array_intersect("ours", "theirs")))
         .select(F.sort_array(F.array(NODE, NEIGHBOR, "third")).alias("corners"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pairloom.columns import NODE
 from pairloom.graph.messages import WEIGHT, Graph, own, receiver
-from pairloom.workspace import materialize
+from pairloom.workspace import LoopState
 
 SEED = "seed_id"
 
@@ -47,10 +47,11 @@ def _visit_shares(graph: Graph, start: DataFrame, walk: list[str], damping: floa
         own("strength").alias("strength"),
     ]
     state = start.withColumns({"share": F.col("restart"), "previous": F.col("restart"), "step": F.lit(0)})
+    stored = LoopState()
     for step in range(1, len(paces) + 1):
         state = graph.send(state).groupBy(*walk, receiver()).agg(*update)
         if step % _STEPS_PER_WRITE == 0 or step == len(paces):
-            state = materialize(state)
+            state = stored.replace(state)
     return state.select(*walk, NODE, F.greatest("share", F.lit(0.0)).alias("share"))
 
 

@@ -14,9 +14,10 @@ PART = "part"
 
 def coarsen(links: DataFrame, parts: DataFrame) -> DataFrame:
     """The links with each end replaced by its part."""
+    placed = links
     for end in (X, Y):
-        links = lookup(links, parts.select(NODE, PART).toDF(end, f"{end}_part"), end, "left", spread_by=(X, Y))
-    return links.withColumns({end: F.col(f"{end}_part") for end in (X, Y)}).drop(f"{X}_part", f"{Y}_part")
+        placed = lookup(placed, parts.select(NODE, PART).toDF(end, f"{end}_part"), end, "left", count_in=links)
+    return placed.withColumns({end: F.col(f"{end}_part") for end in (X, Y)}).drop(f"{X}_part", f"{Y}_part")
 
 
 def compose(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:

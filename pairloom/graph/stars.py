@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairloom.columns import NODE, X, Y
 from pairloom.graph.partitions import PART
 from pairloom.operators.lookup import lookup
-from pairloom.workspace import materialize, release, task_count
+from pairloom.workspace import LoopState, task_count
 
 _ARCS_PER_TASK = 2_000_000
 _LEAST = "least"
@@ -21,14 +21,13 @@ _MOVED = "moved"
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked node, but for the smallest of its component, with that smallest node as ``part``."""
     downhill = links.where(F.col(X) != F.col(Y)).select(F.greatest(X, Y).alias(NODE), F.least(X, Y).alias(PART))
-    arcs = materialize(downhill.distinct())
+    stored = LoopState()
+    arcs = stored.replace(downhill.distinct())
     tasks = task_count(links.sparkSession, arcs.count(), _ARCS_PER_TASK)
     steps_at_rest = 0
     while True:
         for step in (_link_targets, _skip_ahead):
-            moved = materialize(step(arcs).groupBy(NODE, PART).agg(F.max(_MOVED).alias(_MOVED)).coalesce(tasks))
-            release(arcs)
-            arcs = moved
+            arcs = stored.replace(step(arcs).groupBy(NODE, PART).agg(F.max(_MOVED).alias(_MOVED)).coalesce(tasks))
             steps_at_rest = steps_at_rest + 1 if arcs.where(_MOVED).isEmpty() else 0
             if steps_at_rest == 2:
                 return arcs.drop(_MOVED)

@@ -16,7 +16,7 @@ from pairloom.functions.scaling import rank_key
 from pairloom.models.matrices import multiply
 from pairloom.operators.dictionary import decode
 from pairloom.operators.neighbors import VECTOR
-from pairloom.workspace import materialize, small_table
+from pairloom.workspace import LoopState, materialize, small_table
 
 CLUSTER = "cluster_id"
 
@@ -24,7 +24,8 @@ CLUSTER = "cluster_id"
 def cluster_profiles(profiles: Profiles, k: int, restless_share: float = 0.03) -> DataFrame:
     """Each node that has ``partners``, with its ``cluster_id`` and its ``distance`` to that cluster's mean.
 
-    Stops once at most ``restless_share`` of the nodes are nearer to another cluster's mean. The split is repeatable.
+    Stops once at most ``restless_share`` of the nodes are nearer to another cluster's mean. The split is repeatable,
+    and uses all ``k`` clusters if there are that many different profiles.
     """
     totals = [F.count("*").alias("partners"), F.sqrt(F.sum(F.col(VALUE) ** 2)).alias("length")]
     rows = materialize(profiles.entries.groupBy(ROW).agg(*totals))
@@ -34,15 +35,28 @@ def cluster_profiles(profiles: Profiles, k: int, restless_share: float = 0.03) -
     seeds = _seeds(unit, k)
     members = small_table(unit.sparkSession, list(zip(seeds, range(k))), f"{ROW} bigint, {CLUSTER} int")
     sizes = dict.fromkeys(range(len(seeds)), 1)
+    stored, stored_means = LoopState(), LoopState()
     while True:
-        measured = materialize(_measure(unit, rows, members, sizes, k))
+        means = stored_means.replace(_means(unit, members, sizes, k))
+        measured = stored.replace(_measure(unit, rows, members, means, sizes, k))
         restless = F.count_if(~F.col("nearest").eqNullSafe(F.col(CLUSTER)))
         tally = measured.groupBy("nearest").agg(F.count("*").alias("size"), restless.alias("restless")).collect()
-        nodes = sum(row.size for row in tally)
+        nodes, wanted = sum(row.size for row in tally), {row.nearest: row.size for row in tally}
         if sum(sizes.values()) == nodes and sum(row.restless for row in tally) <= restless_share * nodes:
             result = measured.select(F.col(ROW).alias(NODE), "partners", CLUSTER, "distance")
             return decode(result, profiles.dictionary, NODE)
-        members, sizes = measured.select(ROW, F.col("nearest").alias(CLUSTER)), {row.nearest: row.size for row in tally}
+        members, sizes = _refill(measured, wanted, len(seeds))
+
+
+def _refill(measured: DataFrame, sizes: dict[int, int], k: int) -> tuple[DataFrame, dict[int, int]]:
+    """Put each row in its nearest cluster, but give each empty cluster one of the rows farthest from any mean."""
+    empty, cluster = [index for index in range(k) if index not in sizes], F.col("nearest")
+    farthest = measured.orderBy(rank_key(F.col("nearest_squared")).desc(), ROW).take(k) if empty else []
+    for row in farthest:
+        if empty and sizes[row.nearest] > 1:
+            sizes = sizes | {row.nearest: sizes[row.nearest] - 1, empty[0]: 1}
+            cluster = F.when(F.col(ROW) == row[ROW], empty.pop(0)).otherwise(cluster)
+    return measured.select(ROW, cluster.alias(CLUSTER)), sizes
 
 
 def _seeds(unit: DataFrame, k: int) -> list[int]:
@@ -52,12 +66,18 @@ def _seeds(unit: DataFrame, k: int) -> list[int]:
     return [row[ROW] for row in distinct.orderBy(uniform(0, "print"), ROW).take(k)]
 
 
-def _measure(unit: DataFrame, rows: DataFrame, members: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
-    """Each row's ``distance`` to the mean of its cluster, and the cluster with the ``nearest`` mean."""
+def _means(unit: DataFrame, members: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
+    """For each column of the profiles, its entry in the mean of every cluster."""
     clusters = F.sequence(F.lit(0), F.lit(k - 1))
     shares = constant(np.array([1 / sizes.get(cluster, np.inf) for cluster in range(k)]))
     belonging = F.transform(clusters, lambda cluster: F.when(cluster == F.col(CLUSTER), shares[cluster]).otherwise(0.0))
-    means = materialize(multiply(unit.toDF(COLUMN, ROW, VALUE), members.withColumn(VECTOR, belonging), k))
+    return multiply(unit.toDF(COLUMN, ROW, VALUE), members.withColumn(VECTOR, belonging), k)
+
+
+def _measure(
+    unit: DataFrame, rows: DataFrame, members: DataFrame, means: DataFrame, sizes: dict[int, int], k: int
+) -> DataFrame:
+    """Each row's ``distance`` to the mean of its cluster, and the cluster with the ``nearest`` mean."""
     squares = dict(means.select(F.posexplode(VECTOR)).groupBy("pos").agg(F.sum(F.col("col") ** 2)).collect())
 
     # Two unit vectors are at most 2 apart, so an empty cluster at a squared distance of 5 attracts none.
@@ -72,4 +92,5 @@ def _measure(unit: DataFrame, rows: DataFrame, members: DataFrame, sizes: dict[i
         CLUSTER,
         F.sqrt(F.greatest(F.col("squared")[F.col(CLUSTER)], F.lit(0.0))).alias("distance"),
         (F.array_position(keys, F.array_min(keys)) - 1).cast("int").alias("nearest"),
+        F.array_min("squared").alias("nearest_squared"),
     )

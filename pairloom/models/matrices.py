@@ -3,6 +3,8 @@
 A sparse matrix is a table of ``row``, ``column`` and ``value``; a narrow dense one has ``row`` and ``vector``.
 """
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +14,32 @@ from pairloom.columns import EMBEDDING, NODE
 from pairloom.functions.arrays import constant, dot, weighted_sum
 from pairloom.functions.hashing import uniform
 from pairloom.operators.dictionary import decode
+from pairloom.operators.lookup import lookup
 from pairloom.operators.neighbors import VECTOR
-from pairloom.workspace import materialize
+from pairloom.workspace import LoopState
 
 EXTRA_DIRECTIONS = 16
-MAX_STEPS = 30
-MIN_GAIN = 0.02
 
 _SHIFT_SHARE = 1e-3
 
 
 def multiply(entries: DataFrame, dense: DataFrame, width: int) -> DataFrame:
     """The product of a sparse matrix and a dense one with ``width`` columns. Rows without entries are left out."""
-    terms = entries.join(dense.select(F.col(ROW).alias(COLUMN), VECTOR), COLUMN)
+    terms = lookup(entries, dense.select(F.col(ROW).alias(COLUMN), VECTOR), COLUMN, spread_by=[ROW])
     return terms.groupBy(ROW).agg(weighted_sum(VECTOR, VALUE, width).alias(VECTOR))
 
 
-def leading_subspace(entries: DataFrame, size: int, rank: int) -> tuple[DataFrame, np.ndarray]:
+def leading_subspace(
+    entries: DataFrame, size: int, rank: int, tolerance: float = 0.02
+) -> tuple[DataFrame, np.ndarray]:
     """Orthonormal leading singular vectors of a symmetric matrix with rows 1 to ``size``, and their singular values.
 
-    Uses randomized subspace iteration (Halko et al., 2011) until a step captures hardly any more of the matrix; only
-    a small Gram matrix leaves the cluster. If ``size`` is below ``rank``, the surplus columns are zero.
+    Uses randomized subspace iteration (Halko et al., 2011) until a step raises the captured part of the matrix by
+    no more than the share ``tolerance``, however many steps that takes. Only a small Gram matrix leaves the cluster.
+    If ``size`` is below ``rank``, the surplus columns are zero.
     """
+    if tolerance <= 0:
+        raise ValueError(f"the tolerance must be positive: {tolerance}")
     width = max(1, min(size, rank + EXTRA_DIRECTIONS))
     rows = entries.sparkSession.range(1, size + 1).toDF(ROW)
     heaviest = entries.groupBy(ROW).agg(F.sum(F.abs(VALUE)).alias("total")).agg(F.max("total")).first()[0]
@@ -41,11 +47,12 @@ def leading_subspace(entries: DataFrame, size: int, rank: int) -> tuple[DataFram
     shifted = entries.union(rows.select(ROW, ROW, F.lit(_SHIFT_SHARE * (heaviest or 1.0))))
     noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda index: uniform(0, ROW, index) - 0.5)
     basis, values = rows.withColumn(VECTOR, noise), np.zeros(width)
-    for step in range(MAX_STEPS if size else 0):
+    stored = LoopState()
+    for step in count() if size else ():
         captured = np.sum(values[:rank] ** 2)
-        basis, values = _orthonormalize(materialize(multiply(shifted, basis, width)), width)
+        basis, values = _orthonormalize(stored.replace(multiply(shifted, basis, width)), width)
         # The values of the first step are those of the noise, and say nothing about the matrix.
-        if step > 1 and np.sum(values[:rank] ** 2) <= (1 + MIN_GAIN) * captured:
+        if step > 1 and np.sum(values[:rank] ** 2) <= (1 + tolerance) * captured:
             break
     padded = F.concat(F.slice(VECTOR, 1, rank), F.array_repeat(F.lit(0.0), max(0, rank - width)))
     return basis.withColumn(VECTOR, padded), np.pad(values[:rank], (0, max(0, rank - width)))

@@ -16,6 +16,7 @@ from pairloom.functions.hashing import every_bucket, uniform
 from pairloom.models.matrices import leading_subspace
 from pairloom.operators.cooccurrence import both_directions
 from pairloom.operators.dictionary import build_dictionary, decode, encode
+from pairloom.operators.lookup import HotKeys, lookup
 from pairloom.operators.neighbors import VECTOR
 from pairloom.workspace import materialize, task_count
 
@@ -39,9 +40,11 @@ def random_walks(edges: DataFrame, weight: str, walks_per_node: int, steps: int,
         """An exponential waiting time at the rate of the exit's weight. The walker takes the earliest exit."""
         return F.struct(-F.log1p(-uniform(seed, "lot", way[Y])) / way.weight, way[Y].alias(Y))
 
+    # Walkers crowd at the nodes that many edges lead to.
+    crossroads = HotKeys.before_joining(exits, edges.select(F.col(Y).alias("at")), ["at"])
     destination = F.array_min(F.transform("exits", draw))[Y]
     for _ in range(steps):
-        choosing = walks.withColumn("lot", F.xxhash64("walk", PATH)).join(exits, "at", "left")
+        choosing = crossroads.join(walks.withColumn("lot", F.xxhash64("walk", PATH)), exits, "left", spread_by=["lot"])
         chosen = choosing.withColumn("at", destination)
         walks = chosen.select("at", "walk", F.array_append(PATH, F.col("at")).alias(PATH))
     return walks.select(F.array_compact(PATH).alias(PATH))
@@ -59,7 +62,7 @@ def walk_embeddings(
 
     totals = materialize(together.groupBy(X).agg(F.sum("fxy").alias("fx")))
     information = F.log(F.col("fxy") * totals.agg(F.sum("fx")).scalar() / (F.col("fx") * F.col("fy")))
-    counted = together.join(totals, X, "left").join(totals.toDF(Y, "fy"), Y, "left")
+    counted = lookup(lookup(together, totals, X), totals.toDF(Y, "fy"), Y, count_in=together)
     entries = counted.select(X, Y, information).toDF(ROW, COLUMN, VALUE)
     basis, strengths = leading_subspace(materialize(entries.where(F.col(VALUE) > 0)), dictionary.count(), dimension)
 

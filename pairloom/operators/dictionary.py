@@ -1,10 +1,13 @@
 """Dense numbers for the ids of any column. A dictionary has the columns ``src_<column>`` and ``tgt_<column>``."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.columns import quoted
+from pairloom.operators.lookup import lookup, unused_name
 from pairloom.operators.ordering import number_rows
 from pairloom.workspace import concurrently
 
@@ -21,29 +24,32 @@ def build_dictionary(rows: DataFrame, column: str, seed: int | None = None, firs
     return number_rows(ids, [*shuffle, source], f"tgt_{column}", first)
 
 
-def encode(rows: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
-    """Replace the ids in ``columns`` with their numbers. Nulls stay; an id that the dictionary lacks is an error."""
-    return _translate(rows, dictionary.toDF("_from", "_to"), columns)
+def encode(rows: DataFrame, dictionary: DataFrame, *columns: str, skewed: bool = True) -> DataFrame:
+    """Replace the ids in ``columns`` with their numbers. Nulls stay; an id that the dictionary lacks is an error.
+
+    Hot ids are spread over tasks, which takes a pass to count them. Rows that are not ``skewed`` can do without.
+    """
+    return _translate(rows, dict.fromkeys(columns, dictionary), skewed)
 
 
-def decode(rows: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
-    """Replace the numbers in ``columns`` with their ids. A number that the dictionary lacks is an error."""
-    return _translate(rows, dictionary.toDF("_to", "_from"), columns)
+def decode(rows: DataFrame, dictionary: DataFrame, *columns: str, skewed: bool = True) -> DataFrame:
+    """The inverse of ``encode``. A number that the dictionary lacks is an error."""
+    return _translate(rows, dict.fromkeys(columns, dictionary.select(dictionary.columns[::-1])), skewed)
 
 
 def encode_ids(rows: DataFrame, *columns: str, seed: int | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The rows with the ids of ``columns`` replaced by dense numbers, and each column's dictionary. The rest stays."""
     builds = (partial(build_dictionary, rows, column, seed) for column in columns)
     dictionaries = dict(zip(columns, concurrently(rows.sparkSession, *builds)))
-    for column, dictionary in dictionaries.items():
-        rows = encode(rows, dictionary, column)
-    return rows, dictionaries
+    return _translate(rows, dictionaries, skewed=True), dictionaries
 
 
-def _translate(rows: DataFrame, entries: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    for column in columns:
-        key = F.col(column)
+def _translate(rows: DataFrame, dictionaries: Mapping[str, DataFrame], skewed: bool) -> DataFrame:
+    found, result = unused_name("found", rows), rows
+    for column, dictionary in dictionaries.items():
+        entries, key = dictionary.toDF(column, found), F.col(column)
+        join = partial(lookup, count_in=rows) if skewed else DataFrame.join
         message = F.concat(F.lit(f"the dictionary lacks the {column} "), key.cast("string"))
-        translated = F.coalesce("_to", F.when(key.isNotNull(), F.raise_error(message)))
-        rows = rows.join(entries, key == F.col("_from"), "left").withColumn(column, translated).drop("_from", "_to")
-    return rows
+        translated = F.coalesce(found, F.when(key.isNotNull(), F.raise_error(message)))
+        result = join(result, entries, column, "left").withColumn(column, translated).drop(found)
+    return result.select(*map(quoted, rows.columns))

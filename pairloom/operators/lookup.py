@@ -1,10 +1,12 @@
 """A join that keeps its tasks even when a few keys hold most of the rows, whatever the session's settings."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.columns import quoted
 from pairloom.functions.hashing import bucket, every_bucket
 from pairloom.workspace import shuffle_partitions
 
@@ -19,28 +21,56 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     spread_by: Sequence[Column | str] = (),
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for an inner, left, semi or anti join in which keys of ``rows`` may be hot.
 
-    Unless Spark will broadcast ``table``, the keys of ``rows`` are counted first, so ``rows`` should be cheap to
-    read. The rows of a hot key, null included, are then spread by ``spread_by`` (by default all their columns), and
-    the key's rows in ``table`` are copied to each of those tasks.
+    Unless Spark will broadcast ``table``, the keys are counted first: in ``rows`` or, if that is costly to compute,
+    in a table ``count_in`` that has them about as often. The rows of a hot key, null included, are then spread by
+    ``spread_by`` (by default all their columns), and the key's rows in ``table`` are copied to each of those tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if will_be_broadcast(table):
-        return rows.join(table, keys, how)
-    key_hash, salts, salt = (unused_name(name, rows, table) for name in ("key_hash", "salts", "salt"))
-    hot = _hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(table, keys, how)
+    hot = HotKeys.before_joining(table, rows if count_in is None else count_in, keys)
+    return hot.join(rows, table, how, spread_by)
 
-    def salted(side: DataFrame, value: Column) -> DataFrame:
-        hashed = side.withColumn(key_hash, F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)))
-        marked = hashed.join(F.broadcast(hot.toDF(key_hash, salts)), key_hash, "left")
-        return marked.withColumn(salts, F.coalesce(salts, F.lit(1))).withColumn(salt, value).drop(key_hash, salts)
 
-    spread = salted(rows, bucket(F.col(salts), *(spread_by or _hashable_columns(rows))))
-    return spread.join(salted(table, every_bucket(F.col(salts))), [*keys, salt], how).drop(salt)
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that would fill half a task, for loops that count them once and join many times.
+
+    ``salts`` has the hash of each such key and the number of parts to split it into. It has at most two rows per
+    shuffle partition, whatever the data, and is None if there is nothing to split.
+    """
+
+    keys: list[str]
+    salts: DataFrame | None
+
+    @classmethod
+    def before_joining(cls, table: DataFrame, rows: DataFrame, keys: list[str]) -> "HotKeys":
+        """The hot keys of ``rows``; none, without counting, if ``table`` is so small that nothing is shuffled."""
+        if will_be_broadcast(table):
+            return cls(keys, None)
+        counts, count = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count(), F.col("count")
+        task_rows = counts.agg(F.sum(count) / shuffle_partitions(rows.sparkSession)).scalar()
+        hot = counts.where((count >= MIN_HOT_ROWS) & (count * _HOT_KEYS_PER_TASK > task_rows))
+        salts = F.least(count, F.ceil(count * _SALTS_PER_TASK / task_rows))
+        found = hot.select("key_hash", salts.alias("salts")).toArrow()
+        return cls(keys, rows.sparkSession.createDataFrame(found) if len(found) else None)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str, spread_by: Sequence[Column | str] = ()) -> DataFrame:
+        if self.salts is None:
+            return rows.join(table, self.keys, how)
+        key_hash, salts, salt = (unused_name(name, rows, table) for name in ("key_hash", "salts", "salt"))
+        fields = rows.select(self.keys).schema.toNullable()
+        hashed = F.xxhash64(*(F.col(key).try_cast(field.dataType) for key, field in zip(self.keys, fields)))
+        hot = F.broadcast(self.salts.toDF(key_hash, salts))
+
+        def salted(side: DataFrame, value: Column) -> DataFrame:
+            marked = side.withColumn(key_hash, hashed).join(hot, key_hash, "left")
+            return marked.withColumn(salts, F.coalesce(salts, F.lit(1))).withColumn(salt, value).drop(key_hash, salts)
+
+        spread = salted(rows, bucket(F.col(salts), *(spread_by or _hashable_columns(rows))))
+        return spread.join(salted(table, every_bucket(F.col(salts))), [*self.keys, salt], how).drop(salt)
 
 
 def will_be_broadcast(table: DataFrame) -> bool:
@@ -58,16 +88,5 @@ def unused_name(wish: str, *frames: DataFrame) -> str:
     return name
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hash and the number of salts of each key that would fill half a task. There are at most two per task."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    task_rows = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
-    count = F.col("count")
-    hot = counts.where((count >= MIN_HOT_ROWS) & (count * _HOT_KEYS_PER_TASK > task_rows))
-    found = hot.select("key_hash", F.least(count, F.ceil(count * _SALTS_PER_TASK / task_rows)).alias("salts")).toArrow()
-    return rows.sparkSession.createDataFrame(found) if len(found) else None
-
-
 def _hashable_columns(rows: DataFrame) -> list[str]:
-    usable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return [f"`{name.replace('`', '``')}`" for name in usable]
+    return [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

@@ -12,21 +12,22 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairloom.operators.lookup import unused_name
 from pairloom.workspace import materialize
 
 _RANGE = "_range"
-_SERIAL = "_serial"
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
     """Number the rows without gaps, from ``first``. The numbers are repeatable if ``order`` has no ties."""
-    marks = {_RANGE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
+    part, serial = unused_name("range", rows), unused_name("serial", rows)
+    marks = {part: F.spark_partition_id(), serial: F.monotonically_increasing_id()}
     ranges = materialize(rows.orderBy(*order).withColumns(marks))
     shifts = {}
-    for index, lowest, size in sorted(ranges.groupBy(_RANGE).agg(F.min(_SERIAL), F.count("*")).collect()):
+    for index, lowest, size in sorted(ranges.groupBy(part).agg(F.min(serial), F.count("*")).collect()):
         shifts[index] = first - lowest
         first += size
-    return ranges.withColumn(name, F.col(_SERIAL) + _by_range(shifts, 0)).drop(*marks)
+    return ranges.withColumn(name, F.col(serial) + _by_range(shifts, 0)[F.col(part)]).drop(*marks)
 
 
 def running_sum(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
@@ -52,8 +53,9 @@ def _running(
     totals = dict(sorted(ranges.groupBy(_RANGE).agg(aggregate).collect()))
     before = dict(zip(totals, accumulate(totals.values(), combine_values, initial=neutral)))
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranges.withColumn(name, combine_columns(aggregate.over(so_far), _by_range(before, neutral))).drop(_RANGE)
+    carried = _by_range(before, neutral)[F.col(_RANGE)]
+    return ranges.withColumn(name, combine_columns(aggregate.over(so_far), carried)).drop(_RANGE)
 
 
 def _by_range(values: dict[int, float], filler: float) -> Column:
-    return F.lit([values.get(index, filler) for index in range(max(values, default=0) + 1)])[F.col(_RANGE)]
+    return F.lit([values.get(index, filler) for index in range(max(values, default=0) + 1)])

@@ -132,6 +132,19 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+class LoopState:
+    """The stored state of a loop, which takes the space of two steps however long the loop runs."""
+
+    def __init__(self) -> None:
+        self._tables: list[DataFrame] = []
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Materialize the next state, and then remove the one before."""
+        superseded, self._tables = self._tables, [materialize(frame)]
+        release(*superseded)
+        return self._tables[0]
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A table from a few computed rows. Going through Arrow spares Spark from starting Python workers for them."""
     fields = StructType.fromDDL(schema)
