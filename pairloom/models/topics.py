@@ -1,27 +1,39 @@
-"""Recurring themes among nodes, by latent Dirichlet allocation with occurrences as the documents."""
+"""Recurring themes among nodes, by latent Dirichlet allocation with occurrences as the documents.
 
+The model is fitted by batch variational inference (Blei et al., 2003), so every occurrence counts in every update. It
+is a table with a row per node and is never gathered: a task gets a bounded shard of the occurrences, and the rows of
+just the nodes that those hold.
+"""
+
+import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import NODE, OCCURRENCE
-from pairloom.functions.arrays import sparse_vector
-from pairloom.operators.dictionary import build_dictionary, decode, encode
-from pairloom.operators.incidence import deduplicate
-from pairloom.workspace import concurrently, materialize
+from pairloom.functions.arrays import constant, from_matrix, to_matrix, weighted_sum
+from pairloom.functions.hashing import bucket
+from pairloom.operators.baskets import MEMBERS
+from pairloom.operators.cooccurrence import pack_occurrences
+from pairloom.operators.skew import BLOCK
+from pairloom.workspace import LoopState, materialize, task_count
 
 TOPIC = "topic"
 WEIGHT = "weight"
-MAX_MODEL_VALUES = 25_000_000
-OCCURRENCES_PER_PARTITION = 200_000
-MIN_PARTITIONS = 8
-OCCURRENCES_PER_UPDATE = 2_000
-MIN_UPDATE_SHARE = 0.02
+FACTS_PER_SHARD = 200_000
+
+# Dirichlet priors of a theme's node weights and of an occurrence's topic weights.
+NODE_PRIOR = 0.02
+TOPIC_PRIOR = 0.1
+
+_INNER_STEPS = 12
+_SHARDS_PER_TASK = 4
+_COUNTS = "counts"
 
 
 class Topics(NamedTuple):
@@ -31,41 +43,84 @@ class Topics(NamedTuple):
     mixes: DataFrame
 
 
-def learn_topics(incidence: DataFrame, k: int, updates: int = 30, seed: int = 0) -> Topics:
+def learn_topics(incidence: DataFrame, k: int, tolerance: float = 0.005, seed: int = 0) -> Topics:
     """Learn ``k`` topics from the distinct nodes of every occurrence. The weights of a theme, or a mix, sum to 1.
 
-    Spark broadcasts the topics at each update, so ``k`` times the vocabulary is checked against a limit. Roll a
-    larger vocabulary up first, or use ``pairloom.models.matrices``, which has none.
+    Updates go on until one raises the mean log-likelihood of a fact by no more than ``tolerance``. An occurrence
+    with thousands of nodes is read as several passages, whose topic counts are added up.
     """
-    spark = incidence.sparkSession
-    held = materialize(deduplicate(incidence))
-    dictionary, occurrences = concurrently(
-        spark, lambda: build_dictionary(held, NODE), held.select(OCCURRENCE).distinct().count
-    )
-    size = dictionary.count()
-    if size * k > MAX_MODEL_VALUES:
-        raise ValueError(f"{k} topics over {size} nodes exceed the limit of {MAX_MODEL_VALUES} model values")
-    if not size:
-        nothing = held.withColumns({TOPIC: F.lit(0), WEIGHT: F.lit(0.0)})
-        return Topics(nothing.select(TOPIC, NODE, WEIGHT), nothing.select(OCCURRENCE, TOPIC, WEIGHT))
-
-    partitions = MIN_PARTITIONS + occurrences // OCCURRENCES_PER_PARTITION
-    documents = _documents(encode(held, dictionary, NODE), size, partitions)
-    share = float(np.clip(OCCURRENCES_PER_UPDATE / occurrences, MIN_UPDATE_SHARE, 1))
-    model = LDA(k=k, maxIter=updates, seed=seed, subsamplingRate=share, learningOffset=1.0).fit(documents)
-
-    weights = model.topicsMatrix().toArray()
-    numbers, topics = np.indices(weights.shape).reshape(2, -1)
-    shares = (weights / weights.sum(axis=0)).ravel()
-    themes = spark.createDataFrame(pa.table({TOPIC: topics.astype(np.int32), NODE: numbers + 1, WEIGHT: shares}))
-    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias(TOPIC, WEIGHT)
-    return Topics(decode(themes, dictionary, NODE), model.transform(documents).select(OCCURRENCE, mix))
-
-
-def _documents(numbered: DataFrame, size: int, partitions: int) -> DataFrame:
-    """A presence vector per occurrence. Updates are drawn by row position, so the layout follows from the ids alone."""
-    indices = F.sort_array(F.collect_list((F.col(NODE) - 1).cast("int"))).alias("indices")
-    documents = numbered.groupBy(OCCURRENCE).agg(indices)
-    documents = documents.repartition(partitions, OCCURRENCE).sortWithinPartitions(OCCURRENCE)
-    ones = F.array_repeat(F.lit(1.0), F.size("indices"))
-    return documents.select(OCCURRENCE, sparse_vector(F.lit(size), F.col("indices"), ones).alias("features"))
+    if k < 1 or tolerance <= 0:
+        raise ValueError("the number of topics and the tolerance must be positive")
+    passages = pack_occurrences(incidence).stored().blocks
+    facts = passages.agg(F.sum(F.size(MEMBERS))).first()[0] or 0
+    tasks = task_count(incidence.sparkSession, facts, FACTS_PER_SHARD)
+    shards = max(math.ceil(facts / FACTS_PER_SHARD), _SHARDS_PER_TASK * tasks)
+    passages = passages.select(bucket(shards, OCCURRENCE, BLOCK).alias("shard"), OCCURRENCE, MEMBERS)
+    needs = materialize(passages.select("shard", F.explode(MEMBERS).alias(NODE)).distinct())
+
+    def infer(model: DataFrame, totals: np.ndarray, per: str) -> DataFrame:
+        """The facts' expected ``counts`` in each topic and their log-likelihood ``fit``, per node or occurrence."""
+        schema = f"{per} {incidence.schema[per].dataType.simpleString()}, {_COUNTS} array<double>, fit double"
+        sides = (passages, needs.join(model, NODE))
+        held, known = (side.repartition(tasks, "shard").groupBy("shard") for side in sides)
+        step = partial(_expected_counts, totals + NODE_PRIOR * size, per)
+        counted = held.cogroup(known).applyInArrow(lambda ours, rows: step(ours, rows), schema)
+        return counted.groupBy(per).agg(weighted_sum(_COUNTS, "1", k).alias(_COUNTS), F.sum("fit").alias("fit"))
+
+    stored, earlier_fit = LoopState(), -math.inf
+    model = stored.replace(_first_counts(passages, k, seed))
+    totals, size = model.agg(weighted_sum(_COUNTS, "1", k), F.count("*")).first()
+    totals = np.array(totals if size else np.ones(k))
+    while size:
+        model = stored.replace(infer(model, totals, NODE))
+        totals, fit = map(np.array, model.agg(weighted_sum(_COUNTS, "1", k), F.sum("fit") / facts).first())
+        if fit - earlier_fit <= tolerance:
+            break
+        earlier_fit = fit
+
+    theme_total = constant(totals + NODE_PRIOR * size)[F.col(TOPIC)]
+    themes = model.select(NODE, _per_topic()).select(TOPIC, NODE, (F.col("count") + NODE_PRIOR) / theme_total)
+    mix_total = F.aggregate(_COUNTS, F.lit(k * TOPIC_PRIOR), lambda total, count: total + count).alias("total")
+    mixes = infer(model, totals, OCCURRENCE).select(OCCURRENCE, _COUNTS, mix_total).select("*", _per_topic())
+    mixes = mixes.select(OCCURRENCE, TOPIC, (F.col("count") + TOPIC_PRIOR) / F.col("total"))
+    return Topics(themes.toDF(TOPIC, NODE, WEIGHT), mixes.toDF(OCCURRENCE, TOPIC, WEIGHT))
+
+
+def _per_topic() -> Column:
+    return F.posexplode(_COUNTS).alias(TOPIC, "count")
+
+
+def _first_counts(passages: DataFrame, k: int, seed: int) -> DataFrame:
+    """Start each passage wholly in the topic that its least node hash picks, so that like passages start together."""
+    topic = bucket(k, F.array_min(F.transform(MEMBERS, lambda node: F.xxhash64(F.lit(seed), node))))
+    facts = passages.withColumn(TOPIC, topic).select(TOPIC, F.explode(MEMBERS).alias(NODE))
+    counts = F.array(*(F.count_if(F.col(TOPIC) == index) for index in range(k))).cast("array<double>")
+    return facts.groupBy(NODE).agg(counts.alias(_COUNTS))
+
+
+def _expected_counts(totals: np.ndarray, per: str, passages: pa.Table, model: pa.Table) -> pa.Table:
+    members = passages[MEMBERS].combine_chunks()
+    sizes = np.asarray(members.value_lengths())
+    starts, node_of = np.cumsum(sizes) - sizes, np.asarray(pc.index_in(members.flatten(), model[NODE]))
+    affinity = np.exp(_digamma(to_matrix(model[_COUNTS]) + NODE_PRIOR) - _digamma(totals))[node_of]
+
+    mixes = np.ones((len(sizes), len(totals)))
+    for _ in range(_INNER_STEPS):
+        leaning = np.exp(_digamma(mixes + TOPIC_PRIOR))
+        shares = np.repeat(leaning / leaning.sum(axis=1, keepdims=True), sizes, axis=0) * affinity
+        likelihood = shares.sum(axis=1)
+        shares /= likelihood[:, None]
+        mixes = np.add.reduceat(shares, starts)
+
+    if per == OCCURRENCE:
+        return pa.table({per: passages[per], _COUNTS: from_matrix(mixes), "fit": np.zeros(len(mixes))})
+    counts = np.column_stack([np.bincount(node_of, topic) for topic in shares.T])
+    return pa.table({per: model[per], _COUNTS: from_matrix(counts), "fit": np.bincount(node_of, np.log(likelihood))})
+
+
+def _digamma(values: np.ndarray) -> np.ndarray:
+    """Three steps of the recurrence, then the asymptotic series; good to about six digits."""
+    shifted = values + 3
+    square = 1 / (shifted * shifted)
+    series = np.log(shifted) - 0.5 / shifted - square * (1 / 12 - square * (1 / 120 - square / 252))
+    return series - 1 / values - 1 / (values + 1) - 1 / (values + 2)

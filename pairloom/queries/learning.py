@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from pairloom.analysis.profiles import Profiles
 from pairloom.analysis.treatments import drug_condition_pairs
-from pairloom.columns import NODE, X, Y
+from pairloom.columns import X, Y
 from pairloom.functions.scores import NGD
 from pairloom.models import clusters, factors, link_prediction, matrices, topics, walks
-from pairloom.operators.ranking import top_per_group
 from pairloom.plans.mining import EdgeOptions, mine_edges
 from pairloom.queries.inputs import as_concepts, concept_counts, concept_facts, earlier, term_counts
 from pairloom.sources.clinical import CONCEPT, DATE, PERSON, dated_incidence
 from pairloom.sources.tables import Tables
-from pairloom.workspace import scratch_path
+from pairloom.workspace import output_path
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ def treatment_link_model(spark: SparkSession, folder: str) -> DataFrame:
     pairs = drug_condition_pairs(Tables.in_folder(spark, folder))
     # Whole drugs are held out, so that the quality shows how the model does on drugs it has no labels for.
     examples = pairs.withColumn(link_prediction.HELD_OUT, F.col(X) % 5 == 0)
-    predictions = link_prediction.predict_links(examples, scratch_path(spark, "link_model"))
+    predictions = link_prediction.predict_links(examples, output_path(spark, "link_model"))
     logger.info("treatment link model on held-out drugs: %s", predictions.quality)
     return predictions.pairs.withColumnsRenamed({X: "drug_concept_id", Y: "condition_concept_id"})
 
@@ -47,9 +46,9 @@ def person_factor_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def phenotype_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Twenty clinical themes: rows of ``kind`` 'theme' list a topic's 25 main concepts, and 'mix' a person's topics."""
+    """Twenty clinical themes: rows of ``kind`` 'theme' weigh all concepts of a topic, and 'mix' a person's topics."""
     learned = topics.learn_topics(concept_facts(spark, folder), 20)
-    themes = top_per_group(learned.themes, [topics.TOPIC], topics.WEIGHT, [NODE], 25).withColumn("kind", F.lit("theme"))
+    themes = learned.themes.withColumn("kind", F.lit("theme"))
     rows = themes.unionByName(learned.mixes.withColumn("kind", F.lit("mix")), allowMissingColumns=True)
     return as_concepts(rows).select("kind", topics.TOPIC, CONCEPT, PERSON, topics.WEIGHT)
 

@@ -8,7 +8,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from pairloom.columns import X, Y
-from pairloom.models import link_prediction, matrices, topics, walks
+from pairloom.models import clusters, link_prediction, matrices, topics, walks
+from pairloom.operators import baskets
+from pairloom.operators.incidence import node_frequency
 from pairloom.operators.scoring import add_scores
 from pairloom.queries import learning, sql
 from pairloom.queries.inputs import concept_counts, concept_facts
@@ -95,7 +97,8 @@ def test_factor_suggestions_beat_the_most_popular_concepts(spark, learnable_fold
 def test_topics_recover_the_planted_themes(spark, made_up_folder):
     found = learning.phenotype_topics(spark, made_up_folder).toPandas()
     themes, mixes = found[found.kind == "theme"], found[found.kind == "mix"]
-    assert themes.groupby("topic").size().to_dict() == dict.fromkeys(range(20), 25)
+    assert themes.groupby("topic").size().to_dict() == dict.fromkeys(range(20), themes.concept_id.nunique())
+    assert themes.groupby("topic").weight.sum().to_numpy() == pytest.approx(1)
     assert mixes.groupby("person_id").weight.sum().to_numpy() == pytest.approx(1)
 
     leading = themes.loc[themes.groupby("topic").weight.idxmax()]
@@ -104,9 +107,28 @@ def test_topics_recover_the_planted_themes(spark, made_up_folder):
     assert np.mean([planted[row.topic] == row.person_id % made_up.THEMES for row in main.itertuples()]) > 0.9
 
 
-def test_topics_refuse_a_model_too_large_to_broadcast(spark, made_up_folder):
-    with pytest.raises(ValueError, match="exceed the limit"):
-        topics.learn_topics(concept_facts(spark, made_up_folder), k=topics.MAX_MODEL_VALUES)
+def test_every_fact_counts_in_the_topics_however_they_are_sharded(spark, made_up_folder, monkeypatch):
+    monkeypatch.setattr(topics, "FACTS_PER_SHARD", 500)
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 8)
+    facts = concept_facts(spark, made_up_folder)
+    counts = {node: frequency + topics.NODE_PRIOR for node, frequency in node_frequency(facts).collect()}
+    theme = dict(topics.learn_topics(facts, k=1).themes.drop("topic").collect())
+    assert theme == pytest.approx({node: count / sum(counts.values()) for node, count in counts.items()})
+
+
+def test_an_empty_cluster_gets_the_farthest_row_that_leaves_none_empty(spark):
+    rows = [(1, 0, 0.1), (2, 0, 0.7), (3, 0, 0.2), (4, 2, 0.9)]
+    measured = small_table(spark, rows, "row bigint, nearest int, nearest_squared double")
+    members, sizes = clusters._refill(measured, {0: 3, 2: 1}, 3)
+    assert dict(members.collect()) == {1: 0, 2: 1, 3: 0, 4: 2} and sizes == {0: 2, 1: 1, 2: 1}
+
+
+def test_the_subspace_iteration_ends_only_on_its_tolerance(spark, monkeypatch):
+    # The two directions differ so little that telling them apart takes more than thirty steps.
+    monkeypatch.setattr(matrices, "EXTRA_DIRECTIONS", 0)
+    entries = small_table(spark, [(1, 1, 1.0), (2, 2, 0.75)], "row bigint, column bigint, value double")
+    table, _ = matrices.leading_subspace(entries, 2, 1, tolerance=1e-11)
+    assert abs(dict(table.collect())[2][0]) < 1e-5
 
 
 def test_walk_embeddings_put_terms_of_one_theme_together(spark, made_up_folder):
