@@ -1,142 +1,53 @@
-"""Approximate nearest neighbours through an inverted file: vectors are filed in cells, and search only nearby cells.
-
-How many cells a search needs depends on the data, so it is measured: a few vectors get their exact neighbours, and
-all then search as many cells as those needed to reach the wanted recall.
-"""
-
-import math
-from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+"""Approximate nearest neighbours among embeddings, by sorting them on the signs of random projections."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.columns import NEIGHBOR, NODE
-from pairloom.functions.arrays import from_matrix, to_matrix
-from pairloom.functions.hashing import bucket, every_bucket, uniform
+from pairloom.analysis.sorted_search import CELL, CELL_SIZE, TRIAL, cut_into_cells, search_until
+from pairloom.columns import EMBEDDING, NEIGHBOR, NODE
+from pairloom.functions.arrays import from_matrix, to_matrix, unit_length
 from pairloom.functions.scaling import as_ranked
-from pairloom.operators import neighbors
-from pairloom.operators.neighbors import ITEM, QUERY, SCORE, SKIP, VECTOR
+from pairloom.operators.neighbors import ITEM, PRODUCTS_PER_TASK, SCORE, VECTOR, match_within
 from pairloom.operators.ranking import PLACE
 from pairloom.workspace import materialize, task_count
 
-MIN_INDEXED_VECTORS = 400
-MAX_MEAN_CELL_SIZE = 4000
-MAX_CENTROID_VALUES = 4_000_000
-TRAINING_VECTORS_PER_CELL = 256
-TRAINING_STEPS = 2
-CALIBRATION_QUERIES = 300
-
-_CELL = ["length", "cell"]
-_PRODUCTS_PER_STEP = 4_000_000
-_TILES_PER_TASK = 10
-
-
-class _Filed(NamedTuple):
-    """Queries with the ``cells`` that they search, and items with the ``cell`` that they are filed in."""
-
-    queries: DataFrame
-    items: DataFrame
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The ids of some cells, and their centroids as the rows of a matrix."""
-
-    ids: np.ndarray
-    centroids: np.ndarray
-
-    def nearest(self, count: int) -> Column:
-        """The ids of the ``count`` cells nearest to each row's vector, nearest first."""
-
-        @F.arrow_udf("array<int>")
-        def rank_cells(vectors: pa.Array) -> pa.Array:
-            steps = np.array_split(to_matrix(vectors), math.ceil(len(vectors) * len(self.ids) / _PRODUCTS_PER_STEP))
-            ranked = [np.argsort(-(step @ self.centroids.T), axis=1, kind="stable")[:, :count] for step in steps]
-            return from_matrix(self.ids[np.concatenate(ranked)].astype(np.int32))
-
-        return rank_cells(VECTOR)
+_HASH_BITS = 62
 
-    def only(self, ids: list[int]) -> "_Cells":
-        kept = np.isin(self.ids, ids)
-        return _Cells(self.ids[kept], self.centroids[kept])
 
-
-def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.9) -> DataFrame:
+def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.92) -> DataFrame:
     """``n`` near nodes for each node, with their true ``cosine``; about ``recall`` of them are among the nearest.
 
-    Vectors are compared only with vectors of the same length, and a length that few have gets a single cell.
-    Vectors that cannot be scaled to length 1 take no part.
+    Vectors are compared only with vectors of the same length, and those that cannot be scaled to length 1 take no
+    part. The work grows with the number of vectors times the number of trials that their geometry needs.
     """
-    queries, items = neighbors.unit_queries_and_items(embeddings, n)
-    length = F.size(VECTOR)
-    indexed = dict(items.groupBy(length).count().where(F.col("count") >= MIN_INDEXED_VECTORS).collect())
-
-    rare = ~length.isin(list(indexed))
-    filed = [
-        _Filed(queries.where(rare).withColumn("cells", F.lit([0])), items.where(rare).withColumn("cell", F.lit(0)))
-    ]
-    for size, count in indexed.items():
-        alike = items.where(length == size)
-        filed.append(_file(queries.where(length == size), alike, _train(alike, count, size), n, recall))
-    asking, offered = (reduce(DataFrame.union, side).withColumn("length", length) for side in zip(*filed))
-
-    matches = _search(asking.withColumn("cell", F.explode("cells")), offered, n)
-    return matches.withColumn(SCORE, as_ranked(F.col(SCORE))).toDF(NODE, NEIGHBOR, "cosine", PLACE)
-
-
-def _train(items: DataFrame, count: int, length: int) -> _Cells:
-    """Cells for ``count`` vectors of one length, by a few steps of spherical k-means, each an aggregate."""
-    wanted = max(1, min(max(math.isqrt(count) // 4, count // MAX_MEAN_CELL_SIZE), MAX_CENTROID_VALUES // length))
-    training = items.where(uniform(1, ITEM) < wanted * TRAINING_VECTORS_PER_CELL / count)
-    starts = to_matrix(training.orderBy(uniform(2, ITEM), ITEM).limit(wanted).toArrow()[VECTOR])
-    cells = _Cells(np.arange(len(starts)), starts)
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col(VECTOR)))).alias("total")
-    for _ in range(TRAINING_STEPS):
-        sums = training.withColumn("cell", cells.nearest(1)[0]).groupBy("cell").agg(total).toArrow().sort_by("cell")
-        totals = to_matrix(sums["total"])
-        lengths = np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), np.finfo(float).tiny)
-        cells = _Cells(sums["cell"].to_numpy(), totals / lengths)
-    return cells
-
-
-def _file(queries: DataFrame, items: DataFrame, cells: _Cells, n: int, recall: float) -> _Filed:
-    items = materialize(items.withColumn("cell", cells.nearest(1)[0]))
-    sizes = dict(items.groupBy("cell").count().collect())
-    occupied = cells.only(list(sizes))
-    # Even the smallest cells must together offer n vectors besides the query itself.
-    enough = int(np.searchsorted(np.cumsum(sorted(sizes.values())), n + 1)) + 1
-    probes = max(enough, _probes_needed(queries, items, occupied, n, recall))
-    return _Filed(materialize(queries.withColumn("cells", occupied.nearest(probes))), items)
-
-
-def _probes_needed(queries: DataFrame, items: DataFrame, cells: _Cells, n: int, recall: float) -> int:
-    """The number of nearest cells that hold ``recall`` of the exact neighbours of a few queries."""
-    trial = materialize(queries.orderBy(uniform(3, QUERY), QUERY).limit(CALIBRATION_QUERIES))
-    exact = materialize(neighbors.best_matches(trial, items.select(ITEM, VECTOR), n))
-    rankings = trial.select(QUERY, cells.nearest(len(cells.ids)).alias("cells"))
-    found = exact.join(items.select(ITEM, "cell"), ITEM).join(rankings, QUERY)
-    return math.ceil(found.agg(F.percentile(F.array_position("cells", F.col("cell")), recall)).first()[0])
-
-
-def _search(asking: DataFrame, offered: DataFrame, n: int) -> DataFrame:
-    """Match within each cell, cutting crowded cells into tiles of bounded size."""
-    tiles = F.sum("length") / neighbors.TILE_VALUES
-    demand = asking.groupBy(_CELL).agg(F.ceil(tiles).alias("bands"), tiles.alias("load"))
-    layout = materialize(demand.join(offered.groupBy(_CELL).agg(F.ceil(tiles).alias("blocks")), _CELL))
-    work = layout.agg(F.sum(F.col("load") * F.col("blocks"))).first()[0] or 0
-
-    bands, blocks = F.col("bands"), F.col("blocks")
-    asking = asking.join(layout, _CELL, "left").withColumns(
-        {SKIP: F.array(QUERY), "band": bucket(bands, QUERY), "block": every_bucket(blocks)}
-    )
-    offered = offered.join(layout, _CELL, "left").withColumns(
-        {"block": bucket(blocks, ITEM), "band": every_bucket(bands)}
-    )
-    tasks = task_count(layout.sparkSession, work, _TILES_PER_TASK)
-    return neighbors.match_in_tiles(asking, offered, [*_CELL, "band", "block"], n, tasks)
+    if not 0 < 2 * n < CELL_SIZE:
+        raise ValueError(f"the number of neighbours must lie between 0 and {CELL_SIZE // 2}: {n}")
+    vectors = materialize(embeddings.select(NODE, unit_length(F.col(EMBEDDING))).toDF(ITEM, VECTOR).dropna())
+    count = vectors.count()
+
+    def run_trials(trials: range) -> DataFrame:
+        hashes = materialize(vectors.select(ITEM, F.size(VECTOR).alias("family"), _signs(trials).alias("hashes")))
+        cells = cut_into_cells(hashes.select(ITEM, "family", F.posexplode("hashes").alias(TRIAL, "hash")))
+        tasks = task_count(vectors.sparkSession, count * len(trials) * CELL_SIZE, PRODUCTS_PER_TASK)
+        return match_within(cells.join(vectors, ITEM), CELL, n, tasks)
+
+    best = search_until(recall, n, run_trials)
+    return best.withColumn(SCORE, as_ranked(F.col(SCORE))).toDF(NODE, NEIGHBOR, "cosine", PLACE)
+
+
+def _signs(trials: range) -> Column:
+    """Per trial, on which side of each of some random hyperplanes a vector lies. Tasks draw these from the seed."""
+
+    @F.arrow_udf("array<long>")
+    def hash_vectors(vectors: pa.Array) -> pa.Array:
+        lengths, hashes = np.asarray(vectors.value_lengths()), np.zeros((len(vectors), len(trials)), np.int64)
+        for length in np.unique(lengths):
+            matrix = to_matrix(vectors.filter(lengths == length))
+            for column, trial in enumerate(trials):
+                planes = np.random.default_rng(trial).standard_normal((length, _HASH_BITS))
+                hashes[lengths == length, column] = (matrix @ planes > 0) @ (1 << np.arange(_HASH_BITS))
+        return from_matrix(hashes)
+
+    return hash_vectors(VECTOR)
