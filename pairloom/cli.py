@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ from pairloom.queries.index import all_queries
 from pairloom.session import build_session
 from pairloom.sources.clinical import roster_size
 from pairloom.sources.files import SharedPath
+from pairloom.sources.state import StateStore
 from pairloom.sources.tables import MissingInputError, Tables
 from pairloom.streaming import jobs
 from pairloom.streaming.sources import arriving_tables
@@ -35,6 +37,8 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except (CohortTooSmallError, FileExistsError, FileNotFoundError, MissingInputError) as error:
@@ -87,6 +91,12 @@ def _stream(arguments: argparse.Namespace) -> None:
     _STREAMS[arguments.job](streams, arguments.output, **roster).start(arguments.every).awaitTermination()
 
 
+def _expired(arguments: argparse.Namespace) -> None:
+    """List the folders of a stored result that no readable version needs any more."""
+    for folder in StateStore(_session(), arguments.result).expired_folders():
+        print(folder)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query, and write its result as Parquet or show its first rows."""
     result = all_queries()[arguments.name].run(_session(), arguments.tables)
@@ -155,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="time between batches, such as '5 minutes'; by default, stop when caught up")
     stream.add_argument("--max-files-per-batch", type=int)
 
+    add("expired", _expired).add_argument("result", metavar="FOLDER")
+
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, metavar="FOLDER", help="folder of <name>.parquet tables")

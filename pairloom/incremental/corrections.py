@@ -20,7 +20,8 @@ class CorrectedCounts:
     """The current version of every clinical record, and the number of persons those give each concept pair."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = StateStore(spark, folder, {"records": _latest, "pairs": adding_up([X, Y], "fxy")})
+        upserts = {"records": _latest, "pairs": adding_up([X, Y], "fxy")}
+        self.store = StateStore(spark, folder, upserts, sorted_by={"records": RECORD, "records_by_person": PERSON})
 
     def merge(self, records: DataFrame, batch: int | None = None) -> None:
         """Upsert rows of ``RECORD_FIELDS`` by table and record id. A version no newer than the stored one is ignored.
@@ -36,9 +37,12 @@ class CorrectedCounts:
             accepted = materialize(load.join(previous, _KEY, "left").where(newer))
             if self.store.version and accepted.isEmpty():
                 return
-            shifts = materialize(_shifts(stored, accepted).withColumn("version", F.lit(self.store.version + 1)))
+            named = accepted.select(PERSON, *_KEY).dropna()
+            shifts = _shifts(stored, self.store.read("records_by_person", like=named), accepted)
+            shifts = materialize(shifts.withColumn("version", F.lit(self.store.version + 1)))
             net = shifts.select(X, Y, (F.col("gained") - F.col("lost")).alias("fxy")).where(F.col("fxy") != 0)
-            self.store.commit({"records": accepted.select(*RECORD_FIELDS), "pairs": net}, {"shifts": shifts}, batch)
+            changes = {"records": accepted.select(*RECORD_FIELDS), "records_by_person": named, "pairs": net}
+            self.store.commit(changes, {"shifts": shifts}, batch)
 
     def records(self) -> DataFrame:
         return self.store.read("records")
@@ -57,13 +61,13 @@ class CorrectedCounts:
         return report.toDF(X, Y, "fxy_before", "fxy_after", "persons_gained", "persons_lost")
 
 
-def _shifts(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+def _shifts(stored: DataFrame, by_person: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per pair, the persons who have it only after (``gained``) or only before (``lost``) the accepted versions."""
     persons = accepted.select(F.explode(F.array(PERSON, F.col("old")[PERSON])).alias(PERSON))
     replaced = accepted.select(*_KEY, F.lit(True).alias("replaced"))
-    # ``stored`` has old versions too, so find the records that ever named these persons, then their current versions.
-    current = _latest(touched(stored, materialize(touched(stored, persons, [PERSON]).select(_KEY)), _KEY))
-    earlier = touched(current, persons, [PERSON]).join(replaced, _KEY, "left")
+    # ``by_person`` lists the records that ever named each person; their current versions may name another.
+    current = _latest(touched(stored, materialize(touched(by_person, persons, [PERSON]).select(_KEY)), _KEY))
+    earlier = current.join(persons.distinct(), PERSON, "left_semi").join(replaced, _KEY, "left")
     versions = earlier.select(PERSON, CONCEPT, F.lit(True), F.col("replaced").isNull()).union(
         accepted.select(PERSON, CONCEPT, F.lit(False), F.lit(True))
     )

@@ -22,7 +22,7 @@ class StoredCounts:
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ()):
         self.by = tuple(by)
         upserts = {"nodes": adding_up([*by, NODE], FREQUENCY), "pairs": adding_up([*by, X, Y], "fxy")}
-        self.store = StateStore(spark, folder, upserts)
+        self.store = StateStore(spark, folder, upserts, sorted_by={"facts": OCCURRENCE})
 
     def merge(self, incidence: DataFrame, batch: int | None = None) -> None:
         """Pair each new node with all that its occurrence holds, however long ago. Known facts change nothing."""
@@ -79,7 +79,7 @@ class StoredFrequencies:
     """Per node: its exact ``frequency``, its number of ``mentions`` with repeats, and the latest ``noted_at``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = StateStore(spark, folder, {"nodes": self._per_node})
+        self.store = StateStore(spark, folder, {"nodes": self._per_node}, sorted_by={"facts": OCCURRENCE})
 
     def merge(self, mentions: DataFrame, batch: int | None = None) -> None:
         """Add a load. Repeated rows count as mentions, so only its ``batch`` number marks a load as already seen."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairloom.columns import NODE, OCCURRENCE
+from pairloom.incremental.history import touched
 from pairloom.sources.state import StateStore, adding_up
 from pairloom.workspace import materialize, scratch_scope
 
@@ -19,7 +20,7 @@ class StoredEpisodes:
     """Each occurrence's episodes: dates belong together while each is at most ``max_gap_days`` after the one before."""
 
     def __init__(self, spark: SparkSession, folder: str, date: str, max_gap_days: int):
-        self.store = StateStore(spark, folder, {"episodes": _net})
+        self.store = StateStore(spark, folder, {"episodes": _net}, sorted_by={"episodes": OCCURRENCE})
         self._date = date
         self._max_gap_days = max_gap_days
 
@@ -40,7 +41,8 @@ class StoredEpisodes:
 
     def _within_reach(self, load: DataFrame) -> DataFrame:
         """The stored episodes near the range of dates that the load has for their occurrence."""
-        stored = self.store.read("episodes", like=load.withColumn(NODES, F.array(NODE))).select(_EPISODE)
+        written = self.store.written_rows("episodes", like=load.withColumns({NODES: F.array(NODE), "copies": F.lit(1)}))
+        stored = _net(touched(written, load, [OCCURRENCE])).select(_EPISODE)
         reach = load.groupBy(F.col(OCCURRENCE).alias("loaded")).agg(
             F.date_sub(F.min(FIRST), self._max_gap_days).alias("since"),
             F.date_add(F.max(LAST), self._max_gap_days).alias("until"),

@@ -1,15 +1,31 @@
-"""Look a small load up in a long history. The history is only scanned, as long as the load's keys can be broadcast."""
+"""Look a small load up in a long history, reading only the files and pages that can hold the load's keys."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pairloom.operators.lookup import will_be_broadcast
+
+KEY_RANGES = 128
 
 
 def touched(history: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` whose key appears in ``load``."""
+    """The rows of ``history``, which is stored sorted by the last column of ``key``, whose key appears in ``load``."""
+    if not will_be_broadcast(history):
+        history = history.where(_covering(load, key[-1]))
     return history.join(load.select(*key).distinct(), list(key), "left_semi")
 
 
 def unseen(load: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``load`` whose key is not in ``history``."""
     return load.join(touched(history, load, key), list(key), "left_anti")
+
+
+def _covering(load: DataFrame, column: str) -> Column:
+    """A filter that Parquet can apply: a few ranges that hold all the load's values, single ones if it has few."""
+    ranges = load.select(column).dropna().distinct().repartitionByRange(KEY_RANGES, column)
+    bounds = ranges.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    return reduce(operator.or_, (F.col(column).between(low, high) for _, low, high in bounds), F.lit(False))

@@ -13,20 +13,20 @@ from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, earlier, mentions
 from pairloom.sources.clinical import LOADED_AT, fact_rows, person_incidence
 from pairloom.sources.tables import Tables
-from pairloom.workspace import materialize, scratch_path
+from pairloom.workspace import materialize, output_path
 
 
 def pair_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Concept pair counts kept current one year of loads at a time, beside the counts of the first build."""
     facts = person_incidence(Tables.in_folder(spark, folder), LOADED_AT)
-    stored = StoredCounts(spark, scratch_path(spark, "pair_counts"))
+    stored = StoredCounts(spark, output_path(spark, "pair_counts"))
     stored.merge(facts.where(earlier()))
     before = materialize(stored.pairs().withColumnRenamed("fxy", "fxy_before"))
 
     years = sorted(year for (year,) in facts.where(~earlier()).select(F.year(LOADED_AT)).distinct().collect())
     # The last load is merged twice, as when a scheduler retries a job that had in fact finished.
     for year in years + years[-1:]:
-        stored.merge(facts.where(F.year(LOADED_AT) == year))
+        stored.merge(facts.where((F.col(LOADED_AT) >= f"{year}-01-01") & (F.col(LOADED_AT) < f"{year + 1}-01-01")))
     return as_concepts(stored.counts().observed().drop(COHORT).join(before, [X, Y], "left").fillna({"fxy_before": 0}))
 
 
@@ -44,7 +44,7 @@ PAIR_COUNTS_MERGE_SQL = sql.statement(
 def corrected_facts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert later and corrected records into stored facts and counts; give the persons each pair gained and lost."""
     records = fact_rows(Tables.in_folder(spark, folder), *RECORD_FIELDS)
-    stored = CorrectedCounts(spark, scratch_path(spark, "records"))
+    stored = CorrectedCounts(spark, output_path(spark, "corrected_records"))
     stored.merge(records.where(earlier()))
     return as_concepts(stored.merge_and_report(records.where(~earlier())))
 
@@ -68,7 +68,7 @@ CORRECTED_FACTS_UPSERT_SQL = sql.statement(
 
 def dictionary_extend(spark: SparkSession, folder: str) -> DataFrame:
     """A saved dictionary of terms after new ones are added, with each old term's number before and after."""
-    rows, path = mentions(spark, folder), scratch_path(spark, "registry")
+    rows, path = mentions(spark, folder), output_path(spark, "term_registry")
     NodeRegistry(spark, path).extend(rows.where(earlier()))
     registry = NodeRegistry(spark, path)
     first = registry.dictionary().toDF(NODE, "old_number")
@@ -89,7 +89,7 @@ DICTIONARY_EXTEND_SQL = sql.statement(
 def embeddings_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """A stored embedding table after a refresh that encodes only new and reworded descriptions."""
     rows = mentions(spark, folder)
-    stored = StoredEmbeddings(spark, scratch_path(spark, "embeddings"), BigramEncoder())
+    stored = StoredEmbeddings(spark, output_path(spark, "term_embeddings"), BigramEncoder())
     stored.refresh(current_descriptions(rows.where(earlier()), LOADED_AT))
     return stored.refresh(current_descriptions(rows, LOADED_AT))
 

@@ -41,18 +41,23 @@ def keeping_latest(key: Sequence[str], version: str) -> Upsert:
 class StateStore:
     """The tables under ``folder``. ``upserts`` has the rule of each keyed table; the others only gain rows.
 
-    A table read from the store stays readable for at least ``READABLE_VERSIONS`` further commits.
+    A table named in ``sorted_by`` is written in ranges of that column, so that a filter on it skips most files. A
+    table read from the store stays readable for at least ``READABLE_VERSIONS`` further commits.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, upserts: Mapping[str, Upsert] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        upserts: Mapping[str, Upsert] | None = None,
+        sorted_by: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder)
         self._upserts = upserts or {}
+        self._sorted_by = sorted_by or {}
         self._manifests = SharedPath(spark, self.folder) / "manifests"
-        published = [name for name in self._manifests.children() if name.endswith(".json")]
-        self._manifest = {"version": 0, "batch": -1, "tables": {}}
-        if published:
-            self._manifest = json.loads((self._manifests / published[-1]).read_text())
+        [self._manifest] = self._published(slice(-1, None)) or [{"version": 0, "batch": -1, "tables": {}}]
         self._written: dict[str, OwnFolder] = {}
         self._recent: deque[set[str]] = deque(maxlen=READABLE_VERSIONS + 1)
 
@@ -97,6 +102,20 @@ class StateStore:
         self._manifest = manifest
         self._remove_superseded()
 
+    def expired_folders(self) -> list[str]:
+        """Data folders that only expired versions list, and that can therefore be deleted at any time.
+
+        A store removes only what it wrote itself, so these pile up if every load is merged by a new process.
+        """
+        expired = set().union(*map(_folders, self._published(slice(-READABLE_VERSIONS - 1))))
+        expired = expired.difference(*map(_folders, self._published(slice(-READABLE_VERSIONS - 1, None))))
+        data = SharedPath(self.spark, self.folder) / "data"
+        return [str(data / name) for name in data.children() if name in expired]
+
+    def _published(self, versions: slice) -> list[dict]:
+        names = [name for name in self._manifests.children() if name.endswith(".json")]
+        return [json.loads((self._manifests / name).read_text()) for name in names[versions]]
+
     def _add(self, name: str, rows: DataFrame, keep_stored: bool) -> dict:
         """Write ``rows``, and return the table's new entry. Folders of one tier are compacted into the next tier."""
         stored = self._manifest["tables"].get(name) if keep_stored else None
@@ -113,7 +132,7 @@ class StateStore:
     def _write(self, name: str, rows: DataFrame, tier: int) -> dict:
         folder = OwnFolder(self.spark, f"{self.folder}/data", name)
         self._written[folder.name] = folder
-        rows.write.parquet(str(folder))
+        (rows.orderBy(self._sorted_by[name]) if name in self._sorted_by else rows).write.parquet(str(folder))
         return {"folder": folder.name, "tier": tier}
 
     def _scan(self, schema: dict, parts: list[dict]) -> DataFrame:
@@ -125,6 +144,10 @@ class StateStore:
 
     def _remove_superseded(self) -> None:
         """Remove folders that this object wrote and that no recent version lists. Those of earlier runs are left."""
-        self._recent.append({part["folder"] for table in self._manifest["tables"].values() for part in table["parts"]})
+        self._recent.append(_folders(self._manifest))
         for name in set(self._written).difference(*self._recent):
             self._written.pop(name).remove()
+
+
+def _folders(manifest: dict) -> set[str]:
+    return {part["folder"] for table in manifest["tables"].values() for part in table["parts"]}

@@ -10,6 +10,7 @@ from pairloom.incremental.corrections import CorrectedCounts
 from pairloom.incremental.counts import StoredCounts
 from pairloom.incremental.embeddings import StoredEmbeddings
 from pairloom.incremental.episodes import StoredEpisodes
+from pairloom.incremental.history import touched
 from pairloom.incremental.registry import NodeRegistry
 from pairloom.sources import state
 from pairloom.sources.state import StateStore, adding_up
@@ -54,6 +55,25 @@ def test_compaction_keeps_totals_and_removes_only_this_runs_folders(spark, tmp_p
     assert inherited.exists() and len(list((tmp_path / "data").iterdir())) == 2
 
 
+def test_folders_left_by_earlier_processes_are_reported_once_no_version_needs_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "READABLE_VERSIONS", 1)
+    tally_store(spark, tmp_path).commit({"tally": tallies(spark, [("lasting", 1)])})
+    for number in range(5):
+        tally_store(spark, tmp_path).commit(replacements={"latest": tallies(spark, [("a", number)])})
+    expired = tally_store(spark, tmp_path).expired_folders()
+    assert sorted(spark.read.parquet(*expired).collect()) == [("a", 0), ("a", 1), ("a", 2)]
+
+
+def test_a_small_load_reads_only_its_part_of_the_history(spark, like_a_cluster, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"})
+    store = StateStore(spark, str(tmp_path), sorted_by={"facts": "key"})
+    store.commit({"facts": spark.range(100_000).select(F.pmod(F.xxhash64("id"), 5_000).alias("key"))})
+    found = touched(store.read("facts"), small_table(spark, [(17,), (4_000,), (None,)], "key bigint"), ["key"])
+    assert {row.key for row in found.collect()} == {17, 4_000}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 20_000
+
+
 def test_new_nodes_pair_with_held_ones_and_a_repeated_load_changes_nothing(spark, tmp_path):
     stored = StoredCounts(spark, str(tmp_path))
     late = incidence_of(spark, [(2, 10), (1, 10), (4, 10), (4, 11)])

@@ -66,6 +66,16 @@ def test_pairs_are_counted_once(interrupted):
     assert by_pair(interrupted(jobs.pair_count_job, 1).pairs()) == {("1", "2"): 1, ("1", "3"): 1, ("2", "3"): 1}
 
 
+def test_monthly_pairs_are_counted_once(interrupted):
+    pairs = interrupted(jobs.monthly_pair_job, 1).pairs()
+    assert sorted(pairs.collect()) == [(NOW.date(), *pair, 1) for pair in (("1", "2"), ("1", "3"), ("2", "3"))]
+
+
+def test_episodes_are_extended_once(interrupted):
+    episodes = interrupted(jobs.care_episode_job, 1).episodes().select("occurrence_id", "nodes")
+    assert sorted(episodes.collect()) == [(10, [1, 2, 3]), (11, [2]), (12, [4])]
+
+
 def test_numbers_last_and_rows_are_written_once(interrupted):
     registry = interrupted(jobs.node_registry_job, 1)
     assert dict(registry.dictionary().collect()) == {"2": 1, "3": 2, "1": 3, "4": 4}
