@@ -13,6 +13,7 @@ from pairloom.operators.fusion import FusionModel, fit_fusion, fuse_scores
 from pairloom.operators.incidence import from_facts
 from pairloom.operators.pruning import top_edges
 from pairloom.operators.ranking import keep_top_n
+from pairloom.operators.regularity import IrregularScoreError
 from pairloom.operators.scoring import score_pairs
 from pairloom.operators.vectors import node_vectors
 from pairloom.plans.clinical import ClinicalEdgeJob, mine_clinical_graph
@@ -36,6 +37,7 @@ __all__ = [
     "Encoder",
     "FusionModel",
     "HostedEncoder",
+    "IrregularScoreError",
     "MinedGraph",
     "MissingInputError",
     "Score",

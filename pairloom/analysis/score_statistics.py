@@ -1,35 +1,45 @@
 """Statistics of the scores over all pairs, computed on count profiles instead of on a row per pair."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import combinations
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import COUNTS, X, Y
 from pairloom.functions.scaling import rank_key
-from pairloom.functions.scores import DEFAULT_SCORES, Score, score_names
+from pairloom.functions.scores import DEFAULT_SCORES, Score, numbered, score_names
 from pairloom.operators.cooccurrence import Cooccurrence
 from pairloom.operators.fusion import FusionModel, fit_fusion
+from pairloom.operators.lookup import lookup
 from pairloom.operators.moments import moments
 from pairloom.operators.ordering import running_sum
 from pairloom.operators.pruning import contenders
 from pairloom.operators.ranking import top_under_each
-from pairloom.operators.scoring import add_scores, log_maxima, scale_scores
+from pairloom.operators.scoring import add_scores, log_maxima, profiles_for, scale_scores, scored_edges
 from pairloom.workspace import concurrently, materialize, small_table
 
 PAIRS = "pairs"
 
 
-def scaled_profiles(counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES) -> DataFrame:
-    """``fxy`` and the scaled scores of all pairs, one row per distinct set of counts with its number of ``pairs``."""
-    distinct = materialize(_profiles(counts, scores).groupBy(*COUNTS).agg(F.sum(PAIRS).alias(PAIRS)))
-    return scale_scores(add_scores(distinct, scores), scores).select("fxy", *score_names(scores), PAIRS)
-
-
 def fit_fusion_on_all_pairs(counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES) -> FusionModel:
     """The fusion model of the unpruned edge table, without building that table."""
-    return fit_fusion(scaled_profiles(counts, scores), score_names(scores), PAIRS)
+    return _fit(_distinct_profiles(counts, scores), scores)
+
+
+def all_edges_with_model(
+    counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES
+) -> tuple[DataFrame, FusionModel]:
+    """The unpruned edge table and its fusion model. Neither the scaling nor the fit reads the table."""
+    profiles = _distinct_profiles(counts, scores)
+    edges, model = concurrently(
+        profiles.sparkSession,
+        lambda: scored_edges(counts.all_pairs(), scores, scale_on=profiles),
+        lambda: _fit(profiles, scores),
+    )
+    return edges, model
 
 
 def score_quantiles(
@@ -39,8 +49,7 @@ def score_quantiles(
 
     The scores are scaled over all pairs, as in the full edge table.
     """
-    counts = counts.fully_listed()
-    maxima = log_maxima(add_scores(_profiles(counts, scores), scores), scores)
+    maxima = log_maxima(add_scores(profiles_for(counts, scores), scores), scores)
     scaled = scale_scores(add_scores(counts.observed(), scores), scores, maxima=maxima)
     shares = [percentile / 100 for percentile in percentiles]
     names = score_names(scores)
@@ -55,15 +64,15 @@ def score_quantiles(
 
 def agreement(counts: Cooccurrence, top_n: int, scores: Sequence[Score] = DEFAULT_SCORES) -> DataFrame:
     """For each two scores: ``pearson`` and ``spearman`` correlation over all pairs, and their ``shared_top_edges``."""
-    spark = counts.nodes.sparkSession
-    names = sorted(score_names(scores))
+    spark, scores = counts.nodes.sparkSession, sorted(scores, key=attrgetter("name"))
+    names, private = score_names(scores), score_names(numbered(scores))
     couples = list(combinations(range(len(names)), 2))
-    profiles = scaled_profiles(counts, scores)
+    profiles = _scaled(_distinct_profiles(counts, scores), scores)
     values, ranks, shared = concurrently(
         spark,
-        lambda: moments(profiles, names, PAIRS),
-        lambda: moments(_mean_ranks(profiles, names), names, PAIRS),
-        lambda: _shared_top_edges(contenders(counts, top_n, scores).select(X, Y, *names), names, couples, top_n),
+        lambda: moments(profiles, private, PAIRS),
+        lambda: moments(_mean_ranks(profiles, private), private, PAIRS),
+        lambda: _shared_top_edges(contenders(counts, top_n, scores).select(X, Y, *private), private, couples, top_n),
     )
     rows = [
         (names[first], names[second], values.correlation(first, second), ranks.correlation(first, second), edges)
@@ -73,11 +82,19 @@ def agreement(counts: Cooccurrence, top_n: int, scores: Sequence[Score] = DEFAUL
     return small_table(spark, rows, schema)
 
 
-def _profiles(counts: Cooccurrence, scores: Sequence[Score]) -> DataFrame:
-    """Profiles ignore which stranger is ``x``, so a score that may depend on that has to see every pair."""
-    if all(score.regular for score in scores):
-        return counts.fully_listed().profiles()
-    return counts.all_pairs().withColumn(PAIRS, F.lit(1))
+def _distinct_profiles(counts: Cooccurrence, scores: Sequence[Score]) -> DataFrame:
+    return materialize(profiles_for(counts, scores).groupBy(*COUNTS).agg(F.sum(PAIRS).alias(PAIRS)))
+
+
+def _scaled(profiles: DataFrame, scores: Sequence[Score]) -> DataFrame:
+    """Each profile's number of ``pairs`` and its scaled scores, under their ``numbered`` names."""
+    scores = numbered(scores)
+    return scale_scores(add_scores(profiles, scores), scores).select(*score_names(scores), PAIRS)
+
+
+def _fit(profiles: DataFrame, scores: Sequence[Score]) -> FusionModel:
+    model = fit_fusion(_scaled(profiles, scores), score_names(numbered(scores)), PAIRS)
+    return replace(model, names=score_names(scores))
 
 
 def _mean_ranks(profiles: DataFrame, names: list[str]) -> DataFrame:
@@ -91,11 +108,11 @@ def _mean_ranks(profiles: DataFrame, names: list[str]) -> DataFrame:
     levels = values.groupBy("index", "key").agg(F.sum(PAIRS).alias("tied"))
     levels = running_sum(levels, ["index", "key"], "tied", "last")
     levels = materialize(levels.select("index", "key", (F.col("last") - (F.col("tied") - 1) / 2).alias("rank")))
-    for index, (name, key) in enumerate(zip(names, keys)):
-        ranks = levels.where(F.col("index") == index).drop("index")
-        ranked = profiles.join(ranks, key == F.col("key"), "left")
-        profiles = ranked.withColumn(name, F.col("rank")).drop(*ranks.columns)
-    return materialize(profiles)
+    ranked = keyed = profiles.withColumns(dict(zip(names, keys)))
+    for index, name in enumerate(names):
+        ranks = levels.where(F.col("index") == index).select(F.col("key").alias(name), "rank")
+        ranked = lookup(ranked, ranks, name, "left", count_in=keyed).withColumn(name, F.col("rank")).drop("rank")
+    return materialize(ranked)
 
 
 def _shared_top_edges(edges: DataFrame, names: list[str], couples: list[tuple[int, int]], n: int) -> list[int]:

@@ -1,8 +1,9 @@
 """Association scores: named Spark expressions over a pair's four counts."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -20,7 +21,7 @@ class Score:
 
     ``regular`` lets pruning skip most pairs. It promises that the formula is a built-in expression; that as ``fy``
     alone grows, the score never rises and then falls; and that for nodes which never meet it is either always null,
-    or not negative, the same in both directions, and never falling.
+    or not negative, the same in both directions, and never falling. Pruning checks this on the frequencies at hand.
     """
 
     name: str
@@ -38,17 +39,26 @@ class Score:
         return self.formula(*(column.cast("double") for column in columns)).cast("double")
 
 
-def score_names(scores: Sequence[Score]) -> list[str]:
-    """The names of ``scores``, checked to be usable as output columns."""
+def score_names(scores: Sequence[Score], beside: Sequence[str] = ()) -> list[str]:
+    """The names of ``scores``, checked to be usable as columns ``beside`` the given ones and a pair's two ids."""
     names = [score.name for score in scores]
-    if not names:
-        raise ValueError("give at least one score")
-    columns = [name.lower() for name in (*names, *(score.raw_name for score in scores), X, Y, *COUNTS)]
-    if len(set(columns)) < len(columns) or not all(name.isidentifier() for name in names):
-        raise ValueError(f"score names must be distinct identifiers that are not pair or count columns: {names}")
+    if not names or not all(names):
+        raise ValueError("give at least one score, and a name for each")
+    columns = Counter(name.lower() for name in (*names, *{X, Y, *beside}))
+    if clashes := [name for name, count in columns.items() if count > 1]:
+        raise ValueError(f"the result would have more than one column named {', '.join(clashes)}")
     return names
 
 
+def numbered(scores: Sequence[Score]) -> list[Score]:
+    """The same scores under positional names, which no working column can overwrite."""
+    return [replace(score, name=f"score{position}") for position, score in enumerate(scores)]
+
+
+def is_built_in(score: Score) -> bool:
+    return any(score.formula is known.formula for known in DEFAULT_SCORES)
+
+
 class _Cell(NamedTuple):
     """A cell of a pair's 2x2 presence table. It holds ``excess / N`` more occurrences than chance would give it."""
 

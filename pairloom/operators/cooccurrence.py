@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, COUNTS, FREQUENCY, NODE, OCCURRENCE, X, Y
 from pairloom.functions.hashing import bucket, every_bucket
-from pairloom.functions.statistics import pairs_among
-from pairloom.operators.baskets import PAIRS_PER_TASK, Baskets, every_pair, pack
+from pairloom.operators.baskets import PAIRS_PER_TASK, Baskets, pack
+from pairloom.operators.classes import CLASS, class_pairs, ordered_class_pairs
 from pairloom.operators.incidence import from_facts
 from pairloom.workspace import materialize, materialize_all, task_count
 
@@ -61,8 +61,36 @@ class Cooccurrence:
         return pairs.where(F.col("fxy") >= min_count)
 
     def all_pairs(self) -> DataFrame:
-        """The pair-count table of all pairs ``x < y``; ``fxy`` is 0 for strangers."""
-        return self.complete(self.listed.unionByName(self._unlisted()))
+        """The pair-count table of all pairs ``x < y``; ``fxy`` is 0 for strangers.
+
+        Each node meets each block of the vocabulary in one row that has both sides' counts and the node's listed
+        partners in the block. The pairs are generated from those rows last, and are never shuffled.
+        """
+        self.require_one_cohort()
+        blocks = max(1, math.ceil(self.node_count / STRANGER_BLOCK_SIZE))
+        tasks = task_count(self.nodes.sparkSession, self.node_count**2, PAIRS_PER_TASK)
+        tile, node = ["band", "block"], F.struct(NODE, FREQUENCY, self.giant_bits(), COHORT)
+        placed = self.nodes.withColumn("block", bucket(blocks, NODE))
+        members = placed.groupBy("block").agg(F.sort_array(F.collect_list(node)).alias("members"))
+        members = members.withColumn("band", every_bucket(blocks)).repartition(tasks, *tile)
+
+        slot = F.row_number().over(Window.partitionBy("block").orderBy(NODE)) - 1
+        listed = self.listed.join(placed.select(F.col(NODE).alias(Y), "block", slot.alias("slot")), Y)
+        rows = (
+            self.nodes.select(F.col(NODE).alias(X), node.alias("x"), every_bucket(blocks).alias("block"))
+            .unionByName(listed.select(X, "block", F.struct("slot", "fxy").alias("partner")), allowMissingColumns=True)
+            .withColumn("band", bucket(blocks, X))
+            .repartition(tasks, *tile)
+            .groupBy(*tile, X)
+            .agg(F.any_value("x", True).alias("x"), F.collect_list("partner").alias("partners"))
+            .join(members.hint("shuffle_hash"), tile)
+        )
+        partners_first = F.array_union("partners.slot", F.sequence(F.lit(0), F.size("members") - 1))
+        pairs = rows.select("x", "members", "partners", F.posexplode(partners_first).alias("turn", "slot"))
+        x, y = F.col("x"), F.col("members")[F.col("slot")]
+        fxy = F.coalesce(F.get("partners", F.col("turn"))["fxy"], F.lit(0)) + self._shared_giants(x[GIANTS], y[GIANTS])
+        counted = pairs.where(x[NODE] < y[NODE]).select(x[NODE], y[NODE], x[FREQUENCY], y[FREQUENCY], fxy, x[COHORT])
+        return counted.toDF(X, Y, *COUNTS)
 
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add the four counts to any pairs ``x < y`` of these nodes."""
@@ -76,7 +104,7 @@ class Cooccurrence:
         return (
             pairs.join(xs.toDF(*self.by, X, "fx", "x_giants", COHORT), [*self.by, X], "left")
             .join(ys.toDF(*self.by, Y, "fy", "y_giants"), [*self.by, Y], "left")
-            .withColumn("fxy", F.col("fxy") + self._shared_giants("x_giants", "y_giants"))
+            .withColumn("fxy", F.col("fxy") + self._shared_giants(F.col("x_giants"), F.col("y_giants")))
             .select(*self.by, X, Y, "fx", "fy", *rest, COHORT)
         )
 
@@ -90,23 +118,28 @@ class Cooccurrence:
             return self
         return Cooccurrence(self.nodes.drop(GIANTS), materialize(self.observed().select(X, Y, "fxy")))
 
-    def profiles(self) -> DataFrame:
-        """The four counts of all pairs without their ids; ``pairs`` says how many pairs a row stands for.
+    def profiles(self, directed: bool = False) -> DataFrame:
+        """The four counts of all pairs ``x < y`` without their ids; ``pairs`` says how many pairs a row stands for.
 
-        Unlisted pairs with the same counts share a row, with ``fx <= fy``. A statistic over all pairs can thus be
-        exact while reading far fewer rows, provided that it treats those pairs the same in both directions.
+        Unlisted pairs with the same counts share a row, so a statistic over all pairs can be exact while reading far
+        fewer rows. Unless ``directed``, strangers are given with ``fx <= fy``, which is cheaper to work out.
         """
         self.require_one_cohort()
-        classes = self.nodes.groupBy(FREQUENCY, self.giant_bits(), COHORT).agg(F.count("*").alias("size"))
-        node_class = F.struct(classes.columns)
-        unlike = every_pair(classes, node_class, classes.count()).withColumn("pairs", F.col("x.size") * F.col("y.size"))
-        alike = classes.select(node_class, node_class, pairs_among(F.col("size")))
-        shared = self._shared_giants(f"x.{GIANTS}", f"y.{GIANTS}")
-        possible = unlike.union(alike).select(f"x.{FREQUENCY}", f"y.{FREQUENCY}", shared, f"x.{COHORT}", "pairs")
-
-        as_if_unlisted = self.complete(self.listed.withColumn("fxy", F.lit(0)))
-        taken = as_if_unlisted.select(F.least("fx", "fy"), F.greatest("fx", "fy"), "fxy", COHORT, F.lit(-1))
-        unlisted = possible.union(taken).toDF(*COUNTS, "pairs").groupBy(*COUNTS).agg(F.sum("pairs").alias("pairs"))
+        shared = self._shared_giants(F.col("x")[GIANTS], F.col("y")[GIANTS])
+        nodes = self.nodes.select(NODE, F.struct(FREQUENCY, self.giant_bits(), COHORT).alias(CLASS))
+        classes = ordered_class_pairs(nodes) if directed else class_pairs(nodes)
+        if self.giant_count and not directed:
+            in_giants = ordered_class_pairs(nodes.where(F.col(CLASS)[GIANTS] != 0))
+            classes = classes.where(shared == 0).union(in_giants.where(shared > 0))
+        possible = classes.select(f"x.{FREQUENCY}", f"y.{FREQUENCY}", shared, f"x.{COHORT}", "pairs")
+
+        as_if_unlisted = self.complete(self.listed.withColumn("fxy", F.lit(0))).select(*COUNTS, F.lit(-1))
+        unlisted = possible.union(as_if_unlisted).toDF(*COUNTS, "pairs")
+        if not directed:
+            ends = {"fx": F.least("fx", "fy"), "fy": F.greatest("fx", "fy")}
+            apart = F.col("fxy") == 0
+            unlisted = unlisted.withColumns({end: F.when(apart, ends[end]).otherwise(F.col(end)) for end in ends})
+        unlisted = unlisted.groupBy(*COUNTS).agg(F.sum("pairs").alias("pairs"))
         return unlisted.where(F.col("pairs") > 0).union(self.complete(self.listed).select(*COUNTS, F.lit(1)))
 
     def with_cohort_size(self, size: int | DataFrame) -> "Cooccurrence":
@@ -143,8 +176,8 @@ class Cooccurrence:
         if self.by:
             raise ValueError("pairs that never meet are defined for one cohort only")
 
-    def _shared_giants(self, ours: str, theirs: str) -> Column:
-        return F.bit_count(F.col(ours).bitwiseAND(F.col(theirs))) if self.giant_count else F.lit(0)
+    def _shared_giants(self, ours: Column, theirs: Column) -> Column:
+        return F.bit_count(ours.bitwiseAND(theirs)) if self.giant_count else F.lit(0)
 
     def _pairs_in_giants(self, min_count: int) -> DataFrame:
         """Pairs with ``fxy`` 0, some repeated, that include all those which share ``min_count`` giants."""
@@ -153,30 +186,6 @@ class Cooccurrence:
         pairs = pack_occurrences(held.where(F.getbit(GIANTS, F.col(OCCURRENCE)) == 1)).pairs()
         return pairs.select("x", "y", F.lit(0)).toDF(X, Y, "fxy")
 
-    def _unlisted(self) -> DataFrame:
-        """Each node takes each block of the vocabulary and strikes out its partners; the rest is never shuffled."""
-        self.require_one_cohort()
-        blocks = max(1, math.ceil(self.node_count / STRANGER_BLOCK_SIZE))
-        tasks = task_count(self.nodes.sparkSession, self.node_count**2, PAIRS_PER_TASK)
-        tile = ["band", "block"]
-        members = (
-            self.nodes.groupBy(bucket(blocks, NODE).alias("block"))
-            .agg(F.collect_list(NODE).alias("members"))
-            .withColumn("band", every_bucket(blocks))
-            .repartition(tasks, *tile)
-        )
-        partners = (
-            self.nodes.select(F.col(NODE).alias(X), every_bucket(blocks).alias("block"))
-            .unionByName(self.listed.select(X, Y, bucket(blocks, Y).alias("block")), allowMissingColumns=True)
-            .withColumn("band", bucket(blocks, X))
-            .repartition(tasks, *tile)
-            .groupBy(*tile, X)
-            .agg(F.collect_list(Y).alias("partners"))
-        )
-        others = F.explode(F.array_except("members", "partners"))
-        pairs = partners.join(members.hint("shuffle_hash"), tile).select(X, others.alias(Y), F.lit(0).alias("fxy"))
-        return pairs.where(F.col(X) < F.col(Y))
-
 
 def count_cooccurrence(incidence: DataFrame, by: Sequence[str] = ()) -> Cooccurrence:
     """Count nodes and pairs, with the occurrences seen as the cohort.

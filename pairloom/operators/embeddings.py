@@ -6,23 +6,31 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from pairloom.columns import DESCRIPTION, EMBEDDING, NODE, OCCURRENCE
+from pairloom.columns import DESCRIPTION, EMBEDDING, NODE, OCCURRENCE, X, Y, quoted
 from pairloom.functions.arrays import from_matrix
 from pairloom.functions.encoders import Encoder
-from pairloom.operators.cooccurrence import pack_occurrences
+from pairloom.operators.cooccurrence import both_directions, pack_occurrences
+from pairloom.operators.lookup import lookup
+from pairloom.workspace import shuffle_partitions
 
 BATCH_SIZE = 1024
+NEIGHBOR_EMBEDDING = "neighbor_embedding"
 
 
-def embed_descriptions(nodes: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE) -> DataFrame:
+def embed_descriptions(
+    nodes: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE, tasks: int | None = None
+) -> DataFrame:
     """Add the ``embedding`` of each row's whole ``node_description``; rows without one are left out.
 
     The encoder gets at most ``batch_size`` texts per call, and its replies are matched by position. A reply with
     the wrong number or length of vectors fails the job. Store the result if it is read more than once.
+
+    Encoding costs far more than the texts' bytes suggest, so they are dealt to a fixed number of ``tasks``: by
+    default one per core or shuffle partition. Ask for fewer to stay within a service's rate limit.
     """
     if batch_size < 1:
         raise ValueError(f"the batch size must be positive: {batch_size}")
@@ -34,7 +42,13 @@ def embed_descriptions(nodes: DataFrame, encoder: Encoder, batch_size: int = BAT
                 yield rows.append_column(EMBEDDING, from_matrix(_encode(encoder, rows[DESCRIPTION].to_pylist())))
 
     schema = StructType(list(nodes.schema)).add(EMBEDDING, ArrayType(DoubleType()))
-    return nodes.where(F.col(DESCRIPTION).isNotNull()).mapInArrow(embed, schema)
+    tasks = tasks or max(nodes.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(nodes.sparkSession))
+    return nodes.where(F.col(DESCRIPTION).isNotNull()).repartition(tasks, NODE).mapInArrow(embed, schema)
+
+
+def as_vector(embedding: str) -> Column:
+    """An array column as a dense ``pyspark.ml`` vector, null where the array is."""
+    return F.when(F.col(embedding).isNotNull(), array_to_vector(F.col(embedding)))
 
 
 def _encode(encoder: Encoder, texts: list[str]) -> np.ndarray:
@@ -51,7 +65,7 @@ def pool_embeddings(incidence: DataFrame, embeddings: DataFrame, dimension: int)
     """Per occurrence: its distinct ``nodes``, how many are ``embedded_nodes``, and the mean of their embeddings."""
     # Packing leaves an occurrence's nodes side by side, so their vectors are summed before any is shuffled.
     held = pack_occurrences(incidence).members(NODE)
-    rows = held.join(embeddings.select(NODE, EMBEDDING), NODE, "left")
+    rows = lookup(held, embeddings.select(NODE, EMBEDDING), NODE, "left", count_in=incidence)
     vector = array_to_vector(F.coalesce(EMBEDDING, F.array_repeat(F.lit(0.0), dimension)))
     pooled = rows.groupBy(OCCURRENCE).agg(
         F.count("*").alias("nodes"), F.count(EMBEDDING).alias("embedded_nodes"), Summarizer.sum(vector).alias("total")
@@ -59,3 +73,19 @@ def pool_embeddings(incidence: DataFrame, embeddings: DataFrame, dimension: int)
     embedded = F.col("embedded_nodes")
     mean = F.when(embedded > 0, F.transform(vector_to_array(F.col("total")), lambda entry: entry / embedded))
     return pooled.select(OCCURRENCE, "nodes", embedded, mean.alias(EMBEDDING))
+
+
+def neighbor_embeddings(edges: DataFrame, weight: str, embeddings: DataFrame, dimension: int) -> DataFrame:
+    """Per node with edges: its ``degree``, and as ``neighbor_embedding`` the mean of its neighbours' embeddings.
+
+    Each edge counts at both its ends, by its ``weight``. The mean is null if no neighbour with an embedding weighs
+    more than 0. It lets a node without a description borrow one from its company.
+    """
+    arcs = both_directions(edges.select(X, Y, F.col(quoted(weight)).alias("weight")))
+    rows = lookup(arcs, embeddings.select(F.col(NODE).alias(Y), EMBEDDING), Y, "left")
+    share = F.when(F.col(EMBEDDING).isNotNull() & (F.col("weight") > 0), F.col("weight"))
+    weighted = F.when(share > 0, F.transform(EMBEDDING, lambda entry: entry * F.col("weight")))
+    total = Summarizer.sum(array_to_vector(F.coalesce(weighted, F.array_repeat(F.lit(0.0), dimension))))
+    pooled = rows.groupBy(X).agg(F.count("*").alias("degree"), F.sum(share).alias("mass"), total.alias("total"))
+    mean = F.transform(vector_to_array(F.col("total")), lambda entry: entry / F.col("mass"))
+    return pooled.select(X, "degree", F.when(F.col("mass") > 0, mean)).toDF(NODE, "degree", NEIGHBOR_EMBEDDING)

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairloom.columns import quoted
 from pairloom.functions.scaling import clipped_logit
 from pairloom.operators.moments import moments
 from pairloom.sources.files import SharedPath
@@ -36,19 +36,21 @@ class FusionModel:
 
     def standardize(self, edges: DataFrame) -> DataFrame:
         """Add each score's standardized log-odds as ``<name>_z``."""
-        return edges.withColumns(
-            {
-                f"{name}_z": (clipped_logit(F.col(name)) - mean) / stddev if stddev else F.lit(0.0)
-                for name, mean, stddev in zip(self.names, self.means, self.stddevs)
-            }
-        )
+        return self._add(edges, {f"{name}_z": value for name, value in zip(self.names, self._standardized())})
 
     def transform(self, edges: DataFrame, keep_z: bool = False) -> DataFrame:
         """Add ``sim_score``, and with ``keep_z`` the standardized columns that it sums."""
-        z_names = [f"{name}_z" for name in self.names]
-        similarity = sum(F.col(name) * loading for name, loading in zip(z_names, self.loadings))
-        fused = self.standardize(edges).withColumn(SIMILARITY, similarity)
-        return fused if keep_z else fused.drop(*z_names)
+        similarity = sum(value * loading for value, loading in zip(self._standardized(), self.loadings))
+        return self._add(self.standardize(edges) if keep_z else edges, {SIMILARITY: similarity})
+
+    def _standardized(self) -> list[Column]:
+        parts = zip(logits(self.names), self.means, self.stddevs)
+        return [(logit - mean) / stddev if stddev else F.lit(0.0) for logit, mean, stddev in parts]
+
+    def _add(self, edges: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        if clashes := {name.lower() for name in self.names} & {name.lower() for name in columns}:
+            raise ValueError(f"fusion would overwrite the score {', '.join(sorted(clashes))}")
+        return edges.withColumns(columns)
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per score with its part in the model; no rows if there were too few edges to fit."""
@@ -65,14 +67,14 @@ class FusionModel:
         return cls(**json.loads(SharedPath(spark, path).read_text()))
 
 
-def add_logits(edges: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add each scaled score's clipped log-odds as ``<name>_logit``."""
-    return edges.withColumns({f"{name}_logit": clipped_logit(F.col(name)) for name in names})
+def logits(names: Sequence[str]) -> list[Column]:
+    """The clipped log-odds of the named scaled scores."""
+    return [clipped_logit(F.col(quoted(name))) for name in names]
 
 
-def logit_vector(names: Sequence[str]) -> Column:
-    """The scores' clipped log-odds as one ``pyspark.ml`` vector, for training other models on edges."""
-    return array_to_vector(F.array(*(clipped_logit(F.col(name)) for name in names)))
+def add_logits(edges: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add each scaled score's clipped log-odds as ``<name>_logit``."""
+    return edges.withColumns({f"{name}_logit": logit for name, logit in zip(names, logits(names))})
 
 
 def fit_fusion(edges: DataFrame, names: Sequence[str], weight: str | None = None) -> FusionModel:
@@ -81,7 +83,9 @@ def fit_fusion(edges: DataFrame, names: Sequence[str], weight: str | None = None
     The component is signed so that its loadings sum positive or, if they sum to 0, start positive.
     """
     size = len(names)
-    count, means, covariance = moments(add_logits(edges, names), [f"{name}_logit" for name in names], weight)
+    columns = [f"logit{position}" for position in range(size)]
+    rows = edges.select(*logits(names), weight or F.lit(1)).toDF(*columns, "weight")
+    count, means, covariance = moments(rows, columns, weight and "weight")
     stddevs = np.sqrt(np.diag(covariance))
     varying = np.flatnonzero(stddevs)
     loadings, share = np.zeros(size), 0.0

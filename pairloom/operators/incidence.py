@@ -52,7 +52,9 @@ def node_frequency(incidence: DataFrame) -> DataFrame:
 
 def node_descriptions(mentions: DataFrame) -> DataFrame:
     """One description for each node that has any: the smallest, so that the choice is repeatable."""
-    return mentions.dropna(subset=[NODE, DESCRIPTION]).groupBy(NODE).agg(F.min(DESCRIPTION).alias(DESCRIPTION))
+    # The least of strings is found by sorting, so the repeats are first removed by hashing.
+    wordings = mentions.select(NODE, DESCRIPTION).dropna().distinct()
+    return wordings.groupBy(NODE).agg(F.min_by(DESCRIPTION, DESCRIPTION).alias(DESCRIPTION))
 
 
 def node_catalog(mentions: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, X, Y
 from pairloom.functions.scaling import log_scaled, rank_key
-from pairloom.functions.scores import DEFAULT_SCORES, Score, score_names
+from pairloom.functions.scores import DEFAULT_SCORES, Score, numbered, score_names
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions
-from pairloom.operators.ranking import keep_top_n, rank_neighbors
+from pairloom.operators.ranking import BEST_RANK, keep_top_n, rank_neighbors
+from pairloom.operators.regularity import require_regular
 from pairloom.operators.scoring import add_scores, log_max_name, pair_table, scale_scores
-from pairloom.operators.unlisted import count_ahead, leading_unlisted
+from pairloom.operators.unlisted import count_frequent, leading_unlisted
 from pairloom.workspace import materialize, task_count
 
 _SEARCHES_PER_TASK = 1_000_000
@@ -28,6 +29,7 @@ def contending_counts(
         raise ValueError(f"the number of edges to keep must be positive: {n}")
     if not all(score.regular for score in scores) or (observed_only and not counts.giant_count):
         return pair_table(counts, symmetric, observed_only)
+    require_regular(counts, scores)
     listed = both_directions(counts.listed) if symmetric else counts.listed
     return counts.complete(listed.unionByName(materialize(leading_unlisted(counts, n, symmetric, observed_only))))
 
@@ -35,8 +37,9 @@ def contending_counts(
 def contenders(
     counts: Cooccurrence, n: int, scores: Sequence[Score], symmetric: bool = False, observed_only: bool = False
 ) -> DataFrame:
-    """``contending_counts`` with the scores, scaled exactly as they would be without leaving any pair out."""
-    return scale_scores(add_scores(contending_counts(counts, n, scores, symmetric, observed_only), scores), scores)
+    """``contending_counts`` with the ``numbered`` scores, scaled exactly as if no pair had been left out."""
+    pairs, scores = contending_counts(counts, n, scores, symmetric, observed_only), numbered(scores)
+    return scale_scores(add_scores(pairs, scores), scores)
 
 
 def top_edges(
@@ -50,8 +53,9 @@ def top_edges(
 
     A node ranks only the nodes with a larger id, unless ``symmetric``, and strangers too, unless ``observed_only``.
     """
-    names = score_names(scores)
-    return keep_top_n(contenders(counts, n, scores, symmetric, observed_only).select(X, Y, *names), names, n)
+    names = score_names(scores, beside=[BEST_RANK])
+    pairs = contenders(counts, n, scores, symmetric, observed_only).select(X, Y, *score_names(numbered(scores)))
+    return keep_top_n(pairs.toDF(X, Y, *names), names, n)
 
 
 def ranked_top_edges(
@@ -61,21 +65,42 @@ def ranked_top_edges(
 
     With regular scores, the strangers ahead of an edge are counted from their frequencies instead of being scored.
     """
-    names = score_names(scores)
-    ranks = [f"{name}_rank" for name in names]
+    names = score_names(scores, beside=[f"{score.name}_rank" for score in scores])
     counts = counts.fully_listed()
-    pairs = contenders(counts, n, scores, symmetric)
-    if not all(score.regular for score in scores):
-        return rank_neighbors(pairs.select(X, Y, *names), names).where(F.array_min(F.array(*ranks)) <= n)
-
-    kept = materialize(keep_top_n(pairs.select(X, Y, "fx", COHORT, *names, *map(log_max_name, scores)), names, n))
-    keys = F.array(*(_key(F.col(name)) for name in names)).alias("keys")
-    tasks = task_count(kept.sparkSession, counts.node_count * n * len(scores) ** 2, _SEARCHES_PER_TASK)
-    asking = kept.repartition(tasks, X).select(X, Y, keys, F.concat(*map(_frequencies_to_match, scores)).alias("bars"))
-    partners = pairs.where(F.col("fxy") > 0).select(X, Y, keys)
-    ahead = count_ahead(counts, asking, partners, symmetric).groupBy(X, Y)
-    ranked = ahead.agg(*((F.sum(F.col("ahead")[index]) + 1).alias(rank) for index, rank in enumerate(ranks)))
-    return ranked.join(kept, [X, Y], "left").select(X, Y, *names, *ranks)
+    pairs, scores = contenders(counts, n, scores, symmetric), numbered(scores)
+    private = score_names(scores)
+    if all(score.regular for score in scores):
+        ranked = _ranked_by_counting(counts, pairs, n, scores, symmetric)
+    else:
+        best_rank = F.array_min(F.array(*(f"{name}_rank" for name in private)))
+        ranked = rank_neighbors(pairs.select(X, Y, *private), private).where(best_rank <= n)
+    return ranked.toDF(X, Y, *names, *(f"{name}_rank" for name in names))
+
+
+def _ranked_by_counting(
+    counts: Cooccurrence, pairs: DataFrame, n: int, scores: Sequence[Score], symmetric: bool
+) -> DataFrame:
+    """Count the nodes ahead of each kept edge as if all were strangers, and correct that for the listed partners."""
+    names = score_names(scores)
+    keys = F.array(*(_key(F.col(name)) for name in names))
+    tasks = task_count(pairs.sparkSession, counts.node_count * n * len(scores) ** 2, _SEARCHES_PER_TASK)
+    kept = keep_top_n(pairs.select(X, Y, "fx", COHORT, *names, *map(log_max_name, scores)), names, n)
+    bars = F.concat(*map(_frequencies_to_match, scores))
+    kept = materialize(kept.repartition(tasks, X).select(X, Y, *names, keys.alias("keys"), bars.alias("bars")))
+
+    def correction(index: int) -> Column:
+        loses_ties = (F.col("rival") > F.col(Y)).cast("int")
+        is_ahead = F.col("rival_keys")[index] >= F.col("keys")[index] + loses_ties
+        was_counted = F.col("fy") >= F.col("bars")[2 * index + loses_ties]
+        return is_ahead.cast("long") - was_counted.cast("long")
+
+    partners = pairs.where(F.col("fxy") > 0).select(X, F.col(Y).alias("rival"), "fy", keys.alias("rival_keys"))
+    rivals = partners.join(kept, X).where(F.col("rival") != F.col(Y))
+    corrections = rivals.select(X, Y, *map(correction, range(len(names))))
+    strangers = count_frequent(counts, kept.select(X, Y, "bars"), symmetric)
+    ahead = strangers.select(X, Y, *(F.col("ahead")[index].alias(name) for index, name in enumerate(names)))
+    ranks = ahead.union(corrections).groupBy(X, Y).agg(*((F.sum(name) + 1).alias(f"{name}_rank") for name in names))
+    return kept.select(X, Y, *names).join(ranks, [X, Y])
 
 
 def _key(scaled: Column) -> Column:
@@ -95,13 +120,16 @@ def _frequencies_to_match(score: Score) -> Column:
     def stranger_key(frequency: Column) -> Column:
         return _key(log_scaled(score.of("fx", frequency, F.lit(0), COHORT), F.col(log_max_name(score))))
 
+    def reaches(frequency: Column, key: Column) -> Column:
+        # Passing the frequency through an array computes it once, however often the formula names it.
+        return F.transform(F.array(frequency), stranger_key)[0] >= key
+
     def least_reaching(key: Column) -> Column:
         def try_bit(too_low: Column, bit: Column) -> Column:
             trial = F.least(too_low + F.pow(F.lit(2.0), bit), most)
-            # Passing the trial through an array computes it once, however often the formula names it.
-            return F.when(F.transform(F.array(trial), stranger_key)[0] >= key, too_low).otherwise(trial)
+            return F.when(reaches(trial, key), too_low).otherwise(trial)
 
-        return F.aggregate(bits, F.lit(0.0), try_bit) + 1
+        return F.when((most > 0) & reaches(most, key), F.aggregate(bits, F.lit(0.0), try_bit)).otherwise(most) + 1
 
     own_key = _key(F.col(score.name))
     return F.transform(F.array(own_key, own_key + 1), least_reaching)

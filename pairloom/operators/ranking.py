@@ -51,7 +51,12 @@ def top_under_each(edges: DataFrame, names: Sequence[str], n: int) -> DataFrame:
 
 def keep_top_n(edges: DataFrame, names: Sequence[str], n: int) -> DataFrame:
     """The edges among their ``x`` node's ``n`` best under any named score, with the smallest rank as ``best_rank``."""
-    return top_under_each(edges, names, n).groupBy(edges.columns).agg(F.min(PLACE).alias(BEST_RANK))
+    if BEST_RANK in map(str.lower, edges.columns):
+        raise ValueError(f"the edges already have a column {BEST_RANK}")
+    # Under positional names, no column of the caller's can be overwritten by a working one.
+    private = {name: name if name in (X, Y) else f"column{position}" for position, name in enumerate(edges.columns)}
+    best = top_under_each(edges.toDF(*private.values()), [private[name] for name in names], n)
+    return best.groupBy(*private.values()).agg(F.min(PLACE)).toDF(*edges.columns, BEST_RANK)
 
 
 def rank_neighbors(edges: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairloom.columns import X, Y
 from pairloom.functions.scaling import log_scaled, scalable
-from pairloom.functions.scores import DEFAULT_SCORES, Score, score_names
+from pairloom.functions.scores import DEFAULT_SCORES, Score, is_built_in, numbered, score_names
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions, count_cooccurrence
 from pairloom.workspace import materialize
 
@@ -38,6 +38,7 @@ def scale_scores(
 
     The divisors are the rows' own ``log_maxima``, within each value of ``by``, unless ``maxima`` gives others.
     """
+    score_names(scores, beside=[*scored.columns, *map(log_max_name, scores)])
     maxima = log_maxima(scored, scores, by) if maxima is None else maxima
     if by:
         scored = scored.join(materialize(maxima), list(by), "left")
@@ -49,10 +50,37 @@ def scale_scores(
 
 
 def scored_edges(
-    pair_counts: DataFrame, scores: Sequence[Score] = DEFAULT_SCORES, by: Sequence[str] = (), keep: Sequence[str] = ()
+    pair_counts: DataFrame,
+    scores: Sequence[Score] = DEFAULT_SCORES,
+    by: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    scale_on: DataFrame | None = None,
 ) -> DataFrame:
-    """An edge table: each pair with its scaled scores, in the order given, after any counts named in ``keep``."""
-    return scale_scores(add_scores(pair_counts, scores), scores, by).select(*by, X, Y, *keep, *score_names(scores))
+    """An edge table: each pair with its scaled scores, in the order given, after any counts named in ``keep``.
+
+    ``scale_on`` is a smaller table with the same sets of counts, from which the maxima are then taken.
+    """
+    names, scores = score_names(scores, beside=[*by, *keep]), numbered(scores)
+    maxima = None if scale_on is None else log_maxima(add_scores(scale_on, scores), scores, by)
+    scaled = scale_scores(add_scores(pair_counts, scores), scores, by, maxima)
+    return scaled.select(*by, X, Y, *keep, *score_names(scores)).toDF(*by, X, Y, *keep, *names)
+
+
+def unpruned_edges(
+    counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False, observed_only: bool = False
+) -> DataFrame:
+    """The edge table of ``pair_table``. A table of all pairs is scaled on its profiles, and so generated only once."""
+    profiles = None if observed_only else profiles_for(counts, scores, symmetric)
+    return scored_edges(pair_table(counts, symmetric, observed_only), scores, scale_on=profiles)
+
+
+def profiles_for(counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False) -> DataFrame:
+    """Count profiles on which ``scores`` take the same values as on all pairs.
+
+    The built-in scores do not care which of two strangers is ``x``. Any other might.
+    """
+    profiles = counts.profiles(directed=not (symmetric or all(map(is_built_in, scores))))
+    return both_directions(profiles) if symmetric else profiles
 
 
 def pair_table(counts: Cooccurrence, symmetric: bool = False, observed_only: bool = False) -> DataFrame:
@@ -84,4 +112,4 @@ def score_pairs(
     directions.
     """
     score_names(scores)
-    return scored_edges(pair_table(counts_for_cohort(incidence, cohort_size), symmetric, observed_only), scores)
+    return unpruned_edges(counts_for_cohort(incidence, cohort_size), scores, symmetric, observed_only)

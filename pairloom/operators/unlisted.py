@@ -46,17 +46,14 @@ def leading_unlisted(counts: Cooccurrence, n: int, symmetric: bool = False, obse
     return leaders.withColumn("fxy", F.lit(0).cast("long"))
 
 
-def count_ahead(counts: Cooccurrence, edges: DataFrame, partners: DataFrame, symmetric: bool = False) -> DataFrame:
-    """For each edge and block, the numbers of its ``x`` node's pairs that rank ``ahead`` of it, one per score.
+def count_frequent(counts: Cooccurrence, edges: DataFrame, symmetric: bool = False) -> DataFrame:
+    """For each edge and block, how many nodes would rank ``ahead`` of it, per score, if ``x`` met none of them.
 
-    The counts must be fully listed. ``edges`` and the observed ``partners`` have an array of rank ``keys``. ``edges``
-    also has ``bars``: per score, the frequency from which a stranger ties with the edge, then that from which it
-    beats it.
+    ``edges`` has ``bars``: per score, the frequency from which a stranger ties with the edge, then that from which it
+    beats it. The edge's own ends are not counted, nor, unless ``symmetric``, the nodes before ``x``.
     """
     schema = StructType(counts.listed.select(X, Y).schema.fields).add("ahead", ArrayType(LongType()))
-    # Spark converts long runs of null arrays to Arrow very slowly, so the partners get empty ones.
-    partners = partners.withColumn("bars", F.array())
-    return _by_tile(counts, edges, partners, partial(_count_ahead, symmetric=symmetric), schema)
+    return _by_tile(counts, edges, edges.limit(0), partial(_count_frequent, symmetric=symmetric), schema)
 
 
 def _by_tile(
@@ -99,19 +96,48 @@ class _Tile:
         self.partners = band.filter(pc.and_not(pc.is_in(band[X], self.nodes), band["asks"])).sort_by(X)
         self.partner_positions = pc.index_in(self.partners[Y], self.block[NODE]).to_numpy()
 
-    def by_node(self, symmetric: bool) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Each node's asking rows, its partner rows, and a mask of its unlisted pairs over the block."""
-        node_ids = self.nodes.to_numpy(zero_copy_only=False)
-        before, after = (np.searchsorted(self.ids, node_ids, side) for side in ("left", "right"))
-        for index, (asking, met) in enumerate(zip(self._runs(self.askers), self._runs(self.partners))):
-            unlisted = np.ones(len(self.ids), bool)
-            unlisted[before[index] if symmetric else 0 : after[index]] = False
-            unlisted[self.partner_positions[met]] = False
-            yield asking, met, unlisted
-
-    def _runs(self, rows: pa.Table) -> Iterator[slice]:
-        bounds = np.searchsorted(pc.index_in(rows[X], self.nodes).to_numpy(), np.arange(len(self.nodes) + 1))
-        return map(slice, bounds[:-1], bounds[1:])
+    def by_node(self) -> Iterator[tuple[int, np.ndarray]]:
+        """For each asking node, the first position after it, and the positions of itself and of its partners."""
+        before, after = self.around(self.nodes)
+        bounds = np.searchsorted(pc.index_in(self.partners[X], self.nodes).to_numpy(), np.arange(len(self.nodes) + 1))
+        for own, later, first, last in zip(before, after, bounds, bounds[1:]):
+            yield later, np.append(self.partner_positions[first:last], np.arange(own, later))
+
+    def around(self, nodes: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids of the block lie below each of ``nodes``, and how many lie not above it."""
+        ids = nodes.to_numpy(zero_copy_only=False)
+        return np.searchsorted(self.ids, ids), np.searchsorted(self.ids, ids, side="right")
+
+
+class _Contest:
+    """Nodes of a block that compete on one merit, of which a node can need only those that few before them match."""
+
+    def __init__(self, entered: np.ndarray, merits: np.ndarray):
+        self._positions = np.flatnonzero(entered)
+        self._merits = merits[self._positions]
+        self._by_merit = np.argsort(self._merits)
+        self._ascending = self._merits[self._by_merit]
+
+    def unbeaten(self, first: int, struck: np.ndarray, n: int) -> np.ndarray:
+        """Walk from ``first``, ``n`` at a time, skipping positions of no more merit than the ``n``-th best so far.
+
+        The bar rises fast. Spans are read in order only until it is cheaper to list all that lie above the bar, so
+        a walk costs about the square root of the block's size.
+        """
+        kept, bar, span = _NOTHING, 0, _FIRST_SPAN
+        start, end = self._positions.searchsorted(first), len(self._positions)
+        while start < end:
+            above = self._by_merit[self._ascending.searchsorted(bar, side="right") :]
+            if len(above) <= span:
+                waiting, start = np.sort(above[above >= start]), end
+            else:
+                waiting, start = start + np.flatnonzero(self._merits[start : start + span] > bar), start + span
+            waiting, span = waiting[~struck[self._positions[waiting]]], 4 * span
+            while len(waiting):
+                kept, waiting = np.concatenate([kept, waiting[:n]]), waiting[n:]
+                bar = np.sort(self._merits[kept])[-n] if len(kept) >= n else 0
+                waiting = waiting[self._merits[waiting] > bar]
+        return self._positions[kept]
 
 
 def _pick_leaders(tile: _Tile, n: int, symmetric: bool, observed_only: bool) -> pa.Table:
@@ -119,54 +145,57 @@ def _pick_leaders(tile: _Tile, n: int, symmetric: bool, observed_only: bool) ->
     rarities = 1 / tile.frequencies
 
     @lru_cache(maxsize=8)
-    def contests(own_giants: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For a node in these giants, each mask of nodes that compete with one another, with what they compete on."""
+    def contests(own_giants: int) -> list[_Contest]:
+        """For a node in these giants, the others compete in groups that share equally many with it."""
         shared = np.bitwise_count(block_giants & own_giants)
         meeting = [shared == level for level in np.flatnonzero(np.bincount(shared)) if level]
         strangers = [] if observed_only else [(shared == 0, tile.frequencies)]
-        return [*strangers, *product(meeting, (tile.frequencies, rarities))]
+        return [_Contest(*field) for field in (*strangers, *product(meeting, (tile.frequencies, rarities)))]
 
-    picks = []
-    for own_giants, (_, _, unlisted) in zip(tile.askers[GIANTS].to_pylist(), tile.by_node(symmetric)):
-        found = [_unbeaten(entered & unlisted, merits, n) for entered, merits in contests(own_giants)]
+    picks, struck = [], np.zeros(len(tile.ids), bool)
+    for own_giants, (later, listed) in zip(tile.askers[GIANTS].to_pylist(), tile.by_node()):
+        struck[listed] = True
+        found = [contest.unbeaten(0 if symmetric else later, struck, n) for contest in contests(own_giants)]
+        struck[listed] = False
         picks.append(np.unique(np.concatenate([_NOTHING, *found])))
     owners = np.repeat(np.arange(len(picks)), [len(pick) for pick in picks])
     return pa.table({X: tile.nodes.take(owners), Y: tile.block[NODE].take(np.concatenate([_NOTHING, *picks]))})
 
 
-def _unbeaten(entered: np.ndarray, merits: np.ndarray, n: int) -> np.ndarray:
-    """Walk the entered positions ``n`` at a time, skipping those of no more merit than the ``n``-th best so far.
-
-    The bar rises fast, so the positions are read in ever longer spans of which ever fewer pass.
-    """
-    kept, bar = _NOTHING, 0
-    start, span = int(entered.argmax()) if entered.any() else len(entered), _FIRST_SPAN
-    while start < len(entered):
-        window = slice(start, start + span)
-        waiting = start + np.flatnonzero(entered[window] & (merits[window] > bar))
-        while len(waiting):
-            kept, waiting = np.concatenate([kept, waiting[:n]]), waiting[n:]
-            bar = np.sort(merits[kept])[-n] if len(kept) >= n else 0
-            waiting = waiting[merits[waiting] > bar]
-        start, span = window.stop, 16 * span
-    return kept
-
-
-def _count_ahead(tile: _Tile, symmetric: bool) -> pa.Table:
+def _count_frequent(tile: _Tile, symmetric: bool) -> pa.Table:
     edges = tile.askers.select([X, Y])
     if not len(edges):
         return edges.append_column("ahead", pa.array([], pa.list_(pa.int64())))
-    keys, bars = (to_matrix(tile.askers[name]).astype(np.int64) for name in ("keys", "bars"))
+    bars = to_matrix(tile.askers["bars"])
     ties, beats = bars[:, ::2], bars[:, 1::2]
-    rival_keys = to_matrix(tile.partners["keys"]) if len(tile.partners) else keys[:0]
-    positions = np.searchsorted(tile.ids, edges[Y].to_numpy())
-    ahead = np.zeros_like(keys)
-    for asking, met, unlisted in tile.by_node(symmetric):
-        strangers = tile.frequencies * unlisted
-        # A rival with a smaller id is ahead on a tie; any other needs a key that is at least one unit higher.
-        loses_ties = tile.partner_positions[met] >= positions[asking, None]
-        ahead[asking] = (rival_keys[met].T >= keys[asking, :, None] + loses_ties[:, None]).sum(axis=2)
-        for edge, score in product(range(asking.start, asking.stop), range(keys.shape[1])):
-            ahead[edge, score] += np.count_nonzero(strangers[: positions[edge]] >= ties[edge, score])
-            ahead[edge, score] += np.count_nonzero(strangers[positions[edge] :] >= beats[edge, score])
+    (x_start, x_end), (y_start, y_end) = (np.array(tile.around(edges[end]))[:, :, None] for end in (X, Y))
+    reaching = _RangeCounter(tile.frequencies).at_least
+
+    # A node with a smaller id than y is ahead on a tie; any other has to beat the edge.
+    ahead = reaching(0 if symmetric else x_end, y_start, ties) + reaching(y_end, len(tile.ids), beats)
+    if symmetric:
+        is_forward = np.asarray(pc.less(edges[X], edges[Y]))[:, None]
+        ahead -= reaching(x_start, x_end, np.where(is_forward, ties, beats))
     return edges.append_column("ahead", from_matrix(ahead))
+
+
+class _RangeCounter:
+    """A wavelet matrix (Claude and Navarro, 2012): counts large values in many ranges at once, in a step per bit."""
+
+    def __init__(self, values: np.ndarray):
+        self._distinct, ranks = np.unique(values, return_inverse=True)
+        self._levels = []
+        for bit in reversed(range(len(self._distinct).bit_length())):
+            is_zero = (ranks >> bit) & 1 == 0
+            self._levels.append((bit, np.concatenate([[0], np.cumsum(is_zero)])))
+            ranks = np.concatenate([ranks[is_zero], ranks[~is_zero]])
+
+    def at_least(self, starts: np.ndarray | int, ends: np.ndarray | int, bars: np.ndarray) -> np.ndarray:
+        """How many of the values from each start to before each end reach the bar."""
+        ranks = np.searchsorted(self._distinct, bars)
+        counts = np.zeros_like(ranks) + ends - starts
+        for bit, zeros in self._levels:
+            is_one = (ranks >> bit) & 1 == 1
+            counts -= is_one * (zeros[ends] - zeros[starts])
+            starts, ends = (np.where(is_one, zeros[-1] + edge - zeros[edge], zeros[edge]) for edge in (starts, ends))
+        return counts

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.columns import X, Y
+from pairloom.columns import X, Y, quoted
 from pairloom.functions.arrays import sparse_vector
 
 VECTOR_PARTS = ("vector_size", "vector_indices", "vector_values")
@@ -24,7 +24,7 @@ def node_vectors(edges: DataFrame, node_count: int, names: Sequence[str]) -> Dat
     size = node_count * width
     if size > MAX_VECTOR_SIZE:
         raise ValueError(f"{node_count} nodes with {width} scores exceed the longest vector, {MAX_VECTOR_SIZE}")
-    values = F.array(*(F.coalesce(name, F.lit(0.0)) for name in names))
+    values = F.array(*(F.coalesce(quoted(name), F.lit(0.0)) for name in names))
     slots = F.struct(((F.col(Y) - 1) * width).cast("int").alias("start"), values.alias("values"))
     indices = F.transform("slots.start", lambda start: F.sequence(start, start + (width - 1)))
     parts = (F.lit(size), F.flatten(indices), F.flatten("slots.values"))

@@ -14,11 +14,11 @@ from pairloom.operators.cooccurrence import Cooccurrence, count_cooccurrence
 from pairloom.operators.dictionary import build_dictionary, decode, encode
 from pairloom.operators.embeddings import embed_descriptions
 from pairloom.operators.ranking import PLACE, top_of_large_groups
-from pairloom.operators.scoring import scored_edges
-from pairloom.plans.mining import EdgeOptions, MinedGraph, graph_from_counts
+from pairloom.operators.scoring import unpruned_edges
+from pairloom.plans.mining import NUMBER, EdgeOptions, MinedGraph, graph_from_counts
 from pairloom.sources.clinical import CONCEPT, person_incidence, roster_size
 from pairloom.sources.files import SharedPath
-from pairloom.sources.sinks import DICTIONARY_FOLDER, export_dictionary, import_dictionary, save_table
+from pairloom.sources.sinks import DICTIONARY_FOLDER, export_dictionary, import_dictionary, save_table, saved_location
 from pairloom.sources.tables import Tables
 from pairloom.workspace import concurrently
 
@@ -38,7 +38,7 @@ class ClinicalEdgeJob:
     """Scores all concept pairs into the catalog table ``edge_table``, and exports the dictionary of its node ids.
 
     Both are stored under ``folder``. Each appears only once it is complete, the dictionary first, and neither is
-    ever replaced.
+    ever replaced. The folder alone records how far the job came, so it can be resumed with an empty catalog.
     """
 
     tables: Tables
@@ -48,23 +48,24 @@ class ClinicalEdgeJob:
 
     def run(self) -> None:
         """Do the whole job, refusing to start if either output exists."""
-        if self._dictionary_path.exists() or self._has_edges():
-            raise FileExistsError(f"{self._dictionary_path} or the table {self.edge_table} already exists")
+        if self._dictionary_path.exists() or self._is_listed() or saved_location(self.tables.spark, self._edge_folder):
+            raise FileExistsError(f"{self.folder} has results, or the table {self.edge_table} exists")
         counts = self._counts
         # Scoring has to find each score's maximum before anything is saved, which need not wait for the export.
-        _, edges = concurrently(self.tables.spark, self.export_dictionary, lambda: self._score(counts))
+        _, edges = concurrently(self.tables.spark, self.export_dictionary, lambda: unpruned_edges(counts, self.scores))
         self._save(edges)
 
     def resume(self) -> None:
-        """Do whatever an earlier attempt on the same input left undone. After a finished run this changes nothing."""
-        has_dictionary = self._dictionary_path.exists()
-        if self._has_edges():
-            if not has_dictionary:
+        """Do whatever an earlier attempt on the same input left undone. After a finished run no file changes."""
+        spark, location = self.tables.spark, saved_location(self.tables.spark, self._edge_folder)
+        if not self._dictionary_path.exists():
+            if location or self._is_listed():
                 raise FileNotFoundError(f"the table {self.edge_table} exists without {self._dictionary_path}")
-        elif has_dictionary:
-            self.save_edges()
-        else:
             self.run()
+        elif not location:
+            self.save_edges()
+        elif not self._is_listed():
+            spark.catalog.createTable(self.edge_table, path=location, source="parquet")
 
     def export_dictionary(self) -> None:
         """First step: number the concepts and export the numbers."""
@@ -72,7 +73,7 @@ class ClinicalEdgeJob:
 
     def save_edges(self) -> None:
         """Second step: score all pairs, and save them under the exported numbers."""
-        self._save(self._score(self._counts))
+        self._save(unpruned_edges(self._counts, self.scores))
 
     def dictionary(self) -> DataFrame:
         """The exported dictionary."""
@@ -83,14 +84,11 @@ class ClinicalEdgeJob:
         """The saved edges, with each end's concept id in front."""
         saved = self.tables.spark.table(self.edge_table)
         ends = saved.select(F.col(X).alias("x_concept_id"), F.col(Y).alias("y_concept_id"), "*")
-        return decode(ends, self.dictionary(), "x_concept_id", "y_concept_id")
-
-    def _score(self, counts: Cooccurrence) -> DataFrame:
-        return scored_edges(counts.all_pairs(), self.scores)
+        return decode(ends, self.dictionary(), "x_concept_id", "y_concept_id", skewed=False)
 
     def _save(self, edges: DataFrame) -> None:
         """The numbers are read back from the export, so that the two outputs always match."""
-        save_table(encode(edges, self.dictionary(), X, Y), self.edge_table, f"{self.folder}/edges")
+        save_table(encode(edges, self.dictionary(), X, Y, skewed=False), self.edge_table, self._edge_folder)
 
     @cached_property
     def _counts(self) -> Cooccurrence:
@@ -100,15 +98,21 @@ class ClinicalEdgeJob:
     def _dictionary_path(self) -> SharedPath:
         return SharedPath(self.tables.spark, self.folder) / DICTIONARY_FOLDER
 
-    def _has_edges(self) -> bool:
+    @property
+    def _edge_folder(self) -> str:
+        return f"{self.folder}/edges"
+
+    def _is_listed(self) -> bool:
         return self.tables.spark.catalog.tableExists(self.edge_table)
 
 
 def mine_clinical_graph(tables: Tables, options: EdgeOptions, encoder: Encoder | None = None) -> MinedGraph:
     """The whole mining job, with concept names as descriptions. A concept without a name gets no embedding."""
-    counts = roster_counts(tables).checked()
-    embeddings = None if encoder is None else embed_concept_names(tables, counts.nodes, encoder)
-    return graph_from_counts(counts, options, embeddings)
+    facts = person_incidence(tables)
+    dictionary, size = concurrently(tables.spark, lambda: build_dictionary(facts, NODE), lambda: roster_size(tables))
+    counts = count_cooccurrence(encode(facts, dictionary, NODE)).with_cohort_size(size).checked()
+    embeddings = None if encoder is None else embed_concept_names(tables, dictionary.toDF(NODE, NUMBER), encoder)
+    return graph_from_counts(counts, dictionary, options, embeddings)
 
 
 def embed_concept_names(tables: Tables, nodes: DataFrame, encoder: Encoder) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +10,25 @@ from pyspark.sql import functions as F
 from pairloom.columns import DESCRIPTION, EMBEDDING, NODE, OCCURRENCE, X, Y
 from pairloom.functions.arrays import cosine, norm
 from pairloom.functions.encoders import Encoder
-from pairloom.functions.scores import DEFAULT_SCORES, Score, score_names
+from pairloom.functions.scores import DEFAULT_SCORES, Score, numbered, score_names
 from pairloom.operators.cooccurrence import Cooccurrence
-from pairloom.operators.dictionary import build_dictionary, encode
-from pairloom.operators.embeddings import embed_descriptions
+from pairloom.operators.dictionary import build_dictionary, decode, encode
+from pairloom.operators.embeddings import NEIGHBOR_EMBEDDING, as_vector, embed_descriptions, neighbor_embeddings
 from pairloom.operators.fusion import SIMILARITY, FusionModel, fit_fusion
-from pairloom.operators.incidence import node_descriptions
+from pairloom.operators.incidence import from_facts, node_descriptions
+from pairloom.operators.lookup import lookup
 from pairloom.operators.pruning import top_edges
 from pairloom.operators.ranking import BEST_RANK
-from pairloom.operators.scoring import counts_for_cohort, pair_table, scored_edges
-from pairloom.operators.vectors import node_vectors
+from pairloom.operators.scoring import counts_for_cohort, unpruned_edges
+from pairloom.operators.vectors import FEATURES, node_vectors
 from pairloom.sources.files import SharedPath, published_folder
-from pairloom.sources.sinks import DICTIONARY_FOLDER, export_dictionary, import_dictionary
 from pairloom.sources.tables import require_columns
 from pairloom.workspace import concurrently, materialize
 
+NUMBER = "node_number"
+
 _MODEL_FILE = "fusion_model.json"
-_TABLES = ("edges", "vectors", "embeddings")
+_TABLES = ("dictionary", "numbered_edges", "vectors", "embeddings")
 
 
 @dataclass(frozen=True)
@@ -43,32 +45,36 @@ class EdgeOptions:
     symmetric: bool = False
 
     def __post_init__(self) -> None:
-        score_names(self.scores)
+        score_names(self.scores, beside=[SIMILARITY])
 
 
 @dataclass(frozen=True)
 class MinedGraph:
-    """The results of a mining job. Nodes appear under their original ids.
+    """The results of a mining job, under the numbers 1..V that ``dictionary`` gives the nodes in order of id.
 
-    ``dictionary`` numbers the nodes from 1. ``edges`` has the scaled scores and ``sim_score``, which ``model``
-    fused. ``vectors`` has a sparse vector, laid out by the dictionary, for each ``node_id`` with edges.
-    ``embeddings`` has each described node's text and embedding, if the job had an encoder.
+    ``numbered_edges`` has both ends' numbers, the scaled scores and ``sim_score``, which ``model`` fused. ``vectors``
+    has a sparse vector for each ``node_number`` with edges. ``embeddings`` has each described ``node_id``'s text and
+    embedding, if the job had an encoder. Both have their vector as ``features`` too, ready for ``pyspark.ml``.
     """
 
     dictionary: DataFrame
-    edges: DataFrame
+    numbered_edges: DataFrame
     model: FusionModel
     vectors: DataFrame
     embeddings: DataFrame | None = None
 
+    @cached_property
+    def edges(self) -> DataFrame:
+        """The edges under the nodes' original ids."""
+        return decode(self.numbered_edges, self.dictionary, X, Y)
+
     def save(self, folder: str) -> "MinedGraph":
         """Write all results into a new folder, which appears only when it is complete, and return the saved graph."""
-        spark = self.edges.sparkSession
+        spark = self.dictionary.sparkSession
         tables = {name: getattr(self, name) for name in _TABLES if getattr(self, name) is not None}
         with published_folder(spark, folder) as draft:
             concurrently(
                 spark,
-                partial(export_dictionary, self.dictionary, f"{draft}/{DICTIONARY_FOLDER}"),
                 partial(self.model.save, spark, f"{draft}/{_MODEL_FILE}"),
                 *(partial(table.write.parquet, f"{draft}/{name}") for name, table in tables.items()),
             )
@@ -77,38 +83,51 @@ class MinedGraph:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "MinedGraph":
-        model = FusionModel.load(spark, f"{folder}/{_MODEL_FILE}")
         present = SharedPath(spark, folder).children()
         tables = {name: spark.read.parquet(f"{folder}/{name}") for name in _TABLES if name in present}
-        dictionary = import_dictionary(spark, f"{folder}/{DICTIONARY_FOLDER}", tables["edges"].schema[X].dataType)
-        return cls(dictionary=dictionary, model=model, **tables)
+        return cls(model=FusionModel.load(spark, f"{folder}/{_MODEL_FILE}"), **tables)
 
     def node_features(self) -> DataFrame:
         """One row per node: its number, how many edges it kept, its score vector, description and embedding."""
-        nodes = self.dictionary.toDF(NODE, "node_number").join(self.vectors, NODE, "left")
+        nodes = self.dictionary.toDF(NODE, NUMBER).join(self.vectors, NUMBER, "left")
         kept = F.coalesce(F.array_size("vector_values") / len(self.model.names), F.lit(0)).cast("long")
         features = nodes.select(
             NODE,
-            "node_number",
+            NUMBER,
             kept.alias("kept_edges"),
             "vector_size",
             norm(F.col("vector_values")).alias("vector_norm"),
             "vector_indices",
             "vector_values",
         )
-        return features if self.embeddings is None else features.join(self.embeddings, NODE, "left")
+        return features if self.embeddings is None else features.join(self._described(), NODE, "left")
 
     def edge_features(self) -> DataFrame:
         """One row per edge: its fused similarity, both descriptions, and the cosine of their embeddings."""
-        if self.embeddings is None:
-            raise ValueError("edge features need a graph that was mined with an encoder")
-        described = self.embeddings.select(NODE, DESCRIPTION, EMBEDDING)
+        edges = self.edges
+        for end, side in ((X, "x"), (Y, "y")):
+            described = self._described().toDF(end, f"{side}_description", f"{side}_embedding")
+            edges = lookup(edges, described, end, "left", spread_by=(X, Y), count_in=self.edges)
         likeness = cosine(F.col("x_embedding"), F.col("y_embedding")).alias("description_cosine")
-        return (
-            self.edges.join(described.toDF(X, "x_description", "x_embedding"), X, "left")
-            .join(described.toDF(Y, "y_description", "y_embedding"), Y, "left")
-            .select(X, Y, "x_description", "y_description", SIMILARITY, likeness)
-        )
+        return edges.select(X, Y, "x_description", "y_description", SIMILARITY, likeness)
+
+    def neighborhood_embeddings(self, weight: str) -> DataFrame:
+        """Per ``node_number``: its ``degree``, its own ``embedding``, and the mean of its neighbours' by one score.
+
+        Both are dense ``pyspark.ml`` vectors, null where there is nothing to make them from.
+        """
+        nodes = self.dictionary.toDF(NODE, NUMBER)
+        own = materialize(self._described().join(nodes, NODE).select(F.col(NUMBER).alias(NODE), EMBEDDING))
+        dimension = own.agg(F.max(F.size(EMBEDDING))).first()[0] or 1
+        pooled = neighbor_embeddings(self.numbered_edges, weight, own, dimension)
+        rows = nodes.select(F.col(NUMBER).alias(NODE)).join(own, NODE, "left").join(pooled, NODE, "left")
+        vectors = (as_vector(name).alias(name) for name in (EMBEDDING, NEIGHBOR_EMBEDDING))
+        return rows.fillna({"degree": 0}).select(F.col(NODE).alias(NUMBER), "degree", *vectors)
+
+    def _described(self) -> DataFrame:
+        if self.embeddings is None:
+            raise ValueError("this needs a graph that was mined with an encoder")
+        return self.embeddings.select(NODE, DESCRIPTION, EMBEDDING)
 
 
 def mine_edges(counts: Cooccurrence, options: EdgeOptions) -> tuple[DataFrame, FusionModel]:
@@ -116,25 +135,27 @@ def mine_edges(counts: Cooccurrence, options: EdgeOptions) -> tuple[DataFrame, F
 
     Scaling sees the pairs before pruning, and fusion those after it.
     """
+    names, scores = score_names(options.scores), numbered(options.scores)
     if options.top_n > 0:
-        edges = top_edges(counts, options.top_n, options.scores, options.symmetric, options.observed_only)
+        edges = top_edges(counts, options.top_n, scores, options.symmetric, options.observed_only).drop(BEST_RANK)
     else:
-        edges = scored_edges(pair_table(counts, options.symmetric, options.observed_only), options.scores)
-    edges = materialize(edges.drop(BEST_RANK))
-    model = fit_fusion(edges, score_names(options.scores))
+        edges = unpruned_edges(counts, scores, options.symmetric, options.observed_only)
+    edges = materialize(edges).toDF(X, Y, *names)
+    model = fit_fusion(edges, names)
     return model.transform(edges), model
 
 
-def graph_from_counts(counts: Cooccurrence, options: EdgeOptions, embeddings: DataFrame | None = None) -> MinedGraph:
-    """Mine a graph from finished counts. ``embeddings`` is computed once, alongside the edges."""
-    (edges, model), dictionary, node_count, embeddings = concurrently(
+def graph_from_counts(
+    counts: Cooccurrence, dictionary: DataFrame, options: EdgeOptions, embeddings: DataFrame | None = None
+) -> MinedGraph:
+    """Mine a graph from counts under the numbers of ``dictionary``. ``embeddings`` is computed once, alongside."""
+    (edges, model), node_count, embeddings = concurrently(
         counts.nodes.sparkSession,
         lambda: mine_edges(counts, options),
-        lambda: build_dictionary(counts.nodes, NODE),
         lambda: counts.node_count,
-        lambda: None if embeddings is None else materialize(embeddings),
+        lambda: None if embeddings is None else materialize(embeddings).withColumn(FEATURES, as_vector(EMBEDDING)),
     )
-    vectors = node_vectors(encode(edges, dictionary, Y), node_count, model.names).withColumnRenamed(X, NODE)
+    vectors = node_vectors(edges, node_count, model.names).withColumnRenamed(X, NUMBER)
     return MinedGraph(dictionary, edges, model, vectors, embeddings)
 
 
@@ -150,12 +171,16 @@ def mine_graph(
 ) -> MinedGraph:
     """Mine a graph from rows of ``node_id``, ``occurrence_id`` and, given an ``encoder``, ``node_description``.
 
-    A ``cohort_size`` of 0 counts the occurrences. See ``EdgeOptions`` for the other arguments.
+    A ``cohort_size`` of 0 counts the occurrences. See ``EdgeOptions`` for the other arguments. The ids are replaced
+    by dense numbers first, so pairs are formed, shuffled and ranked as integers however long the ids are.
     """
     options = EdgeOptions(top_n, scores, observed_only, symmetric)
     require_columns(mentions, [NODE, OCCURRENCE] if encoder is None else [NODE, OCCURRENCE, DESCRIPTION])
     embeddings = None if encoder is None else embed_descriptions(node_descriptions(mentions), encoder)
-    return graph_from_counts(counts_for_cohort(mentions, cohort_size), options, embeddings)
+    incidence = from_facts(mentions)
+    dictionary = build_dictionary(incidence, NODE)
+    counts = counts_for_cohort(encode(incidence, dictionary, NODE), cohort_size)
+    return graph_from_counts(counts, dictionary, options, embeddings)
 
 
 def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:

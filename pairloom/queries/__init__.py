@@ -1,6 +1,7 @@
 """Ready-made queries. Each is a function of a session and a folder of Parquet tables, and returns a DataFrame.
 
-Whatever a query saves goes to the application's scratch folder; call the job behind it to save somewhere lasting.
+What a query saves, such as a graph or a model, goes to a new place in the output folder, where
+``pairloom.workspace.latest_output`` finds it again. Only the replayed streams are kept in the scratch folder.
 Where plain SQL can state a query's result, that statement follows the function as ``<NAME>_SQL``, in DuckDB's
 dialect, and the tests compare the two.
 """

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.analysis import local_structure, quality, score_statistics, significance, sizing
+from pairloom.analysis import local_structure, quality, records, score_statistics, significance, sizing
 from pairloom.columns import NODE, X, Y
 from pairloom.functions.encoders import BigramEncoder
 from pairloom.functions.scores import (
@@ -30,17 +30,18 @@ from pairloom.plans.clinical import (
     strongest_by_domain,
     with_concept_field,
 )
+from pairloom.plans.knowledge_graph import build_knowledge_graph
 from pairloom.plans.mining import EdgeOptions
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, clinical_catalog, cohort_counts, concept_counts, concept_facts
 from pairloom.sources.clinical import CONCEPT, person_incidence, roster_rows
-from pairloom.sources.tables import Tables
-from pairloom.workspace import concurrently, materialize, scratch_path, write_and_read
+from pairloom.sources.tables import Tables, scratch_database
+from pairloom.workspace import concurrently, materialize, output_path, write_and_read
 
 
 def _edge_job(spark: SparkSession, folder: str) -> ClinicalEdgeJob:
-    database = clinical_catalog(spark, folder)
-    return ClinicalEdgeJob(Tables.in_catalog(spark, database), scratch_path(spark, "clinical"), f"{database}.edges")
+    database, path = clinical_catalog(spark, folder), output_path(spark, "clinical_edges")
+    return ClinicalEdgeJob(Tables.in_catalog(spark, database), path, f"{database}.edges")
 
 
 def omop_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +64,9 @@ def omop_edges_resume(spark: SparkSession, folder: str) -> DataFrame:
     job.export_dictionary()
     at_stop = materialize(job.dictionary().toDF(CONCEPT, "first_node_id"))
     for _ in range(2):
-        # A copy of the job remembers nothing, like a new process.
-        replace(job).resume()
+        # Like a new process, the job starts again without memory and with a catalog that lacks its table.
+        job = replace(job, edge_table=f"{scratch_database(spark)}.edges")
+        job.resume()
 
     names = score_names(job.scores)
     ends = spark.table(job.edge_table).withColumn(NODE, F.explode(F.array(X, Y)))
@@ -104,8 +106,9 @@ NAMED_EDGE_REPORT_SQL = sql.statement(
 def omop_mine_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Mine and save the concept graph with its dictionary, vectors and name embeddings; return the named edges."""
     tables = Tables.in_catalog(spark, clinical_catalog(spark, folder, "concept"))
-    graph = mine_clinical_graph(tables, EdgeOptions(top_n=10), BigramEncoder()).save(scratch_path(spark, "graph"))
-    named = with_concept_field(as_concepts(graph.edges), tables, "concept_name", "name")
+    graph = mine_clinical_graph(tables, EdgeOptions(top_n=10), BigramEncoder())
+    saved = graph.save(output_path(spark, "concept_graph"))
+    named = with_concept_field(as_concepts(saved.edges), tables, "concept_name", "name")
     return named.select("x_concept_id", "y_concept_id", "x_name", "y_name", SIMILARITY)
 
 
@@ -118,6 +121,36 @@ OMOP_MINE_GRAPH_SQL = sql.statement(
 )
 
 
+def knowledge_graph_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Save mined and curated concept links as one graph; return its edges, marking those that both sources give."""
+    graph = build_knowledge_graph(Tables.in_folder(spark, folder), top_n=10)
+    return graph.save(output_path(spark, "knowledge_graph")).named_edges()
+
+
+KNOWLEDGE_GRAPH_EXPORT_SQL = sql.statement(
+    sql.COHORT_SCORES,
+    sql.kept(10),
+    sql.fused("kept"),
+    """stated AS (
+        SELECT DISTINCT concept_id_1 AS x, relationship_id AS relation, concept_id_2 AS y FROM concept_relationship
+        WHERE x <> 0 AND y <> 0)""",
+    """members AS (
+        WITH RECURSIVE reached(node) AS (
+            SELECT node FROM nodes UNION SELECT y FROM reached JOIN stated ON x = node AND relation = 'Is a')
+        FROM reached)""",
+    """published AS (
+        SELECT 'curated' AS origin, x, relation, y, NULL::DOUBLE AS sim_score FROM stated
+        WHERE x IN (FROM members) AND y IN (FROM members)
+        UNION ALL
+        SELECT 'mined', x, 'Associated with', y, sim_score FROM fused JOIN observed o USING (x, y)
+        WHERE o.fxy * o.n > o.fx * o.fy)""",
+    """SELECT origin, x AS subject_id, relation, y AS object_id, a.concept_name AS subject_name,
+        b.concept_name AS object_name, sim_score,
+        count(DISTINCT origin) OVER (PARTITION BY least(x, y), greatest(x, y)) = 2 AS corroborated
+    FROM published LEFT JOIN concept a ON a.concept_id = x LEFT JOIN concept b ON b.concept_id = y""",
+)
+
+
 def omop_incidence(spark: SparkSession, folder: str) -> DataFrame:
     """The three fact tables reduced to distinct rows of node and occurrence, both as text."""
     return as_text(deduplicate(concept_facts(spark, folder)))
@@ -147,7 +180,7 @@ COHORT_SIZES_SQL = sql.statement(
 
 def fact_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Sort the fact rows into usable and quarantined ones, and count each table's verdicts."""
-    return quality.audit_facts(Tables.in_folder(spark, folder), scratch_path(spark, "audit"))
+    return quality.audit_facts(Tables.in_folder(spark, folder), output_path(spark, "fact_audit"))
 
 
 FACT_QUALITY_AUDIT_SQL = sql.statement(
@@ -233,7 +266,7 @@ def node_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     edges, dictionary = concurrently(spark, lambda: top_edges(counts, 5), lambda: build_dictionary(counts.nodes, NODE))
     vectors = node_vectors(encode(edges, dictionary, X, Y), counts.node_count, score_names(DEFAULT_SCORES))
     identified = decode(vectors.withColumn(CONCEPT, F.col(X)), dictionary, CONCEPT)
-    saved = write_and_read(identified, scratch_path(spark, "vectors"))
+    saved = write_and_read(identified, output_path(spark, "concept_vectors"))
     return saved.select(CONCEPT, F.col(X).alias("node_number"), *VECTOR_PARTS)
 
 
@@ -249,7 +282,7 @@ NODE_FEATURE_VECTORS_SQL = sql.statement(
 def fusion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the fusion model of all concept pairs, and show how much each score weighs in it."""
     model = score_statistics.fit_fusion_on_all_pairs(cohort_counts(spark, folder))
-    model.save(spark, scratch_path(spark, "fusion_model"))
+    model.save(spark, output_path(spark, "concept_fusion_model"))
     return model.summary(spark)
 
 
@@ -291,3 +324,25 @@ PERSON_CONCEPT_SUGGESTIONS_SQL = sql.statement(
         {sql.place("occurrence", "score", "node")} AS place
     FROM candidates ANTI JOIN incidence USING (occurrence, node) QUALIFY place <= 5""",
 )
+
+
+def record_coherence(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each person's concepts go together in everyone else's records, to find atypical or merged charts."""
+    return as_concepts(records.record_coherence(concept_facts(spark, folder)).withColumnRenamed("nodes", "concepts"))
+
+
+RECORD_COHERENCE_SQL = sql.statement(
+    sql.CONCEPT_COUNTS,
+    "others AS (SELECT x, y, fx - 1 AS fx, fy - 1 AS fy, fxy - 1 AS fxy, n - 1 AS n FROM observed)",
+    f"""judged AS (
+        SELECT occurrence, count(*) FILTER (fxy = 0) AS sole_pairs, avg({sql.NGD}) AS coherence
+        FROM incidence a JOIN incidence b USING (occurrence) JOIN others ON x = a.node AND y = b.node GROUP BY ALL)""",
+    """SELECT occurrence AS person_id, count(*) AS concepts, coalesce(sole_pairs, 0) AS sole_pairs, coherence
+    FROM incidence LEFT JOIN judged USING (occurrence) GROUP BY occurrence, sole_pairs, coherence""",
+)
+
+
+def similar_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten persons whose records resemble each person's, found without comparing all persons."""
+    similar = records.similar_occurrences(concept_facts(spark, folder), 10)
+    return as_concepts(similar.withColumnRenamed("shared_nodes", "shared_concepts"))

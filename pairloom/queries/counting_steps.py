@@ -1,20 +1,21 @@
 """The steps from fact tables to pair counts, one query each, for inspecting a run or feeding other tools."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from pairloom.analysis import sizing
-from pairloom.columns import COHORT, NODE, OCCURRENCE, X, Y
+from pairloom.columns import COHORT, FREQUENCY, NODE, OCCURRENCE, X, Y
 from pairloom.operators import incidence
 from pairloom.operators.baskets import every_pair
 from pairloom.operators.cooccurrence import count_pairs, pack_occurrences
 from pairloom.operators.dictionary import build_dictionary, encode
 from pairloom.queries import sql
-from pairloom.queries.inputs import as_concepts, as_terms, clinical_catalog, concept_facts, mentions, term_counts
+from pairloom.queries.inputs import as_concepts, as_terms, clinical_catalog, concept_facts, mentions
 from pairloom.sources.clinical import CONCEPT, FACT_TABLES, PERSON, SOURCE_TABLE, UNMAPPED, fact_rows, roster_rows
 from pairloom.sources.sinks import export_dictionary, import_dictionary
 from pairloom.sources.tables import Tables
-from pairloom.workspace import materialize, scratch_path
+from pairloom.workspace import materialize, output_path
 
 SHUFFLE_SEED = 123
 
@@ -120,7 +121,7 @@ DICTIONARY_JOIN_SQL = sql.statement(
 
 def dictionary_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Export ``id_dictionary`` as one headerless CSV file, and return what is read back."""
-    path = scratch_path(spark, "dictionary")
+    path = output_path(spark, "concept_dictionary")
     export_dictionary(id_dictionary(spark, folder), path)
     return import_dictionary(spark, path, LongType())
 
@@ -159,8 +160,11 @@ PAIR_FREQUENCY_SQL = sql.statement(sql.CONCEPT_COUNTS, "SELECT x AS x_concept_id
 
 
 def pair_marginals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each two terms with the number of documents that hold either one."""
-    return as_terms(term_counts(spark, folder).all_pairs().select(X, Y, "fx", "fy"))
+    """Each two terms with the number of documents that hold the first, and the number that hold the second."""
+    nodes = materialize(incidence.node_frequency(mentions(spark, folder)))
+    pairs = every_pair(nodes, F.struct(NODE, FREQUENCY), nodes.count())
+    ends = (F.col(end)[column] for column in (NODE, FREQUENCY) for end in "xy")
+    return as_terms(pairs.select(*ends).toDF(X, Y, "fx", "fy"))
 
 
 PAIR_MARGINALS_SQL = sql.statement(sql.TERM_COUNTS, "SELECT x AS x_node, y AS y_node, fx, fy FROM all_pairs")

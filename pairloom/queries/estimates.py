@@ -9,7 +9,7 @@ from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, as_terms, cohort_counts, concept_facts, mentions
 from pairloom.sources.clinical import DATE, dated_incidence
 from pairloom.sources.tables import Tables
-from pairloom.workspace import scratch_path, write_and_read
+from pairloom.workspace import output_path, write_and_read
 
 
 def frequent_concept_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ APPROX_FREQUENT_PAIRS_SQL = sql.statement(
 def approx_concept_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated persons per concept, by year and over all years, from one stored sketch per concept and year."""
     facts = dated_incidence(Tables.in_folder(spark, folder)).withColumn("year", F.year(DATE))
-    stored = write_and_read(sketches.occurrence_sketches(facts, ["year"]), scratch_path(spark, "sketches"))
+    stored = write_and_read(sketches.occurrence_sketches(facts, ["year"]), output_path(spark, "concept_sketches"))
     periods = stored.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
     return as_concepts(sketches.estimate_frequency(periods, ["period"]).toDF(NODE, "period", "persons_estimate"))
 
@@ -83,5 +83,5 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of the concept pair counts from a tenth of the persons, whose list is saved."""
     sample = sketches.sample_pairs(concept_facts(spark, folder), one_in=10)
-    as_concepts(sample.occurrences).write.parquet(scratch_path(spark, "sampled_persons"))
+    as_concepts(sample.occurrences).write.parquet(output_path(spark, "sampled_persons"))
     return as_concepts(sample.pairs)

@@ -1,13 +1,12 @@
 """The steps from the counts of all term pairs to their fused similarity, one query each."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairloom.analysis.score_statistics import all_edges_with_model
 from pairloom.columns import X, Y
 from pairloom.functions.scores import CHI_SQUARED, DEFAULT_SCORES, JLH, MUTUAL_INFORMATION, NGD, Score, score_names
 from pairloom.operators import fusion, scoring
-from pairloom.operators.pruning import contending_counts
 from pairloom.operators.ranking import rank_neighbors
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts, as_terms, concept_facts, mentions, term_counts
@@ -77,7 +76,7 @@ CUSTOM_HEURISTIC_SQL = sql.statement(
 
 def score_log_max(spark: SparkSession, folder: str) -> DataFrame:
     """The divisor that scales each score: its largest ``ln(1 + raw)`` over all term pairs."""
-    return scoring.log_maxima(scoring.add_scores(contending_counts(term_counts(spark, folder), 1, DEFAULT_SCORES)))
+    return scoring.log_maxima(scoring.add_scores(scoring.profiles_for(term_counts(spark, folder))))
 
 
 SCORE_LOG_MAX_SQL = sql.statement(sql.TERM_SCORES, f"SELECT {sql.each('max(ln(1 + {0}_raw)) AS {0}_log_max')} FROM raw")
@@ -85,7 +84,9 @@ SCORE_LOG_MAX_SQL = sql.statement(sql.TERM_SCORES, f"SELECT {sql.each('max(ln(1
 
 def scale_log_max(spark: SparkSession, folder: str) -> DataFrame:
     """Each term pair's raw scores beside their scaled values."""
-    scaled = scoring.scale_scores(scoring.add_scores(term_counts(spark, folder).all_pairs()))
+    counts = term_counts(spark, folder)
+    maxima = scoring.log_maxima(scoring.add_scores(scoring.profiles_for(counts)))
+    scaled = scoring.scale_scores(scoring.add_scores(counts.all_pairs()), maxima=maxima)
     return as_terms(scaled.select(X, Y, *(score.raw_name for score in DEFAULT_SCORES), *NAMES))
 
 
@@ -142,7 +143,7 @@ SCALE_LOGIT_SQL = _per_pair_sql(sql.each(_LOGIT_SQL + " AS {0}_logit"))
 
 def feature_assemble(spark: SparkSession, folder: str) -> DataFrame:
     """Each term pair's log-odds as one feature vector, in the order of the scores."""
-    return as_terms(_edges(spark, folder).select(X, Y, vector_to_array(fusion.logit_vector(NAMES)).alias("features")))
+    return as_terms(_edges(spark, folder).select(X, Y, F.array(*fusion.logits(NAMES)).alias("features")))
 
 
 FEATURE_ASSEMBLE_SQL = _per_pair_sql(f"[{sql.each(_LOGIT_SQL)}] AS features")
@@ -150,8 +151,8 @@ FEATURE_ASSEMBLE_SQL = _per_pair_sql(f"[{sql.each(_LOGIT_SQL)}] AS features")
 
 def feature_standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Each term pair's log-odds, standardized to mean 0 and sample deviation 1."""
-    edges = _edges(spark, folder)
-    return as_terms(fusion.fit_fusion(edges, NAMES).standardize(edges).drop(*NAMES))
+    edges, model = all_edges_with_model(term_counts(spark, folder))
+    return as_terms(model.standardize(edges).drop(*NAMES))
 
 
 _Z_SQL = sql.each("max(z) FILTER (name = '{0}') AS {0}_z")

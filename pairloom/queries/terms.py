@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -12,13 +13,13 @@ from pairloom.functions.encoders import BigramEncoder
 from pairloom.functions.scores import DEFAULT_SCORES, NGD, Score, score_names
 from pairloom.operators import dictionary, incidence
 from pairloom.operators.cooccurrence import count_cooccurrence
-from pairloom.operators.fusion import SIMILARITY, FusionModel, fit_fusion, fuse_scores
+from pairloom.operators.fusion import SIMILARITY, FusionModel, fit_fusion
 from pairloom.operators.scoring import score_pairs, scored_edges
 from pairloom.plans import mining
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_terms, earlier, mentions, term_counts
 from pairloom.sources.sinks import export_dictionary, import_dictionary
-from pairloom.workspace import concurrently, scratch_path, write_and_read
+from pairloom.workspace import concurrently, output_path, write_and_read
 
 TOP_N = 5
 
@@ -47,8 +48,8 @@ OBSERVED_TERM_EDGES_SQL = sql.statement(
 
 def fused_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of terms with its four scores fused into one similarity."""
-    fused = fuse_scores(score_pairs(mentions(spark, folder)), score_names(DEFAULT_SCORES))
-    return as_terms(fused.select(X, Y, SIMILARITY))
+    edges, model = score_statistics.all_edges_with_model(term_counts(spark, folder))
+    return as_terms(model.transform(edges).select(X, Y, SIMILARITY))
 
 
 FUSED_SIMILARITY_SQL = sql.statement(
@@ -62,7 +63,7 @@ def _term_graph(spark: SparkSession, folder: str) -> mining.MinedGraph:
 
 def mine_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Mine and save the term graph with its dictionary, vectors and embeddings; return the saved edges."""
-    return as_terms(_term_graph(spark, folder).save(scratch_path(spark, "graph")).edges)
+    return as_terms(_term_graph(spark, folder).save(output_path(spark, "term_graph")).edges)
 
 
 MINE_GRAPH_SQL = sql.statement(sql.TERM_GRAPH, f"SELECT x AS x_node, y AS y_node, {sql.NAMES}, sim_score FROM fused")
@@ -70,7 +71,7 @@ MINE_GRAPH_SQL = sql.statement(sql.TERM_GRAPH, f"SELECT x AS x_node, y AS y_node
 
 def mine_graph_node_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's dictionary number, score vector and description embedding, saved beside the graph's edges."""
-    path = scratch_path(spark, "graph")
+    path = output_path(spark, "term_graph")
     return write_and_read(_term_graph(spark, folder).save(path).node_features(), f"{path}/nodes")
 
 
@@ -87,9 +88,36 @@ MINE_GRAPH_NODE_FEATURES_SQL = sql.statement(
 )
 
 
+def neighborhood_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each term's own embedding and the mean of its neighbours', saved as model-ready vectors beside the graph."""
+    path = output_path(spark, "term_graph")
+    _term_graph(spark, folder).save(path)
+    graph = mining.MinedGraph.load(spark, path)
+    saved = write_and_read(graph.neighborhood_embeddings(NGD.name), f"{path}/neighborhoods")
+    arrays = {name: F.when(F.col(name).isNotNull(), vector_to_array(F.col(name))) for name in saved.columns[2:]}
+    named = graph.dictionary.toDF(NODE, mining.NUMBER).join(saved.withColumns(arrays), mining.NUMBER)
+    return named.select(NODE, *saved.columns)
+
+
+NEIGHBORHOOD_EMBEDDINGS_SQL = sql.statement(
+    sql.TERM_SCORES,
+    sql.kept(TOP_N),
+    sql.DESCRIPTIONS,
+    sql.EMBEDDED,
+    "ends AS (SELECT unnest([x, y]) AS own, unnest([y, x]) AS node, ngd FROM kept)",
+    """pooled AS (
+        SELECT own, j, sum(ngd * v) / sum(ngd) AS v FROM (
+            SELECT own, ngd, unnest(range(64)) AS j, unnest(embedding) AS v FROM ends JOIN embedded USING (node))
+        WHERE ngd > 0 GROUP BY own, j)""",
+    """SELECT node AS node_id, number AS node_number, (SELECT count(*) FROM ends WHERE own = nodes.node) AS degree,
+        embedding, (SELECT list(v ORDER BY j) FROM pooled WHERE own = nodes.node) AS neighbor_embedding
+    FROM nodes LEFT JOIN embedded USING (node)""",
+)
+
+
 def edge_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """A saved table of the mined edges, with the fused similarity beside the likeness of the two descriptions."""
-    return write_and_read(as_terms(_term_graph(spark, folder).edge_features()), scratch_path(spark, "edge_features"))
+    return write_and_read(as_terms(_term_graph(spark, folder).edge_features()), output_path(spark, "edge_features"))
 
 
 EDGE_FEATURE_TABLE_SQL = sql.statement(
@@ -147,7 +175,7 @@ FROM ({_release_sql(sql.EARLIER)}) a FULL JOIN ({_release_sql("true")}) b USING
 
 def fusion_model_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Today's observed edges under a fusion model saved from the earlier ones, so that similarities stay comparable."""
-    rows, names, path = mentions(spark, folder), score_names(DEFAULT_SCORES), scratch_path(spark, "fusion_model")
+    rows, names, path = mentions(spark, folder), score_names(DEFAULT_SCORES), output_path(spark, "term_fusion_model")
     _, edges = concurrently(
         spark,
         lambda: fit_fusion(score_pairs(rows.where(earlier()), observed_only=True), names).save(spark, path),
@@ -174,7 +202,7 @@ def encode_ids(spark: SparkSession, folder: str) -> DataFrame:
     ids = [NODE, OCCURRENCE]
     rows = mentions(spark, folder).dropna(subset=ids).withColumns({f"src_{column}": F.col(column) for column in ids})
     encoded, dictionaries = dictionary.encode_ids(rows, *ids)
-    path = scratch_path(spark, "dictionaries")
+    path = output_path(spark, "mention_dictionaries")
     concurrently(spark, *(partial(dictionaries[column].write.parquet, f"{path}/{column}") for column in ids))
     return encoded
 
@@ -189,7 +217,7 @@ FROM term_mentions m WHERE m.node_id IS NOT NULL AND m.occurrence_id IS NOT NULL
 
 def dictionary_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the dictionary of free-text term ids as CSV, and return what is read back."""
-    path = scratch_path(spark, "dictionary")
+    path = output_path(spark, "term_dictionary")
     export_dictionary(dictionary.build_dictionary(mentions(spark, folder), NODE), path)
     return import_dictionary(spark, path, StringType())
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from pairloom.columns import NODE
-from pairloom.sources.files import OwnFolder, published_folder
+from pairloom.sources.files import OwnFolder, SharedPath, published_folder
 
 DICTIONARY_FOLDER = "node_id_mappings"
+_FINISHED = "finished.txt"
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside ids as they are.
 _CSV_OPTIONS = {
@@ -44,10 +45,22 @@ def save_table(frame: DataFrame, table: str, folder: str | None = None) -> None:
     """Save ``frame`` as a new catalog table, which is listed only once all its files are written.
 
     With a ``folder``, each attempt writes to a new place inside it, so files left by a stopped attempt neither block
-    the next one nor mix into it. Without one the catalog manages the location.
+    the next one nor mix into it, and the finished place is recorded there. Without one the catalog manages it.
     """
     spark = frame.sparkSession
     if spark.catalog.tableExists(table):
         raise FileExistsError(f"the table {table} already exists")
-    location = {"path": OwnFolder(spark, folder, "table").uri} if folder else {}
-    frame.write.saveAsTable(table, **location)
+    if folder is None:
+        frame.write.saveAsTable(table)
+        return
+    record, attempt = SharedPath(spark, folder) / _FINISHED, OwnFolder(spark, folder, "table")
+    record.require_absent()
+    frame.write.parquet(str(attempt))
+    record.publish_text(attempt.name)
+    spark.catalog.createTable(table, path=attempt.uri, source="parquet", schema=frame.schema)
+
+
+def saved_location(spark: SparkSession, folder: str) -> str | None:
+    """Where ``save_table`` finished a table inside ``folder``, if it did. This needs no catalog."""
+    record = SharedPath(spark, folder) / _FINISHED
+    return (SharedPath(spark, folder) / record.read_text()).uri if record.exists() else None

@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pairloom import ClinicalEdgeJob, CohortTooSmallError, MissingInputError, Tables
+from pairloom import ClinicalEdgeJob, CohortTooSmallError, FusionModel, MissingInputError, Tables, workspace
 from pairloom.analysis.quality import UNUSABLE_VERDICTS, audit_facts
 from pairloom.columns import X
 from pairloom.plans import clinical
+from pairloom.plans.knowledge_graph import KnowledgeGraph
+from pairloom.queries.clinical import fusion_model
 from pairloom.sources.sinks import save_table
 from pairloom.sources.tables import scratch_database
 
@@ -52,8 +54,27 @@ def test_a_job_that_fails_while_saving_shows_no_table_and_can_be_resumed(spark,
     assert files_in(tmp_path / "node_id_mappings") == exported
 
     finished = files_in(tmp_path)
-    replace(job).resume()
-    assert files_in(tmp_path) == finished
+    with_empty_catalog = replace(job, edge_table=f"{scratch_database(spark)}.edges")
+    for again in (replace(job), with_empty_catalog):
+        again.resume()
+        assert again.edges().count() == nodes * (nodes - 1) // 2 and files_in(tmp_path) == finished
+
+
+def test_a_query_saves_its_model_in_the_output_folder_for_later_runs(spark, made_up_folder, tmp_path):
+    first, later = spark.newSession(), spark.newSession()
+    for session in (first, later):
+        session.conf.set(workspace.OUTPUT_SETTING, str(tmp_path))
+    with workspace.scratch_scope(first):
+        loadings = [row.loading for row in fusion_model(first, made_up_folder).collect()]
+    saved = workspace.latest_output(later, "concept_fusion_model")
+    assert saved.startswith(str(tmp_path)) and FusionModel.load(later, saved).loadings == loadings
+
+
+def test_a_knowledge_graph_with_a_dangling_edge_is_not_published(spark, tmp_path):
+    edges = workspace.small_table(spark, [(0, 1), (1, 7)], "subject_id bigint, object_id bigint")
+    with pytest.raises(ValueError, match="concept 7"):
+        KnowledgeGraph(spark.range(2).toDF("concept_id"), edges).save(f"{tmp_path}/graph")
+    assert not files_in(tmp_path)
 
 
 def test_an_existing_edge_table_is_left_alone(spark, job, tmp_path):

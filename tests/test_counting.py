@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pairloom import count_cooccurrence
 from pairloom.columns import NODE, OCCURRENCE, X, Y
-from pairloom.operators import baskets, cooccurrence, skew
+from pairloom.operators import baskets, classes, cooccurrence, skew
 from tests.brute_force import Counts
 from tests.frames import by_pair, incidence_of
 from tests.made_up import AWKWARD_IDS
@@ -72,14 +72,17 @@ def test_pairs_between_two_lists_of_a_split_group(spark, tiny_blocks):
     assert sorted(packed.pairs_touching("even", "odd").collect()) == touching
 
 
-def test_profiles_stand_for_exactly_all_pairs(spark, tiny_blocks):
+@pytest.mark.parametrize("directed", [False, True])
+def test_profiles_stand_for_exactly_all_pairs(spark, tiny_blocks, monkeypatch, directed):
+    monkeypatch.setattr(classes, "RUN_NODES", 3)
     rows = skewed_rows()
-    counts, found = Counts.of(rows), Counter()
-    for fx, fy, fxy, _, pairs in count_cooccurrence(incidence_of(spark, rows)).profiles().collect():
-        found[min(fx, fy), max(fx, fy), fxy] += pairs
-    nodes = sorted(counts.frequency.items())
-    pairs = combinations(nodes, 2)
-    assert found == Counter((min(fx, fy), max(fx, fy), counts.joint[x, y]) for (x, fx), (y, fy) in pairs)
+    counts, found, expected = Counts.of(rows), Counter(), Counter()
+    for fx, fy, fxy, _, pairs in count_cooccurrence(incidence_of(spark, rows)).profiles(directed).collect():
+        found[fx, fy, fxy] += pairs
+    for (x, fx), (y, fy) in combinations(sorted(counts.frequency.items()), 2):
+        fxy = counts.joint[x, y]
+        expected[*((fx, fy) if directed or fxy else sorted([fx, fy])), fxy] += 1
+    assert found == expected
 
 
 def test_no_task_gets_much_of_a_giant_occurrence(spark):

@@ -11,10 +11,12 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pairloom import BigramEncoder, HostedEncoder, embed_descriptions
-from pairloom.analysis import profiles
+from pairloom.analysis import profiles, sorted_search
+from pairloom.analysis.vector_index import approximate_neighbors
 from pairloom.columns import DESCRIPTION, NODE
 from pairloom.operators import neighbors
 from pairloom.queries import embeddings, terms
+from pairloom.workspace import small_table
 from tests.comparison import assert_same_table, run_sql
 
 # A made-up service; no test opens a connection.
@@ -45,7 +47,8 @@ def stand_in_service():
     ("count", "batches"), [(0, set()), (1, {1}), (1024, {1024}), (1025, {1024, 1}), (2500, {1024, 452})]
 )
 def test_texts_go_in_full_batches_and_come_back_to_their_nodes(spark, count, batches):
-    rows = embed_descriptions(numbered_texts(spark, count), replace(SERVICE, open_url=stand_in_service())).collect()
+    service = replace(SERVICE, open_url=stand_in_service())
+    rows = embed_descriptions(numbered_texts(spark, count), service, tasks=1).collect()
     assert sorted((row[NODE], row.embedding[0]) for row in rows) == [(node, node) for node in range(count)]
     assert {row.embedding[1] for row in rows} == batches
 
@@ -56,7 +59,12 @@ def test_texts_go_in_full_batches_and_come_back_to_their_nodes(spark, count, bat
 )
 def test_a_malformed_reply_fails_the_job(spark, reply, message):
     with pytest.raises(PythonException, match=message):
-        embed_descriptions(numbered_texts(spark, 3), encoder_of(reply)).collect()
+        embed_descriptions(numbered_texts(spark, 3), encoder_of(reply), tasks=1).collect()
+
+
+def test_the_texts_of_one_input_partition_are_encoded_by_several_tasks(spark):
+    embedded = embed_descriptions(numbered_texts(spark, 500), BigramEncoder())
+    assert embedded.select(F.spark_partition_id()).distinct().count() >= 4
 
 
 def test_bigram_vectors_do_not_depend_on_the_batch():
@@ -110,3 +118,17 @@ def test_sparse_search_is_exact_across_many_tiles(spark, made_up_folder, monkeyp
     monkeypatch.setattr(profiles, "SLAB_COLUMNS", 8)
     found = terms.profile_neighbors(spark, made_up_folder).toArrow()
     assert_same_table(found, run_sql(terms.PROFILE_NEIGHBORS_SQL, made_up_folder))
+
+
+@pytest.mark.parametrize("shape", ["noise", "one crowded cluster"])
+def test_approximate_search_reaches_its_recall_over_many_cells(spark, monkeypatch, shape):
+    monkeypatch.setattr(sorted_search, "CELL_SIZE", 100)
+    vectors = np.random.default_rng(0).normal(size=(1200, 16))
+    if shape == "one crowded cluster":
+        vectors[:400] = vectors[0] + 0.1 * vectors[:400]
+    table = small_table(spark, list(enumerate(vectors.tolist())), "node_id bigint, embedding array<double>")
+    found = approximate_neighbors(table, 5).orderBy(NODE, "place").toPandas()
+
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    fifth_best = np.sort(vectors @ vectors.T, axis=1)[:, -6, None]
+    assert np.mean(found.cosine.to_numpy().reshape(1200, 5) >= fifth_best - 1e-8) >= 0.88

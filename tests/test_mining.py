@@ -1,10 +1,14 @@
 """The mining job on ten made-up persons whose results were worked out independently."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from pairloom import (
+    DEFAULT_SCORES,
+    NGD,
     BigramEncoder,
     FusionModel,
     MinedGraph,
@@ -68,7 +72,7 @@ def test_best_edge_under_any_score(mentions, options, expected):
 
 
 def test_vectors_decode_to_their_edges_and_can_be_trained_on(graph):
-    vectors = {row[NODE]: row.features for row in graph.vectors.collect()}
+    vectors = {row.node_number: row.features for row in graph.vectors.collect()}
     slots = {node: list(vector.indices) for node, vector in vectors.items()}
     assert slots == {x: list(range(4 * x, 20)) for x in range(1, 5)}
     for (x, y), values in by_pair(graph.edges).items():
@@ -77,6 +81,33 @@ def test_vectors_decode_to_their_edges_and_can_be_trained_on(graph):
     assert clustered.select("prediction").distinct().count() == 2
 
 
+@pytest.mark.parametrize("top_n", [0, 4])
+@pytest.mark.parametrize("names", [["place", "jac", "jac_z", "best_rank"], ["fxy", "a", "a_raw", "a.b `c`"]])
+def test_scores_come_back_intact_under_any_name(mentions, names, top_n):
+    scores = [replace(score, name=name) for score, name in zip(DEFAULT_SCORES, names)]
+    edges = mine_graph(mentions, 10, top_n, scores).edges
+    assert edges.columns[2:] == [*names, "sim_score"]
+    assert by_pair(edges) == {pair: pytest.approx(values, abs=1e-6) for pair, values in EDGES.items()}
+
+
+def test_a_score_cannot_take_the_name_of_the_fused_one(mentions):
+    with pytest.raises(ValueError, match="sim_score"):
+        mine_graph(mentions, scores=[replace(NGD, name="SIM_score")])
+
+
+def test_text_ids_are_mined_and_saved_as_numbers_with_model_ready_embeddings(spark, mentions, tmp_path):
+    named = mentions.withColumn(NODE, F.concat(F.lit("term "), NODE))
+    mine_graph(named, 10, top_n=1, encoder=BigramEncoder()).save(f"{tmp_path}/graph")
+    saved = MinedGraph.load(spark, f"{tmp_path}/graph")
+    assert {kind for _, kind in saved.numbered_edges.dtypes} == {"bigint", "double"}
+    assert ("term 3", "term 5") in by_pair(saved.edges)
+    assert all(list(row.features) == row.embedding for row in saved.embeddings.collect())
+
+    undescribed = saved.neighborhood_embeddings("ngd").where("node_number = 1").first()
+    assert undescribed[:3] == (1, 1, None)
+    assert undescribed.neighbor_embedding.toArray() == pytest.approx(BigramEncoder()(["concept 2"])[0])
+
+
 def test_vectors_too_long_for_their_indices_are_refused(spark):
     edges = links_of(spark, {(1, 2**31 - 1): None})
     assert node_vectors(edges, 2**31 - 1, ["w"]).first()[1:4] == (2**31 - 1, [2**31 - 2], [0.0])

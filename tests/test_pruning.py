@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from pairloom import DEFAULT_SCORES, count_cooccurrence, keep_top_n
+from pairloom import DEFAULT_SCORES, IrregularScoreError, Score, count_cooccurrence, keep_top_n
 from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.operators import baskets, unlisted
 from pairloom.operators.pruning import contending_counts, ranked_top_edges, top_edges
@@ -53,6 +53,17 @@ def test_a_large_vocabulary_with_a_giant_occurrence_yields_few_contenders(spark)
     assert contending_counts(count_cooccurrence(mentions), 5, DEFAULT_SCORES).count() < 100 * 20_000
 
 
+@pytest.mark.parametrize(
+    "formula",
+    [lambda fx, fy, fxy, n: (n - fx - fy + 2 * fxy) / n, lambda fx, fy, fxy, n: fy],
+    ids=["falls for strangers", "depends on direction"],
+)
+def test_a_false_promise_of_regularity_is_caught(spark, formula):
+    counts = count_cooccurrence(incidence_of(spark, [(1, 1), (2, 2), (2, 3), (3, 4), (3, 5), (3, 6)]))
+    with pytest.raises(IrregularScoreError, match="counts: mine;"):
+        top_edges(counts, 1, [POINTWISE_INFORMATION, Score("mine", formula, regular=True)])
+
+
 def test_ties_go_to_the_smaller_id_and_missing_scores_come_last(spark):
     scores = {(1, 2): None, (1, 3): math.nan, (1, 4): 0.5, (1, 5): 0.5 + 1e-12, (1, 6): 0.0, (2, 3): None}
     edges = links_of(spark, scores)

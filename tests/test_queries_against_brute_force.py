@@ -150,6 +150,26 @@ def test_approximate_neighbors_are_mostly_the_nearest(found, folder):
     assert np.mean(hits) >= 0.85
 
 
+@pytest.mark.query("similar_persons")
+def test_similar_persons_are_mostly_the_most_similar(result, folder):
+    facts = np.array(rows_of(sql.statement(sql.CONCEPTS, "SELECT occurrence, node FROM incidence"), folder))
+    (persons, rows), (concepts, columns) = (np.unique(ids, return_inverse=True) for ids in facts.T)
+    held = np.zeros((len(persons), len(concepts)), np.float32)
+    held[rows, columns] = 1
+    sizes, overlaps, hits = held.sum(axis=1, dtype=float), held @ held.T, []
+    lists = dict(iter(result.sort_by("place").to_pandas().groupby("person_id")))
+    for person, size, shared in zip(persons, sizes, overlaps):
+        exact = shared / (size + sizes - shared) * (persons != person)
+        if wanted := min(10, np.count_nonzero(exact)):
+            own = lists.pop(person)
+            others = np.searchsorted(persons, own.neighbor_id)
+            assert list(own.place) == list(range(1, wanted + 1)) and len(set(others)) == wanted and all(exact[others])
+            assert list(own.shared_concepts) == list(shared[others])
+            assert list(own.jaccard) == list(exact[others]) == sorted(own.jaccard, reverse=True)
+            hits += list(own.jaccard >= np.partition(exact, -wanted)[-wanted])
+    assert not lists and np.mean(hits) >= 0.85
+
+
 @pytest.mark.query("node_clusters")
 def test_clusters_are_settled_around_their_means(found, terms):
     nodes, profiles = terms.profiles()

@@ -1,5 +1,6 @@
 """Properties of the physical plans, and of the scratch folder, that only matter on a cluster."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,10 +8,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from pairloom import Tables, encode_ids, score_pairs, workspace
-from pairloom.columns import NODE, X, Y
+from pairloom import Cooccurrence, Tables, count_cooccurrence, encode_ids, score_pairs, workspace
+from pairloom.analysis.score_statistics import agreement, all_edges_with_model
+from pairloom.columns import NODE, OCCURRENCE, X, Y
+from pairloom.graph.messages import until_settled
 from pairloom.operators.dictionary import build_dictionary
+from pairloom.operators.lookup import lookup
 from pairloom.operators.ranking import keep_top_n
+from pairloom.operators.scoring import unpruned_edges
 from pairloom.sources.clinical import person_incidence
 from tests.frames import plan_of
 
@@ -38,19 +43,58 @@ def test_pruning_limits_each_group_before_the_shuffle(spark):
     assert "5, Partial" in plan_of(keep_top_n(edges, ["a", "b"], 5))
 
 
-def test_a_hot_id_is_split_when_its_dictionary_is_too_large_to_broadcast(spark, like_a_cluster, settings):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    a_third_zero = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
-    rows = spark.range(0, 60_000, 1, 8).select(a_third_zero, F.xxhash64("id"))
+def rows_per_task(frame):
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture
+def without_help_for_skew(like_a_cluster, settings):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"})
+
+
+@pytest.mark.parametrize("hot", [0, None], ids=["a hot id", "many nulls"])
+def test_a_hot_id_is_split_when_its_dictionary_is_too_large_to_broadcast(spark, without_help_for_skew, hot):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot), F.xxhash64("id"))
     encoded, _ = encode_ids(rows.toDF(NODE, "payload"), NODE)
-    assert len(encoded.collect()) == 60_000
-    assert "skew=true" in plan_of(encoded)
+    sizes = rows_per_task(encoded)
+    assert sum(sizes) == 60_000 and len(sizes) == 16 and max(sizes) < 1.6 * 60_000 / 16
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_returns_what_a_join_returns(spark, like_a_cluster, how):
+    rows = spark.range(900).select(F.least(F.col("id") % 10, F.lit(4)).cast("int").alias("key"), "id")
+    table = workspace.small_table(spark, [(4, "a"), (4, "b"), (1, "c"), (None, "d")], "key bigint, _salt string")
+    found = lookup(rows, table, "key", how)
+    assert "explode" in plan_of(found)
+    assert Counter(found.collect()) == Counter(rows.join(table, "key", how).collect())
+
+
+def test_all_pairs_are_generated_once_and_after_the_last_shuffle(like_a_cluster, facts, monkeypatch):
+    counts = count_cooccurrence(facts)
+    above_generator, generator, _ = plan_of(unpruned_edges(counts)).partition("Generate posexplode")
+    assert generator and "Exchange" not in above_generator and "Join" not in above_generator
+
+    all_pairs = Cooccurrence.all_pairs
+    monkeypatch.setattr(Cooccurrence, "all_pairs", lambda self: all_pairs(self).where(F.raise_error("early").isNull()))
+    unpruned_edges(counts)
+    all_edges_with_model(counts)
+
+
+def test_score_agreement_does_not_list_the_pairs_of_a_giant_document(spark, monkeypatch):
+    monkeypatch.setattr(Cooccurrence, "_pairs_in_giants", None)
+    document = F.when(F.col("id") < 30_000, -1).otherwise(F.col("id") % 2_000)
+    mentions = spark.range(36_000).select(F.col("id") * 7 % 30_011, document).toDF(NODE, OCCURRENCE)
+    rows = agreement(count_cooccurrence(mentions), 5).collect()
+    assert len(rows) == 6 and all(-1 <= row.spearman <= 1 for row in rows)
+
+
+def test_a_loop_keeps_only_its_latest_step_on_disk(spark):
+    def count_down(state):
+        return state.select((F.col("id") - 1).alias("id"), (F.col("id") > 1).alias("changed"))
+
+    with workspace.scratch_scope(spark):
+        table = Path(urlparse(until_settled(spark.range(5), count_down).inputFiles()[0]).path).parent
+        assert list(table.parent.iterdir()) == [table]
 
 
 def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark):

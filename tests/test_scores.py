@@ -84,7 +84,7 @@ def test_a_pandas_udf_can_be_a_score(spark):
     assert scored == pytest.approx({(1, 2): 1, (1, 3): 0, (2, 3): math.log2(1.5)})
 
 
-@pytest.mark.parametrize("names", [[], ["jlh", "JLH"], ["fxy"], ["a", "a_raw"], ["a.b"]])
+@pytest.mark.parametrize("names", [[], ["jlh", "JLH"], ["x_node_id"], [""]])
 def test_unusable_score_names_are_refused(names):
     with pytest.raises(ValueError):
         score_names([Score(name, JLH.formula) for name in names])
