@@ -25,8 +25,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, targets: Sequence[s
     picked = known.orderBy(F.xxhash64(DOC_ID), DOC_ID).limit(max_rows)
     texts = documents.select(DOC_ID, text_or_empty().alias(TEXT)).withColumn(TEXT_HASH, F.xxhash64(TEXT))
 
-    targets = F.array(*(F.avg(name) for name in known.columns[1:])).alias("targets")
-    distinct = texts.join(F.broadcast(picked), DOC_ID).groupBy(TEXT_HASH).agg(F.min(DOC_ID).alias(DOC_ID), targets)
+    labelled = texts.drop(TEXT).join(F.broadcast(picked), DOC_ID).distinct()
+    means = F.array(*(F.avg(name) for name in known.columns[1:]))
+    distinct = labelled.groupBy(TEXT_HASH).agg(F.min(DOC_ID).alias(DOC_ID), means.alias("targets"))
     chosen = materialize(distinct.orderBy(TEXT_HASH).limit(max_rows))
     return texts.join(F.broadcast(chosen), [DOC_ID, TEXT_HASH]).drop(DOC_ID).distinct()
 
