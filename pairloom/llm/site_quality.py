@@ -6,11 +6,12 @@ moments, and decides how far a sparse site is shrunk towards the level above. Th
 classifier's own prior. All site statistics are grouped sums, so a host of any size is aggregated before the shuffle.
 """
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.arrays import constant, dot
@@ -18,6 +19,7 @@ from pairloom.functions.scaling import clipped_logit
 from pairloom.llm.logistic import TEXT_HASH, fit_logistic, labelled_sample, sigmoid
 from pairloom.llm.text import DOC_ID, let, text_or_empty, words
 from pairloom.operators.lookup import lookup
+from pairloom.sources.files import SharedPath
 from pairloom.workspace import materialize
 
 # How many documents the level above a site counts for, at least and at most.
@@ -31,13 +33,21 @@ _PENALTY = 1.0
 class QualityClassifier:
     """A logistic model of ``text_features``, and the share of good documents that it was trained with."""
 
-    weights: tuple[float, ...]
+    weights: list[float]
     intercept: float
     base_rate: float
 
     def log_odds(self, text: Column) -> Column:
         return dot(text_features(text), constant(np.array(self.weights))) + self.intercept
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier as one JSON file, which must not exist."""
+        SharedPath(spark, path).publish_text(json.dumps(asdict(self), indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        return cls(**json.loads(SharedPath(spark, path).read_text()))
+
 
 def text_features(text: Column) -> Column:
     """Measures of the whole text that tell prose from lists, shouting, symbol soup and stutter in any language."""
@@ -80,13 +90,13 @@ def fit_quality_classifier(
     sample = labelled_sample(documents, labels, [label], max_labelled)
     rows = sorted(sample.select(TEXT_HASH, F.col("targets")[0], text_features(text_or_empty())).collect())
     if not rows:
-        return QualityClassifier((0.0,) * _FEATURES, 0.0, 0.5)
+        return QualityClassifier([0.0] * _FEATURES, 0.0, 0.5)
     _, targets, features = (np.array(column) for column in zip(*rows))
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-3)
     *standardized, intercept = fit_logistic((features - centre) / spread, targets, _PENALTY)
     weights = standardized / spread
     base_rate = (targets.sum() + 0.5) / (len(targets) + 1)
-    return QualityClassifier(tuple(weights.tolist()), float(intercept - weights @ centre), float(base_rate))
+    return QualityClassifier(weights.tolist(), float(intercept - weights @ centre), float(base_rate))
 
 
 def score_quality(

@@ -5,17 +5,19 @@ it. Those probabilities are out-of-fold predictions during training, so a later
 far as they hold on unseen text. Words count by presence, as a few abusive ones make even a long document toxic.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.llm.logistic import TEXT_HASH, fit_logistic, labelled_sample, probabilities, sigmoid
 from pairloom.llm.text import let, text_or_empty, words
 from pairloom.operators.lookup import unused_name
+from pairloom.sources.files import SharedPath
 from pairloom.workspace import materialize, release
 
 # A model uses a word if a likelihood-ratio test on its own training rows passes this value (p < 0.00002).
@@ -30,7 +32,7 @@ class ChainLink:
 
     category: str
     word_weights: dict[str, float]
-    earlier_weights: tuple[float, ...]
+    earlier_weights: list[float]
     intercept: float
 
     def probability(self, present: Column, earlier: Column) -> Column:
@@ -44,7 +46,9 @@ class ChainLink:
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    links: tuple[ChainLink, ...]
+    """The fitted links, in the order in which they are applied."""
+
+    links: list[ChainLink]
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``<category>_probability`` for each category, and ``is_toxic``: whether any exceeds ``threshold``.
@@ -65,6 +69,14 @@ class ToxicityChain:
         scored = documents.withColumn(chain, let(present, run_chain))
         return scored.withColumns(added | {"is_toxic": F.array_max(chain) > threshold}).drop(chain)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the chain as one JSON file, which must not exist."""
+        SharedPath(spark, path).publish_text(json.dumps(list(map(asdict, self.links)), indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityChain":
+        return cls([ChainLink(**link) for link in json.loads(SharedPath(spark, path).read_text())])
+
 
 def fit_toxicity_chain(
     documents: DataFrame,
@@ -95,7 +107,7 @@ def fit_toxicity_chain(
         presence[row, [column_of[word] for word in found]] = True
     targets = np.array([row.targets for row in rows], float).reshape(len(rows), len(categories))
     fold_of = np.array([row[TEXT_HASH] % folds for row in rows], int)
-    return ToxicityChain(tuple(fit_links(categories, vocabulary, presence, targets, fold_of)))
+    return ToxicityChain(fit_links(categories, vocabulary, presence, targets, fold_of))
 
 
 def fit_links(
@@ -107,7 +119,7 @@ def fit_links(
         known = ~np.isnan(target)
         columns, weights = _fit(presence[known], earlier[known], target[known])
         word_weights = {vocabulary[column]: float(weight) for column, weight in zip(columns, weights)}
-        links.append(ChainLink(category, word_weights, tuple(weights[len(columns) : -1].tolist()), float(weights[-1])))
+        links.append(ChainLink(category, word_weights, weights[len(columns) : -1].tolist(), float(weights[-1])))
 
         out_of_fold = np.empty(len(target))
         for fold in np.unique(fold_of):

@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairloom.llm.site_quality import fit_quality_classifier, score_quality, url_levels, with_site_priors
+from pairloom.llm.site_quality import (
+    QualityClassifier,
+    fit_quality_classifier,
+    score_quality,
+    url_levels,
+    with_site_priors,
+)
 from pairloom.sources.tables import Tables
 from pairloom.workspace import small_table
 
@@ -24,10 +30,11 @@ def simulated_sites(host_spread, path_spread):
     return rows, rates
 
 
-def test_held_out_documents_are_judged_like_their_labels(spark, data_root):
+def test_held_out_documents_are_judged_like_their_labels(spark, data_root, tmp_path):
     tables = Tables.in_folder(spark, str(data_root / "sf0.01"))
     documents, labels, held_out = tables.read("documents"), tables.read("labels"), F.col("doc_id") % 3 == 0
-    scored = score_quality(documents, fit_quality_classifier(documents, labels.where(~held_out)), "source", "lang")
+    fit_quality_classifier(documents, labels.where(~held_out)).save(spark, f"{tmp_path}/model.json")
+    scored = score_quality(documents, QualityClassifier.load(spark, f"{tmp_path}/model.json"), "source", "lang")
     checked = labels.where(held_out).join(scored.select("doc_id", "kept"), "doc_id")
     kept_share = dict(checked.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.97 and kept_share[0] < 0.25

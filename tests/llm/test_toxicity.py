@@ -49,9 +49,10 @@ def test_a_later_link_does_not_trust_what_an_earlier_one_only_memorised():
     assert second.earlier_weights[0] == pytest.approx(0, abs=0.1)
 
 
-def test_scoring_feeds_each_probability_to_the_links_after_it(spark):
-    chain = ToxicityChain((ChainLink("a", {"x": 3.0, "y": -1.0}, (), -2.0), ChainLink("b", {}, (4.0,), -2.0)))
-    row = chain.score(documents_of(spark, [(1, "X x, y z")])).first()
+def test_a_saved_chain_feeds_each_probability_to_the_links_after_it(spark, tmp_path):
+    chain = ToxicityChain([ChainLink("a", {"x": 3.0, "y": -1.0}, [], -2.0), ChainLink("b", {}, [4.0], -2.0)])
+    chain.save(spark, f"{tmp_path}/chain.json")
+    row = ToxicityChain.load(spark, f"{tmp_path}/chain.json").score(documents_of(spark, [(1, "X x, y z")])).first()
     assert (row.a_probability, row.b_probability, row.is_toxic) == (0.5, 0.5, False)
 
 
