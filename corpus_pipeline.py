@@ -5,6 +5,8 @@ tables. Its result is stored as Parquet in the cluster's shared folder and read
 executor costs only the running tasks.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,11 @@ from pairloom.llm import recipe
 from pairloom.llm.decontamination import find_contamination
 from pairloom.llm.mixing import repeat_copies
 from pairloom.llm.quality_rules import apply_quality_rules
-from pairloom.llm.sharding import hilbert_shards
+from pairloom.llm.sharding import hilbert_shards, write_shards
 from pairloom.llm.simhash import drop_near_duplicates
 from pairloom.llm.text import TEXT, preserving_columns
+from pairloom.session import build_session
+from pairloom.sources.files import SharedPath
 from pairloom.sources.tables import Tables
 from pairloom.workspace import materialize_step, release
 
@@ -64,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder that gets one subfolder per shard")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    SharedPath(spark, arguments.output).require_absent()
+    write_shards(run(spark, arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """Ready-made corpus queries. Each applies one operator to a whole table of a folder, and reports on every row.
 
-The reports carry counts and checksums in place of texts and files, so that two runs are cheap to compare.
+The reports carry counts and checksums in place of texts and files, so that two runs are cheap to compare. Where SQL
+can state a report, that statement follows the function as ``<NAME>_SQL``, in DuckDB's dialect.
 """
 
 import os
@@ -36,6 +37,35 @@ def line_frequency_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(DOC_ID, *measures, "base_failed", "kept", "n_removed_lines", "n_removed_chars")
 
 
+LINE_FREQUENCY_QUALITY_SQL = r"""
+WITH split AS (
+    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS w
+    FROM documents),
+windows AS (SELECT doc_id, unnest(range(1, len(w) - 1)) AS i, unnest([w[j:j + 2] FOR j IN range(1, len(w) - 1)]) AS run
+    FROM split),
+repeats AS (
+    SELECT doc_id, count(DISTINCT i + shift) AS repeated
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(3) AS shifts(shift) GROUP BY ALL),
+lines AS (
+    SELECT *, trim(regexp_replace(regexp_replace(lower(line), '[^\pL\pM\pN]+', ' ', 'g'), '\pN+', '0', 'g')) AS normal
+    FROM (SELECT doc_id, source, md5(text) AS content, unnest(string_split(text, chr(10))) AS line FROM documents)),
+counted AS (
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS holders,
+        normal <> '' AND (holders > 20 OR holders >= 3
+            AND holders > 0.1::DOUBLE * count(DISTINCT content) OVER (PARTITION BY source)) AS removed
+    FROM lines),
+losses AS (
+    SELECT doc_id, count(*) FILTER (removed) AS lost_lines, sum(length(line)) FILTER (removed) AS lost_chars,
+        count(line) FILTER (filled) - count(DISTINCT line) FILTER (filled) AS duplicates
+    FROM (SELECT *, regexp_matches(line, '[^\x20\x09-\x0D]') AS filled FROM counted) GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, coalesce(duplicates, 0) AS n_dup_lines,
+    coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+    NOT base_failed AND 2 * coalesce(lost_chars, 0) <= length(body) AS kept,
+    coalesce(lost_lines, 0) AS n_removed_lines, coalesce(lost_chars, 0)::BIGINT AS n_removed_chars
+FROM split LEFT JOIN repeats USING (doc_id) LEFT JOIN losses USING (doc_id)"""
+
+
 def packed_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Write all documents as bit-packed token ids, and report each one's place and checksum from the files."""
     tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -64,8 +94,14 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC files, and report each one's record as it is read back."""
     path = scratch_path(spark, "warc")
     write_warc(Tables.in_folder(spark, folder).read("pages", "page_id", "url", "html"), path)
-    reported = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
-    return read_warc(spark, path).select(*reported)
+    return read_warc(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+WARC_ROUND_TRIP_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(payload_bytes >= 1000 AND page_id < last_id, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', last_id, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS last_id FROM pages)"""
 
 
 def pareto_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +124,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(DOC_ID, "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w FROM documents),
+words AS (SELECT doc_id, len(w) AS total, unnest(range(len(w))) AS i, unnest(w) AS word FROM split),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) run
+    FROM words),
+judged AS (
+    SELECT *, i + 20 <= total AND row_number() OVER (PARTITION BY run ORDER BY doc_id, i) > 1 AS later FROM windows),
+kept AS (
+    SELECT doc_id, count(*) AS staying, string_agg(word, ' ' ORDER BY i) AS body
+    FROM (FROM judged QUALIFY NOT bool_or(later) OVER (PARTITION BY doc_id ORDER BY i ROWS 19 PRECEDING)) GROUP BY ALL)
+SELECT doc_id, len(w) AS n_words, n_words - coalesce(staying, 0) AS n_removed, sha256(coalesce(body, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)"""
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 10-word windows of the benchmark, and of which items."""
     benchmark = Tables.in_folder(spark, folder).read("benchmark", "item_id", "text")

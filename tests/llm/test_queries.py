@@ -1,39 +1,58 @@
-"""Every ready-made corpus query against a brute-force version, on made-up odd rows and on the given tables."""
+"""Every ready-made corpus query against brute force and its SQL, on made-up odd rows and on the given tables."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha1, sha256
+from inspect import getmembers, getmodule, isfunction
 from itertools import cycle
 from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from pairloom.llm import queries
+from tests.comparison import assert_same_table, run_sql
 from tests.llm import brute_force
 from tests.llm.corpus import read_rows
 
+QUERIES = [run for name, run in getmembers(queries, isfunction) if getmodule(run) is queries and name[0] != "_"]
+
 
 @pytest.fixture(scope="module")
 def texts(corpus):
     return dict(sorted((row["doc_id"], row["text"]) for row in read_rows(corpus, "documents")))
 
 
-def by_id(frame, *columns):
-    rows = frame.select(frame.columns[0], *columns).collect()
+@pytest.fixture(scope="module")
+def report(spark, corpus):
+    """A query's result as an Arrow table. All are started together; on small tables each leaves most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        running = {query: pool.submit(lambda run: run(spark, corpus).toArrow(), query) for query in QUERIES}
+        yield lambda query: running[query].result()
+
+
+def by_id(table, *columns):
+    rows = list(zip(*table.select([table.column_names[0], *columns]).to_pydict().values()))
     assert len(rows) == len({row[0] for row in rows}), "an id appears twice"
     return {row[0]: row[1:] for row in rows}
 
 
-def test_quality_measures(spark, corpus, texts):
+@pytest.mark.parametrize("name", ["line_frequency_quality", "warc_round_trip", "repeated_passages"])
+def test_query_matches_its_sql(report, corpus, name):
+    assert_same_table(report(getattr(queries, name)), run_sql(getattr(queries, f"{name.upper()}_SQL"), corpus))
+
+
+def test_quality_measures(report, texts):
     expected = {doc_id: brute_force.measures(text) for doc_id, text in texts.items()}
-    found = by_id(queries.line_frequency_quality(spark, corpus), *brute_force.measures(""), "kept")
+    found = by_id(report(queries.line_frequency_quality), *brute_force.measures(""), "kept")
     assert {key: row[:-1] for key, row in found.items()} == {key: (*row.values(),) for key, row in expected.items()}
     verdicts = Counter(row[-2:] for row in found.values())
     assert verdicts[True, True] == 0 and verdicts[False, True] > 9 * verdicts[False, False]
 
 
-def test_packed_tokens(spark, corpus, texts, tokenizer_folder):
+def test_packed_tokens(report, texts, tokenizer_folder):
     tokenizer = Tokenizer.from_file(str(tokenizer_folder / queries.TOKENIZER_FILE))
     tokenizer.encode_special_tokens = True
     expected, start = {}, 0
@@ -41,18 +60,18 @@ def test_packed_tokens(spark, corpus, texts, tokenizer_folder):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         expected[doc_id] = (start, len(ids), crc32(ids))
         start += len(ids)
-    assert by_id(queries.packed_tokens(spark, corpus), "start", "n_tokens", "ids_crc32") == expected
+    assert by_id(report(queries.packed_tokens), "start", "n_tokens", "ids_crc32") == expected
 
 
-def test_simhash_groups(spark, corpus, texts):
+def test_simhash_groups(report, texts):
     fingerprints = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
     components = brute_force.hamming_components(fingerprints, 3)
     expected = {doc_id: (f"{value:016x}", components[doc_id]) for doc_id, value in fingerprints.items()}
-    assert by_id(queries.simhash_groups(spark, corpus), "fingerprint", "component_id") == expected
+    assert by_id(report(queries.simhash_groups), "fingerprint", "component_id") == expected
 
 
-def test_hilbert_sharding(spark, corpus, texts):
-    sharded = queries.hilbert_sharding(spark, corpus)
+def test_hilbert_sharding(report, texts):
+    sharded = report(queries.hilbert_sharding)
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     expected = {doc_id: (len(text) + 1, crc32(text), "rows", None) for doc_id, text in encoded.items()}
     assert by_id(sharded, "size", "text_crc32", "law", "grown_shard") == expected
@@ -63,7 +82,7 @@ def test_hilbert_sharding(spark, corpus, texts):
     assert np.all(np.diff([index for _, _, index in places]) >= 0)
 
 
-def test_warc_round_trip(spark, corpus):
+def test_warc_round_trip(report, corpus):
     payloads = dict(sorted((row["page_id"], (row["html"] or "").encode()) for row in read_rows(corpus, "pages")))
     last = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
     expected = {}
@@ -71,11 +90,11 @@ def test_warc_round_trip(spark, corpus):
         kind = ("response", None) if last.get(payload, page_id) == page_id else ("revisit", last[payload])
         expected[page_id] = (len(payload), sha1(payload).hexdigest(), *kind)
     columns = ("payload_bytes", "payload_digest", "record_type", "refers_to")
-    assert by_id(queries.warc_round_trip(spark, corpus), *columns) == expected
+    assert by_id(report(queries.warc_round_trip), *columns) == expected
 
 
-def test_pareto_mix(spark, corpus, texts):
-    rows = queries.pareto_mix(spark, corpus).collect()
+def test_pareto_mix(report, texts):
+    rows = [Row(**values) for values in report(queries.pareto_mix).to_pylist()]
     assert sorted((row.doc_id, row.size) for row in rows) == [(k, len(brute_force.words(v))) for k, v in texts.items()]
 
     sources = sorted({row.source for row in rows}, key=lambda source: (source is None, source))
@@ -88,26 +107,26 @@ def test_pareto_mix(spark, corpus, texts):
         assert all(row.taken == row.copies * row.size and 0 <= row.copies <= 3 for row in own)
 
 
-def test_site_quality(spark, corpus, texts):
-    kept = by_id(queries.site_quality(spark, corpus), "kept")
+def test_site_quality(report, corpus, texts):
+    kept = by_id(report(queries.site_quality), "kept")
     labels = [row for row in read_rows(corpus, "labels") if row["quality"] is not None]
     assert kept.keys() == texts.keys()
     assert np.mean([kept[row["doc_id"]][0] == row["quality"] for row in labels]) > 0.9
 
 
-def test_repeated_passages(spark, corpus, texts):
+def test_repeated_passages(report, texts):
     expected = {}
     for (doc_id, text), kept in zip(texts.items(), brute_force.without_repeats(texts.values(), 20)):
         count = len(brute_force.words(text))
         expected[doc_id] = (count, count - len(kept), sha256(" ".join(kept).encode()).hexdigest())
-    assert by_id(queries.repeated_passages(spark, corpus), "n_words", "n_removed", "kept_sha256") == expected
+    assert by_id(report(queries.repeated_passages), "n_words", "n_removed", "kept_sha256") == expected
 
 
-def test_benchmark_contamination(spark, corpus, texts):
+def test_benchmark_contamination(report, corpus, texts):
     items = [(row["item_id"], row["text"]) for row in read_rows(corpus, "benchmark")]
     expected = {
         doc_id: (count, hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for doc_id, (count, hit, ids) in zip(texts, brute_force.contamination(texts.values(), items))
     }
     columns = ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")
-    assert by_id(queries.benchmark_contamination(spark, corpus), *columns) == expected
+    assert by_id(report(queries.benchmark_contamination), *columns) == expected
