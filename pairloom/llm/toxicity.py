@@ -23,6 +23,8 @@ from pairloom.workspace import materialize, release
 # A model uses a word if a likelihood-ratio test on its own training rows passes this value (p < 0.00002).
 MIN_EVIDENCE = 18.0
 _PENALTY = 0.1
+_SHINGLE_WORDS = 5
+_MINHASHES = 4
 _LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -88,18 +90,20 @@ def fit_toxicity_chain(
 ) -> ToxicityChain:
     """Fit the chain in the order of ``categories``, which are 0/1 columns of ``labels`` beside ``doc_id``.
 
-    Training uses at most ``max_labelled`` distinct texts, and for each category the ``max_words`` words that point
-    to it most; only that bounded table is collected. A null label leaves the text out of that category's model,
-    conflicting labels are averaged, and without any labels every probability is 0.5, which flags nothing.
+    Training uses at most ``max_labelled`` texts, no two of them near copies, and for each category the ``max_words``
+    words that point to it most; only that bounded table is collected. A null label leaves the text out of that
+    category's model, and conflicting labels are averaged. Without labels every probability is 0.5, which flags nothing.
     """
     if not categories or folds < 2:
         raise ValueError("a chain needs a category and at least two folds")
     sample = labelled_sample(documents, labels, categories, max_labelled)
-    sample = materialize(sample.select(TEXT_HASH, "targets", F.array_distinct(_words()).alias("words")))
+    described = let(_words(), lambda found: F.struct(F.array_distinct(found).alias("words"), _minhashes(found)))
+    stored = materialize(sample.select(TEXT_HASH, "targets", F.inline(F.array(described))))
+    sample = _without_near_copies(stored)
     vocabulary = _candidate_words(sample, len(categories), max_words)
     present = F.array_intersect("words", F.lit(vocabulary).cast("array<string>"))
     rows = sorted(sample.select(TEXT_HASH, "targets", present).collect())
-    release(sample)
+    release(stored)
 
     column_of = {word: column for column, word in enumerate(vocabulary)}
     presence = np.zeros((len(rows), len(vocabulary)), bool)
@@ -134,6 +138,25 @@ def _words() -> Column:
     return words(F.lower(text_or_empty()), _LETTERS_AND_DIGITS)
 
 
+def _minhashes(found: Column) -> Column:
+    """The least hash of a text's five-word shingles, under each of a few seeds."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(found) - _SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(found, start, _SHINGLE_WORDS)))
+
+    def minima(hashes: Column) -> Column:
+        seeds = F.lit(list(range(_MINHASHES)))
+        return F.transform(seeds, lambda seed: F.array_min(F.transform(hashes, lambda value: F.xxhash64(seed, value))))
+
+    return let(shingles, minima).alias("minhashes")
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Keep the texts that are first under all their MinHashes. Many edits of one toxic text would taint its words."""
+    owners = sample.select(TEXT_HASH, F.explode("minhashes").alias("minhash")).groupBy("minhash")
+    firsts = owners.agg(F.min(TEXT_HASH).alias(TEXT_HASH)).groupBy(TEXT_HASH).count()
+    return sample.join(F.broadcast(firsts.where(F.col("count") == _MINHASHES)), TEXT_HASH, "semi")
+
+
 def _candidate_words(sample: DataFrame, categories: int, max_words: int) -> list[str]:
     """For each category, the words whose texts exceed its base rate by the most standard errors."""
     targets = [F.col("targets")[category] for category in range(categories)]
