@@ -21,7 +21,7 @@ from pairloom.llm.tokenizing import PieceEncoder
 from pairloom.workspace import materialize
 
 _WRITTEN = "file string, documents long, tokens long"
-_TEXT_BYTES_PER_STEP = 8 << 20
+_TEXT_BYTES_PER_STEP = 2 << 20
 _IDS_PER_STEP = 1 << 21
 
 

@@ -1,20 +1,23 @@
 """Encode batches of texts with a tokenizer of the ``tokenizers`` library, remembering the pieces already seen."""
 
 import json
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_BYTES = 16 << 20
-_PIECES_PER_CALL = 4_096
+MAX_REMEMBERED_BYTES = 48 << 20
+_PIECES_PER_CALL = 256
 
 _ALPHANUMERIC, _PUNCTUATION, _SPACE, _OTHER = range(4)
-_BYTE_CLASS = np.full(256, _OTHER, np.uint8)
-_BYTE_CLASS[0x21:0x7F] = [_ALPHANUMERIC if chr(byte).isalnum() else _PUNCTUATION for byte in range(0x21, 0x7F)]
-_BYTE_CLASS[0x20] = _SPACE
+_CLASSES = dict.fromkeys(ascii_letters + digits, _ALPHANUMERIC) | dict.fromkeys(punctuation, _PUNCTUATION)
+_CLASSES[" "] = _SPACE
+_BYTE_CLASSES = bytes(_CLASSES.get(chr(byte), _OTHER) for byte in range(256))
+_MEMORY = pa.schema({"piece": pa.binary(), "ids": pa.list_(pa.uint32())})
 
 
 class PieceEncoder:
@@ -27,11 +30,8 @@ class PieceEncoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._can_cut = _is_plain_byte_level(json.loads(definition))
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
-    def __reduce__(self):
-        return PieceEncoder, (self._definition,)
+        self._memory = _MEMORY.empty_table()
+        self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -41,33 +41,34 @@ class PieceEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @property
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the position at which those of each text end."""
         joined, text_ends = b"".join(texts), np.cumsum([len(text) for text in texts])
         cuts = _safe_cuts(joined) if self._can_cut else np.zeros(len(joined) + 1, bool)
         cuts[0] = cuts[text_ends] = True
-        offsets = np.flatnonzero(cuts)
+        offsets = np.flatnonzero(cuts).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
-        ids = self._ids_of(pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers))
+        ids = self._ids_of(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers))
         return np.asarray(ids.flatten()), np.asarray(ids.offsets)[np.searchsorted(offsets, text_ends)]
 
-    def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        unseen = (piece.decode(errors="replace") for piece in coded.dictionary[known:].to_pylist())
-        ids = pa.concat_arrays([self._ids, *map(self._tokenize, batched(unseen, _PIECES_PER_CALL))])
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        coded = pieces.dictionary_encode()
+        remembered = pc.index_in(self._memory["piece"], coded.dictionary)
+        seen = remembered.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(coded.dictionary)), seen)
+
+        fresh = self._tokenize(coded.dictionary.take(unseen))
+        ids = pa.concat_tables([self._memory.filter(remembered.is_valid()), fresh])["ids"].combine_chunks()
         # Frequent pieces turn up early, so a full memory simply stops growing.
-        if self._can_cut and coded.dictionary.total_values_length <= MAX_REMEMBERED_BYTES:
-            self._pieces, self._ids = coded.dictionary, ids
-        return ids.take(coded.indices[known:])
+        if self._can_cut and self._memory.nbytes < MAX_REMEMBERED_BYTES:
+            self._memory = pa.concat_tables([self._memory, fresh])
+        return ids.take(np.argsort(np.concatenate([seen, unseen]))[coded.indices])
 
-    def _tokenize(self, pieces: tuple[str, ...]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+    def _tokenize(self, pieces: pa.Array) -> pa.Table:
+        texts = (piece.decode(errors="replace") for piece in pieces.to_pylist())
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = (encoding.ids for batch in batched(texts, _PIECES_PER_CALL) for encoding in encode(batch))
+        return pa.table([pieces, pa.array(ids, _MEMORY.field("ids").type)], _MEMORY.names)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -84,7 +85,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 def _safe_cuts(text: bytes) -> np.ndarray:
     """For each offset from 0 to the length, whether the byte-level split pattern is sure to start a match there."""
-    classes = _BYTE_CLASS[np.frombuffer(text, np.uint8)]
+    classes = np.frombuffer(text.translate(_BYTE_CLASSES), np.uint8)
     before, after = classes[:-1], classes[1:]
     cuts = np.zeros(len(text) + 1, bool)
     cuts[1:-1] = (before == _ALPHANUMERIC) & ((after == _PUNCTUATION) | (after == _SPACE))
