@@ -4,13 +4,14 @@
 2. Two fingerprints within the radius agree on all but a few blocks of bits. Each choice of agreeing blocks is a
    shard key, so only fingerprints of one shard need to meet, and no link is lost.
 3. Each shard gets a BK-tree, which is searched with the shard's own fingerprints. A crowded shard is split over
-   several trees of bounded size, which are broadcast to the tasks that hold its other fingerprints.
+   a few trees of bounded size, which are broadcast to the tasks that hold its other fingerprints. One too large even
+   for that is divided again as in step 2, so the work stays linear in the size of a group of near copies.
 4. Tasks return only enough links to keep their groups connected, and Spark joins those into components.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -31,6 +32,7 @@ from pairloom.workspace import materialize, task_count
 FINGERPRINT = "fingerprint"
 SHINGLE_SEED = 42
 TREE_SIZE = 2_048
+TREES_PER_SHARD = 8
 MAX_BROADCAST_NODES = 2_000_000
 
 _BITS = 64
@@ -79,9 +81,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links whose components are those of the distinct ``fingerprints`` that lie within ``max_distance`` bits."""
-    count = fingerprints.count()
-    masks = shard_masks(count, max_distance)
-    trees = materialize(_plant(fingerprints, masks))
+    trees = materialize(_plant(_shards(fingerprints, max_distance)))
     split = trees.where("trees > 1")
     size = F.size("nodes").cast("long")
     split_nodes, visits = (total or 0 for total in split.agg(F.sum(size), F.sum(size * F.col("tree"))).first())
@@ -135,13 +135,42 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
-def _plant(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
+def _shards(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint once per ``shard`` that it is in, with the number of ``trees`` that the shard needs."""
+    masks = F.lit(shard_masks(fingerprints.count(), max_distance)).cast("array<long>")
+    keys = F.transform("masks", lambda mask: F.xxhash64("shard", mask, mask.bitwiseAND(F.col(FINGERPRINT))))
+    trees = F.ceil(F.count("*") / TREE_SIZE).cast("int").alias("trees")
+    varying = F.bit_or(FINGERPRINT).bitwiseXOR(F.bit_and(FINGERPRINT)).alias("varying")
+    overfull = (F.col("trees") > TREES_PER_SHARD) & (F.bit_count("varying") > max_distance)
+    finer_masks = F.when(overfull, _dealt_bits(F.col("varying"), max_distance + 1)).alias("masks")
+
+    pending, settled = fingerprints.withColumns({"shard": F.lit(0), "masks": masks}), []
+    while True:
+        members = pending.select(FINGERPRINT, F.explode(keys).alias("shard"))
+        crowded = members.groupBy("shard").agg(trees, varying).where("trees > 1")
+        crowded = materialize(crowded.select("shard", "trees", finer_masks))
+        sized = lookup(members, crowded, "shard", "left").fillna({"trees": 1})
+        settled.append(sized.where("masks IS NULL").drop("masks"))
+        if crowded.dropna().isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        pending = materialize(sized.dropna())
+
+
+def _dealt_bits(bits: Column, hands: int) -> Column:
+    """The set bits of a long, dealt in turn into an array of so many masks."""
+    singles = F.lit([*(1 << bit for bit in range(_BITS - 1)), -(1 << _BITS - 1)]).cast("array<long>")
+    deck = F.filter(singles, lambda single: single.bitwiseAND(bits) != 0)
+
+    def mask(hand: Column) -> Column:
+        held = F.filter(deck, lambda _, turn: turn % hands == hand)
+        return F.aggregate(held, F.lit(0).cast("long"), lambda so_far, single: so_far.bitwiseOR(single))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(hands - 1)), mask)
+
+
+def _plant(shards: DataFrame) -> DataFrame:
     """One row per tree: its ``shard``, its number ``tree`` among the shard's ``trees``, ``nodes`` and ``parents``."""
-    keys = F.array(*(F.xxhash64(F.lit(mask), F.col(FINGERPRINT).bitwiseAND(mask)) for mask in masks))
-    members = fingerprints.select(FINGERPRINT, F.explode(keys).alias("shard"))
-    needed = members.groupBy("shard").agg(F.ceil(F.count("*") / TREE_SIZE).cast("int").alias("trees"))
-    sized = lookup(members, materialize(needed.where("trees > 1")), "shard", "left").fillna({"trees": 1})
-    plots = sized.groupBy("shard", "trees", bucket(F.col("trees"), FINGERPRINT).alias("tree"))
+    plots = shards.groupBy("shard", "trees", bucket(F.col("trees"), FINGERPRINT).alias("tree"))
     seeds = plots.agg(F.collect_list(FINGERPRINT).alias("nodes")).where("trees > 1 OR size(nodes) > 1")
 
     @F.arrow_udf("array<int>")

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pairloom.graph.stars import component_roots
 from pairloom.llm import bk_trees, simhash
@@ -72,6 +73,16 @@ def test_crowded_shards_lose_no_link(spark, like_a_cluster, monkeypatch, broadca
     assert dict(component_roots(links).collect()) == {value: root for value, root in expected.items() if value != root}
 
 
+def test_a_dense_cloud_is_divided_into_bounded_shards_that_keep_every_near_pair_together(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TREE_SIZE", 2)
+    values = clustered_fingerprints()
+    shards = simhash._shards(small_table(spark, values[:, None].tolist(), "fingerprint long"), 3)
+    members = [sorted(held) for _, held in shards.groupBy("shard").agg(F.collect_list("fingerprint")).collect()]
+    assert max(map(len, members)) <= 2 * simhash.TREES_PER_SHARD and sum(map(len, members)) > 4 * len(values)
+    near = {pair for pair in combinations(sorted(values), 2) if bk_trees.hamming(*pair) <= 3}
+    assert near <= {pair for held in members for pair in combinations(held, 2)}
+
+
 def test_one_row_of_each_group_stays_even_among_repeated_rows_and_missing_ids(spark):
     text, other, third = prose(1, 3000), prose(2, 50), prose(3, 50)
     rows = [(None, text), (9, text + " more"), (5, text.replace("k", "K")), *[(5, other), (None, third)] * 2]
