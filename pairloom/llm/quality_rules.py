@@ -4,6 +4,7 @@ Menus, cookie notices and footers recur on many pages of a site, whereas content
 built-in Spark function, and only hashes and counts of lines are shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,8 +56,9 @@ def apply_quality_rules(
 
     removal, measures = unused_name("removal", documents), unused_name("measures", documents)
     per_document = removed.groupBy("document").agg(F.map_from_entries(F.collect_set(F.struct("number", "chars"))))
-    # Measuring before the join spares callers who want only the verdict from shuffling the texts.
-    measured = keyed.withColumn(measures, text_measures(text_or_empty()))
+    # Measuring before the join spares callers who want only the verdict from shuffling the texts. Exploding one
+    # element keeps Spark from copying the whole computation into every filter on a measure.
+    measured = keyed.withColumn(measures, F.explode(F.array(text_measures(text_or_empty()))))
     joined = measured.join(per_document.toDF(key, removal), key, "left")
 
     measure, removed_lines = F.col(measures), F.col(removal)
@@ -102,18 +104,36 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting makes equal windows neighbours."""
-    starts = F.sequence(F.lit(1), F.size(found) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(found, start, REPEAT_WINDOW)))
+    """How many words lie in a window that occurs twice.
 
-    def covered(ordered: Column) -> Column:
-        def recurs(entry: Column, index: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
+    Sorting makes equal windows neighbours. Plain numbers sort fastest, so only the windows whose hash recurs are
+    spelled out and compared exactly.
+    """
+
+    def hash_and_start(start: Column) -> Column:
+        window = (found[start + shift] for shift in range(REPEAT_WINDOW))
+        return F.shiftleft(F.hash(*window).cast("long"), 32).bitwiseOR(start)
+
+    def spelled_out(code: Column) -> Column:
+        start = code.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.slice(found, start + 1, REPEAT_WINDOW).alias("window"), start.alias("start"))
+
+    codes = F.transform(F.sequence(F.lit(0), F.size(found) - REPEAT_WINDOW), hash_and_start)
+    suspects = _recurring(codes, lambda code: F.shiftright(code, 32))
+    starts = _recurring(F.transform(suspects, spelled_out), lambda entry: entry["window"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1)))))
+
+
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, by which they must sort, with another."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
 
-        spans = F.transform(F.filter(ordered, recurs)["start"], lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(F.arrays_zip(windows.alias("window"), starts.alias("start"))), covered)
+    return let(F.sort_array(entries), with_twins)
 
 
 def _hashed_lines(documents: DataFrame) -> DataFrame:
