@@ -11,6 +11,8 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from pairloom.operators.lookup import unused_name
 from pairloom.sources.files import SharedPath
 from pairloom.workspace import materialize, release
 
-# A model uses a word if a likelihood-ratio test on its own training rows passes this value (p < 0.00002).
+# A model uses a word only if a likelihood-ratio test on its own training rows passes this value (p < 0.00002).
 MIN_EVIDENCE = 18.0
+_MIN_BATCH = 32
 _PENALTY = 0.1
 _SHINGLE_WORDS = 5
 _MINHASHES = 4
@@ -102,33 +105,39 @@ def fit_toxicity_chain(
     sample = _without_near_copies(stored)
     vocabulary = _candidate_words(sample, len(categories), max_words)
     present = F.array_intersect("words", F.lit(vocabulary).cast("array<string>"))
-    rows = sorted(sample.select(TEXT_HASH, "targets", present).collect())
+    rows = sample.select(TEXT_HASH, "targets", present.alias("present")).toArrow().sort_by(TEXT_HASH)
     release(stored)
 
-    column_of = {word: column for column, word in enumerate(vocabulary)}
     presence = np.zeros((len(rows), len(vocabulary)), bool)
-    for row, (_, _, found) in enumerate(rows):
-        presence[row, [column_of[word] for word in found]] = True
-    targets = np.array([row.targets for row in rows], float).reshape(len(rows), len(categories))
-    fold_of = np.array([row[TEXT_HASH] % folds for row in rows], int)
-    return ToxicityChain(fit_links(categories, vocabulary, presence, targets, fold_of))
+    columns = pc.index_in(pc.list_flatten(rows["present"]), pa.array(vocabulary, pa.string()))
+    presence[pc.list_parent_indices(rows["present"]).to_numpy(), columns.to_numpy()] = True
+    targets = pc.list_flatten(rows["targets"]).to_numpy().reshape(len(rows), len(categories))
+    fold_of = rows[TEXT_HASH].to_numpy() % folds
+    return ToxicityChain(fit_links(categories, vocabulary, presence, targets, fold_of, max_words))
 
 
 def fit_links(
-    categories: Sequence[str], vocabulary: Sequence[str], presence: np.ndarray, targets: np.ndarray, fold_of: np.ndarray
+    categories: Sequence[str],
+    vocabulary: Sequence[str],
+    presence: np.ndarray,
+    targets: np.ndarray,
+    fold_of: np.ndarray,
+    max_words: int,
 ) -> list[ChainLink]:
     """Fit one link per column of ``targets`` (NaN where unknown) on a texts-by-words table."""
     links, earlier = [], np.empty((len(targets), 0))
     for category, target in zip(categories, targets.T):
         known = ~np.isnan(target)
-        columns, weights = _fit(presence[known], earlier[known], target[known])
+        columns, weights = _fit(presence[known], earlier[known], target[known], max_words)
         word_weights = {vocabulary[column]: float(weight) for column, weight in zip(columns, weights)}
         links.append(ChainLink(category, word_weights, weights[len(columns) : -1].tolist(), float(weights[-1])))
+        if len(links) == len(categories):
+            break
 
         out_of_fold = np.empty(len(target))
         for fold in np.unique(fold_of):
             held, training = fold_of == fold, known & (fold_of != fold)
-            columns, weights = _fit(presence[training], earlier[training], target[training])
+            columns, weights = _fit(presence[training], earlier[training], target[training], max_words)
             out_of_fold[held] = probabilities(np.hstack([presence[held][:, columns], earlier[held]]), weights)
         earlier = np.column_stack([earlier, out_of_fold])
     return links
@@ -169,13 +178,37 @@ def _candidate_words(sample: DataFrame, categories: int, max_words: int) -> list
     return sorted({row.word for row in reduce(DataFrame.union, best).collect()})
 
 
-def _fit(presence: np.ndarray, earlier: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word columns that these rows give evidence for, and the model over them and the earlier categories."""
-    texts, hits = presence.sum(axis=0), target[target > 0] @ presence[target > 0]
+def _fit(
+    presence: np.ndarray, earlier: np.ndarray, target: np.ndarray, max_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The word columns that these rows call for, and the model over them and the earlier categories.
+
+    The model starts with the words that alone make the category likely. Others join in batches, by how much of what
+    is still unexplained they account for. Those that merely go with the telling ones, such as the common words of
+    their language, therefore stay out.
+    """
+
+    def per_word(values: np.ndarray) -> np.ndarray:
+        return np.einsum("t,tw->w", values, presence)
+
+    texts, hits = presence.sum(axis=0), per_word(target)
     split = _log_likelihood(hits, texts) + _log_likelihood(target.sum() - hits, len(target) - texts)
     evidence = 2 * (split - _log_likelihood(target.sum(), len(target)))
-    columns = np.flatnonzero((evidence > MIN_EVIDENCE) & (hits * len(target) > texts * target.sum()))
-    return columns, fit_logistic(np.hstack([presence[:, columns], earlier]), target, _PENALTY)
+    eligible = (evidence > MIN_EVIDENCE) & (hits * len(target) > texts * target.sum())
+
+    by_evidence = np.argsort(-evidence, kind="stable")
+    columns = by_evidence[(eligible & (2 * hits > texts))[by_evidence]][:max_words]
+    while True:
+        eligible[columns] = False
+        features = np.hstack([presence[:, columns], earlier], dtype=np.float32)
+        weights = fit_logistic(features, target, _PENALTY)
+        predicted = probabilities(features, weights)
+        surprise = eligible * per_word(target - predicted) / np.sqrt(per_word(predicted * (1 - predicted)) + _PENALTY)
+        best = np.argsort(-surprise, kind="stable")[: min(max(len(columns), _MIN_BATCH), max_words - len(columns))]
+        joining = best[surprise[best] > np.sqrt(MIN_EVIDENCE)]
+        if not len(joining):
+            return columns, weights
+        columns = np.concatenate([columns, joining])
 
 
 def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:

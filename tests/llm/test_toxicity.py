@@ -44,7 +44,8 @@ def test_a_later_link_does_not_trust_what_an_earlier_one_only_memorised():
     # Each word marks the positive texts of just one fold, so it says nothing about the texts of any other.
     fold_of, positive = np.arange(600) % 3, np.arange(600) % 2 == 0
     presence = np.column_stack([positive & (fold_of == fold) for fold in range(3)])
-    first, second = fit_links(["a", "b"], ["x", "y", "z"], presence, np.column_stack([positive] * 2) * 1.0, fold_of)
+    targets = np.column_stack([positive, positive]).astype(float)
+    first, second = fit_links(["a", "b"], ["x", "y", "z"], presence, targets, fold_of, max_words=3)
     assert min(first.word_weights.values()) > 5
     assert second.earlier_weights[0] == pytest.approx(0, abs=0.1)
 
