@@ -8,7 +8,7 @@ from operator import attrgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.columns import COUNTS, X, Y
+from pairloom.columns import X, Y
 from pairloom.functions.scaling import rank_key
 from pairloom.functions.scores import DEFAULT_SCORES, Score, numbered, score_names
 from pairloom.operators.cooccurrence import Cooccurrence
@@ -18,26 +18,38 @@ from pairloom.operators.moments import moments
 from pairloom.operators.ordering import running_sum
 from pairloom.operators.pruning import contenders
 from pairloom.operators.ranking import top_under_each
-from pairloom.operators.scoring import add_scores, log_maxima, profiles_for, scale_scores, scored_edges
+from pairloom.operators.scoring import add_scores, log_maxima, profiles_for, scale_scores, score_maxima, scored_edges
 from pairloom.workspace import concurrently, materialize, small_table
 
 PAIRS = "pairs"
 
 
+class _ScaledProfiles:
+    """``rows`` has each count profile's number of ``pairs`` and its scaled scores, under their ``numbered`` names."""
+
+    def __init__(self, counts: Cooccurrence, scores: Sequence[Score]):
+        self._names, scores = score_names(scores), numbered(scores)
+        profiles = materialize(profiles_for(counts, scores))
+        self.maxima = score_maxima(profiles, scores)
+        scaled = scale_scores(add_scores(profiles, scores), scores, maxima=self.maxima)
+        self.rows = scaled.select(*score_names(scores), PAIRS)
+
+    def fit_fusion(self) -> FusionModel:
+        return replace(fit_fusion(self.rows, self.rows.columns[:-1], PAIRS), names=self._names)
+
+
 def fit_fusion_on_all_pairs(counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES) -> FusionModel:
     """The fusion model of the unpruned edge table, without building that table."""
-    return _fit(_distinct_profiles(counts, scores), scores)
+    return _ScaledProfiles(counts, scores).fit_fusion()
 
 
 def all_edges_with_model(
     counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES
 ) -> tuple[DataFrame, FusionModel]:
     """The unpruned edge table and its fusion model. Neither the scaling nor the fit reads the table."""
-    profiles = _distinct_profiles(counts, scores)
+    pairs, profiles = concurrently(counts.nodes.sparkSession, counts.all_pairs, lambda: _ScaledProfiles(counts, scores))
     edges, model = concurrently(
-        profiles.sparkSession,
-        lambda: scored_edges(counts.all_pairs(), scores, scale_on=profiles),
-        lambda: _fit(profiles, scores),
+        pairs.sparkSession, lambda: scored_edges(pairs, scores, maxima=profiles.maxima), profiles.fit_fusion
     )
     return edges, model
 
@@ -49,7 +61,7 @@ def score_quantiles(
 
     The scores are scaled over all pairs, as in the full edge table.
     """
-    maxima = log_maxima(add_scores(profiles_for(counts, scores), scores), scores)
+    maxima = log_maxima(add_scores(profiles_for(counts, scores), scores), scores).first()
     scaled = scale_scores(add_scores(counts.observed(), scores), scores, maxima=maxima)
     shares = [percentile / 100 for percentile in percentiles]
     names = score_names(scores)
@@ -67,7 +79,7 @@ def agreement(counts: Cooccurrence, top_n: int, scores: Sequence[Score] = DEFAUL
     spark, scores = counts.nodes.sparkSession, sorted(scores, key=attrgetter("name"))
     names, private = score_names(scores), score_names(numbered(scores))
     couples = list(combinations(range(len(names)), 2))
-    profiles = _scaled(_distinct_profiles(counts, scores), scores)
+    profiles = _ScaledProfiles(counts, scores).rows
     values, ranks, shared = concurrently(
         spark,
         lambda: moments(profiles, private, PAIRS),
@@ -82,21 +94,6 @@ def agreement(counts: Cooccurrence, top_n: int, scores: Sequence[Score] = DEFAUL
     return small_table(spark, rows, schema)
 
 
-def _distinct_profiles(counts: Cooccurrence, scores: Sequence[Score]) -> DataFrame:
-    return materialize(profiles_for(counts, scores).groupBy(*COUNTS).agg(F.sum(PAIRS).alias(PAIRS)))
-
-
-def _scaled(profiles: DataFrame, scores: Sequence[Score]) -> DataFrame:
-    """Each profile's number of ``pairs`` and its scaled scores, under their ``numbered`` names."""
-    scores = numbered(scores)
-    return scale_scores(add_scores(profiles, scores), scores).select(*score_names(scores), PAIRS)
-
-
-def _fit(profiles: DataFrame, scores: Sequence[Score]) -> FusionModel:
-    model = fit_fusion(_scaled(profiles, scores), score_names(numbered(scores)), PAIRS)
-    return replace(model, names=score_names(scores))
-
-
 def _mean_ranks(profiles: DataFrame, names: list[str]) -> DataFrame:
     """Replace each score by its rank, tied pairs sharing their mean rank.
 

@@ -130,9 +130,9 @@ def pack(rows: DataFrame, group: Sequence[str], member: str, lists: Mapping[str,
     return baskets.stored() if baskets.any_split else baskets
 
 
-def every_pair(rows: DataFrame, member: Column | str, size: int) -> DataFrame:
+def every_pair(rows: DataFrame, member: Column | str, size: int, block_size: int | None = None) -> DataFrame:
     """Each two of ``size`` distinct rows once, as ``x < y``, generated tile by tile."""
-    blocks = max(1, math.ceil(size / VOCABULARY_BLOCK_SIZE))
+    blocks = max(1, math.ceil(size / (block_size or VOCABULARY_BLOCK_SIZE)))
     packed = rows.groupBy(bucket(blocks, member).alias(BLOCK)).agg(F.collect_list(member).alias(MEMBERS))
     tasks = task_count(rows.sparkSession, size * size / 2, PAIRS_PER_TASK)
     return Baskets(packed.withColumn(BLOCKS, F.lit(blocks)), [], blocks > 1, tasks).pairs()

@@ -13,13 +13,14 @@ from pairloom.operators.baskets import every_pair
 from pairloom.operators.ordering import number_rows
 
 CLASS = "class"
+BLOCK_CLASSES = 1_024
 RUN_NODES = 256
 
 
 def class_pairs(nodes: DataFrame) -> DataFrame:
     """The pairs between each two classes ``x <= y``."""
     classes = nodes.groupBy(CLASS).agg(F.count("*").alias("size"))
-    unlike = every_pair(classes, F.struct(CLASS, "size"), classes.count())
+    unlike = every_pair(classes, F.struct(CLASS, "size"), classes.count(), BLOCK_CLASSES)
     unlike = unlike.select(f"x.{CLASS}", f"y.{CLASS}", F.col("x.size") * F.col("y.size"))
     return unlike.union(classes.select(CLASS, CLASS, pairs_among(F.col("size")))).toDF("x", "y", "pairs")
 

@@ -121,7 +121,7 @@ class Cooccurrence:
     def profiles(self, directed: bool = False) -> DataFrame:
         """The four counts of all pairs ``x < y`` without their ids; ``pairs`` says how many pairs a row stands for.
 
-        Unlisted pairs with the same counts share a row, so a statistic over all pairs can be exact while reading far
+        Pairs with the same counts share a row, so a statistic over all pairs can be exact while reading far
         fewer rows. Unless ``directed``, strangers are given with ``fx <= fy``, which is cheaper to work out.
         """
         self.require_one_cohort()
@@ -133,14 +133,15 @@ class Cooccurrence:
             classes = classes.where(shared == 0).union(in_giants.where(shared > 0))
         possible = classes.select(f"x.{FREQUENCY}", f"y.{FREQUENCY}", shared, f"x.{COHORT}", "pairs")
 
-        as_if_unlisted = self.complete(self.listed.withColumn("fxy", F.lit(0))).select(*COUNTS, F.lit(-1))
-        unlisted = possible.union(as_if_unlisted).toDF(*COUNTS, "pairs")
+        # A listed pair moves from the profile that it would have if it were unlisted to its true one.
+        listed = self.complete(self.listed.withColumns({"own": F.col("fxy"), "fxy": F.lit(0)}))
+        moves = F.expr("inline(array(struct(0L AS added, -1 AS pairs), struct(own AS added, 1 AS pairs)))")
+        moved = listed.select(*COUNTS, moves).selectExpr("fx", "fy", "fxy + added", COHORT, "pairs")
+        rows = possible.union(moved).toDF(*COUNTS, "pairs")
         if not directed:
-            ends = {"fx": F.least("fx", "fy"), "fy": F.greatest("fx", "fy")}
-            apart = F.col("fxy") == 0
-            unlisted = unlisted.withColumns({end: F.when(apart, ends[end]).otherwise(F.col(end)) for end in ends})
-        unlisted = unlisted.groupBy(*COUNTS).agg(F.sum("pairs").alias("pairs"))
-        return unlisted.where(F.col("pairs") > 0).union(self.complete(self.listed).select(*COUNTS, F.lit(1)))
+            ends = ("if(fxy = 0, least(fx, fy), fx) AS fx", "if(fxy = 0, greatest(fx, fy), fy) AS fy")
+            rows = rows.selectExpr(*ends, "fxy", COHORT, "pairs")
+        return rows.groupBy(*COUNTS).agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
 
     def with_cohort_size(self, size: int | DataFrame) -> "Cooccurrence":
         """These counts for a cohort that also has occurrences without nodes, such as a roster.

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairloom.columns import X, Y
 from pairloom.functions.scaling import log_scaled, scalable
 from pairloom.functions.scores import DEFAULT_SCORES, Score, is_built_in, numbered, score_names
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions, count_cooccurrence
-from pairloom.workspace import materialize
+from pairloom.workspace import concurrently, materialize
 
 
 def log_max_name(score: Score) -> str:
@@ -32,18 +32,18 @@ def scale_scores(
     scored: DataFrame,
     scores: Sequence[Score] = DEFAULT_SCORES,
     by: Sequence[str] = (),
-    maxima: DataFrame | None = None,
+    maxima: Row | None = None,
 ) -> DataFrame:
     """Add each score scaled to [0, 1] under its own name. A negative or undefined raw score becomes null.
 
     The divisors are the rows' own ``log_maxima``, within each value of ``by``, unless ``maxima`` gives others.
     """
     score_names(scores, beside=[*scored.columns, *map(log_max_name, scores)])
-    maxima = log_maxima(scored, scores, by) if maxima is None else maxima
-    if by:
-        scored = scored.join(materialize(maxima), list(by), "left")
+    if by and maxima is None:
+        scored = scored.join(materialize(log_maxima(scored, scores, by)), list(by), "left")
     else:
-        scored = scored.withColumns({name: F.lit(top).cast("double") for name, top in maxima.first().asDict().items()})
+        maxima = maxima or log_maxima(scored, scores).first()
+        scored = scored.withColumns({name: F.lit(top).cast("double") for name, top in maxima.asDict().items()})
     return scored.withColumns(
         {score.name: log_scaled(scalable(F.col(score.raw_name)), F.col(log_max_name(score))) for score in scores}
     )
@@ -54,14 +54,13 @@ def scored_edges(
     scores: Sequence[Score] = DEFAULT_SCORES,
     by: Sequence[str] = (),
     keep: Sequence[str] = (),
-    scale_on: DataFrame | None = None,
+    maxima: Row | None = None,
 ) -> DataFrame:
     """An edge table: each pair with its scaled scores, in the order given, after any counts named in ``keep``.
 
-    ``scale_on`` is a smaller table with the same sets of counts, from which the maxima are then taken.
+    Giving the pairs' ``score_maxima`` saves a pass over them.
     """
     names, scores = score_names(scores, beside=[*by, *keep]), numbered(scores)
-    maxima = None if scale_on is None else log_maxima(add_scores(scale_on, scores), scores, by)
     scaled = scale_scores(add_scores(pair_counts, scores), scores, by, maxima)
     return scaled.select(*by, X, Y, *keep, *score_names(scores)).toDF(*by, X, Y, *keep, *names)
 
@@ -70,8 +69,17 @@ def unpruned_edges(
     counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False, observed_only: bool = False
 ) -> DataFrame:
     """The edge table of ``pair_table``. A table of all pairs is scaled on its profiles, and so generated only once."""
-    profiles = None if observed_only else profiles_for(counts, scores, symmetric)
-    return scored_edges(pair_table(counts, symmetric, observed_only), scores, scale_on=profiles)
+    pairs, maxima = concurrently(
+        counts.nodes.sparkSession,
+        lambda: pair_table(counts, symmetric, observed_only),
+        lambda: None if observed_only else score_maxima(profiles_for(counts, scores, symmetric), scores),
+    )
+    return scored_edges(pairs, scores, maxima=maxima)
+
+
+def score_maxima(profiles: DataFrame, scores: Sequence[Score]) -> Row:
+    """The divisors for ``scored_edges``, from any table that has the same sets of counts as its pairs."""
+    return log_maxima(add_scores(profiles, numbered(scores)), numbered(scores)).first()
 
 
 def profiles_for(counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False) -> DataFrame:

@@ -85,7 +85,7 @@ SCORE_LOG_MAX_SQL = sql.statement(sql.TERM_SCORES, f"SELECT {sql.each('max(ln(1
 def scale_log_max(spark: SparkSession, folder: str) -> DataFrame:
     """Each term pair's raw scores beside their scaled values."""
     counts = term_counts(spark, folder)
-    maxima = scoring.log_maxima(scoring.add_scores(scoring.profiles_for(counts)))
+    maxima = scoring.log_maxima(scoring.add_scores(scoring.profiles_for(counts))).first()
     scaled = scoring.scale_scores(scoring.add_scores(counts.all_pairs()), maxima=maxima)
     return as_terms(scaled.select(X, Y, *(score.raw_name for score in DEFAULT_SCORES), *NAMES))
 

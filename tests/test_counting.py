@@ -74,6 +74,7 @@ def test_pairs_between_two_lists_of_a_split_group(spark, tiny_blocks):
 
 @pytest.mark.parametrize("directed", [False, True])
 def test_profiles_stand_for_exactly_all_pairs(spark, tiny_blocks, monkeypatch, directed):
+    monkeypatch.setattr(classes, "BLOCK_CLASSES", 4)
     monkeypatch.setattr(classes, "RUN_NODES", 3)
     rows = skewed_rows()
     counts, found, expected = Counts.of(rows), Counter(), Counter()
