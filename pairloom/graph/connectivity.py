@@ -1,12 +1,11 @@
-"""Connected components and spanning forests, by Borůvka's method.
+"""Connected components, and spanning forests by Borůvka's method.
 
-In each phase every node picks its best link, and the trees that these links form become the nodes of the next
+In each of its phases every node picks its best link, and the trees that these links form become the nodes of the next
 phase. The nodes at least halve each time, so the number of phases is logarithmic even for long chains.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,34 +14,28 @@ from pairloom.columns import NODE, X, Y
 from pairloom.functions.scaling import rank_key
 from pairloom.graph.messages import CHANGED, until_settled
 from pairloom.graph.partitions import PART, coarsen, compose, describe_parts
+from pairloom.graph.stars import component_roots
 from pairloom.operators.cooccurrence import both_directions
 from pairloom.workspace import materialize_all
 
 _HOPS_PER_WRITE = 5
 
 
-class _Phase(NamedTuple):
-    picked: DataFrame
-    trees: DataFrame
-
-
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each of ``nodes`` with its component's smallest id and size, as ``component_id`` and ``component_size``."""
-    # Picking links by hash keeps the trees shallow whatever the order of the ids.
-    phases = _phases(links.select(X, Y, F.struct(F.xxhash64(X, Y), X, Y).alias("link")))
-    return describe_parts(compose(nodes, [phase.trees for phase in phases]), "component")
+    return describe_parts(compose(nodes, [component_roots(links)]), "component")
 
 
 def maximum_spanning_forest(links: DataFrame, score: str) -> DataFrame:
     """The links that close no cycle when taken by descending ``score``, ties by smaller ids, with all their columns."""
     link = F.struct(-rank_key(F.col(score)), X, Y, F.struct(links.columns).alias("row"))
     ranked = links.select(X, Y, link.alias("link"))
-    picked = reduce(DataFrame.union, (phase.picked for phase in _phases(ranked)), ranked.select("link").limit(0))
+    picked = reduce(DataFrame.union, _phases(ranked), ranked.select("link").limit(0))
     return picked.select("link.row.*").distinct()
 
 
-def _phases(links: DataFrame) -> Iterator[_Phase]:
-    """``links`` has the two ends, and a ``link`` struct that orders the links without ties, best first."""
+def _phases(links: DataFrame) -> Iterator[DataFrame]:
+    """The links that each phase picks. ``links`` has the two ends, and a ``link`` struct that sorts best first."""
     while True:
         pick = F.min(F.struct("link", F.col(Y).alias(PART)))
         best = both_directions(links).groupBy(F.col(X).alias(NODE)).agg(pick.alias("best"))
@@ -50,7 +43,7 @@ def _phases(links: DataFrame) -> Iterator[_Phase]:
         if picks.isEmpty():
             return
         trees = until_settled(picks.select(NODE, PART), _follow_pointers)
-        yield _Phase(picks.select("link"), trees)
+        yield picks.select("link")
         between = coarsen(links, trees).where(F.col(X) != F.col(Y))
         links = between.groupBy(F.least(X, Y).alias(X), F.greatest(X, Y).alias(Y)).agg(F.min("link").alias("link"))
 

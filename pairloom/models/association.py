@@ -1,0 +1,81 @@
+"""Multiply by the matrix of all nodes' scores with one another, without listing the pairs of giant occurrences.
+
+Nodes with the same frequency and the same giants form a class. Between two classes, all unlisted pairs have one score,
+so the matrix is a small one between classes plus sparse corrections for the listed pairs and the diagonal.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pairloom.analysis.profiles import COLUMN, ROW, VALUE
+from pairloom.columns import COHORT, FREQUENCY, NODE, X, Y
+from pairloom.functions.arrays import weighted_sum
+from pairloom.functions.scores import NGD, Score
+from pairloom.models.matrices import multiply
+from pairloom.operators.classes import CLASS, class_pairs
+from pairloom.operators.cooccurrence import GIANTS, Cooccurrence, both_directions
+from pairloom.operators.dictionary import build_dictionary, encode
+from pairloom.operators.lookup import lookup
+from pairloom.operators.neighbors import VECTOR
+from pairloom.workspace import materialize, materialize_all
+
+_IMPLIED = "implied"
+
+
+@dataclass(frozen=True)
+class AssociationMatrix:
+    """A symmetric matrix whose rows and columns are the nodes, numbered from 1 by ``dictionary``.
+
+    ``entries`` has the true ``value`` of some cells, and the value that their classes would have ``implied``. If there
+    are giants, ``members`` has the class of each row in one, and ``blocks`` the value between each two classes.
+    """
+
+    dictionary: DataFrame
+    entries: DataFrame
+    members: DataFrame | None = None
+    blocks: DataFrame | None = None
+
+    @classmethod
+    def of(cls, counts: Cooccurrence, score: Score = NGD) -> "AssociationMatrix":
+        """A symmetric ``score`` for the nodes that meet, with 0 for the others and on the diagonal."""
+
+        def value(fx: Column | str, fy: Column | str, fxy: Column, cohort: Column | str) -> Column:
+            return F.when(fxy > 0, score.of(fx, fy, fxy, cohort)).otherwise(0.0)
+
+        dictionary = build_dictionary(counts.nodes, NODE)
+        listed = counts.complete(counts.listed.withColumns({"own": F.col("fxy"), "fxy": F.lit(0)}))
+        values = (value("fx", "fy", fxy, COHORT) for fxy in (F.col("fxy") + F.col("own"), F.col("fxy")))
+        entries = both_directions(encode(listed, dictionary, X, Y).select(X, Y, *values).toDF(X, Y, VALUE, _IMPLIED))
+        entries = entries.toDF(ROW, COLUMN, VALUE, _IMPLIED)
+        if not counts.giant_count:
+            return cls(dictionary, materialize(entries))
+
+        def between(x: Column, y: Column) -> Column:
+            return value(x[FREQUENCY], y[FREQUENCY], F.bit_count(x[GIANTS].bitwiseAND(y[GIANTS])), x[COHORT])
+
+        held = encode(counts.nodes.where(F.col(GIANTS) != 0), dictionary, NODE, skewed=False)
+        members = materialize(held.select(NODE, F.struct(FREQUENCY, GIANTS, COHORT)).toDF(ROW, CLASS))
+        diagonal = members.select(ROW, ROW, F.lit(0.0), between(F.col(CLASS), F.col(CLASS)))
+        blocks = both_directions(class_pairs(members).select("x", "y").toDF(X, Y)).distinct()
+        blocks = blocks.select(X, Y, between(F.col(X), F.col(Y))).toDF(ROW, COLUMN, VALUE)
+        entries, blocks = materialize_all(entries.union(diagonal), blocks.where(F.col(VALUE) != 0))
+        return cls(dictionary, entries, members, blocks)
+
+    def times(self, dense: DataFrame, width: int, cell: Callable[[Column], Column] = F.positive) -> DataFrame:
+        """The product with a table of ``row`` and ``vector``. ``cell`` first maps every value, and must keep 0."""
+        corrections = self.entries.withColumn(VALUE, cell(F.col(VALUE)) - cell(F.col(_IMPLIED)))
+        product = multiply(corrections, dense, width)
+        if self.members is None:
+            return product
+        total = weighted_sum(VECTOR, "1", width).alias(VECTOR)
+        by_class = self.members.join(dense, ROW).groupBy(F.col(CLASS).alias(ROW)).agg(total)
+        implied = multiply(self.blocks.withColumn(VALUE, cell(F.col(VALUE))), by_class, width).toDF(CLASS, VECTOR)
+        return product.union(lookup(self.members, implied, CLASS).select(ROW, VECTOR)).groupBy(ROW).agg(total)
+
+    def row_sums(self, name: str, cell: Callable[[Column], Column], weight: Column | None = None) -> DataFrame:
+        """Each row's sum of its mapped values, each times a ``weight`` that may depend on its column's number."""
+        weights = self.dictionary.toDF(NODE, ROW).withColumn(VECTOR, F.array(F.lit(1.0) if weight is None else weight))
+        return self.times(weights, 1, cell).select(ROW, F.col(VECTOR)[0].alias(name))

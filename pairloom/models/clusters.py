@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.analysis.profiles import COLUMN, ROW, VALUE, Profiles
+from pairloom.analysis.profiles import ROW
 from pairloom.columns import NODE
 from pairloom.functions.arrays import constant
 from pairloom.functions.hashing import uniform
 from pairloom.functions.scaling import rank_key
-from pairloom.models.matrices import multiply
+from pairloom.models.association import AssociationMatrix
 from pairloom.operators.dictionary import decode
 from pairloom.operators.neighbors import VECTOR
 from pairloom.workspace import LoopState, materialize, small_table
@@ -21,24 +21,20 @@ from pairloom.workspace import LoopState, materialize, small_table
 CLUSTER = "cluster_id"
 
 
-def cluster_profiles(profiles: Profiles, k: int, restless_share: float = 0.03) -> DataFrame:
+def cluster_profiles(profiles: AssociationMatrix, k: int, restless_share: float = 0.03) -> DataFrame:
     """Each node that has ``partners``, with its ``cluster_id`` and its ``distance`` to that cluster's mean.
 
     Stops once at most ``restless_share`` of the nodes are nearer to another cluster's mean. The split is repeatable,
     and uses all ``k`` clusters if there are that many different profiles.
     """
-    totals = [F.count("*").alias("partners"), F.sqrt(F.sum(F.col(VALUE) ** 2)).alias("length")]
-    rows = materialize(profiles.entries.groupBy(ROW).agg(*totals))
-    unit = profiles.entries.join(rows, ROW, "left").select(ROW, COLUMN, (F.col(VALUE) / F.col("length")).alias(VALUE))
-    unit = materialize(unit)
-
-    seeds = _seeds(unit, k)
-    members = small_table(unit.sparkSession, list(zip(seeds, range(k))), f"{ROW} bigint, {CLUSTER} int")
+    rows = materialize(_describe_rows(profiles))
+    seeds = _seeds(rows, k)
+    members = small_table(rows.sparkSession, list(zip(seeds, range(k))), f"{ROW} bigint, {CLUSTER} int")
     sizes = dict.fromkeys(range(len(seeds)), 1)
     stored, stored_means = LoopState(), LoopState()
     while True:
-        means = stored_means.replace(_means(unit, members, sizes, k))
-        measured = stored.replace(_measure(unit, rows, members, means, sizes, k))
+        means = stored_means.replace(_means(profiles, rows.join(members, ROW), sizes, k))
+        measured = stored.replace(_measure(profiles, rows.join(members, ROW, "left"), means, sizes, k))
         restless = F.count_if(~F.col("nearest").eqNullSafe(F.col(CLUSTER)))
         tally = measured.groupBy("nearest").agg(F.count("*").alias("size"), restless.alias("restless")).collect()
         nodes, wanted = sum(row.size for row in tally), {row.nearest: row.size for row in tally}
@@ -59,33 +55,44 @@ def _refill(measured: DataFrame, sizes: dict[int, int], k: int) -> tuple[DataFra
     return measured.select(ROW, cluster.alias(CLUSTER)), sizes
 
 
-def _seeds(unit: DataFrame, k: int) -> list[int]:
-    """Up to ``k`` rows with different vectors, drawn by the hash of the vector."""
-    prints = unit.groupBy(ROW).agg(F.bit_xor(F.xxhash64(COLUMN, rank_key(F.col(VALUE)))).alias("print"))
-    distinct = prints.groupBy("print").agg(F.min(ROW).alias(ROW))
-    return [row[ROW] for row in distinct.orderBy(uniform(0, "print"), ROW).take(k)]
+def _describe_rows(profiles: AssociationMatrix) -> DataFrame:
+    """The ``partners`` and ``length`` of each row that has any, and a ``print`` that tells unit vectors apart."""
+    sums = (
+        profiles.row_sums("partners", lambda value: (value != 0).cast("double"))
+        .join(profiles.row_sums("squares", lambda value: value * value), ROW)
+        .join(profiles.row_sums("projection", F.positive, uniform(0, ROW)), ROW)
+    )
+    length = F.sqrt("squares")
+    described = (F.col("partners").cast("long"), length, rank_key(F.try_divide("projection", length)))
+    return sums.where("partners > 0").select(ROW, *described).toDF(ROW, "partners", "length", "print")
+
+
+def _seeds(rows: DataFrame, k: int) -> list[int]:
+    """Up to ``k`` rows with different vectors, drawn by hash."""
+    distinct = rows.groupBy("print").agg(F.min(ROW).alias(ROW))
+    return [row[ROW] for row in distinct.orderBy(uniform(0, ROW), ROW).take(k)]
 
 
-def _means(unit: DataFrame, members: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
+def _means(profiles: AssociationMatrix, members: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
     """For each column of the profiles, its entry in the mean of every cluster."""
     clusters = F.sequence(F.lit(0), F.lit(k - 1))
     shares = constant(np.array([1 / sizes.get(cluster, np.inf) for cluster in range(k)]))
-    belonging = F.transform(clusters, lambda cluster: F.when(cluster == F.col(CLUSTER), shares[cluster]).otherwise(0.0))
-    return multiply(unit.toDF(COLUMN, ROW, VALUE), members.withColumn(VECTOR, belonging), k)
+    share = shares[F.col(CLUSTER)] / F.col("length")
+    belonging = F.transform(clusters, lambda cluster: F.when(cluster == F.col(CLUSTER), share).otherwise(0.0))
+    return profiles.times(members.withColumn(VECTOR, belonging), k)
 
 
 def _measure(
-    unit: DataFrame, rows: DataFrame, members: DataFrame, means: DataFrame, sizes: dict[int, int], k: int
+    profiles: AssociationMatrix, rows: DataFrame, means: DataFrame, sizes: dict[int, int], k: int
 ) -> DataFrame:
     """Each row's ``distance`` to the mean of its cluster, and the cluster with the ``nearest`` mean."""
     squares = dict(means.select(F.posexplode(VECTOR)).groupBy("pos").agg(F.sum(F.col("col") ** 2)).collect())
 
     # Two unit vectors are at most 2 apart, so an empty cluster at a squared distance of 5 attracts none.
     offsets = constant(np.array([1 + squares[cluster] if cluster in sizes else 5.0 for cluster in range(k)]))
-    squared = F.coalesce(F.zip_with(offsets, VECTOR, lambda offset, product: offset - 2 * product), offsets)
+    squared = F.zip_with(offsets, VECTOR, lambda offset, product: offset - 2 * product / F.col("length"))
     keys = F.transform("squared", rank_key)
-    products = multiply(unit, means, k)
-    measured = rows.join(members, ROW, "left").join(products, ROW, "left").withColumn("squared", squared)
+    measured = rows.join(profiles.times(means, k), ROW, "left").withColumn("squared", F.coalesce(squared, offsets))
     return measured.select(
         ROW,
         "partners",

@@ -10,6 +10,7 @@ from pairloom.analysis.treatments import drug_condition_pairs
 from pairloom.columns import X, Y
 from pairloom.functions.scores import NGD
 from pairloom.models import clusters, factors, link_prediction, matrices, topics, walks
+from pairloom.models.association import AssociationMatrix
 from pairloom.plans.mining import EdgeOptions, mine_edges
 from pairloom.queries.inputs import as_concepts, concept_counts, concept_facts, earlier, term_counts
 from pairloom.sources.clinical import CONCEPT, DATE, PERSON, dated_incidence
@@ -31,7 +32,7 @@ def treatment_link_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def node_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The terms in twenty clusters, by the company they keep."""
-    return clusters.cluster_profiles(Profiles.of(term_counts(spark, folder)), 20)
+    return clusters.cluster_profiles(AssociationMatrix.of(term_counts(spark, folder)), 20)
 
 
 def low_rank_node_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from pairloom import Cooccurrence, count_cooccurrence
 from pairloom.columns import X, Y
 from pairloom.models import clusters, link_prediction, matrices, topics, walks
+from pairloom.models.association import AssociationMatrix
 from pairloom.operators import baskets
 from pairloom.operators.incidence import node_frequency
 from pairloom.operators.scoring import add_scores
@@ -16,8 +18,9 @@ from pairloom.queries import learning, sql
 from pairloom.queries.inputs import concept_counts, concept_facts
 from pairloom.workspace import small_table
 from tests import made_up
-from tests.brute_force import area_under_roc, rows_of
+from tests.brute_force import Counts, area_under_roc, rows_of
 from tests.comparison import run_sql
+from tests.frames import incidence_of
 
 
 @pytest.fixture(params=["made_up", "given"])
@@ -116,6 +119,24 @@ def test_every_fact_counts_in_the_topics_however_they_are_sharded(spark, made_up
     assert theme == pytest.approx({node: count / sum(counts.values()) for node, count in counts.items()})
 
 
+def test_the_association_matrix_multiplies_exactly_without_listing_the_giants(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 20)
+    monkeypatch.setattr(Cooccurrence, "_pairs_in_giants", None)
+    chance = np.random.default_rng(1)
+    giants = [*((node, -1) for node in range(40)), *((node, -2) for node in range(25, 70))]
+    rows = [*map(tuple, chance.integers(0, 60, (150, 2)).tolist()), *giants]
+    counts = count_cooccurrence(incidence_of(spark, rows))
+    assert counts.giant_count == 2
+    _, exact = Counts.of(rows).profiles()
+    dense = chance.normal(size=(len(exact), 3))
+
+    matrix = AssociationMatrix.of(counts)
+    product = matrix.times(small_table(spark, list(enumerate(dense.tolist(), 1)), "row long, vector array<double>"), 3)
+    assert np.array([row.vector for row in sorted(product.collect())]) == pytest.approx(exact @ dense)
+    partners = matrix.row_sums("partners", lambda value: (value != 0).cast("double"))
+    assert [row.partners for row in sorted(partners.collect())] == list(np.count_nonzero(exact, axis=1))
+
+
 def test_an_empty_cluster_gets_the_farthest_row_that_leaves_none_empty(spark):
     rows = [(1, 0, 0.1), (2, 0, 0.7), (3, 0, 0.2), (4, 2, 0.9)]
     measured = small_table(spark, rows, "row bigint, nearest int, nearest_squared double")
