@@ -1,7 +1,6 @@
 """A node's *profile* is its score with every node it meets: one row of a sparse, square association matrix."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,46 +12,32 @@ from pyspark.sql.types import LongType
 from pairloom.columns import NEIGHBOR, NODE, X, Y
 from pairloom.functions.hashing import bucket, every_bucket
 from pairloom.functions.scores import NGD, Score
-from pairloom.operators.cooccurrence import Cooccurrence, both_directions
-from pairloom.operators.dictionary import build_dictionary, decode, encode
+from pairloom.operators.association import COLUMN, ROW, VALUE, AssociationMatrix
+from pairloom.operators.cooccurrence import Cooccurrence
+from pairloom.operators.dictionary import decode
 from pairloom.operators.neighbors import ITEM, QUERY, SCORE, best_in_rows, match_schema
 from pairloom.operators.ranking import PLACE, top_per_group
 from pairloom.workspace import materialize
 
-ROW = "row"
-COLUMN = "column"
-VALUE = "value"
 TILE_ROWS = 1024
 TILE_ENTRIES = 4_000_000
 SLAB_COLUMNS = 4096
 
-
-@dataclass(frozen=True)
-class Profiles:
-    """The non-zero ``entries`` (``row``, ``column``, ``value``) of the matrix, numbered from 1 by ``dictionary``."""
-
-    dictionary: DataFrame
-    entries: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, counts: Cooccurrence, score: Score = NGD) -> "Profiles":
-        dictionary = build_dictionary(counts.nodes, NODE)
-        pairs = both_directions(encode(counts.observed(), dictionary, X, Y))
-        entries = pairs.select(X, Y, score.of()).toDF(ROW, COLUMN, VALUE).where(F.col(VALUE) != 0)
-        return cls(dictionary, materialize(entries), counts.node_count)
+_NOISE = 1e-12
 
 
 def similar_profiles(counts: Cooccurrence, n: int, score: Score = NGD) -> DataFrame:
     """Each node's ``n`` nearest nodes by the ``cosine`` of their whole profiles, with the two nodes' own ``fxy``.
 
     One hub makes nearly every cosine positive, so a join on shared partners would emit billions of products.
-    Blocks of rows are multiplied as matrices instead, and only each row's best few leave the task.
+    Blocks of rows are multiplied as matrices instead, and only each row's best few leave the task. The pairs of a
+    giant occurrence are folded into a few columns, and are never listed.
     """
-    profiles = Profiles.of(counts, score)
-    blocks = math.ceil(max(1, profiles.size / TILE_ROWS, profiles.entries.count() / TILE_ENTRIES))
+    profiles = AssociationMatrix.of(counts, score)
+    entries = materialize(profiles.folded())
+    blocks = math.ceil(max(1, counts.node_count / TILE_ROWS, entries.count() / TILE_ENTRIES))
     slab = F.floor(F.col(COLUMN) / SLAB_COLUMNS).alias("slab")
-    pieces = profiles.entries.groupBy(ROW, slab).agg(F.collect_list(F.struct(COLUMN, VALUE)).alias("entries"))
+    pieces = entries.groupBy(ROW, slab).agg(F.collect_list(F.struct(COLUMN, VALUE)).alias("entries"))
 
     def side(own: str, other: str) -> GroupedData:
         # Fresh column identities let the two sides come from the same table.
@@ -74,7 +59,8 @@ class _UnitRows:
         self.ids, rows = np.unique(pieces[ROW].to_numpy(), return_inverse=True)
         rows = rows[pc.list_parent_indices(entries).to_numpy()]
         columns, values = (field.to_numpy() for field in entries.flatten().flatten())
-        values = values / np.sqrt(np.bincount(rows, values * values))[rows]
+        squares = np.bincount(rows, np.sign(columns) * values * values)
+        values = values / np.sqrt(np.where(squares > _NOISE, squares, np.inf))[rows]
         order = np.argsort(columns, kind="stable")
         self.rows, self.columns, self.values = rows[order], columns[order], values[order]
 
@@ -94,7 +80,7 @@ def _match_tile(band: pa.Table, block: pa.Table, n: int) -> pa.Table:
     cosines = np.zeros((len(queries.ids), len(items.ids)))
     for start in range(0, len(shared), SLAB_COLUMNS):
         columns = shared[start : start + SLAB_COLUMNS]
-        cosines += queries.dense(columns) @ items.dense(columns).T
-    cosines[(cosines <= 0) | (queries.ids[:, None] == items.ids)] = -np.inf
+        cosines += (np.sign(columns) * queries.dense(columns)) @ items.dense(columns).T
+    cosines[(cosines <= _NOISE) | (queries.ids[:, None] == items.ids)] = -np.inf
     rows, columns = best_in_rows(cosines, n)
     return pa.table({QUERY: queries.ids[rows], ITEM: items.ids[columns], SCORE: cosines[rows, columns]})

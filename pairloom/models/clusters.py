@@ -8,12 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.analysis.profiles import ROW
 from pairloom.columns import NODE
 from pairloom.functions.arrays import constant
 from pairloom.functions.hashing import uniform
 from pairloom.functions.scaling import rank_key
-from pairloom.models.association import AssociationMatrix
+from pairloom.operators.association import ROW, AssociationMatrix
 from pairloom.operators.dictionary import decode
 from pairloom.operators.neighbors import VECTOR
 from pairloom.workspace import LoopState, materialize, small_table

@@ -1,7 +1,4 @@
-"""Products and low-rank bases of sparse matrices that stay distributed.
-
-A sparse matrix is a table of ``row``, ``column`` and ``value``; a narrow dense one has ``row`` and ``vector``.
-"""
+"""Low-rank bases of sparse matrices that stay distributed."""
 
 from itertools import count
 
@@ -9,12 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.analysis.profiles import COLUMN, ROW, VALUE, Profiles
 from pairloom.columns import EMBEDDING, NODE
 from pairloom.functions.arrays import constant, dot, weighted_sum
 from pairloom.functions.hashing import uniform
+from pairloom.operators.association import ROW, VALUE, AssociationMatrix, multiply
+from pairloom.operators.cooccurrence import Cooccurrence
 from pairloom.operators.dictionary import decode
-from pairloom.operators.lookup import lookup
 from pairloom.operators.neighbors import VECTOR
 from pairloom.workspace import LoopState
 
@@ -23,12 +20,6 @@ EXTRA_DIRECTIONS = 16
 _SHIFT_SHARE = 1e-3
 
 
-def multiply(entries: DataFrame, dense: DataFrame, width: int) -> DataFrame:
-    """The product of a sparse matrix and a dense one with ``width`` columns. Rows without entries are left out."""
-    terms = lookup(entries, dense.select(F.col(ROW).alias(COLUMN), VECTOR), COLUMN, spread_by=[ROW])
-    return terms.groupBy(ROW).agg(weighted_sum(VECTOR, VALUE, width).alias(VECTOR))
-
-
 def leading_subspace(
     entries: DataFrame, size: int, rank: int, tolerance: float = 0.02
 ) -> tuple[DataFrame, np.ndarray]:
@@ -70,9 +61,11 @@ def _orthonormalize(dense: DataFrame, width: int) -> tuple[DataFrame, np.ndarray
     return dense.withColumn(VECTOR, F.transform(turn, lambda direction: dot(direction, F.col(VECTOR)))), values
 
 
-def low_rank_vectors(profiles: Profiles, rank: int) -> DataFrame:
+def low_rank_vectors(counts: Cooccurrence, rank: int) -> DataFrame:
     """Each node's number of ``partners``, and its profile compressed to an ``embedding`` of ``rank`` numbers."""
-    basis, _ = leading_subspace(profiles.entries, profiles.size, rank)
-    partners = profiles.entries.groupBy(ROW).agg(F.count("*").alias("partners"))
+    profiles = AssociationMatrix.of(counts.fully_listed())
+    entries = profiles.folded()
+    basis, _ = leading_subspace(entries, counts.node_count, rank)
+    partners = entries.groupBy(ROW).agg(F.count("*").alias("partners"))
     nodes = basis.join(partners, ROW, "left").fillna({"partners": 0}).select(ROW, "partners", VECTOR)
     return decode(nodes, profiles.dictionary, ROW).toDF(NODE, "partners", EMBEDDING)

@@ -9,11 +9,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.analysis.profiles import COLUMN, ROW, VALUE
 from pairloom.columns import EMBEDDING, NODE, X, Y
 from pairloom.functions.arrays import constant, unit_length
 from pairloom.functions.hashing import every_bucket, uniform
 from pairloom.models.matrices import leading_subspace
+from pairloom.operators.association import COLUMN, ROW, VALUE
 from pairloom.operators.cooccurrence import both_directions
 from pairloom.operators.dictionary import build_dictionary, decode, encode
 from pairloom.operators.lookup import HotKeys, lookup

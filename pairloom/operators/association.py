@@ -2,6 +2,8 @@
 
 Nodes with the same frequency and the same giants form a class. Between two classes, all unlisted pairs have one score,
 so the matrix is a small one between classes plus sparse corrections for the listed pairs and the diagonal.
+
+A sparse matrix is a table of ``row``, ``column`` and ``value``; a narrow dense one has ``row`` and ``vector``.
 """
 
 from collections.abc import Callable
@@ -10,11 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.analysis.profiles import COLUMN, ROW, VALUE
 from pairloom.columns import COHORT, FREQUENCY, NODE, X, Y
 from pairloom.functions.arrays import weighted_sum
 from pairloom.functions.scores import NGD, Score
-from pairloom.models.matrices import multiply
 from pairloom.operators.classes import CLASS, class_pairs
 from pairloom.operators.cooccurrence import GIANTS, Cooccurrence, both_directions
 from pairloom.operators.dictionary import build_dictionary, encode
@@ -22,9 +22,19 @@ from pairloom.operators.lookup import lookup
 from pairloom.operators.neighbors import VECTOR
 from pairloom.workspace import materialize, materialize_all
 
+ROW = "row"
+COLUMN = "column"
+VALUE = "value"
+
 _IMPLIED = "implied"
 
 
+def multiply(entries: DataFrame, dense: DataFrame, width: int) -> DataFrame:
+    """The product of a sparse matrix and a dense one with ``width`` columns. Rows without entries are left out."""
+    terms = lookup(entries, dense.select(F.col(ROW).alias(COLUMN), VECTOR), COLUMN, spread_by=[ROW])
+    return terms.groupBy(ROW).agg(weighted_sum(VECTOR, VALUE, width).alias(VECTOR))
+
+
 @dataclass(frozen=True)
 class AssociationMatrix:
     """A symmetric matrix whose rows and columns are the nodes, numbered from 1 by ``dictionary``.
@@ -79,3 +89,23 @@ class AssociationMatrix:
         """Each row's sum of its mapped values, each times a ``weight`` that may depend on its column's number."""
         weights = self.dictionary.toDF(NODE, ROW).withColumn(VECTOR, F.array(F.lit(1.0) if weight is None else weight))
         return self.times(weights, 1, cell).select(ROW, F.col(VECTOR)[0].alias(name))
+
+    def folded(self) -> DataFrame:
+        """A sparse matrix whose rows have the same inner products, if those of negative columns are subtracted.
+
+        The columns of a class of n nodes hold corrections that sum to s, on top of one block value b. Their share of
+        an inner product is that of the corrections alone, plus that of s / √n + b √n, minus that of s / √n. Without
+        giants there are no classes, and this is the matrix itself.
+        """
+        corrections = self.entries.select(ROW, COLUMN, (F.col(VALUE) - F.col(_IMPLIED)).alias(VALUE))
+        if self.members is None:
+            return corrections.where(F.col(VALUE) != 0)
+        sums = lookup(corrections, self.members.toDF(COLUMN, CLASS), COLUMN).select(ROW, CLASS, VALUE, F.lit(0.0))
+        blocks = lookup(self.members, self.blocks.toDF(CLASS, COLUMN, VALUE), CLASS)
+        parts = sums.union(blocks.select(ROW, COLUMN, F.lit(0.0), VALUE)).toDF(ROW, CLASS, "s", "b")
+        parts = materialize(parts.groupBy(ROW, CLASS).agg(F.sum("s").alias("s"), F.sum("b").alias("b")))
+
+        classes = self.members.groupBy(CLASS).agg(F.min(ROW).alias("first"), F.sqrt(F.count("*")).alias("root"))
+        parts = lookup(parts, classes, CLASS)
+        added = parts.selectExpr(ROW, f"first + {self.dictionary.count()}", "s / root + b * root")
+        return corrections.union(added).union(parts.selectExpr(ROW, "-first", "s / root")).where(F.col(VALUE) != 0)

@@ -5,12 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.analysis.profiles import Profiles
 from pairloom.analysis.treatments import drug_condition_pairs
 from pairloom.columns import X, Y
 from pairloom.functions.scores import NGD
 from pairloom.models import clusters, factors, link_prediction, matrices, topics, walks
-from pairloom.models.association import AssociationMatrix
+from pairloom.operators.association import AssociationMatrix
 from pairloom.plans.mining import EdgeOptions, mine_edges
 from pairloom.queries.inputs import as_concepts, concept_counts, concept_facts, earlier, term_counts
 from pairloom.sources.clinical import CONCEPT, DATE, PERSON, dated_incidence
@@ -37,7 +36,7 @@ def node_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def low_rank_node_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each concept's long, sparse association vector compressed to sixteen numbers."""
-    return as_concepts(matrices.low_rank_vectors(Profiles.of(concept_counts(spark, folder)), 16))
+    return as_concepts(matrices.low_rank_vectors(concept_counts(spark, folder), 16))
 
 
 def person_factor_suggestions(spark: SparkSession, folder: str) -> DataFrame:

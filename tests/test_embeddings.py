@@ -10,11 +10,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from pairloom import BigramEncoder, HostedEncoder, embed_descriptions
+from pairloom import BigramEncoder, Cooccurrence, HostedEncoder, embed_descriptions
 from pairloom.analysis import profiles, sorted_search
 from pairloom.analysis.vector_index import approximate_neighbors
 from pairloom.columns import DESCRIPTION, NODE
-from pairloom.operators import neighbors
+from pairloom.operators import baskets, neighbors
 from pairloom.queries import embeddings, terms
 from pairloom.workspace import small_table
 from tests.comparison import assert_same_table, run_sql
@@ -113,8 +113,11 @@ def test_dense_search_is_exact_across_many_tiles(spark, made_up_folder, monkeypa
     assert_same_table(found, run_sql(embeddings.DESCRIPTION_NEIGHBORS_SQL, made_up_folder))
 
 
-def test_sparse_search_is_exact_across_many_tiles(spark, made_up_folder, monkeypatch):
-    monkeypatch.setattr(profiles, "TILE_ROWS", 2)
+@pytest.mark.parametrize(("block_size", "tile_rows"), [(1024, 2), (6, 30)], ids=["no giants", "folded giants"])
+def test_sparse_search_is_exact_across_many_tiles(spark, made_up_folder, monkeypatch, block_size, tile_rows):
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", block_size)
+    monkeypatch.setattr(Cooccurrence, "_pairs_in_giants", None)
+    monkeypatch.setattr(profiles, "TILE_ROWS", tile_rows)
     monkeypatch.setattr(profiles, "SLAB_COLUMNS", 8)
     found = terms.profile_neighbors(spark, made_up_folder).toArrow()
     assert_same_table(found, run_sql(terms.PROFILE_NEIGHBORS_SQL, made_up_folder))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pairloom import Cooccurrence, count_cooccurrence
 from pairloom.columns import X, Y
 from pairloom.models import clusters, link_prediction, matrices, topics, walks
-from pairloom.models.association import AssociationMatrix
 from pairloom.operators import baskets
+from pairloom.operators.association import AssociationMatrix
 from pairloom.operators.incidence import node_frequency
 from pairloom.operators.scoring import add_scores
 from pairloom.queries import learning, sql
