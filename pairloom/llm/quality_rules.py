@@ -1,7 +1,7 @@
 """Quality rules: remove the lines that a host repeats across its documents, and reject what is left depleted.
 
 Menus, cookie notices and footers recur on many pages of a site, whereas content does not. Everything here is a
-built-in Spark function, and only hashes and counts of lines are shuffled.
+built-in Spark function. Lines are counted as hashes, and each text meets the list of its losses in a single join.
 """
 
 from collections.abc import Callable
