@@ -21,8 +21,9 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pairloom.functions.hashing import uniform
@@ -39,10 +40,15 @@ AUTOMATON_CHARS = 2_000_000
 _SHARD_STRIDE = 1 << 32
 _LAST_ID = 2**63 - 1
 
+# An origin's wording is fetched in fixed excerpts, each quoted once however many shards want parts of it. A copy then
+# serves an audience of so many shards.
+_EXCERPT_WINDOWS = 128
+SHARDS_PER_AUDIENCE = 4_096
+
 _ANCHORS = "anchor long, shard int, repeated boolean"
 _WINDOWS = "hash long, rank long, address long, repeated boolean, continues boolean"
-_REQUESTS = "shard int, origin long, words int, wanted_by int"
-_PASSAGES = "shard int, origin long, words int, phrase binary"
+_REQUESTS = "shard int, audience int, excerpt long, origin long, words int"
+_EXCERPTS = "excerpt long, audiences array<int>, wording binary"
 _RESULT = f"cut binary, n_words long, n_removed long, removed_spans {SPANS}"
 
 
@@ -61,23 +67,22 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     dealt = _deal(documents)
     shards = dealt.groupBy("shard")
 
-    def with_texts(rows: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str):
-        return shards.cogroup(rows.groupBy("shard")).applyInArrow(lambda a, b: step(_in_order(a), b), schema)
-
     anchors = shards.applyInArrow(lambda texts: _list_anchors(window, texts), _ANCHORS)
     holders = F.count("*").over(Window.partitionBy("anchor"))
     nominated = anchors.withColumn("holders", holders).where("repeated OR holders > 1").select("shard", "anchor")
 
-    windows = with_texts(nominated, partial(_list_windows, window), _WINDOWS)
+    windows = _with_texts(shards, nominated, partial(_list_windows, window), _WINDOWS)
     earliest = Window.partitionBy("hash").orderBy("rank", "address").rowsBetween(Window.unboundedPreceding, 0)
     recurring = windows.withColumn("origin", F.first("address").over(earliest)).where("repeated OR origin != address")
-    recurring = recurring.select(F.expr(f"int(address div {_SHARD_STRIDE}) AS shard"), "address", "origin", "continues")
+    recurring = recurring.select(_shard_of("address"), "address", "origin", "continues")
 
     requests = recurring.groupBy("shard").applyInArrow(lambda rows: _request_passages(window, rows), _REQUESTS)
-    passages = with_texts(requests, _quote_passages, _PASSAGES)
+    audiences = requests.groupBy("excerpt").agg(F.collect_set("audience").alias("audiences"))
+    wanted = audiences.select(_shard_of("excerpt"), "*")
+    passages = _hand_out(_with_texts(shards, wanted, partial(_quote_excerpts, window), _EXCERPTS), requests)
 
     schema = StructType([dealt.schema["rest"], *StructType.fromDDL(_RESULT)])
-    scanned = with_texts(passages, _cut_passages, schema)
+    scanned = _with_texts(shards, passages, _cut_passages, schema)
     row = F.col("rest").withField(TEXT, F.when(F.col("rest")[TEXT], F.col("cut").cast("string")))
     for name in ("n_words", "n_removed", "removed_spans"):
         row = row.withField(name, F.col(name))
@@ -101,6 +106,27 @@ def _deal(documents: DataFrame) -> DataFrame:
     )
 
 
+def _with_texts(
+    shards: GroupedData, rows: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Run ``step`` on each shard's texts, in their order, and on its ``rows``."""
+    types = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    both = shards.cogroup(rows.groupBy("shard"))
+    return both.applyInArrow(lambda texts, own: step(_in_order(texts), own).cast(types), schema)
+
+
+def _shard_of(address: str) -> Column:
+    return F.expr(f"int({address} div {_SHARD_STRIDE})").alias("shard")
+
+
+def _hand_out(excerpts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request with its ``phrase``, cut from the excerpt that holds it."""
+    copies = excerpts.select("excerpt", "wording", F.explode("audiences").alias("audience"))
+    phrase = "substring_index(substring_index(string(wording), ' ', int(origin - excerpt) + words), ' ', -words)"
+    served = requests.join(copies, ["excerpt", "audience"])
+    return served.select("shard", "origin", "words", F.expr(phrase).cast("binary").alias("phrase"))
+
+
 def _in_order(texts: pa.Table) -> pa.Table:
     return texts.sort_by([("rank", "ascending"), ("draw", "ascending")])
 
@@ -134,23 +160,23 @@ def _request_passages(window: int, recurring: pa.Table) -> pa.Table:
     """
     recurring = recurring.sort_by("address")
     addresses, origins, continues = (np.asarray(recurring[name]) for name in ("address", "origin", "continues"))
-    joined = continues[1:] & (np.diff(addresses) == 1) & (np.diff(origins) == 1)
+    excerpts = origins - origins % _EXCERPT_WINDOWS
+    joined = continues[1:] & (np.diff(addresses) == 1) & (np.diff(origins) == 1) & (np.diff(excerpts) == 0)
     heads = np.flatnonzero(np.r_[True, ~joined])
     columns = {
-        "shard": (origins[heads] // _SHARD_STRIDE).astype(np.int32),
+        "shard": recurring["shard"].take(heads),
+        "audience": np.asarray(recurring["shard"])[heads] // SHARDS_PER_AUDIENCE,
+        "excerpt": excerpts[heads],
         "origin": origins[heads],
         "words": (np.diff(heads, append=len(origins)) + window - 1).astype(np.int32),
-        "wanted_by": recurring["shard"].take(heads),
     }
     return pa.table(columns)
 
 
-def _quote_passages(texts: pa.Table, requests: pa.Table) -> pa.Table:
-    stream = WordStream(texts["body"].to_pylist())
-    places = np.asarray(requests["origin"]) - _first_address(texts)
-    phrases = pa.array(stream.quote(places, places + np.asarray(requests["words"])), pa.binary())
-    quoted = requests.select(["wanted_by", "origin", "words"]).append_column("phrase", phrases)
-    return quoted.rename_columns({"wanted_by": "shard"})
+def _quote_excerpts(window: int, texts: pa.Table, wanted: pa.Table) -> pa.Table:
+    places = np.asarray(wanted["excerpt"]) - _first_address(texts)
+    wordings = WordStream(texts["body"].to_pylist()).quote(places, _EXCERPT_WINDOWS + window - 1)
+    return wanted.select(["excerpt", "audiences"]).append_column("wording", pa.array(wordings, pa.binary()))
 
 
 def _cut_passages(texts: pa.Table, passages: pa.Table) -> pa.Table:
@@ -179,7 +205,7 @@ def _automata(passages: pa.Table) -> Iterator[ahocorasick.Automaton]:
     for part in slices(passages, pc.binary_length(passages["phrase"]), AUTOMATON_CHARS):
         automaton = ahocorasick.Automaton()
         for passage in part.to_pylist():
-            automaton.add_word(passage["phrase"].decode("latin-1"), (passage["words"], passage["origin"]))
+            automaton.add_word(WordStream.pattern(passage["phrase"]), (passage["words"], passage["origin"]))
         automaton.make_automaton()
         yield automaton
         automaton.clear()

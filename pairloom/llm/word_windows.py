@@ -90,11 +90,17 @@ class WordStream:
         breaks = np.flatnonzero(np.frombuffer(self._bytes, np.uint8) == ord("\n"))
         self.text_ends = np.searchsorted(self._starts, breaks)
 
-    def quote(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        """The words between each two places, with a space on both sides so that they match only whole words."""
-        return [self._bytes[start - 1 : end + 1] for start, end in zip(self._starts[starts], self._ends[ends - 1])]
+    def quote(self, places: np.ndarray, words: int) -> list[bytes]:
+        """Up to so many ``words`` from each place on, with single spaces between them."""
+        ends = self._ends[np.minimum(places + words, len(self._ends)) - 1]
+        return [b" ".join(self._bytes[start:end].split()) for start, end in zip(self._starts[places], ends)]
+
+    @staticmethod
+    def pattern(phrase: bytes) -> str:
+        """A phrase as an automaton's key: one character per byte, between spaces so that only whole words match."""
+        return f" {phrase.decode('latin-1')} "
 
     def matches(self, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, Any]]:
-        """The place after each occurrence of a quote, and its value in ``automaton`` (one character per byte)."""
+        """The place after each occurrence of a pattern, and its value in ``automaton``."""
         for last, value in automaton.iter(self._bytes.decode("latin-1")):
             yield int(self._ends.searchsorted(last)) + 1, value

@@ -27,6 +27,7 @@ def tangled_texts(alphabet):
 def test_every_later_occurrence_goes_across_many_shards_and_automata(spark, monkeypatch, window, alphabet):
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 1500)
     monkeypatch.setattr(repeated_passages, "AUTOMATON_CHARS", 300)
+    monkeypatch.setattr(repeated_passages, "SHARDS_PER_AUDIENCE", 3)
     texts = tangled_texts(["a", "aa", *(f"é{n}" for n in range(alphabet - 2))])
     cleaned = remove_repeated_passages(documents_of(spark, list(enumerate(texts))[::-1]), window)
     found = [brute_force.words(row.text) for row in sorted(cleaned.collect())]
@@ -45,4 +46,5 @@ def test_spans_point_into_the_original_and_the_rest_keeps_its_layout(spark):
         (4, "x y z", []),
         (9, "", [(0, 13)]),
     ]
-    assert plan_of(cleaned).count("ReusedExchange") == 3
+    final_plan = plan_of(cleaned).partition("Initial Plan")[0]
+    assert final_plan.count("TableScan") == 1, "the texts are shuffled more than once"
