@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.ranges import sums_before
 from pairloom.llm.tasks import TaskOutput, open_file, read_manifest, rows_of, slices, task_output
-from pairloom.llm.text import DOC_ID, TEXT, document_key, utf8
+from pairloom.llm.text import DOC_ID, TEXT, document_key, text_or_empty
 from pairloom.llm.token_files import TokenFile, TokenFileWriter
 from pairloom.llm.tokenizing import PieceEncoder
 from pairloom.workspace import materialize
@@ -40,14 +40,16 @@ def write_packed_tokens(
     ``tokenizer_file`` is read where the job is started; executors need no copy.
 
     A null or empty text gives just the end id. Null ids come last, and rows that share an id are ordered by a hash of
-    their text. Other columns are ignored. An empty table gives a manifest without files.
+    their text. Malformed UTF-8 is read as U+FFFD, and other columns are ignored. An empty table gives no files.
     """
     spark = documents.sparkSession
-    encoder = PieceEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    bits = max(encoder.largest_id, end_id, 1).bit_length()
-    in_order = documents.select(document_key().alias("key"), utf8().alias(TEXT)).orderBy("key")
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    bits = max(PieceEncoder(definition).largest_id, end_id, 1).bit_length()
+    tokenizer = spark.sparkContext.broadcast({"definition": definition})
+    text = F.make_valid_utf8(text_or_empty()).cast("binary")
+    in_order = documents.select(document_key().alias("key"), text.alias(TEXT)).orderBy("key")
     with task_output(spark, path) as output:
-        packer = _Packer(output, spark.sparkContext.broadcast(encoder), end_id, bits, block_size, tokens_per_file)
+        packer = _Packer(output, tokenizer, end_id, bits, block_size, tokens_per_file)
         files = materialize(in_order.select(f"key.{DOC_ID}", TEXT).mapInArrow(packer.write_range, _WRITTEN))
         output.commit(sums_before(files, ["file"], {"start": F.col("tokens")}))
 
@@ -64,10 +66,8 @@ def read_packed_tokens(spark: SparkSession, path: str, as_bytes: bool = False) -
 
 @dataclass(frozen=True)
 class _Packer:
-    """The encoder is a broadcast value so that its memory of pieces lasts from one task of a worker to the next."""
-
     output: TaskOutput
-    encoder: Broadcast
+    tokenizer: Broadcast
     end_id: int
     bits: int
     block_size: int
@@ -80,13 +80,20 @@ class _Packer:
             with self.output.create(name) as stream:
                 writer = TokenFileWriter(stream, self.bits, self.block_size)
                 for step in chain([first_step], steps):
-                    ids, ends = self.encoder.value.encode(step[TEXT].to_pylist())
+                    ids, ends = self._encoder().encode(step[TEXT].to_pylist())
                     writer.append(step[DOC_ID], np.insert(ids, ends, self.end_id), ends + np.arange(1, len(ends) + 1))
                     if writer.tokens >= self.tokens_per_file:
                         break
                 writer.finish()
             yield pa.record_batch({"file": [name], "documents": [writer.documents], "tokens": [writer.tokens]})
 
+    def _encoder(self) -> PieceEncoder:
+        """The worker's encoder. It is kept in the broadcast value, so that its memory lasts from task to task."""
+        held = self.tokenizer.value
+        if "encoder" not in held:
+            held["encoder"] = PieceEncoder(held["definition"])
+        return held["encoder"]
+
 
 def _read_files(as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listed in rows_of(batches):

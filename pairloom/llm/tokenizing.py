@@ -1,23 +1,25 @@
 """Encode batches of texts with a tokenizer of the ``tokenizers`` library, remembering the pieces already seen."""
 
 import json
-from functools import cached_property, partial
-from itertools import batched
+from collections.abc import Iterable
+from functools import partial
+from itertools import pairwise
 from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 MAX_REMEMBERED_BYTES = 48 << 20
-_PIECES_PER_CALL = 256
+_PIECES_PER_RUN = 64
 
 _ALPHANUMERIC, _PUNCTUATION, _SPACE, _OTHER = range(4)
 _CLASSES = dict.fromkeys(ascii_letters + digits, _ALPHANUMERIC) | dict.fromkeys(punctuation, _PUNCTUATION)
 _CLASSES[" "] = _SPACE
 _BYTE_CLASSES = bytes(_CLASSES.get(chr(byte), _OTHER) for byte in range(256))
-_MEMORY = pa.schema({"piece": pa.binary(), "ids": pa.list_(pa.uint32())})
+_IDS = pa.list_(pa.uint32())
 
 
 class PieceEncoder:
@@ -28,23 +30,26 @@ class PieceEncoder:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._can_cut = _is_plain_byte_level(json.loads(definition))
-        self._memory = _MEMORY.empty_table()
-        self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
+        self._memory = pa.schema({"piece": pa.binary(), "ids": _IDS}).empty_table()
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        # A byte-level token has one character for each byte of text that it stands for.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the position at which those of each text end."""
+        """The ids of all texts, which must be valid UTF-8, in a row, and the position at which those of each end."""
+        if not self._can_cut:
+            ids = self._encode_whole(texts)
+            return np.asarray(ids.flatten()), np.asarray(ids.offsets)[1:]
         joined, text_ends = b"".join(texts), np.cumsum([len(text) for text in texts])
-        cuts = _safe_cuts(joined) if self._can_cut else np.zeros(len(joined) + 1, bool)
+        cuts = _safe_cuts(joined)
         cuts[0] = cuts[text_ends] = True
         offsets = np.flatnonzero(cuts).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
@@ -57,28 +62,38 @@ class PieceEncoder:
         seen = remembered.drop_null().to_numpy()
         unseen = np.delete(np.arange(len(coded.dictionary)), seen)
 
-        fresh = self._tokenize(coded.dictionary.take(unseen))
+        fresh = self._encode_pieces(coded.dictionary.take(unseen))
         ids = pa.concat_tables([self._memory.filter(remembered.is_valid()), fresh])["ids"].combine_chunks()
         # Frequent pieces turn up early, so a full memory simply stops growing.
-        if self._can_cut and self._memory.nbytes < MAX_REMEMBERED_BYTES:
+        if self._memory.nbytes < MAX_REMEMBERED_BYTES and len(fresh):
             self._memory = pa.concat_tables([self._memory, fresh])
         return ids.take(np.argsort(np.concatenate([seen, unseen]))[coded.indices])
 
-    def _tokenize(self, pieces: pa.Array) -> pa.Table:
-        texts = (piece.decode(errors="replace") for piece in pieces.to_pylist())
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Table:
+        """Encode the pieces in long runs, which is twice as fast. A run ends wherever two of them might merge."""
+        joined, offsets = b"".join(pieces.to_pylist()), np.concatenate([[0], np.cumsum(pc.binary_length(pieces))])
+        breaks = ~_safe_cuts(joined)[offsets]
+        breaks[::_PIECES_PER_RUN] = True
+        ids = self._encode_whole(joined[start:end] for start, end in pairwise(offsets[breaks].tolist())).flatten()
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[np.asarray(ids)]), offsets, side="right")
+        return pa.table({"piece": pieces, "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids)})
+
+    def _encode_whole(self, texts: Iterable[bytes]) -> pa.ListArray:
+        """One text per call keeps the work on the task's own core."""
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = (encoding.ids for batch in batched(texts, _PIECES_PER_CALL) for encoding in encode(batch))
-        return pa.table([pieces, pa.array(ids, _MEMORY.field("ids").type)], _MEMORY.names)
+        return pa.array((encode([text.decode()])[0].ids for text in texts), _IDS)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
