@@ -70,7 +70,7 @@ def packed_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None
     """Write all documents as bit-packed token ids, and report each one's place and checksum from the files."""
     tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     path = scratch_path(spark, "tokens")
-    write_packed_tokens(_documents(spark, folder), path, tokenizer, end_id=0)
+    write_packed_tokens(_documents(spark, folder), path, tokenizer, end_id=0, parse_special=True)
     stored = read_packed_tokens(spark, path, as_bytes=True)
     return stored.select(DOC_ID, "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

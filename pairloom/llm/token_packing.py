@@ -30,6 +30,7 @@ def write_packed_tokens(
     path: str,
     tokenizer_file: str | Path,
     end_id: int,
+    parse_special: bool = False,
     block_size: int = 1 << 16,
     tokens_per_file: int = 1 << 29,
 ) -> None:
@@ -37,7 +38,8 @@ def write_packed_tokens(
 
     The folder holds files in the format of ``token_files`` whose names sort in that order, and a manifest with each
     file's counts and ``start``. A file is closed soon after ``tokens_per_file`` ids, and never splits a document.
-    ``tokenizer_file`` is read where the job is started; executors need no copy.
+    ``tokenizer_file`` is read where the job is started; executors need no copy. A text that spells a special token
+    gets that token's id only with ``parse_special``.
 
     A null or empty text gives just the end id. Null ids come last, and rows that share an id are ordered by a hash of
     their text. Malformed UTF-8 is read as U+FFFD, and other columns are ignored. An empty table gives no files.
@@ -45,7 +47,7 @@ def write_packed_tokens(
     spark = documents.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     bits = max(PieceEncoder(definition).largest_id, end_id, 1).bit_length()
-    tokenizer = spark.sparkContext.broadcast({"definition": definition})
+    tokenizer = spark.sparkContext.broadcast({"arguments": (definition, parse_special)})
     text = F.make_valid_utf8(text_or_empty()).cast("binary")
     in_order = documents.select(document_key().alias("key"), text.alias(TEXT)).orderBy("key")
     with task_output(spark, path) as output:
@@ -91,7 +93,7 @@ class _Packer:
         """The worker's encoder. It is kept in the broadcast value, so that its memory lasts from task to task."""
         held = self.tokenizer.value
         if "encoder" not in held:
-            held["encoder"] = PieceEncoder(held["definition"])
+            held["encoder"] = PieceEncoder(*held["arguments"])
         return held["encoder"]
 
 

@@ -23,18 +23,21 @@ _IDS = pa.list_(pa.uint32())
 
 
 class PieceEncoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``; special tokens in a text are plain text.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
+
+    The spelling of a special token inside a text is plain text, unless ``parse_special`` asks for that token's id.
 
     A byte-level tokenizer never merges across the start of a space-led word, or across the end of a run of letters.
     Texts are cut there, and each distinct piece is encoded once. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, parse_special: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _is_plain_byte_level(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._parsed = [token.content.encode() for token in added if parse_special]
         self._memory = pa.schema({"piece": pa.binary(), "ids": _IDS}).empty_table()
 
         vocabulary = self._tokenizer.get_vocab()
@@ -45,8 +48,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8, in a row, and the position at which those of each end."""
-        if not self._can_cut:
-            ids = self._encode_whole(texts)
+        if not self._can_cut or any(token in text for token in self._parsed for text in texts):
+            ids = self._encode_whole(texts, parse_special=bool(self._parsed))
             return np.asarray(ids.flatten()), np.asarray(ids.offsets)[1:]
         joined, text_ends = b"".join(texts), np.cumsum([len(text) for text in texts])
         cuts = _safe_cuts(joined)
@@ -78,8 +81,9 @@ class PieceEncoder:
         bounds = np.searchsorted(np.cumsum(self._token_bytes[np.asarray(ids)]), offsets, side="right")
         return pa.table({"piece": pieces, "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids)})
 
-    def _encode_whole(self, texts: Iterable[bytes]) -> pa.ListArray:
+    def _encode_whole(self, texts: Iterable[bytes], parse_special: bool = False) -> pa.ListArray:
         """One text per call keeps the work on the task's own core."""
+        self._tokenizer.encode_special_tokens = not parse_special
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         return pa.array((encode([text.decode()])[0].ids for text in texts), _IDS)
 

@@ -54,7 +54,6 @@ def test_quality_measures(report, texts):
 
 def test_packed_tokens(report, texts, tokenizer_folder):
     tokenizer = Tokenizer.from_file(str(tokenizer_folder / queries.TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     expected, start = {}, 0
     for doc_id, text in texts.items():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from pairloom.llm import tokenizing
+from pairloom.llm import token_packing, tokenizing
 from pairloom.llm.token_files import TokenFile, TokenFileWriter, pack_ids, unpack_ids
 from pairloom.llm.token_packing import read_packed_tokens, write_packed_tokens
 from tests.llm.corpus import documents_of
@@ -45,12 +45,13 @@ def test_any_run_of_ids_is_read_from_its_blocks_and_a_cut_file_is_refused():
         TokenFile(pa.BufferReader(written[:-1]))
 
 
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.fixture(scope="module", params=[("byte_bpe_50k", False), ("byte_bpe_50k", True), ("word_bpe_49k", False)])
 def encoders(request, tokenizer_folder):
-    definition = (tokenizer_folder / request.param).read_text(encoding="utf-8")
+    name, parse_special = request.param
+    definition = (tokenizer_folder / f"{name}.json").read_text(encoding="utf-8")
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
-    return tokenizing.PieceEncoder(definition), plain
+    plain.encode_special_tokens = not parse_special
+    return tokenizing.PieceEncoder(definition, parse_special), plain
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
@@ -69,16 +70,17 @@ def test_a_full_memory_changes_no_id(encoders, monkeypatch):
         assert by_pieces.encode([text.encode()])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
-def test_a_small_vocabulary_takes_few_bits_and_the_files_are_in_id_order(spark, like_a_cluster, tmp_path):
+def test_a_small_vocabulary_takes_few_bits_and_the_files_are_in_id_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_packing, "_TEXT_BYTES_PER_STEP", 200)
     tokenizer = Tokenizer(models.WordLevel({word: number for number, word in enumerate("abcde")}, unk_token="a"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.save(f"{tmp_path}/five.json")
     folder = tmp_path / "packed 100%"
     documents = documents_of(spark, [(None, "b"), *((n, "e d " * n) for n in reversed(range(40)))])
-    write_packed_tokens(documents, str(folder), tmp_path / "five.json", end_id=5, block_size=8)
+    write_packed_tokens(documents, str(folder), tmp_path / "five.json", end_id=5, block_size=8, tokens_per_file=300)
 
     files = [TokenFile(pa.OSFile(str(path))) for path in sorted(folder.glob("*.bin"))]
-    assert len(files) > 1 and {file.bits for file in files} == {3}
+    assert len(files) > 3 and {file.bits for file in files} == {3}
     assert [doc_id for file in files for doc_id in file.doc_ids.to_pylist()] == [*range(40), None]
     expected = [*((n, n * n, 2 * n + 1, [4, 3] * n + [5]) for n in range(40)), (None, 1600, 2, [1, 5])]
     assert read_packed_tokens(spark, str(folder)).orderBy("start").collect() == expected
