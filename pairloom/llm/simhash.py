@@ -59,11 +59,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """
     key, place = unused_name("key", documents), unused_name("place", documents)
     grouped = _grouped(documents, shingle_words, max_distance)
-    leaders = grouped.where(F.col("document") == F.col("leader")).select(F.col("leader").alias(key))
+    leaders = grouped.where(F.col("document") == F.col("leader")).select(F.to_json("document").alias(key))
     other_columns = F.to_json(F.struct("*").withField(TEXT, F.col(TEXT).isNull()))
     first = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(other_columns)))
-    unrepeated = documents.withColumn(key, document_key()).withColumn(place, first).where(F.col(place) == 1)
-    return unrepeated.join(leaders, key, "semi").drop(key, place)
+    numbered = documents.withColumn(key, F.to_json(document_key())).withColumn(place, first)
+    # The texts are shuffled once only if the join shares the window's partitions: an inner one, on a plain key.
+    return numbered.where(F.col(place) == 1).join(leaders.distinct(), key).drop(key, place)
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:

@@ -1,6 +1,7 @@
 """BK-trees and their shards find exactly the links that comparing all fingerprints finds."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -83,8 +84,11 @@ def test_a_dense_cloud_is_divided_into_bounded_shards_that_keep_every_near_pair_
     assert near <= {pair for held in members for pair in combinations(held, 2)}
 
 
-def test_one_row_of_each_group_stays_even_among_repeated_rows_and_missing_ids(spark):
+def test_one_row_of_each_group_stays_even_among_repeated_rows_and_missing_ids(spark, like_a_cluster):
     text, other, third = prose(1, 3000), prose(2, 50), prose(3, 50)
     rows = [(None, text), (9, text + " more"), (5, text.replace("k", "K")), *[(5, other), (None, third)] * 2]
-    kept = simhash.drop_near_duplicates(documents_of(spark, rows)).collect()
+    deduplicated = simhash.drop_near_duplicates(documents_of(spark, rows))
+    nodes = re.findall(r"Exchange|Window \[|Join|LocalTableScan", plan_of(deduplicated))
+    assert nodes[:4] == ["Join", "Window [", "Exchange", "LocalTableScan"], "the texts are shuffled more than once"
+    kept = deduplicated.collect()
     assert len(kept) == 3 and {row[:2] for row in kept} == {rows[2], (5, other), (None, third)}
