@@ -5,7 +5,7 @@ from dataclasses import replace
 from itertools import combinations
 from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import X, Y
@@ -18,14 +18,17 @@ from pairloom.operators.moments import moments
 from pairloom.operators.ordering import running_sum
 from pairloom.operators.pruning import contenders
 from pairloom.operators.ranking import top_under_each
-from pairloom.operators.scoring import add_scores, log_maxima, profiles_for, scale_scores, score_maxima, scored_edges
+from pairloom.operators.scoring import add_scores, profiles_for, scale_scores, score_maxima, scored_edges
 from pairloom.workspace import concurrently, materialize, small_table
 
 PAIRS = "pairs"
 
 
 class _ScaledProfiles:
-    """``rows`` has each count profile's number of ``pairs`` and its scaled scores, under their ``numbered`` names."""
+    """``rows`` has each count profile's number of ``pairs`` and its scaled scores, under their ``numbered`` names.
+
+    ``observed`` has those of its rows that stand for pairs which meet.
+    """
 
     def __init__(self, counts: Cooccurrence, scores: Sequence[Score]):
         self._names, scores = score_names(scores), numbered(scores)
@@ -33,6 +36,7 @@ class _ScaledProfiles:
         self.maxima = score_maxima(profiles, scores)
         scaled = scale_scores(add_scores(profiles, scores), scores, maxima=self.maxima)
         self.rows = scaled.select(*score_names(scores), PAIRS)
+        self.observed = scaled.where("fxy > 0").select(self.rows.columns)
 
     def fit_fusion(self) -> FusionModel:
         return replace(fit_fusion(self.rows, self.rows.columns[:-1], PAIRS), names=self._names)
@@ -55,23 +59,26 @@ def all_edges_with_model(
 
 
 def score_quantiles(
-    counts: Cooccurrence, percentiles: Sequence[int], scores: Sequence[Score] = DEFAULT_SCORES, accuracy: int = 2000
+    counts: Cooccurrence, percentiles: Sequence[int], scores: Sequence[Score] = DEFAULT_SCORES
 ) -> DataFrame:
-    """Each score's ``cutoff`` at each percentile of the pairs that meet, within ``1 / accuracy`` in rank.
+    """Each score's ``cutoff`` at each percentile of the ``pairs`` that meet, scaled as in the full edge table.
 
-    The scores are scaled over all pairs, as in the full edge table.
+    A cutoff is exact: the least value that so many pairs do not exceed. Pairs whose score is null are not ranked.
     """
-    maxima = log_maxima(add_scores(profiles_for(counts, scores), scores), scores).first()
-    scaled = scale_scores(add_scores(counts.observed(), scores), scores, maxima=maxima)
-    shares = [percentile / 100 for percentile in percentiles]
-    names = score_names(scores)
-    sketches = [F.percentile_approx(name, shares, accuracy).alias(name) for name in names]
-    cutoffs = (
-        scaled.agg(F.count("*").alias(PAIRS), *sketches)
-        .unpivot(PAIRS, names, "score", "cutoffs")
-        .select("*", F.posexplode("cutoffs").alias("index", "cutoff"))
-    )
-    return cutoffs.select("score", F.lit(list(percentiles))[F.col("index")].alias("percentile"), PAIRS, "cutoff")
+    observed = _ScaledProfiles(counts, scores).observed
+    levels = _levels(observed, [F.col(name) for name in observed.columns[:-1]]).dropna(subset="key")
+    spans = levels.groupBy("index").agg(F.min(F.col("last") - F.col("tied")), F.sum("tied"))
+    levels = levels.join(F.broadcast(spans.toDF("index", "before", "ranked")), "index")
+
+    reached = (F.col("last") - F.col("before")) * 100.0
+    cutoffs = [
+        F.struct(F.lit(percentile), F.min(F.when(reached >= F.col("ranked") * float(percentile), F.col("key"))))
+        for percentile in percentiles
+    ]
+    found = levels.groupBy("index").agg(F.array(*cutoffs).alias("cutoffs"))
+    found = found.select("index", F.inline("cutoffs").alias("percentile", "cutoff"))
+    name, pairs = F.lit(score_names(scores))[F.col("index")], observed.agg(F.sum(PAIRS)).scalar()
+    return found.select(name.alias("score"), "percentile", pairs.alias(PAIRS), "cutoff")
 
 
 def agreement(counts: Cooccurrence, top_n: int, scores: Sequence[Score] = DEFAULT_SCORES) -> DataFrame:
@@ -94,6 +101,12 @@ def agreement(counts: Cooccurrence, top_n: int, scores: Sequence[Score] = DEFAUL
     return small_table(spark, rows, schema)
 
 
+def _levels(profiles: DataFrame, keys: list[Column]) -> DataFrame:
+    """For each ``index`` in ``keys`` and each value ``key``, the pairs ``tied`` there and the place of the ``last``."""
+    values = profiles.select(PAIRS, F.posexplode(F.array(*keys)).alias("index", "key"))
+    return running_sum(values.groupBy("index", "key").agg(F.sum(PAIRS).alias("tied")), ["index", "key"], "tied", "last")
+
+
 def _mean_ranks(profiles: DataFrame, names: list[str]) -> DataFrame:
     """Replace each score by its rank, tied pairs sharing their mean rank.
 
@@ -101,10 +114,8 @@ def _mean_ranks(profiles: DataFrame, names: list[str]) -> DataFrame:
     correlation notices.
     """
     keys = [rank_key(F.col(name)) for name in names]
-    values = profiles.select(PAIRS, F.posexplode(F.array(*keys)).alias("index", "key"))
-    levels = values.groupBy("index", "key").agg(F.sum(PAIRS).alias("tied"))
-    levels = running_sum(levels, ["index", "key"], "tied", "last")
-    levels = materialize(levels.select("index", "key", (F.col("last") - (F.col("tied") - 1) / 2).alias("rank")))
+    mean_rank = F.col("last") - (F.col("tied") - 1) / 2
+    levels = materialize(_levels(profiles, keys).select("index", "key", mean_rank.alias("rank")))
     ranked = keyed = profiles.withColumns(dict(zip(names, keys)))
     for index, name in enumerate(names):
         ranks = levels.where(F.col("index") == index).select(F.col("key").alias(name), "rank")

@@ -6,7 +6,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.columns import FREQUENCY, NODE, X, Y
+from pairloom.columns import X, Y
 from pairloom.functions.scores import CHI_SQUARED, excess_over_chance
 from pairloom.functions.statistics import chi_squared_tail
 from pairloom.operators.cooccurrence import Cooccurrence
@@ -21,18 +21,17 @@ _STATISTIC = CHI_SQUARED.raw_name
 def significant_pairs(counts: Cooccurrence, rate: float) -> DataFrame:
     """The pairs whose ``q_value`` over all pairs is at most ``rate``; ``attracts`` is false if they avoid each other.
 
-    The correction runs on the distinct values of the statistic with their multiplicities. Pairs that never meet are
-    listed only for the frequencies at which never meeting is significant.
+    The correction runs on the distinct values of the statistic with their multiplicities. Pairs that meet never, or
+    only in giant occurrences, are formed only where their counts are significant.
     """
-    counts = counts.fully_listed()
     profiles = add_scores(counts.profiles(), [CHI_SQUARED]).withColumn("p_value", chi_squared_tail(F.col(_STATISTIC)))
     # A q-value is never below its p-value, so larger p-values can neither pass nor help another to.
     profiles = materialize(profiles.where(F.col(_STATISTIC) >= _critical_value(rate)))
     tests = math.comb(counts.node_count, 2)
     passing = materialize(_q_values(profiles, tests).where(F.col("q_value") <= rate))
 
-    avoiding = lookup(profiles.where(F.col("fxy") == 0), passing, _STATISTIC, "left_semi")
-    pairs = counts.complete(counts.listed.unionByName(_strangers_at(counts, avoiding.select("fx", "fy"))))
+    weakest = passing.agg(F.coalesce(F.min(_STATISTIC), F.lit(math.inf))).first()[0]
+    pairs = materialize(counts.pairs_where(CHI_SQUARED.of() >= weakest))
     tested = lookup(add_scores(pairs, [CHI_SQUARED]), passing, _STATISTIC)
     return tested.select(X, Y, _STATISTIC, (excess_over_chance() > 0).alias("attracts"), "p_value", "q_value")
 
@@ -47,13 +46,3 @@ def _q_values(profiles: DataFrame, tests: int) -> DataFrame:
     ranked = running_sum(levels, [F.desc(_STATISTIC)], "pairs", "position")
     adjusted = ranked.withColumn("adjusted", F.col("p_value") * tests / F.col("position"))
     return running_min(adjusted, [_STATISTIC], "adjusted", "q_value").select(_STATISTIC, "p_value", "q_value")
-
-
-def _strangers_at(counts: Cooccurrence, frequencies: DataFrame) -> DataFrame:
-    """The pairs that never meet and have one of the given frequency pairs ``fx <= fy``."""
-    nodes = counts.nodes.select(NODE, FREQUENCY)
-    commoner = materialize(lookup(nodes.toDF("commoner", "fy"), frequencies, "fy"))
-    pairs = lookup(nodes.toDF("rarer", "fx"), commoner, "fx")
-    once = pairs.where((F.col("fx") < F.col("fy")) | (F.col("rarer") < F.col("commoner")))
-    ordered = once.select(F.least("rarer", "commoner").alias(X), F.greatest("rarer", "commoner").alias(Y))
-    return ordered.join(counts.listed, [X, Y], "left_anti").withColumn("fxy", F.lit(0))

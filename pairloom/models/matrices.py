@@ -1,27 +1,30 @@
 """Low-rank bases of sparse matrices that stay distributed."""
 
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.columns import EMBEDDING, NODE
 from pairloom.functions.arrays import constant, dot, weighted_sum
 from pairloom.functions.hashing import uniform
-from pairloom.operators.association import ROW, VALUE, AssociationMatrix, multiply
+from pairloom.operators.association import COLUMN, ROW, VALUE, AssociationMatrix, multiply
 from pairloom.operators.cooccurrence import Cooccurrence
 from pairloom.operators.dictionary import decode
 from pairloom.operators.neighbors import VECTOR
 from pairloom.workspace import LoopState
 
 EXTRA_DIRECTIONS = 16
+TOLERANCE = 0.02
 
 _SHIFT_SHARE = 1e-3
 
 
 def leading_subspace(
-    entries: DataFrame, size: int, rank: int, tolerance: float = 0.02
+    entries: DataFrame, size: int, rank: int, tolerance: float = TOLERANCE
 ) -> tuple[DataFrame, np.ndarray]:
     """Orthonormal leading singular vectors of a symmetric matrix with rows 1 to ``size``, and their singular values.
 
@@ -29,19 +32,31 @@ def leading_subspace(
     no more than the share ``tolerance``, however many steps that takes. Only a small Gram matrix leaves the cluster.
     If ``size`` is below ``rank``, the surplus columns are zero.
     """
+    totals = entries.groupBy(ROW).agg(F.sum(F.abs(VALUE)).alias("total"))
+    shifted = entries.union(_slight_diagonal(totals, size))
+    return _iterate(entries.sparkSession, partial(multiply, shifted), size, rank, tolerance)
+
+
+def _slight_diagonal(row_totals: DataFrame, size: int) -> DataFrame:
+    """Entries that keep the directions independent where a matrix has fewer of its own."""
+    shift = _SHIFT_SHARE * (row_totals.agg(F.max("total")).first()[0] or 1.0)
+    return row_totals.sparkSession.range(1, size + 1).select("id", "id", F.lit(shift)).toDF(ROW, COLUMN, VALUE)
+
+
+def _iterate(
+    spark: SparkSession, times: Callable[[DataFrame, int], DataFrame], size: int, rank: int, tolerance: float
+) -> tuple[DataFrame, np.ndarray]:
+    """``leading_subspace`` of the matrix that ``times`` multiplies with a dense one of the given width."""
     if tolerance <= 0:
         raise ValueError(f"the tolerance must be positive: {tolerance}")
     width = max(1, min(size, rank + EXTRA_DIRECTIONS))
-    rows = entries.sparkSession.range(1, size + 1).toDF(ROW)
-    heaviest = entries.groupBy(ROW).agg(F.sum(F.abs(VALUE)).alias("total")).agg(F.max("total")).first()[0]
-    # A slight diagonal keeps the directions independent where the matrix has fewer of its own.
-    shifted = entries.union(rows.select(ROW, ROW, F.lit(_SHIFT_SHARE * (heaviest or 1.0))))
+    rows = spark.range(1, size + 1).toDF(ROW)
     noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda index: uniform(0, ROW, index) - 0.5)
     basis, values = rows.withColumn(VECTOR, noise), np.zeros(width)
     stored = LoopState()
     for step in count() if size else ():
         captured = np.sum(values[:rank] ** 2)
-        basis, values = _orthonormalize(stored.replace(multiply(shifted, basis, width)), width)
+        basis, values = _orthonormalize(stored.replace(times(basis, width)), width)
         # The values of the first step are those of the noise, and say nothing about the matrix.
         if step > 1 and np.sum(values[:rank] ** 2) <= (1 + tolerance) * captured:
             break
@@ -62,10 +77,13 @@ def _orthonormalize(dense: DataFrame, width: int) -> tuple[DataFrame, np.ndarray
 
 
 def low_rank_vectors(counts: Cooccurrence, rank: int) -> DataFrame:
-    """Each node's number of ``partners``, and its profile compressed to an ``embedding`` of ``rank`` numbers."""
-    profiles = AssociationMatrix.of(counts.fully_listed())
-    entries = profiles.folded()
-    basis, _ = leading_subspace(entries, counts.node_count, rank)
-    partners = entries.groupBy(ROW).agg(F.count("*").alias("partners"))
-    nodes = basis.join(partners, ROW, "left").fillna({"partners": 0}).select(ROW, "partners", VECTOR)
+    """Each node's number of ``partners``, and its profile compressed to an ``embedding`` of ``rank`` numbers.
+
+    The pairs of a giant occurrence take part through the classes of its nodes, and are never listed.
+    """
+    profiles, size = AssociationMatrix.of(counts), counts.node_count
+    shifted = profiles.plus(_slight_diagonal(profiles.row_sums("total", F.abs), size))
+    basis, _ = _iterate(counts.nodes.sparkSession, shifted.times, size, rank, TOLERANCE)
+    partners = profiles.row_sums("partners", lambda value: (value != 0).cast("double"))
+    nodes = basis.join(partners, ROW, "left").select(ROW, F.coalesce("partners", F.lit(0)).cast("long"), VECTOR)
     return decode(nodes, profiles.dictionary, ROW).toDF(NODE, "partners", EMBEDDING)

@@ -7,7 +7,7 @@ A sparse matrix is a table of ``row``, ``column`` and ``value``; a narrow dense
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +74,10 @@ class AssociationMatrix:
         entries, blocks = materialize_all(entries.union(diagonal), blocks.where(F.col(VALUE) != 0))
         return cls(dictionary, entries, members, blocks)
 
+    def plus(self, entries: DataFrame) -> "AssociationMatrix":
+        """The sum of this matrix and a sparse, symmetric one."""
+        return replace(self, entries=self.entries.union(entries.withColumn(_IMPLIED, F.lit(0.0))))
+
     def times(self, dense: DataFrame, width: int, cell: Callable[[Column], Column] = F.positive) -> DataFrame:
         """The product with a table of ``row`` and ``vector``. ``cell`` first maps every value, and must keep 0."""
         corrections = self.entries.withColumn(VALUE, cell(F.col(VALUE)) - cell(F.col(_IMPLIED)))

@@ -18,6 +18,7 @@ from pairloom.functions.hashing import bucket, every_bucket
 from pairloom.operators.baskets import PAIRS_PER_TASK, Baskets, pack
 from pairloom.operators.classes import CLASS, class_pairs, ordered_class_pairs
 from pairloom.operators.incidence import from_facts
+from pairloom.operators.lookup import lookup
 from pairloom.workspace import materialize, materialize_all, task_count
 
 GIANTS = "giants"
@@ -92,6 +93,21 @@ class Cooccurrence:
         counted = pairs.where(x[NODE] < y[NODE]).select(x[NODE], y[NODE], x[FREQUENCY], y[FREQUENCY], fxy, x[COHORT])
         return counted.toDF(X, Y, *COUNTS)
 
+    def pairs_where(self, condition: Column) -> DataFrame:
+        """The rows of ``all_pairs`` whose counts meet a ``condition`` that treats ``fx`` and ``fy`` alike.
+
+        The condition is tried on classes of nodes first, so the only unlisted pairs formed are those of the result.
+        """
+        self.require_one_cohort()
+        nodes = self._classified()
+        classes = class_pairs(nodes).where("pairs > 0").withColumns(self._class_counts())
+        wanted = materialize(classes.where(condition).select("x", "y"))
+        seconds = materialize(lookup(nodes.toDF("second", "y"), wanted, "y"))
+        pairs = lookup(nodes.toDF("first", "x"), seconds, "x").where("x < y OR first < second")
+        ordered = pairs.select(F.least("first", "second").alias(X), F.greatest("first", "second").alias(Y))
+        unlisted = ordered.join(self.listed, [X, Y], "left_anti").withColumn("fxy", F.lit(0))
+        return self.complete(self.listed.unionByName(unlisted)).where(condition)
+
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add the four counts to any pairs ``x < y`` of these nodes."""
         return self.complete(pairs.join(self.listed, [*self.by, X, Y], "left").fillna({"fxy": 0}))
@@ -125,13 +141,12 @@ class Cooccurrence:
         fewer rows. Unless ``directed``, strangers are given with ``fx <= fy``, which is cheaper to work out.
         """
         self.require_one_cohort()
-        shared = self._shared_giants(F.col("x")[GIANTS], F.col("y")[GIANTS])
-        nodes = self.nodes.select(NODE, F.struct(FREQUENCY, self.giant_bits(), COHORT).alias(CLASS))
+        nodes, implied = self._classified(), self._class_counts()
         classes = ordered_class_pairs(nodes) if directed else class_pairs(nodes)
         if self.giant_count and not directed:
             in_giants = ordered_class_pairs(nodes.where(F.col(CLASS)[GIANTS] != 0))
-            classes = classes.where(shared == 0).union(in_giants.where(shared > 0))
-        possible = classes.select(f"x.{FREQUENCY}", f"y.{FREQUENCY}", shared, f"x.{COHORT}", "pairs")
+            classes = classes.where(implied["fxy"] == 0).union(in_giants.where(implied["fxy"] > 0))
+        possible = classes.select(*implied.values(), "pairs")
 
         # A listed pair moves from the profile that it would have if it were unlisted to its true one.
         listed = self.complete(self.listed.withColumns({"own": F.col("fxy"), "fxy": F.lit(0)}))
@@ -177,6 +192,15 @@ class Cooccurrence:
         if self.by:
             raise ValueError("pairs that never meet are defined for one cohort only")
 
+    def _classified(self) -> DataFrame:
+        """Each node with its ``class``: all that the counts of its unlisted pairs depend on."""
+        return self.nodes.select(NODE, F.struct(FREQUENCY, self.giant_bits(), COHORT).alias(CLASS))
+
+    def _class_counts(self) -> dict[str, Column]:
+        """The four counts of an unlisted pair between the classes ``x`` and ``y``."""
+        x, y = F.col("x"), F.col("y")
+        return dict(zip(COUNTS, (x[FREQUENCY], y[FREQUENCY], self._shared_giants(x[GIANTS], y[GIANTS]), x[COHORT])))
+
     def _shared_giants(self, ours: Column, theirs: Column) -> Column:
         return F.bit_count(ours.bitwiseAND(theirs)) if self.giant_count else F.lit(0)
 
