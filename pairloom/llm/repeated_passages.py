@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pairloom.functions.hashing import uniform
+from pairloom.functions.hashing import bucket, uniform
 from pairloom.llm.spans import SPANS, SPANS_TYPE, char_spans, word_bounds
 from pairloom.llm.tasks import slices
 from pairloom.llm.text import DOC_ID, TEXT, document_key, utf8
 from pairloom.llm.word_windows import WordStream, WordWindows
-from pairloom.workspace import shuffle_partitions
+from pairloom.operators.lookup import lookup
+from pairloom.workspace import materialize, shuffle_partitions
 
 SHARD_BYTES = 4 << 20
 AUTOMATON_CHARS = 2_000_000
@@ -94,16 +95,37 @@ def _deal(documents: DataFrame) -> DataFrame:
 
     Shards are intervals of the draw, so rows of equal rank are in the same order for any number of shards.
     """
-    size = documents.agg(F.sum(F.length(utf8()).cast("long") + 1)).first()[0] or 0
-    shards = max(math.ceil(size / SHARD_BYTES), shuffle_partitions(documents.sparkSession))
-    draw = uniform(0, document_key())
-    return documents.select(
-        F.floor(draw * shards).cast("int").alias("shard"),
+    rows = documents.select(
         F.coalesce(F.col(DOC_ID).cast("long"), F.lit(_LAST_ID)).alias("rank"),
-        draw.alias("draw"),
+        uniform(0, document_key()).alias("draw"),
         utf8().alias("body"),
         F.struct("*").withField(TEXT, F.col(TEXT).isNotNull()).alias("rest"),
     )
+    size, any_overfull = _piles(rows).agg(F.sum("bytes"), F.bool_or("overfull")).first()
+    shards = max(math.ceil((size or 0) / SHARD_BYTES), shuffle_partitions(documents.sparkSession))
+    dealt = rows.select(F.floor(F.col("draw") * shards).cast("int").alias("shard"), "*")
+    return _spread_repeated_rows(dealt, shards) if any_overfull else dealt
+
+
+def _piles(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``bytes`` of the rows that agree in id and text, and whether there are too many of them for one shard."""
+    size = F.sum(F.length("body").cast("long") + 1)
+    overfull = (F.count("*") > 1) & (size > SHARD_BYTES)
+    return rows.groupBy("rank", "draw").agg(size.alias("bytes"), overfull.alias("overfull"), *aggregates)
+
+
+def _spread_repeated_rows(dealt: DataFrame, shards: int) -> DataFrame:
+    """Leave one row of each overfull pile in its place, and deal the others into further shards that rank last.
+
+    Nothing in those others occurs first, so moving them back changes no result. Only a stored serial number can tell
+    them apart in the same way for every step and every retried task.
+    """
+    numbered = materialize(dealt.withColumn("serial", F.monotonically_increasing_id()))
+    firsts = _piles(numbered, F.min("serial").alias("first")).where("overfull").select("rank", "draw", "first")
+    marked = lookup(numbered, materialize(firsts), ["rank", "draw"], "left", spread_by=["serial"])
+    moved, is_later = {"shard": shards + bucket(shards, "serial"), "rank": _LAST_ID}, F.col("serial") > F.col("first")
+    placed = {name: F.when(is_later, value).otherwise(F.col(name)) for name, value in moved.items()}
+    return marked.withColumns(placed).select(dealt.columns)
 
 
 def _with_texts(

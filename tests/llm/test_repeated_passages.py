@@ -1,6 +1,7 @@
 """Substring deduplication on texts that repeat in every way at once."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -34,6 +35,21 @@ def test_every_later_occurrence_goes_across_many_shards_and_automata(spark, monk
     assert found == brute_force.without_repeats(texts, window)
 
 
+def test_rows_repeated_in_full_are_spread_over_shards_and_still_stay_once(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 4000)
+    texts = tangled_texts([f"w{n}" for n in range(50)])
+    rows = [row for n, text in enumerate(texts) for row in [(n, text)] * (400 if n == 70 else 1)]
+    rows += [(200, "too short")] * 600 + [(None, f"a row without any id at all {texts[90]}")] * 300
+    documents = documents_of(spark, rows[::-1])
+
+    shards = repeated_passages._deal(documents).selectExpr("shard", "length(body) AS size").groupBy("shard").sum("size")
+    assert max(size for _, size in shards.collect()) < 2 * repeated_passages.SHARD_BYTES < 400 * len(texts[70])
+    cleaned = remove_repeated_passages(documents, window=5).collect()
+    expected = brute_force.without_repeats([text for _, text in rows], 5)
+    found = Counter((row.doc_id, *brute_force.words(row.text)) for row in cleaned)
+    assert found == Counter((key, *staying) for (key, _), staying in zip(rows, expected))
+
+
 def test_spans_point_into_the_original_and_the_rest_keeps_its_layout(spark):
     rows = [(None, "one two three"), (2, "Größe 😀\n\none\ttwo  three\nend"), (1, "one two three"), (3, "One two three")]
     cleaned = remove_repeated_passages(documents_of(spark, [*rows, *[(4, "x y z")] * 2]), window=3)
