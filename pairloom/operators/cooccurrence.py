@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, COUNTS, FREQUENCY, NODE, OCCURRENCE, X, Y
@@ -71,22 +71,26 @@ class Cooccurrence:
         blocks = max(1, math.ceil(self.node_count / STRANGER_BLOCK_SIZE))
         tasks = task_count(self.nodes.sparkSession, self.node_count**2, PAIRS_PER_TASK)
         tile, node = ["band", "block"], F.struct(NODE, FREQUENCY, self.giant_bits(), COHORT)
-        placed = self.nodes.withColumn("block", bucket(blocks, NODE))
-        members = placed.groupBy("block").agg(F.sort_array(F.collect_list(node)).alias("members"))
-        members = members.withColumn("band", every_bucket(blocks)).repartition(tasks, *tile)
-
-        slot = F.row_number().over(Window.partitionBy("block").orderBy(NODE)) - 1
-        listed = self.listed.join(placed.select(F.col(NODE).alias(Y), "block", slot.alias("slot")), Y)
+        members = (
+            self.nodes.select(node.alias("y"), bucket(blocks, NODE).alias("block"), every_bucket(blocks).alias("band"))
+            .repartition(tasks, *tile)
+            .groupBy(*tile)
+            .agg(F.sort_array(F.collect_list("y")).alias("members"))
+            .withColumn("ids", F.col("members")[NODE])
+        )
+        listed = self.listed.select(X, bucket(blocks, Y).alias("block"), F.struct(Y, "fxy").alias("partner"))
         rows = (
             self.nodes.select(F.col(NODE).alias(X), node.alias("x"), every_bucket(blocks).alias("block"))
-            .unionByName(listed.select(X, "block", F.struct("slot", "fxy").alias("partner")), allowMissingColumns=True)
+            .unionByName(listed, allowMissingColumns=True)
             .withColumn("band", bucket(blocks, X))
             .repartition(tasks, *tile)
             .groupBy(*tile, X)
             .agg(F.any_value("x", True).alias("x"), F.collect_list("partner").alias("partners"))
             .join(members.hint("shuffle_hash"), tile)
         )
-        partners_first = F.array_union("partners.slot", F.sequence(F.lit(0), F.size("members") - 1))
+        # Inside the generator, this lambda would end whole-stage code, and every pair would copy its block.
+        rows = rows.withColumn("slots", F.expr(f"transform(partners.{Y}, id -> int(array_position(ids, id)) - 1)"))
+        partners_first = F.array_union("slots", F.sequence(F.lit(0), F.size("members") - 1))
         pairs = rows.select("x", "members", "partners", F.posexplode(partners_first).alias("turn", "slot"))
         x, y = F.col("x"), F.col("members")[F.col("slot")]
         fxy = F.coalesce(F.get("partners", F.col("turn"))["fxy"], F.lit(0)) + self._shared_giants(x[GIANTS], y[GIANTS])

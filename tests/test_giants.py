@@ -15,6 +15,7 @@ from pairloom.columns import NODE, OCCURRENCE
 from pairloom.functions.scores import CHI_SQUARED
 from pairloom.models.matrices import low_rank_vectors
 from pairloom.operators import baskets
+from pairloom.operators.scoring import pair_table, scored_edges, unpruned_edges
 from tests.brute_force import Counts
 from tests.frames import by_pair, incidence_of
 
@@ -52,6 +53,11 @@ def test_a_condition_picks_among_strangers_and_the_pairs_of_giants_too(counts, e
     assert found == {pair: four for pair, four in every.items() if sum(four[:3]) % 3 == 0}
 
 
+@pytest.mark.parametrize("symmetric", [False, True])
+def test_scaling_on_count_profiles_equals_scaling_on_all_pairs(counts, symmetric):
+    assert by_pair(unpruned_edges(counts, symmetric=symmetric)) == by_pair(scored_edges(pair_table(counts, symmetric)))
+
+
 def test_significant_pairs_follow_benjamini_hochberg(counts, expected):
     pairs = combinations(sorted(expected.frequency), 2)
     p_values, pairs = zip(*sorted((math.erfc(math.sqrt(expected.chi_squared(*pair) / 2)), pair) for pair in pairs))
@@ -83,3 +89,11 @@ def test_low_rank_vectors_capture_the_whole_matrix(counts, expected):
     basis, best = np.array(vectors), np.linalg.svd(matrix, compute_uv=False)[:4]
     assert basis.T @ basis == pytest.approx(np.eye(4), abs=1e-6)
     assert np.sum((matrix @ basis) ** 2) >= 0.99 * np.sum(best**2)
+
+
+@pytest.mark.parametrize("given", [[], [(7, 1)]], ids=["no node", "one node"])
+def test_without_any_pair_nothing_is_significant_ranked_or_partnered(spark, given):
+    counts = count_cooccurrence(incidence_of(spark, given))
+    assert significant_pairs(counts, 0.05).collect() == score_quantiles(counts, [50]).collect() == []
+    assert unpruned_edges(counts).collect() == []
+    assert [row[:2] for row in low_rank_vectors(counts, 2).collect()] == [(node, 0) for node, _ in given]

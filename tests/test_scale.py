@@ -1,5 +1,6 @@
 """Properties of the physical plans, and of the scratch folder, that only matter on a cluster."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -80,6 +81,12 @@ def test_all_pairs_are_generated_once_and_after_the_last_shuffle(like_a_cluster,
     all_edges_with_model(counts)
 
 
+def test_all_pairs_are_generated_inside_whole_stage_code(facts):
+    pairs = count_cooccurrence(facts).all_pairs()
+    pairs.collect()
+    assert re.search(r"\*\(\d+\) Generate posexplode", plan_of(pairs))
+
+
 def test_score_agreement_does_not_list_the_pairs_of_a_giant_document(spark, monkeypatch):
     monkeypatch.setattr(Cooccurrence, "_pairs_in_giants", None)
     document = F.when(F.col("id") < 30_000, -1).otherwise(F.col("id") % 2_000)
