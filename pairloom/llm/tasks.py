@@ -2,10 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any
 from urllib.parse import quote
 
 import numpy as np
@@ -37,6 +38,33 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_AT_A_TIME).to_pylist()
 
 
+def gathered(items: Iterable, size: Callable[[Any], int], limit: int) -> Iterator[list]:
+    """Consecutive lists of ``items`` whose sizes exceed ``limit`` by at most one item."""
+    waiting, total = [], 0
+    for item in items:
+        waiting.append(item)
+        total += size(item)
+        if total >= limit:
+            yield waiting
+            waiting, total = [], 0
+    if waiting:
+        yield waiting
+
+
+class PerWorker:
+    """An object that each Python worker builds once, from plain broadcast ``arguments``, and keeps between tasks."""
+
+    def __init__(self, spark: SparkSession, build: Callable[..., Any], *arguments: Any):
+        self._build = build
+        self._shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def get(self) -> Any:
+        held = self._shared.value
+        if "built" not in held:
+            held["built"] = self._build(*held["arguments"])
+        return held["built"]
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for random access, on local or mounted disks, HDFS, S3 or any other store that Arrow knows."""
     system, path = _resolve(uri)

@@ -9,12 +9,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.llm.ranges import sums_before
-from pairloom.llm.tasks import TaskOutput, open_file, read_manifest, rows_of, slices, task_output
+from pairloom.llm.tasks import PerWorker, TaskOutput, open_file, read_manifest, rows_of, slices, task_output
 from pairloom.llm.text import DOC_ID, TEXT, document_key, text_or_empty
 from pairloom.llm.token_files import TokenFile, TokenFileWriter
 from pairloom.llm.tokenizing import PieceEncoder
@@ -47,11 +47,11 @@ def write_packed_tokens(
     spark = documents.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     bits = max(PieceEncoder(definition).largest_id, end_id, 1).bit_length()
-    tokenizer = spark.sparkContext.broadcast({"arguments": (definition, parse_special)})
+    encoder = PerWorker(spark, PieceEncoder, definition, parse_special)
     text = F.make_valid_utf8(text_or_empty()).cast("binary")
     in_order = documents.select(document_key().alias("key"), text.alias(TEXT)).orderBy("key")
     with task_output(spark, path) as output:
-        packer = _Packer(output, tokenizer, end_id, bits, block_size, tokens_per_file)
+        packer = _Packer(output, encoder, end_id, bits, block_size, tokens_per_file)
         files = materialize(in_order.select(f"key.{DOC_ID}", TEXT).mapInArrow(packer.write_range, _WRITTEN))
         output.commit(sums_before(files, ["file"], {"start": F.col("tokens")}))
 
@@ -69,7 +69,7 @@ def read_packed_tokens(spark: SparkSession, path: str, as_bytes: bool = False) -
 @dataclass(frozen=True)
 class _Packer:
     output: TaskOutput
-    tokenizer: Broadcast
+    encoder: PerWorker
     end_id: int
     bits: int
     block_size: int
@@ -82,20 +82,13 @@ class _Packer:
             with self.output.create(name) as stream:
                 writer = TokenFileWriter(stream, self.bits, self.block_size)
                 for step in chain([first_step], steps):
-                    ids, ends = self._encoder().encode(step[TEXT].to_pylist())
+                    ids, ends = self.encoder.get().encode(step[TEXT].to_pylist())
                     writer.append(step[DOC_ID], np.insert(ids, ends, self.end_id), ends + np.arange(1, len(ends) + 1))
                     if writer.tokens >= self.tokens_per_file:
                         break
                 writer.finish()
             yield pa.record_batch({"file": [name], "documents": [writer.documents], "tokens": [writer.tokens]})
 
-    def _encoder(self) -> PieceEncoder:
-        """The worker's encoder. It is kept in the broadcast value, so that its memory lasts from task to task."""
-        held = self.tokenizer.value
-        if "encoder" not in held:
-            held["encoder"] = PieceEncoder(*held["arguments"])
-        return held["encoder"]
-
 
 def _read_files(as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for listed in rows_of(batches):

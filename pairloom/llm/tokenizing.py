@@ -12,14 +12,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-MAX_REMEMBERED_BYTES = 48 << 20
+from pairloom.llm.chunks import IDS, ChunkedTexts, ChunkMemory
+
 _PIECES_PER_RUN = 64
 
 _ALPHANUMERIC, _PUNCTUATION, _SPACE, _OTHER = range(4)
 _CLASSES = dict.fromkeys(ascii_letters + digits, _ALPHANUMERIC) | dict.fromkeys(punctuation, _PUNCTUATION)
 _CLASSES[" "] = _SPACE
 _BYTE_CLASSES = bytes(_CLASSES.get(chr(byte), _OTHER) for byte in range(256))
-_IDS = pa.list_(pa.uint32())
 
 
 class PieceEncoder:
@@ -35,10 +35,10 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _is_plain_byte_level(json.loads(definition))
+        self._can_cut = is_plain_byte_level(json.loads(definition))
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._parsed = [token.content.encode() for token in added if parse_special]
-        self._memory = pa.schema({"piece": pa.binary(), "ids": _IDS}).empty_table()
+        self._memory = ChunkMemory(self._encode_pieces)
 
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
@@ -51,44 +51,33 @@ class PieceEncoder:
         if not self._can_cut or any(token in text for token in self._parsed for text in texts):
             ids = self._encode_whole(texts, parse_special=bool(self._parsed))
             return np.asarray(ids.flatten()), np.asarray(ids.offsets)[1:]
-        joined, text_ends = b"".join(texts), np.cumsum([len(text) for text in texts])
-        cuts = _safe_cuts(joined)
-        cuts[0] = cuts[text_ends] = True
-        offsets = np.flatnonzero(cuts).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
-        ids = self._ids_of(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers))
-        return np.asarray(ids.flatten()), np.asarray(ids.offsets)[np.searchsorted(offsets, text_ends)]
-
-    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        coded = pieces.dictionary_encode()
-        remembered = pc.index_in(self._memory["piece"], coded.dictionary)
-        seen = remembered.drop_null().to_numpy()
-        unseen = np.delete(np.arange(len(coded.dictionary)), seen)
-
-        fresh = self._encode_pieces(coded.dictionary.take(unseen))
-        ids = pa.concat_tables([self._memory.filter(remembered.is_valid()), fresh])["ids"].combine_chunks()
-        # Frequent pieces turn up early, so a full memory simply stops growing.
-        if self._memory.nbytes < MAX_REMEMBERED_BYTES and len(fresh):
-            self._memory = pa.concat_tables([self._memory, fresh])
-        return ids.take(np.argsort(np.concatenate([seen, unseen]))[coded.indices])
-
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Table:
+        return self._memory.encode(ChunkedTexts.of(texts, _safe_cuts))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Encode the pieces in long runs, which is twice as fast. A run ends wherever two of them might merge."""
-        joined, offsets = b"".join(pieces.to_pylist()), np.concatenate([[0], np.cumsum(pc.binary_length(pieces))])
+        lengths = np.asarray(pc.binary_length(pieces))
+        joined, offsets = b"".join(pieces.to_pylist()), np.concatenate([[0], np.cumsum(lengths)])
         breaks = ~_safe_cuts(joined)[offsets]
+        # A space starts a match only because of the word after it, and a piece that is just a space has none.
+        breaks[:-1] |= np.asarray(pc.equal(pieces, b" "))
         breaks[::_PIECES_PER_RUN] = True
         ids = self._encode_whole(joined[start:end] for start, end in pairwise(offsets[breaks].tolist())).flatten()
-        bounds = np.searchsorted(np.cumsum(self._token_bytes[np.asarray(ids)]), offsets, side="right")
-        return pa.table({"piece": pieces, "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids)})
+
+        token_offsets = np.concatenate([[0], np.cumsum(self._token_bytes[np.asarray(ids)])])
+        bounds = np.searchsorted(token_offsets, offsets, side="right") - 1
+        if not np.array_equal(token_offsets[bounds], offsets):
+            raise ValueError("the tokens of a piece of text do not add up to its bytes")
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
     def _encode_whole(self, texts: Iterable[bytes], parse_special: bool = False) -> pa.ListArray:
         """One text per call keeps the work on the task's own core."""
         self._tokenizer.encode_special_tokens = not parse_special
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        return pa.array((encode([text.decode()])[0].ids for text in texts), _IDS)
+        return pa.array((encode([text.decode()])[0].ids for text in texts), IDS)
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
+def is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer is a byte-level BPE that splits by the standard pattern and changes no byte."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"

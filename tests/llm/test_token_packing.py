@@ -3,11 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from pairloom.llm import token_packing, tokenizing
+from pairloom.llm import chunks, token_packing, tokenizing
 from pairloom.llm.token_files import TokenFile, TokenFileWriter, pack_ids, unpack_ids
 from pairloom.llm.token_packing import read_packed_tokens, write_packed_tokens
 from tests.llm.corpus import documents_of
@@ -63,8 +63,28 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(encoders, texts):
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
 
 
+@pytest.fixture(scope="module")
+def indenting_tokenizer():
+    """A byte-level tokenizer with tokens of several white-space characters, like those made for source code."""
+    merges = [("Ġ", "Ġ"), ("ĠĠ", "ĠĠ"), ("ĠĠ", "Ġ"), ("Ċ", "Ġ"), ("Ċ", "ĠĠ"), ("ĉ", "Ġ"), ("Â", "ł"), ("Âł", "Ġ")]
+    tokens = [*pre_tokenizers.ByteLevel.alphabet(), *map("".join, merges)]
+    tokenizer = Tokenizer(models.BPE({token: number for number, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return tokenizer
+
+
+@settings(max_examples=1000, deadline=None, derandomize=True)
+@given(st.lists(st.text("xy.é \n\t\xa0", max_size=12), min_size=1, max_size=5))
+@example(["x   y", "z ", "w"])
+@example(["  ", " ", "w"])
+def test_white_space_never_merges_across_pieces_that_are_encoded_together(indenting_tokenizer, texts):
+    ids, ends = tokenizing.PieceEncoder(indenting_tokenizer.to_str()).encode([text.encode() for text in texts])
+    expected = [indenting_tokenizer.encode(text).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
+
+
 def test_a_full_memory_changes_no_id(encoders, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 0)
+    monkeypatch.setattr(chunks, "MAX_REMEMBERED_BYTES", 0)
     by_pieces, plain = encoders
     for text in ("never seen before", "before seen never"):
         assert by_pieces.encode([text.encode()])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
