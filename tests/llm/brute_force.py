@@ -2,8 +2,12 @@
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations, groupby, product
+from operator import itemgetter
 
+import numpy as np
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 
@@ -91,3 +95,61 @@ def mix_targets(sizes, weights, total, max_copies=3):
         if not over:
             return capped | shares
         capped |= over
+
+
+def runs(sequence, min_length=12):
+    """Every ``(start, length, period)``, by start and period, from comparing the sequence with each shift of itself."""
+    numbers = {}
+    coded, found = np.array([numbers.setdefault(word, len(numbers)) for word in sequence]), {}
+    for period in range(1, len(coded) // 2 + 1):
+        edges = np.flatnonzero(np.diff(coded[period:] == coded[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        long_enough = lengths >= max(min_length, 2 * period)
+        for stretch in zip(starts[long_enough].tolist(), lengths[long_enough].tolist()):
+            found.setdefault(stretch, period)
+    return sorted(((*stretch, period) for stretch, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(sequence, its_runs):
+    dropped = {at for start, length, period in its_runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(sequence) if at not in dropped]
+
+
+def token_grouper(tokenizer_folder):
+    """A function that gives a text's ``(A ids, B ids)`` between the offsets at which both libraries end a token."""
+    side_a = Tokenizer.from_file(str(tokenizer_folder / "byte_bpe_50k.json"))
+    side_a.encode_special_tokens = True
+    side_b = SentencePieceProcessor(model_file=str(tokenizer_folder / "piece_bpe_32k.model"))
+
+    def b_bytes(piece):
+        return bytes.fromhex(piece[3:5]) if re.fullmatch("<0x..>", piece) else piece.replace("\u2581", " ").encode()
+
+    def grouped(ids, ends, cuts):
+        numbered = zip(np.searchsorted(cuts, ends), ids)
+        return [[number for _, number in group] for _, group in groupby(numbered, itemgetter(0))]
+
+    def groups_of(text):
+        a_tokens, b_ids = side_a.encode(f" {text}", add_special_tokens=False), side_b.encode(text or "")
+        b_tokens = [b_bytes(side_b.id_to_piece(number)) for number in b_ids]
+        if b"".join(b_tokens) != f" {text}".encode():
+            return []
+        a_ends, b_ends = (list(accumulate(map(len, tokens))) for tokens in (a_tokens.tokens, b_tokens))
+        cuts = sorted(set(a_ends) & set(b_ends))
+        return list(zip(grouped(a_tokens.ids, a_ends, cuts), grouped(b_ids, b_ends, cuts), strict=True))
+
+    return groups_of
+
+
+def link_support(documents):
+    """For each document's groups: its links, those of a best pair, and the sum of their pairs' document counts."""
+    links = [Counter() for _ in documents]
+    for own, groups in zip(links, documents):
+        for a_ids, b_ids in groups:
+            for (a, a_count), (b, b_count) in product(Counter(a_ids).items(), Counter(b_ids).items()):
+                own[a, b] += a_count * b_count
+    counts, highest = Counter(pair for own in links for pair in own), Counter()
+    for (a, _), count in counts.items():
+        highest[a] = max(highest[a], count)
+    for own in links:
+        best = sum(number for pair, number in own.items() if counts[pair] == highest[pair[0]])
+        yield own.total(), best, sum(number * counts[pair] for pair, number in own.items())
