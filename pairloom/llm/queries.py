@@ -14,22 +14,29 @@ from pairloom.llm import recipe
 from pairloom.llm.decontamination import find_contamination
 from pairloom.llm.quality_rules import apply_quality_rules
 from pairloom.llm.repeated_passages import remove_repeated_passages
+from pairloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from pairloom.llm.sharding import CURVE_INDEX, hilbert_shards
 from pairloom.llm.simhash import FINGERPRINT, near_duplicate_groups
 from pairloom.llm.site_quality import fit_quality_classifier, score_quality
 from pairloom.llm.text import DOC_ID, text_or_empty, utf8, words
+from pairloom.llm.token_alignment import DOCUMENT, align_tokenizers
 from pairloom.llm.token_packing import read_packed_tokens, write_packed_tokens
 from pairloom.llm.warc import read_warc, write_warc
 from pairloom.sources.tables import Tables
 from pairloom.workspace import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, folder: str, *metadata: str) -> DataFrame:
     return Tables.in_folder(spark, folder).read("documents", DOC_ID, "text", *metadata)
 
 
+def _tokenizer(folder: str | None, name: str) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def line_frequency_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, what it loses as its source's boilerplate, and whether it is kept."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -68,8 +75,7 @@ FROM split LEFT JOIN repeats USING (doc_id) LEFT JOIN losses USING (doc_id)"""
 
 def packed_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Write all documents as bit-packed token ids, and report each one's place and checksum from the files."""
-    tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    path = scratch_path(spark, "tokens")
+    tokenizer, path = _tokenizer(tokenizer_folder, TOKENIZER_FILE), scratch_path(spark, "tokens")
     write_packed_tokens(_documents(spark, folder), path, tokenizer, end_id=0, parse_special=True)
     stored = read_packed_tokens(spark, path, as_bytes=True)
     return stored.select(DOC_ID, "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -146,3 +152,26 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     count = F.size("item_ids").cast("long").alias("n_items")
     checksum = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
     return found.select(DOC_ID, "n_words", "n_hit", count, checksum, "contaminated")
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, and checksums of those ids and of the text that they decode to."""
+    model = _tokenizer(tokenizer_folder, PIECE_MODEL_FILE)
+    decoded = decode_pieces(encode_pieces(_documents(spark, folder), model), model)
+    return decoded.select(
+        DOC_ID,
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how well the whole corpus supports its links."""
+    files = (_tokenizer(tokenizer_folder, name) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
+    alignment = align_tokenizers(_documents(spark, folder), *files)
+    checksum = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    support = alignment.support()
+    rows = alignment.spelled().withColumn("groups_sha256", checksum).drop("groups").join(support, DOCUMENT, "left")
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return rows.fillna(0, counts).select(DOC_ID, *counts, "groups_sha256")

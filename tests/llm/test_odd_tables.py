@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pairloom.llm import recipe
 from pairloom.llm.decontamination import find_contamination
+from pairloom.llm.periodic_runs import collapse_periodic_runs
 from pairloom.llm.quality_rules import apply_quality_rules
 from pairloom.llm.repeated_passages import remove_repeated_passages
+from pairloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from pairloom.llm.sharding import hilbert_shards
 from pairloom.llm.simhash import near_duplicate_groups
 from pairloom.llm.site_quality import fit_quality_classifier, score_quality
+from pairloom.llm.token_alignment import align_tokenizers
 from pairloom.llm.token_packing import read_packed_tokens, write_packed_tokens
 from pairloom.llm.toxicity import fit_toxicity_chain
 from pairloom.llm.warc import WarcOptions, read_warc, write_warc
@@ -36,20 +39,23 @@ IDS = Counter(row[0] for row in ROWS)
 CLASHES = """
     kept n_words size copies copy target shard slot fingerprint component_id contaminated spans is_toxic key line host
     count weight rank row rest document _key _found _salt _range _serial _position _original _plan odd.name
+    runs _scan ids block bucket context part parts start
 """.split()
 
-PASSING_THROUGH = ("quality", "sharding", "mixing", "toxicity", "passages", "contamination")
-REPORTING = ("tokens", "simhash", "warc", "site_quality")
+PASSING_THROUGH = ("quality", "sharding", "mixing", "toxicity", "passages", "contamination", "runs", "decoding")
+REPORTING = ("tokens", "simhash", "warc", "site_quality", "pieces", "alignment")
 STAGES = dict(corpus_pipeline.STAGES)
 
 
 def operators(spark, tokenizer_folder):
+    tokenizer, model = tokenizer_folder / "byte_bpe_50k.json", tokenizer_folder / "piece_bpe_32k.model"
+
     def labels(documents):
         return documents.select("doc_id", F.when(F.col("lang") != "de", F.length("text") % 2).alias("label"))
 
     def tokens(documents):
         path = scratch_path(spark, "tokens")
-        write_packed_tokens(documents, path, tokenizer_folder / "byte_bpe_50k.json", end_id=0)
+        write_packed_tokens(documents, path, tokenizer, end_id=0)
         return read_packed_tokens(spark, path)
 
     def warc(documents):
@@ -71,6 +77,10 @@ def operators(spark, tokenizer_folder):
         "toxicity": lambda documents: fit_toxicity_chain(documents, labels(documents), ["label"]).score(documents),
         "passages": remove_repeated_passages,
         "contamination": lambda rows: find_contamination(rows, rows.selectExpr("1 item_id", "lang text")),
+        "runs": collapse_periodic_runs,
+        "pieces": lambda documents: encode_pieces(documents, model),
+        "decoding": lambda rows: decode_pieces(rows.withColumn("ids", F.array(F.length("lang"))), model),
+        "alignment": lambda documents: align_tokenizers(documents, tokenizer, model).spelled(),
     }
 
 

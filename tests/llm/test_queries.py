@@ -10,6 +10,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pairloom.llm import queries
@@ -129,3 +130,26 @@ def test_benchmark_contamination(report, corpus, texts):
     }
     columns = ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")
     assert by_id(report(queries.benchmark_contamination), *columns) == expected
+
+
+def checksum(text):
+    return sha256(text.encode()).hexdigest()
+
+
+def test_sentence_piece_round_trip(report, texts, tokenizer_folder):
+    library = SentencePieceProcessor(model_file=str(tokenizer_folder / queries.PIECE_MODEL_FILE))
+    expected = {
+        doc_id: (len(ids), checksum(",".join(map(str, ids))), checksum(library.decode(ids)))
+        for doc_id, ids in zip(texts, library.encode([text or "" for text in texts.values()]))
+    }
+    assert by_id(report(queries.sentence_piece_round_trip), "n_tokens", "ids_sha256", "decoded_sha256") == expected
+
+
+def test_tokenizer_alignment(report, texts, tokenizer_folder):
+    documents, expected = list(map(brute_force.token_grouper(tokenizer_folder), texts.values())), {}
+    for doc_id, groups, support in zip(texts, documents, brute_force.link_support(documents)):
+        spelled = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+        sizes = (sum(len(group[side]) for group in groups) for side in (0, 1))
+        expected[doc_id] = (*sizes, len(groups), *support, spelled and checksum(spelled))
+    columns = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    assert by_id(report(queries.tokenizer_alignment), *columns) == expected
