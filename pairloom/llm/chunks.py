@@ -1,6 +1,6 @@
 """Cut texts into chunks that no token can cross, so that a tokenizer has to see each distinct chunk only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,14 @@ class ChunkedTexts(NamedTuple):
         coded = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers).dictionary_encode()
         return cls(coded.dictionary, np.asarray(coded.indices), np.searchsorted(offsets, byte_ends))
 
+    @classmethod
+    def joined(cls, parts: Iterable["ChunkedTexts"]) -> "ChunkedTexts":
+        """The texts of one or more parts in a row. Cutting a few at a time takes less memory than all at once."""
+        parts = list(parts)
+        coded = pa.concat_arrays([pa.DictionaryArray.from_arrays(part.positions, part.distinct) for part in parts])
+        lengths = np.concatenate([np.diff(part.text_ends, prepend=0) for part in parts])
+        return cls(coded.dictionary, np.asarray(coded.indices), np.cumsum(lengths))
+
 
 def join_by_position(
     chunk_ids: pa.ListArray, positions: np.ndarray, text_ends: np.ndarray

@@ -14,7 +14,7 @@ from pairloom.llm import recipe
 from pairloom.llm.decontamination import find_contamination
 from pairloom.llm.quality_rules import apply_quality_rules
 from pairloom.llm.repeated_passages import remove_repeated_passages
-from pairloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from pairloom.llm.sentence_pieces import encode_pieces
 from pairloom.llm.sharding import CURVE_INDEX, hilbert_shards
 from pairloom.llm.simhash import FINGERPRINT, near_duplicate_groups
 from pairloom.llm.site_quality import fit_quality_classifier, score_quality
@@ -157,7 +157,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, and checksums of those ids and of the text that they decode to."""
     model = _tokenizer(tokenizer_folder, PIECE_MODEL_FILE)
-    decoded = decode_pieces(encode_pieces(_documents(spark, folder), model), model)
+    decoded = encode_pieces(_documents(spark, folder), model, round_trip=True)
     return decoded.select(
         DOC_ID,
         F.size("ids").cast("long").alias("n_tokens"),

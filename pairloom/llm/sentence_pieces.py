@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh32_intdigest
 
 from pairloom.llm.blobs import pack_numbers, unpack_numbers
-from pairloom.llm.chunks import join_by_position
+from pairloom.llm.chunks import ChunkedTexts, join_by_position
 from pairloom.llm.piece_model import PieceModel
 from pairloom.llm.tasks import PerWorker, gathered, rows_of
 from pairloom.llm.text import DOC_ID, TEXT, utf8
@@ -38,6 +38,7 @@ from pairloom.workspace import task_count
 BLOCK_BYTES = 16 << 20
 BUCKET_BYTES = 16 << 20
 
+_BYTES_PER_STEP = 1 << 20
 _ROW_BYTES = 64
 # No normalised text has this byte, and no piece this id.
 _END_OF_CHUNK = b"\xff"
@@ -56,11 +57,12 @@ _MESSAGE = pa.schema(
 )
 
 
-def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: str | Path, round_trip: bool = False) -> DataFrame:
     """One row per document: its ``doc_id``, and the ``ids`` that the library's ``encode`` gives its whole text.
 
     No begin or end id is added, and nothing is sampled. ``model_file`` is read where the job is started; executors
-    need no copy. If the model's pieces can span words, the table holds distinct whole texts instead.
+    need no copy. If the model's pieces can span words, the table holds distinct whole texts instead. ``round_trip``
+    adds the ``text`` that ``decode_pieces`` would, without a second Python worker for each task.
 
     A null or empty text has no ids. Repeated rows and rows without an id each keep a row, malformed UTF-8 is read as
     U+FFFD, other columns are ignored, and an empty table gives an empty result.
@@ -75,11 +77,15 @@ def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batched(_answer_bucket(model, rows_of(batches)))
 
+    def join(messages: pa.Table) -> pa.Table:
+        encoded = _join_block(messages)
+        return encoded.append_column(TEXT, _decode(model, encoded["ids"])) if round_trip else encoded
+
     # The sort makes a retried task cut the same blocks, which the answers to its first attempt still fit.
     cut = texts.sortWithinPartitions(DOC_ID, TEXT).mapInArrow(partial(_cut_blocks, model, buckets), message)
     answered = cut.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(answer, message)
     blocks = answered.repartition(tasks, "block").groupBy("block")
-    return blocks.applyInArrow(lambda messages: _join_block(messages), f"{DOC_ID} long, ids array<int>")
+    return blocks.applyInArrow(join, f"{DOC_ID} long, ids array<int>" + (f", {TEXT} string" if round_trip else ""))
 
 
 def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
@@ -91,14 +97,18 @@ def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        texts = (model.get().decode(np.asarray(ids.values.drop_null())) if ids.is_valid else None for ids in lists)
-        return pa.array(texts, pa.string())
+        return _decode(model, lists)
 
     return rows.withColumn(TEXT, decode("ids"))
 
 
+def _decode(model: PerWorker, lists: pa.Array | pa.ChunkedArray) -> pa.Array:
+    texts = (model.get().decode(np.asarray(ids.values.drop_null())) if ids.is_valid else None for ids in lists)
+    return pa.array(texts, pa.string(), size=len(lists))
+
+
 def _batched(messages: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-    for rows in gathered(messages, lambda message: len(message["payload"]) + _ROW_BYTES, 1 << 20):
+    for rows in gathered(messages, lambda message: len(message["payload"]) + _ROW_BYTES, _BYTES_PER_STEP):
         yield pa.RecordBatch.from_pylist(rows, _MESSAGE)
 
 
@@ -110,7 +120,7 @@ def _cut_blocks(model: PerWorker, buckets: int, batches: Iterator[pa.RecordBatch
 
 def _cut_block(model: PieceModel, buckets: int, block: int, rows: list[dict]) -> Iterator[dict]:
     """A block's layout, and then its requests. Each lists its chunks in the order of their first positions."""
-    texts = model.chunks([row[TEXT] for row in rows])
+    texts = ChunkedTexts.joined(map(model.chunks, gathered((row[TEXT] for row in rows), len, _BYTES_PER_STEP)))
     chunks = texts.distinct.to_numpy(zero_copy_only=False)
     chunk_buckets = np.fromiter(map(xxh32_intdigest, chunks), np.int64) % buckets
     yield {
@@ -147,7 +157,7 @@ def _join_block(messages: pa.Table) -> pa.Table:
     chunk_ids = pa.ListArray.from_arrays(np.int32(np.r_[0, ends - np.arange(len(ends))]), np.delete(listed, ends))
 
     # The answers list the chunks by bucket, and within a bucket by their number in the block.
-    answer_of = np.argsort(np.argsort(unpack_numbers(layout["chunk_buckets"]), kind="stable"))
+    answer_of = np.int32(np.argsort(np.argsort(unpack_numbers(layout["chunk_buckets"]), kind="stable")))
     positions, text_ends = answer_of[unpack_numbers(layout["payload"])], unpack_numbers(layout["text_ends"])
     ids, id_ends = join_by_position(chunk_ids, positions, text_ends)
     doc_ids = pa.array(layout["doc_ids"], pa.int64())
