@@ -44,11 +44,11 @@ _ROW_BYTES = 64
 _END_OF_CHUNK = b"\xff"
 _END_OF_IDS = -1
 
-# Layouts, requests and answers travel together. A layout has a negative bucket of its own, and fills all columns.
+# A layout, request or answer. Buckets have addresses from 0, and blocks negative ones. Only layouts fill all columns.
 _MESSAGE = pa.schema(
     {
-        "block": pa.int64(),
-        "bucket": pa.int64(),
+        "address": pa.int64(),
+        "sender": pa.int64(),
         "payload": pa.binary(),
         "chunk_buckets": pa.binary(),
         "text_ends": pa.binary(),
@@ -77,14 +77,17 @@ def encode_pieces(documents: DataFrame, model_file: str | Path, round_trip: bool
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batched(_answer_bucket(model, rows_of(batches)))
 
-    def join(messages: pa.Table) -> pa.Table:
-        encoded = _join_block(messages)
+    def join(layout: pa.Table, answers: pa.Table) -> pa.Table:
+        encoded = _join_block(*layout.to_pylist(), answers.sort_by("sender")["payload"].to_pylist())
         return encoded.append_column(TEXT, _decode(model, encoded["ids"])) if round_trip else encoded
 
     # The sort makes a retried task cut the same blocks, which the answers to its first attempt still fit.
     cut = texts.sortWithinPartitions(DOC_ID, TEXT).mapInArrow(partial(_cut_blocks, model, buckets), message)
-    answered = cut.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(answer, message)
-    blocks = answered.repartition(tasks, "block").groupBy("block")
+    sent = cut.repartition(tasks, "address")
+    # Spark cannot move a condition on the partition below the exchange, so both branches read the same shuffle.
+    is_layout = F.col("address") < F.least(F.spark_partition_id(), F.lit(0))
+    answered = sent.where(~is_layout).groupBy("address").applyInArrow(answer, message).repartition(tasks, "address")
+    blocks = sent.where(is_layout).groupBy("address").cogroup(answered.groupBy("address"))
     return blocks.applyInArrow(join, f"{DOC_ID} long, ids array<int>" + (f", {TEXT} string" if round_trip else ""))
 
 
@@ -114,8 +117,8 @@ def _batched(messages: Iterator[dict]) -> Iterator[pa.RecordBatch]:
 
 def _cut_blocks(model: PerWorker, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = gathered(rows_of(batches), lambda row: len(row[TEXT]) + _ROW_BYTES, BLOCK_BYTES)
-    for block, rows in enumerate(blocks, TaskContext.get().partitionId() << 32):
-        yield from _batched(_cut_block(model.get(), buckets, block, rows))
+    for number, rows in enumerate(blocks, TaskContext.get().partitionId() << 32):
+        yield from _batched(_cut_block(model.get(), buckets, -1 - number, rows))
 
 
 def _cut_block(model: PieceModel, buckets: int, block: int, rows: list[dict]) -> Iterator[dict]:
@@ -124,8 +127,7 @@ def _cut_block(model: PieceModel, buckets: int, block: int, rows: list[dict]) ->
     chunks = texts.distinct.to_numpy(zero_copy_only=False)
     chunk_buckets = np.fromiter(map(xxh32_intdigest, chunks), np.int64) % buckets
     yield {
-        "block": block,
-        "bucket": -1 - block,
+        "address": block,
         "payload": pack_numbers(texts.positions),
         "chunk_buckets": pack_numbers(chunk_buckets),
         "text_ends": pack_numbers(texts.text_ends),
@@ -135,24 +137,22 @@ def _cut_block(model: PieceModel, buckets: int, block: int, rows: list[dict]) ->
     asked, starts = np.unique(chunk_buckets[order], return_index=True)
     for bucket, (start, end) in zip(asked.tolist(), pairwise([*starts, len(order)])):
         request = zstandard.compress(_END_OF_CHUNK.join(chunks[order[start:end]]))
-        yield {"block": block, "bucket": bucket, "payload": request}
+        yield {"address": bucket, "sender": block, "payload": request}
 
 
-def _answer_bucket(model: PerWorker, messages: Iterator[dict]) -> Iterator[dict]:
+def _answer_bucket(model: PerWorker, requests: Iterator[dict]) -> Iterator[dict]:
     """Answer the requests for one bucket. Its part of the chunk table grows as chunks are first asked for."""
     table: dict[bytes, bytes] = {}
-    for message in messages:
-        if message["bucket"] >= 0:
-            chunks = zstandard.decompress(message["payload"]).split(_END_OF_CHUNK)
-            new = [chunk for chunk in chunks if chunk not in table]
-            table.update(zip(new, (np.int32([*ids, _END_OF_IDS]).tobytes() for ids in model.get().segment(new))))
-            message["payload"] = zstandard.compress(b"".join([table[chunk] for chunk in chunks]))
-        yield message
-
-
-def _join_block(messages: pa.Table) -> pa.Table:
-    layout, *answers = messages.sort_by("bucket").to_pylist()
-    listed = np.frombuffer(b"".join(zstandard.decompress(answer["payload"]) for answer in answers), np.int32)
+    for request in requests:
+        chunks = zstandard.decompress(request["payload"]).split(_END_OF_CHUNK)
+        new = [chunk for chunk in chunks if chunk not in table]
+        table.update(zip(new, (np.int32([*ids, _END_OF_IDS]).tobytes() for ids in model.get().segment(new))))
+        ids = zstandard.compress(b"".join([table[chunk] for chunk in chunks]))
+        yield {"address": request["sender"], "sender": request["address"], "payload": ids}
+
+
+def _join_block(layout: dict, answers: list[bytes]) -> pa.Table:
+    listed = np.frombuffer(b"".join(map(zstandard.decompress, answers)), np.int32)
     ends = np.flatnonzero(listed == _END_OF_IDS)
     chunk_ids = pa.ListArray.from_arrays(np.int32(np.r_[0, ends - np.arange(len(ends))]), np.delete(listed, ends))
 
