@@ -1,22 +1,19 @@
 """Helpers for code that runs inside Spark tasks: bounded batches, and files that survive retried tasks."""
 
-import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.sources.files import OwnFolder, SharedPath, published_folder
+from pairloom.sources.task_files import create_file
 from pairloom.workspace import MAX_TASKS
 
 MANIFEST = "manifest"
@@ -65,12 +62,6 @@ class PerWorker:
         return held["built"]
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for random access, on local or mounted disks, HDFS, S3 or any other store that Arrow knows."""
-    system, path = _resolve(uri)
-    return system.open_input_file(path)
-
-
 @dataclass(frozen=True)
 class TaskOutput:
     """Where tasks put finished files (``folder``), and where each attempt writes until then (``attempts``)."""
@@ -78,13 +69,9 @@ class TaskOutput:
     folder: str
     attempts: str
 
-    @contextmanager
-    def create(self, name: str) -> Iterator[pa.NativeFile]:
+    def create(self, name: str) -> AbstractContextManager[pa.NativeFile]:
         """Write under a temporary name, then rename. Attempts of a task must write the same bytes; the last wins."""
-        system, draft = _resolve(f"{self.attempts}/{name}.{uuid.uuid4().hex}.open")
-        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-            yield stream
-        system.move(draft, _resolve(f"{self.folder}/{name}")[1])
+        return create_file(f"{self.folder}/{name}", self.attempts)
 
     def commit(self, files: DataFrame) -> None:
         """Store the manifest, one row per file. Spark keeps the rows of just one attempt of each task."""
@@ -107,8 +94,3 @@ def read_manifest(spark: SparkSession, path: str, schema: str) -> DataFrame:
     files = spark.read.schema(schema).option("mode", "FAILFAST").json(str(folder / MANIFEST))
     located = files.withColumn("uri", F.concat(F.lit(f"{folder.uri}/"), "file"))
     return located.repartitionByRange(min(max(files.count(), 1), MAX_TASKS), "file")
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop writes locations without percent-escapes, and has its own names for S3."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@") if ":/" in uri else uri)

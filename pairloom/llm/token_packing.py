@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.llm.ranges import sums_before
-from pairloom.llm.tasks import PerWorker, TaskOutput, open_file, read_manifest, rows_of, slices, task_output
+from pairloom.llm.tasks import PerWorker, TaskOutput, read_manifest, rows_of, slices, task_output
 from pairloom.llm.text import DOC_ID, TEXT, document_key, text_or_empty
 from pairloom.llm.token_files import TokenFile, TokenFileWriter
 from pairloom.llm.tokenizing import PieceEncoder
+from pairloom.sources.task_files import open_file
 from pairloom.workspace import materialize
 
 _WRITTEN = "file string, documents long, tokens long"

@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pairloom.llm import warc_records as records
 from pairloom.llm.ranges import range_index
-from pairloom.llm.tasks import TaskOutput, open_file, read_manifest, rows_of, task_output
+from pairloom.llm.tasks import TaskOutput, read_manifest, rows_of, task_output
 from pairloom.llm.text import utf8
 from pairloom.operators.lookup import lookup
+from pairloom.sources.task_files import open_file
 from pairloom.workspace import materialize
 
 # Extension fields that carry the table's ids through the archive.
