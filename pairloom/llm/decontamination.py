@@ -1,30 +1,34 @@
 """Find benchmark questions and answers in training documents, with one Aho-Corasick automaton.
 
 The automaton holds every window of consecutive words of every benchmark item. Each document is normalised and
-scanned once, in time that does not depend on the number of windows, and without any shuffle.
+scanned once, without any shuffle.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pairloom.llm.ranges import sums_before
 from pairloom.llm.spans import SPANS, SPANS_TYPE, char_spans, merge_spans, word_bounds
+from pairloom.llm.tasks import gathered
 from pairloom.llm.text import utf8
-from pairloom.operators.lookup import unused_name
-from pairloom.workspace import materialize, release
+from pairloom.llm.word_automaton import OTHER, WordAutomaton
+from pairloom.operators.lookup import lookup, unused_name
+from pairloom.workspace import materialize
 
 # Lower-cases A-Z, and blanks every ASCII character that is no letter or digit. No byte changes its place.
 _NORMALIZE = re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", bytes(range(256)).lower())
 
-_SCAN = f"n_words long, n_hit long, item_ids array<string>, word_spans {SPANS}, spans {SPANS}"
-_SCAN_TYPE = pa.struct(
+_BYTES_PER_STEP = 4 << 20
+_HITS = f"struct<item_ids: array<string>, word_spans: {SPANS}>"
+_SCAN = pa.struct(
     {
         "n_words": pa.int64(),
         "n_hit": pa.int64(),
@@ -40,7 +44,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    max_automaton_chars: int = 8_000_000,
+    max_states: int = 32_000_000,
 ) -> DataFrame:
     """Add to each document the benchmark passages that it holds.
 
@@ -52,84 +56,116 @@ def find_contamination(
     items found, as sorted strings; an item without an id hits words but is not listed) and ``spans``, the hit
     passages as character offsets into the original text.
 
-    Only a benchmark of up to ``max_automaton_chars`` characters of windows is broadcast at once. A larger one is cut
-    into parts of that size, and the documents are scanned once per part, with the same result.
+    The automaton is broadcast, so its size is checked first: a word of the benchmark adds at most ``window`` states
+    of 13 bytes. The default allows about 20 MB of benchmark text. Beyond it, each further part of the benchmark takes
+    one more scan, of which only the hits are stored; the result is the same.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    found = unused_name("found", documents)
-    scanned = stored = documents.withColumn(found, F.lit(None).cast(f"struct<{_SCAN}>"))
-    for number, items in enumerate(_parts(benchmark, fields, max(1, max_automaton_chars // window))):
-        if number:
-            superseded, stored = stored, materialize(scanned)
-            release(superseded)
-        scanned = stored.withColumn(found, _scan_column(items, window, F.col(found)))
+    key, found = unused_name("key", documents), unused_name("found", documents)
+    items, *further = _parts(benchmark, fields, max(1, max_states // window))
+    rows = documents.withColumn(found, F.lit(None).cast(_HITS))
+    if further:
+        keyed = documents.withColumn(key, F.sha1(utf8()))
+        rows = lookup(keyed, _hits(documents, further, window).toDF(key, found), key, "left").drop(key)
     added = {name: F.col(found)[name] for name in ("n_words", "n_hit", "item_ids", "spans")}
+    scanned = rows.withColumn(found, _scan_column(items, window, F.col(found)))
     return scanned.withColumns(added | {"contaminated": added["n_hit"] > 0}).drop(found)
 
 
-def _parts(benchmark: DataFrame, fields: Sequence[str], max_bytes: int) -> list[DataFrame]:
-    """The distinct ``item_id`` and ``text`` rows, in tables that exceed ``max_bytes`` by at most one row."""
+def _parts(benchmark: DataFrame, fields: Sequence[str], max_words: int) -> list[DataFrame]:
+    """The distinct ``item_id`` and ``text`` rows, in tables that exceed ``max_words`` by at most one row."""
     texts = F.explode(F.array(*(utf8(field) for field in fields)))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).distinct()
-    size = F.length("text").cast("long") + 1
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    # Very long words are counted as several, which bounds the bytes that are collected too.
+    size = F.greatest(words, F.floor(F.length("text") / 16) + 1)
     total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= max_bytes:
+    if total <= max_words:
         return [items]
     placed = materialize(sums_before(items, ["item_id", "text"], {"before": size}))
-    starts = range(0, total, max_bytes)
-    return [placed.where(F.col("before").between(start, start + max_bytes - 1)).drop("before") for start in starts]
+    starts = range(0, total, max_words)
+    return [placed.where(F.col("before").between(start, start + max_words - 1)).drop("before") for start in starts]
+
+
+def _hits(documents: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """The digest of each text that these parts of a benchmark hit, with the items and the spans of words."""
+    scans = (documents.select(F.sha1(utf8()), _scan_column(items, window, F.lit(None).cast(_HITS))) for items in parts)
+    hits = [materialize(scan.toDF("key", "found").where("found.n_hit > 0").distinct()) for scan in scans]
+    together = (F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in ("item_ids", "word_spans"))
+    return materialize(reduce(DataFrame.union, hits).groupBy("key").agg(F.struct(*together)))
 
 
 def _scan_column(items: DataFrame, window: int, earlier: Column) -> Column:
-    automaton = items.sparkSession.sparkContext.broadcast(_compile(items.collect(), window))
+    compiled = items.sparkSession.sparkContext.broadcast(_compile(items.toArrow(), window))
 
-    @F.arrow_udf(_SCAN)
-    def scan(texts: pa.Array, so_far: pa.Array) -> pa.Array:
-        results = [_scan(automaton.value, text.as_py(), before.as_py()) for text, before in zip(texts, so_far)]
-        return pa.array(results, _SCAN_TYPE)
+    @F.arrow_udf(from_arrow_type(_SCAN))
+    def scan(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        rows = ((text.as_py(), before.as_py()) for text, before in zip(texts, hits))
+        steps = gathered(rows, lambda row: len(row[0]), _BYTES_PER_STEP)
+        return pa.array([result for step in steps for result in _scan(*zip(*step), **compiled.value)], _SCAN)
 
     return scan(utf8(), earlier)
 
 
-def _spaced(found: Sequence[bytes]) -> str:
-    """Words between single spaces, so that matches end at word boundaries. Each byte is one character."""
-    return f" {b' '.join(found).decode('latin-1')} "
-
-
-def _compile(items: Iterable[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton | None:
-    """An automaton that maps each window to its number of words and the items that have it."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        found = bytes(text).translate(_NORMALIZE).split()
-        for start in range(max(len(found) - window + 1, bool(found))):
-            owners[_spaced(found[start : start + window])].add(item_id)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for phrase, item_ids in owners.items():
-        automaton.add_word(phrase, (phrase.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict | None) -> dict:
-    """What ``automaton`` finds in one text, together with what ``earlier`` parts of the benchmark found."""
-    normalized = text.translate(_NORMALIZE)
-    found = normalized.split()
-    result = earlier or {"n_words": len(found), "n_hit": 0, "item_ids": [], "word_spans": [], "spans": []}
-    matches = list(automaton.iter(_spaced(found))) if automaton else []
-    if not matches:
-        return result
-
-    word_starts, word_ends = word_bounds(normalized)
-    ends = np.searchsorted(np.cumsum(word_ends - word_starts + 1), [last for last, _ in matches]) + 1
-    starts = ends - [length for _, (length, _) in matches]
-    known = result["word_spans"]
-    starts, ends = merge_spans([*starts, *(span["start"] for span in known)], [*ends, *(span["end"] for span in known)])
-    return result | {
-        "n_hit": int((ends - starts).sum()),
-        "item_ids": sorted(set(result["item_ids"]).union(*{item_ids for _, (_, item_ids) in matches})),
-        "word_spans": [{"start": start, "end": end} for start, end in zip(starts.tolist(), ends.tolist())],
-        "spans": char_spans(text, word_starts[starts], word_ends[ends - 1]),
-    }
+class _Words:
+    """The normalised words of some texts in a row, with the byte offsets of each in the joined texts."""
+
+    def __init__(self, texts: Sequence[bytes]):
+        normalized = b" ".join(texts).translate(_NORMALIZE)
+        self.starts, self.ends = word_bounds(normalized)
+        self.text_offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self.text_bounds = self.starts.searchsorted(self.text_offsets)
+        offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(normalized.translate(None, b" "))]
+        self.spellings = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+
+
+def _compile(items: pa.Table, window: int) -> dict:
+    """The benchmark's ``vocabulary``, ``automaton``, each window's ``owners`` and their ids, as plain arrays."""
+    words = _Words(items["text"].to_pylist())
+    coded, sizes = words.spellings.dictionary_encode(), np.diff(words.text_bounds)
+    item_of = np.repeat(np.arange(len(sizes)), sizes)
+    lengths = np.minimum(sizes, window)[item_of]
+    starts = np.flatnonzero(np.arange(len(item_of)) + lengths <= words.text_bounds[item_of + 1])
+    automaton, numbers = WordAutomaton.of(np.asarray(coded.indices) + 1, starts, lengths[starts])
+
+    by_window = np.argsort(numbers)
+    offsets = numbers[by_window].searchsorted(np.arange(len(automaton.terminals) + 1))
+    owners = pa.LargeListArray.from_arrays(offsets, np.int32(item_of[starts[by_window]]))
+    item_ids = items["item_id"].combine_chunks()
+    return {"vocabulary": coded.dictionary, "automaton": vars(automaton), "owners": owners, "item_ids": item_ids}
+
+
+def _scan(
+    texts: Sequence[bytes],
+    earlier: Sequence[dict | None],
+    vocabulary: pa.Array,
+    automaton: dict,
+    owners: pa.Array,
+    item_ids: pa.Array,
+) -> Iterator[dict]:
+    """What the automaton finds in each text, together with what ``earlier`` parts of the benchmark found."""
+    words = _Words(texts)
+    symbols = np.asarray(pc.index_in(words.spellings, vocabulary).fill_null(OTHER - 1)) + 1
+    ends, windows = WordAutomaton(**automaton).find(np.insert(symbols, words.text_bounds[1:], OTHER))
+    order, firsts = np.argsort(ends), words.text_bounds + np.arange(len(texts) + 1)
+
+    for number, own in enumerate(np.split(order, ends[order].searchsorted(firsts[1:-1]))):
+        first, last = words.text_bounds[number : number + 2]
+        result = {"n_words": last - first, "n_hit": 0, "item_ids": [], "word_spans": [], "spans": []}
+        if len(own) or earlier[number]:
+            known, own_ends = earlier[number] or result, ends[own] - firsts[number]
+            starts, stops = merge_spans(
+                [*(own_ends - automaton["lengths"][windows[own]]), *(span["start"] for span in known["word_spans"])],
+                [*own_ends, *(span["end"] for span in known["word_spans"])],
+            )
+            items = item_ids.take(owners.take(np.unique(windows[own])).flatten().unique()).drop_null()
+            offsets = np.array([words.starts[first + starts], words.ends[first + stops - 1]])
+            result |= {
+                "n_hit": (stops - starts).sum(),
+                "item_ids": sorted({*known["item_ids"], *items.to_pylist()}),
+                "word_spans": [{"start": start, "end": end} for start, end in zip(starts.tolist(), stops.tolist())],
+                "spans": char_spans(texts[number], *offsets - words.text_offsets[number]),
+            }
+        yield result

@@ -1,8 +1,14 @@
 """Benchmark passages are found whatever their case and punctuation. The questions are made up."""
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from pairloom.llm import decontamination, word_automaton
 from pairloom.llm.decontamination import find_contamination
+from pairloom.llm.word_automaton import WordAutomaton
 from pairloom.workspace import small_table
 from tests.frames import plan_of
 from tests.llm.corpus import documents_of
@@ -19,12 +25,12 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("max_automaton_chars", [10**6, 160], ids=["one automaton", "several passes"])
-def test_questions_and_answers_are_located_in_the_original_text(spark, max_automaton_chars):
+@pytest.mark.parametrize("max_states", [10**6, 24], ids=["one automaton", "several passes"])
+def test_questions_and_answers_are_located_in_the_original_text(spark, max_states):
     benchmark = small_table(spark, ITEMS * 2, "item_id string, question string, answer string")
     documents = documents_of(spark, list(enumerate(TEXTS)))
-    scanned = find_contamination(documents, benchmark, ["question", "answer"], 4, max_automaton_chars)
-    assert "Exchange" not in plan_of(scanned)
+    scanned = find_contamination(documents, benchmark, ["question", "answer"], 4, max_states)
+    assert "Exchange hash" not in plan_of(scanned) and scanned.columns[:3] == documents.columns
     rows = sorted(scanned.collect())
     assert [(row.n_hit, row.item_ids, [row.text[start:end] for start, end in row.spans]) for row in rows] == [
         (8, ["q10", "q9"], ["WHICH river -- runs\nthrough Zürich", "The blue Limmat"]),
@@ -36,3 +42,25 @@ def test_questions_and_answers_are_located_in_the_original_text(spark, max_autom
 def test_an_empty_benchmark_contaminates_nothing(spark):
     scanned = find_contamination(documents_of(spark, [(1, "a b")]), small_table(spark, [], "item_id int, text string"))
     assert scanned.select("n_words", "contaminated").collect() == [(2, False)]
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), max_size=8), st.lists(st.integers(0, 3), max_size=60))
+def test_the_automaton_finds_every_occurrence_of_nested_and_overlapping_windows(windows, text):
+    lengths, symbols = np.int64([len(window) for window in windows]), np.int64([3, *sum(windows, [])])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(word_automaton, "_LANE_SYMBOLS", 4)
+        automaton, numbers = WordAutomaton.of(symbols, 1 + np.cumsum(lengths) - lengths, lengths)
+        found = sorted(zip(*automaton.find(np.int64(text))))
+    ends = range(len(text) + 1)
+    assert found == sorted({(end, n) for n, own in zip(numbers, windows) for end in ends if text[:end][-len(own) :] == own})
+
+
+def test_seven_megabytes_of_benchmark_take_one_scan_and_store_nothing(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "materialize", None)
+    wording = F.transform(F.sequence(F.lit(1), F.lit(90)), lambda at: F.pmod(F.xxhash64("id", at), 90_000) + 10_000)
+    benchmark = spark.range(14_000).select("id", F.array_join(wording, " ")).toDF("item_id", "text")
+    leaks = benchmark.where("item_id % 5000 = 7").select(F.col("item_id").alias("doc_id"), F.col("text").substr(61, 71))
+    scanned = find_contamination(leaks.toDF("doc_id", "text"), benchmark)
+    assert plan_of(scanned).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(scanned)
+    assert sorted(scanned.select("doc_id", "n_hit", "item_ids").collect()) == [(n, 12, [str(n)]) for n in (7, 5007, 10007)]
