@@ -96,7 +96,7 @@ def _rank(draw: Column, inclusion: Column) -> Column:
     return F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion)
 
 
-def _fill_levels(vessels: DataFrame, amounts: DataFrame) -> DataFrame:
+def _fill_levels(vessels: DataFrame, amounts: DataFrame | Column) -> DataFrame:
     """Per stratum, the ``level`` at which the sum of ``min(level, height) * width`` over its vessels is ``amount``.
 
     Supposing the lowest few vessels full and the others unlimited gives a level that is never too high, and that
@@ -104,7 +104,9 @@ def _fill_levels(vessels: DataFrame, amounts: DataFrame) -> DataFrame:
     """
     width, volume = F.col("width").cast(_EXACT), (F.col("height") * F.col("width")).cast(_EXACT)
     merged = vessels.groupBy("stratum", "height").agg(F.sum(width).alias("width"), F.sum(volume).alias("volume"))
-    totals = materialize(merged.groupBy("stratum").agg(F.sum("width").alias("all_width")).join(amounts, "stratum"))
+    totals = merged.groupBy("stratum").agg(F.sum("width").alias("all_width"))
+    totals = totals.join(amounts, "stratum") if isinstance(amounts, DataFrame) else totals.withColumn("amount", amounts)
+    totals = materialize(totals)
     lower = {"full_width": F.col("width"), "full_volume": F.col("volume")}
     splits = lookup(sums_before(merged, ["height"], lower, ["stratum"]), totals, "stratum", spread_by=["height"])
     open_width = (F.col("all_width") - F.col("full_width")).cast("double")
@@ -119,9 +121,8 @@ def _targets(units: DataFrame, weights: DataFrame, total_share: float, max_copie
     sizes = units.groupBy("stratum").agg(F.sum(SIZE).alias("source_size"))
     sources = materialize(sizes.join(given, "stratum", "left"))
 
-    everything = F.lit(0).alias("stratum")
-    vessels = sources.where(weight > 0).select(everything, max_copies * size / weight, weight)
-    budget = sources.agg(F.sum(size) * total_share).toDF("amount").select(everything, "amount")
+    vessels = sources.where(weight > 0).select(F.lit(0), max_copies * size / weight, weight)
+    budget = sources.agg(F.sum(size) * total_share).scalar()
     level = _fill_levels(vessels.toDF("stratum", "height", "width"), budget).agg(F.max("level")).first()[0] or 0.0
 
     target = F.least(F.coalesce(weight * level, F.lit(0.0)), max_copies * size).cast("double")
