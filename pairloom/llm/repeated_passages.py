@@ -8,9 +8,12 @@ it holds, so every document is streamed through one automaton, however large the
 3. *Compile.* Join windows that always come together into passages, and fetch their wording from that occurrence.
 4. *Locate.* Stream all documents through their shard's automaton, and cut every match but the earliest.
 
-A shard reports each anchor and window once, so even a passage in most documents makes no hot key. Only the exact
-match in step 4 removes text: a hash collision can at worst hide one window, and never costs a unique word. The texts
-are shuffled once, and all steps read that same exchange.
+A shard reports each anchor and window once. So the largest group, for a passage that all shards hold, has one short
+row per shard: under a hundred-thousandth of the corpus. The texts are shuffled once, and all steps read that exchange.
+
+Only the exact match in step 4 removes text, so a collision of the 64-bit hashes never costs a unique word. It can hide
+a repeat: among w distinct windows that happens to one in 2^64 / w, or about one in a million at 100 TB. The words of a
+hidden window still go if a neighbouring window covers them.
 """
 
 import math
