@@ -32,24 +32,32 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, targets: Sequence[s
     return texts.join(F.broadcast(chosen), [DOC_ID, TEXT_HASH]).drop(DOC_ID).distinct()
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray,
+    targets: np.ndarray,
+    penalty: float,
+    importance: np.ndarray | float = 1.0,
+    offsets: np.ndarray | float = 0.0,
+    start: np.ndarray | None = None,
+) -> np.ndarray:
     """The weights, then the intercept, of a ridge-penalised fit by Newton's method. Targets may be fractions.
 
-    The intercept has a slight penalty too, so a sample with one class or without rows still gives a finite model.
+    Each row counts by its ``importance``, and its log-odds begin at its offset. The intercept has a slight penalty
+    too, so a sample with one class or without rows still gives a finite model.
     """
     design = np.column_stack([features, np.ones(len(targets))])
     ridge = np.append(np.full(features.shape[1], penalty), 0.01)
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = design @ weights
-        return np.logaddexp(0, log_odds).sum() - targets @ log_odds + ridge @ weights**2 / 2
+        log_odds = design @ weights + offsets
+        return np.sum(importance * (np.logaddexp(0, log_odds) - targets * log_odds)) + ridge @ weights**2 / 2
 
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(design.shape[1]) if start is None else start
     while True:
-        predicted = probabilities(features, weights)
-        gradient = design.T @ (predicted - targets) + ridge * weights
-        step = np.linalg.solve((design.T * predicted * (1 - predicted)) @ design + np.diag(ridge), gradient)
-        current = loss(weights)
+        predicted = 0.5 + 0.5 * np.tanh((design @ weights + offsets) / 2)
+        gradient = design.T @ (importance * (predicted - targets)) + ridge * weights
+        curvature = (design.T * importance * predicted * (1 - predicted)) @ design + np.diag(ridge)
+        step, current = np.linalg.solve(curvature, gradient), loss(weights)
         while gradient @ step > _TOLERANCE and loss(weights - step) >= current:
             step /= 2
         if gradient @ step <= _TOLERANCE:
@@ -57,9 +65,5 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> n
         weights = weights - step
 
 
-def probabilities(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh((features @ weights[:-1] + weights[-1]) / 2)
-
-
 def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))))

@@ -8,7 +8,6 @@ far as they hold on unseen text. Words count by presence, as a few abusive ones
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.llm.logistic import TEXT_HASH, fit_logistic, labelled_sample, probabilities, sigmoid
+from pairloom.functions.arrays import from_matrix
+from pairloom.llm.logistic import TEXT_HASH, labelled_sample
 from pairloom.llm.text import let, text_or_empty, words
+from pairloom.llm.word_models import Presence, WordModel, fit_word_model, group_by_words, near_copy_groups
 from pairloom.operators.lookup import unused_name
 from pairloom.sources.files import SharedPath
 from pairloom.workspace import materialize, release
 
-# A model uses a word only if a likelihood-ratio test on its own training rows passes this value (p < 0.00002).
-MIN_EVIDENCE = 18.0
-_MIN_BATCH = 32
-_PENALTY = 0.1
 _SHINGLE_WORDS = 5
 _MINHASHES = 4
 _LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
@@ -40,14 +37,6 @@ class ChainLink:
     earlier_weights: list[float]
     intercept: float
 
-    def probability(self, present: Column, earlier: Column) -> Column:
-        terms = [earlier[position] * weight for position, weight in enumerate(self.earlier_weights)]
-        if self.word_weights:
-            weights = F.map_from_arrays(F.lit(list(self.word_weights)), F.lit(list(self.word_weights.values())))
-            found = F.array_compact(F.transform(present, lambda word: F.try_element_at(weights, word)))
-            terms.append(F.aggregate(found, F.lit(0.0), lambda total, weight: total + weight))
-        return sigmoid(sum(terms, F.lit(self.intercept)))
-
 
 @dataclass(frozen=True)
 class ToxicityChain:
@@ -58,20 +47,23 @@ class ToxicityChain:
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``<category>_probability`` for each category, and ``is_toxic``: whether any exceeds ``threshold``.
 
-        This is one pass of built-in functions over whole texts. A text without words gets the models' base rates.
+        This is one pass over whole texts, without a shuffle. A null or wordless text gets the probabilities of a text
+        with no telling word, and repeated rows get equal ones.
         """
         vocabulary = sorted({word for link in self.links for word in link.word_weights})
-        present = F.array_intersect(_words(), F.lit(vocabulary).cast("array<string>"))
-
-        def run_chain(found: Column) -> Column:
-            def extend(so_far: Column, link: ChainLink) -> Column:
-                return let(so_far, lambda earlier: F.array_append(earlier, link.probability(found, earlier)))
+        weights = [
+            (np.array([link.word_weights.get(word, 0.0) for word in vocabulary]), [*link.earlier_weights, link.intercept])
+            for link in self.links
+        ]
+        shared = documents.sparkSession.sparkContext.broadcast((pa.array(vocabulary, pa.string()), weights))
 
-            return reduce(extend, self.links, F.array().cast("array<double>"))
+        @F.arrow_udf("array<double>")
+        def run_chain(texts: pa.Array) -> pa.Array:
+            return from_matrix(_run_chain(texts, *shared.value))
 
         chain = unused_name("chain", documents)
         added = {f"{link.category}_probability": F.col(chain)[n] for n, link in enumerate(self.links)}
-        scored = documents.withColumn(chain, let(present, run_chain))
+        scored = documents.withColumn(chain, run_chain(_words()))
         return scored.withColumns(added | {"is_toxic": F.array_max(chain) > threshold}).drop(chain)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -89,60 +81,73 @@ def fit_toxicity_chain(
     categories: Sequence[str],
     folds: int = 3,
     max_labelled: int = 30_000,
-    max_words: int = 500,
+    kinds: int = 0,
 ) -> ToxicityChain:
     """Fit the chain in the order of ``categories``, which are 0/1 columns of ``labels`` beside ``doc_id``.
 
-    Training uses at most ``max_labelled`` texts, no two of them near copies, and for each category the ``max_words``
-    words that point to it most; only that bounded table is collected. A null label leaves the text out of that
-    category's model, and conflicting labels are averaged. Without labels every probability is 0.5, which flags nothing.
+    Labels often have just one flag. The chain can then start with so many ``kinds`` of the last category, named
+    ``kind_1`` and so on, which are found by grouping its texts by their telling words. That needs no word list, and
+    works in any language. A text without a telling word is of no known kind.
+
+    Training uses at most ``max_labelled`` distinct texts, with all their words that lean towards a category; only that
+    sparse table is collected. Near copies of a text together count as one, and share a fold. A null label leaves the
+    text out of that category's model, and conflicting labels are averaged. Without labels every probability is 0.5,
+    which flags nothing.
     """
-    if not categories or folds < 2:
-        raise ValueError("a chain needs a category and at least two folds")
+    if not categories or folds < 2 or kinds < 0:
+        raise ValueError("a chain needs a category and at least two folds, and kinds cannot be negative")
     sample = labelled_sample(documents, labels, categories, max_labelled)
     described = let(_words(), lambda found: F.struct(F.array_distinct(found).alias("words"), _minhashes(found)))
     stored = materialize(sample.select(TEXT_HASH, "targets", F.inline(F.array(described))))
-    sample = _without_near_copies(stored)
-    vocabulary = _candidate_words(sample, len(categories), max_words)
-    present = F.array_intersect("words", F.lit(vocabulary).cast("array<string>"))
-    rows = sample.select(TEXT_HASH, "targets", present.alias("present")).toArrow().sort_by(TEXT_HASH)
+    rows = stored.drop("words").toArrow().sort_by(TEXT_HASH)
+    targets = pc.list_flatten(rows["targets"]).to_numpy().reshape(len(rows), len(categories))
+    groups = near_copy_groups(pc.list_flatten(rows["minhashes"]).to_numpy().reshape(len(rows), _MINHASHES))
+    importance, fold_of = 1 / np.bincount(groups)[groups], rows[TEXT_HASH].to_numpy()[groups] % folds
+    vocabulary, presence = _leaning_words(stored, rows[TEXT_HASH], targets, importance)
     release(stored)
 
-    presence = np.zeros((len(rows), len(vocabulary)), bool)
-    columns = pc.index_in(pc.list_flatten(rows["present"]), pa.array(vocabulary, pa.string()))
-    presence[pc.list_parent_indices(rows["present"]).to_numpy(), columns.to_numpy()] = True
-    targets = pc.list_flatten(rows["targets"]).to_numpy().reshape(len(rows), len(categories))
-    fold_of = rows[TEXT_HASH].to_numpy() % folds
-    return ToxicityChain(fit_links(categories, vocabulary, presence, targets, fold_of, max_words))
+    if kinds:
+        categories = [*(f"kind_{number + 1}" for number in range(kinds)), *categories]
+        targets = np.column_stack([_kinds_of(presence, targets[:, -1], importance, kinds), targets])
+    return ToxicityChain(fit_links(categories, vocabulary, presence, targets, fold_of, importance))
 
 
 def fit_links(
     categories: Sequence[str],
     vocabulary: Sequence[str],
-    presence: np.ndarray,
+    presence: Presence,
     targets: np.ndarray,
     fold_of: np.ndarray,
-    max_words: int,
+    importance: np.ndarray | float = 1.0,
 ) -> list[ChainLink]:
-    """Fit one link per column of ``targets`` (NaN where unknown) on a texts-by-words table."""
+    """Fit one link per column of ``targets``, which are NaN where unknown."""
     links, earlier = [], np.empty((len(targets), 0))
-    for category, target in zip(categories, targets.T):
-        known = ~np.isnan(target)
-        columns, weights = _fit(presence[known], earlier[known], target[known], max_words)
-        word_weights = {vocabulary[column]: float(weight) for column, weight in zip(columns, weights)}
-        links.append(ChainLink(category, word_weights, weights[len(columns) : -1].tolist(), float(weights[-1])))
+    for category, given in zip(categories, targets.T):
+        target, known = np.nan_to_num(given), importance * ~np.isnan(given)
+        model = fit_word_model(presence, earlier, target, known)
+        used = {vocabulary[word]: float(model.word_weights[word]) for word in np.flatnonzero(model.word_weights)}
+        links.append(ChainLink(category, used, model.dense_weights[:-1].tolist(), float(model.dense_weights[-1])))
         if len(links) == len(categories):
             break
 
         out_of_fold = np.empty(len(target))
         for fold in np.unique(fold_of):
-            held, training = fold_of == fold, known & (fold_of != fold)
-            columns, weights = _fit(presence[training], earlier[training], target[training], max_words)
-            out_of_fold[held] = probabilities(np.hstack([presence[held][:, columns], earlier[held]]), weights)
+            held = fold_of == fold
+            out_of_fold[held] = fit_word_model(presence, earlier, target, known * ~held).predict(presence, earlier)[held]
         earlier = np.column_stack([earlier, out_of_fold])
     return links
 
 
+def _run_chain(texts: pa.ListArray, vocabulary: pa.Array, weights: list[tuple[np.ndarray, list[float]]]) -> np.ndarray:
+    numbers = pc.index_in(texts.flatten(), vocabulary.cast(texts.type.value_type))
+    holders = np.repeat(np.arange(len(texts)), texts.value_lengths())[np.asarray(numbers.is_valid())]
+    found, holders = np.divmod(np.unique(np.int64(numbers.drop_null()) * len(texts) + holders), len(texts))
+    presence, earlier = Presence(holders, found, len(texts), len(vocabulary)), np.empty((len(texts), 0))
+    for word_weights, dense_weights in weights:
+        earlier = np.column_stack([earlier, WordModel(word_weights, np.array(dense_weights)).predict(presence, earlier)])
+    return earlier
+
+
 def _words() -> Column:
     return words(F.lower(text_or_empty()), _LETTERS_AND_DIGITS)
 
@@ -159,59 +164,29 @@ def _minhashes(found: Column) -> Column:
     return let(shingles, minima).alias("minhashes")
 
 
-def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """Keep the texts that are first under all their MinHashes. Many edits of one toxic text would taint its words."""
-    owners = sample.select(TEXT_HASH, F.explode("minhashes").alias("minhash")).groupBy("minhash")
-    firsts = owners.agg(F.min(TEXT_HASH).alias(TEXT_HASH)).groupBy(TEXT_HASH).count()
-    return sample.join(F.broadcast(firsts.where(F.col("count") == _MINHASHES)), TEXT_HASH, "semi")
-
-
-def _candidate_words(sample: DataFrame, categories: int, max_words: int) -> list[str]:
-    """For each category, the words whose texts exceed its base rate by the most standard errors."""
-    targets = [F.col("targets")[category] for category in range(categories)]
-    rates = [rate or 0.0 for rate in sample.agg(*map(F.avg, targets)).first()]
-    excess = [F.try_divide(F.sum(target - rate), F.sqrt(F.count(target))) for target, rate in zip(targets, rates)]
-    by_word = sample.select(F.explode("words").alias("word"), "targets").groupBy("word")
-    scores = by_word.agg(F.count("*").alias("texts"), F.array(*(F.round(value, 9) for value in excess)).alias("excess"))
-    scores = materialize(scores.where((F.col("texts") > 1) & (F.array_max("excess") > 0)))
-    best = (scores.orderBy(F.col("excess")[n].desc_nulls_last(), "word").limit(max_words) for n in range(categories))
-    return sorted({row.word for row in reduce(DataFrame.union, best).collect()})
-
-
-def _fit(
-    presence: np.ndarray, earlier: np.ndarray, target: np.ndarray, max_words: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The word columns that these rows call for, and the model over them and the earlier categories.
-
-    The model starts with the words that alone make the category likely. Others join in batches, by how much of what
-    is still unexplained they account for. Those that merely go with the telling ones, such as the common words of
-    their language, therefore stay out.
-    """
-
-    def per_word(values: np.ndarray) -> np.ndarray:
-        return np.einsum("t,tw->w", values, presence)
-
-    texts, hits = presence.sum(axis=0), per_word(target)
-    split = _log_likelihood(hits, texts) + _log_likelihood(target.sum() - hits, len(target) - texts)
-    evidence = 2 * (split - _log_likelihood(target.sum(), len(target)))
-    eligible = (evidence > MIN_EVIDENCE) & (hits * len(target) > texts * target.sum())
-
-    by_evidence = np.argsort(-evidence, kind="stable")
-    columns = by_evidence[(eligible & (2 * hits > texts))[by_evidence]][:max_words]
-    while True:
-        eligible[columns] = False
-        features = np.hstack([presence[:, columns], earlier], dtype=np.float32)
-        weights = fit_logistic(features, target, _PENALTY)
-        predicted = probabilities(features, weights)
-        surprise = eligible * per_word(target - predicted) / np.sqrt(per_word(predicted * (1 - predicted)) + _PENALTY)
-        best = np.argsort(-surprise, kind="stable")[: min(max(len(columns), _MIN_BATCH), max_words - len(columns))]
-        joining = best[surprise[best] > np.sqrt(MIN_EVIDENCE)]
-        if not len(joining):
-            return columns, weights
-        columns = np.concatenate([columns, joining])
-
-
-def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """Of a coin whose bias is the observed rate."""
-    rate = np.clip(hits / np.maximum(trials, 1), 1e-12, 1 - 1e-12)
-    return hits * np.log(rate) + (trials - hits) * np.log1p(-rate)
+def _leaning_words(
+    sample: DataFrame, hashes: pa.ChunkedArray, targets: np.ndarray, importance: np.ndarray
+) -> tuple[list[str], Presence]:
+    """The words of two or more texts that exceed some category's base rate by a standard error, and who holds them."""
+    known = importance[:, None] * ~np.isnan(targets)
+    rates = np.nansum(known * targets, axis=0) / np.maximum(known.sum(axis=0), 1e-9)
+    columns, leans = {TEXT_HASH: hashes, "row": np.arange(len(hashes), dtype=np.int32)}, F.lit(False)
+    for n, (own, rate) in enumerate(zip(known.T, rates)):
+        columns |= {f"excess{n}": own * np.nan_to_num(targets[:, n] - rate), f"variance{n}": own * rate * (1 - rate)}
+        leans |= F.round(F.sum(f"excess{n}") - F.sqrt(F.sum(f"variance{n}")), 9) > 0
+    held = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.table(columns))), TEXT_HASH)
+    held = held.select(*columns, F.explode("words").alias("word"))
+    chosen = materialize(held.groupBy("word").agg((leans & (F.count("*") > 1)).alias("leans")).where("leans"))
+    listed = held.join(chosen, "word").groupBy("word").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    listed = listed.toArrow().sort_by("word")
+    texts, numbers = (part(listed["rows"]).to_numpy() for part in (pc.list_flatten, pc.list_parent_indices))
+    return listed["word"].to_pylist(), Presence(texts, numbers, len(hashes), len(listed))
+
+
+def _kinds_of(presence: Presence, flags: np.ndarray, importance: np.ndarray, kinds: int) -> np.ndarray:
+    """Targets for each kind: a text's flag if it is of that kind, else 0, and NaN if its kind is not known."""
+    target, known = np.nan_to_num(flags), importance * ~np.isnan(flags)
+    used = fit_word_model(presence, np.empty((len(target), 0)), target, known).word_weights > 0
+    telling = used & (presence.per_word(known * (2 * target - 1)) > 0)
+    kind = group_by_words(presence, telling, known * target, kinds)[:, None]
+    return np.where((kind < 0) & (flags[:, None] > 0), np.nan, flags[:, None] * (kind == np.arange(kinds)))

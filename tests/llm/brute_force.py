@@ -1,11 +1,13 @@
 """What the corpus operators must return, computed the plain way."""
 
+import math
 import re
 from collections import Counter
 from itertools import accumulate, combinations, groupby, product
 from operator import itemgetter
 
 import numpy as np
+import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -153,3 +155,12 @@ def link_support(documents):
     for own in links:
         best = sum(number for pair, number in own.items() if counts[pair] == highest[pair[0]])
         yield own.total(), best, sum(number * counts[pair] for pair, number in own.items())
+
+
+def chain(links, text):
+    """The probability of each link's category for one text."""
+    present, probabilities = set(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())), []
+    for link in links:
+        log_odds = link.intercept + sum(link.word_weights.get(word, 0) for word in present)
+        probabilities.append(1 / (1 + math.exp(-log_odds - math.sumprod(link.earlier_weights, probabilities))))
+    return probabilities

@@ -66,7 +66,11 @@ def write_corpus(folder: Path) -> str:
             "n_chars": [None if text is None else len(text) for text in texts],
         },
         "benchmark": {"item_id": list(range(len(items) + 3)), "text": [*items, items[0], None, "?!"]},
-        "labels": {"doc_id": ids, "quality": [int(len(text or "") > 300) for text in texts]},
+        "labels": {
+            "doc_id": ids,
+            "quality": [int(len(text or "") > 300) for text in texts],
+            "toxic": [int(" kaka " in (text or "")) for text in texts],
+        },
         "pages": {"page_id": ids, "url": [source and f"http://{source}.test/a b" for source in sources], "html": texts},
     }
     for name, columns in tables.items():

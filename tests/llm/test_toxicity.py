@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.logistic import fit_logistic, labelled_sample
 from pairloom.llm.toxicity import ChainLink, ToxicityChain, fit_links, fit_toxicity_chain
+from pairloom.llm.word_models import Presence, fit_word_model
 from pairloom.sources.tables import Tables
 from pairloom.workspace import small_table
-from tests.llm.corpus import documents_of, prose
+from tests.llm import brute_force
+from tests.llm.corpus import documents_of, odd_texts, prose
 
 MARKERS = {"insult": ["grobnik", "snarfle", "dÖlp"], "threat": ["zapyu", "krunchu"]}
 
@@ -40,12 +42,66 @@ def test_held_out_documents_of_the_given_tables_are_flagged_like_their_labels(sp
     assert flagged[0] < 0.01 and flagged[1] > 0.75
 
 
+def test_kinds_are_learned_for_the_toxic_texts_of_every_language(spark, data_root):
+    tables = Tables.in_folder(spark, str(data_root / "sf0.1"))
+    documents, labels, held_out = tables.read("documents"), tables.read("labels"), F.col("doc_id") % 5 == 0
+    scored = fit_toxicity_chain(documents, labels.where(~held_out), ["toxic"], kinds=4).score(documents)
+    rows = scored.join(labels, "doc_id").drop("text").withColumn("held_out", held_out).toPandas()
+    rows["of_a_kind"] = rows.filter(like="kind_").max(axis=1) > 0.5
+    assert len(by_language := rows[rows.toxic == 1].groupby("lang").of_a_kind.mean()) == 4 and min(by_language) > 0.7
+    flagged = rows[rows.held_out].groupby("toxic").is_toxic.mean()
+    assert flagged[0] < 0.01 and flagged[1] > 0.85
+
+
+def test_a_thousand_abusive_words_are_all_learned(spark):
+    number = F.col("id")
+    filler = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda at: F.pmod(F.xxhash64(number, at), 3_000).cast("string"))
+    toxic = F.pmod(F.xxhash64(number), 3) == 0
+    abuse = F.when(toxic, F.concat(F.lit("grob"), F.pmod(F.xxhash64(-number - 1), 1_000)))
+    rows = spark.range(36_000).select(number, F.concat_ws(" ", filler, abuse), toxic.cast("int"))
+    rows = rows.toDF("doc_id", "text", "toxic")
+    chain = fit_toxicity_chain(rows, rows.where("doc_id < 30000"), ["toxic"])
+    unseen = chain.score(rows.where("doc_id >= 30000")).groupBy("toxic").agg(F.avg(F.col("is_toxic").cast("int")))
+    flagged = dict(unseen.collect())
+    assert flagged[0] == 0 and flagged[1] > 0.98
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    harmless = " ".join(f"word{number}" for number in range(200))
+    copies = [f"{harmless} grobnik edit{number}" for number in range(80)]
+    others = [f"{prose(number, 40)} {'' if number % 10 else 'grobnik'}" for number in range(300)]
+    rows = documents_of(spark, list(enumerate(copies + others))).withColumn("toxic", F.contains("text", F.lit("grobnik")))
+    assert list(fit_toxicity_chain(rows, rows, ["toxic"]).links[0].word_weights) == ["grobnik"]
+
+
+def test_the_sparse_fit_ends_where_no_weight_can_lower_its_penalised_loss():
+    chance = np.random.default_rng(1)
+    held, dense, importance = chance.random((800, 30)) < 0.1, chance.random((800, 1)), chance.uniform(0.2, 1, 800)
+    target = (chance.random(800) < 1 / (1 + np.exp(3 - 4 * held[:, :5].sum(axis=1) - dense[:, 0]))).astype(float)
+    words, texts = np.nonzero(held.T)
+    model = fit_word_model(Presence(texts, words, 800, 30), dense, target, importance)
+
+    log_odds = held @ model.word_weights + dense @ model.dense_weights[:1] + model.dense_weights[1]
+    gains = importance * (target - 1 / (1 + np.exp(-log_odds))) @ held
+    net = gains - 0.6 - 0.5 * np.sqrt(importance * (1 - target) @ held)
+    assert all(model.word_weights[:5] > 2) and all(net < 0.2) and all(abs(net[model.word_weights > 0]) < 0.2)
+
+
+def test_odd_and_repeated_rows_get_the_probabilities_of_their_words(spark):
+    first = ChainLink("a", {"tick": 3.0, "école": 2.0, "x²": 1.0}, [], -2.0)
+    chain = ToxicityChain([first, ChainLink("b", {"words": 0.5, "tick": 0.25}, [4.0], -3.0)])
+    rows = chain.score(documents_of(spark, [(1, text) for text in odd_texts() * 2])).collect()
+    assert len(rows) == 2 * len(odd_texts()) and len({row.b_probability for row in rows}) == 5
+    for row in rows:
+        assert (row.a_probability, row.b_probability) == pytest.approx(brute_force.chain(chain.links, row.text))
+
+
 def test_a_later_link_does_not_trust_what_an_earlier_one_only_memorised():
     # Each word marks the positive texts of just one fold, so it says nothing about the texts of any other.
     fold_of, positive = np.arange(600) % 3, np.arange(600) % 2 == 0
-    presence = np.column_stack([positive & (fold_of == fold) for fold in range(3)])
+    words, texts = np.nonzero([positive & (fold_of == fold) for fold in range(3)])
     targets = np.column_stack([positive, positive]).astype(float)
-    first, second = fit_links(["a", "b"], ["x", "y", "z"], presence, targets, fold_of, max_words=3)
+    first, second = fit_links(["a", "b"], ["x", "y", "z"], Presence(texts, words, 600, 3), targets, fold_of)
     assert min(first.word_weights.values()) > 5
     assert second.earlier_weights[0] == pytest.approx(0, abs=0.1)
 
