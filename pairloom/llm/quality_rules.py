@@ -16,6 +16,8 @@ from pairloom.workspace import materialize
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
+SHINGLE_WORDS = 5
+SKETCH_SIZE = 32
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,9 @@ class QualityRules:
     line is removed if more than ``max_line_documents`` of the host's documents hold it, or, which matters for small
     hosts, at least ``min_line_documents`` that are over ``max_line_share`` of them. A document is depleted if it
     loses more than ``max_removed_share`` of its characters that way.
+
+    Versions of one page, whose five-word shingles have a Jaccard similarity of about ``copy_similarity`` or more, count
+    as one document. A line is never removed if more than that share of its holders are versions of one page.
     """
 
     min_words: int = 50
@@ -34,6 +39,7 @@ class QualityRules:
     min_line_documents: int = 3
     max_line_share: float = 0.1
     max_removed_share: float = 0.5
+    copy_similarity: float = 0.8
 
 
 def apply_quality_rules(
@@ -45,14 +51,13 @@ def apply_quality_rules(
     ``n_repeat_words``; they decide ``base_failed``. ``n_removed_lines`` and ``n_removed_chars`` decide ``depleted``.
     A document is kept if neither holds.
 
-    Equal texts count as one document, so a page that was fetched many times does not delete itself; choosing among
-    copies is the job of deduplication. Rows without a host form one host. Lines without a letter or digit always
-    stay. A null text stays null and fails for its lack of words.
+    Equal texts and near copies count as one document, so a page that was fetched many times does not delete itself;
+    choosing among copies is the job of deduplication. Rows without a host form one host. Lines without a letter or
+    digit always stay. A null text stays null and fails for its lack of words.
     """
     key, host = unused_name("key", documents), F.col(host) if isinstance(host, str) else host
     keyed = documents.withColumn(key, document_key().withField("host", F.xxhash64(host)))
-    lines = materialize(_hashed_lines(keyed.select(F.col(key).alias("document"), TEXT)))
-    removed = lookup(lines, materialize(_frequent_lines(lines, rules)), ["host", "line"], "semi", ["document"])
+    removed = _boilerplate(materialize(_digests(keyed.select(F.col(key).alias("document"), TEXT))), rules)
 
     removal, measures = unused_name("removal", documents), unused_name("measures", documents)
     per_document = removed.groupBy("document").agg(F.map_from_entries(F.collect_set(F.struct("number", "chars"))))
@@ -136,19 +141,68 @@ def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(entries), with_twins)
 
 
-def _hashed_lines(documents: DataFrame) -> DataFrame:
-    lines = documents.select("document", F.posexplode(F.split(TEXT, "\n")).alias("number", "line"))
-    line_hash = let(normalized_line(F.col("line")), lambda normal: F.when(normal != "", F.xxhash64(normal)))
-    return lines.select("document", "document.host", "number", F.length("line").alias("chars"), line_hash.alias("line"))
+def _digests(documents: DataFrame) -> DataFrame:
+    """Each document's ``lines`` as hashes and lengths, and its ``sketch``: the least hashes of its word shingles."""
+
+    def line_digest(line: Column) -> Column:
+        line_hash = let(normalized_line(line), lambda normal: F.when(normal != "", F.xxhash64(normal)))
+        return F.struct(line_hash.alias("line"), F.length(line).alias("chars"))
+
+    def sketch(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - (SHINGLE_WORDS - 1), F.lit(1)))
+        hashes = F.transform(starts, lambda at: F.md5(F.array_join(F.slice(found, at, SHINGLE_WORDS), " ")).substr(1, 8))
+        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_SIZE)
+
+    lines = F.transform(F.split(TEXT, "\n"), line_digest).alias("lines")
+    return documents.select("document", lines, let(words(text_or_empty()), sketch).alias("sketch"))
 
 
-def _frequent_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
-    documents, holders = F.count_distinct("document.text_hash"), F.col("holders")
-    counts = lines.dropna(subset="line").groupBy("host", "line").agg(documents.alias("holders"))
-    shared = materialize(counts.where(holders >= min(rules.min_line_documents, rules.max_line_documents + 1)))
-    host_sizes = materialize(lines.groupBy("host").agg(documents.alias("host_size")))
-    frequent = (holders > rules.max_line_documents) | (holders > rules.max_line_share * F.col("host_size"))
-    return lookup(shared, host_sizes, "host").where(frequent).select("host", "line")
+def _boilerplate(digests: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``number`` and ``chars`` of each line that a ``document`` loses.
+
+    Lines are first counted over distinct texts. Only those over the limits are counted again, over pages.
+    """
+    lines = digests.select("document", F.posexplode("lines").alias("number", "digest"))
+    lines = lines.select("document", "document.host", "number", "digest.*")
+    line, texts = ["host", "line"], F.count_distinct("document.text_hash")
+
+    def is_over_the_limits(holders: Column) -> Column:
+        is_large_share = (holders >= rules.min_line_documents) & (holders > rules.max_line_share * F.col("host_size"))
+        return (holders > rules.max_line_documents) | is_large_share
+
+    counts = lines.dropna(subset="line").groupBy(*line).agg(texts.alias("texts"))
+    shared = materialize(counts.where(F.col("texts") >= min(rules.min_line_documents, rules.max_line_documents + 1)))
+    host_sizes = materialize(lines.groupBy("host").agg(texts.alias("host_size")))
+    suspects = materialize(lookup(shared, host_sizes, "host").where(is_over_the_limits(F.col("texts"))))
+    held = materialize(lookup(lines, suspects, line, spread_by=["document"]).distinct())
+
+    by_page = held.join(_pages(held, digests, rules.copy_similarity), "document").groupBy(*suspects.columns, "page")
+    spread = by_page.agg(texts.alias("copies")).groupBy(suspects.columns)
+    spread = spread.agg(F.count("*").alias("pages"), F.max("copies").alias("copies"))
+    is_content = F.col("copies") > rules.copy_similarity * F.col("texts")
+    confirmed = materialize(spread.where(is_over_the_limits(F.col("pages")) & ~is_content).select(line))
+    return lookup(held, confirmed, line, "semi", ["document"])
+
+
+def _pages(held: DataFrame, digests: DataFrame, similarity: float) -> DataFrame:
+    """The ``page`` of which each ``document`` with a suspect line is a version, as the hash of one of its texts.
+
+    A document is compared with just one other: of the holders of its longest suspect line, that with the most suspect
+    text. Among near copies this is the least edited one.
+    """
+    longest = F.min_by("line", F.struct(-F.col("chars"), "number")).alias("longest")
+    totals = held.groupBy("document").agg(F.sum("chars").alias("suspect_chars"), longest)
+    fullest = F.min(F.struct(-F.col("suspect_chars"), "document"))["document"].alias("document")
+    sketched = materialize(totals.join(digests.select("document", "sketch").distinct(), "document"))
+    models = held.join(sketched.select("document", "suspect_chars"), "document").groupBy("host", "line").agg(fullest)
+    models = models.join(sketched, "document").select("host", "line", F.struct("document.text_hash", "sketch"))
+
+    asking = sketched.select("document", "document.host", "longest", "sketch")
+    compared = lookup(asking, materialize(models.toDF("host", "longest", "model")), ["host", "longest"])
+    sample = F.slice(F.sort_array(F.array_union("sketch", "model.sketch")), 1, SKETCH_SIZE)
+    in_both = F.array_intersect(sample, F.array_intersect("sketch", "model.sketch"))
+    page = F.when(F.size(in_both) >= similarity * F.size(sample), F.col("model.text_hash"))
+    return compared.select("document", F.coalesce(page, "document.text_hash").alias("page"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

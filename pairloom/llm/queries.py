@@ -21,6 +21,7 @@ from pairloom.llm.site_quality import fit_quality_classifier, score_quality
 from pairloom.llm.text import DOC_ID, text_or_empty, utf8, words
 from pairloom.llm.token_alignment import DOCUMENT, align_tokenizers
 from pairloom.llm.token_packing import read_packed_tokens, write_packed_tokens
+from pairloom.llm.toxicity import fit_toxicity_chain
 from pairloom.llm.warc import read_warc, write_warc
 from pairloom.sources.tables import Tables
 from pairloom.workspace import scratch_path
@@ -54,13 +55,38 @@ repeats AS (
     SELECT doc_id, count(DISTINCT i + shift) AS repeated
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(3) AS shifts(shift) GROUP BY ALL),
 lines AS (
-    SELECT *, trim(regexp_replace(regexp_replace(lower(line), '[^\pL\pM\pN]+', ' ', 'g'), '\pN+', '0', 'g')) AS normal
-    FROM (SELECT doc_id, source, md5(text) AS content, unnest(string_split(text, chr(10))) AS line FROM documents)),
+    SELECT *, trim(regexp_replace(regexp_replace(lower(line), '[^\pL\pM\pN]+', ' ', 'g'), '\pN+', '0', 'g')) AS normal,
+        count(DISTINCT content) OVER (PARTITION BY source) AS host_size
+    FROM (
+        SELECT doc_id, source, md5(text) AS content, unnest(string_split(text, chr(10))) AS line,
+            generate_subscripts(string_split(text, chr(10)), 1) AS number
+        FROM documents)),
+widespread AS (
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS texts FROM lines
+    QUALIFY normal <> '' AND (texts > 20 OR texts >= 3 AND texts > 0.1::DOUBLE * host_size)),
+sketches AS (
+    SELECT doc_id, list_sort(list_distinct([
+        md5(array_to_string(w[j:j + 4], ' '))[:8] FOR j IN range(1, greatest(len(w) - 3, 2))]))[:32] AS sketch
+    FROM split),
+weighed AS (
+    SELECT *, sum(length(line)) OVER (PARTITION BY doc_id) AS shared_chars FROM widespread JOIN sketches USING (doc_id)),
+compared AS (
+    SELECT doc_id, content, sketch, first(content) OVER fullest AS model, first(sketch) OVER fullest AS model_sketch
+    FROM weighed WINDOW fullest AS (PARTITION BY source, normal ORDER BY shared_chars DESC, doc_id)
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY length(line) DESC, number) = 1),
+pages AS (
+    SELECT doc_id, list_sort(list_distinct(sketch || model_sketch))[:32] AS sample,
+        if(len([h FOR h IN sample IF h IN sketch AND h IN model_sketch]) >= 0.8 * len(sample), model, content) AS page
+    FROM compared),
+boilerplate AS (
+    SELECT source, normal, true AS removed FROM (
+        SELECT source, normal, host_size, texts, count(DISTINCT content) AS copies
+        FROM widespread JOIN pages USING (doc_id) GROUP BY source, normal, host_size, texts, page)
+    GROUP BY source, normal, host_size, texts
+    HAVING (count(*) > 20 OR count(*) >= 3 AND count(*) > 0.1::DOUBLE * host_size) AND max(copies) <= 0.8 * texts),
 counted AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS holders,
-        normal <> '' AND (holders > 20 OR holders >= 3
-            AND holders > 0.1::DOUBLE * count(DISTINCT content) OVER (PARTITION BY source)) AS removed
-    FROM lines),
+    SELECT doc_id, line, removed
+    FROM lines a LEFT JOIN boilerplate b ON a.source IS NOT DISTINCT FROM b.source AND a.normal = b.normal),
 losses AS (
     SELECT doc_id, count(*) FILTER (removed) AS lost_lines, sum(length(line)) FILTER (removed) AS lost_chars,
         count(line) FILTER (filled) - count(DISTINCT line) FILTER (filled) AS duplicates
@@ -123,6 +149,12 @@ def site_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, classifier, host="source", path="lang")
 
 
+def toxicity_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probabilities of four learned kinds of abuse and of being toxic at all, and whether it is flagged."""
+    documents, labels = _documents(spark, folder), Tables.in_folder(spark, folder).read("labels", DOC_ID, "toxic")
+    return fit_toxicity_chain(documents, labels, ["toxic"], kinds=4).score(documents).drop("text")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to 20-word windows seen before, and a checksum of the words that stay."""
     cleaned = remove_repeated_passages(_documents(spark, folder), window=20)

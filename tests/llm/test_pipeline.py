@@ -32,7 +32,7 @@ def stages(spark, made_up_corpus):
 def test_quality_rules_drop_failed_documents_and_boilerplate_but_keep_clean_prose(stages):
     given, kept = stages["quality_rules"]
     passing = {row.doc_id: row.text for row in given if not brute_force.measures(row.text)["base_failed"]}
-    assert {key for key, text in passing.items() if " edit" not in text} <= {row.doc_id for row in kept} <= set(passing)
+    assert {row.doc_id for row in kept} == set(passing)
     assert not any("About us" in row.text for row in kept if row.source == "hot")
     assert all(row.n_chars == len(row.text) for row in kept)
 

@@ -57,3 +57,17 @@ def test_short_and_null_texts_fail_the_base_rules(judged):
 def test_lines_match_whatever_their_case_numbers_and_punctuation(spark):
     lines = F.lit(["  © 2019–2024 ÄRZTE, Inc.\r", "* * *"])
     assert spark.range(1).select(F.transform(lines, normalized_line)).first()[0] == ["0 0 ärzte inc", ""]
+
+
+def test_versions_of_a_page_keep_their_lines_but_pages_of_one_template_do_not(spark):
+    article, template, footer = prose("article", 300, per_line=100), prose("template", 200), "\nSign up for our letter"
+    versions = {"three": [f"Fetched on {day}\n{article}" for day in ("Monday", "Friday", "Sunday")]}
+    for host, count in (("thirty", 30), ("hundreds", 280)):
+        versions[host] = [f"{article[: 5 * at]}x{article[5 * at :]}" for at in range(0, 280, 280 // count)][:count]
+    pages = [(text, host, "version") for host, texts in versions.items() for text in texts]
+    pages += [(prose(n, 80), host, "other") for host in versions for n in range(20 + len(versions[host]) // 3)]
+    pages += [(f"{template}\n{prose(n, 100)}", "templated", "template") for n in range(30)]
+    rows = [(doc_id, text + footer, host) for doc_id, (text, host, _) in enumerate(pages)]
+    for row in apply_quality_rules(documents_of(spark, rows)).collect():
+        text, _, kind = pages[row.doc_id]
+        assert row.depleted if kind == "template" else (row.kept, row.text) == (True, text)
