@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents`` and ``benchmark``
 tables. Its result is stored as Parquet in the cluster's shared folder and read again by the next stage, so a lost
 executor costs only the running tasks.
+
+In every stage, texts of any length are read whole, and an empty table gives an empty one with the same columns. Further
+columns pass through with their values whatever their names, except for those that a stage says it sets.
 """
 
 import argparse
@@ -26,29 +29,46 @@ from pairloom.workspace import materialize_step, release
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out each source's boilerplate lines, and drop texts that are null, short, repetitive or depleted."""
+    """Take out each source's boilerplate lines, and drop texts that are null, empty, short, repetitive or depleted.
+
+    Repeated rows and near copies count as one holder of a line, and all stay. Rows without a source form one host.
+    If there is a column ``n_chars``, it is set to the length of the cleaned text.
+    """
     kept = preserving_columns(docs, lambda rows: apply_quality_rules(rows, host="source").where("kept"))
     return kept.withColumn("n_chars", F.length(TEXT).cast("long")) if "n_chars" in docs.columns else kept
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group whose SimHashes are linked within three bits."""
+    """Keep one row, that with the smallest id, of each group whose SimHashes are linked within three bits.
+
+    Of repeated rows, or rows that tie in id, one stays; a null id comes last. Null and wordless texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Each row is judged on its own, so repeated rows stay or go together. Null and empty texts stay.
+    """
     benchmark = Tables.in_folder(spark, sf_dir).read("benchmark", "item_id", TEXT)
     return preserving_columns(docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target weight: a document appears up to three times, or not at all."""
+    """Bring each source to its target weight: a document appears up to three times, or not at all.
+
+    Null is a source like any other. Null and wordless texts are left out, and repeated rows get equally many copies.
+    """
     return preserving_columns(docs, lambda rows: repeat_copies(recipe.standard_mix(rows)))
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's ``curve_index`` over source, language and size, and its ``shard`` and ``slot``."""
+    """Add every row's ``curve_index`` over source, language and size, and its ``shard`` and ``slot``.
+
+    These replace any columns of the same names. No row is dropped: nulls come first in each dimension, ties go by id
+    and text, and repeated rows get neighbouring slots.
+    """
     return hilbert_shards(docs, ["source", "lang", recipe.stored_size()], recipe.SHARDS)
 
 
