@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_REMEMBERED_BYTES = 48 << 20
+# Every step reads the whole memory. Beyond this size that costs more than segmenting the rare chunks again.
+MAX_REMEMBERED_BYTES = 16 << 20
 IDS = pa.list_(pa.uint32())
 
 

@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 
-LINKS_AT_A_TIME = 1 << 21
+LINKS_AT_A_TIME = 1 << 19
 
 _NOTHING = np.empty(0, np.int32)
 _LOW_HALF = (1 << 32) - 1
@@ -64,30 +64,41 @@ def _closed(codes: np.ndarray, groups: np.ndarray | int = 0) -> np.ndarray:
     return codes[np.argsort(2 * groups + (codes & 1), kind="stable")]
 
 
-def group_starts(closed: np.ndarray) -> np.ndarray:
-    """Whether each token is the first of its group."""
-    return np.diff(closed & 1, prepend=1) < 0
+def side_sizes(closed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of A tokens, and of B tokens, in each group."""
+    sides = np.concatenate([[1], closed & 1, [0]])
+    sizes = np.diff(np.flatnonzero(sides[1:] != sides[:-1]))
+    return sizes[::2], sizes[1::2]
 
 
 def count_links(closed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The distinct A and B ids that share a group, and how many pairs of tokens do, in bounded portions.
-
-    Equal tokens of a group are counted before they are paired, so a long stretch without a cut stays cheap.
-    """
-    groups, ids, is_b = np.cumsum(group_starts(closed)) - 1, (closed >> 1).astype(np.int64), closed & 1 == 1
-    a_keys, a_counts = np.unique_counts((ids << 32 | groups)[~is_b])
-    b_keys, b_counts = np.unique_counts((groups << 32 | ids)[is_b])
-    a_ids, a_groups, b_sizes = a_keys >> 32, a_keys & _LOW_HALF, np.bincount(b_keys >> 32)
-    partners, b_ends = b_sizes[a_groups], np.cumsum(b_sizes)[a_groups]
+    """The distinct A and B ids that share a group, and how many pairs of tokens do, in bounded portions."""
+    (a_sizes, b_sizes), ids, is_b = side_sizes(closed), (closed >> 1).astype(np.int64), closed & 1 == 1
+    a_ids, b_ids = ids[~is_b], ids[is_b]
+    a_groups, b_groups = (np.repeat(np.arange(len(sizes)), sizes) for sizes in (a_sizes, b_sizes))
+    if a_sizes @ b_sizes <= LINKS_AT_A_TIME:
+        a_entries, b_entries = _paired(a_groups, b_sizes)
+        pairs, links = np.unique_counts(a_ids[a_entries] << 32 | b_ids[b_entries])
+        yield pairs >> 32, pairs & _LOW_HALF, links
+        return
 
+    # Equal tokens of a group are counted before they are paired, so a long stretch without a cut stays cheap.
+    a_keys, a_counts = np.unique_counts(a_ids << 32 | a_groups)
+    b_keys, b_counts = np.unique_counts(b_groups << 32 | b_ids)
+    a_ids, a_groups, b_ids, b_sizes = a_keys >> 32, a_keys & _LOW_HALF, b_keys & _LOW_HALF, np.bincount(b_keys >> 32)
     # A portion has all entries of its A ids, so no pair of ids comes twice.
     id_starts = np.flatnonzero(np.diff(a_ids, prepend=-1))
-    portions = np.cumsum(partners)[id_starts] // LINKS_AT_A_TIME
+    portions = np.cumsum(b_sizes[a_groups])[id_starts] // LINKS_AT_A_TIME
     for start, end in pairwise([*id_starts[np.diff(portions, prepend=-1) > 0], len(a_ids)]):
-        sizes = partners[start:end]
-        a_entries = np.repeat(np.arange(start, end), sizes)
-        b_entries = np.repeat(b_ends[start:end] - np.cumsum(sizes), sizes) + np.arange(len(a_entries))
-        pairs, pair_of = np.unique_inverse(a_ids[a_entries] << 32 | b_keys[b_entries] & _LOW_HALF)
+        a_entries, b_entries = _paired(a_groups[start:end], b_sizes)
+        pairs, pair_of = np.unique_inverse(a_ids[start + a_entries] << 32 | b_ids[b_entries])
         links = np.zeros(len(pairs), np.int64)
-        np.add.at(links, pair_of, a_counts[a_entries] * b_counts[b_entries])
+        np.add.at(links, pair_of, a_counts[start + a_entries] * b_counts[b_entries])
         yield pairs >> 32, pairs & _LOW_HALF, links
+
+
+def _paired(a_groups: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each A entry beside that of each B entry of its group. B entries are listed group by group."""
+    partners = b_sizes[a_groups]
+    a_entries = np.repeat(np.arange(len(a_groups)), partners)
+    return a_entries, (b_sizes.cumsum()[a_groups] - partners.cumsum())[a_entries] + np.arange(len(a_entries))

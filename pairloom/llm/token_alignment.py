@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pairloom.llm.blobs import pack_numbers, unpack_numbers
-from pairloom.llm.fragments import EMPTY, TEXT_START, Fragment, count_links, group_starts
+from pairloom.llm.fragments import EMPTY, TEXT_START, Fragment, count_links, side_sizes
 from pairloom.llm.tasks import PerWorker, gathered, rows_of
 from pairloom.llm.text import DOC_ID, TEXT
 from pairloom.llm.tokenizer_pair import Speller, TokenizerPair, byte_ranges
@@ -155,6 +155,7 @@ def _align(tokenizers: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator
     for step in gathered(rows_of(batches), lambda row: len(row["context"]) + _ROW_BYTES, _BYTES_PER_STEP):
         fragments = tokenizers.get().fragments(*([row[name] for row in step] for name in ("context", "start", "end")))
         yield pa.RecordBatch.from_pylist(list(map(_to_row, step, fragments)), _FRAGMENTS)
+        pa.default_memory_pool().release_unused()
 
 
 def _compose(fan_in: int, children: pa.Table) -> pa.Table:
@@ -165,12 +166,12 @@ def _compose(fan_in: int, children: pa.Table) -> pa.Table:
 
 def _to_row(place: dict, fragment: Fragment) -> dict:
     if place["parts"] == 1:
-        fragment = TEXT_START + fragment
+        closed = (TEXT_START + fragment).closed
+        a_sizes, b_sizes = side_sizes(closed)
+        return place | dict(zip(_SIZES, (a_sizes.sum(), b_sizes.sum(), len(a_sizes))), closed=pack_numbers(closed))
     tokens = {name: getattr(fragment, name) for name in _OPEN_AND_CLOSED}
     packed = {name: None if codes is None else pack_numbers(codes) for name, codes in tokens.items()}
-    n_b = np.count_nonzero(fragment.closed & 1)
-    sizes = (len(fragment.closed) - n_b, n_b, np.count_nonzero(group_starts(fragment.closed)))
-    return place | packed | {"faithful": fragment.faithful} | dict(zip(_SIZES, sizes))
+    return place | packed | {"faithful": fragment.faithful}
 
 
 def _from_row(row: dict) -> Fragment:

@@ -7,7 +7,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers.pre_tokenizers import ByteLevel
 
 from pairloom.llm.chunks import IDS, ChunkMemory
 from pairloom.llm.fragments import UNFAITHFUL, Fragment
@@ -22,12 +21,12 @@ class TokenizerPair:
     """Aligns the two sides. A *context* is a stretch of whole words that begins with a space."""
 
     def __init__(self, a_definition: str, b_definition: bytes):
-        parsed, model = json.loads(a_definition), PieceModel(b_definition)
-        if not (is_plain_byte_level(parsed) and model.splits_at_markers):
+        model = PieceModel(b_definition)
+        if not (is_plain_byte_level(json.loads(a_definition)) and model.splits_at_markers):
             raise ValueError("side A must be a plain byte-level BPE, and no piece of side B may span two words")
         self._a, self._b = PieceEncoder(a_definition), model
         self._b_memory = ChunkMemory(lambda chunks: pa.array(model.segment(chunks.to_pylist()), IDS))
-        self._spellers = Speller(_byte_level_spellings(parsed["model"]["vocab"])), Speller(model.spellings)
+        self._b_speller = Speller(model.spellings)
 
     def fragments(self, contexts: list[bytes], starts: list[int], ends: list[int]) -> Iterator[Fragment]:
         """For each context, the fragment of the tokens that end after its start and no later than its end."""
@@ -37,11 +36,12 @@ class TokenizerPair:
         return map(self._fragment, contexts, starts, ends, per_context)
 
     def _fragment(self, context: bytes, start: int, end: int, sides: tuple[np.ndarray, np.ndarray]) -> Fragment:
+        # A plain byte-level tokenizer always spells its text, but a SentencePiece model may normalise it.
+        spelled, b_ends = self._b_speller.spell(sides[1])
+        if spelled != context:
+            return UNFAITHFUL
         tokens = []
-        for speller, ids in zip(self._spellers, sides):
-            spelled, token_ends = speller.spell(ids)
-            if spelled != context:
-                return UNFAITHFUL
+        for ids, token_ends in zip(sides, (self._a.token_bytes[sides[0]].cumsum(), b_ends)):
             inside = slice(*token_ends.searchsorted([start, end], side="right"))
             tokens += ids[inside], token_ends[inside]
         return Fragment.of(*tokens)
@@ -72,12 +72,3 @@ def byte_ranges(text: bytes, size: int) -> list[tuple[bytes, int, int]]:
     firsts, word_ends = word_starts[words].tolist(), np.append(word_starts[1:], len(text))
     lasts, bounds = [*word_ends[words[1:]], len(text)], pairwise([*starts[chosen].tolist(), len(text)])
     return [(text[first:last], start - first, end - first) for first, last, (start, end) in zip(firsts, lasts, bounds)]
-
-
-def _byte_level_spellings(vocabulary: dict[str, int]) -> list[bytes]:
-    """A printable byte is written as itself, and the others, in order, as the characters from U+0100 on."""
-    unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
-    stand_ins, spellings = dict(enumerate(unprintable, 0x100)), [b""] * (max(vocabulary.values()) + 1)
-    for entry, number in vocabulary.items():
-        spellings[number] = entry.translate(stand_ins).encode("latin-1", "ignore")
-    return spellings

@@ -43,8 +43,8 @@ class PieceEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
         # A byte-level token has one character for each byte of text that it stands for.
-        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8, in a row, and the position at which those of each end."""
@@ -63,7 +63,7 @@ class PieceEncoder:
         breaks[::_PIECES_PER_RUN] = True
         ids = self._encode_whole(joined[start:end] for start, end in pairwise(offsets[breaks].tolist())).flatten()
 
-        token_offsets = np.concatenate([[0], np.cumsum(self._token_bytes[np.asarray(ids)])])
+        token_offsets = np.concatenate([[0], np.cumsum(self.token_bytes[np.asarray(ids)])])
         bounds = np.searchsorted(token_offsets, offsets, side="right") - 1
         if not np.array_equal(token_offsets[bounds], offsets):
             raise ValueError("the tokens of a piece of text do not add up to its bytes")
