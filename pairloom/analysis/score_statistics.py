@@ -16,9 +16,9 @@ from pairloom.operators.fusion import FusionModel, fit_fusion
 from pairloom.operators.lookup import lookup
 from pairloom.operators.moments import moments
 from pairloom.operators.ordering import running_sum
-from pairloom.operators.pruning import contenders
+from pairloom.operators.pruning import Contenders
 from pairloom.operators.ranking import top_under_each
-from pairloom.operators.scoring import add_scores, profiles_for, scale_scores, score_maxima, scored_edges
+from pairloom.operators.scoring import add_scores, pair_table, profiles_for, scale_scores, score_maxima, scored_edges
 from pairloom.workspace import concurrently, materialize, small_table
 
 PAIRS = "pairs"
@@ -30,9 +30,9 @@ class _ScaledProfiles:
     ``observed`` has those of its rows that stand for pairs which meet.
     """
 
-    def __init__(self, counts: Cooccurrence, scores: Sequence[Score]):
+    def __init__(self, counts: Cooccurrence, scores: Sequence[Score], observed_only: bool = False):
         self._names, scores = score_names(scores), numbered(scores)
-        profiles = materialize(profiles_for(counts, scores))
+        profiles = materialize(profiles_for(counts, scores, observed_only=observed_only))
         self.maxima = score_maxima(profiles, scores)
         scaled = scale_scores(add_scores(profiles, scores), scores, maxima=self.maxima)
         self.rows = scaled.select(*score_names(scores), PAIRS)
@@ -42,16 +42,22 @@ class _ScaledProfiles:
         return replace(fit_fusion(self.rows, self.rows.columns[:-1], PAIRS), names=self._names)
 
 
-def fit_fusion_on_all_pairs(counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES) -> FusionModel:
+def fit_fusion_on_all_pairs(
+    counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES, observed_only: bool = False
+) -> FusionModel:
     """The fusion model of the unpruned edge table, without building that table."""
-    return _ScaledProfiles(counts, scores).fit_fusion()
+    return _ScaledProfiles(counts, scores, observed_only).fit_fusion()
 
 
 def all_edges_with_model(
-    counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES
+    counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES, observed_only: bool = False
 ) -> tuple[DataFrame, FusionModel]:
     """The unpruned edge table and its fusion model. Neither the scaling nor the fit reads the table."""
-    pairs, profiles = concurrently(counts.nodes.sparkSession, counts.all_pairs, lambda: _ScaledProfiles(counts, scores))
+    pairs, profiles = concurrently(
+        counts.nodes.sparkSession,
+        lambda: pair_table(counts, observed_only=observed_only),
+        lambda: _ScaledProfiles(counts, scores, observed_only),
+    )
     edges, model = concurrently(
         pairs.sparkSession, lambda: scored_edges(pairs, scores, maxima=profiles.maxima), profiles.fit_fusion
     )
@@ -91,7 +97,7 @@ def agreement(counts: Cooccurrence, top_n: int, scores: Sequence[Score] = DEFAUL
         spark,
         lambda: moments(profiles, private, PAIRS),
         lambda: moments(_mean_ranks(profiles, private), private, PAIRS),
-        lambda: _shared_top_edges(contenders(counts, top_n, scores).select(X, Y, *private), private, couples, top_n),
+        lambda: _shared_top_edges(Contenders(counts, top_n, scores).pairs, private, couples, top_n),
     )
     rows = [
         (names[first], names[second], values.correlation(first, second), ranks.correlation(first, second), edges)

@@ -7,10 +7,11 @@ or without nodes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.columns import COHORT, FREQUENCY, NODE, OCCURRENCE, X, Y
+from pairloom.columns import COHORT, NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import JLH, excess_over_chance
 from pairloom.operators.cooccurrence import Cooccurrence, count_baskets, pack_occurrences
 from pairloom.operators.incidence import deduplicate
+from pairloom.operators.lookup import lookup
 from pairloom.operators.ranking import top_per_group
 from pairloom.operators.scoring import add_scores
 from pairloom.workspace import materialize, materialize_all
@@ -49,16 +50,12 @@ def odds_ratios(incidence: DataFrame, membership: DataFrame, stratum: str, min_c
     """
     membership = materialize(membership)
     strata = subgroup_counts(incidence, membership, stratum)
-    pooled = strata.pooled().with_cohort_size(membership.count()).observed().where(F.col("fxy") >= min_count)
+    pooled = strata.pooled().with_cohort_size(membership.count()).observed(min_count)
 
     agreeing, differing = _cross_products()
-    crude = pooled.select(X, Y, "fxy", F.try_divide(agreeing, differing)).toDF(X, Y, "total", "crude")
-    by_stratum = (
-        crude.join(strata.nodes.withColumnsRenamed({NODE: X, FREQUENCY: "fx"}), X)
-        .join(strata.nodes.drop(COHORT).withColumnsRenamed({NODE: Y, FREQUENCY: "fy"}), [stratum, Y])
-        .join(strata.listed.hint("shuffle_hash"), [stratum, X, Y], "left")
-        .fillna({"fxy": 0})
-    )
+    crude = materialize(pooled.select(X, Y, "fxy", F.try_divide(agreeing, differing)).toDF(X, Y, "total", "crude"))
+    with_x = lookup(crude, strata.nodes.select(stratum, F.col(NODE).alias(X)), X, spread_by=[Y])
+    by_stratum = strata.look_up(with_x).where(F.col("fy").isNotNull())
     return by_stratum.groupBy(X, Y, F.col("total").alias("fxy"), F.col("crude").alias("crude_odds_ratio")).agg(
         F.try_divide(F.sum(agreeing), F.sum(differing)).alias("adjusted_odds_ratio")
     )

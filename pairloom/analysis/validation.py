@@ -9,9 +9,10 @@ from pairloom.analysis.local_structure import best_partners
 from pairloom.columns import COHORT, FREQUENCY, NODE, OCCURRENCE, X, Y
 from pairloom.functions.hashing import every_bucket
 from pairloom.functions.scores import Score
-from pairloom.operators.cooccurrence import Cooccurrence, both_directions, count_cooccurrence
+from pairloom.operators.cooccurrence import GIANTS, Cooccurrence, count_cooccurrence
 from pairloom.operators.incidence import deduplicate, from_facts
 from pairloom.operators.lookup import lookup
+from pairloom.operators.pruning import contending_counts
 from pairloom.operators.ranking import PLACE, top_per_group, top_under_each
 from pairloom.workspace import materialize, materialize_all
 
@@ -41,23 +42,29 @@ def stability(incidence: DataFrame, score: Score, n: int, folds: int) -> DataFra
     digest = F.conv(F.substring(F.md5(F.col(OCCURRENCE).cast("string")), 1, 8), 16, 10).cast("long")
     by_fold = count_cooccurrence(from_facts(incidence).withColumn(FOLD, (digest % folds).cast("int")), by=[FOLD])
     total = by_fold.pooled()
-    best = best_partners(both_directions(total.observed()), score, n)
-    recounts = both_directions(_without_each_fold(total, by_fold, folds).observed())
-    votes = best_partners(recounts, score, n, by=[FOLD]).groupBy(X, Y).agg(F.count("*").alias("recounts_kept"))
+    best, recounted = (
+        best_partners(contending_counts(counts, n, [score], symmetric=True, observed_only=True), score, n, counts.by)
+        for counts in (total, _without_each_fold(total, by_fold, folds))
+    )
+    votes = recounted.groupBy(X, Y).agg(F.count("*").alias("recounts_kept"))
     return best.join(votes, [X, Y], "left").fillna({"recounts_kept": 0})
 
 
 def _without_each_fold(total: Cooccurrence, by_fold: Cooccurrence, folds: int) -> Cooccurrence:
+    sets, left_out = total.giant_sets, F.col("left_out")
+
     def remainder(whole: DataFrame, parts: DataFrame, key: list[str], count: str) -> DataFrame:
-        left_out = parts.select(FOLD, *key, F.col(count).alias("left_out"))
-        copies = whole.select(*key, count, every_bucket(folds).alias(FOLD)).join(left_out, [FOLD, *key], "left")
-        rest = copies.withColumn(count, F.col(count) - F.coalesce("left_out", F.lit(0))).drop("left_out")
-        return rest.where(F.col(count) > 0)
+        parts = parts.select(FOLD, *key, F.struct("*").alias("left_out"))
+        rest = whole.withColumn(FOLD, every_bucket(folds)).join(parts, [FOLD, *key], "left")
+        rest = rest.withColumn(count, F.col(count) - F.coalesce(left_out[count], F.lit(0)))
+        if GIANTS in whole.columns:
+            rest = rest.withColumn(GIANTS, sets.without(F.col(GIANTS), F.coalesce(left_out[GIANTS], sets.empty())))
+        return rest.drop("left_out").where(F.col(count) > 0)
 
     nodes = remainder(total.nodes, by_fold.nodes, [NODE], FREQUENCY)
     listed = remainder(total.listed, by_fold.listed, [X, Y], "fxy")
     sizes = remainder(total.cohorts(), by_fold.cohorts(), [], COHORT)
-    return Cooccurrence(nodes, listed, (FOLD,)).with_cohort_size(sizes)
+    return Cooccurrence(nodes, listed, (FOLD,), total.giant_count).with_cohort_size(sizes)
 
 
 def precision_by_score(labeled: DataFrame, scores: Sequence[Score], depths: Sequence[int]) -> DataFrame:

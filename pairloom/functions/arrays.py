@@ -53,11 +53,11 @@ def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors, as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(vectors), -1)
+    return np.asarray(vectors.flatten(), dtype=dtype).reshape(len(vectors), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

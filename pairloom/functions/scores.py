@@ -19,9 +19,9 @@ class Score:
     ``formula`` takes ``fx``, ``fy``, ``fxy`` and the cohort size as double columns. Any Spark expression will do, a
     pandas UDF too. Use ``try_divide`` where a divisor can be 0.
 
-    ``regular`` lets pruning skip most pairs. It promises that the formula is a built-in expression; that as ``fy``
-    alone grows, the score never rises and then falls; and that for nodes which never meet it is either always null,
-    or not negative, the same in both directions, and never falling. Pruning checks this on the frequencies at hand.
+    Pruning computes a score for each two frequencies, unless it is ``regular``. That promises that as ``fy`` alone
+    grows, the score never rises and then falls; and that for nodes which never meet it is either always null, or not
+    negative, the same in both directions, and never falling. Pruning checks this on the frequencies at hand.
     """
 
     name: str

@@ -16,7 +16,7 @@ from pairloom.columns import COHORT, FREQUENCY, NODE, X, Y
 from pairloom.functions.arrays import weighted_sum
 from pairloom.functions.scores import NGD, Score
 from pairloom.operators.classes import CLASS, class_pairs
-from pairloom.operators.cooccurrence import GIANTS, Cooccurrence, both_directions
+from pairloom.operators.cooccurrence import GIANTS, SHARED, Cooccurrence, both_directions
 from pairloom.operators.dictionary import build_dictionary, encode
 from pairloom.operators.lookup import lookup
 from pairloom.operators.neighbors import VECTOR
@@ -56,17 +56,17 @@ class AssociationMatrix:
             return F.when(fxy > 0, score.of(fx, fy, fxy, cohort)).otherwise(0.0)
 
         dictionary = build_dictionary(counts.nodes, NODE)
-        listed = counts.complete(counts.listed.withColumns({"own": F.col("fxy"), "fxy": F.lit(0)}))
-        values = (value("fx", "fy", fxy, COHORT) for fxy in (F.col("fxy") + F.col("own"), F.col("fxy")))
+        listed = counts.listed_counts
+        values = (value("fx", "fy", F.col(fxy), COHORT) for fxy in ("fxy", SHARED))
         entries = both_directions(encode(listed, dictionary, X, Y).select(X, Y, *values).toDF(X, Y, VALUE, _IMPLIED))
         entries = entries.toDF(ROW, COLUMN, VALUE, _IMPLIED)
         if not counts.giant_count:
             return cls(dictionary, materialize(entries))
 
         def between(x: Column, y: Column) -> Column:
-            return value(x[FREQUENCY], y[FREQUENCY], F.bit_count(x[GIANTS].bitwiseAND(y[GIANTS])), x[COHORT])
+            return value(x[FREQUENCY], y[FREQUENCY], counts.giant_sets.shared(x[GIANTS], y[GIANTS]), x[COHORT])
 
-        held = encode(counts.nodes.where(F.col(GIANTS) != 0), dictionary, NODE, skewed=False)
+        held = encode(counts.nodes.where(counts.giant_sets.size(F.col(GIANTS)) > 0), dictionary, NODE, skewed=False)
         members = materialize(held.select(NODE, F.struct(FREQUENCY, GIANTS, COHORT)).toDF(ROW, CLASS))
         diagonal = members.select(ROW, ROW, F.lit(0.0), between(F.col(CLASS), F.col(CLASS)))
         blocks = both_directions(class_pairs(members).select("x", "y").toDF(X, Y)).distinct()

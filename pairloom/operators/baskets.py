@@ -9,7 +9,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.hashing import bucket, every_bucket
@@ -59,11 +60,15 @@ class Baskets:
         whole = self.blocks.where(F.col(BLOCKS) == 1).select(self.group)
         return whole.union(self._split().select(self.group).distinct()) if self.any_split else whole
 
-    def largest_split(self, n: int) -> list[Row]:
-        """The group columns of up to ``n`` groups that needed several blocks, largest first."""
+    def number_largest(self, n: int, name: str) -> tuple["Baskets", int]:
+        """These baskets with up to ``n`` groups of several blocks numbered from 0, largest first, and how many."""
         if not self.any_split:
-            return []
-        return self._split().select(*self.group, BLOCKS).distinct().orderBy(F.desc(BLOCKS), *self.group).take(n)
+            return self, 0
+        largest = self._split().select(*self.group, BLOCKS).distinct().orderBy(F.desc(BLOCKS), *self.group).limit(n)
+        found = largest.toArrow().drop_columns(BLOCKS)
+        found = found.append_column(name, pa.array(range(len(found)), pa.int32()))
+        numbers = largest.sparkSession.createDataFrame(found, largest.withColumnRenamed(BLOCKS, name).schema)
+        return replace(self, blocks=self.blocks.join(F.broadcast(numbers), self.group, "left")), len(found)
 
     def members(self, name: str, members: Column | str = MEMBERS) -> DataFrame:
         """One row per group and member, the member as ``name``."""
@@ -82,10 +87,12 @@ class Baskets:
 
     def pairs_between(self, left: Column | str, right: Column | str) -> DataFrame:
         """Each ``left`` member of a group as ``x``, with each of its ``right`` members as ``y``."""
+        return self._expand(self.tiles_between(left, right))
+
+    def tiles_between(self, left: Column | str, right: Column | str) -> DataFrame:
+        """Those pairs before they are formed: rows of two bounded arrays, ``xs`` and ``ys``."""
         tiles = self._balanced(_column(left).alias("xs"), _column(right).alias("ys"))
-        if self.any_split:
-            tiles = tiles.union(self._tiles(left, right, F.col(BLOCK) != F.col(_OTHER_BLOCK)))
-        return self._expand(tiles)
+        return tiles.union(self._tiles(left, right, F.col(BLOCK) != F.col(_OTHER_BLOCK))) if self.any_split else tiles
 
     def pairs_touching(self, changed: Column | str, others: Column | str) -> DataFrame:
         """The pairs ``x < y`` with at least one ``changed`` member. The two lists must not overlap."""

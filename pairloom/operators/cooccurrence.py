@@ -1,8 +1,8 @@
 """Count how often nodes occur, alone and in pairs.
 
 Two kinds of pair are far too many to store, and follow from the node table instead. *Strangers* never meet. Others
-meet only in a *giant*, one of the few largest occurrences, such as a placeholder id; each node just notes which
-giants hold it. Such pairs are listed only by jobs whose result needs a row for each.
+meet only in a *giant*, one of the largest occurrences, such as a placeholder id; each node just notes which giants
+hold it. Jobs whose result needs a row for each such pair generate them last.
 """
 
 import math
@@ -14,15 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, COUNTS, FREQUENCY, NODE, OCCURRENCE, X, Y
-from pairloom.functions.hashing import bucket, every_bucket
-from pairloom.operators.baskets import PAIRS_PER_TASK, Baskets, pack
+from pairloom.functions.bitsets import WORD_BITS, BitSets
+from pairloom.operators.baskets import MEMBERS, PAIRS_PER_TASK, Baskets, pack
 from pairloom.operators.classes import CLASS, class_pairs, ordered_class_pairs
+from pairloom.operators.dictionary import encode
 from pairloom.operators.incidence import from_facts
-from pairloom.operators.lookup import lookup
-from pairloom.workspace import materialize, materialize_all, task_count
+from pairloom.operators.lookup import lookup, lookup_ends, will_be_broadcast
+from pairloom.operators.pair_generator import generate_pairs
+from pairloom.workspace import computed_once, materialize, materialize_all, task_count
 
 GIANTS = "giants"
-MAX_GIANTS = 63
+GIANT = "giant"
+SHARED = "shared_giants"
+# Further large occurrences are counted like ordinary ones, as each word of bits makes every node's row wider.
+MAX_GIANTS = 32 * WORD_BITS
 STRANGER_BLOCK_SIZE = 256
 
 
@@ -34,68 +39,58 @@ class CohortTooSmallError(ValueError):
 class Cooccurrence:
     """The counts behind every score, for one cohort or for one cohort per value of the ``by`` columns.
 
-    ``nodes`` has ``node_id``, ``frequency``, ``cohort_size`` and, if ``giant_count`` is not 0, a bit per giant.
-    ``listed`` has ``x_node_id < y_node_id`` and ``fxy``, counted outside the giants. The methods give *pair-count
-    tables*, which have both ids and the four complete counts.
+    ``nodes`` has ``node_id``, ``frequency``, ``cohort_size`` and, if ``giant_count`` is not 0, the bit set of the
+    cohort's ``giants`` that hold the node. ``listed`` has ``x_node_id < y_node_id`` and ``fxy``, counted outside the
+    giants. The methods give *pair-count tables*, which have both ids and the four complete counts.
     """
 
     nodes: DataFrame
     listed: DataFrame
     by: tuple[str, ...] = ()
     giant_count: int = 0
+    saved_counts: DataFrame | None = None
 
     @cached_property
     def node_count(self) -> int:
         return self.nodes.count()
 
-    @cached_property
-    def listed_count(self) -> int:
-        return self.listed.count()
+    @property
+    def pair_columns(self) -> list[str]:
+        return [*self.by, X, Y, *COUNTS]
+
+    @property
+    def giant_sets(self) -> BitSets:
+        return BitSets(self.giant_count)
+
+    def giant_bits(self) -> Column:
+        """The column of ``nodes`` that says which giants hold a node."""
+        return (F.col(GIANTS) if self.giant_count else self.giant_sets.empty()).alias(GIANTS)
+
+    @computed_once
+    def listed_counts(self) -> DataFrame:
+        """The pair-count table of the listed pairs, with their number of ``shared_giants`` and the first ``giant``.
+
+        Reading it never shuffles the pairs: if the nodes are too many to broadcast, it is joined once and stored.
+        """
+        if self.saved_counts is not None:
+            return self.saved_counts
+        counted = self._with_counts(self.listed)
+        return counted if will_be_broadcast(self.nodes) else materialize(counted)
 
     def observed(self, min_count: int = 1) -> DataFrame:
         """The pair-count table of the pairs that meet at least ``min_count`` times."""
-        if self.giant_count < min_count:
-            pairs = self.complete(self.listed)
-        else:
-            found = self.listed.unionByName(self._pairs_in_giants(min_count))
-            pairs = self.complete(materialize(found.groupBy(X, Y).agg(F.sum("fxy").alias("fxy"))))
-        return pairs.where(F.col("fxy") >= min_count)
+        listed = self.listed_counts.where(F.col("fxy") >= min_count)
+        if self.giant_count < max(min_count, 1):
+            return listed.select(self.pair_columns)
+        outside = listed.where(F.col(SHARED) < max(min_count, 1)).select(self.pair_columns)
+        return self._pairs_in_giants(max(min_count, 1)).union(outside)
 
     def all_pairs(self) -> DataFrame:
-        """The pair-count table of all pairs ``x < y``; ``fxy`` is 0 for strangers.
-
-        Each node meets each block of the vocabulary in one row that has both sides' counts and the node's listed
-        partners in the block. The pairs are generated from those rows last, and are never shuffled.
-        """
+        """The pair-count table of all pairs ``x < y``; ``fxy`` is 0 for strangers."""
         self.require_one_cohort()
         blocks = max(1, math.ceil(self.node_count / STRANGER_BLOCK_SIZE))
         tasks = task_count(self.nodes.sparkSession, self.node_count**2, PAIRS_PER_TASK)
-        tile, node = ["band", "block"], F.struct(NODE, FREQUENCY, self.giant_bits(), COHORT)
-        members = (
-            self.nodes.select(node.alias("y"), bucket(blocks, NODE).alias("block"), every_bucket(blocks).alias("band"))
-            .repartition(tasks, *tile)
-            .groupBy(*tile)
-            .agg(F.sort_array(F.collect_list("y")).alias("members"))
-            .withColumn("ids", F.col("members")[NODE])
-        )
-        listed = self.listed.select(X, bucket(blocks, Y).alias("block"), F.struct(Y, "fxy").alias("partner"))
-        rows = (
-            self.nodes.select(F.col(NODE).alias(X), node.alias("x"), every_bucket(blocks).alias("block"))
-            .unionByName(listed, allowMissingColumns=True)
-            .withColumn("band", bucket(blocks, X))
-            .repartition(tasks, *tile)
-            .groupBy(*tile, X)
-            .agg(F.any_value("x", True).alias("x"), F.collect_list("partner").alias("partners"))
-            .join(members.hint("shuffle_hash"), tile)
-        )
-        # Inside the generator, this lambda would end whole-stage code, and every pair would copy its block.
-        rows = rows.withColumn("slots", F.expr(f"transform(partners.{Y}, id -> int(array_position(ids, id)) - 1)"))
-        partners_first = F.array_union("slots", F.sequence(F.lit(0), F.size("members") - 1))
-        pairs = rows.select("x", "members", "partners", F.posexplode(partners_first).alias("turn", "slot"))
-        x, y = F.col("x"), F.col("members")[F.col("slot")]
-        fxy = F.coalesce(F.get("partners", F.col("turn"))["fxy"], F.lit(0)) + self._shared_giants(x[GIANTS], y[GIANTS])
-        counted = pairs.where(x[NODE] < y[NODE]).select(x[NODE], y[NODE], x[FREQUENCY], y[FREQUENCY], fxy, x[COHORT])
-        return counted.toDF(X, Y, *COUNTS)
+        return self._from_ends(generate_pairs(self.nodes, self._node(), self.listed, [], blocks, tasks))
 
     def pairs_where(self, condition: Column) -> DataFrame:
         """The rows of ``all_pairs`` whose counts meet a ``condition`` that treats ``fx`` and ``fy`` alike.
@@ -104,13 +99,13 @@ class Cooccurrence:
         """
         self.require_one_cohort()
         nodes = self._classified()
-        classes = class_pairs(nodes).where("pairs > 0").withColumns(self._class_counts())
+        classes = class_pairs(nodes).where("pairs > 0").withColumns(self._unlisted_counts())
         wanted = materialize(classes.where(condition).select("x", "y"))
         seconds = materialize(lookup(nodes.toDF("second", "y"), wanted, "y"))
         pairs = lookup(nodes.toDF("first", "x"), seconds, "x").where("x < y OR first < second")
         ordered = pairs.select(F.least("first", "second").alias(X), F.greatest("first", "second").alias(Y))
-        unlisted = ordered.join(self.listed, [X, Y], "left_anti").withColumn("fxy", F.lit(0))
-        return self.complete(self.listed.unionByName(unlisted)).where(condition)
+        unlisted = self.complete(ordered.join(self.listed, [X, Y], "left_anti").withColumn("fxy", F.lit(0)))
+        return self.listed_counts.select(self.pair_columns).union(unlisted).where(condition)
 
     def look_up(self, pairs: DataFrame) -> DataFrame:
         """Add the four counts to any pairs ``x < y`` of these nodes."""
@@ -118,45 +113,28 @@ class Cooccurrence:
 
     def complete(self, pairs: DataFrame) -> DataFrame:
         """A pair-count table from pairs whose ``fxy`` is as in ``listed``, or 0 if they are not listed."""
-        xs = self.nodes.select(*self.by, NODE, FREQUENCY, self.giant_bits(), COHORT)
-        ys = self.nodes.select(*self.by, NODE, FREQUENCY, self.giant_bits())
-        rest = [column for column in pairs.columns if column not in (*self.by, X, Y)]
-        return (
-            pairs.join(xs.toDF(*self.by, X, "fx", "x_giants", COHORT), [*self.by, X], "left")
-            .join(ys.toDF(*self.by, Y, "fy", "y_giants"), [*self.by, Y], "left")
-            .withColumn("fxy", F.col("fxy") + self._shared_giants(F.col("x_giants"), F.col("y_giants")))
-            .select(*self.by, X, Y, "fx", "fy", *rest, COHORT)
-        )
+        return self._with_counts(pairs if will_be_broadcast(self.nodes) else materialize(pairs)).drop(SHARED, GIANT)
 
-    def giant_bits(self) -> Column:
-        """The column of ``nodes`` that says which giants hold a node."""
-        return (F.col(GIANTS) if self.giant_count else F.lit(0).cast("long")).alias(GIANTS)
-
-    def fully_listed(self) -> "Cooccurrence":
-        """The same counts with the giants' pairs listed too, for work that has to read each pair that meets."""
-        if not self.giant_count:
-            return self
-        return Cooccurrence(self.nodes.drop(GIANTS), materialize(self.observed().select(X, Y, "fxy")))
-
-    def profiles(self, directed: bool = False) -> DataFrame:
+    def profiles(self, directed: bool = False, observed_only: bool = False) -> DataFrame:
         """The four counts of all pairs ``x < y`` without their ids; ``pairs`` says how many pairs a row stands for.
 
         Pairs with the same counts share a row, so a statistic over all pairs can be exact while reading far
         fewer rows. Unless ``directed``, strangers are given with ``fx <= fy``, which is cheaper to work out.
         """
         self.require_one_cohort()
-        nodes, implied = self._classified(), self._class_counts()
-        classes = ordered_class_pairs(nodes) if directed else class_pairs(nodes)
-        if self.giant_count and not directed:
-            in_giants = ordered_class_pairs(nodes.where(F.col(CLASS)[GIANTS] != 0))
-            classes = classes.where(implied["fxy"] == 0).union(in_giants.where(implied["fxy"] > 0))
-        possible = classes.select(*implied.values(), "pairs")
+        nodes, implied = self._classified(), self._unlisted_counts()
 
         # A listed pair moves from the profile that it would have if it were unlisted to its true one.
-        listed = self.complete(self.listed.withColumns({"own": F.col("fxy"), "fxy": F.lit(0)}))
-        moves = F.expr("inline(array(struct(0L AS added, -1 AS pairs), struct(own AS added, 1 AS pairs)))")
-        moved = listed.select(*COUNTS, moves).selectExpr("fx", "fy", "fxy + added", COHORT, "pairs")
-        rows = possible.union(moved).toDF(*COUNTS, "pairs")
+        moves = f"inline(array(struct(bigint({SHARED}) AS fxy, -1L AS pairs), struct(fxy, 1L AS pairs)))"
+        rows = self.listed_counts.selectExpr("fx", "fy", COHORT, moves).select(*COUNTS, "pairs")
+        if self.giant_count:
+            held = nodes.where(self.giant_sets.size(F.col(CLASS)[GIANTS]) > 0)
+            rows = rows.union(ordered_class_pairs(held).where(implied["fxy"] > 0).select(*implied.values(), "pairs"))
+        if observed_only:
+            rows = rows.where("fxy > 0")
+        else:
+            classes = ordered_class_pairs(nodes) if directed else class_pairs(nodes)
+            rows = rows.union(classes.where(implied["fxy"] == 0).select(*implied.values(), "pairs"))
         if not directed:
             ends = ("if(fxy = 0, least(fx, fy), fx) AS fx", "if(fxy = 0, greatest(fx, fy), fy) AS fy")
             rows = rows.selectExpr(*ends, "fxy", COHORT, "pairs")
@@ -168,8 +146,16 @@ class Cooccurrence:
         With ``by`` columns, ``size`` is a table of those and ``cohort_size``.
         """
         if isinstance(size, DataFrame):
-            return replace(self, nodes=materialize(self.nodes.drop(COHORT).join(size, list(self.by), "left")))
-        return replace(self, nodes=self.nodes.withColumn(COHORT, F.lit(size).cast("long")))
+            nodes = materialize(self.nodes.drop(COHORT).join(size, list(self.by), "left"))
+            return replace(self, nodes=nodes, saved_counts=None)
+        cohort = F.lit(size).cast("long")
+        saved = None if self.saved_counts is None else self.saved_counts.withColumn(COHORT, cohort)
+        return replace(self, nodes=self.nodes.withColumn(COHORT, cohort), saved_counts=saved)
+
+    def encoded(self, dictionary: DataFrame) -> "Cooccurrence":
+        """These counts under the numbers of a ``dictionary`` whose numbers ascend with its ids."""
+        nodes = materialize(encode(self.nodes, dictionary, NODE, skewed=False))
+        return Cooccurrence(nodes, encode(self.listed, dictionary, X, Y), self.by, self.giant_count)
 
     def checked(self) -> "Cooccurrence":
         """These counts, after making sure that no pair covers more occurrences than the cohort has."""
@@ -187,33 +173,57 @@ class Cooccurrence:
 
     def pooled(self) -> "Cooccurrence":
         """The counts of all those cohorts together. No occurrence may be in two of them."""
-        nodes = self.nodes.groupBy(NODE).agg(F.sum(FREQUENCY).alias(FREQUENCY))
+        giants = [self.giant_sets.union(F.col(GIANTS)).alias(GIANTS)] if self.giant_count else []
+        nodes = self.nodes.groupBy(NODE).agg(F.sum(FREQUENCY).alias(FREQUENCY), *giants)
         nodes = nodes.withColumn(COHORT, self.cohorts().agg(F.sum(COHORT)).scalar())
-        listed = self.fully_listed().listed.groupBy(X, Y).agg(F.sum("fxy").alias("fxy"))
-        return Cooccurrence(*materialize_all(nodes, listed))
+        listed = self.listed.groupBy(X, Y).agg(F.sum("fxy").alias("fxy"))
+        return Cooccurrence(*materialize_all(nodes, listed), giant_count=self.giant_count)
 
     def require_one_cohort(self) -> None:
         if self.by:
-            raise ValueError("pairs that never meet are defined for one cohort only")
+            raise ValueError("tables of all pairs are defined for one cohort only")
+
+    def _node(self) -> Column:
+        return F.struct(NODE, FREQUENCY, self.giant_bits(), COHORT)
 
     def _classified(self) -> DataFrame:
         """Each node with its ``class``: all that the counts of its unlisted pairs depend on."""
         return self.nodes.select(NODE, F.struct(FREQUENCY, self.giant_bits(), COHORT).alias(CLASS))
 
-    def _class_counts(self) -> dict[str, Column]:
-        """The four counts of an unlisted pair between the classes ``x`` and ``y``."""
+    def _unlisted_counts(self) -> dict[str, Column]:
+        """The four counts of an unlisted pair between the classes, or the nodes, ``x`` and ``y``."""
         x, y = F.col("x"), F.col("y")
-        return dict(zip(COUNTS, (x[FREQUENCY], y[FREQUENCY], self._shared_giants(x[GIANTS], y[GIANTS]), x[COHORT])))
+        return dict(zip(COUNTS, (x[FREQUENCY], y[FREQUENCY], self.giant_sets.shared(x[GIANTS], y[GIANTS]), x[COHORT])))
+
+    def _from_ends(self, generated: DataFrame) -> DataFrame:
+        fx, fy, shared, cohort = self._unlisted_counts().values()
+        pairs = generated.select(*self.by, f"x.{NODE}", f"y.{NODE}", fx, fy, F.col("fxy") + shared, cohort)
+        return pairs.toDF(*self.pair_columns)
+
+    def _with_counts(self, pairs: DataFrame) -> DataFrame:
+        xs = self.nodes.select(*self.by, NODE, FREQUENCY, self.giant_bits(), COHORT)
+        xs = xs.toDF(*self.by, X, "fx", "x_giants", COHORT)
+        joined = lookup_ends(pairs, xs, xs.drop(COHORT).toDF(*self.by, Y, "fy", "y_giants"), self.by)
+        ends = F.col("x_giants"), F.col("y_giants")
+        shared = self.giant_sets.shared(*ends)
+        added = {"fxy": F.col("fxy") + shared, SHARED: shared, GIANT: self.giant_sets.first_shared(*ends)}
+        rest = [column for column in pairs.columns if column not in (*self.by, X, Y)]
+        return joined.withColumns(added).select(*self.by, X, Y, "fx", "fy", *rest, COHORT, SHARED, GIANT)
 
-    def _shared_giants(self, ours: Column, theirs: Column) -> Column:
-        return F.bit_count(ours.bitwiseAND(theirs)) if self.giant_count else F.lit(0)
+    def _pairs_in_giants(self, min_shared: int) -> DataFrame:
+        """The pair-count table of the pairs that share so many giants. Each is generated by the first of those."""
+        sets, group = self.giant_sets, [*self.by, GIANT]
+        held = self.nodes.where(sets.size(F.col(GIANTS)) >= min_shared)
+        members = held.withColumn(GIANT, F.explode(sets.numbers(F.col(GIANTS))))
+        sizes = dict(members.groupBy(*group).count().groupBy(GIANT).max("count").collect())
+        blocks = F.lit([sizes.get(giant, 0) // STRANGER_BLOCK_SIZE + 1 for giant in range(self.giant_count)])
+        tasks = task_count(held.sparkSession, sum(size**2 for size in sizes.values()), PAIRS_PER_TASK)
 
-    def _pairs_in_giants(self, min_count: int) -> DataFrame:
-        """Pairs with ``fxy`` 0, some repeated, that include all those which share ``min_count`` giants."""
-        members = self.nodes.where(F.bit_count(GIANTS) >= min_count)
-        held = members.withColumn(OCCURRENCE, every_bucket(self.giant_count))
-        pairs = pack_occurrences(held.where(F.getbit(GIANTS, F.col(OCCURRENCE)) == 1)).pairs()
-        return pairs.select("x", "y", F.lit(0)).toDF(X, Y, "fxy")
+        listed = self.listed_counts.where(F.col(SHARED) >= min_shared).withColumn("fxy", F.col("fxy") - F.col(SHARED))
+        pairs = generate_pairs(members, self._node(), listed, group, blocks[F.col(GIANT)], tasks)
+        ends = F.col("x")[GIANTS], F.col("y")[GIANTS]
+        is_wanted = (sets.first_shared(*ends) == F.col(GIANT)) & (sets.shared(*ends) >= min_shared)
+        return self._from_ends(pairs.where(is_wanted))
 
 
 def count_cooccurrence(incidence: DataFrame, by: Sequence[str] = ()) -> Cooccurrence:
@@ -231,21 +241,18 @@ def pack_occurrences(incidence: DataFrame, by: Sequence[str] = ()) -> Baskets:
 
 
 def count_baskets(baskets: Baskets) -> Cooccurrence:
-    """Count packed occurrences. Any further group columns divide them into cohorts, whose pairs are all listed."""
-    baskets = baskets.stored()
+    """Count packed occurrences. Any further group columns divide them into cohorts, each with giants of its own."""
+    baskets, giant_count = baskets.stored().number_largest(MAX_GIANTS, GIANT)
     by = [column for column in baskets.group if column != OCCURRENCE]
-    giants = [] if by else [row[OCCURRENCE] for row in baskets.largest_split(MAX_GIANTS)]
     tallies, ordinary = [F.count("*").alias(FREQUENCY)], baskets
-    if giants:
-        position = F.array_position(F.lit(giants), F.col(OCCURRENCE)).cast("int")
-        bits = F.array(*(F.lit(bit).cast("long") for bit in [0, *(1 << index for index in range(len(giants)))]))
-        tallies.append(F.bit_or(bits[position]).alias(GIANTS))
-        ordinary = baskets.only(position == 0)
+    if giant_count:
+        tallies.append(BitSets(giant_count).collect(GIANT).alias(GIANTS))
+        ordinary = baskets.only(F.col(GIANT).isNull())
 
-    nodes = baskets.members(NODE).groupBy(*by, NODE).agg(*tallies)
+    nodes = baskets.blocks.withColumn(NODE, F.explode(MEMBERS)).groupBy(*by, NODE).agg(*tallies)
     cohorts = baskets.groups().groupBy(*by).agg(F.count("*").alias(COHORT))
     nodes = nodes.join(cohorts, by, "left") if by else nodes.withColumn(COHORT, cohorts.scalar())
-    return Cooccurrence(*materialize_all(nodes, count_pairs(ordinary.pairs(), by)), tuple(by), len(giants))
+    return Cooccurrence(*materialize_all(nodes, count_pairs(ordinary.pairs(), by)), tuple(by), giant_count)
 
 
 def count_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,12 +1,12 @@
 """A join that keeps its tasks even when a few keys hold most of the rows, whatever the session's settings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.columns import quoted
+from pairloom.columns import X, Y, quoted
 from pairloom.functions.hashing import bucket, every_bucket
 from pairloom.workspace import shuffle_partitions
 
@@ -34,6 +34,12 @@ def lookup(
     return hot.join(rows, table, how, spread_by)
 
 
+def lookup_ends(pairs: DataFrame, xs: DataFrame, ys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Left-join a table to each end of ``pairs``, spreading the pairs of a hub over tasks by their other end."""
+    with_x = lookup(pairs, xs, [*by, X], "left", spread_by=[Y])
+    return lookup(with_x, ys, [*by, Y], "left", spread_by=[X], count_in=pairs)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would fill half a task, for loops that count them once and join many times.
@@ -60,17 +66,22 @@ class HotKeys:
     def join(self, rows: DataFrame, table: DataFrame, how: str, spread_by: Sequence[Column | str] = ()) -> DataFrame:
         if self.salts is None:
             return rows.join(table, self.keys, how)
-        key_hash, salts, salt = (unused_name(name, rows, table) for name in ("key_hash", "salts", "salt"))
-        fields = rows.select(self.keys).schema.toNullable()
-        hashed = F.xxhash64(*(F.col(key).try_cast(field.dataType) for key, field in zip(self.keys, fields)))
-        hot = F.broadcast(self.salts.toDF(key_hash, salts))
+        salt = unused_name("salt", rows, table)
+        copies = self._salted(table, rows, salt, every_bucket)
+        return self.spread(rows, salt, spread_by).join(copies, [*self.keys, salt], how).drop(salt)
 
-        def salted(side: DataFrame, value: Column) -> DataFrame:
-            marked = side.withColumn(key_hash, hashed).join(hot, key_hash, "left")
-            return marked.withColumn(salts, F.coalesce(salts, F.lit(1))).withColumn(salt, value).drop(key_hash, salts)
+    def spread(self, rows: DataFrame, salt: str, spread_by: Sequence[Column | str] = ()) -> DataFrame:
+        """Add the column ``salt``, which splits the rows of each hot key and is 0 for all others."""
+        if self.salts is None:
+            return rows.withColumn(salt, F.lit(0))
+        return self._salted(rows, rows, salt, lambda salts: bucket(salts, *(spread_by or _hashable_columns(rows))))
 
-        spread = salted(rows, bucket(F.col(salts), *(spread_by or _hashable_columns(rows))))
-        return spread.join(salted(table, every_bucket(F.col(salts))), [*self.keys, salt], how).drop(salt)
+    def _salted(self, side: DataFrame, counted: DataFrame, salt: str, value: Callable[[Column], Column]) -> DataFrame:
+        key_hash, salts = unused_name("key_hash", side), unused_name("salts", side)
+        fields = counted.select(self.keys).schema.toNullable()
+        hashed = F.xxhash64(*(F.col(key).try_cast(field.dataType) for key, field in zip(self.keys, fields)))
+        marked = side.withColumn(key_hash, hashed).join(F.broadcast(self.salts.toDF(key_hash, salts)), key_hash, "left")
+        return marked.withColumn(salt, value(F.coalesce(salts, F.lit(1)))).drop(key_hash, salts)
 
 
 def will_be_broadcast(table: DataFrame) -> bool:

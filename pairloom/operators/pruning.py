@@ -1,21 +1,18 @@
-"""Each node's best edges among all pairs, including pairs that never meet."""
+"""Each node's best edges among all pairs, including pairs that never meet. Cohorts are scaled and pruned apart."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pairloom.columns import COHORT, X, Y
-from pairloom.functions.scaling import log_scaled, rank_key
+from pairloom.columns import X, Y
 from pairloom.functions.scores import DEFAULT_SCORES, Score, numbered, score_names
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions
-from pairloom.operators.ranking import BEST_RANK, keep_top_n, rank_neighbors
+from pairloom.operators.rank_counting import count_ranks
+from pairloom.operators.ranking import BEST_RANK, keep_top_n
 from pairloom.operators.regularity import require_regular
-from pairloom.operators.scoring import add_scores, log_max_name, pair_table, scale_scores
-from pairloom.operators.unlisted import count_frequent, leading_unlisted
-from pairloom.workspace import materialize, task_count
-
-_SEARCHES_PER_TASK = 1_000_000
+from pairloom.operators.scoring import add_scores, divisors, scale_scores
+from pairloom.operators.unlisted import leading_unlisted
+from pairloom.workspace import materialize
 
 
 def contending_counts(
@@ -23,23 +20,43 @@ def contending_counts(
 ) -> DataFrame:
     """A pair-count table that includes each ``x`` node's ``n`` best pairs under each score, and so the overall best.
 
-    With regular scores it is about as large as the listed pairs; any other score has to see every pair.
+    It has the listed pairs and a few others per node, whatever the scores.
     """
     if n < 1:
         raise ValueError(f"the number of edges to keep must be positive: {n}")
-    if not all(score.regular for score in scores) or (observed_only and not counts.giant_count):
-        return pair_table(counts, symmetric, observed_only)
-    require_regular(counts, scores)
-    listed = both_directions(counts.listed) if symmetric else counts.listed
-    return counts.complete(listed.unionByName(materialize(leading_unlisted(counts, n, symmetric, observed_only))))
+    listed = counts.listed_counts.select(counts.pair_columns)
+    listed = both_directions(listed) if symmetric else listed
+    if observed_only and not counts.giant_count:
+        return listed
+    require_regular(counts, [score for score in scores if score.regular])
+    return listed.union(leading_unlisted(counts, n, scores, symmetric, observed_only))
 
 
-def contenders(
-    counts: Cooccurrence, n: int, scores: Sequence[Score], symmetric: bool = False, observed_only: bool = False
-) -> DataFrame:
-    """``contending_counts`` with the ``numbered`` scores, scaled exactly as if no pair had been left out."""
-    pairs, scores = contending_counts(counts, n, scores, symmetric, observed_only), numbered(scores)
-    return scale_scores(add_scores(pairs, scores), scores)
+class Contenders:
+    """``contending_counts``, scored and stored once. ``pairs`` has their ids, ``fx``, ``fy`` and scaled scores.
+
+    The scores have their ``numbered`` ``names``, and are scaled exactly as if no pair had been left out.
+    """
+
+    def __init__(
+        self,
+        counts: Cooccurrence,
+        n: int,
+        scores: Sequence[Score],
+        symmetric: bool = False,
+        observed_only: bool = False,
+    ):
+        self._scores, self._by = numbered(scores), counts.by
+        self.names = score_names(self._scores)
+        ends = [*counts.by, X, Y, "fx", "fy"]
+        scored = add_scores(contending_counts(counts, n, scores, symmetric, observed_only), self._scores)
+        scored = materialize(scored.select(*ends, *(score.raw_name for score in self._scores)))
+        self._maxima = divisors(scored, self._scores, counts.by)
+        self.pairs = scale_scores(scored, self._scores, counts.by, self._maxima).select(*ends, *self.names)
+
+    def add_scaled(self, pair_counts: DataFrame) -> DataFrame:
+        """Score any other counts on the same scale."""
+        return scale_scores(add_scores(pair_counts, self._scores), self._scores, self._by, self._maxima)
 
 
 def top_edges(
@@ -53,83 +70,18 @@ def top_edges(
 
     A node ranks only the nodes with a larger id, unless ``symmetric``, and strangers too, unless ``observed_only``.
     """
-    names = score_names(scores, beside=[BEST_RANK])
-    pairs = contenders(counts, n, scores, symmetric, observed_only).select(X, Y, *score_names(numbered(scores)))
-    return keep_top_n(pairs.toDF(X, Y, *names), names, n)
+    names = score_names(scores, beside=[*counts.by, BEST_RANK])
+    pairs = Contenders(counts, n, scores, symmetric, observed_only).pairs.drop("fx", "fy")
+    return keep_top_n(pairs.toDF(*counts.by, X, Y, *names), names, n, counts.by)
 
 
 def ranked_top_edges(
     counts: Cooccurrence, n: int, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False
 ) -> DataFrame:
-    """``top_edges`` with each edge's rank under every score, as ``<name>_rank``, among all of its node's pairs.
-
-    With regular scores, the strangers ahead of an edge are counted from their frequencies instead of being scored.
-    """
-    names = score_names(scores, beside=[f"{score.name}_rank" for score in scores])
-    counts = counts.fully_listed()
-    pairs, scores = contenders(counts, n, scores, symmetric), numbered(scores)
-    private = score_names(scores)
-    if all(score.regular for score in scores):
-        ranked = _ranked_by_counting(counts, pairs, n, scores, symmetric)
-    else:
-        best_rank = F.array_min(F.array(*(f"{name}_rank" for name in private)))
-        ranked = rank_neighbors(pairs.select(X, Y, *private), private).where(best_rank <= n)
-    return ranked.toDF(X, Y, *names, *(f"{name}_rank" for name in names))
-
-
-def _ranked_by_counting(
-    counts: Cooccurrence, pairs: DataFrame, n: int, scores: Sequence[Score], symmetric: bool
-) -> DataFrame:
-    """Count the nodes ahead of each kept edge as if all were strangers, and correct that for the listed partners."""
-    names = score_names(scores)
-    keys = F.array(*(_key(F.col(name)) for name in names))
-    tasks = task_count(pairs.sparkSession, counts.node_count * n * len(scores) ** 2, _SEARCHES_PER_TASK)
-    kept = keep_top_n(pairs.select(X, Y, "fx", COHORT, *names, *map(log_max_name, scores)), names, n)
-    bars = F.concat(*map(_frequencies_to_match, scores))
-    kept = materialize(kept.repartition(tasks, X).select(X, Y, *names, keys.alias("keys"), bars.alias("bars")))
-
-    def correction(index: int) -> Column:
-        loses_ties = (F.col("rival") > F.col(Y)).cast("int")
-        is_ahead = F.col("rival_keys")[index] >= F.col("keys")[index] + loses_ties
-        was_counted = F.col("fy") >= F.col("bars")[2 * index + loses_ties]
-        return is_ahead.cast("long") - was_counted.cast("long")
-
-    partners = pairs.where(F.col("fxy") > 0).select(X, F.col(Y).alias("rival"), "fy", keys.alias("rival_keys"))
-    rivals = partners.join(kept, X).where(F.col("rival") != F.col(Y))
-    corrections = rivals.select(X, Y, *map(correction, range(len(names))))
-    strangers = count_frequent(counts, kept.select(X, Y, "bars"), symmetric)
-    ahead = strangers.select(X, Y, *(F.col("ahead")[index].alias(name) for index, name in enumerate(names)))
-    ranks = ahead.union(corrections).groupBy(X, Y).agg(*((F.sum(name) + 1).alias(f"{name}_rank") for name in names))
-    return kept.select(X, Y, *names).join(ranks, [X, Y])
-
-
-def _key(scaled: Column) -> Column:
-    """The rank key of a scaled score, with a missing one below all others."""
-    return F.coalesce(rank_key(scaled), F.lit(-1.0))
-
-
-def _frequencies_to_match(score: Score) -> Column:
-    """The least frequencies at which a stranger of ``x`` ties with this edge, and beats it.
-
-    A stranger's score never falls as its frequency grows, so each is found by bisection: the highest frequency that
-    is still too low is built up bit by bit, from the top bit down.
-    """
-    most = (F.col(COHORT) - F.col("fx")).cast("double")
-    bits = F.sequence(F.floor(F.log2(most + 1)), F.lit(0))
-
-    def stranger_key(frequency: Column) -> Column:
-        return _key(log_scaled(score.of("fx", frequency, F.lit(0), COHORT), F.col(log_max_name(score))))
-
-    def reaches(frequency: Column, key: Column) -> Column:
-        # Passing the frequency through an array computes it once, however often the formula names it.
-        return F.transform(F.array(frequency), stranger_key)[0] >= key
-
-    def least_reaching(key: Column) -> Column:
-        def try_bit(too_low: Column, bit: Column) -> Column:
-            trial = F.least(too_low + F.pow(F.lit(2.0), bit), most)
-            return F.when(reaches(trial, key), too_low).otherwise(trial)
-
-        return F.when((most > 0) & reaches(most, key), F.aggregate(bits, F.lit(0.0), try_bit)).otherwise(most) + 1
-
-    own_key = _key(F.col(score.name))
-    return F.transform(F.array(own_key, own_key + 1), least_reaching)
+    """``top_edges`` with each edge's rank under every score, as ``<name>_rank``, among all of its node's pairs."""
+    pair, ranks = [*counts.by, X, Y], [f"{score.name}_rank" for score in scores]
+    names = score_names(scores, beside=[*counts.by, *ranks])
+    field = Contenders(counts, n, scores, symmetric)
+    kept = materialize(keep_top_n(field.pairs, field.names, n, counts.by))
+    ranked = count_ranks(counts, kept, field.pairs, field.names, field.add_scaled, symmetric)
+    return kept.select(*pair, *field.names).join(ranked, pair).toDF(*pair, *names, *ranks)

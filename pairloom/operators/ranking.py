@@ -42,20 +42,24 @@ def top_of_large_groups(rows: DataFrame, group: Sequence[str], score: str, ties:
     return top_per_group(passing.select(rows.columns), group, score, ties, n)
 
 
-def top_under_each(edges: DataFrame, names: Sequence[str], n: int) -> DataFrame:
+def top_under_each(edges: DataFrame, names: Sequence[str], n: int, by: Sequence[str] = ()) -> DataFrame:
     """Each node's ``n`` best edges under each named score: one row per edge and ``score_index``, with its ``place``."""
     # Bringing each node's rows together first is cheap, and halves the time of the larger sort that follows.
     by_score = edges.sortWithinPartitions(X).select("*", F.posexplode(F.array(*names)).alias("score_index", "_score"))
-    return top_per_group(by_score, [X, "score_index"], "_score", [Y], n).drop("_score")
+    return top_per_group(by_score, [X, *by, "score_index"], "_score", [Y], n).drop("_score")
 
 
-def keep_top_n(edges: DataFrame, names: Sequence[str], n: int) -> DataFrame:
-    """The edges among their ``x`` node's ``n`` best under any named score, with the smallest rank as ``best_rank``."""
+def keep_top_n(edges: DataFrame, names: Sequence[str], n: int, by: Sequence[str] = ()) -> DataFrame:
+    """The edges among their ``x`` node's ``n`` best under any named score, with the smallest rank as ``best_rank``.
+
+    Each value of the ``by`` columns is ranked apart.
+    """
     if BEST_RANK in map(str.lower, edges.columns):
         raise ValueError(f"the edges already have a column {BEST_RANK}")
     # Under positional names, no column of the caller's can be overwritten by a working one.
     private = {name: name if name in (X, Y) else f"column{position}" for position, name in enumerate(edges.columns)}
-    best = top_under_each(edges.toDF(*private.values()), [private[name] for name in names], n)
+    names, by = ([private[name] for name in given] for given in (names, by))
+    best = top_under_each(edges.toDF(*private.values()), names, n, by)
     return best.groupBy(*private.values()).agg(F.min(PLACE)).toDF(*edges.columns, BEST_RANK)
 
 

@@ -33,10 +33,12 @@ def require_regular(counts: Cooccurrence, scores: Sequence[Score]) -> None:
 
 def _possible_counts(counts: Cooccurrence) -> DataFrame:
     """Each two frequencies at each number of shared giants. n facts have fewer than sqrt(2n) distinct frequencies."""
-    classes = counts.nodes.select(F.col(FREQUENCY).alias("fx"), COHORT).distinct()
-    tasks = task_count(classes.sparkSession, classes.count() ** 2 * (counts.giant_count + 1), PAIRS_PER_TASK)
-    rows = classes.repartition(tasks, "fx").withColumn("fxy", every_bucket(counts.giant_count + 1))
-    rows = rows.withColumn("fy", classes.agg(F.collect_list("fx")).scalar()).withColumn("fy", F.explode("fy"))
+    levels = F.max(counts.giant_sets.size(counts.giant_bits())) + 1
+    classes = counts.nodes.groupBy(F.col(FREQUENCY).alias("fx"), COHORT).agg(levels.alias("levels"))
+    work = classes.agg(F.count("*") * F.sum("levels")).first()[0]
+    rows = classes.repartition(task_count(classes.sparkSession, work or 0, PAIRS_PER_TASK), "fx")
+    rows = rows.withColumns({"fxy": every_bucket(F.col("levels")), "fy": classes.agg(F.collect_set("fx")).scalar()})
+    rows = rows.withColumn("fy", F.explode("fy"))
     return rows.where(f"fxy <= least(fx, fy) AND fx + fy - fxy <= {COHORT}")
 
 
@@ -44,7 +46,7 @@ def _breaks_promise(score: Score) -> Column:
     value, mirrored = (
         F.coalesce(scalable(score.of(*ends, "fxy", COHORT)), F.lit(-1.0)) for ends in (("fx", "fy"), ("fy", "fx"))
     )
-    as_fy_grows = Window.partitionBy("fx", "fxy").orderBy("fy")
+    as_fy_grows = Window.partitionBy("fx", "fxy", COHORT).orderBy("fy")
     slack = _NOISE * F.greatest(F.abs(value), F.lit(1.0))
     previous = F.lag(value).over(as_fy_grows)
     falls = value < previous - slack

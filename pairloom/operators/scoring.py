@@ -9,6 +9,7 @@ from pairloom.columns import X, Y
 from pairloom.functions.scaling import log_scaled, scalable
 from pairloom.functions.scores import DEFAULT_SCORES, Score, is_built_in, numbered, score_names
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions, count_cooccurrence
+from pairloom.operators.lookup import lookup
 from pairloom.workspace import concurrently, materialize
 
 
@@ -28,21 +29,27 @@ def log_maxima(scored: DataFrame, scores: Sequence[Score] = DEFAULT_SCORES, by:
     return scored.groupBy(*by).agg(*maxima)
 
 
+def divisors(scored: DataFrame, scores: Sequence[Score], by: Sequence[str] = ()) -> Row | DataFrame:
+    """``log_maxima``, computed: one row, or with ``by`` columns a stored table."""
+    maxima = log_maxima(scored, scores, by)
+    return materialize(maxima) if by else maxima.first()
+
+
 def scale_scores(
     scored: DataFrame,
     scores: Sequence[Score] = DEFAULT_SCORES,
     by: Sequence[str] = (),
-    maxima: Row | None = None,
+    maxima: Row | DataFrame | None = None,
 ) -> DataFrame:
     """Add each score scaled to [0, 1] under its own name. A negative or undefined raw score becomes null.
 
-    The divisors are the rows' own ``log_maxima``, within each value of ``by``, unless ``maxima`` gives others.
+    The divisors are the rows' own, within each value of ``by``, unless ``maxima`` gives others.
     """
     score_names(scores, beside=[*scored.columns, *map(log_max_name, scores)])
-    if by and maxima is None:
-        scored = scored.join(materialize(log_maxima(scored, scores, by)), list(by), "left")
+    maxima = divisors(scored, scores, by) if maxima is None else maxima
+    if isinstance(maxima, DataFrame):
+        scored = lookup(scored, maxima, by, "left")
     else:
-        maxima = maxima or log_maxima(scored, scores).first()
         scored = scored.withColumns({name: F.lit(top).cast("double") for name, top in maxima.asDict().items()})
     return scored.withColumns(
         {score.name: log_scaled(scalable(F.col(score.raw_name)), F.col(log_max_name(score))) for score in scores}
@@ -66,15 +73,20 @@ def scored_edges(
 
 
 def unpruned_edges(
-    counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False, observed_only: bool = False
+    counts: Cooccurrence,
+    scores: Sequence[Score] = DEFAULT_SCORES,
+    symmetric: bool = False,
+    observed_only: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The edge table of ``pair_table``. A table of all pairs is scaled on its profiles, and so generated only once."""
+    """The edge table of ``pair_table``. Unlisted pairs are scaled on their profiles, and so generated only once."""
+    is_listed = observed_only and not counts.giant_count
     pairs, maxima = concurrently(
         counts.nodes.sparkSession,
         lambda: pair_table(counts, symmetric, observed_only),
-        lambda: None if observed_only else score_maxima(profiles_for(counts, scores, symmetric), scores),
+        lambda: None if is_listed else score_maxima(profiles_for(counts, scores, symmetric, observed_only), scores),
     )
-    return scored_edges(pairs, scores, maxima=maxima)
+    return scored_edges(pairs, scores, keep=keep, maxima=maxima)
 
 
 def score_maxima(profiles: DataFrame, scores: Sequence[Score]) -> Row:
@@ -82,12 +94,14 @@ def score_maxima(profiles: DataFrame, scores: Sequence[Score]) -> Row:
     return log_maxima(add_scores(profiles, numbered(scores)), numbered(scores)).first()
 
 
-def profiles_for(counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False) -> DataFrame:
-    """Count profiles on which ``scores`` take the same values as on all pairs.
+def profiles_for(
+    counts: Cooccurrence, scores: Sequence[Score] = DEFAULT_SCORES, symmetric: bool = False, observed_only: bool = False
+) -> DataFrame:
+    """Count profiles on which ``scores`` take the same values as on ``pair_table``.
 
     The built-in scores do not care which of two strangers is ``x``. Any other might.
     """
-    profiles = counts.profiles(directed=not (symmetric or all(map(is_built_in, scores))))
+    profiles = counts.profiles(not (symmetric or all(map(is_built_in, scores))), observed_only)
     return both_directions(profiles) if symmetric else profiles
 
 

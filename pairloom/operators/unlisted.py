@@ -1,201 +1,125 @@
-"""Rank a node's unlisted pairs, with the nodes it meets never or only in giants, without scoring them all.
+"""Find the few unlisted pairs that can be among a node's best, without a row for each of the others."""
 
-Under a ``regular`` score, the standing of such a pair depends only on the other node's frequency, id and giants. So
-a task needs just a block of the vocabulary, as arrays in id order, and the listed partners that a band of nodes has
-in that block. Bands and blocks are bounded, and Spark shuffles one of each, a *tile*, to a task.
-"""
-
-import math
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
-from itertools import product
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
-
-from pairloom.columns import FREQUENCY, NODE, X, Y
-from pairloom.functions.arrays import from_matrix, to_matrix
-from pairloom.functions.hashing import bucket, every_bucket
-from pairloom.operators.cooccurrence import GIANTS, Cooccurrence, both_directions
-from pairloom.workspace import concurrently, task_count
 
-BLOCK_NODES = 262_144
-BAND_NODES = 16_384
-TILE_PARTNERS = 4_000_000
+from pairloom.columns import COHORT, COUNTS, FREQUENCY, X, Y
+from pairloom.functions.scaling import scalable
+from pairloom.functions.scores import Score
+from pairloom.operators.cooccurrence import Cooccurrence, both_directions
+from pairloom.operators.tiles import MISSING, VALUES, Tile, map_tiles
 
 _FIRST_SPAN = 256
 _NOTHING = np.empty(0, np.int64)
 
 
-def leading_unlisted(counts: Cooccurrence, n: int, symmetric: bool = False, observed_only: bool = False) -> DataFrame:
-    """A few unlisted pairs per node, with ``fxy`` 0, that include its ``n`` best under every regular score.
-
-    A stranger is left out only if ``n`` others have a smaller id and at least its frequency, which outranks it
-    whatever the score and however ties fall. Among nodes that share equally many giants with the asking one, rarity
-    can win too, so there must also be ``n`` with a smaller id and at most its frequency. Unless ``symmetric``, a
-    node considers only larger ids.
-    """
-    partners = both_directions(counts.listed) if symmetric else counts.listed
-    askers = counts.nodes.select(F.col(NODE).alias(X), counts.giant_bits())
-    pick = partial(_pick_leaders, n=n, symmetric=symmetric, observed_only=observed_only)
-    leaders = _by_tile(counts, askers, partners.select(X, Y), pick, counts.listed.select(X, Y).schema)
-    return leaders.withColumn("fxy", F.lit(0).cast("long"))
-
-
-def count_frequent(counts: Cooccurrence, edges: DataFrame, symmetric: bool = False) -> DataFrame:
-    """For each edge and block, how many nodes would rank ``ahead`` of it, per score, if ``x`` met none of them.
+def leading_unlisted(
+    counts: Cooccurrence, n: int, scores: Sequence[Score], symmetric: bool = False, observed_only: bool = False
+) -> DataFrame:
+    """The pair-count table of a few unlisted pairs per node, which include its ``n`` best under every score.
 
-    ``edges`` has ``bars``: per score, the frequency from which a stranger ties with the edge, then that from which it
-    beats it. The edge's own ends are not counted, nor, unless ``symmetric``, the nodes before ``x``.
+    A pair is left out only if ``n`` others have a smaller id and at least its *merit*, which outranks it however
+    scores are scaled and ties fall. Under ``regular`` scores the merit of a stranger is its frequency, and among
+    nodes that share equally many giants rarity is a second one. Any other score is computed for all pairs of frequency
+    classes, and is its own merit. Unless ``symmetric``, a node considers only larger ids.
     """
-    schema = StructType(counts.listed.select(X, Y).schema.fields).add("ahead", ArrayType(LongType()))
-    return _by_tile(counts, edges, edges.limit(0), partial(_count_frequent, symmetric=symmetric), schema)
-
-
-def _by_tile(
-    counts: Cooccurrence,
-    askers: DataFrame,
-    partners: DataFrame,
-    work: Callable[["_Tile"], pa.Table],
-    schema: StructType,
-) -> DataFrame:
-    counts.require_one_cohort()
-    spark = counts.nodes.sparkSession
-    node_count, listed_count = concurrently(spark, lambda: counts.node_count, lambda: counts.listed_count)
-    blocks = max(1, math.ceil(node_count / BLOCK_NODES))
-    bands = max(math.ceil(node_count / BAND_NODES), task_count(spark, listed_count / blocks, TILE_PARTNERS))
-    vocabulary = counts.nodes.select(
-        NODE, FREQUENCY, counts.giant_bits(), bucket(blocks, NODE).alias("block"), every_bucket(bands).alias("band")
-    )
-    rows = (
-        askers.select("*", F.lit(True).alias("asks"), every_bucket(blocks).alias("block"))
-        .unionByName(partners.withColumns({"asks": F.lit(False), "block": bucket(blocks, Y)}), allowMissingColumns=True)
-        .withColumn("band", bucket(bands, X))
-    )
-    if node_count > BAND_NODES:
-        # The work then outgrows the bytes by which Spark would size the tasks.
-        tasks = task_count(spark, bands * blocks, 1)
-        vocabulary, rows = (side.repartition(tasks, "band", "block") for side in (vocabulary, rows))
-    tiles = vocabulary.groupBy("band", "block").cogroup(rows.groupBy("band", "block"))
-    return tiles.applyInArrow(lambda block, band: work(_Tile(block, band)), schema)
-
-
-class _Tile:
-    """One block of the vocabulary in id order, with the asking rows and the listed partners of one band of nodes."""
-
-    def __init__(self, block: pa.Table, band: pa.Table):
-        self.block = block.sort_by(NODE)
-        self.ids = self.block[NODE].to_numpy()
-        self.frequencies = self.block[FREQUENCY].to_numpy()
-        self.askers = band.filter(band["asks"]).sort_by(X)
-        self.nodes = self.askers[X].unique()
-        self.partners = band.filter(pc.and_not(pc.is_in(band[X], self.nodes), band["asks"])).sort_by(X)
-        self.partner_positions = pc.index_in(self.partners[Y], self.block[NODE]).to_numpy()
-
-    def by_node(self) -> Iterator[tuple[int, np.ndarray]]:
-        """For each asking node, the first position after it, and the positions of itself and of its partners."""
-        before, after = self.around(self.nodes)
-        bounds = np.searchsorted(pc.index_in(self.partners[X], self.nodes).to_numpy(), np.arange(len(self.nodes) + 1))
-        for own, later, first, last in zip(before, after, bounds, bounds[1:]):
-            yield later, np.append(self.partner_positions[first:last], np.arange(own, later))
-
-    def around(self, nodes: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """How many ids of the block lie below each of ``nodes``, and how many lie not above it."""
-        ids = nodes.to_numpy(zero_copy_only=False)
-        return np.searchsorted(self.ids, ids), np.searchsorted(self.ids, ids, side="right")
+    irregular = [score for score in scores if not score.regular]
+
+    def add_merits(classes: DataFrame) -> DataFrame:
+        merits = (F.coalesce(scalable(score.of()), F.lit(MISSING)) for score in irregular)
+        return classes.withColumn(VALUES, F.array(*merits))
+
+    listed = counts.listed_counts.select(*counts.by, X, Y, "fx", "fy")
+    pick = partial(_pick_leaders, n, len(irregular) < len(scores), len(irregular), symmetric, observed_only)
+    fields = ", ".join(f"{count} long" for count in COUNTS)
+    partners = both_directions(listed) if symmetric else listed
+    return map_tiles(counts, pick, fields, partners, add_values=add_merits if irregular else None)
+
+
+def _pick_leaders(n: int, any_regular: bool, irregular: int, symmetric: bool, observed_only: bool, tile: Tile) -> dict:
+    everyone, struck = _Field(tile, np.arange(len(tile.members))), np.zeros(len(tile.members), bool)
+    level_of, picks = np.zeros(len(tile.members), np.int64), [(_NOTHING,) * 3]
+    for askers in tile.askers_by_giants():
+        level_of[askers.sharers] = askers.levels
+        fields = {level: _Field(tile, positions) for level, positions in askers.fields().items()}
+        if not observed_only:
+            # A walk steps over a few sharers at less cost than it takes to make a field without them.
+            is_crowded = 4 * len(askers.sharers) > len(level_of)
+            fields[0] = _Field(tile, np.flatnonzero(level_of == 0)) if is_crowded else everyone
+        by_frequency = [
+            _Contest(field, level, sign * tile.frequencies)
+            for level, field in fields.items()
+            for sign in ((1, -1) if level else (1,))
+            if any_regular
+        ]
+        for frequency, rows in askers.by_frequency.items():
+            contests = list(by_frequency)
+            if irregular:
+                merits = tile.class_values(frequency, max(fields, default=0), irregular)
+                contests += [_Contest(field, level, own) for level, field in fields.items() for own in merits[level].T]
+            for row in rows:
+                first, listed = 0 if symmetric else tile.own_ends[row], tile.not_unlisted(row)
+                struck[listed] = True
+                found = [contest.unbeaten(first, struck, level_of, n) for contest in contests]
+                struck[listed] = False
+                leaders = np.unique(np.concatenate([_NOTHING, *found]))
+                picks.append((np.full(len(leaders), row), leaders, level_of[leaders]))
+        level_of[askers.sharers] = 0
+
+    rows, positions, levels = map(np.concatenate, zip(*picks))
+    xs, ys = tile.askers.select([X, FREQUENCY, COHORT]).take(rows), tile.members.select([Y, FREQUENCY]).take(positions)
+    return {X: xs[X], Y: ys[Y]} | dict(zip(COUNTS, (xs[FREQUENCY], ys[FREQUENCY], levels, xs[COHORT])))
+
+
+class _Field:
+    """Some nodes of a block, both in id order and by frequency class."""
+
+    def __init__(self, tile: Tile, positions: np.ndarray):
+        self.positions = positions
+        self.classes, _, self.class_of, self.sizes = np.unique_all(tile.class_of[positions])
+        self._by_class, self._ends = np.argsort(self.class_of), np.cumsum(self.sizes)
+
+    def members(self, classes: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[classes]
+        offsets = np.repeat(self._ends[classes] - sizes.cumsum(), sizes)
+        return self._by_class[offsets + np.arange(len(offsets))]
 
 
 class _Contest:
-    """Nodes of a block that compete on one merit, of which a node can need only those that few before them match."""
+    """The nodes of a field at one level compete on the merit of their classes."""
 
-    def __init__(self, entered: np.ndarray, merits: np.ndarray):
-        self._positions = np.flatnonzero(entered)
-        self._merits = merits[self._positions]
+    def __init__(self, field: _Field, level: int, merits: np.ndarray):
+        self._field, self._level, self._merits = field, level, merits[field.classes]
         self._by_merit = np.argsort(self._merits)
         self._ascending = self._merits[self._by_merit]
+        self._nodes_from = np.append(np.cumsum(field.sizes[self._by_merit][::-1])[::-1], 0)
 
-    def unbeaten(self, first: int, struck: np.ndarray, n: int) -> np.ndarray:
+    def unbeaten(self, first: int, struck: np.ndarray, level_of: np.ndarray, n: int) -> np.ndarray:
         """Walk from ``first``, ``n`` at a time, skipping positions of no more merit than the ``n``-th best so far.
 
-        The bar rises fast. Spans are read in order only until it is cheaper to list all that lie above the bar, so
-        a walk costs about the square root of the block's size.
+        The bar rises fast. Spans are read in order only until it is cheaper to merge the classes that lie above the
+        bar, so a walk costs about the square root of the block's size.
         """
-        kept, bar, span = _NOTHING, 0, _FIRST_SPAN
-        start, end = self._positions.searchsorted(first), len(self._positions)
+        field, kept, bar, span = self._field, _NOTHING, -np.inf, _FIRST_SPAN
+        start, end = field.positions.searchsorted(first), len(field.positions)
         while start < end:
-            above = self._by_merit[self._ascending.searchsorted(bar, side="right") :]
-            if len(above) <= span:
+            beaten = self._ascending.searchsorted(bar, side="right")
+            if self._nodes_from[beaten] <= span:
+                above = field.members(self._by_merit[beaten:])
                 waiting, start = np.sort(above[above >= start]), end
             else:
-                waiting, start = start + np.flatnonzero(self._merits[start : start + span] > bar), start + span
-            waiting, span = waiting[~struck[self._positions[waiting]]], 4 * span
+                waiting, start = start + np.flatnonzero(self._merit(slice(start, start + span)) > bar), start + span
+            positions = field.positions[waiting]
+            waiting, span = waiting[~struck[positions] & (level_of[positions] == self._level)], 4 * span
             while len(waiting):
                 kept, waiting = np.concatenate([kept, waiting[:n]]), waiting[n:]
-                bar = np.sort(self._merits[kept])[-n] if len(kept) >= n else 0
-                waiting = waiting[self._merits[waiting] > bar]
-        return self._positions[kept]
-
-
-def _pick_leaders(tile: _Tile, n: int, symmetric: bool, observed_only: bool) -> pa.Table:
-    block_giants = tile.block[GIANTS].to_numpy()
-    rarities = 1 / tile.frequencies
-
-    @lru_cache(maxsize=8)
-    def contests(own_giants: int) -> list[_Contest]:
-        """For a node in these giants, the others compete in groups that share equally many with it."""
-        shared = np.bitwise_count(block_giants & own_giants)
-        meeting = [shared == level for level in np.flatnonzero(np.bincount(shared)) if level]
-        strangers = [] if observed_only else [(shared == 0, tile.frequencies)]
-        return [_Contest(*field) for field in (*strangers, *product(meeting, (tile.frequencies, rarities)))]
-
-    picks, struck = [], np.zeros(len(tile.ids), bool)
-    for own_giants, (later, listed) in zip(tile.askers[GIANTS].to_pylist(), tile.by_node()):
-        struck[listed] = True
-        found = [contest.unbeaten(0 if symmetric else later, struck, n) for contest in contests(own_giants)]
-        struck[listed] = False
-        picks.append(np.unique(np.concatenate([_NOTHING, *found])))
-    owners = np.repeat(np.arange(len(picks)), [len(pick) for pick in picks])
-    return pa.table({X: tile.nodes.take(owners), Y: tile.block[NODE].take(np.concatenate([_NOTHING, *picks]))})
-
-
-def _count_frequent(tile: _Tile, symmetric: bool) -> pa.Table:
-    edges = tile.askers.select([X, Y])
-    if not len(edges):
-        return edges.append_column("ahead", pa.array([], pa.list_(pa.int64())))
-    bars = to_matrix(tile.askers["bars"])
-    ties, beats = bars[:, ::2], bars[:, 1::2]
-    (x_start, x_end), (y_start, y_end) = (np.array(tile.around(edges[end]))[:, :, None] for end in (X, Y))
-    reaching = _RangeCounter(tile.frequencies).at_least
-
-    # A node with a smaller id than y is ahead on a tie; any other has to beat the edge.
-    ahead = reaching(0 if symmetric else x_end, y_start, ties) + reaching(y_end, len(tile.ids), beats)
-    if symmetric:
-        is_forward = np.asarray(pc.less(edges[X], edges[Y]))[:, None]
-        ahead -= reaching(x_start, x_end, np.where(is_forward, ties, beats))
-    return edges.append_column("ahead", from_matrix(ahead))
-
-
-class _RangeCounter:
-    """A wavelet matrix (Claude and Navarro, 2012): counts large values in many ranges at once, in a step per bit."""
-
-    def __init__(self, values: np.ndarray):
-        self._distinct, ranks = np.unique(values, return_inverse=True)
-        self._levels = []
-        for bit in reversed(range(len(self._distinct).bit_length())):
-            is_zero = (ranks >> bit) & 1 == 0
-            self._levels.append((bit, np.concatenate([[0], np.cumsum(is_zero)])))
-            ranks = np.concatenate([ranks[is_zero], ranks[~is_zero]])
-
-    def at_least(self, starts: np.ndarray | int, ends: np.ndarray | int, bars: np.ndarray) -> np.ndarray:
-        """How many of the values from each start to before each end reach the bar."""
-        ranks = np.searchsorted(self._distinct, bars)
-        counts = np.zeros_like(ranks) + ends - starts
-        for bit, zeros in self._levels:
-            is_one = (ranks >> bit) & 1 == 1
-            counts -= is_one * (zeros[ends] - zeros[starts])
-            starts, ends = (np.where(is_one, zeros[-1] + edge - zeros[edge], zeros[edge]) for edge in (starts, ends))
-        return counts
+                bar = np.sort(self._merit(kept))[-n] if len(kept) >= n else bar
+                waiting = waiting[self._merit(waiting) > bar]
+        return field.positions[kept]
+
+    def _merit(self, nodes: np.ndarray | slice) -> np.ndarray:
+        return self._merits[self._field.class_of[nodes]]

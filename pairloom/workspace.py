@@ -8,6 +8,7 @@ it. Results that must outlive the application go to the output folder instead.
 
 import logging
 import math
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -41,16 +42,25 @@ def _in_warehouse(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
+def _may_be_unshared(spark: SparkSession, path: str) -> bool:
+    return path.startswith("file:") and not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: the checkpoint folder or, if none is set, one in the warehouse."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return configured or _in_warehouse(spark, "pairloom-scratch")
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return configured
+    fallback = _in_warehouse(spark, "pairloom-scratch")
+    if _may_be_unshared(spark, fallback):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {fallback} is a local one")
+    return fallback
 
 
 def output_path(spark: SparkSession, label: str) -> str:
     """An unused, lasting path ``<output folder>/<label>/<UTC time>-<suffix>``, which is also logged.
 
-    The output folder is the setting ``spark.pairloom.output.dir``, by default ``pairloom-output`` in the warehouse.
+    The output folder is the setting ``spark.pairloom.output.dir``, by default ``pairloom-output`` in the warehouse or,
+    on a cluster whose warehouse is a local folder, in the shared folder.
     """
     path = f"{_outputs(spark, label)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     logging.getLogger(__package__).info("saving %s to %s", label, path)
@@ -67,7 +77,10 @@ def latest_output(spark: SparkSession, label: str) -> str:
 
 
 def _outputs(spark: SparkSession, label: str) -> SharedPath:
-    return SharedPath(spark, spark.conf.get(OUTPUT_SETTING, None) or _in_warehouse(spark, "pairloom-output")) / label
+    folder = spark.conf.get(OUTPUT_SETTING, None)
+    if not folder and _may_be_unshared(spark, folder := _in_warehouse(spark, "pairloom-output")):
+        folder = f"{shared_folder(spark).rstrip('/')}/pairloom-output"
+    return SharedPath(spark, folder) / label
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -159,6 +172,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def computed_once(method: Callable[[Any], Any]) -> property:
+    """A cached property that concurrent actions share: one computes it, and the others wait."""
+
+    def get(owner: Any) -> Any:
+        held = vars(owner)
+        with held.setdefault(f"_{method.__name__}_lock", threading.Lock()):
+            if method.__name__ not in held:
+                held[method.__name__] = method(owner)
+            return held[method.__name__]
+
+    return property(get, doc=method.__doc__)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

@@ -3,7 +3,8 @@
 import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby, permutations
+from operator import itemgetter
 
 import numpy as np
 
@@ -32,6 +33,9 @@ class Counts:
     def read(cls, incidence_sql, folder):
         return cls.of(rows_of(sql.statement(incidence_sql, "SELECT node, occurrence FROM incidence"), folder))
 
+    def of_pair(self, x, y):
+        return self.frequency[x], self.frequency[y], self.joint[min(x, y), max(x, y)], self.cohort
+
     def chi_squared(self, x, y):
         n, fx, fy = self.cohort, self.frequency[x], self.frequency[y]
         spread = fx * fy * (n - fx) * (n - fy)
@@ -51,6 +55,19 @@ class Counts:
             if fxy >= 3 and fxy * self.cohort >= 2 * self.frequency[x] * self.frequency[y]
         }
 
+    def top_ranks(self, formulas, n, symmetric=False):
+        """The ranks, under each formula of the four counts, of the pairs among their first node's ``n`` best."""
+        pairs = list((permutations if symmetric else combinations)(sorted(self.frequency), 2))
+        ranks = defaultdict(list)
+        for formula in formulas:
+            raws = [formula(*self.of_pair(*pair)) for pair in pairs]
+            top = math.log1p(max(0, *raws)) or 1
+            keys = {pair: round(math.log1p(raw) / top * 1e9) if raw >= 0 else -1 for pair, raw in zip(pairs, raws)}
+            for _, own in groupby(sorted(pairs, key=lambda pair: (pair[0], -keys[pair], pair[1])), itemgetter(0)):
+                for rank, pair in enumerate(own, 1):
+                    ranks[pair].append(rank)
+        return {pair: tuple(own) for pair, own in ranks.items() if min(own) <= n}
+
     def profiles(self):
         """The nodes in order, and the matrix of their NGD values."""
         nodes = sorted(self.frequency)

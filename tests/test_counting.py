@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pairloom import count_cooccurrence
 from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.operators import baskets, classes, cooccurrence, skew
+from pairloom.workspace import small_table
 from tests.brute_force import Counts
 from tests.frames import by_pair, incidence_of
 from tests.made_up import AWKWARD_IDS
@@ -61,6 +62,19 @@ def test_giants_count_like_any_occurrence(spark, tiny_blocks, min_count):
     assert by_pair(counts.observed(min_count).select(X, Y, "fxy")) == expected
 
 
+def test_many_giants_in_several_cohorts_count_like_any_occurrence(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "MAX_GIANTS", 130)
+    chance = random.Random(2)
+    rows = [(node, giant, giant % 2) for giant in range(140) for node in chance.sample(range(90), 12)]
+    counts = count_cooccurrence(small_table(spark, rows, f"{NODE} int, {OCCURRENCE} int, site int"), by=["site"])
+    assert counts.giant_count == 130
+    sites = {site: Counts.of(row[:2] for row in rows if row[2] == site) for site in (0, 1)}
+    expected = [(site, *pair, *own.of_pair(*pair)) for site, own in sites.items() for pair in own.joint]
+    assert sorted(counts.observed().collect()) == sorted(expected)
+    both = Counts.of(row[:2] for row in rows)
+    assert by_pair(counts.pooled().observed(3)) == {p: both.of_pair(*p) for p, fxy in both.joint.items() if fxy >= 3}
+
+
 def test_pairs_between_two_lists_of_a_split_group(spark, tiny_blocks):
     node = F.col(NODE)
     lists = {"even": F.when(node % 2 == 0, node), "odd": F.when(node % 2 == 1, node)}
@@ -72,17 +86,18 @@ def test_pairs_between_two_lists_of_a_split_group(spark, tiny_blocks):
     assert sorted(packed.pairs_touching("even", "odd").collect()) == touching
 
 
-@pytest.mark.parametrize("directed", [False, True])
-def test_profiles_stand_for_exactly_all_pairs(spark, tiny_blocks, monkeypatch, directed):
+@pytest.mark.parametrize(("directed", "observed_only"), [(False, False), (True, False), (False, True)])
+def test_profiles_stand_for_exactly_all_pairs(spark, tiny_blocks, monkeypatch, directed, observed_only):
     monkeypatch.setattr(classes, "BLOCK_CLASSES", 4)
     monkeypatch.setattr(classes, "RUN_NODES", 3)
     rows = skewed_rows()
     counts, found, expected = Counts.of(rows), Counter(), Counter()
-    for fx, fy, fxy, _, pairs in count_cooccurrence(incidence_of(spark, rows)).profiles(directed).collect():
+    profiles = count_cooccurrence(incidence_of(spark, rows)).profiles(directed, observed_only)
+    for fx, fy, fxy, _, pairs in profiles.collect():
         found[fx, fy, fxy] += pairs
     for (x, fx), (y, fy) in combinations(sorted(counts.frequency.items()), 2):
         fxy = counts.joint[x, y]
-        expected[*((fx, fy) if directed or fxy else sorted([fx, fy])), fxy] += 1
+        expected[*((fx, fy) if directed or fxy else sorted([fx, fy])), fxy] += fxy > 0 or not observed_only
     assert found == expected
 
 

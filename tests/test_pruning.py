@@ -1,56 +1,147 @@
-"""Keeping each node's best edges. The shortcut for pairs that never meet must agree with ranking all pairs."""
+"""Keeping each node's best edges. The shortcuts for unlisted pairs must agree with ranking all pairs."""
 
 import math
 import random
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pairloom import DEFAULT_SCORES, IrregularScoreError, Score, count_cooccurrence, keep_top_n
+from pairloom import DEFAULT_SCORES, Cooccurrence, IrregularScoreError, Score, count_cooccurrence, keep_top_n
 from pairloom.columns import NODE, OCCURRENCE, X, Y
-from pairloom.operators import baskets, unlisted
+from pairloom.functions.scores import CHI_SQUARED, score_names
+from pairloom.operators import baskets, cooccurrence, tiles, unlisted
 from pairloom.operators.pruning import contending_counts, ranked_top_edges, top_edges
-from pairloom.operators.ranking import top_of_large_groups, top_per_group
-from pairloom.queries.terms import POINTWISE_INFORMATION
+from pairloom.operators.ranking import rank_neighbors, top_of_large_groups, top_per_group
+from pairloom.operators.scoring import pair_table, scored_edges
+from pairloom.queries.terms import POINTWISE_INFORMATION, SIMPLE_MATCHING, SMOOTHED_ODDS_RATIO
+from pairloom.workspace import materialize, small_table
+from tests.brute_force import Counts
 from tests.frames import by_pair, incidence_of, links_of
 
 DECLARED = [*DEFAULT_SCORES, POINTWISE_INFORMATION]
 UNDECLARED = [replace(score, regular=False) for score in DECLARED]
+# The last rises and falls with every count, depends on the direction, and is often negative.
+ARITHMETIC = [
+    SIMPLE_MATCHING,
+    SMOOTHED_ODDS_RATIO,
+    Score("erratic", lambda fx, fy, fxy, n: (3 * fx + 5 * fy + 2 * fxy) % 7 - 2),
+]
+
+
+def ordinary_rows(seed, nodes, occurrences, count):
+    chance = random.Random(seed)
+    return [(int(chance.expovariate(0.05)) * 37 % nodes, chance.randrange(occurrences)) for _ in range(count)]
+
+
+def giant_rows(giants, nodes, size):
+    chance = random.Random(giants)
+    return [(node, -1 - giant) for giant in range(giants) for node in chance.sample(range(nodes), size)]
+
+
+def ranked_in_full(counts, n, scores, symmetric=False, observed_only=False):
+    names, edges = score_names(scores), scored_edges(materialize(pair_table(counts, symmetric, observed_only)), scores)
+    return by_pair(rank_neighbors(edges, names).where(F.least(*(f"{name}_rank" for name in names)) <= n))
+
+
+def ranks_of(edges):
+    return by_pair(edges.select(X, Y, *(column for column in edges.columns if column.endswith("_rank"))))
+
+
+@pytest.fixture
+def small_tiles(monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 20)
+    monkeypatch.setattr(tiles, "BLOCK_NODES", 40)
+    monkeypatch.setattr(tiles, "BAND_NODES", 2_000)
+    monkeypatch.setattr(unlisted, "_FIRST_SPAN", 4)
+
+
+@pytest.fixture
+def no_pair_is_generated(monkeypatch):
+    monkeypatch.setattr(cooccurrence, "generate_pairs", None)
+    monkeypatch.setattr(Cooccurrence, "profiles", None)
 
 
 @pytest.mark.parametrize(
-    ("symmetric", "cohort_size"),
+    ("giants", "symmetric", "cohort_size"),
     # In a huge cohort, strangers of different frequencies tie at nine decimals and are ranked by id.
-    [(False, 300), (True, 300), (False, 10**9)],
+    [(0, False, 300), (0, True, 300), (0, False, 10**9), (3, False, 303), (3, True, 10**9)],
 )
-def test_shortcut_gives_the_edges_and_ranks_of_all_pairs(spark, monkeypatch, symmetric, cohort_size):
-    monkeypatch.setattr(unlisted, "BLOCK_NODES", 30)
-    monkeypatch.setattr(unlisted, "BAND_NODES", 20)
-    chance = random.Random(2)
-    rows = [(int(chance.expovariate(0.05)) * 37 % 101, chance.randrange(300)) for _ in range(700)]
+def test_shortcut_gives_the_edges_and_ranks_of_all_pairs(spark, small_tiles, giants, symmetric, cohort_size):
+    rows = ordinary_rows(2, 101, 300, 700) + giant_rows(giants, 101, 60)
     counts = count_cooccurrence(incidence_of(spark, rows)).with_cohort_size(cohort_size)
-    shortcut, in_full = (by_pair(ranked_top_edges(counts, 3, scores, symmetric)) for scores in (DECLARED, UNDECLARED))
-    assert shortcut == in_full
+    assert counts.giant_count == giants
+    assert by_pair(ranked_top_edges(counts, 3, DECLARED, symmetric)) == ranked_in_full(counts, 3, DECLARED, symmetric)
 
 
 @pytest.mark.parametrize(("symmetric", "observed_only"), [(False, False), (True, True)])
-def test_shortcut_gives_the_same_edges_with_giants(spark, monkeypatch, symmetric, observed_only):
-    monkeypatch.setattr(baskets, "BLOCK_SIZE", 20)
-    monkeypatch.setattr(unlisted, "BLOCK_NODES", 80)
-    chance = random.Random(5)
-    rows = [(int(chance.expovariate(0.08)) * 37 % 151, chance.randrange(60)) for _ in range(400)]
-    giants = [(node, giant) for giant in (-1, -2, -3) for node in chance.sample(range(151), 90)]
-    counts = count_cooccurrence(incidence_of(spark, rows + giants))
+def test_shortcut_gives_the_same_edges_with_giants(spark, small_tiles, symmetric, observed_only):
+    counts = count_cooccurrence(incidence_of(spark, ordinary_rows(5, 151, 60, 400) + giant_rows(3, 151, 90)))
     assert counts.giant_count == 3
-    shortcut, in_full = (top_edges(counts, 3, scores, symmetric, observed_only) for scores in (DECLARED, UNDECLARED))
-    assert by_pair(shortcut) == by_pair(in_full)
+    in_full = ranked_in_full(counts, 3, DECLARED, symmetric, observed_only)
+    expected = {pair: (*values[:5], min(values[5:])) for pair, values in in_full.items()}
+    for scores in (DECLARED, [*UNDECLARED[:3], *DECLARED[3:]]):
+        assert by_pair(top_edges(counts, 3, scores, symmetric, observed_only)) == expected
+
+
+def test_two_hundred_giants_prune_under_any_score_without_their_pairs(spark, small_tiles, no_pair_is_generated):
+    rows = ordinary_rows(7, 211, 150, 400) + giant_rows(200, 211, 40)
+    rows = [(f"é{node}" if node % 2 else f"Z{node}", str(occurrence)) for node, occurrence in rows]
+    counts = count_cooccurrence(incidence_of(spark, rows, "string"))
+    assert counts.giant_count == 200 and counts.listed.count() < 1_000
+    expected = Counts.of(rows).top_ranks([score.formula for score in ARITHMETIC], 2)
+    assert ranks_of(ranked_top_edges(counts, 2, ARITHMETIC)) == expected
+
+
+def test_each_cohort_is_pruned_with_giants_of_its_own(spark, small_tiles, no_pair_is_generated):
+    cohorts = {site: ordinary_rows(site, 70, 40, 150) + giant_rows(site, 70, 45) for site in (0, 1, 3)}
+    rows = [(*row, site) for site, own in cohorts.items() for row in own]
+    counts = count_cooccurrence(small_table(spark, rows, f"{NODE} long, {OCCURRENCE} long, site int"), by=["site"])
+    assert counts.giant_count == 4
+    edges, formulas = materialize(ranked_top_edges(counts, 2, ARITHMETIC, True)), [own.formula for own in ARITHMETIC]
+    for site, own in cohorts.items():
+        assert ranks_of(edges.where(F.col("site") == site)) == Counts.of(own).top_ranks(formulas, 2, symmetric=True)
+
+
+def test_a_pandas_function_prunes_like_an_expression(spark, no_pair_is_generated):
+    @F.pandas_udf("double")
+    def matching(fx: pd.Series, fy: pd.Series, fxy: pd.Series, n: pd.Series) -> pd.Series:
+        return (n - fx - fy + 2 * fxy) / n
+
+    rows = ordinary_rows(1, 60, 80, 300)
+    edges = top_edges(count_cooccurrence(incidence_of(spark, rows)), 2, [Score("matching", matching)])
+    expected = Counts.of(rows).top_ranks([SIMPLE_MATCHING.formula], 2)
+    assert ranks_of(edges) == {pair: rank for pair, [rank] in expected.items()}
+
+
+def test_ranks_are_exact_beside_an_occurrence_of_thirty_thousand_nodes(spark, no_pair_is_generated):
+    chance, size = np.random.default_rng(4), 31_000
+    held = np.zeros((201, size), bool)
+    held[chance.integers(0, 200, 3_000), chance.zipf(1.3, 3_000) * 7_919 % size] = True
+    held[np.arange(1_000) % 200, np.arange(0, size, 31)] = True
+    held[200, np.arange(size) % 31 > 0] = True
+    counts = count_cooccurrence(incidence_of(spark, np.argwhere(held.T).tolist()))
+    assert held[200].sum() == 30_000 and counts.listed.count() < 30_000
+    found = ranked_top_edges(counts, 2, [CHI_SQUARED, SMOOTHED_ODDS_RATIO]).toPandas()
+
+    nodes, n = np.flatnonzero(held.any(axis=0)), len(held)
+    held, fy = held[:, nodes].astype(float), held[:, nodes].sum(axis=0)
+    for at in [*range(0, len(nodes), 997), *np.argsort(-fy)[:10], len(nodes) - 2]:
+        fx, fxy, own = fy[at], held[:, at] @ held, found[found[X] == nodes[at]].sort_values(Y)
+        chi_squared = n * (n * fxy - fx * fy) ** 2 / np.maximum(fx * (n - fx) * fy * (n - fy), 1)
+        raws = (raw[at + 1 :].round(10) for raw in (chi_squared, SMOOTHED_ODDS_RATIO.formula(fx, fy, fxy, n)))
+        ranks = np.array([np.argsort(np.argsort(-raw, kind="stable")) + 1 for raw in raws])
+        expected = np.vstack([nodes[at + 1 :], ranks]).T[ranks.min(axis=0) <= 2]
+        assert own[[Y, "chi_squared_rank", "odds_ratio_rank"]].to_numpy().tolist() == expected.tolist()
 
 
 def test_a_large_vocabulary_with_a_giant_occurrence_yields_few_contenders(spark):
     occurrence = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
     mentions = spark.range(100_000).select(F.pmod(F.xxhash64("id"), 20_000), occurrence).toDF(NODE, OCCURRENCE)
-    assert contending_counts(count_cooccurrence(mentions), 5, DEFAULT_SCORES).count() < 100 * 20_000
+    scores = [*DEFAULT_SCORES, SIMPLE_MATCHING]
+    assert contending_counts(count_cooccurrence(mentions), 5, scores).count() < 100 * 20_000
 
 
 @pytest.mark.parametrize(
