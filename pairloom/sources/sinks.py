@@ -1,4 +1,12 @@
-"""The exported id dictionary and the saved edge table. Neither sink ever replaces what exists."""
+"""The exported id dictionary and the saved edge table.
+
+Both take a ``mode`` that says what to do if they exist: ``error`` (the default), ``ignore``, ``append`` or
+``overwrite``. Overwriting first writes all new files, and deletes none of the old ones. It returns where those lie, for
+readers that are still at work and for your own retention job.
+"""
+
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +14,11 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from pairloom.columns import NODE
 from pairloom.sources.files import OwnFolder, SharedPath, published_folder
+from pairloom.sources.tables import sql_string
 
+MODES = ("error", "ignore", "append", "overwrite")
 DICTIONARY_FOLDER = "node_id_mappings"
-_FINISHED = "finished.txt"
+_FINISHED = "finished"
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside ids as they are.
 _CSV_OPTIONS = {
@@ -21,14 +31,34 @@ _CSV_OPTIONS = {
 }
 
 
-def export_dictionary(dictionary: DataFrame, path: str, files: int = 1) -> None:
-    """Write ``(source id, number)`` as headerless CSV into a new folder, which appears only when it is complete.
+def export_dictionary(dictionary: DataFrame, path: str, files: int = 1, mode: str = "error") -> str | None:
+    """Write ``(source id, number)`` as headerless CSV into a folder, which appears only when it is complete.
 
-    One file suits a node vocabulary; ask for more to export something as large as the occurrences.
+    One file suits a node vocabulary; ask for more to export something as large as the occurrences. An overwritten
+    export is kept beside the new one. Between those two renames the folder is missing, but it is never mixed.
     """
-    free_text = isinstance(dictionary.schema[0].dataType, StringType)
-    with published_folder(dictionary.sparkSession, path) as draft:
-        dictionary.repartition(files).write.options(**_CSV_OPTIONS, quoteAll=free_text).csv(draft)
+    _require_mode(mode)
+    spark, free_text = dictionary.sparkSession, isinstance(dictionary.schema[0].dataType, StringType)
+    writer = dictionary.repartition(files).write.options(**_CSV_OPTIONS, quoteAll=free_text)
+    target = SharedPath(spark, path)
+    if mode == "error" or not target.exists():
+        with published_folder(spark, path) as draft:
+            writer.csv(draft)
+    elif mode == "append":
+        writer.csv(path, mode)
+    elif mode == "overwrite":
+        draft = OwnFolder(spark, target.parent, "_draft")
+        kept = SharedPath(spark, f"{target.uri}.old-{uuid.uuid4().hex}")
+        try:
+            writer.csv(str(draft))
+            target.move_to(kept)
+            draft.move_to(target)
+        finally:
+            if not target.exists():
+                kept.move_to(target)
+            draft.remove()
+        return kept.uri
+    return None
 
 
 def import_dictionary(spark: SparkSession, path: str, key_type: DataType, column: str = NODE) -> DataFrame:
@@ -41,26 +71,74 @@ def import_dictionary(spark: SparkSession, path: str, key_type: DataType, column
     return dictionary.withColumn(source, F.coalesce(source, F.lit(""))) if free_text else dictionary
 
 
-def save_table(frame: DataFrame, table: str, folder: str | None = None) -> None:
-    """Save ``frame`` as a new catalog table, which is listed only once all its files are written.
+def save_table(frame: DataFrame, table: str, folder: str | None = None, mode: str = "error") -> str | None:
+    """Save ``frame`` as a Parquet table of the catalog, which shows it only once all its files are written.
 
     With a ``folder``, each attempt writes to a new place inside it, so files left by a stopped attempt neither block
     the next one nor mix into it, and the finished place is recorded there. Without one the catalog manages it.
+
+    Overwriting points the table at the new files in a single catalog operation, so readers see all old rows or all new
+    ones, wherever the job stops, and ``frame`` may read the table. Like appending, it needs the same columns.
     """
+    _require_mode(mode)
     spark = frame.sparkSession
-    if spark.catalog.tableExists(table):
+    if not spark.catalog.tableExists(table):
+        if folder is None:
+            frame.write.saveAsTable(table, "parquet")
+        elif mode != "overwrite" and saved_location(spark, folder):
+            raise FileExistsError(f"{folder} already has a finished table, though the catalog lacks {table}")
+        else:
+            spark.catalog.createTable(table, _write_recorded(frame, folder), "parquet", frame.schema)
+    elif mode == "error":
         raise FileExistsError(f"the table {table} already exists")
-    if folder is None:
-        frame.write.saveAsTable(table)
-        return
-    record, attempt = SharedPath(spark, folder) / _FINISHED, OwnFolder(spark, folder, "table")
-    record.require_absent()
-    frame.write.parquet(str(attempt))
-    record.publish_text(attempt.name)
-    spark.catalog.createTable(table, path=attempt.uri, source="parquet", schema=frame.schema)
+    elif mode != "ignore":
+        entry = _compatible_entry(spark, table, frame.schema)
+        if mode == "append":
+            frame.write.insertInto(table)
+        elif folder is None:
+            place = OwnFolder(spark, spark.catalog.getDatabase(entry["schema_name"]).locationUri, entry["table_name"])
+            frame.write.parquet(str(place))
+            return point_table_at(spark, table, place.uri)
+        else:
+            return point_table_at(spark, table, _write_recorded(frame, folder))
+    return None
+
+
+def point_table_at(spark: SparkSession, table: str, location: str) -> str:
+    """Let an existing table show the Parquet files at ``location``, and return where its earlier files lie."""
+    entry = _compatible_entry(spark, table, spark.read.parquet(location).schema)
+    spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET LOCATION {sql_string(location)}", {"table": table})
+    return entry["location"]
 
 
 def saved_location(spark: SparkSession, folder: str) -> str | None:
-    """Where ``save_table`` finished a table inside ``folder``, if it did. This needs no catalog."""
-    record = SharedPath(spark, folder) / _FINISHED
-    return (SharedPath(spark, folder) / record.read_text()).uri if record.exists() else None
+    """Where ``save_table`` last finished a table inside ``folder``, if it did. This needs no catalog."""
+    records = _records(SharedPath(spark, folder))
+    return (SharedPath(spark, folder) / records[-1].read_text()).uri if records else None
+
+
+def _require_mode(mode: str) -> None:
+    if mode not in MODES:
+        raise ValueError(f"the mode must be one of {', '.join(MODES)}: {mode}")
+
+
+def _compatible_entry(spark: SparkSession, table: str, schema: StructType) -> dict:
+    """What the catalog says about ``table``, after making sure that plain Parquet files of ``schema`` fit it."""
+    entry = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table}).first()[0])
+    if entry.get("provider", "").lower() != "parquet" or entry.get("partition_columns") or entry.get("bucket_columns"):
+        raise ValueError(f"{table} is not a plain Parquet table")
+    if (ours := schema.simpleString()) != (theirs := spark.table(table).schema.simpleString()):
+        raise ValueError(f"rows of type {ours} do not fit the table {table}, which has {theirs}")
+    return entry
+
+
+def _write_recorded(frame: DataFrame, folder: str) -> str:
+    home, attempt = SharedPath(frame.sparkSession, folder), OwnFolder(frame.sparkSession, folder, "table")
+    version = len(_records(home))
+    frame.write.parquet(str(attempt))
+    (home / (f"{_FINISHED}_{version:06d}.txt" if version else f"{_FINISHED}.txt")).publish_text(attempt.name)
+    return attempt.uri
+
+
+def _records(folder: SharedPath) -> list[SharedPath]:
+    return [folder / name for name in folder.children() if name.startswith(_FINISHED) and name.endswith(".txt")]

@@ -58,11 +58,15 @@ class Tables:
         return table.select(*columns) if columns else table
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a literal, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def scratch_database(spark: SparkSession) -> str:
     """Create an empty catalog database whose tables live in the scratch folder, and return its name."""
     name = f"pairloom_{uuid.uuid4().hex}"
-    location = scratch_path(spark, "database").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_string(scratch_path(spark, 'database'))}")
     return name
 
 
