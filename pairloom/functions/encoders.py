@@ -7,7 +7,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Any, ClassVar, Protocol
 
 import numpy as np
 
@@ -19,6 +19,7 @@ class Encoder(Protocol):
     """Turns a list of texts into as many vectors of ``dimension`` numbers, in the same order.
 
     Each task works on its own unpickled copy, so an encoder can load a model or open a client on its first call.
+    To have its replies kept, it also needs a ``model``: a name that changes whenever its vectors would.
     """
 
     dimension: int
@@ -26,11 +27,23 @@ class Encoder(Protocol):
     def __call__(self, texts: list[str]) -> Sequence[Sequence[float]]: ...
 
 
+def checked_reply(encoder: Encoder, texts: list[str]) -> np.ndarray:
+    """The vectors of ``texts`` as a matrix. A reply with the wrong number or length of vectors is an error."""
+    vectors = encoder(texts)
+    if len(vectors) != len(texts):
+        raise ValueError(f"the encoder returned {len(vectors)} vectors for {len(texts)} texts")
+    lengths = {len(vector) for vector in vectors}
+    if lengths != {encoder.dimension}:
+        raise ValueError(f"the encoder returned vectors of length {sorted(lengths)}, not {encoder.dimension}")
+    return np.asarray(vectors, dtype=np.float64)
+
+
 @dataclass(frozen=True)
 class BigramEncoder:
     """Unit vectors of hashed counts of adjacent code points. Needs no model; captures spelling, not meaning."""
 
     dimension: int = 64
+    model: ClassVar[str] = "hashed-bigrams"
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.int64)

@@ -1,6 +1,8 @@
 """Embed node descriptions through a caller's encoder, and pool the embeddings per occurrence."""
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,38 +14,73 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from pairloom.columns import DESCRIPTION, EMBEDDING, NODE, OCCURRENCE, X, Y, quoted
 from pairloom.functions.arrays import from_matrix
-from pairloom.functions.encoders import Encoder
+from pairloom.functions.encoders import Encoder, checked_reply
 from pairloom.operators.cooccurrence import both_directions, pack_occurrences
-from pairloom.operators.lookup import lookup
-from pairloom.workspace import shuffle_partitions
+from pairloom.operators.lookup import HotKeys, lookup, unused_name, will_be_broadcast
+from pairloom.sources.replies import RecordedEncoder, text_hash
+from pairloom.workspace import materialize, shuffle_partitions
 
 BATCH_SIZE = 1024
 NEIGHBOR_EMBEDDING = "neighbor_embedding"
 
 
 def embed_descriptions(
-    nodes: DataFrame, encoder: Encoder, batch_size: int = BATCH_SIZE, tasks: int | None = None
+    nodes: DataFrame,
+    encoder: Encoder,
+    batch_size: int = BATCH_SIZE,
+    tasks: int | None = None,
+    reply_folder: str | None = None,
 ) -> DataFrame:
     """Add the ``embedding`` of each row's whole ``node_description``; rows without one are left out.
 
     The encoder gets at most ``batch_size`` texts per call, and its replies are matched by position. A reply with
-    the wrong number or length of vectors fails the job. Store the result if it is read more than once.
+    the wrong number or length of vectors fails the job. Rows with equal texts meet in one task and are encoded once,
+    unless they are so many that they have to be spread.
+
+    With a ``reply_folder``, every reply is committed there before it is used. A failed task then pays for one batch
+    again at most, and later runs only for texts that none before them had. Without one, store the result if it is
+    read more than once.
 
     Encoding costs far more than the texts' bytes suggest, so they are dealt to a fixed number of ``tasks``: by
     default one per core or shuffle partition. Ask for fewer to stay within a service's rate limit.
     """
     if batch_size < 1:
         raise ValueError(f"the batch size must be positive: {batch_size}")
-
-    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), batch_size):
-                rows = batch.slice(start, batch_size)
-                yield rows.append_column(EMBEDDING, from_matrix(_encode(encoder, rows[DESCRIPTION].to_pylist())))
-
-    schema = StructType(list(nodes.schema)).add(EMBEDDING, ArrayType(DoubleType()))
-    tasks = tasks or max(nodes.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(nodes.sparkSession))
-    return nodes.where(F.col(DESCRIPTION).isNotNull()).repartition(tasks, NODE).mapInArrow(embed, schema)
+    spark, described = nodes.sparkSession, nodes.where(F.col(DESCRIPTION).isNotNull())
+    tasks = tasks or max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    if reply_folder is None:
+        return _embed(described, encoder, batch_size, tasks)
+
+    recorded, key = RecordedEncoder.in_folder(spark, encoder, reply_folder), unused_name("text_hash", nodes)
+    keyed, replies = materialize(described.withColumn(key, text_hash(DESCRIPTION))), recorded.replies(spark)
+    known = materialize(replies.toDF(key, EMBEDDING).join(keyed.select(key).distinct(), key).dropDuplicates([key]))
+    new = lookup(keyed, known.select(key), key, "left_anti").select(*map(quoted, nodes.columns))
+    return _embed(new, recorded, batch_size, tasks).unionByName(lookup(keyed, known, key).drop(key))
+
+
+def _embed(rows: DataFrame, encoder: Encoder, batch_size: int, tasks: int) -> DataFrame:
+    salt, schema = unused_name("salt", rows), StructType(list(rows.schema)).add(EMBEDDING, ArrayType(DoubleType()))
+    if not will_be_broadcast(rows):
+        rows = materialize(rows)
+    dealt = HotKeys.before_joining(rows, rows, [DESCRIPTION]).spread(rows, salt).repartition(tasks, DESCRIPTION, salt)
+    in_order = dealt.drop(salt).sortWithinPartitions(DESCRIPTION, NODE)
+    return in_order.mapInArrow(partial(_embed_sorted, encoder, batch_size), schema)
+
+
+def _embed_sorted(encoder: Encoder, batch_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each step encodes the next distinct texts. Its first rows may still have the last text of the step before."""
+    last_text, vectors = None, np.zeros((1, encoder.dimension))
+    for batch in batches:
+        texts = batch[DESCRIPTION].to_numpy(zero_copy_only=False)
+        is_new = np.append(texts[0] != last_text, texts[1:] != texts[:-1])
+        for start, end in pairwise([0, *np.flatnonzero(is_new)[batch_size::batch_size], len(batch)]):
+            wanted = texts[start:end][is_new[start:end]].tolist()
+            vectors = np.vstack([vectors[-1], checked_reply(encoder, wanted)]) if wanted else vectors[-1:]
+            vector_of = np.cumsum(is_new[start:end])
+            for offset in range(0, end - start, batch_size):
+                own = vectors[vector_of[offset : offset + batch_size]]
+                yield batch.slice(start + offset, len(own)).append_column(EMBEDDING, from_matrix(own))
+        last_text = texts[-1]
 
 
 def as_vector(embedding: str) -> Column:
@@ -51,16 +88,6 @@ def as_vector(embedding: str) -> Column:
     return F.when(F.col(embedding).isNotNull(), array_to_vector(F.col(embedding)))
 
 
-def _encode(encoder: Encoder, texts: list[str]) -> np.ndarray:
-    vectors = encoder(texts)
-    if len(vectors) != len(texts):
-        raise ValueError(f"the encoder returned {len(vectors)} vectors for {len(texts)} texts")
-    lengths = {len(vector) for vector in vectors}
-    if lengths != {encoder.dimension}:
-        raise ValueError(f"the encoder returned vectors of length {sorted(lengths)}, not {encoder.dimension}")
-    return np.asarray(vectors, dtype=np.float64)
-
-
 def pool_embeddings(incidence: DataFrame, embeddings: DataFrame, dimension: int) -> DataFrame:
     """Per occurrence: its distinct ``nodes``, how many are ``embedded_nodes``, and the mean of their embeddings."""
     # Packing leaves an occurrence's nodes side by side, so their vectors are summed before any is shuffled.

@@ -67,6 +67,60 @@ def test_the_texts_of_one_input_partition_are_encoded_by_several_tasks(spark):
     assert embedded.select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def billing_encoder(bill, fails_on=None, model="made-up model"):
+    """An encoder of numerals that lists the texts it is sent in the file ``bill``."""
+    bill.touch()
+
+    def encode(texts):
+        with bill.open("a") as lines:
+            lines.write(" ".join(texts) + "\n")
+        if fails_on in texts:
+            raise OSError("the service went away")
+        return [[float(text), 0.0] for text in texts]
+
+    encode.model = model
+    return encoder_of(encode)
+
+
+def billed(bill):
+    return sorted(map(int, bill.read_text().split()))
+
+
+def is_right(embedded, count):
+    rows = embedded.collect()
+    return len(rows) == count and all(row.embedding == [float(row[DESCRIPTION]), 0] for row in rows)
+
+
+def test_equal_texts_are_paid_for_once(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    nodes = numbered_texts(spark, 900).withColumn(DESCRIPTION, F.floor(F.sqrt(NODE)).cast("string"))
+    assert is_right(embed_descriptions(nodes, billing_encoder(tmp_path / "bill"), batch_size=4, tasks=2), 900)
+    assert billed(tmp_path / "bill") == list(range(30))
+
+
+def test_a_text_that_most_nodes_share_is_spread_over_tasks(spark, like_a_cluster):
+    nodes = numbered_texts(spark, 9_000).withColumn(DESCRIPTION, F.greatest(NODE, F.lit(6_000)).cast("string"))
+    tasks = embed_descriptions(nodes, BigramEncoder(), tasks=4).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.sum("count"), F.max("count") < 3_500).first() == (9_000, True)
+
+
+def test_a_failed_task_pays_for_one_batch_again_and_a_later_run_only_for_new_texts(spark, tmp_path):
+    def embed(count, bill, tasks=1, **behaviour):
+        encoder = billing_encoder(tmp_path / bill, **behaviour)
+        return embed_descriptions(numbered_texts(spark, count), encoder, 10, tasks, f"{tmp_path}/replies")
+
+    # Both are planned before any reply exists, like two attempts of one task.
+    failing, retried = embed(100, "first", fails_on="50"), embed(100, "second")
+    with pytest.raises(PythonException, match="went away"):
+        failing.collect()
+    assert is_right(retried, 100)
+    first, second = billed(tmp_path / "first"), billed(tmp_path / "second")
+    assert (len(first), len(second), len({*first, *second})) == (50, 60, 100)
+
+    assert is_right(embed(103, "later", tasks=3), 103) and billed(tmp_path / "later") == [100, 101, 102]
+    assert is_right(embed(5, "other", model="another model"), 5) and billed(tmp_path / "other") == list(range(5))
+
+
 def test_bigram_vectors_do_not_depend_on_the_batch():
     texts = ["ab", "", "c", "abab \U0001d6fc"]
     together = BigramEncoder()(texts)
@@ -134,4 +188,4 @@ def test_approximate_search_reaches_its_recall_over_many_cells(spark, monkeypatc
 
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     fifth_best = np.sort(vectors @ vectors.T, axis=1)[:, -6, None]
-    assert np.mean(found.cosine.to_numpy().reshape(1200, 5) >= fifth_best - 1e-8) >= 0.88
+    assert np.mean(found.cosine.to_numpy().reshape(1200, 5) >= fifth_best - 1e-8) >= 0.9
