@@ -1,36 +1,85 @@
-"""One sparse feature vector per node, from the scores of its edges."""
+"""Sparse feature vectors of nodes, from the scores of their edges.
+
+Score ``i`` of the edge to the node numbered ``n`` stands at index ``(n - 1) * len(names) + i``. Zeros are kept and a
+missing score is 0, so a vector decodes to exactly its node's edges.
+
+After pruning, a node's vector fits one row. Without it a node can have an edge to every other, so its vector is held
+in *blocks*: rows for fixed ranges of neighbours, which add up to the whole.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import X, Y, quoted
-from pairloom.functions.arrays import sparse_vector
+from pairloom.functions.arrays import dot, sparse_vector
+from pairloom.functions.hashing import bucket, every_bucket
 
-VECTOR_PARTS = ("vector_size", "vector_indices", "vector_values")
+VECTOR_PARTS = SIZE, INDICES, VALUES = ("vector_size", "vector_indices", "vector_values")
 FEATURES = "features"
+VECTOR_BLOCK = "vector_block"
+BLOCK_NEIGHBORS = 4_096
 MAX_VECTOR_SIZE = 2**31 - 1
 
 
 def node_vectors(edges: DataFrame, node_count: int, names: Sequence[str]) -> DataFrame:
-    """A vector of length ``node_count * len(names)`` for each ``x`` node of edges whose ``y`` is numbered from 1.
+    """A vector of length ``node_count * len(names)`` for each ``x`` node of pruned edges, whose ``y`` is numbered.
+
+    It is given both as plain columns and as ``features``, a ``pyspark.ml`` sparse vector.
+    """
+    return _gather(edges, node_count, names, [])
+
+
+def vector_blocks(edges: DataFrame, node_count: int, names: Sequence[str], neighbors: int | None = None) -> DataFrame:
+    """``node_vectors`` of any edges, with one row for each ``vector_block`` of so many ``neighbors`` that has an edge.
+
+    Each row is a vector of full length that is empty outside its block. No row, and no group in the shuffle that makes
+    them, grows with a node's degree.
+    """
+    neighbors = BLOCK_NEIGHBORS if neighbors is None else neighbors
+    if neighbors < 1:
+        raise ValueError(f"a block needs at least one neighbour: {neighbors}")
+    return _gather(edges, node_count, names, [F.expr(f"int(({Y} - 1) div {neighbors})").alias(VECTOR_BLOCK)])
+
 
-    Score ``i`` of the edge to node ``n`` stands at index ``(n - 1) * len(names) + i``. Zeros are kept and a missing
-    score is 0, so a vector decodes to exactly its node's edges. It is given both as plain columns and as
-    ``features``, a ``pyspark.ml`` sparse vector. Prune the edges first: a node's edges make one row.
+def vector_edges(vectors: DataFrame, width: int, node: str = X) -> DataFrame:
+    """Decode whole vectors or blocks: each node with each neighbour's number as ``y``, and their ``scores``."""
+    entries = vectors.select(node, INDICES, VALUES, every_bucket(F.size(INDICES) / width).alias("slot"))
+    start = F.col("slot") * width
+    scores = F.array(*(F.col(VALUES)[start + at] for at in range(width)))
+    return entries.select(node, (F.col(INDICES)[start] / width + 1).cast("long").alias(Y), scores.alias("scores"))
+
+
+def vector_totals(vectors: DataFrame, node: str = X) -> DataFrame:
+    """Each node's number of ``entries`` and its ``vector_norm``, from whole vectors or from blocks."""
+    norm = F.sqrt(F.sum(dot(F.col(VALUES), F.col(VALUES))))
+    return vectors.groupBy(node).agg(F.sum(F.size(VALUES)).alias("entries"), norm.alias("vector_norm"))
+
+
+def hashed_vectors(vectors: DataFrame, size: int, node: str = X) -> DataFrame:
+    """Fold each node's blocks into one vector of ``size``, for models that need a row per node.
+
+    Every index is hashed to a place and a sign (Weinberger et al., 2009), which keeps inner products on average.
     """
+    entries = vectors.select(node, F.inline(F.arrays_zip(INDICES, VALUES))).where(F.col(VALUES) != 0)
+    signed = F.when(F.xxhash64(INDICES) < 0, -F.col(VALUES)).otherwise(F.col(VALUES))
+    sums = entries.groupBy(node, bucket(size, INDICES).alias("index")).agg(F.sum(signed).alias("value"))
+    folded = sums.groupBy(node).agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("slots"))
+    return _with_vector(folded, size, F.col("slots.index"), F.col("slots.value"))
+
+
+def _gather(edges: DataFrame, node_count: int, names: Sequence[str], block: list[Column]) -> DataFrame:
     width = len(names)
-    size = node_count * width
-    if size > MAX_VECTOR_SIZE:
+    if node_count * width > MAX_VECTOR_SIZE:
         raise ValueError(f"{node_count} nodes with {width} scores exceed the longest vector, {MAX_VECTOR_SIZE}")
     values = F.array(*(F.coalesce(quoted(name), F.lit(0.0)) for name in names))
     slots = F.struct(((F.col(Y) - 1) * width).cast("int").alias("start"), values.alias("values"))
+    rows = edges.groupBy(X, *block).agg(F.sort_array(F.collect_list(slots)).alias("slots"))
     indices = F.transform("slots.start", lambda start: F.sequence(start, start + (width - 1)))
-    parts = (F.lit(size), F.flatten(indices), F.flatten("slots.values"))
-    return (
-        edges.groupBy(X)
-        .agg(F.sort_array(F.collect_list(slots)).alias("slots"))
-        .select(X, *(part.alias(name) for part, name in zip(parts, VECTOR_PARTS)))
-        .withColumn(FEATURES, sparse_vector(*map(F.col, VECTOR_PARTS)))
-    )
+    return _with_vector(rows, node_count * width, F.flatten(indices), F.flatten("slots.values"))
+
+
+def _with_vector(rows: DataFrame, size: int, indices: Column, values: Column) -> DataFrame:
+    parts = rows.withColumns(dict(zip(VECTOR_PARTS, (F.lit(size), indices, values)))).drop("slots")
+    return parts.withColumn(FEATURES, sparse_vector(*map(F.col, VECTOR_PARTS)))
