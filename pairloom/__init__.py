@@ -11,13 +11,14 @@ from pairloom.operators.dictionary import encode_ids
 from pairloom.operators.embeddings import embed_descriptions
 from pairloom.operators.fusion import FusionModel, fit_fusion, fuse_scores
 from pairloom.operators.incidence import from_facts
-from pairloom.operators.pruning import top_edges
+from pairloom.operators.pruning import ranked_top_edges, top_edges
 from pairloom.operators.ranking import keep_top_n
 from pairloom.operators.regularity import IrregularScoreError
 from pairloom.operators.scoring import score_pairs
-from pairloom.operators.vectors import node_vectors
+from pairloom.operators.vectors import node_vectors, vector_blocks
 from pairloom.plans.clinical import ClinicalEdgeJob, mine_clinical_graph
-from pairloom.plans.mining import EdgeOptions, MinedGraph, mine_graph
+from pairloom.plans.mining import EdgeOptions, MinedGraph, MiningJob, mine_graph
+from pairloom.sources.counts import load_counts, save_counts
 from pairloom.sources.tables import MissingInputError, Tables
 
 # The few functions that run in Python tasks travel with the task, so executors need no copy of this package.
@@ -39,6 +40,7 @@ __all__ = [
     "HostedEncoder",
     "IrregularScoreError",
     "MinedGraph",
+    "MiningJob",
     "MissingInputError",
     "Score",
     "Tables",
@@ -49,9 +51,13 @@ __all__ = [
     "from_facts",
     "fuse_scores",
     "keep_top_n",
+    "load_counts",
     "mine_clinical_graph",
     "mine_graph",
     "node_vectors",
+    "ranked_top_edges",
+    "save_counts",
     "score_pairs",
     "top_edges",
+    "vector_blocks",
 ]

@@ -60,6 +60,7 @@ def _mine(arguments: argparse.Namespace) -> None:
         encoder,
         observed_only=arguments.observed_only,
         symmetric=arguments.symmetric,
+        work_folder=arguments.work_folder,
     ).save(arguments.output)
 
 
@@ -67,12 +68,13 @@ def _clinical_graph(arguments: argparse.Namespace) -> None:
     """Mine and save a graph from the clinical tables, with concept names as descriptions."""
     SharedPath(_session(), arguments.output).require_absent()
     options = EdgeOptions(arguments.top_n, _scores(arguments), arguments.observed_only, arguments.symmetric)
-    mine_clinical_graph(_tables(arguments), options, _encoder(arguments)).save(arguments.output)
+    mine_clinical_graph(_tables(arguments), options, _encoder(arguments), arguments.work_folder).save(arguments.output)
 
 
 def _clinical_edges(arguments: argparse.Namespace) -> None:
     """Score all concept pairs into a catalog table, and export their dictionary."""
-    job = ClinicalEdgeJob(_tables(arguments), arguments.output, arguments.edge_table, _scores(arguments))
+    tables, scores = _tables(arguments), _scores(arguments)
+    job = ClinicalEdgeJob(tables, arguments.output, arguments.edge_table, scores, arguments.replace_table)
     if arguments.resume:
         job.resume()
     else:
@@ -156,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     edges = add("clinical-edges", _clinical_edges, _place_options, _score_options)
     edges.add_argument("--edge-table", default="edges")
     edges.add_argument("--resume", action="store_true", help="finish a run that was stopped")
+    edges.add_argument("--replace-table", action="store_true", help="switch an existing table to the new edges at once")
 
     add("audit", _audit, _place_options)
 
@@ -191,6 +194,7 @@ def _graph_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--top-n", type=int, default=10, help="edges to keep per node and score; 0 keeps all")
     parser.add_argument("--observed-only", action="store_true", help="leave out pairs that never meet")
     parser.add_argument("--symmetric", action="store_true", help="rank all other nodes, not only those with larger ids")
+    parser.add_argument("--work-folder", metavar="FOLDER", help="keep finished stages here, and reuse those it has")
     encoder = parser.add_mutually_exclusive_group()
     encoder.add_argument("--bigram-encoder", action="store_true", help="embed descriptions by their spelling")
     encoder.add_argument("--hosted-encoder", nargs=3, metavar=("URL", "MODEL", "DIMENSION"))

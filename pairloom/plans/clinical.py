@@ -1,6 +1,6 @@
 """Jobs that mine clinical tables in the OMOP layout: concepts are the nodes, and the roster is the cohort."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,14 +11,20 @@ from pairloom.columns import DESCRIPTION, NODE, X, Y
 from pairloom.functions.encoders import Encoder
 from pairloom.functions.scores import DEFAULT_SCORES, Score
 from pairloom.operators.cooccurrence import Cooccurrence, count_cooccurrence
-from pairloom.operators.dictionary import build_dictionary, decode, encode
-from pairloom.operators.embeddings import embed_descriptions
+from pairloom.operators.dictionary import build_dictionary, decode
 from pairloom.operators.ranking import PLACE, top_of_large_groups
-from pairloom.operators.scoring import unpruned_edges
-from pairloom.plans.mining import NUMBER, EdgeOptions, MinedGraph, graph_from_counts
+from pairloom.operators.scoring import profiles_for, score_maxima, scored_edges
+from pairloom.plans.mining import NUMBER, EdgeOptions, MinedGraph, MiningJob
 from pairloom.sources.clinical import CONCEPT, person_incidence, roster_size
 from pairloom.sources.files import SharedPath
-from pairloom.sources.sinks import DICTIONARY_FOLDER, export_dictionary, import_dictionary, save_table, saved_location
+from pairloom.sources.sinks import (
+    DICTIONARY_FOLDER,
+    export_dictionary,
+    import_dictionary,
+    point_table_at,
+    save_table,
+    saved_location,
+)
 from pairloom.sources.tables import Tables
 from pairloom.workspace import concurrently
 
@@ -38,34 +44,38 @@ class ClinicalEdgeJob:
     """Scores all concept pairs into the catalog table ``edge_table``, and exports the dictionary of its node ids.
 
     Both are stored under ``folder``. Each appears only once it is complete, the dictionary first, and neither is
-    ever replaced. The folder alone records how far the job came, so it can be resumed with an empty catalog.
+    ever changed. The folder alone records how far the job came, so it can be resumed with an empty catalog.
+
+    To publish a new release, give a new folder and ``replace_table``. The table then goes from the old folder's edges
+    to the new one's in a single step, and the dictionary that matches it always lies beside its files.
     """
 
     tables: Tables
     folder: str
     edge_table: str = "edges"
     scores: Sequence[Score] = DEFAULT_SCORES
+    replace_table: bool = False
 
     def run(self) -> None:
         """Do the whole job, refusing to start if either output exists."""
-        if self._dictionary_path.exists() or self._is_listed() or saved_location(self.tables.spark, self._edge_folder):
+        spark = self.tables.spark
+        if self._dictionary_path.exists() or self._is_in_the_way() or saved_location(spark, self._edge_folder):
             raise FileExistsError(f"{self.folder} has results, or the table {self.edge_table} exists")
-        counts = self._counts
-        # Scoring has to find each score's maximum before anything is saved, which need not wait for the export.
-        _, edges = concurrently(self.tables.spark, self.export_dictionary, lambda: unpruned_edges(counts, self.scores))
-        self._save(edges)
+        self._save(before=self.export_dictionary)
 
     def resume(self) -> None:
         """Do whatever an earlier attempt on the same input left undone. After a finished run no file changes."""
         spark, location = self.tables.spark, saved_location(self.tables.spark, self._edge_folder)
         if not self._dictionary_path.exists():
-            if location or self._is_listed():
+            if location or self._is_in_the_way():
                 raise FileNotFoundError(f"the table {self.edge_table} exists without {self._dictionary_path}")
             self.run()
         elif not location:
             self.save_edges()
-        elif not self._is_listed():
+        elif not spark.catalog.tableExists(self.edge_table):
             spark.catalog.createTable(self.edge_table, path=location, source="parquet")
+        elif self.replace_table:
+            point_table_at(spark, self.edge_table, location)
 
     def export_dictionary(self) -> None:
         """First step: number the concepts and export the numbers."""
@@ -73,7 +83,7 @@ class ClinicalEdgeJob:
 
     def save_edges(self) -> None:
         """Second step: score all pairs, and save them under the exported numbers."""
-        self._save(unpruned_edges(self._counts, self.scores))
+        self._save()
 
     def dictionary(self) -> DataFrame:
         """The exported dictionary."""
@@ -86,9 +96,20 @@ class ClinicalEdgeJob:
         ends = saved.select(F.col(X).alias("x_concept_id"), F.col(Y).alias("y_concept_id"), "*")
         return decode(ends, self.dictionary(), "x_concept_id", "y_concept_id", skewed=False)
 
-    def _save(self, edges: DataFrame) -> None:
-        """The numbers are read back from the export, so that the two outputs always match."""
-        save_table(encode(edges, self.dictionary(), X, Y, skewed=False), self.edge_table, self._edge_folder)
+    def _save(self, before: Callable[[], None] = lambda: None) -> None:
+        """The counts get their numbers from the export, so the outputs match and the pairs are generated as saved."""
+        counts = self._counts
+
+        def numbered_pairs() -> DataFrame:
+            before()
+            return counts.encoded(self.dictionary()).all_pairs()
+
+        # The scores' maxima do not depend on ids, and so need not wait for the numbers.
+        pairs, maxima = concurrently(
+            self.tables.spark, numbered_pairs, lambda: score_maxima(profiles_for(counts, self.scores), self.scores)
+        )
+        edges = scored_edges(pairs, self.scores, maxima=maxima)
+        save_table(edges, self.edge_table, self._edge_folder, "overwrite" if self.replace_table else "error")
 
     @cached_property
     def _counts(self) -> Cooccurrence:
@@ -102,23 +123,22 @@ class ClinicalEdgeJob:
     def _edge_folder(self) -> str:
         return f"{self.folder}/edges"
 
-    def _is_listed(self) -> bool:
-        return self.tables.spark.catalog.tableExists(self.edge_table)
+    def _is_in_the_way(self) -> bool:
+        return not self.replace_table and self.tables.spark.catalog.tableExists(self.edge_table)
 
 
-def mine_clinical_graph(tables: Tables, options: EdgeOptions, encoder: Encoder | None = None) -> MinedGraph:
-    """The whole mining job, with concept names as descriptions. A concept without a name gets no embedding."""
-    facts = person_incidence(tables)
-    dictionary, size = concurrently(tables.spark, lambda: build_dictionary(facts, NODE), lambda: roster_size(tables))
-    counts = count_cooccurrence(encode(facts, dictionary, NODE)).with_cohort_size(size).checked()
-    embeddings = None if encoder is None else embed_concept_names(tables, dictionary.toDF(NODE, NUMBER), encoder)
-    return graph_from_counts(counts, dictionary, options, embeddings)
+def mine_clinical_graph(
+    tables: Tables, options: EdgeOptions, encoder: Encoder | None = None, work_folder: str | None = None
+) -> MinedGraph:
+    """The whole ``MiningJob``, with concept names as descriptions. A concept without a name gets no embedding."""
+    job = MiningJob(person_incidence(tables), roster_size(tables), work_folder)
+    names = None if encoder is None else concept_names(tables, job.dictionary.toDF(NODE, NUMBER))
+    return job.graph(options, names, encoder)
 
 
-def embed_concept_names(tables: Tables, nodes: DataFrame, encoder: Encoder) -> DataFrame:
-    """The name, as ``node_description``, and its embedding for each of ``nodes`` that the vocabulary has."""
-    names = tables.read("concept", CONCEPT, "concept_name").toDF(NODE, DESCRIPTION)
-    return embed_descriptions(names.join(nodes, NODE, "left_semi"), encoder)
+def concept_names(tables: Tables, nodes: DataFrame) -> DataFrame:
+    """The name, as ``node_description``, of each of ``nodes`` that the vocabulary has."""
+    return tables.read("concept", CONCEPT, "concept_name").toDF(NODE, DESCRIPTION).join(nodes, NODE, "left_semi")
 
 
 def with_concept_field(edges: DataFrame, tables: Tables, field: str, name: str) -> DataFrame:

@@ -7,11 +7,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.columns import DESCRIPTION, EMBEDDING, NODE, OCCURRENCE, X, Y
-from pairloom.functions.arrays import cosine, norm
+from pairloom.columns import COUNTS, DESCRIPTION, EMBEDDING, NODE, OCCURRENCE, X, Y
+from pairloom.functions.arrays import cosine
 from pairloom.functions.encoders import Encoder
 from pairloom.functions.scores import DEFAULT_SCORES, Score, numbered, score_names
-from pairloom.operators.cooccurrence import Cooccurrence
+from pairloom.operators.cooccurrence import Cooccurrence, count_cooccurrence
 from pairloom.operators.dictionary import build_dictionary, decode, encode
 from pairloom.operators.embeddings import NEIGHBOR_EMBEDDING, as_vector, embed_descriptions, neighbor_embeddings
 from pairloom.operators.fusion import SIMILARITY, FusionModel, fit_fusion
@@ -19,15 +19,18 @@ from pairloom.operators.incidence import from_facts, node_descriptions
 from pairloom.operators.lookup import lookup
 from pairloom.operators.pruning import top_edges
 from pairloom.operators.ranking import BEST_RANK
-from pairloom.operators.scoring import counts_for_cohort, unpruned_edges
-from pairloom.operators.vectors import FEATURES, node_vectors
+from pairloom.operators.scoring import unpruned_edges
+from pairloom.operators.vectors import FEATURES, VECTOR_BLOCK, node_vectors, vector_blocks, vector_totals
+from pairloom.sources.counts import load_counts, save_counts
 from pairloom.sources.files import SharedPath, published_folder
+from pairloom.sources.stages import Stages, fingerprint
 from pairloom.sources.tables import require_columns
-from pairloom.workspace import concurrently, materialize
+from pairloom.workspace import concurrently, materialize, small_table
 
 NUMBER = "node_number"
 
 _MODEL_FILE = "fusion_model.json"
+_TRIAL_COUNTS = [(1, 1, 0, 2), (1, 1, 1, 9), (7, 3, 2, 50), (40, 900, 0, 5_000), (300, 8_000, 250, 1_000_000)]
 _TABLES = ("dictionary", "numbered_edges", "vectors", "embeddings")
 
 
@@ -55,6 +58,8 @@ class MinedGraph:
     ``numbered_edges`` has both ends' numbers, the scaled scores and ``sim_score``, which ``model`` fused. ``vectors``
     has a sparse vector for each ``node_number`` with edges. ``embeddings`` has each described ``node_id``'s text and
     embedding, if the job had an encoder. Both have their vector as ``features`` too, ready for ``pyspark.ml``.
+
+    If the edges were not pruned, a node's vector has a row for each ``vector_block`` of neighbours.
     """
 
     dictionary: DataFrame
@@ -88,18 +93,12 @@ class MinedGraph:
         return cls(model=FusionModel.load(spark, f"{folder}/{_MODEL_FILE}"), **tables)
 
     def node_features(self) -> DataFrame:
-        """One row per node: its number, how many edges it kept, its score vector, description and embedding."""
-        nodes = self.dictionary.toDF(NODE, NUMBER).join(self.vectors, NUMBER, "left")
-        kept = F.coalesce(F.array_size("vector_values") / len(self.model.names), F.lit(0)).cast("long")
-        features = nodes.select(
-            NODE,
-            NUMBER,
-            kept.alias("kept_edges"),
-            "vector_size",
-            norm(F.col("vector_values")).alias("vector_norm"),
-            "vector_indices",
-            "vector_values",
-        )
+        """One row per node, or per block of its vector: its number, its kept edges, vector, text and embedding."""
+        totals = self.dictionary.toDF(NODE, NUMBER).join(vector_totals(self.vectors, NUMBER), NUMBER, "left")
+        kept = F.coalesce(F.col("entries") / len(self.model.names), F.lit(0)).cast("long").alias("kept_edges")
+        block = [VECTOR_BLOCK] if VECTOR_BLOCK in self.vectors.columns else []
+        columns = (NODE, NUMBER, *block, kept, "vector_size", "vector_norm", "vector_indices", "vector_values")
+        features = totals.join(self.vectors, NUMBER, "left").select(*columns)
         return features if self.embeddings is None else features.join(self._described(), NODE, "left")
 
     def edge_features(self) -> DataFrame:
@@ -145,20 +144,6 @@ def mine_edges(counts: Cooccurrence, options: EdgeOptions) -> tuple[DataFrame, F
     return model.transform(edges), model
 
 
-def graph_from_counts(
-    counts: Cooccurrence, dictionary: DataFrame, options: EdgeOptions, embeddings: DataFrame | None = None
-) -> MinedGraph:
-    """Mine a graph from counts under the numbers of ``dictionary``. ``embeddings`` is computed once, alongside."""
-    (edges, model), node_count, embeddings = concurrently(
-        counts.nodes.sparkSession,
-        lambda: mine_edges(counts, options),
-        lambda: counts.node_count,
-        lambda: None if embeddings is None else materialize(embeddings).withColumn(FEATURES, as_vector(EMBEDDING)),
-    )
-    vectors = node_vectors(edges, node_count, model.names).withColumnRenamed(X, NUMBER)
-    return MinedGraph(dictionary, edges, model, vectors, embeddings)
-
-
 def mine_graph(
     mentions: DataFrame,
     cohort_size: int = 0,
@@ -168,19 +153,93 @@ def mine_graph(
     *,
     observed_only: bool = False,
     symmetric: bool = False,
+    work_folder: str | None = None,
 ) -> MinedGraph:
     """Mine a graph from rows of ``node_id``, ``occurrence_id`` and, given an ``encoder``, ``node_description``.
 
-    A ``cohort_size`` of 0 counts the occurrences. See ``EdgeOptions`` for the other arguments. The ids are replaced
-    by dense numbers first, so pairs are formed, shuffled and ranked as integers however long the ids are.
+    A ``cohort_size`` of 0 counts the occurrences. See ``EdgeOptions`` and ``MiningJob`` for the other arguments.
     """
+    if cohort_size < 0:
+        raise ValueError(f"the cohort size cannot be negative: {cohort_size}")
     options = EdgeOptions(top_n, scores, observed_only, symmetric)
     require_columns(mentions, [NODE, OCCURRENCE] if encoder is None else [NODE, OCCURRENCE, DESCRIPTION])
-    embeddings = None if encoder is None else embed_descriptions(node_descriptions(mentions), encoder)
-    incidence = from_facts(mentions)
-    dictionary = build_dictionary(incidence, NODE)
-    counts = counts_for_cohort(encode(incidence, dictionary, NODE), cohort_size)
-    return graph_from_counts(counts, dictionary, options, embeddings)
+    descriptions = None if encoder is None else node_descriptions(mentions)
+    return MiningJob(mentions, cohort_size or None, work_folder).graph(options, descriptions, encoder)
+
+
+class MiningJob:
+    """Numbers the nodes of an incidence table, counts them, and mines graphs from those counts.
+
+    Numbering comes first, so pairs are formed, shuffled and ranked as integers however long the ids are. Without a
+    ``cohort_size``, the occurrences are counted.
+
+    A ``work_folder`` keeps the dictionary, the counts, the edges and the encoder's replies beyond the application.
+    Another process with the same rows goes on after the last finished stage, and one with other options reuses what
+    those do not change. Recognising the rows takes one scan of them.
+    """
+
+    def __init__(self, incidence: DataFrame, cohort_size: int | None = None, work_folder: str | None = None):
+        self._spark, self._incidence, self._cohort_size = incidence.sparkSession, from_facts(incidence), cohort_size
+        self._stages = Stages(self._spark, work_folder, {"rows": work_folder and fingerprint(self._incidence)})
+        self._reply_folder = work_folder and f"{work_folder}/replies"
+
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        return self._stages.run("dictionary", lambda: build_dictionary(self._incidence, NODE), _save_table, _load_table)
+
+    def count(self) -> Cooccurrence:
+        """The counts under the dictionary's numbers, checked against the cohort size."""
+
+        def count_rows() -> Cooccurrence:
+            return count_cooccurrence(encode(self._incidence, self.dictionary, NODE))
+
+        counts = self._stages.run("counts", count_rows, save_counts, load_counts)
+        return counts if self._cohort_size is None else counts.with_cohort_size(self._cohort_size).checked()
+
+    def graph(
+        self, options: EdgeOptions, descriptions: DataFrame | None = None, encoder: Encoder | None = None
+    ) -> MinedGraph:
+        """Mine a graph. Given an ``encoder``, the ``descriptions``, one per ``node_id``, are embedded alongside."""
+
+        def embed() -> DataFrame:
+            embedded = embed_descriptions(descriptions, encoder, reply_folder=self._reply_folder)
+            return materialize(embedded).withColumn(FEATURES, as_vector(EMBEDDING))
+
+        scores = self._stages.folder and _signatures(self._spark, options.scores)
+        stages = self._stages.given(cohort_size=self._cohort_size, **vars(options) | {"scores": scores})
+        (edges, model), node_count, embeddings = concurrently(
+            self._spark,
+            lambda: stages.run("edges", lambda: mine_edges(self.count(), options), _save_edges, _load_edges),
+            self.dictionary.count,
+            lambda: None if encoder is None else embed(),
+        )
+        vectors = (node_vectors if options.top_n > 0 else vector_blocks)(edges, node_count, model.names)
+        return MinedGraph(self.dictionary, edges, model, vectors.withColumnRenamed(X, NUMBER), embeddings)
+
+
+def _signatures(spark: SparkSession, scores: Sequence[Score]) -> list[list[str]]:
+    """Each score's name, its expression, and its values on a few counts, which tell apart UDFs of the same name."""
+    trials = small_table(spark, _TRIAL_COUNTS, ", ".join(f"{count} long" for count in COUNTS))
+    values = zip(*trials.select(*(score.of() for score in scores)).collect())
+    return [[score.name, repr(score.of()), repr(own)] for score, own in zip(scores, values)]
+
+
+def _save_table(table: DataFrame, path: str) -> None:
+    table.write.parquet(path)
+
+
+def _load_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def _save_edges(mined: tuple[DataFrame, FusionModel], folder: str) -> None:
+    edges, model = mined
+    edges.write.parquet(f"{folder}/edges")
+    model.save(edges.sparkSession, f"{folder}/{_MODEL_FILE}")
+
+
+def _load_edges(spark: SparkSession, folder: str) -> tuple[DataFrame, FusionModel]:
+    return spark.read.parquet(f"{folder}/edges"), FusionModel.load(spark, f"{folder}/{_MODEL_FILE}")
 
 
 def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """Embeddings of term descriptions, and searches among embeddings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairloom.analysis.vector_index import approximate_neighbors
-from pairloom.columns import EMBEDDING, NEIGHBOR, NODE
+from pairloom.columns import DESCRIPTION, EMBEDDING, NEIGHBOR, NODE
 from pairloom.functions.encoders import BigramEncoder
 from pairloom.operators.embeddings import embed_descriptions, pool_embeddings
 from pairloom.operators.incidence import node_descriptions, vocabulary
+from pairloom.operators.lookup import lookup
 from pairloom.operators.neighbors import nearest_neighbors
 from pairloom.operators.ranking import PLACE
-from pairloom.plans.clinical import embed_concept_names
+from pairloom.plans.clinical import concept_names
 from pairloom.queries import sql
-from pairloom.queries.inputs import as_concepts, mentions
+from pairloom.queries.inputs import as_concepts, earlier, mentions
 from pairloom.sources.clinical import person_incidence
+from pairloom.sources.replies import TEXT_HASH, RecordedEncoder, text_hash
 from pairloom.sources.tables import Tables
-from pairloom.workspace import materialize
+from pairloom.workspace import materialize, output_path
 
 ENCODER = BigramEncoder()
 
@@ -30,9 +33,10 @@ DESCRIPTION_EMBEDDINGS_SQL = sql.statement(
 
 
 def node_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """An embedding of the name of every concept that some person has."""
+    """An embedding of the name of every concept that some person has; the encoder's replies are saved."""
     tables = Tables.in_folder(spark, folder)
-    embedded = embed_concept_names(tables, vocabulary(person_incidence(tables)), ENCODER)
+    names = concept_names(tables, vocabulary(person_incidence(tables)))
+    embedded = embed_descriptions(names, ENCODER, reply_folder=output_path(spark, "concept_name_replies"))
     return as_concepts(embedded.select(NODE, EMBEDDING))
 
 
@@ -46,6 +50,30 @@ NODE_EMBEDDINGS_SQL = sql.statement(
 )
 
 
+def wording_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """An embedding of every wording of every term, and whether the replies kept from the earlier mentions had it."""
+    rows, replies = mentions(spark, folder), output_path(spark, "wording_replies")
+
+    def embed(loaded: DataFrame) -> DataFrame:
+        wordings = loaded.select(NODE, DESCRIPTION).dropna().distinct()
+        return materialize(embed_descriptions(wordings, ENCODER, reply_folder=replies))
+
+    embed(rows.where(earlier()))
+    kept = RecordedEncoder.in_folder(spark, ENCODER, replies).replies(spark).select(TEXT_HASH).distinct()
+    embedded = embed(rows).withColumn(TEXT_HASH, text_hash(DESCRIPTION))
+    return lookup(embedded, kept.withColumn("reused", F.lit(True)), TEXT_HASH, "left").fillna(False).drop(TEXT_HASH)
+
+
+WORDING_EMBEDDINGS_SQL = sql.statement(
+    "wordings AS (FROM term_mentions WHERE node_id IS NOT NULL AND node_description IS NOT NULL)",
+    "descriptions AS (SELECT DISTINCT node_id AS node, node_description FROM wordings)",
+    sql.EMBEDDED,
+    f"""SELECT node AS node_id, node_description, embedding,
+        node_description IN (SELECT node_description FROM wordings WHERE {sql.EARLIER}) AS reused
+    FROM embedded""",
+)
+
+
 def description_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's five nearest by description embedding, to spot duplicates and related terms."""
     return nearest_neighbors(description_embeddings(spark, folder), 5)

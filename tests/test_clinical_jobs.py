@@ -12,6 +12,7 @@ from pairloom.columns import X
 from pairloom.plans import clinical
 from pairloom.plans.knowledge_graph import KnowledgeGraph
 from pairloom.queries.clinical import fusion_model
+from pairloom.sources import sinks
 from pairloom.sources.sinks import save_table
 from pairloom.sources.tables import scratch_database
 
@@ -35,8 +36,8 @@ def files_in(folder):
 
 
 def test_a_job_that_fails_while_saving_shows_no_table_and_can_be_resumed(spark, job, tmp_path, monkeypatch):
-    def save_then_fail(edges, table, folder):
-        save_table(edges.withColumn("check", F.assert_true(F.col(X) != 9, "lost the disk")), table, folder)
+    def save_then_fail(edges, *where):
+        save_table(edges.withColumn("check", F.assert_true(F.col(X) != 9, "lost the disk")), *where)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost the disk"):
         patch.setattr(clinical, "save_table", save_then_fail)
@@ -86,6 +87,18 @@ def test_an_existing_edge_table_is_left_alone(spark, job, tmp_path):
     assert spark.table(job.edge_table).count() == 3 and not files_in(tmp_path)
 
 
+def test_a_new_release_replaces_the_table_in_one_step_even_after_a_stop(spark, job, monkeypatch):
+    columns = ["x_node_id", "y_node_id", "chi_squared", "mutual_information", "ngd", "jlh"]
+    save_table(spark.range(3).select("id", "id", *[F.lit(0.5)] * 4).toDF(*columns), job.edge_table)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(sinks, "point_table_at", None)
+        replace(job, replace_table=True).run()
+    assert spark.table(job.edge_table).count() == 3
+    replace(job, replace_table=True).resume()
+    nodes = job.dictionary().count()
+    assert job.edges().count() == nodes * (nodes - 1) // 2
+
+
 def test_resuming_on_facts_with_a_new_concept_fails(spark, job, tables):
     job.export_dictionary()
     changed = altered(tables, "drug_exposure", lambda rows: rows.replace(2000, 77, "drug_concept_id"))

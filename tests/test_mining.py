@@ -1,5 +1,6 @@
 """The mining job on ten made-up persons whose results were worked out independently."""
 
+import math
 from dataclasses import replace
 
 import pytest
@@ -19,7 +20,9 @@ from pairloom import (
     mine_graph,
     node_vectors,
 )
-from pairloom.columns import DESCRIPTION, NODE
+from pairloom.columns import DESCRIPTION, NODE, X, Y
+from pairloom.operators import vectors
+from pairloom.plans.mining import NUMBER
 from pairloom.workspace import small_table
 from tests.frames import by_pair, incidence_of, links_of
 
@@ -72,11 +75,11 @@ def test_best_edge_under_any_score(mentions, options, expected):
 
 
 def test_vectors_decode_to_their_edges_and_can_be_trained_on(graph):
-    vectors = {row.node_number: row.features for row in graph.vectors.collect()}
-    slots = {node: list(vector.indices) for node, vector in vectors.items()}
+    features = {row.node_number: row.features for row in graph.vectors.collect()}
+    slots = {node: list(vector.indices) for node, vector in features.items()}
     assert slots == {x: list(range(4 * x, 20)) for x in range(1, 5)}
     for (x, y), values in by_pair(graph.edges).items():
-        assert tuple(vectors[x].toArray()[4 * y - 4 : 4 * y]) == values[:4]
+        assert tuple(features[x].toArray()[4 * y - 4 : 4 * y]) == values[:4]
     clustered = KMeans(k=2, maxIter=1).fit(graph.vectors).transform(graph.vectors)
     assert clustered.select("prediction").distinct().count() == 2
 
@@ -108,6 +111,30 @@ def test_text_ids_are_mined_and_saved_as_numbers_with_model_ready_embeddings(spa
     assert undescribed.neighbor_embedding.toArray() == pytest.approx(BigramEncoder()(["concept 2"])[0])
 
 
+def test_unpruned_vectors_come_in_bounded_blocks_that_add_up_to_the_whole(mentions, graph, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_NEIGHBORS", 2)
+    blocked, wholes = mine_graph(mentions, cohort_size=10), dict(graph.vectors.select(NUMBER, "features").collect())
+    blocks = blocked.vectors.collect()
+    assert sorted(row[:2] for row in blocks) == [(1, 0), (1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 2), (4, 2)]
+    assert all({index // 8 for index in row.vector_indices} == {row.vector_block} for row in blocks)
+    for node, whole in wholes.items():
+        assert list(sum(row.features.toArray() for row in blocks if row[NUMBER] == node)) == list(whole.toArray())
+
+    decoded = by_pair(vectors.vector_edges(blocked.vectors, 4, NUMBER))
+    assert decoded == {pair: pytest.approx(values[:4], abs=1e-6) for pair, values in EDGES.items()}
+    first = blocked.node_features().where(F.col(NUMBER) == 1).select("kept_edges", "vector_norm").collect()
+    assert first == [(4, pytest.approx(wholes[1].norm(2)))] * 3
+
+
+def test_hashed_vectors_have_one_bounded_row_per_node_and_about_the_same_inner_products(spark):
+    wave = F.sin(F.col("id") / 50 + F.col(X)).alias("w")
+    edges = spark.range(1, 20_001).withColumn(X, F.explode(F.lit([1, 2]))).select(X, F.col("id").alias(Y), wave)
+    blocks = vectors.vector_blocks(edges, 20_000, ["w"])
+    assert blocks.agg(F.count("*"), F.max(F.size("vector_values"))).first() == (10, vectors.BLOCK_NEIGHBORS)
+    first, second = (row.features for row in vectors.hashed_vectors(blocks, 4_096).collect())
+    assert first.size == 4_096 and first.dot(second) == pytest.approx(10_000 * math.cos(1), rel=0.1)
+
+
 def test_vectors_too_long_for_their_indices_are_refused(spark):
     edges = links_of(spark, {(1, 2**31 - 1): None})
     assert node_vectors(edges, 2**31 - 1, ["w"]).first()[1:4] == (2**31 - 1, [2**31 - 2], [0.0])

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from pairloom import Cooccurrence, Tables, count_cooccurrence, encode_ids, score_pairs, workspace
+from pairloom import ClinicalEdgeJob, Cooccurrence, Tables, count_cooccurrence, encode_ids, score_pairs, workspace
 from pairloom.analysis.score_statistics import agreement, all_edges_with_model
 from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.graph.messages import until_settled
@@ -17,7 +17,9 @@ from pairloom.operators.dictionary import build_dictionary
 from pairloom.operators.lookup import lookup
 from pairloom.operators.ranking import keep_top_n
 from pairloom.operators.scoring import unpruned_edges
+from pairloom.plans import clinical
 from pairloom.sources.clinical import person_incidence
+from pairloom.sources.counts import load_counts, save_counts
 from tests.frames import plan_of
 
 
@@ -81,6 +83,58 @@ def test_all_pairs_are_generated_once_and_after_the_last_shuffle(like_a_cluster,
     all_edges_with_model(counts)
 
 
+def is_generated_last(frame):
+    above_generator, generator, _ = plan_of(frame).partition("Generate posexplode")
+    return generator and "Exchange" not in above_generator and "Join" not in above_generator
+
+
+def test_the_clinical_job_generates_its_pairs_as_numbers(like_a_cluster, spark, made_up_folder, monkeypatch):
+    saved = []
+    monkeypatch.setattr(clinical, "save_table", lambda edges, *where: saved.append(edges))
+    ClinicalEdgeJob(Tables.in_folder(spark, made_up_folder), workspace.scratch_path(spark, "job")).run()
+    assert is_generated_last(*saved)
+
+
+def test_the_pairs_of_a_giant_are_generated_once_and_after_the_last_shuffle(spark, like_a_cluster, monkeypatch):
+    document = F.when(F.col("id") < 3_000, -1).otherwise(F.col("id") % 100)
+    counts = count_cooccurrence(spark.range(3_500).select(F.col("id") * 7 % 3_100, document).toDF(NODE, OCCURRENCE))
+    assert counts.giant_count == 1 and is_generated_last(counts.observed())
+
+    observed = Cooccurrence.observed
+    monkeypatch.setattr(Cooccurrence, "observed", lambda self: observed(self).where(F.raise_error("early").isNull()))
+    unpruned_edges(counts, observed_only=True)
+    all_edges_with_model(counts, observed_only=True)
+
+
+@pytest.fixture
+def star(spark, settings, like_a_cluster):
+    """Counts in which one hub is an end of all 40,000 pairs, with no help from Spark against skew."""
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    nodes = spark.range(40_001).selectExpr("id node_id", "if(id = 20000, 40000L, 1L) frequency", "40000L cohort_size")
+    pairs = nodes.where("frequency = 1").selectExpr("least(node_id, 20000)", "greatest(node_id, 20000)", "frequency")
+    return Cooccurrence(*workspace.materialize_all(nodes, pairs.toDF(X, Y, "fxy")))
+
+
+def test_the_pairs_of_a_hub_get_their_counts_in_even_tasks_and_only_once(star):
+    sizes = rows_per_task(star.complete(star.listed))
+    assert sum(sizes) == 40_000 and max(sizes) < 1.6 * 40_000 / 16
+    assert "Exchange" not in plan_of(star.observed()) and star.observed().inputFiles() == star.observed(2).inputFiles()
+
+
+def test_saved_counts_are_read_and_looked_up_without_shuffling_them(spark, star, tmp_path):
+    databases = spark.catalog.listDatabases()
+    save_counts(star, f"{tmp_path}/it's counted")
+    saved = load_counts(spark, f"{tmp_path}/it's counted")
+    assert spark.catalog.listDatabases() == databases
+    assert "Exchange" not in plan_of(saved.with_cohort_size(50_000).observed())
+    sizes = [row["count"] for row in saved.observed().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 40_000 and len(sizes) > 1 and max(sizes) < 1.1 * min(sizes)
+
+    wanted = workspace.small_table(spark, [(5, 20_000), (5, 6)], f"{X} long, {Y} long")
+    assert plan_of(wanted.join(saved.listed, [X, Y], "left")).count("Exchange") == 1
+    assert sorted(saved.look_up(wanted).collect()) == [(5, 6, 1, 1, 0, 40_000), (5, 20_000, 1, 40_000, 1, 40_000)]
+
+
 def test_all_pairs_are_generated_inside_whole_stage_code(facts):
     pairs = count_cooccurrence(facts).all_pairs()
     pairs.collect()
@@ -123,3 +177,12 @@ def test_without_a_checkpoint_folder_the_warehouse_is_used():
     context = SimpleNamespace(getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"}, sparkContext=context)
     assert workspace.shared_folder(cluster) == "hdfs:///warehouse/pairloom-scratch"
+
+
+def test_a_cluster_never_falls_back_to_a_local_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}, sparkContext=context)
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        workspace.shared_folder(cluster)
+    context.master = "local[4]"
+    assert workspace.shared_folder(cluster) == "file:/home/spark-warehouse/pairloom-scratch"
