@@ -20,8 +20,9 @@ from pairloom.functions.arrays import constant, from_matrix, to_matrix, weighted
 from pairloom.functions.hashing import bucket
 from pairloom.operators.baskets import MEMBERS
 from pairloom.operators.cooccurrence import pack_occurrences
-from pairloom.operators.skew import BLOCK
-from pairloom.workspace import LoopState, materialize, task_count
+from pairloom.operators.lookup import lookup
+from pairloom.operators.skew import BLOCK, BLOCKS
+from pairloom.workspace import LoopState, materialize, release, task_count
 
 TOPIC = "topic"
 WEIGHT = "weight"
@@ -34,6 +35,7 @@ TOPIC_PRIOR = 0.1
 _INNER_STEPS = 12
 _SHARDS_PER_TASK = 4
 _COUNTS = "counts"
+_MIX = "mix"
 
 
 class Topics(NamedTuple):
@@ -47,26 +49,42 @@ def learn_topics(incidence: DataFrame, k: int, tolerance: float = 0.005, seed: i
     """Learn ``k`` topics from the distinct nodes of every occurrence. The weights of a theme, or a mix, sum to 1.
 
     Updates go on until one raises the mean log-likelihood of a fact by no more than ``tolerance``. An occurrence
-    with thousands of nodes is read as several passages, whose topic counts are added up.
+    with thousands of nodes is spread over tasks as several passages. They share one mix, which is inferred by the same
+    steps as any other, so the result does not depend on how occurrences are cut.
     """
     if k < 1 or tolerance <= 0:
         raise ValueError("the number of topics and the tolerance must be positive")
-    passages = pack_occurrences(incidence).stored().blocks
+    baskets = pack_occurrences(incidence).stored()
+    passages = baskets.blocks
     facts = passages.agg(F.sum(F.size(MEMBERS))).first()[0] or 0
     tasks = task_count(incidence.sparkSession, facts, FACTS_PER_SHARD)
     shards = max(math.ceil(facts / FACTS_PER_SHARD), _SHARDS_PER_TASK * tasks)
-    passages = passages.select(bucket(shards, OCCURRENCE, BLOCK).alias("shard"), OCCURRENCE, MEMBERS)
-    needs = materialize(passages.select("shard", F.explode(MEMBERS).alias(NODE)).distinct())
+    is_split, no_mix = F.col(BLOCKS) > 1, F.lit(None).cast("array<double>").alias(_MIX)
+    passages = passages.select(bucket(shards, OCCURRENCE, BLOCK).alias("shard"), OCCURRENCE, BLOCKS, MEMBERS)
+    needs = passages.select("shard", is_split.alias("split"), F.explode(MEMBERS).alias(NODE)).groupBy("shard", NODE)
+    needs = materialize(needs.agg(F.max("split").alias("split")))
 
-    def infer(model: DataFrame, totals: np.ndarray, per: str) -> DataFrame:
-        """The facts' expected ``counts`` in each topic and their log-likelihood ``fit``, per node or occurrence."""
+    def run_steps(held: DataFrame, known: DataFrame, totals: np.ndarray, steps: int, per: str) -> DataFrame:
         schema = f"{per} {incidence.schema[per].dataType.simpleString()}, {_COUNTS} array<double>, fit double"
-        sides = (passages, needs.join(model, NODE))
-        held, known = (side.repartition(tasks, "shard").groupBy("shard") for side in sides)
-        step = partial(_expected_counts, totals + NODE_PRIOR * size, per)
+        held, known = (side.toDF(*side.columns).repartition(tasks, "shard").groupBy("shard") for side in (held, known))
+        step = partial(_expected_counts, totals + NODE_PRIOR * size, steps, per)
         counted = held.cogroup(known).applyInArrow(lambda ours, rows: step(ours, rows), schema)
         return counted.groupBy(per).agg(weighted_sum(_COUNTS, "1", k).alias(_COUNTS), F.sum("fit").alias("fit"))
 
+    def infer(model: DataFrame, totals: np.ndarray, per: str) -> DataFrame:
+        """The facts' expected ``counts`` in each topic and their log-likelihood ``fit``, per node or occurrence."""
+        known, held = lookup(needs, model, NODE), passages.where(~is_split).select("*", no_mix)
+        if baskets.any_split:
+            # All but the last step of the split occurrences are taken together, each followed by a sum over passages.
+            split, mixes, own = passages.where(is_split), LoopState(), materialize(known.where("split"))
+            sharing = split.withColumn(_MIX, F.array_repeat(F.lit(1.0), k))
+            for _ in range(_INNER_STEPS - 1):
+                summed = mixes.replace(run_steps(sharing, own, totals, 1, OCCURRENCE).select(OCCURRENCE, _COUNTS))
+                sharing = lookup(split, summed.toDF(OCCURRENCE, _MIX), OCCURRENCE, spread_by=["shard"])
+            held = held.unionByName(sharing)
+            release(own)
+        return run_steps(held, known, totals, _INNER_STEPS, per)
+
     stored, earlier_fit = LoopState(), -math.inf
     model = stored.replace(_first_counts(passages, k, seed))
     totals, size = model.agg(weighted_sum(_COUNTS, "1", k), F.count("*")).first()
@@ -91,21 +109,25 @@ def _per_topic() -> Column:
 
 
 def _first_counts(passages: DataFrame, k: int, seed: int) -> DataFrame:
-    """Start each passage wholly in the topic that its least node hash picks, so that like passages start together."""
-    topic = bucket(k, F.array_min(F.transform(MEMBERS, lambda node: F.xxhash64(F.lit(seed), node))))
-    facts = passages.withColumn(TOPIC, topic).select(TOPIC, F.explode(MEMBERS).alias(NODE))
+    """Start each occurrence wholly in the topic that its least node hash picks, so that like ones start together."""
+    least = F.array_min(F.transform(MEMBERS, lambda node: F.xxhash64(F.lit(seed), node)))
+    whole, split = passages.where(F.col(BLOCKS) == 1), passages.where(F.col(BLOCKS) > 1)
+    shared = lookup(split, split.groupBy(OCCURRENCE).agg(F.min(least).alias("least")), OCCURRENCE, spread_by=["shard"])
+    hashed = whole.withColumn("least", least).unionByName(shared)
+    facts = hashed.withColumn(TOPIC, bucket(k, "least")).select(TOPIC, F.explode(MEMBERS).alias(NODE))
     counts = F.array(*(F.count_if(F.col(TOPIC) == index) for index in range(k))).cast("array<double>")
     return facts.groupBy(NODE).agg(counts.alias(_COUNTS))
 
 
-def _expected_counts(totals: np.ndarray, per: str, passages: pa.Table, model: pa.Table) -> pa.Table:
+def _expected_counts(totals: np.ndarray, steps: int, per: str, passages: pa.Table, model: pa.Table) -> pa.Table:
     members = passages[MEMBERS].combine_chunks()
     sizes = np.asarray(members.value_lengths())
     starts, node_of = np.cumsum(sizes) - sizes, np.asarray(pc.index_in(members.flatten(), model[NODE]))
     affinity = np.exp(_digamma(to_matrix(model[_COUNTS]) + NODE_PRIOR) - _digamma(totals))[node_of]
 
-    mixes = np.ones((len(sizes), len(totals)))
-    for _ in range(_INNER_STEPS):
+    mixes, is_given = np.ones((len(sizes), len(totals))), passages[_MIX].is_valid().to_numpy()
+    for _ in range(steps):
+        mixes[is_given] = pc.list_flatten(passages[_MIX]).to_numpy().reshape(-1, len(totals))
         leaning = np.exp(_digamma(mixes + TOPIC_PRIOR))
         shares = np.repeat(leaning / leaning.sum(axis=1, keepdims=True), sizes, axis=0) * affinity
         likelihood = shares.sum(axis=1)
