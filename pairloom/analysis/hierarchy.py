@@ -25,10 +25,8 @@ def lineages(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     known = frontier = materialize(nodes.select(NODE, F.col(NODE).alias("ancestor")))
     while not frontier.isEmpty():
-        further = frontier
-        for _ in range(_STEPS_PER_WRITE):
-            step = further.join(links.toDF("ancestor", "parent"), "ancestor", "left")
-            further = step.select(NODE, F.explode(F.array("ancestor", "parent")).alias("ancestor")).dropna().distinct()
+        step = lookup(frontier, links.toDF("ancestor", "parent"), "ancestor")
+        further = step.select(NODE, F.col("parent").alias("ancestor")).dropna().distinct()
         frontier = materialize(further.join(known, [NODE, "ancestor"], "left_anti"))
         known = known.union(frontier)
     return known

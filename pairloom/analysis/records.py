@@ -15,6 +15,7 @@ from pairloom.operators.cooccurrence import count_baskets, pack_occurrences
 from pairloom.operators.incidence import deduplicate
 from pairloom.operators.lookup import lookup
 from pairloom.operators.neighbors import ITEM, QUERY, SCORE, best_in_rows, match_schema
+from pairloom.operators.pair_sums import sum_over_pairs
 from pairloom.operators.ranking import PLACE, top_per_group
 from pairloom.workspace import materialize, task_count
 
@@ -33,9 +34,8 @@ def record_coherence(incidence: DataFrame, score: Score = NGD) -> DataFrame:
     baskets = pack_occurrences(incidence).stored()
     # Whichever of its holders is left out, each of a pair's four counts falls by one.
     without_one = score.of(*(F.col(count) - 1 for count in COUNTS))
-    shared = materialize(count_baskets(baskets).observed(min_count=2).select(X, Y, without_one).toDF("x", "y", SCORE))
-    supported = lookup(baskets.pairs(), shared, ["x", "y"], spread_by=[OCCURRENCE])
-    totals = supported.groupBy(OCCURRENCE).agg(F.count("*").alias("supported"), F.sum(SCORE).alias(SCORE))
+    shared = materialize(count_baskets(baskets).observed(min_count=2).select(X, Y, without_one.alias(SCORE)))
+    totals = sum_over_pairs(baskets, shared, SCORE).toDF(OCCURRENCE, "supported", SCORE)
 
     sizes = baskets.blocks.groupBy(OCCURRENCE).agg(F.sum(F.size(MEMBERS)).alias("nodes"))
     judged, pairs = sizes.join(totals, OCCURRENCE, "left").fillna(0, ["supported", SCORE]), pairs_among(F.col("nodes"))

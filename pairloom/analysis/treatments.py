@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pairloom.columns import COHORT, NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import JLH, excess_over_chance
 from pairloom.operators.baskets import Baskets, pack
-from pairloom.operators.lookup import lookup
+from pairloom.operators.lookup import lookup, lookup_ends
 from pairloom.operators.ranking import top_per_group
 from pairloom.operators.scoring import add_scores
 from pairloom.sources.clinical import (
@@ -20,7 +20,7 @@ from pairloom.sources.clinical import (
     person_incidence,
 )
 from pairloom.sources.tables import Tables
-from pairloom.workspace import materialize_all
+from pairloom.workspace import materialize, materialize_all
 
 CONDITION = "condition_concept_id"
 TREATMENT = "treatment_concept_id"
@@ -38,9 +38,9 @@ def typical_treatments(tables: Tables, n: int) -> DataFrame:
     def counts(kind: str) -> DataFrame:
         return _counts_between(records, KINDS[kind].name, CONDITIONS.name).withColumn("kind", F.lit(kind))
 
-    raised = counts("drug").union(counts("procedure")).where((F.col("x") != F.col("y")) & (excess_over_chance() > 0))
-    scored = raised.select("y", "kind", "x", "fxy", JLH.of().alias(JLH.raw_name))
-    scored = scored.withColumnsRenamed({"y": CONDITION, "x": TREATMENT, "fxy": "persons"})
+    raised = counts("drug").union(counts("procedure")).where((F.col(X) != F.col(Y)) & (excess_over_chance() > 0))
+    scored = raised.select(Y, "kind", X, "fxy", JLH.of().alias(JLH.raw_name))
+    scored = scored.withColumnsRenamed({Y: CONDITION, X: TREATMENT, "fxy": "persons"})
     return top_per_group(scored, [CONDITION, "kind"], JLH.raw_name, [TREATMENT], n)
 
 
@@ -52,7 +52,7 @@ def drug_condition_pairs(tables: Tables) -> DataFrame:
     domains = tables.read("concept", CONCEPT, "domain_id").withColumnRenamed(CONCEPT, NODE)
     roles = {table.name: F.when(F.col("domain_id") == table.domain, F.col(NODE)) for table in (DRUGS, CONDITIONS)}
     records = pack(lookup(person_incidence(tables), domains, NODE, "left"), [OCCURRENCE], NODE, roles).stored()
-    pairs = _counts_between(records, DRUGS.name, CONDITIONS.name).withColumnsRenamed({"x": X, "y": Y})
+    pairs = _counts_between(records, DRUGS.name, CONDITIONS.name)
     curated = concept_links(tables, "May treat").toDF(X, Y).withColumn("label", F.lit(True))
     return add_scores(pairs.join(curated, [X, Y], "left").fillna({"label": False}))
 
@@ -61,5 +61,5 @@ def _counts_between(records: Baskets, left: str, right: str) -> DataFrame:
     """The four counts of each ``x`` of the ``left`` list and ``y`` of the ``right`` one that share a record."""
     xs, ys = materialize_all(*(records.members(NODE, role).groupBy(NODE).count() for role in (left, right)))
     pairs = records.pairs_between(left, right).groupBy("x", "y").agg(F.count("*").alias("fxy"))
-    counted = pairs.join(xs.toDF("x", "fx"), "x", "left").join(ys.toDF("y", "fy"), "y", "left")
-    return counted.select("x", "y", "fx", "fy", "fxy", F.lit(records.groups().count()).cast("long").alias(COHORT))
+    counted = lookup_ends(materialize(pairs.toDF(X, Y, "fxy")), xs.toDF(X, "fx"), ys.toDF(Y, "fy"))
+    return counted.select(X, Y, "fx", "fy", "fxy", F.lit(records.groups().count()).cast("long").alias(COHORT))

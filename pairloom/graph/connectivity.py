@@ -16,6 +16,7 @@ from pairloom.graph.messages import CHANGED, until_settled
 from pairloom.graph.partitions import PART, coarsen, compose, describe_parts
 from pairloom.graph.stars import component_roots
 from pairloom.operators.cooccurrence import both_directions
+from pairloom.operators.lookup import lookup
 from pairloom.workspace import materialize_all
 
 _HOPS_PER_WRITE = 5
@@ -52,7 +53,8 @@ def _follow_pointers(pointers: DataFrame) -> DataFrame:
     """Move each pointer several hops on. A path ends in two nodes that picked each other; the smaller is the root."""
     path = pointers.select(NODE, F.col(PART).alias("hop0"))
     for hop in range(_HOPS_PER_WRITE):
-        path = path.join(pointers.select(NODE, PART).toDF(f"hop{hop}", f"hop{hop + 1}"), f"hop{hop}", "left")
+        targets = pointers.select(NODE, PART).toDF(f"hop{hop}", f"hop{hop + 1}")
+        path = lookup(path, targets, f"hop{hop}", "left", spread_by=[NODE])
     before, previous, last = (F.col(f"hop{_HOPS_PER_WRITE - back}") for back in (2, 1, 0))
     arrived = last == before
     pointer = F.when(arrived, F.least(previous, last)).otherwise(last)

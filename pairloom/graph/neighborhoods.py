@@ -10,7 +10,7 @@ from pairloom.functions.statistics import pairs_among
 from pairloom.graph.messages import Graph, from_self
 from pairloom.operators.baskets import pack
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions
-from pairloom.operators.lookup import lookup
+from pairloom.operators.lookup import lookup, lookup_ends
 from pairloom.operators.ranking import top_per_group
 from pairloom.workspace import materialize
 
@@ -69,8 +69,9 @@ def indirect_links(graph: Graph, counts: Cooccurrence, min_bridges: int, n: int)
     if min_bridges < 2:
         raise ValueError(f"candidates need at least two bridges: {min_bridges}")
     spokes = graph.send(graph.nodes).where(~from_self()).select(NEIGHBOR, F.struct("degree", NODE).alias("bridge"))
+    spokes = materialize(spokes)
     largest = materialize(spokes.groupBy(NEIGHBOR).agg(F.max("bridge").alias("largest")))
-    proposing = spokes.join(largest, NEIGHBOR, "left").where(F.col("bridge") < F.col("largest"))
+    proposing = lookup(spokes, largest, NEIGHBOR, "left").where(F.col("bridge") < F.col("largest"))
     proposed = (
         pack(proposing.select(NEIGHBOR, "bridge.*"), [NODE, "degree"], NEIGHBOR)
         .pairs()
@@ -80,15 +81,10 @@ def indirect_links(graph: Graph, counts: Cooccurrence, min_bridges: int, n: int)
 
     # Only the lesser of the two largest neighbours can be shared. It is if the other node has a spoke to it.
     other = F.when(F.col("x_largest") < F.col("y_largest"), F.col(Y)).otherwise(F.col(X))
-    completed = (
-        counts.look_up(proposed)
-        .where(F.col("fxy") == 0)
-        .join(largest.toDF(X, "x_largest"), X, "left")
-        .join(largest.toDF(Y, "y_largest"), Y, "left")
-        .withColumns({"bridge": F.least("x_largest", "y_largest"), NEIGHBOR: other})
-        .join(spokes.withColumn("shared", F.lit(1)), ["bridge", NEIGHBOR], "left")
-        .fillna({"shared": 0})
-    )
+    strangers = materialize(counts.look_up(proposed).where(F.col("fxy") == 0).select(proposed.columns))
+    asked = lookup_ends(strangers, largest.toDF(X, "x_largest"), largest.toDF(Y, "y_largest"))
+    asked = asked.withColumns({"bridge": F.least("x_largest", "y_largest"), NEIGHBOR: other})
+    completed = lookup(asked, spokes.withColumn("shared", F.lit(1)), ["bridge", NEIGHBOR], "left").fillna({"shared": 0})
     shared = F.col("shared")
     totals = completed.select(X, Y, F.col("bridges") + shared, F.col("score") + shared / F.log("bridge.degree"))
     candidates = totals.toDF(X, Y, "bridges", "score").where(F.col("bridges") >= min_bridges)
