@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pairloom import Cooccurrence, count_cooccurrence
 from pairloom.columns import X, Y
 from pairloom.models import clusters, link_prediction, matrices, topics, walks
+from pairloom.models.similarity import SimilarityModel
 from pairloom.operators import baskets
 from pairloom.operators.association import AssociationMatrix
 from pairloom.operators.incidence import node_frequency
@@ -20,7 +21,7 @@ from pairloom.workspace import small_table
 from tests import made_up
 from tests.brute_force import Counts, area_under_roc, rows_of
 from tests.comparison import run_sql
-from tests.frames import incidence_of
+from tests.frames import by_pair, incidence_of, links_of
 
 
 @pytest.fixture(params=["made_up", "given"])
@@ -119,6 +120,28 @@ def test_every_fact_counts_in_the_topics_however_they_are_sharded(spark, made_up
     assert theme == pytest.approx({node: count / sum(counts.values()) for node, count in counts.items()})
 
 
+def test_topics_and_mixes_do_not_depend_on_how_occurrences_are_cut(spark, made_up_folder, monkeypatch):
+    monkeypatch.setattr(topics, "_INNER_STEPS", 3)
+    facts = concept_facts(spark, made_up_folder)
+    whole = [by_pair(table) for table in topics.learn_topics(facts, k=3, tolerance=10)]
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 8)
+    assert list(map(by_pair, topics.learn_topics(facts, k=3, tolerance=10))) == list(map(pytest.approx, whole))
+
+
+def test_a_similarity_model_predicts_for_nodes_without_features_and_survives_having_no_edge(spark, tmp_path):
+    dictionary = spark.range(1, 41).selectExpr("concat('term ', id) AS src_node_id", "id AS tgt_node_id")
+    described = [("term 1", [1.0, 0.0]), ("other", [0.0, 1.0])]
+    embeddings = small_table(spark, described, "node_id string, embedding array<double>")
+    edges = links_of(spark, {(x, y): (x + y) / 80 for x in range(1, 39) for y in range(x + 1, 39, 3)})
+    edges = edges.withColumn("sim_score", F.col("w") * 2)
+    unseen = links_of(spark, {(1, 3): 0, (30, 32): 0, (39, 40): 0})
+    SimilarityModel.train(edges, ["w"], dictionary, embeddings, f"{tmp_path}/model")
+    predicted = by_pair(SimilarityModel.load(spark, f"{tmp_path}/model").predict(unseen.drop("w")))
+    assert predicted[1, 3] < 0.4 < 1.3 < predicted[30, 32] and np.isfinite(predicted[39, 40])
+    untrained = SimilarityModel.train(edges.limit(0), ["w"], dictionary, embeddings, f"{tmp_path}/untrained")
+    assert set(by_pair(untrained.predict(unseen.drop("w"))).values()) == {0}
+
+
 def test_the_association_matrix_multiplies_exactly_without_listing_the_giants(spark, monkeypatch):
     monkeypatch.setattr(baskets, "BLOCK_SIZE", 20)
     monkeypatch.setattr(Cooccurrence, "_pairs_in_giants", None)

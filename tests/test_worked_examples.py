@@ -3,6 +3,7 @@
 import math
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,10 +21,14 @@ from pairloom.analysis import (
     validation,
 )
 from pairloom.columns import X, Y
-from pairloom.graph import neighborhoods, pagerank
+from pairloom.graph import neighborhoods, pagerank, taxonomy
 from pairloom.graph.messages import Graph
+from pairloom.operators import baskets, incidence, pair_sums
+from pairloom.operators.cooccurrence import pack_occurrences
 from pairloom.operators.embeddings import neighbor_embeddings, pool_embeddings
+from pairloom.plans.knowledge_graph import build_knowledge_graph
 from pairloom.plans.mining import compare_releases
+from pairloom.plans.release import CountRelease, poisson_quantiles
 from pairloom.sources.clinical import FACT_TABLES
 from pairloom.workspace import small_table
 from tests.frames import by_pair, incidence_of, links_of
@@ -74,11 +79,11 @@ def test_a_hierarchy_with_a_cycle_and_two_parents(spark):
 
 
 def test_frequent_sets_and_their_rules(spark):
-    baskets = holding(spark, [(1, 2, 3), (1, 2, 3), (1, 2), (4,)])
-    sets = {tuple(row.nodes): (row.occurrences, row.lift) for row in itemsets.frequent_sets(baskets, 0.5).collect()}
+    charts = holding(spark, [(1, 2, 3), (1, 2, 3), (1, 2), (4,)])
+    sets = {tuple(row.nodes): (row.occurrences, row.lift) for row in itemsets.frequent_sets(charts, 0.5).collect()}
     expected = {(1, 2): (3, 4 / 3), (1, 3): (2, 4 / 3), (2, 3): (2, 4 / 3), (1, 2, 3): (2, 16 / 9)}
     assert sets == {nodes: pytest.approx(values) for nodes, values in expected.items()}
-    certain = {(*row.given, row.node_id) for row in itemsets.rules(baskets, 0.5, 0.9).collect()}
+    certain = {(*row.given, row.node_id) for row in itemsets.rules(charts, 0.5, 0.9).collect()}
     assert certain == {(1, 2), (2, 1), (3, 1), (3, 2), (1, 3, 2), (2, 3, 1)}
 
 
@@ -164,3 +169,93 @@ def test_a_record_is_judged_without_its_own_support(spark):
     # Without either holder, nodes 1 and 2 always meet among the three others, which scores 1.
     judged = records.record_coherence(holding(spark, [(1, 2), (1, 2, 3), (3,), (4, 5)]))
     assert sorted(judged.collect()) == [(0, 2, 0, 1.0), (1, 3, 2, 1 / 3), (2, 1, 0, None), (3, 2, 1, 0.0)]
+
+
+def test_pair_values_are_summed_in_many_bands_and_over_split_baskets(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 4)
+    monkeypatch.setattr(pair_sums, "BAND_PAIRS", 9)
+    monkeypatch.setattr(pair_sums, "_PAIRS_PER_STEP", 7)
+    values, charts = {(x, y): x + y / 16 for x in range(12) for y in range(x + 2, 12)}, [range(15), (3, 4, 9), (20, 21)]
+    sums = pair_sums.sum_over_pairs(pack_occurrences(holding(spark, charts)), links_of(spark, values), "w")
+    assert sorted(sums.collect()) == [(0, len(values), sum(values.values())), (1, 2, 7 + 18 / 16), (2, 0, 0)]
+
+
+def test_a_parent_is_a_step_that_no_longer_chain_implies(spark):
+    chain = {(node, node + 1): 1.0 for node in range(6)}
+    steps = links_of(spark, chain | {(0, 6): 0.9, (2, 4): 0.8, (0, 10): 0.85, (10, 6): 1.0})
+    expected = {(node, node + 1): (1.0, 6 - node, 6 - node) for node in range(1, 6)}
+    expected |= {(0, 1): (1.0, 6, 7), (0, 10): (0.85, 6, 7), (10, 6): (1.0, 1, 1)}
+    assert by_pair(taxonomy.direct_parents(steps)) == expected
+
+
+def test_a_release_withholds_ten_holders_but_not_eleven_and_depends_only_on_its_seed(spark, tmp_path):
+    charts = holding(spark, [(1, 2)] * 11 + [(2, 3)] * 10 + [(4,)] * 500)
+    release = CountRelease.of(count_cooccurrence(charts), "made-up secret").save(f"{tmp_path}/release")
+    assert list(by_pair(release.pair_counts())) == [(1, 2)] and sorted(dict(release.nodes.collect())) == [1, 2, 4]
+    assert {name for table in vars(release).values() for name in table.columns} == {X, Y, "node_id", "published_count"}
+    recounted = count_cooccurrence(charts.union(charts).repartition(3))
+    same, other = (dict(CountRelease.of(recounted, seed).nodes.collect()) for seed in ("made-up secret", 1))
+    assert same == dict(release.nodes.collect()) != other
+
+
+@pytest.mark.parametrize("mean", [1, 11, 10**9])
+def test_poisson_quantiles_have_the_mean_the_variance_and_the_skew(mean):
+    draws = poisson_quantiles(np.full(200_000, mean), (np.arange(200_000) + 0.5) / 200_000)
+    z = (draws - mean) / mean**0.5
+    assert [np.mean(z**power) for power in (1, 2, 3)] == pytest.approx([0, 1, mean**-0.5], abs=0.002)
+
+
+def test_a_giant_counts_in_its_own_stratum_and_fold_only(spark, monkeypatch):
+    charts = holding(spark, [range(30), range(10, 45), *((n % 7, 7 + n % 5, 12 + n % 3) for n in range(40))])
+    strata = small_table(spark, [(person, person % 3) for person in range(45)], "occurrence_id bigint, age int")
+
+    def results():
+        tables = subgroups.odds_ratios(charts, strata, "age", 2), validation.stability(charts, NGD, 2, 3)
+        return tuple(map(by_pair, tables))
+
+    odds, stability = results()
+    monkeypatch.setattr(baskets, "BLOCK_SIZE", 12)
+    assert results() == ({pair: pytest.approx(values) for pair, values in odds.items()}, stability)
+
+
+def test_a_best_partner_is_lost_in_the_recount_without_its_only_occurrence(spark):
+    # Of two folds, the MD5 digests of "0" and "1" pick the first, and that of "2" the second.
+    found = validation.stability(holding(spark, [(1, 2), (3, 4), (1, 2)]), NGD, n=1, folds=2)
+    assert by_pair(found.select(X, Y, "recounts_kept")) == {(1, 2): 2, (2, 1): 2, (3, 4): 1, (4, 3): 1}
+
+
+def test_precision_counts_only_nodes_with_a_curated_link(spark):
+    rows = [(1, 5, 0.9, False), (1, 6, 0.8, True), (2, 5, 0.1, True), (3, 5, 1.0, False)]
+    labeled = small_table(spark, rows, f"{X} int, {Y} int, ngd_raw double, label boolean")
+    found = validation.precision_by_score(labeled, [NGD], [1, 2])
+    assert sorted(found.collect()) == [("ngd", 1, 2, 1, 0.5), ("ngd", 2, 3, 2, 2 / 3)]
+
+
+def test_a_node_sets_a_site_apart_only_if_it_is_more_common_there(spark):
+    # Node 1 is in both of the site's charts and in half of all, so its JLH is (1 - 1/2) * 2. Node 2 is in half of each.
+    members = small_table(spark, [(0, "north"), (1, "north")], "occurrence_id bigint, site string")
+    found = subgroups.distinctive_nodes(holding(spark, [(1, 2), (1,), (2,)]), spark.range(4), members, "site", 5)
+    assert found.select("site", "node_id", "jlh_raw", "place").collect() == [("north", 1, 1.0, 1)]
+
+
+def test_the_catalog_and_the_union_count_repeats_once(spark):
+    rows = [("a", "d1", "Zeta"), ("a", "d1", "alpha"), ("a", "d2", None), ("b", None, None), (None, "d1", "lost")]
+    mentions = small_table(spark, rows, "node_id string, occurrence_id string, node_description string")
+    assert sorted(incidence.node_catalog(mentions).collect()) == [("a", "Zeta", 2, 2), ("b", None, 0, 0)]
+    united = incidence.union_sources(mentions, incidence_of(spark, [("a", "d2"), ("c", "d2")], "string"))
+    assert sorted(united.collect()) == [("a", "d1"), ("a", "d2"), ("c", "d2")]
+
+
+def test_a_knowledge_graph_has_the_ancestors_and_marks_what_both_origins_say(spark):
+    facts = dict(zip(FACT_TABLES, ([(1, 10), (2, 10)], [(1, 20), (2, 20)], [(3, 30)])))
+    given = {table.name: (rows, f"person_id long, {table.concept_column} long") for table, rows in facts.items()}
+    given["person"] = ([(person,) for person in range(5)], "person_id long")
+    given["concept"] = ([], "concept_id long, concept_name string, domain_id string")
+    links = [(20, 10, "May treat"), (10, 99, "Is a"), (30, 77, "Maps to")]
+    given["concept_relationship"] = (links, "concept_id_1 long, concept_id_2 long, relationship_id string")
+    graph = build_knowledge_graph(Tables(spark, lambda name: small_table(spark, *given[name])), top_n=5)
+    assert sorted(graph.edges.drop("sim_score").collect()) == [
+        ("curated", 10, "Is a", 99, False),
+        ("curated", 20, "May treat", 10, True),
+        ("mined", 10, "Associated with", 20, True),
+    ]
