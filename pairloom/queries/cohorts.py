@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pairloom.analysis import hierarchy, local_structure, subgroups, temporal, treatments
 from pairloom.columns import COHORT, NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import CHI_SQUARED, JLH, NGD
-from pairloom.operators.cooccurrence import count_cooccurrence
+from pairloom.operators.cooccurrence import Cooccurrence, count_cooccurrence
 from pairloom.operators.incidence import drop_unmapped, from_facts
+from pairloom.operators.pruning import top_edges
 from pairloom.operators.ranking import PLACE
-from pairloom.operators.scoring import add_scores, scored_edges
+from pairloom.operators.scoring import add_scores, scored_edges, unpruned_edges
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_concepts
 from pairloom.sources import clinical
@@ -19,7 +20,7 @@ from pairloom.sources.tables import Tables
 def visit_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Scored pairs of concepts that meet within one visit, instead of anywhere in a person's record."""
     counts = count_cooccurrence(clinical.visit_incidence(Tables.in_folder(spark, folder)))
-    return as_concepts(scored_edges(counts.observed(), keep=["fxy"]))
+    return as_concepts(unpruned_edges(counts, observed_only=True, keep=["fxy"]))
 
 
 VISIT_EDGES_SQL = sql.statement(
@@ -80,12 +81,15 @@ YEARLY_EDGE_DRIFT_SQL = sql.statement(
 )
 
 
-def site_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """One graph per care site, each with its own cohort size and scaling."""
+def _site_counts(spark: SparkSession, folder: str) -> Cooccurrence:
     tables = Tables.in_folder(spark, folder)
     members = clinical.site_members(tables).toDF(OCCURRENCE, SITE)
-    counts = subgroups.subgroup_counts(person_incidence(tables), members, SITE)
-    return as_concepts(scored_edges(counts.observed(), by=[SITE], keep=["fxy", COHORT]))
+    return subgroups.subgroup_counts(person_incidence(tables), members, SITE)
+
+
+def site_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """One graph per care site, each with its own cohort size and scaling."""
+    return as_concepts(scored_edges(_site_counts(spark, folder).observed(), by=[SITE], keep=["fxy", COHORT]))
 
 
 _SITES_SQL = f"""{sql.FACTS},
@@ -104,6 +108,24 @@ SITE_EDGES_SQL = sql.statement(
 )
 
 
+def site_top_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """One pruned graph per care site: each concept's three best edges there under any score, met or not."""
+    return as_concepts(top_edges(_site_counts(spark, folder), 3))
+
+
+SITE_TOP_EDGES_SQL = sql.statement(
+    _SITES_SQL,
+    """site_pairs AS (
+        SELECT a.part, a.node AS x, b.node AS y, a.f AS fx, b.f AS fy, coalesce(fxy, 0) AS fxy, n
+        FROM nodes a JOIN nodes b ON a.part = b.part AND a.node < b.node JOIN cohort ON cohort.part = a.part
+        LEFT JOIN joint ON joint.part = a.part AND joint.x = a.node AND joint.y = b.node)""",
+    sql.scaled("site_pairs", within="PARTITION BY part"),
+    f"""SELECT part AS care_site_id, x AS x_concept_id, y AS y_concept_id, {sql.NAMES},
+        least({sql.each(sql.place("part, x", "{}", "y"))}) AS best_rank
+    FROM scaled QUALIFY best_rank <= 3""",
+)
+
+
 def site_significant_concepts(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty concepts that most set each care site's patients apart from the whole roster."""
     tables = Tables.in_folder(spark, folder)

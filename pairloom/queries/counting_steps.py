@@ -8,10 +8,10 @@ from pairloom.analysis import sizing
 from pairloom.columns import COHORT, FREQUENCY, NODE, OCCURRENCE, X, Y
 from pairloom.operators import incidence
 from pairloom.operators.baskets import every_pair
-from pairloom.operators.cooccurrence import count_pairs, pack_occurrences
+from pairloom.operators.cooccurrence import pack_occurrences
 from pairloom.operators.dictionary import build_dictionary, encode
 from pairloom.queries import sql
-from pairloom.queries.inputs import as_concepts, as_terms, clinical_catalog, concept_facts, mentions
+from pairloom.queries.inputs import as_concepts, as_terms, clinical_catalog, concept_counts, concept_facts, mentions
 from pairloom.sources.clinical import CONCEPT, FACT_TABLES, PERSON, SOURCE_TABLE, UNMAPPED, fact_rows, roster_rows
 from pairloom.sources.sinks import export_dictionary, import_dictionary
 from pairloom.sources.tables import Tables
@@ -153,7 +153,7 @@ COOCCURRENCE_JOIN_SQL = sql.statement(
 
 def pair_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """The number of persons who have each pair of concepts that meet."""
-    return as_concepts(count_pairs(pack_occurrences(concept_facts(spark, folder)).pairs()))
+    return as_concepts(concept_counts(spark, folder).observed().select(X, Y, "fxy"))
 
 
 PAIR_FREQUENCY_SQL = sql.statement(sql.CONCEPT_COUNTS, "SELECT x AS x_concept_id, y AS y_concept_id, fxy FROM observed")

@@ -1,14 +1,18 @@
 """Help for the people who decide which mined edges go into a knowledge graph."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairloom.analysis import treatments, validation
+from pairloom.columns import COUNTS, X, Y
 from pairloom.functions.scores import DEFAULT_SCORES, NGD
 from pairloom.operators.pruning import top_edges
+from pairloom.plans.release import CountRelease
 from pairloom.queries import sql
-from pairloom.queries.inputs import as_concepts, as_terms, concept_facts, mentions, term_counts
+from pairloom.queries.inputs import as_concepts, as_terms, concept_counts, concept_facts, mentions, term_counts
+from pairloom.sources.counts import load_counts, save_counts
 from pairloom.sources.tables import Tables
-from pairloom.workspace import materialize
+from pairloom.workspace import materialize, output_path
 
 
 def edge_evidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +71,30 @@ CURATED_LINK_PRECISION_SQL = sql.statement(
     """SELECT score, depth, count(*) AS edges, count(*) FILTER (label) AS curated, curated / edges AS precision
     FROM placed WHERE place <= depth GROUP BY score, depth""",
 )
+
+
+def curated_link_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the concept counts for repeated use, and look up in them each two used concepts that have a curated link."""
+    path, ends = output_path(spark, "concept_counts"), ["concept_id_1", "concept_id_2"]
+    save_counts(concept_counts(spark, folder), path)
+    links = Tables.in_folder(spark, folder).read("concept_relationship", *ends)
+    pairs = links.select(F.least(*ends), F.greatest(*ends)).toDF(X, Y).where(F.col(X) < F.col(Y)).distinct()
+    return as_concepts(load_counts(spark, path).look_up(pairs).dropna(subset=COUNTS))
+
+
+CURATED_LINK_COUNTS_SQL = sql.statement(
+    sql.CONCEPT_COUNTS,
+    """SELECT x AS x_concept_id, y AS y_concept_id, fx, fy, fxy, n AS cohort_size FROM all_pairs
+    SEMI JOIN concept_relationship
+        ON x = least(concept_id_1, concept_id_2) AND y = greatest(concept_id_1, concept_id_2)""",
+)
+
+
+def shareable_count_release(spark: SparkSession, folder: str, seed: int | str | None = None) -> DataFrame:
+    """Save the concept counts with rare ones withheld and all others blurred; return the published pairs.
+
+    Give a secret ``seed``, here or as the setting ``spark.pairloom.release.secret``, before sharing a release.
+    """
+    seed = spark.conf.get("spark.pairloom.release.secret", "0") if seed is None else seed
+    release = CountRelease.of(concept_counts(spark, folder), seed, max_withheld=10)
+    return as_concepts(release.save(output_path(spark, "count_release")).pair_counts())

@@ -1,11 +1,13 @@
 """The structure of the concept and term graphs."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.columns import COUNTS, NODE, X, Y
 from pairloom.functions.scores import MUTUAL_INFORMATION, NGD, normalized_distance
-from pairloom.graph import communities, connectivity, cores, links, neighborhoods, pagerank, paths
+from pairloom.graph import communities, connectivity, cores, links, neighborhoods, pagerank, paths, taxonomy
 from pairloom.graph.messages import Graph
 from pairloom.operators.cooccurrence import Cooccurrence
 from pairloom.operators.scoring import add_scores
@@ -187,3 +189,21 @@ INDIRECT_LINKS_SQL = sql.statement(
     f"""SELECT x AS node_id, y AS candidate_id, bridges, score, {sql.place("x", "score", "y")} AS place
     FROM bridged ANTI JOIN joint USING (x, y) WHERE bridges >= 2 QUALIFY place <= 10""",
 )
+
+
+def term_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each term's directly broader terms: more frequent ones that four in five of its documents hold."""
+    return taxonomy.direct_parents(taxonomy.subsumption_steps(_links(term_counts(spark, folder)), Fraction(4, 5)))
+
+
+TERM_HIERARCHY_SQL = sql.statement(
+    sql.TERM_COUNTS,
+    sql.LINKS,
+    "steps AS (SELECT x, y, fxy / fx AS coverage FROM links WHERE fy > fx AND 5 * fxy >= 4 * fx)",
+    """chains(x, y, length) AS (
+        SELECT x, y, 1::BIGINT FROM steps
+        UNION SELECT chains.x, steps.y, length + 1 FROM chains JOIN steps ON steps.x = chains.y)""",
+    """SELECT x AS node_id, y AS parent_id, coverage, depth, ancestors
+    FROM steps JOIN (SELECT x, max(length) AS depth, count(DISTINCT y) AS ancestors FROM chains GROUP BY x) USING (x)
+    ANTI JOIN (FROM chains WHERE length > 1) USING (x, y)""",
+)

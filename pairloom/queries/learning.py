@@ -1,5 +1,6 @@
 """Models learned from the clinical facts and the term graph."""
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,18 @@ from pyspark.sql import functions as F
 
 from pairloom.analysis.treatments import drug_condition_pairs
 from pairloom.columns import X, Y
+from pairloom.functions.encoders import BigramEncoder, Encoder
 from pairloom.functions.scores import NGD
-from pairloom.models import clusters, factors, link_prediction, matrices, topics, walks
+from pairloom.models import clusters, factors, link_prediction, matrices, similarity, topics, walks
 from pairloom.operators.association import AssociationMatrix
-from pairloom.plans.mining import EdgeOptions, mine_edges
-from pairloom.queries.inputs import as_concepts, concept_counts, concept_facts, earlier, term_counts
+from pairloom.operators.dictionary import decode
+from pairloom.operators.fusion import SIMILARITY
+from pairloom.plans.mining import EdgeOptions, mine_edges, mine_graph
+from pairloom.queries.inputs import as_concepts, as_terms, concept_counts, concept_facts, earlier, mentions, term_counts
 from pairloom.sources.clinical import CONCEPT, DATE, PERSON, dated_incidence
+from pairloom.sources.files import SharedPath
 from pairloom.sources.tables import Tables
-from pairloom.workspace import output_path
+from pairloom.workspace import materialize, output_path
 
 logger = logging.getLogger(__name__)
 
@@ -57,3 +62,17 @@ def random_walk_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A vector of 32 numbers per connected term, from walks over each term's best edges, weighted by NGD."""
     edges, _ = mine_edges(term_counts(spark, folder), EdgeOptions(top_n=10, observed_only=True, symmetric=True))
     return walks.walk_embeddings(edges, NGD.name)
+
+
+def similarity_model(spark: SparkSession, folder: str, encoder: Encoder = BigramEncoder()) -> DataFrame:
+    """Each mined term edge with the similarity that a saved model predicts from its two ends' features alone."""
+    graph = mine_graph(mentions(spark, folder), top_n=5, encoder=encoder)
+    edges = graph.numbered_edges.withColumn(link_prediction.HELD_OUT, (F.col(X) + F.col(Y)) % 5 == 0)
+    training, path = edges.where(~F.col(link_prediction.HELD_OUT)), output_path(spark, "similarity_model")
+    model = similarity.SimilarityModel.train(training, graph.model.names, graph.dictionary, graph.embeddings, path)
+
+    predicted = materialize(model.predict(edges.select(X, Y, SIMILARITY, link_prediction.HELD_OUT)))
+    quality = similarity.prediction_quality(predicted, link_prediction.HELD_OUT)
+    SharedPath(spark, f"{path}/quality.json").publish_text(json.dumps(quality, indent=2))
+    logger.info("similarity model on held-out edges: %s", quality)
+    return as_terms(decode(predicted, graph.dictionary, X, Y))

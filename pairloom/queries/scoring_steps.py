@@ -7,9 +7,11 @@ from pairloom.analysis.score_statistics import all_edges_with_model
 from pairloom.columns import X, Y
 from pairloom.functions.scores import CHI_SQUARED, DEFAULT_SCORES, JLH, MUTUAL_INFORMATION, NGD, Score, score_names
 from pairloom.operators import fusion, scoring
+from pairloom.operators.cooccurrence import count_cooccurrence
+from pairloom.operators.pruning import top_edges
 from pairloom.operators.ranking import rank_neighbors
 from pairloom.queries import sql
-from pairloom.queries.inputs import as_concepts, as_terms, concept_facts, mentions, term_counts
+from pairloom.queries.inputs import as_concepts, as_terms, concept_facts, earlier, mentions, term_counts
 from pairloom.sources.clinical import roster_size
 from pairloom.sources.sinks import save_table
 from pairloom.sources.tables import Tables, scratch_database
@@ -123,6 +125,22 @@ def edge_table_sink(spark: SparkSession, folder: str) -> DataFrame:
 EDGE_TABLE_SINK_SQL = EDGE_PROJECTION_SQL
 
 
+def edge_table_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the earlier mentions' best edges as a table, switch it to today's, and return what it shows."""
+    rows, table = mentions(spark, folder), f"{scratch_database(spark)}.edges"
+    for loaded in (rows.where(earlier()), rows):
+        save_table(top_edges(count_cooccurrence(loaded), 5, observed_only=True), table, mode="overwrite")
+    return spark.table(table)
+
+
+EDGE_TABLE_REPLACE_SQL = sql.statement(
+    sql.TERM_COUNTS,
+    sql.scaled("observed"),
+    sql.kept(5),
+    f"SELECT x AS x_node_id, y AS y_node_id, {sql.NAMES}, best_rank FROM kept",
+)
+
+
 def neighbor_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each term pair's rank among its first term's pairs, under each score."""
     return as_terms(rank_neighbors(_edges(spark, folder), NAMES).drop(*NAMES))
@@ -162,7 +180,8 @@ FEATURE_STANDARDIZE_SQL = _per_pair_sql(_Z_SQL, "z GROUP BY ALL", sql.fused("sca
 
 def pca_component(spark: SparkSession, folder: str) -> DataFrame:
     """Each row of ``edge_projection`` on the first principal component of its standardized log-odds."""
-    return as_terms(fusion.fuse_scores(edge_projection(spark, folder), NAMES).drop(*NAMES))
+    edges, model = all_edges_with_model(term_counts(spark, folder), observed_only=True)
+    return as_terms(model.transform(edges).drop(*NAMES))
 
 
 PCA_COMPONENT_SQL = sql.statement(

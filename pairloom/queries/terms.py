@@ -13,8 +13,10 @@ from pairloom.functions.encoders import BigramEncoder
 from pairloom.functions.scores import DEFAULT_SCORES, NGD, Score, score_names
 from pairloom.operators import dictionary, incidence
 from pairloom.operators.cooccurrence import count_cooccurrence
-from pairloom.operators.fusion import SIMILARITY, FusionModel, fit_fusion
-from pairloom.operators.scoring import score_pairs, scored_edges
+from pairloom.operators.fusion import SIMILARITY, FusionModel
+from pairloom.operators.pruning import ranked_top_edges
+from pairloom.operators.scoring import score_pairs, unpruned_edges
+from pairloom.operators.vectors import FEATURES, vector_blocks
 from pairloom.plans import mining
 from pairloom.queries import sql
 from pairloom.queries.inputs import as_terms, earlier, mentions, term_counts
@@ -26,6 +28,11 @@ TOP_N = 5
 # Both fall as fy grows. For terms that never meet, the first is always 0 and the second always undefined.
 JACCARD = Score("jaccard", lambda fx, fy, fxy, n: fxy / (fx + fy - fxy), regular=True)
 POINTWISE_INFORMATION = Score("pmi", lambda fx, fy, fxy, n: F.log2(fxy * n / (fx * fy)), regular=True)
+# Under these two, the best partners of a rare term can be other rare terms that it never meets.
+SIMPLE_MATCHING = Score("matching", lambda fx, fy, fxy, n: (n - fx - fy + 2 * fxy) / n)
+SMOOTHED_ODDS_RATIO = Score(
+    "odds_ratio", lambda fx, fy, fxy, n: (fxy + 0.5) * (n - fx - fy + fxy + 0.5) / ((fx - fxy + 0.5) * (fy - fxy + 0.5))
+)
 
 
 def score_term_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +45,7 @@ SCORE_TERM_PAIRS_SQL = sql.statement(sql.TERM_SCORES, f"SELECT x AS x_node, y AS
 
 def observed_term_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Only the term pairs that meet, scaled among themselves; for vocabularies too large to score in full."""
-    return as_terms(scored_edges(term_counts(spark, folder).observed(), keep=["fxy"]))
+    return as_terms(unpruned_edges(term_counts(spark, folder), observed_only=True, keep=["fxy"]))
 
 
 OBSERVED_TERM_EDGES_SQL = sql.statement(
@@ -69,6 +76,35 @@ def mine_graph(spark: SparkSession, folder: str) -> DataFrame:
 MINE_GRAPH_SQL = sql.statement(sql.TERM_GRAPH, f"SELECT x AS x_node, y AS y_node, {sql.NAMES}, sim_score FROM fused")
 
 
+def mine_graph_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the mining job after counting, and let a new one finish it from the work folder; return the edges."""
+    rows, work_folder = mentions(spark, folder), output_path(spark, "term_graph_work")
+    mining.MiningJob(rows, work_folder=work_folder).count()
+    return as_terms(mining.mine_graph(rows, top_n=TOP_N, encoder=BigramEncoder(), work_folder=work_folder).edges)
+
+
+MINE_GRAPH_RESUME_SQL = MINE_GRAPH_SQL
+
+
+def node_vector_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each term's unpruned vector of scores with all the terms it meets, in rows of at most 128 neighbours."""
+    job = mining.MiningJob(mentions(spark, folder))
+    edges = unpruned_edges(job.count(), symmetric=True, observed_only=True)
+    blocks = vector_blocks(edges, job.dictionary.count(), score_names(DEFAULT_SCORES), neighbors=128)
+    return dictionary.decode(blocks.drop(FEATURES), job.dictionary, X, skewed=False).withColumnRenamed(X, NODE)
+
+
+NODE_VECTOR_BLOCKS_SQL = sql.statement(
+    sql.TERM_COUNTS,
+    sql.scaled("observed_both_ways"),
+    f"""SELECT x AS node_id, ((number - 1) // 128)::INTEGER AS vector_block,
+        (4 * (SELECT count(*) FROM nodes))::INTEGER AS vector_size,
+        flatten(list(range(4 * number - 4, 4 * number) ORDER BY number))::INTEGER[] AS vector_indices,
+        flatten(list([{sql.NAMES}] ORDER BY number)) AS vector_values
+    FROM scaled JOIN nodes ON node = y GROUP BY x, vector_block""",
+)
+
+
 def mine_graph_node_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's dictionary number, score vector and description embedding, saved beside the graph's edges."""
     path = output_path(spark, "term_graph")
@@ -149,6 +185,38 @@ CUSTOM_SCORE_GRAPH_SQL = sql.statement(
 )
 
 
+def ranked_term_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each term's five best neighbours under any score, with their exact ranks among all other terms."""
+    return as_terms(ranked_top_edges(term_counts(spark, folder), TOP_N, symmetric=True))
+
+
+RANKED_TERM_NEIGHBORS_SQL = sql.statement(
+    sql.TERM_COUNTS,
+    sql.scaled("all_both_ways"),
+    sql.kept(TOP_N),
+    f"SELECT x AS x_node, y AS y_node, {sql.NAMES}, {sql.each('{}_rank')} FROM kept",
+)
+
+
+def custom_score_top_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each term's three best edges, with ranks, under two scores of the caller's own that promise nothing."""
+    return as_terms(ranked_top_edges(term_counts(spark, folder), 3, [SIMPLE_MATCHING, SMOOTHED_ODDS_RATIO]))
+
+
+CUSTOM_SCORE_TOP_EDGES_SQL = sql.statement(
+    sql.TERM_COUNTS,
+    sql.scaled(
+        "all_pairs",
+        {
+            "matching": "(n - fx - fy + 2 * fxy) / n",
+            "odds_ratio": "(2 * fxy + 1) * (2 * (n - fx - fy + fxy) + 1) / (2 * (fx - fxy) + 1) / (2 * (fy - fxy) + 1)",
+        },
+    ),
+    sql.kept(3, ["matching", "odds_ratio"]),
+    "SELECT x AS x_node, y AS y_node, matching, odds_ratio, matching_rank, odds_ratio_rank FROM kept",
+)
+
+
 def edge_release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Which edges came, went or changed in similarity between the earlier release of the term graph and today's."""
     rows = mentions(spark, folder)
@@ -176,11 +244,12 @@ FROM ({_release_sql(sql.EARLIER)}) a FULL JOIN ({_release_sql("true")}) b USING
 def fusion_model_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Today's observed edges under a fusion model saved from the earlier ones, so that similarities stay comparable."""
     rows, names, path = mentions(spark, folder), score_names(DEFAULT_SCORES), output_path(spark, "term_fusion_model")
-    _, edges = concurrently(
-        spark,
-        lambda: fit_fusion(score_pairs(rows.where(earlier()), observed_only=True), names).save(spark, path),
-        lambda: score_pairs(rows, observed_only=True),
-    )
+
+    def fit_on_earlier_edges() -> None:
+        counts = count_cooccurrence(rows.where(earlier()))
+        score_statistics.fit_fusion_on_all_pairs(counts, observed_only=True).save(spark, path)
+
+    _, edges = concurrently(spark, fit_on_earlier_edges, lambda: score_pairs(rows, observed_only=True))
     return as_terms(FusionModel.load(spark, path).transform(edges, keep_z=True).drop(*names))
 
 

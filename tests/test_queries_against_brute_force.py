@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from pairloom.queries import sql
+from pairloom.queries.terms import MINE_GRAPH_SQL
 from tests import brute_force
 from tests.brute_force import Counts, rows_of
 from tests.comparison import run_sql
@@ -147,7 +148,7 @@ def test_approximate_neighbors_are_mostly_the_nearest(found, folder):
             bar = np.sort(matrix @ vector)[-wanted - 1]
             hits += [cosine >= bar - 1e-9 for cosine in neighbors.values()]
     assert not lists
-    assert np.mean(hits) >= 0.85
+    assert np.mean(hits) >= 0.9
 
 
 @pytest.mark.query("similar_persons")
@@ -167,7 +168,7 @@ def test_similar_persons_are_mostly_the_most_similar(result, folder):
             assert list(own.shared_concepts) == list(shared[others])
             assert list(own.jaccard) == list(exact[others]) == sorted(own.jaccard, reverse=True)
             hits += list(own.jaccard >= np.partition(exact, -wanted)[-wanted])
-    assert not lists and np.mean(hits) >= 0.85
+    assert not lists and np.mean(hits) >= 0.9
 
 
 @pytest.mark.query("node_clusters")
@@ -197,3 +198,26 @@ def test_low_rank_vectors_capture_nearly_the_best_possible(found, concepts):
     assert basis.T @ basis == pytest.approx(np.eye(16), abs=1e-8)
     best = np.sort(np.linalg.eigvalsh(profiles) ** 2)[-16:].sum()
     assert ((profiles @ basis) ** 2).sum() >= 0.98 * best
+
+
+@pytest.mark.query("shareable_count_release")
+def test_a_release_has_the_common_pairs_with_poisson_noise(found, concepts):
+    assert sorted(row[:2] for row in found) == sorted(pair for pair, fxy in concepts.joint.items() if fxy > 10)
+    ends = {(row[end], row[2 + end]) for row in found for end in (0, 1)}
+    assert len(ends) == len(dict(ends)) and len({row.published_n for row in found}) == 1
+    pairs = [(row.published_fxy, concepts.joint[row[:2]]) for row in found]
+    for draws in (pairs, [(published, concepts.frequency[concept]) for concept, published in ends]):
+        published, true = np.array(draws).T
+        z = (published - true) / np.sqrt(true)
+        assert abs(z.mean()) < 5 / len(z) ** 0.5 and abs((z**2).mean() - 1) < 8 / len(z) ** 0.5
+
+
+@pytest.mark.query("similarity_model")
+def test_the_similarity_model_beats_the_mean_on_held_out_edges(found, folder):
+    edges = {row[:2]: row[-1] for row in rows_of(MINE_GRAPH_SQL, folder)}
+    numbers = {node: number for number, node in enumerate(sorted({end for pair in edges for end in pair}), 1)}
+    assert sorted(row[:2] for row in found) == sorted(edges)
+    assert all(row.held_out == ((numbers[row.x_node] + numbers[row.y_node]) % 5 == 0) for row in found)
+    true, held_out, predicted = map(np.array, zip(*(row[2:] for row in found)))
+    assert true == pytest.approx([edges[row[:2]] for row in found], abs=1e-7) and np.isfinite(predicted).all()
+    assert np.mean((predicted - true)[held_out] ** 2) < 0.75 * np.mean((true[held_out] - true[~held_out].mean()) ** 2)
