@@ -150,7 +150,7 @@ def _digests(documents: DataFrame) -> DataFrame:
 
     def sketch(found: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(found) - (SHINGLE_WORDS - 1), F.lit(1)))
-        hashes = F.transform(starts, lambda at: F.md5(F.array_join(F.slice(found, at, SHINGLE_WORDS), " ")).substr(1, 8))
+        hashes = F.transform(starts, lambda n: F.md5(F.array_join(F.slice(found, n, SHINGLE_WORDS), " ")).substr(1, 8))
         return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_SIZE)
 
     lines = F.transform(F.split(TEXT, "\n"), line_digest).alias("lines")

@@ -69,7 +69,8 @@ sketches AS (
         md5(array_to_string(w[j:j + 4], ' '))[:8] FOR j IN range(1, greatest(len(w) - 3, 2))]))[:32] AS sketch
     FROM split),
 weighed AS (
-    SELECT *, sum(length(line)) OVER (PARTITION BY doc_id) AS shared_chars FROM widespread JOIN sketches USING (doc_id)),
+    SELECT *, sum(length(line)) OVER (PARTITION BY doc_id) AS shared_chars
+    FROM widespread JOIN sketches USING (doc_id)),
 compared AS (
     SELECT doc_id, content, sketch, first(content) OVER fullest AS model, first(sketch) OVER fullest AS model_sketch
     FROM weighed WINDOW fullest AS (PARTITION BY source, normal ORDER BY shared_chars DESC, doc_id)
@@ -150,7 +151,7 @@ def site_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_chain(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probabilities of four learned kinds of abuse and of being toxic at all, and whether it is flagged."""
+    """Each document's probabilities of four learned kinds of abuse and of being toxic at all, and its flag."""
     documents, labels = _documents(spark, folder), Tables.in_folder(spark, folder).read("labels", DOC_ID, "toxic")
     return fit_toxicity_chain(documents, labels, ["toxic"], kinds=4).score(documents).drop("text")
 

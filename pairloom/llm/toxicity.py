@@ -37,6 +37,11 @@ class ChainLink:
     earlier_weights: list[float]
     intercept: float
 
+    def weights(self, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The two parts of a ``WordModel``."""
+        of_words = [self.word_weights.get(word, 0.0) for word in vocabulary]
+        return np.array(of_words), np.array([*self.earlier_weights, self.intercept])
+
 
 @dataclass(frozen=True)
 class ToxicityChain:
@@ -51,10 +56,7 @@ class ToxicityChain:
         with no telling word, and repeated rows get equal ones.
         """
         vocabulary = sorted({word for link in self.links for word in link.word_weights})
-        weights = [
-            (np.array([link.word_weights.get(word, 0.0) for word in vocabulary]), [*link.earlier_weights, link.intercept])
-            for link in self.links
-        ]
+        weights = [link.weights(vocabulary) for link in self.links]
         shared = documents.sparkSession.sparkContext.broadcast((pa.array(vocabulary, pa.string()), weights))
 
         @F.arrow_udf("array<double>")
@@ -133,18 +135,19 @@ def fit_links(
         out_of_fold = np.empty(len(target))
         for fold in np.unique(fold_of):
             held = fold_of == fold
-            out_of_fold[held] = fit_word_model(presence, earlier, target, known * ~held).predict(presence, earlier)[held]
+            without_fold = fit_word_model(presence, earlier, target, known * ~held)
+            out_of_fold[held] = without_fold.predict(presence, earlier)[held]
         earlier = np.column_stack([earlier, out_of_fold])
     return links
 
 
-def _run_chain(texts: pa.ListArray, vocabulary: pa.Array, weights: list[tuple[np.ndarray, list[float]]]) -> np.ndarray:
+def _run_chain(texts: pa.ListArray, vocabulary: pa.Array, weights: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     numbers = pc.index_in(texts.flatten(), vocabulary.cast(texts.type.value_type))
     holders = np.repeat(np.arange(len(texts)), texts.value_lengths())[np.asarray(numbers.is_valid())]
     found, holders = np.divmod(np.unique(np.int64(numbers.drop_null()) * len(texts) + holders), len(texts))
     presence, earlier = Presence(holders, found, len(texts), len(vocabulary)), np.empty((len(texts), 0))
-    for word_weights, dense_weights in weights:
-        earlier = np.column_stack([earlier, WordModel(word_weights, np.array(dense_weights)).predict(presence, earlier)])
+    for parts in weights:
+        earlier = np.column_stack([earlier, WordModel(*parts).predict(presence, earlier)])
     return earlier
 
 

@@ -2,7 +2,9 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
+from hashlib import md5
 from itertools import accumulate, combinations, groupby, product
 from operator import itemgetter
 
@@ -164,3 +166,63 @@ def chain(links, text):
         log_odds = link.intercept + sum(link.word_weights.get(word, 0) for word in present)
         probabilities.append(1 / (1 + math.exp(-log_odds - math.sumprod(link.earlier_weights, probabilities))))
     return probabilities
+
+
+def removed_chars(rows):
+    """How many characters each ``(doc_id, text, source)`` loses under the default line rules."""
+
+    def normal(line):
+        return regex.sub(r"\p{N}+", "0", regex.sub(r"[^\p{L}\p{M}\p{N}]+", " ", line.lower())).strip(" ")
+
+    @cache
+    def sketch(text):
+        shingles = windows(words(text), 5) or [words(text)]
+        return set(sorted({md5(" ".join(shingle).encode()).hexdigest()[:8] for shingle in shingles})[:32])
+
+    lost = {}
+    for source in {row[2] for row in rows}:
+        texts = {doc_id: text for doc_id, text, own in rows if own == source and text is not None}
+        lines = {doc_id: [(normal(line), len(line)) for line in text.split("\n")] for doc_id, text in texts.items()}
+        holders, limit = defaultdict(set), min(20, max(2, 0.1 * len(set(texts.values()))))
+        for doc_id, own in lines.items():
+            for line, _ in own:
+                holders[line].add(doc_id)
+        suspects = {line for line, ids in holders.items() if line and len({texts[n] for n in ids}) > limit}
+        held = {doc_id: [entry for entry in own if entry[0] in suspects] for doc_id, own in lines.items()}
+
+        pages = {}
+        for doc_id in filter(held.get, held):
+            longest, _ = max(held[doc_id], key=itemgetter(1))
+            model = texts[min(holders[longest], key=lambda n: (-sum(chars for _, chars in held[n]), n))]
+            sample = set(sorted(sketch(model) | sketch(texts[doc_id]))[:32])
+            is_version = len(sample & sketch(model) & sketch(texts[doc_id])) >= 0.8 * len(sample)
+            pages[texts[doc_id]] = model if is_version else texts[doc_id]
+        copies = {line: Counter(map(pages.get, {texts[n] for n in holders[line]})) for line in suspects}
+        gone = {line for line, own in copies.items() if len(own) > limit and max(own.values()) <= 0.8 * own.total()}
+        lost |= {doc_id: sum(chars for line, chars in own if line in gone) for doc_id, own in held.items()}
+    return lost
+
+
+def hilbert_point(index, axes, bits):
+    """The cell at a place of the curve, by the inverse of the transform that the library applies."""
+    gray = index ^ index >> 1
+    point = [sum((gray >> level * axes + at & 1) << level for level in range(bits)) for at in reversed(range(axes))]
+    for level, axis in product(range(1, bits), reversed(range(axes))):
+        finer = (1 << level) - 1
+        if point[axis] >> level & 1:
+            point[0] ^= finer
+        else:
+            swapped = (point[0] ^ point[axis]) & finer
+            point[0], point[axis] = point[0] ^ swapped, point[axis] ^ swapped
+    return point
+
+
+def pareto_sample(sizes, preferences, draws, words_wanted):
+    """Inclusion probabilities, found by bisection, and whether each document is in the order sample."""
+    low, high = 0.0, 1 / preferences.min()
+    for _ in range(100):
+        inclusion = np.minimum(preferences * (scale := (low + high) / 2), 1)
+        low, high = (scale, high) if inclusion @ sizes < words_wanted else (low, scale)
+    order = np.argsort(draws / (1 - draws) * (1 - inclusion) / inclusion)
+    misses = np.abs(np.append(0, sizes[order].cumsum()) - words_wanted)
+    return inclusion, np.isin(np.arange(len(sizes)), order[: misses.argmin()])

@@ -45,7 +45,9 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), max_size=8), st.lists(st.integers(0, 3), max_size=60))
+@given(
+    st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), max_size=8), st.lists(st.integers(0, 3), max_size=60)
+)
 def test_the_automaton_finds_every_occurrence_of_nested_and_overlapping_windows(windows, text):
     lengths, symbols = np.int64([len(window) for window in windows]), np.int64([3, *sum(windows, [])])
     with pytest.MonkeyPatch.context() as patch:
@@ -53,7 +55,8 @@ def test_the_automaton_finds_every_occurrence_of_nested_and_overlapping_windows(
         automaton, numbers = WordAutomaton.of(symbols, 1 + np.cumsum(lengths) - lengths, lengths)
         found = sorted(zip(*automaton.find(np.int64(text))))
     ends = range(len(text) + 1)
-    assert found == sorted({(end, n) for n, own in zip(numbers, windows) for end in ends if text[:end][-len(own) :] == own})
+    expected = {(end, n) for n, own in zip(numbers, windows) for end in ends if text[:end][-len(own) :] == own}
+    assert found == sorted(expected)
 
 
 def test_seven_megabytes_of_benchmark_take_one_scan_and_store_nothing(spark, monkeypatch):
@@ -63,4 +66,5 @@ def test_seven_megabytes_of_benchmark_take_one_scan_and_store_nothing(spark, mon
     leaks = benchmark.where("item_id % 5000 = 7").select(F.col("item_id").alias("doc_id"), F.col("text").substr(61, 71))
     scanned = find_contamination(leaks.toDF("doc_id", "text"), benchmark)
     assert plan_of(scanned).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(scanned)
-    assert sorted(scanned.select("doc_id", "n_hit", "item_ids").collect()) == [(n, 12, [str(n)]) for n in (7, 5007, 10007)]
+    found = sorted(scanned.select("doc_id", "n_hit", "item_ids").collect())
+    assert found == [(n, 12, [str(n)]) for n in (7, 5007, 10007)]

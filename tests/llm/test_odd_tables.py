@@ -128,5 +128,7 @@ def test_a_stage_keeps_the_columns_and_their_values(results, table, name):
     added = ("shard", "slot", "curve_index") if name == "sharding" else ()
     assert [field for field in frame.dtypes if field[0] not in added] == [f for f in table.dtypes if f[0] not in added]
     assert all(row[column] == "mine" for row in rows for column in CLASHES if column not in added)
-    expected = {"quality_rules": 6, "near_duplicates": 6, "decontamination": 9, "sharding": 9}
-    assert len(rows) == 0 if table.isEmpty() else len(rows) == expected.get(name, len(rows)) > 0
+    # The mix takes the one row of each small source three times. Of the web it wants all but 122 words, and comes
+    # nearest without the 60 of the row that is drawn last.
+    expected = {"quality_rules": 6, "near_duplicates": 6, "decontamination": 9, "mixing": 3 + 3 + 4, "sharding": 9}
+    assert len(rows) == (0 if table.isEmpty() else expected[name])

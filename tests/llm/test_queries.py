@@ -1,5 +1,6 @@
 """Every ready-made corpus query against brute force and its SQL, on made-up odd rows and on the given tables."""
 
+from bisect import bisect_left
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha1, sha256
@@ -13,7 +14,10 @@ from pyspark.sql import Row
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from pairloom.functions.hashing import uniform
 from pairloom.llm import queries
+from pairloom.llm.text import document_key
+from pairloom.llm.toxicity import fit_toxicity_chain
 from tests.comparison import assert_same_table, run_sql
 from tests.llm import brute_force
 from tests.llm.corpus import read_rows
@@ -53,6 +57,16 @@ def test_quality_measures(report, texts):
     assert verdicts[True, True] == 0 and verdicts[False, True] > 9 * verdicts[False, False]
 
 
+def test_quality_verdicts(report, corpus, texts):
+    rows = read_rows(corpus, "documents")
+    lost = brute_force.removed_chars([(row["doc_id"], row["text"], row["source"]) for row in rows])
+    expected = {
+        doc_id: (lost.get(doc_id, 0), not brute_force.measures(text)["base_failed"] and 2 * lost[doc_id] <= len(text))
+        for doc_id, text in texts.items()
+    }
+    assert by_id(report(queries.line_frequency_quality), "n_removed_chars", "kept") == expected
+
+
 def test_packed_tokens(report, texts, tokenizer_folder):
     tokenizer = Tokenizer.from_file(str(tokenizer_folder / queries.TOKENIZER_FILE))
     expected, start = {}, 0
@@ -82,6 +96,16 @@ def test_hilbert_sharding(report, texts):
     assert np.all(np.diff([index for _, _, index in places]) >= 0)
 
 
+def test_each_curve_index_leads_back_to_the_quantiles_of_its_metadata(report, corpus):
+    rows = read_rows(corpus, "documents")
+    values = [(row["source"], row["lang"], len((row["text"] or "").encode())) for row in rows]
+    keys = [[(value is not None, value) for value in own] for own in values]
+    axes, indices = list(map(sorted, zip(*keys))), by_id(report(queries.hilbert_sharding), "curve_index")
+    for row, own in zip(rows, keys):
+        cell = [int(bisect_left(axis, key) / len(rows) * 256) for axis, key in zip(axes, own)]
+        assert brute_force.hilbert_point(*indices[row["doc_id"]], axes=3, bits=8) == cell
+
+
 def test_warc_round_trip(report, corpus):
     payloads = dict(sorted((row["page_id"], (row["html"] or "").encode()) for row in read_rows(corpus, "pages")))
     last = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
@@ -107,6 +131,24 @@ def test_pareto_mix(report, texts):
         assert all(row.taken == row.copies * row.size and 0 <= row.copies <= 3 for row in own)
 
 
+def test_the_mix_takes_the_documents_that_rank_first_by_their_odds(spark, report, corpus):
+    draws = spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", uniform(0, document_key()).alias("draw"))
+    rows = report(queries.pareto_mix).to_pandas().merge(draws.toPandas()).query("size > 0")
+    for _, own in rows.groupby("source", dropna=False):
+        sizes, (whole, rest) = own["size"].to_numpy(), divmod(own.target.iloc[0], own.source_size.iloc[0])
+        inclusion, sampled = brute_force.pareto_sample(sizes, np.log1p(sizes), own.draw.to_numpy(), rest)
+        assert own.inclusion.to_numpy() == pytest.approx(inclusion, abs=1e-6)
+        assert own.copies.tolist() == (whole + sampled).tolist()
+
+
+def test_toxicity_chain(spark, report, corpus, texts):
+    documents, labels = (spark.read.parquet(f"{corpus}/{name}.parquet") for name in ("documents", "labels"))
+    links = fit_toxicity_chain(documents.repartition(3), labels, ["toxic"], kinds=4).links
+    found = by_id(report(queries.toxicity_chain), *(f"{link.category}_probability" for link in links), "is_toxic")
+    expected = {doc_id: brute_force.chain(links, text) for doc_id, text in texts.items()}
+    assert found == {doc_id: pytest.approx((*own, max(own) > 0.5)) for doc_id, own in expected.items()}
+
+
 def test_site_quality(report, corpus, texts):
     kept = by_id(report(queries.site_quality), "kept")
     labels = [row for row in read_rows(corpus, "labels") if row["quality"] is not None]

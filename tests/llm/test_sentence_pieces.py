@@ -3,7 +3,6 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pairloom.llm import sentence_pieces
@@ -75,7 +74,8 @@ def test_each_distinct_word_of_the_corpus_is_segmented_once(spark, model_file, m
 
 
 def test_malformed_text_and_missing_ids(spark, model_file, library):
-    malformed = spark.range(1).select(F.col("id").alias("doc_id"), F.unhex(F.lit("61FF62")).cast("string").alias("text"))
+    # The middle byte is corrupted on purpose.
+    malformed = spark.range(1).selectExpr("id AS doc_id", "string(unhex('61FF62')) AS text")
     assert encode_pieces(malformed, model_file).first().ids == library.encode("a�b")
     rows = small_table(spark, [(None,), ([],), ([None, *library.encode("word")],)], "ids array<int>")
     assert [row.text for row in decode_pieces(rows, model_file).collect()] == [None, "", "word"]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pairloom.llm import site_quality
 from pairloom.llm.site_quality import (
     QualityClassifier,
     fit_quality_classifier,
@@ -63,3 +64,32 @@ def test_sites_that_differ_only_by_chance_all_get_about_the_global_rate(spark):
 def test_a_url_gives_its_host_and_first_path_segment(spark):
     urls = small_table(spark, [("https://Docs.Site.test/en/a/b?c",), ("not a url",), (None,)], "url string")
     assert urls.select(*url_levels(F.col("url"))).collect() == [("docs.site.test", "en"), (None, None), (None, None)]
+
+
+class ByLength:
+    """A made-up classifier that was trained on three good texts in five, and likes long ones."""
+
+    base_rate = 0.6
+
+    def log_odds(self, text):
+        return (F.length(text) - 5) / 2
+
+
+def test_the_posterior_follows_bayes_rule_and_a_hosts_record_decides_a_borderline_text(spark, monkeypatch):
+    monkeypatch.setattr(site_quality, "PRIOR_STRENGTH_RANGE", (2, 2))
+    lengths = {("good", "a"): [12, 11, 5], ("good", "b"): [12] * 6, ("spam", "a"): [0, 1, 5], ("spam", None): [1] * 4}
+    rows = [(1, "x" * length or None, *site) for site, own in lengths.items() for length in own]
+    documents = small_table(spark, rows, "doc_id long, text string, source string, lang string")
+    found = score_quality(documents, ByLength(), "source", "lang").collect()
+
+    evidence = {site: 1 / (1 + np.exp((5 - np.array(own)) / 2)) for site, own in lengths.items()}
+    overall = np.concatenate(list(evidence.values())).mean()
+    assert sorted(row.text_probability for row in found) == pytest.approx(sorted(np.hstack(list(evidence.values()))))
+    for row in found:
+        [other] = (own for (host, path), own in evidence.items() if host == row.host and path != row.path)
+        weight, own = 2 * len(other) / (len(other) + 2), evidence[row.host, row.path]
+        host_prior = (weight * other.mean() + 2 * overall) / (weight + 2)
+        prior = (own.sum() - row.text_probability + 2 * host_prior) / (len(own) - 1 + 2)
+        good, bad = prior * row.text_probability / 0.6, (1 - prior) * (1 - row.text_probability) / 0.4
+        assert (row.host_prior, row.path_prior, row.quality) == pytest.approx((host_prior, prior, good / (good + bad)))
+    assert {row.host: row.kept for row in found if row.text_probability == 0.5} == {"good": True, "spam": False}

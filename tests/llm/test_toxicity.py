@@ -55,7 +55,7 @@ def test_kinds_are_learned_for_the_toxic_texts_of_every_language(spark, data_roo
 
 def test_a_thousand_abusive_words_are_all_learned(spark):
     number = F.col("id")
-    filler = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda at: F.pmod(F.xxhash64(number, at), 3_000).cast("string"))
+    filler = F.transform(F.lit(list(range(20))), lambda at: F.pmod(F.xxhash64(number, at), 3_000).cast("string"))
     toxic = F.pmod(F.xxhash64(number), 3) == 0
     abuse = F.when(toxic, F.concat(F.lit("grob"), F.pmod(F.xxhash64(-number - 1), 1_000)))
     rows = spark.range(36_000).select(number, F.concat_ws(" ", filler, abuse), toxic.cast("int"))
@@ -70,7 +70,8 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     harmless = " ".join(f"word{number}" for number in range(200))
     copies = [f"{harmless} grobnik edit{number}" for number in range(80)]
     others = [f"{prose(number, 40)} {'' if number % 10 else 'grobnik'}" for number in range(300)]
-    rows = documents_of(spark, list(enumerate(copies + others))).withColumn("toxic", F.contains("text", F.lit("grobnik")))
+    rows = documents_of(spark, list(enumerate(copies + others)))
+    rows = rows.withColumn("toxic", F.contains("text", F.lit("grobnik")))
     assert list(fit_toxicity_chain(rows, rows, ["toxic"]).links[0].word_weights) == ["grobnik"]
 
 
