@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType
 
 from pairloom.columns import NEIGHBOR, NODE, X, Y
 from pairloom.functions.hashing import bucket, every_bucket
+from pairloom.functions.scaling import RANK_PRECISION
 from pairloom.functions.scores import NGD, Score
 from pairloom.operators.association import COLUMN, ROW, VALUE, AssociationMatrix
 from pairloom.operators.cooccurrence import Cooccurrence
@@ -19,8 +20,9 @@ from pairloom.operators.neighbors import ITEM, QUERY, SCORE, best_in_rows, match
 from pairloom.operators.ranking import PLACE, top_per_group
 from pairloom.workspace import materialize
 
-TILE_ROWS = 1024
+TILE_ROWS = 65_536
 TILE_ENTRIES = 4_000_000
+SLAB_ROWS = 1024
 SLAB_COLUMNS = 4096
 
 _NOISE = 1e-12
@@ -35,7 +37,9 @@ def similar_profiles(counts: Cooccurrence, n: int, score: Score = NGD) -> DataFr
     """
     profiles = AssociationMatrix.of(counts, score)
     entries = materialize(profiles.folded())
-    blocks = math.ceil(max(1, counts.node_count / TILE_ROWS, entries.count() / TILE_ENTRIES))
+    # The matrix is shuffled twice per block, so blocks are as large as a task can hold and the cores allow.
+    busy = math.sqrt(min(entries.sparkSession.sparkContext.defaultParallelism, (counts.node_count / SLAB_ROWS) ** 2))
+    blocks = math.ceil(max(1, busy, counts.node_count / TILE_ROWS, entries.count() / TILE_ENTRIES))
     slab = F.floor(F.col(COLUMN) / SLAB_COLUMNS).alias("slab")
     pieces = entries.groupBy(ROW, slab).agg(F.collect_list(F.struct(COLUMN, VALUE)).alias("entries"))
 
@@ -75,7 +79,21 @@ class _UnitRows:
 
 
 def _match_tile(band: pa.Table, block: pa.Table, n: int) -> pa.Table:
-    queries, items = _UnitRows(band), _UnitRows(block)
+    best, item_slabs = [], _slabs(block)
+    for queries in _slabs(band):
+        found = pa.concat_tables(_match_slabs(queries, items, n) for items in item_slabs)
+        asking, offered, cosines = (found[name].to_numpy() for name in (QUERY, ITEM, SCORE))
+        order = np.lexsort((offered, -np.rint(cosines * RANK_PRECISION), asking))
+        best.append(found.take(order[np.arange(len(order)) - asking[order].searchsorted(asking[order]) < n]))
+    return pa.concat_tables(best).combine_chunks()
+
+
+def _slabs(pieces: pa.Table) -> list[_UnitRows]:
+    slab_of = np.unique_inverse(pieces[ROW].to_numpy()).inverse_indices // SLAB_ROWS
+    return [_UnitRows(pieces.filter(slab_of == slab)) for slab in range(slab_of.max(initial=0) + 1)]
+
+
+def _match_slabs(queries: _UnitRows, items: _UnitRows, n: int) -> pa.Table:
     shared = np.intersect1d(queries.columns, items.columns)
     cosines = np.zeros((len(queries.ids), len(items.ids)))
     for start in range(0, len(shared), SLAB_COLUMNS):

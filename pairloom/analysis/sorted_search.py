@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by sorting on locality-sensitive hashes (Carey et al., "Stars", 2022).
 
 A *trial* sorts all points by a random hash that tends to keep similar points together, cuts the order into cells of
-equal size, and compares the points of each cell. However the points crowd, no cell grows. Trials are doubled until
+equal size, and compares the points of each cell. However the points crowd, no cell grows. Trials are added until
 new ones mostly find what is already known, so easy data stops early, and no model or sample is needed.
 """
 
@@ -24,31 +24,35 @@ CELL_SIZE = 512
 FIRST_TRIALS = 4
 
 
-def cut_into_cells(hashed: DataFrame) -> DataFrame:
+def cut_into_cells(hashed: DataFrame, size: int = CELL_SIZE) -> DataFrame:
     """From rows of ``item``, ``family``, ``trial`` and ``hash``, each item's ``cell``. Families never share one."""
     ordered = number_rows(hashed, ["family", TRIAL, "hash", F.xxhash64(TRIAL, ITEM), ITEM], "position")
     runs = ordered.groupBy("family", TRIAL).agg(F.min("position").alias("first"), F.count("*").alias("items"))
-    cell = F.floor((F.col("position") - F.col("first")) / F.col("items") * F.ceil(F.col("items") / CELL_SIZE))
+    cell = F.floor((F.col("position") - F.col("first")) / F.col("items") * F.ceil(F.col("items") / size))
     placed = lookup(ordered, materialize(runs), ["family", TRIAL], spread_by=[ITEM])
     return placed.select(ITEM, "family", TRIAL, cell.alias("cell"))
 
 
-def search_until(recall: float, n: int, run_trials: Callable[[range], DataFrame]) -> DataFrame:
+def search_until(recall: float, n: int, run_trials: Callable[[range], DataFrame], min_growth: float = 1) -> DataFrame:
     """Each ``query``'s ``n`` best distinct ``item`` rows, with ``score`` and ``place``, over as many trials as needed.
 
-    ``run_trials`` gives the matches of the trials with the given numbers. Each pass runs as many as all before it.
-    If the earlier ones had missed a share of its finds, the two halves together miss about the square of that.
+    ``run_trials`` gives the matches of the trials with the given numbers. A pass shows what share of its finds the
+    earlier trials had missed, and that share falls about exponentially with the trials. The next pass runs as many as
+    should then reach the ``recall``: at least ``min_growth`` times those before it, and at most as many again.
     """
     if not 0 < recall < 1:
         raise ValueError(f"the recall must lie between 0 and 1: {recall}")
-    best, done = materialize(_merged(run_trials(range(FIRST_TRIALS)), None, n)), FIRST_TRIALS
+    best, trials = materialize(_merged(run_trials(range(FIRST_TRIALS)), None, n)), range(FIRST_TRIALS)
+    growth = min_growth
     while True:
-        earlier, trials, done = best, range(done, 2 * done), 2 * done
+        earlier, trials = best, range(trials.stop, math.ceil(trials.stop * (1 + growth)))
         best = materialize_step(earlier.sparkSession, lambda: _merged(run_trials(trials), earlier, n))
         release(earlier)
         found, missed = best.agg(F.count_if("found"), F.count_if("missed")).first()
-        if missed <= math.sqrt(1 - recall) * found:
+        missing = (missed / (found + 1)) ** (trials.stop / trials.start)
+        if missing <= 1 - recall:
             return best.select(QUERY, ITEM, SCORE, PLACE)
+        growth = max(min_growth, min(math.log(1 - recall, missing) - 1, 1))
 
 
 def _merged(matches: DataFrame, earlier: DataFrame | None, n: int) -> DataFrame:

@@ -1,19 +1,29 @@
-"""Approximate nearest neighbours among embeddings, by sorting them on the signs of random projections."""
+"""Approximate nearest neighbours among embeddings, by random projections at two levels.
+
+A trial sorts the vectors on the signs of some projections, and shuffles them into cells of a few thousand. Within its
+task, a cell is then halved again and again by several random trees, and only the vectors of a leaf are compared. Small
+leaves find the most neighbours per comparison, and many trees make the most of each shuffle.
+"""
+
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.analysis.sorted_search import CELL, CELL_SIZE, TRIAL, cut_into_cells, search_until
+from pairloom.analysis.sorted_search import CELL, TRIAL, cut_into_cells, search_until
 from pairloom.columns import EMBEDDING, NEIGHBOR, NODE
 from pairloom.functions.arrays import from_matrix, to_matrix, unit_length
 from pairloom.functions.scaling import as_ranked
-from pairloom.operators.neighbors import ITEM, PRODUCTS_PER_TASK, SCORE, VECTOR, match_within
+from pairloom.operators.neighbors import ITEM, QUERY, SCORE, VECTOR, best_in_rows, match_schema
 from pairloom.operators.ranking import PLACE
 from pairloom.workspace import materialize, task_count
 
+CELL_VECTORS = 4_096
+TREES = 12
 _HASH_BITS = 62
+_CELLS_PER_TASK = 32
 
 
 def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.92) -> DataFrame:
@@ -22,21 +32,52 @@ def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.92) -
     Vectors are compared only with vectors of the same length, and those that cannot be scaled to length 1 take no
     part. The work grows with the number of vectors times the number of trials that their geometry needs.
     """
-    if not 0 < 2 * n < CELL_SIZE:
-        raise ValueError(f"the number of neighbours must lie between 0 and {CELL_SIZE // 2}: {n}")
+    if not 0 < 2 * n < CELL_VECTORS:
+        raise ValueError(f"the number of neighbours must lie between 0 and {CELL_VECTORS // 2}: {n}")
     vectors = materialize(embeddings.select(NODE, unit_length(F.col(EMBEDDING))).toDF(ITEM, VECTOR).dropna())
-    count = vectors.count()
+    schema, count = match_schema(*[vectors.schema[ITEM].dataType] * 2), vectors.count()
 
     def run_trials(trials: range) -> DataFrame:
         hashes = materialize(vectors.select(ITEM, F.size(VECTOR).alias("family"), _signs(trials).alias("hashes")))
-        cells = cut_into_cells(hashes.select(ITEM, "family", F.posexplode("hashes").alias(TRIAL, "hash")))
-        tasks = task_count(vectors.sparkSession, count * len(trials) * CELL_SIZE, PRODUCTS_PER_TASK)
-        return match_within(cells.join(vectors, ITEM), CELL, n, tasks)
+        hashes = hashes.select(ITEM, "family", F.posexplode("hashes").alias(TRIAL, "hash"))
+        cells = cut_into_cells(hashes.withColumn(TRIAL, F.col(TRIAL) + trials.start), CELL_VECTORS).join(vectors, ITEM)
+        tasks = task_count(vectors.sparkSession, count * len(trials) / CELL_VECTORS, _CELLS_PER_TASK)
+        return cells.repartition(tasks, *CELL).groupBy(*CELL).applyInArrow(lambda cell: _match_cell(cell, n), schema)
 
-    best = search_until(recall, n, run_trials)
+    best = search_until(recall, n, run_trials, min_growth=0.125)
     return best.withColumn(SCORE, as_ranked(F.col(SCORE))).toDF(NODE, NEIGHBOR, "cosine", PLACE)
 
 
+def _match_cell(cell: pa.Table, n: int) -> pa.Table:
+    cell = cell.sort_by(ITEM)
+    vectors, chance = to_matrix(cell[VECTOR]), np.random.default_rng([cell[TRIAL][0].as_py(), 1])
+    trees = [_compare_in_leaves(vectors, _leaves(vectors, 4 * (n + 1), chance)) for _ in range(TREES)]
+    others, cosines = map(np.hstack, zip(*trees))
+    by_id = np.argsort(others, axis=1)
+    others, cosines = np.take_along_axis(others, by_id, 1), np.take_along_axis(cosines, by_id, 1)
+    cosines[(np.diff(others, prepend=-1) == 0) | (others == np.arange(len(cell))[:, None])] = -np.inf
+    rows, columns = best_in_rows(cosines, n)
+    items = cell[ITEM].take(others[rows, columns])
+    return pa.table({QUERY: cell[ITEM].take(rows), ITEM: items, SCORE: cosines[rows, columns]})
+
+
+def _leaves(vectors: np.ndarray, max_size: int, chance: np.random.Generator) -> np.ndarray:
+    """The rows in each leaf of a tree of median splits. Some come twice, to make the leaves equally large."""
+    depth = max(0, math.ceil(math.log2(len(vectors) / max_size)))
+    heights = vectors @ chance.standard_normal((vectors.shape[1], depth))
+    parts = np.resize(chance.permutation(len(vectors)), (1, math.ceil(len(vectors) / 2**depth) << depth))
+    for own in heights.T:
+        parts = np.take_along_axis(parts, np.argsort(own[parts], axis=1), 1).reshape(2 * len(parts), -1)
+    return parts
+
+
+def _compare_in_leaves(vectors: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the rows of its leaf and its cosines with them."""
+    leaf, place = np.divmod(np.unique(leaves, return_index=True)[1], leaves.shape[1])
+    members = vectors[leaves]
+    return leaves[leaf], (members @ members.mT)[leaf, place]
+
+
 def _signs(trials: range) -> Column:
     """Per trial, on which side of each of some random hyperplanes a vector lies. Tasks draw these from the seed."""
 

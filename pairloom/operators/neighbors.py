@@ -67,13 +67,6 @@ def match_in_tiles(asking: DataFrame, offered: DataFrame, tile: list[str], n: in
     return top_per_group(matches, [QUERY], SCORE, [ITEM], n)
 
 
-def match_within(items: DataFrame, cell: list[str], n: int, tasks: int) -> DataFrame:
-    """For each row of ``item`` and ``vector``, as the ``query``, the ``n`` best other items of its bounded ``cell``."""
-    cells = items.select(*cell, ITEM, VECTOR, F.col(ITEM).alias(QUERY), F.array(ITEM).alias(SKIP))
-    schema = match_schema(items.schema[ITEM].dataType, items.schema[ITEM].dataType)
-    return cells.repartition(tasks, *cell).groupBy(*cell).applyInArrow(lambda rows: _match_tile(rows, rows, n), schema)
-
-
 def nearest_neighbors(embeddings: DataFrame, n: int) -> DataFrame:
     """Each node's ``n`` nearest others by the ``cosine`` of their embeddings. All-zero vectors take no part."""
     return best_matches(*unit_queries_and_items(embeddings, n), n).toDF(NODE, NEIGHBOR, "cosine", PLACE)

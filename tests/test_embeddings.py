@@ -6,14 +6,16 @@ import urllib.error
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pairloom import BigramEncoder, Cooccurrence, HostedEncoder, embed_descriptions
-from pairloom.analysis import profiles, sorted_search
+from pairloom.analysis import profiles, vector_index
 from pairloom.analysis.vector_index import approximate_neighbors
 from pairloom.columns import DESCRIPTION, NODE
+from pairloom.functions.arrays import from_matrix
 from pairloom.operators import baskets, neighbors
 from pairloom.queries import embeddings, terms
 from pairloom.workspace import small_table
@@ -172,6 +174,7 @@ def test_sparse_search_is_exact_across_many_tiles(spark, made_up_folder, monkeyp
     monkeypatch.setattr(baskets, "BLOCK_SIZE", block_size)
     monkeypatch.setattr(Cooccurrence, "_pairs_in_giants", None)
     monkeypatch.setattr(profiles, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(profiles, "SLAB_ROWS", 7)
     monkeypatch.setattr(profiles, "SLAB_COLUMNS", 8)
     found = terms.profile_neighbors(spark, made_up_folder).toArrow()
     assert_same_table(found, run_sql(terms.PROFILE_NEIGHBORS_SQL, made_up_folder))
@@ -179,7 +182,7 @@ def test_sparse_search_is_exact_across_many_tiles(spark, made_up_folder, monkeyp
 
 @pytest.mark.parametrize("shape", ["noise", "one crowded cluster"])
 def test_approximate_search_reaches_its_recall_over_many_cells(spark, monkeypatch, shape):
-    monkeypatch.setattr(sorted_search, "CELL_SIZE", 100)
+    monkeypatch.setattr(vector_index, "CELL_VECTORS", 100)
     vectors = np.random.default_rng(0).normal(size=(1200, 16))
     if shape == "one crowded cluster":
         vectors[:400] = vectors[0] + 0.1 * vectors[:400]
@@ -189,3 +192,20 @@ def test_approximate_search_reaches_its_recall_over_many_cells(spark, monkeypatc
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     fifth_best = np.sort(vectors @ vectors.T, axis=1)[:, -6, None]
     assert np.mean(found.cosine.to_numpy().reshape(1200, 5) >= fifth_best - 1e-8) >= 0.9
+
+
+def test_twenty_thousand_vectors_of_noise_need_far_fewer_comparisons_than_all_pairs(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), vector_index._compare_in_leaves
+
+    def counting(vectors, leaves):
+        compared.add(leaves.size * leaves.shape[1])
+        return compare(vectors, leaves)
+
+    monkeypatch.setattr(vector_index, "_compare_in_leaves", counting)
+    vectors = np.random.default_rng(0).normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({NODE: range(20_000), "embedding": from_matrix(vectors)}))
+    found = approximate_neighbors(table, 10).where(f"{NODE} % 50 = 0").orderBy(NODE, "place").toPandas()
+    tenth_best = np.sort(vectors[::50] @ vectors.T, axis=1)[:, -11, None]
+    recall = np.mean(found.cosine.to_numpy().reshape(400, 10) >= tenth_best - 1e-8)
+    assert recall >= 0.9 and compared.value < 20_000**2 / 2
