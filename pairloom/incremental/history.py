@@ -1,4 +1,8 @@
-"""Look a small load up in a long history, reading only the files and pages that can hold the load's keys."""
+"""Look a small load up in a long history, which is never shuffled.
+
+Only the files and pages that can hold the load's keys are read. Of a scattered load those are nearly all, so the rows
+are then sieved through a Bloom filter of the keys where they lie.
+"""
 
 import operator
 from collections.abc import Sequence
@@ -7,16 +11,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.operators.lookup import will_be_broadcast
+from pairloom.operators.lookup import unused_name, will_be_broadcast
 
 KEY_RANGES = 128
+# The filter is broadcast as at most so many words of 64 bits. It passes 1% of other rows at ten million keys.
+FILTER_WORDS = 2_000_000
+_BITS_PER_KEY = 5
 
 
 def touched(history: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``history``, which is stored sorted by the last column of ``key``, whose key appears in ``load``."""
+    keys = load.select(*key).distinct()
     if not will_be_broadcast(history):
         history = history.where(_covering(load, key[-1]))
-    return history.join(load.select(*key).distinct(), list(key), "left_semi")
+        if not will_be_broadcast(keys):
+            history = sieved(history, keys)
+    return history.join(keys, list(key), "left_semi")
+
+
+def sieved(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows of ``history`` that have one of ``keys``, and a few others."""
+    fields = history.select(keys.columns).schema
+    hashed = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+    one, places = F.lit(1).cast("long"), (F.pmod(F.shiftright(hashed, 6 * n), 64) for n in range(_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, at.cast("int")) for at in places))
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), FILTER_WORDS)
+
+    number, mask = unused_name("word", history), unused_name("mask", history)
+    words = keys.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(mask))
+    return history.join(F.broadcast(words), (word == F.col(number)) & (bits.bitwiseAND(F.col(mask)) == bits), "semi")
 
 
 def unseen(load: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pairloom.incremental.corrections import CorrectedCounts
 from pairloom.incremental.counts import StoredCounts
 from pairloom.incremental.embeddings import StoredEmbeddings
 from pairloom.incremental.episodes import StoredEpisodes
-from pairloom.incremental.history import touched
+from pairloom.incremental.history import sieved, touched
 from pairloom.incremental.registry import NodeRegistry
 from pairloom.sources import state
 from pairloom.sources.state import StateStore, adding_up
@@ -146,3 +146,11 @@ def test_a_late_row_unites_two_episodes(spark, tmp_path):
     for _ in range(2):
         stored.merge(facts((8, 30)))
         assert sorted(stored.episodes().collect()) == [(1, day(0), day(60), [7, 8]), (1, day(91), day(91), [9])]
+
+
+def test_a_scattered_load_shuffles_hardly_more_of_the_history_than_it_touches(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("pairloom.incremental.history.FILTER_WORDS", 200)
+    history = spark.range(300_000).select(F.xxhash64(F.col("id") % 100_000).alias("person"), "id")
+    load = spark.range(0, 100_000, 100).select(F.xxhash64("id").alias("person"))
+    assert 3_000 <= sieved(history, load).count() < 7_000
+    assert touched(history, load, ["person"]).count() == 3_000
