@@ -7,10 +7,11 @@ hold it. Jobs whose result needs a row for each such pair generate them last.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from contextvars import Context, copy_context
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, COUNTS, FREQUENCY, NODE, OCCURRENCE, X, Y
@@ -41,7 +42,8 @@ class Cooccurrence:
 
     ``nodes`` has ``node_id``, ``frequency``, ``cohort_size`` and, if ``giant_count`` is not 0, the bit set of the
     cohort's ``giants`` that hold the node. ``listed`` has ``x_node_id < y_node_id`` and ``fxy``, counted outside the
-    giants. The methods give *pair-count tables*, which have both ids and the four complete counts.
+    giants. The methods give *pair-count tables*, which have both ids and the four complete counts. ``saved_counts`` is
+    ``listed_counts``, if that was loaded rather than computed.
     """
 
     nodes: DataFrame
@@ -49,11 +51,32 @@ class Cooccurrence:
     by: tuple[str, ...] = ()
     giant_count: int = 0
     saved_counts: DataFrame | None = None
+    # What is stored on first use has to last as long as the counts, not as long as the scratch scope of that use.
+    _made_in: Context = field(default_factory=copy_context, repr=False, compare=False)
 
     @cached_property
     def node_count(self) -> int:
         return self.nodes.count()
 
+    @cached_property
+    def most_listed(self) -> int:
+        """The number of listed pairs in the cohort that has the most."""
+        return self.listed.groupBy(*self.by).count().agg(F.max("count")).first()[0] or 0
+
+    @cached_property
+    def class_sizes(self) -> list[Row]:
+        """For each ``magnitude`` of frequency, its logarithm to base 2, the most that any cohort has of four things.
+
+        These are ``nodes``, distinct ``frequencies``, nodes in the ``largest`` class of one frequency, and ``levels``:
+        the sum over the classes of the most giants that hold a node.
+        """
+        top = F.max(self.giant_sets.size(self.giant_bits())).alias("top")
+        classes = self.nodes.groupBy(*self.by, FREQUENCY).agg(F.count("*").alias("size"), top)
+        totals = {"nodes": F.sum("size"), "frequencies": F.count("*"), "largest": F.max("size"), "levels": F.sum("top")}
+        per_cohort = classes.groupBy(*self.by, F.log2(FREQUENCY).cast("int").alias("magnitude"))
+        per_cohort = per_cohort.agg(*(total.alias(name) for name, total in totals.items()))
+        return per_cohort.groupBy("magnitude").agg(*(F.max(name).alias(name) for name in totals)).collect()
+
     @property
     def pair_columns(self) -> list[str]:
         return [*self.by, X, Y, *COUNTS]
@@ -75,7 +98,7 @@ class Cooccurrence:
         if self.saved_counts is not None:
             return self.saved_counts
         counted = self._with_counts(self.listed)
-        return counted if will_be_broadcast(self.nodes) else materialize(counted)
+        return counted if will_be_broadcast(self.nodes) else self._made_in.copy().run(materialize, counted)
 
     def observed(self, min_count: int = 1) -> DataFrame:
         """The pair-count table of the pairs that meet at least ``min_count`` times."""

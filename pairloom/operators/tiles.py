@@ -81,16 +81,10 @@ class _Grid:
     """Deals nodes into bands and blocks by frequency, so that a class lies in few of them. Large classes are split."""
 
     def __init__(self, counts: Cooccurrence, with_classes: bool):
-        spark, by, magnitude = counts.nodes.sparkSession, counts.by, _magnitude(FREQUENCY).alias("magnitude")
-        classes = counts.nodes.groupBy(*by, FREQUENCY).agg(F.count("*").alias("size"), _top_level(counts))
-        totals = {"largest": F.max("size"), "nodes": F.sum("size"), "classes": F.count("*"), "levels": F.sum("top")}
-        summary = classes.groupBy(*by, magnitude).agg(*(total.alias(name) for name, total in totals.items()))
-        summary = summary.groupBy("magnitude").agg(*(F.max(name).alias(name) for name in totals))
-        listed = counts.listed.groupBy(*by).count().agg(F.coalesce(F.max("count"), F.lit(0)))
-        rows, [partners] = concurrently(spark, summary.collect, listed.first)
-
-        node_count, class_count, levels = (sum(row[name] for row in rows) for name in ("nodes", "classes", "levels"))
-        class_pairs = class_count * (class_count + levels) if with_classes else 0
+        spark, by = counts.nodes.sparkSession, counts.by
+        rows, partners = concurrently(spark, lambda: counts.class_sizes, lambda: counts.most_listed)
+        node_count, classes, levels = (sum(row[name] for row in rows) for name in ("nodes", "frequencies", "levels"))
+        class_pairs = classes * (classes + levels) if with_classes else 0
         self._shares = {row.magnitude: row.largest / node_count for row in rows}
         self.blocks = max(1, math.ceil(node_count / BLOCK_NODES))
         per_block = max(partners / TILE_PARTNERS, class_pairs / TILE_CLASS_PAIRS) / self.blocks
@@ -106,23 +100,15 @@ class _Grid:
     def _part(self, parts: int, frequency: str, node: str) -> Column:
         shares = [self._shares.get(magnitude, 0) for magnitude in range(max(self._shares, default=0) + 1)]
         pieces = F.expr(f"array({', '.join(str(int(share * parts * _PIECES_PER_PART) + 1) for share in shares)})")
-        return bucket(parts, frequency, bucket(pieces[_magnitude(frequency)], node))
-
-
-def _magnitude(frequency: str) -> Column:
-    return F.log2(frequency).cast("int")
-
-
-def _top_level(counts: Cooccurrence) -> Column:
-    return F.max(counts.giant_sets.size(counts.giant_bits())).alias("top")
+        return bucket(parts, frequency, bucket(pieces[F.log2(frequency).cast("int")], node))
 
 
 def _class_pairs(counts: Cooccurrence, grid: _Grid) -> DataFrame:
     """The counts that the unlisted pairs of each tile can have. They are formed in the tile's own task."""
-    tile = [*counts.by, "band", "block"]
+    tile, top = [*counts.by, "band", "block"], F.max(counts.giant_sets.size(counts.giant_bits())).alias("top")
 
     def classes(own: Column, copies: Column) -> DataFrame:
-        grouped = counts.nodes.groupBy(*counts.by, COHORT, FREQUENCY, own).agg(_top_level(counts))
+        grouped = counts.nodes.groupBy(*counts.by, COHORT, FREQUENCY, own).agg(top)
         return grouped.select("*", copies).repartition(grid.tasks, *tile)
 
     xs = classes(grid.band(FREQUENCY, NODE).alias("band"), every_bucket(grid.blocks).alias("block"))
