@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -35,8 +36,20 @@ class Score:
 
     def of(self, *counts: Column | str) -> Column:
         """The unscaled score of four count columns, by default those of a pair-count table."""
-        columns = (F.col(count) if isinstance(count, str) else count for count in counts or COUNTS)
-        return self.formula(*(column.cast("double") for column in columns)).cast("double")
+        if not counts and is_built_in(self):
+            return _on_pair_counts(self.formula)
+        return _apply(self.formula, counts or COUNTS)
+
+
+def _apply(formula: Callable[..., Column], counts: Sequence[Column | str]) -> Column:
+    columns = (F.col(count) if isinstance(count, str) else count for count in counts)
+    return formula(*(column.cast("double") for column in columns)).cast("double")
+
+
+@cache
+def _on_pair_counts(formula: Callable[..., Column]) -> Column:
+    """Building a formula takes hundreds of calls into the JVM, and the expression suits any table."""
+    return _apply(formula, COUNTS)
 
 
 def score_names(scores: Sequence[Score], beside: Sequence[str] = ()) -> list[str]:

@@ -59,7 +59,7 @@ def learn_topics(incidence: DataFrame, k: int, tolerance: float = 0.005, seed: i
     facts = passages.agg(F.sum(F.size(MEMBERS))).first()[0] or 0
     tasks = task_count(incidence.sparkSession, facts, FACTS_PER_SHARD)
     shards = max(math.ceil(facts / FACTS_PER_SHARD), _SHARDS_PER_TASK * tasks)
-    is_split, no_mix = F.col(BLOCKS) > 1, F.lit(None).cast("array<double>").alias(_MIX)
+    is_split, no_mix = F.col(BLOCKS) > 1, F.array().cast("array<double>").alias(_MIX)
     passages = passages.select(bucket(shards, OCCURRENCE, BLOCK).alias("shard"), OCCURRENCE, BLOCKS, MEMBERS)
     needs = passages.select("shard", is_split.alias("split"), F.explode(MEMBERS).alias(NODE)).groupBy("shard", NODE)
     needs = materialize(needs.agg(F.max("split").alias("split")))
@@ -125,7 +125,7 @@ def _expected_counts(totals: np.ndarray, steps: int, per: str, passages: pa.Tabl
     starts, node_of = np.cumsum(sizes) - sizes, np.asarray(pc.index_in(members.flatten(), model[NODE]))
     affinity = np.exp(_digamma(to_matrix(model[_COUNTS]) + NODE_PRIOR) - _digamma(totals))[node_of]
 
-    mixes, is_given = np.ones((len(sizes), len(totals))), passages[_MIX].is_valid().to_numpy()
+    mixes, is_given = np.ones((len(sizes), len(totals))), pc.list_value_length(passages[_MIX]).to_numpy() > 0
     for _ in range(steps):
         mixes[is_given] = pc.list_flatten(passages[_MIX]).to_numpy().reshape(-1, len(totals))
         leaning = np.exp(_digamma(mixes + TOPIC_PRIOR))

@@ -1,6 +1,7 @@
-"""Find the few unlisted pairs that can be among a node's best, without a row for each of the others."""
+"""Find the few pairs that can be among a node's best, without a row for each unlisted pair or a sort of the others."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -8,41 +9,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, COUNTS, FREQUENCY, X, Y
-from pairloom.functions.scaling import scalable
 from pairloom.functions.scores import Score
-from pairloom.operators.cooccurrence import Cooccurrence, both_directions
-from pairloom.operators.tiles import MISSING, VALUES, Tile, map_tiles
+from pairloom.operators.cooccurrence import Cooccurrence
+from pairloom.operators.tiles import VALUES, Tile, map_tiles, values_of
 
+_UNDEFINED = -sys.float_info.max
+# Raw scores further apart than this share cannot tie at nine decimals, whatever they are scaled by.
+_MAY_TIE = 1e-6
 _FIRST_SPAN = 256
 _NOTHING = np.empty(0, np.int64)
 
 
-def leading_unlisted(
-    counts: Cooccurrence, n: int, scores: Sequence[Score], symmetric: bool = False, observed_only: bool = False
+def pick_contenders(
+    counts: Cooccurrence, listed: DataFrame, n: int, scores: Sequence[Score], symmetric: bool, observed_only: bool
 ) -> DataFrame:
-    """The pair-count table of a few unlisted pairs per node, which include its ``n`` best under every score.
+    """The pair-count table of a few pairs per node, which include its ``n`` best under every score.
 
-    A pair is left out only if ``n`` others have a smaller id and at least its *merit*, which outranks it however
-    scores are scaled and ties fall. Under ``regular`` scores the merit of a stranger is its frequency, and among
-    nodes that share equally many giants rarity is a second one. Any other score is computed for all pairs of frequency
-    classes, and is its own merit. Unless ``symmetric``, a node considers only larger ids.
+    The ``listed`` pairs are scored. An unlisted pair is left out only if ``n`` others have a smaller id and at least
+    its *merit*, which outranks it however scores are scaled and ties fall. Under ``regular`` scores the merit of a
+    stranger is its frequency, and among nodes that share equally many giants rarity is a second one. Any other score
+    is computed for all pairs of frequency classes, and is its own merit.
     """
+
+    def add_merits(wanted: Sequence[Score], pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn(VALUES, F.array(*(score.of() for score in wanted)))
+
     irregular = [score for score in scores if not score.regular]
+    pick = partial(_pick, n, len(scores), len(irregular), symmetric, observed_only)
+    fields, partners = ", ".join(f"{count} long" for count in COUNTS), add_merits(scores, listed).drop(COHORT)
+    return map_tiles(counts, pick, fields, partners, add_values=partial(add_merits, irregular) if irregular else None)
+
+
+def _pick(n: int, scores: int, irregular: int, symmetric: bool, observed_only: bool, tile: Tile) -> dict:
+    unlisted = _leading_unlisted(tile, n, irregular < scores, irregular, symmetric, observed_only)
+    rows, positions, joint = map(np.concatenate, zip(*_leading_partners(tile, n, scores), *unlisted))
+    xs, ys = tile.askers.select([X, FREQUENCY, COHORT]).take(rows), tile.members.select([Y, FREQUENCY]).take(positions)
+    return {X: xs[X], Y: ys[Y]} | dict(zip(COUNTS, (xs[FREQUENCY], ys[FREQUENCY], joint, xs[COHORT])))
 
-    def add_merits(classes: DataFrame) -> DataFrame:
-        merits = (F.coalesce(scalable(score.of()), F.lit(MISSING)) for score in irregular)
-        return classes.withColumn(VALUES, F.array(*merits))
 
-    listed = counts.listed_counts.select(*counts.by, X, Y, "fx", "fy")
-    pick = partial(_pick_leaders, n, len(irregular) < len(scores), len(irregular), symmetric, observed_only)
-    fields = ", ".join(f"{count} long" for count in COUNTS)
-    partners = both_directions(listed) if symmetric else listed
-    return map_tiles(counts, pick, fields, partners, add_values=add_merits if irregular else None)
+def _merits(raw: np.ndarray) -> np.ndarray:
+    return np.where(np.isfinite(raw), raw, _UNDEFINED)
 
 
-def _pick_leaders(n: int, any_regular: bool, irregular: int, symmetric: bool, observed_only: bool, tile: Tile) -> dict:
+def _leading_partners(tile: Tile, n: int, scores: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each asker: its row, and the positions and ``fxy`` of the partners that can place or tie for a place."""
+    all_merits, joint = _merits(values_of(tile.partners, scores)), tile.partners["fxy"].to_numpy()
+    for row, own in enumerate(tile.partners_of):
+        if len(own) > n:
+            own = own[np.argsort(tile.partner_positions[own])]
+            merits = all_merits[own]
+            bar = np.partition(merits, -n, axis=0)[-n]
+            is_near = merits + _MAY_TIE * (1 + np.abs(bar)) >= bar
+            wanted = ((merits > bar) | is_near & (np.cumsum(merits >= bar, axis=0) <= n)).any(axis=1)
+            # Scaling makes all negative scores tie, which favours the first ids.
+            wanted[:n] = True
+            own = own[wanted]
+        yield np.full(len(own), row), tile.partner_positions[own], joint[own]
+
+
+def _leading_unlisted(
+    tile: Tile, n: int, any_regular: bool, irregular: int, symmetric: bool, observed_only: bool
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same for the other nodes of the block. Unless ``symmetric``, a node considers only larger ids."""
     everyone, struck = _Field(tile, np.arange(len(tile.members))), np.zeros(len(tile.members), bool)
-    level_of, picks = np.zeros(len(tile.members), np.int64), [(_NOTHING,) * 3]
+    level_of = np.zeros(len(tile.members), np.int64)
     for askers in tile.askers_by_giants():
         level_of[askers.sharers] = askers.levels
         fields = {level: _Field(tile, positions) for level, positions in askers.fields().items()}
@@ -59,7 +89,7 @@ def _pick_leaders(n: int, any_regular: bool, irregular: int, symmetric: bool, ob
         for frequency, rows in askers.by_frequency.items():
             contests = list(by_frequency)
             if irregular:
-                merits = tile.class_values(frequency, max(fields, default=0), irregular)
+                merits = _merits(tile.class_values(frequency, max(fields, default=0), irregular))
                 contests += [_Contest(field, level, own) for level, field in fields.items() for own in merits[level].T]
             for row in rows:
                 first, listed = 0 if symmetric else tile.own_ends[row], tile.not_unlisted(row)
@@ -67,13 +97,9 @@ def _pick_leaders(n: int, any_regular: bool, irregular: int, symmetric: bool, ob
                 found = [contest.unbeaten(first, struck, level_of, n) for contest in contests]
                 struck[listed] = False
                 leaders = np.unique(np.concatenate([_NOTHING, *found]))
-                picks.append((np.full(len(leaders), row), leaders, level_of[leaders]))
+                yield np.full(len(leaders), row), leaders, level_of[leaders]
         level_of[askers.sharers] = 0
 
-    rows, positions, levels = map(np.concatenate, zip(*picks))
-    xs, ys = tile.askers.select([X, FREQUENCY, COHORT]).take(rows), tile.members.select([Y, FREQUENCY]).take(positions)
-    return {X: xs[X], Y: ys[Y]} | dict(zip(COUNTS, (xs[FREQUENCY], ys[FREQUENCY], levels, xs[COHORT])))
-
 
 class _Field:
     """Some nodes of a block, both in id order and by frequency class."""

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from pairloom.columns import X, Y
 from pairloom.functions.scores import DEFAULT_SCORES, Score, numbered, score_names
+from pairloom.operators.contenders import pick_contenders
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions
 from pairloom.operators.rank_counting import count_ranks
 from pairloom.operators.ranking import BEST_RANK, keep_top_n
 from pairloom.operators.regularity import require_regular
 from pairloom.operators.scoring import add_scores, divisors, scale_scores
-from pairloom.operators.unlisted import leading_unlisted
 from pairloom.workspace import materialize
 
 
@@ -20,16 +20,19 @@ def contending_counts(
 ) -> DataFrame:
     """A pair-count table that includes each ``x`` node's ``n`` best pairs under each score, and so the overall best.
 
-    It has the listed pairs and a few others per node, whatever the scores.
+    Whatever the scores, it has a few pairs per node, or just the listed ones if no others take part.
     """
     if n < 1:
         raise ValueError(f"the number of edges to keep must be positive: {n}")
-    listed = counts.listed_counts.select(counts.pair_columns)
-    listed = both_directions(listed) if symmetric else listed
     if observed_only and not counts.giant_count:
-        return listed
+        return _listed(counts, symmetric)
     require_regular(counts, [score for score in scores if score.regular])
-    return listed.union(leading_unlisted(counts, n, scores, symmetric, observed_only))
+    return pick_contenders(counts, _listed(counts, symmetric), n, scores, symmetric, observed_only)
+
+
+def _listed(counts: Cooccurrence, symmetric: bool) -> DataFrame:
+    listed = counts.listed_counts.select(counts.pair_columns)
+    return both_directions(listed) if symmetric else listed
 
 
 class Contenders:
@@ -83,5 +86,5 @@ def ranked_top_edges(
     names = score_names(scores, beside=[*counts.by, *ranks])
     field = Contenders(counts, n, scores, symmetric)
     kept = materialize(keep_top_n(field.pairs, field.names, n, counts.by))
-    ranked = count_ranks(counts, kept, field.pairs, field.names, field.add_scaled, symmetric)
+    ranked = count_ranks(counts, kept, _listed(counts, symmetric), field.names, field.add_scaled, symmetric)
     return kept.select(*pair, *field.names).join(ranked, pair).toDF(*pair, *names, *ranks)

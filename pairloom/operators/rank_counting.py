@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import X, Y
-from pairloom.functions.arrays import from_matrix, to_matrix
+from pairloom.functions.arrays import from_matrix
 from pairloom.functions.scaling import rank_key
 from pairloom.operators.cooccurrence import Cooccurrence
-from pairloom.operators.tiles import MISSING, VALUES, Tile, map_tiles
+from pairloom.operators.tiles import MISSING, VALUES, Tile, map_tiles, values_of
 
 # Counts that no pair has can scale to more than 1. Their keys are cut off here, above those of all real pairs.
 _TOP_KEY = 2.0**30
@@ -26,19 +26,19 @@ _TOP_KEY = 2.0**30
 def count_ranks(
     counts: Cooccurrence,
     edges: DataFrame,
-    known: DataFrame,
+    listed: DataFrame,
     names: Sequence[str],
     add_scaled: Callable[[DataFrame], DataFrame],
     symmetric: bool = False,
 ) -> DataFrame:
     """The ids of ``edges`` with their rank under each named score, as ``<name>_rank``.
 
-    ``known`` includes all listed pairs. Both tables have ``fx``, ``fy`` and the scaled scores, which ``add_scaled``
-    can add to any table of counts. Unless ``symmetric``, a node ranks only larger ids.
+    ``edges`` has ``fx``, ``fy`` and the scaled scores, which ``add_scaled`` adds to any table of counts, such as that
+    of the ``listed`` pairs. Unless ``symmetric``, a node ranks only larger ids.
     """
     keys = (F.least(F.coalesce(rank_key(F.col(name)), F.lit(MISSING)), F.lit(_TOP_KEY)) for name in names)
     pair, values = [*counts.by, X, Y], F.array(*keys).alias(VALUES)
-    partners, edges = (table.select(*pair, "fx", "fy", values) for table in (known, edges))
+    partners, edges = (table.select(*pair, "fx", "fy", values) for table in (add_scaled(listed), edges))
     work, fields = partial(_count_ahead, len(names), symmetric), "ahead array<long>"
     ahead = map_tiles(counts, work, fields, partners, edges, lambda own: add_scaled(own).select("*", values))
     ranks = ((F.sum(F.col("ahead")[at]) + 1).alias(f"{name}_rank") for at, name in enumerate(names))
@@ -47,10 +47,7 @@ def count_ranks(
 
 def _count_ahead(width: int, symmetric: bool, tile: Tile) -> dict:
     """For each edge and score, how many nodes of the block have a higher key, or an equal one and a smaller id."""
-    keys, partner_keys = (
-        to_matrix(pairs[VALUES], np.int64) if len(pairs) else np.empty((0, width), np.int64)
-        for pairs in (tile.edges, tile.partners)
-    )
+    keys, partner_keys = (values_of(pairs, width).astype(np.int64) for pairs in (tile.edges, tile.partners))
     size, (y_starts, y_ends) = len(tile.members), tile.around(tile.edges[Y])
     firsts = np.zeros_like(y_starts) if symmetric else tile.around(tile.edges[X])[1]
     # From the first bound to the second a node is ahead on a tie, and from there to the third it has to beat the edge.

@@ -49,7 +49,7 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``work`` on every tile. It returns columns: both ids, and the ``fields``. The cohort's columns are added.
 
-    ``partners`` are pairs with ``fx`` and ``fy`` that go to one tile each; ``edges`` go to every block. Both may carry
+    ``partners`` are pairs with ``fx`` and ``fy`` that go to one tile each; ``edges`` go to every block. Both carry
     ``values``. ``add_values`` adds that column to a table of counts, and is applied to the tiles' pairs of classes.
     """
     grid, tile = _Grid(counts, with_classes=add_values is not None), [*counts.by, "band", "block"]
@@ -66,6 +66,8 @@ def map_tiles(
         if table is not None
     )
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
+    # Spark's Arrow writer takes quadratic time over a run of null arrays.
+    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in (GIANTS, VALUES)})
     tiles = rows.repartition(grid.tasks, *tile).groupBy(*tile)
     schema = StructType([*partners.select(*counts.by, X, Y).schema.toNullable(), *StructType.fromDDL(fields)])
     run = partial(_run, work, to_arrow_schema(schema), counts.by)
@@ -185,14 +187,17 @@ class Tile:
         rows = self._classes.slice(start, end - start)
         levels, classes = rows["fxy"].to_numpy(), self.frequencies.searchsorted(rows["fy"].to_numpy())
         values, wanted = np.full((top_level + 1, len(self.frequencies), width), MISSING), levels <= top_level
-        if len(rows):
-            values[levels[wanted], classes[wanted]] = to_matrix(rows[VALUES])[wanted]
+        values[levels[wanted], classes[wanted]] = values_of(rows, width)[wanted]
         return values
 
     def _by_asker(self, pairs: pa.Table) -> list[np.ndarray]:
         return _rows_by_number(pc.index_in(pairs[X], self.askers[X]).to_numpy(), len(self.askers))
 
 
+def values_of(rows: pa.Table, width: int) -> np.ndarray:
+    return to_matrix(rows[VALUES]) if len(rows) else np.empty((0, width))
+
+
 def _rows_by_number(numbers: np.ndarray, count: int) -> list[np.ndarray]:
     """For each number below ``count``, the rows that have it."""
     return np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers, minlength=count))[:-1])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pairloom import DEFAULT_SCORES, Cooccurrence, IrregularScoreError, Score, count_cooccurrence, keep_top_n
 from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import CHI_SQUARED, score_names
-from pairloom.operators import baskets, cooccurrence, tiles, unlisted
+from pairloom.operators import baskets, contenders, cooccurrence, tiles
 from pairloom.operators.pruning import contending_counts, ranked_top_edges, top_edges
 from pairloom.operators.ranking import rank_neighbors, top_of_large_groups, top_per_group
 from pairloom.operators.scoring import pair_table, scored_edges
@@ -55,7 +55,7 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(baskets, "BLOCK_SIZE", 20)
     monkeypatch.setattr(tiles, "BLOCK_NODES", 40)
     monkeypatch.setattr(tiles, "BAND_NODES", 2_000)
-    monkeypatch.setattr(unlisted, "_FIRST_SPAN", 4)
+    monkeypatch.setattr(contenders, "_FIRST_SPAN", 4)
 
 
 @pytest.fixture

@@ -15,9 +15,11 @@ from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.graph.messages import until_settled
 from pairloom.operators.dictionary import build_dictionary
 from pairloom.operators.lookup import lookup
+from pairloom.operators.pruning import contending_counts
 from pairloom.operators.ranking import keep_top_n
 from pairloom.operators.scoring import unpruned_edges
 from pairloom.plans import clinical
+from pairloom.queries.terms import SIMPLE_MATCHING
 from pairloom.sources.clinical import person_incidence
 from pairloom.sources.counts import load_counts, save_counts
 from tests.frames import plan_of
@@ -106,6 +108,13 @@ def test_the_pairs_of_a_giant_are_generated_once_and_after_the_last_shuffle(spar
     all_edges_with_model(counts, observed_only=True)
 
 
+def test_the_pairs_of_frequency_classes_are_scored_where_they_are_used(like_a_cluster, facts):
+    plan = plan_of(contending_counts(count_cooccurrence(facts), 3, [SIMPLE_MATCHING])).splitlines()
+    product = next(at for at, line in enumerate(plan) if "ShuffledHashJoin" in line)
+    own_side = max(at for at, line in enumerate(plan[:product]) if "+- Sort [band" in line)
+    assert not any("Exchange" in line for line in plan[own_side:product])
+
+
 @pytest.fixture
 def star(spark, settings, like_a_cluster):
     """Counts in which one hub is an end of all 40,000 pairs, with no help from Spark against skew."""
@@ -121,6 +130,12 @@ def test_the_pairs_of_a_hub_get_their_counts_in_even_tasks_and_only_once(star):
     assert "Exchange" not in plan_of(star.observed()) and star.observed().inputFiles() == star.observed(2).inputFiles()
 
 
+def test_counts_stay_usable_after_the_scope_of_their_first_use(spark, star):
+    with workspace.scratch_scope(spark):
+        star.observed()
+    assert star.observed().count() == 40_000
+
+
 def test_saved_counts_are_read_and_looked_up_without_shuffling_them(spark, star, tmp_path):
     databases = spark.catalog.listDatabases()
     save_counts(star, f"{tmp_path}/it's counted")
