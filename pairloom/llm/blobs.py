@@ -9,8 +9,8 @@ _NUMBER = np.dtype("<i4")
 
 def pack_numbers(numbers: ArrayLike) -> bytes:
     """Compress 32-bit integers. Bytes of equal weight are put together first, as the high ones hardly vary."""
-    planes = np.ascontiguousarray(numbers, _NUMBER).view(np.uint8).reshape(-1, _NUMBER.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    numbers = np.asarray(numbers, _NUMBER)
+    return zstandard.compress(b"".join((numbers >> shift).astype(np.uint8) for shift in range(0, 32, 8)), 1)
 
 
 def unpack_numbers(blob: bytes) -> np.ndarray:

@@ -1,8 +1,8 @@
 """The alignment of two tokenizations over one byte range of a text, as an element of a monoid.
 
 A *cut* is a byte offset at which a token of each side ends, and the tokens between two cuts form a *group*. Tokens are
-held as codes, ``2 * id`` for side A and ``2 * id + 1`` for side B. A list of closed groups has each group's A tokens and
-then its B tokens, so a new group starts wherever side A follows side B.
+held as codes, ``2 * id`` for side A and ``2 * id + 1`` for side B. A list of closed groups has each group's A tokens
+and then its B tokens, so a new group starts wherever side A follows side B.
 """
 
 from collections.abc import Iterator
@@ -42,6 +42,14 @@ class Fragment:
         groups = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
         return cls(codes[: cuts[0]], _closed(codes[cuts[0] : cuts[-1]], groups), codes[cuts[-1] :])
 
+    @classmethod
+    def of_groups(cls, closed: np.ndarray) -> "Fragment":
+        """Of a range that ends at a cut, from its groups. The first of them is the open prefix."""
+        if not len(closed):
+            return EMPTY
+        first_cut = (closed & 1).astype(np.uint8).tobytes().find(b"\x01\x00") + 1 or len(closed)
+        return cls(closed[:first_cut], closed[first_cut:], _NOTHING)
+
     def __add__(self, later: "Fragment") -> "Fragment":
         """The fragment of this range and the next together. This is associative, with ``EMPTY`` as its identity."""
         if not (self.faithful and later.faithful):
@@ -66,25 +74,26 @@ def _closed(codes: np.ndarray, groups: np.ndarray | int = 0) -> np.ndarray:
 
 def side_sizes(closed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of A tokens, and of B tokens, in each group."""
-    sides = np.concatenate([[1], closed & 1, [0]])
-    sizes = np.diff(np.flatnonzero(sides[1:] != sides[:-1]))
-    return sizes[::2], sizes[1::2]
+    is_b = np.concatenate([[True], closed & 1 == 1, [False]])
+    [changes] = (is_b[1:] != is_b[:-1]).nonzero()
+    return changes[1::2] - changes[:-1:2], changes[2::2] - changes[1::2]
 
 
 def count_links(closed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The distinct A and B ids that share a group, and how many pairs of tokens do, in bounded portions."""
-    (a_sizes, b_sizes), ids, is_b = side_sizes(closed), (closed >> 1).astype(np.int64), closed & 1 == 1
-    a_ids, b_ids = ids[~is_b], ids[is_b]
-    a_groups, b_groups = (np.repeat(np.arange(len(sizes)), sizes) for sizes in (a_sizes, b_sizes))
-    if a_sizes @ b_sizes <= LINKS_AT_A_TIME:
-        a_entries, b_entries = _paired(a_groups, b_sizes)
-        pairs, links = np.unique_counts(a_ids[a_entries] << 32 | b_ids[b_entries])
+    (a_sizes, b_sizes), ids = side_sizes(closed), (closed >> 1).astype(np.int64)
+    products, numbers = a_sizes * b_sizes, np.arange(len(a_sizes))
+    if products.sum() <= LINKS_AT_A_TIME:
+        groups, b_starts = numbers.repeat(products), (a_sizes + b_sizes).cumsum() - b_sizes
+        back, forth = np.divmod(np.arange(len(groups)) - products.cumsum()[groups], b_sizes[groups])
+        middles = b_starts[groups]
+        pairs, links = np.unique_counts(ids[middles + back] << 32 | ids[middles + forth])
         yield pairs >> 32, pairs & _LOW_HALF, links
         return
 
     # Equal tokens of a group are counted before they are paired, so a long stretch without a cut stays cheap.
-    a_keys, a_counts = np.unique_counts(a_ids << 32 | a_groups)
-    b_keys, b_counts = np.unique_counts(b_groups << 32 | b_ids)
+    a_keys, a_counts = np.unique_counts(ids[closed & 1 == 0] << 32 | numbers.repeat(a_sizes))
+    b_keys, b_counts = np.unique_counts(numbers.repeat(b_sizes) << 32 | ids[closed & 1 == 1])
     a_ids, a_groups, b_ids, b_sizes = a_keys >> 32, a_keys & _LOW_HALF, b_keys & _LOW_HALF, np.bincount(b_keys >> 32)
     # A portion has all entries of its A ids, so no pair of ids comes twice.
     id_starts = np.flatnonzero(np.diff(a_ids, prepend=-1))

@@ -10,8 +10,8 @@ from pairloom.llm.chunks import ChunkedTexts
 # The character that stands for a space in normalised text.
 MARKER = "▁"
 
-# A model file is a protocol buffer, in which a later value replaces an earlier one. This is its field 3, the normaliser,
-# with no character map (2), no added leading space (3) and no removal of white space (4).
+# A model file is a protocol buffer, in which a later value replaces an earlier one. This is its field 3, the
+# normaliser, with no character map (2), no added leading space (3) and no removal of white space (4).
 _WITHOUT_NORMALIZER = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 
 
@@ -36,6 +36,9 @@ class PieceModel:
     def segment(self, chunks: list[bytes]) -> list[list[int]]:
         return self._segmenter.encode(chunks, num_threads=1)
 
+    def encode(self, texts: list[bytes]) -> list[list[int]]:
+        return self._whole.encode(texts, num_threads=1)
+
     def decode(self, ids: np.ndarray) -> str:
         return self._whole.decode(ids.tolist())
 

@@ -21,7 +21,7 @@ from pairloom.llm.blobs import pack_numbers, unpack_numbers
 from pairloom.llm.fragments import EMPTY, TEXT_START, Fragment, count_links, side_sizes
 from pairloom.llm.tasks import PerWorker, gathered, rows_of
 from pairloom.llm.text import DOC_ID, TEXT
-from pairloom.llm.tokenizer_pair import Speller, TokenizerPair, byte_ranges
+from pairloom.llm.tokenizer_pair import TokenizerPair, byte_ranges
 from pairloom.operators.lookup import lookup
 from pairloom.workspace import materialize, release, task_count
 
@@ -116,11 +116,11 @@ class Alignment:
 
         The commonest pairs are broadcast. Only the links of the others are shuffled to their counts.
         """
-        pair, links = ["a_id", "b_id"], F.col("links")
-        measures = {"n_links": links, "n_best": F.when(F.col("is_best"), links), "count_sum": links * F.col("documents")}
+        pair, links, count = ["a_id", "b_id"], F.col("links"), F.col("documents")
+        measures = {"n_links": links, "n_best": F.when(F.col("is_best"), links), "count_sum": links * count}
         sums = [F.sum(value).alias(name) for name, value in measures.items()]
         matched = self.links().join(F.broadcast(self.pair_counts.where(self._is_common())), pair, "left")
-        pair_if_rare = (F.when(F.col("documents").isNull(), F.col(name)).alias(name) for name in pair)
+        pair_if_rare = (F.when(count.isNull(), F.col(name)).alias(name) for name in pair)
         partial_sums = materialize(matched.groupBy(DOCUMENT, *pair_if_rare).agg(*sums))
 
         rare = partial_sums.dropna(subset=pair).select(DOCUMENT, *pair, F.col("n_links").alias("links"))
@@ -155,7 +155,7 @@ def _align(tokenizers: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator
     for step in gathered(rows_of(batches), lambda row: len(row["context"]) + _ROW_BYTES, _BYTES_PER_STEP):
         fragments = tokenizers.get().fragments(*([row[name] for row in step] for name in ("context", "start", "end")))
         yield pa.RecordBatch.from_pylist(list(map(_to_row, step, fragments)), _FRAGMENTS)
-        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
 
 
 def _compose(fan_in: int, children: pa.Table) -> pa.Table:
@@ -190,14 +190,15 @@ def _list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def spelled_rows() -> Iterator[dict]:
-        known, speller = 0, Speller([])
+        spellings = np.array([], bytes)
         for row in rows_of(batches):
             closed = unpack_numbers(row["closed"])
             ids, sides = closed >> 1, closed & 1
-            if ids.max(initial=0) >= known:
-                known = 1 << int(ids.max(initial=0)).bit_length()
-                speller = Speller([b"%d%c" % (number, mark) for number in range(known) for mark in b";,|"])
+            if 3 * (largest := int(ids.max(initial=0))) >= len(spellings):
+                numbers = range(1 << largest.bit_length())
+                spellings = np.array([b"%d%c" % (number, mark) for number in numbers for mark in b";,|"])
             # The mark after an id follows from the change of side: from B to A, none, or from A to B.
-            yield row | {"groups": speller.spell(3 * ids + np.diff(sides, append=0) + 1)[0][:-1]}
+            padded = spellings.take(3 * ids + np.roll(sides, -1) - sides + 1)
+            yield row | {"groups": padded.tobytes().translate(None, b"\x00")[:-1]}
 
     return _batched(spelled_rows(), "groups", _SPELLED)

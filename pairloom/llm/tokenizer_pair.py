@@ -1,63 +1,74 @@
 """A byte-level BPE tokenizer (side A) and a SentencePiece model (side B), applied to the same ranges of text."""
 
 import json
-import re
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from pairloom.llm.chunks import IDS, ChunkMemory
-from pairloom.llm.fragments import UNFAITHFUL, Fragment
+from pairloom.llm.chunks import IDS, ChunkedTexts, ChunkMemory
+from pairloom.llm.fragments import TEXT_START, UNFAITHFUL, Fragment
 from pairloom.llm.piece_model import PieceModel
 from pairloom.llm.tokenizing import PieceEncoder, is_plain_byte_level
 
-# A single space before a character that is certainly not white space. Both sides start afresh there.
-_WORD_START = re.compile(rb" (?<!  )(?![\s\x1c-\x1f]|\xc2[\x85\xa0]|\xe1[\x9a\xa0]|\xe2[\x80\x81]|\xe3\x80\x80|\Z)")
+# Bytes that can begin a white-space character of Unicode.
+_MAY_BE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"))
 
 
 class TokenizerPair:
-    """Aligns the two sides. A *context* is a stretch of whole words that begins with a space."""
+    """Aligns the two sides. A *context* is a stretch of whole words that begins with a space.
+
+    Both sides start afresh at each word, so a worker aligns each word once and remembers its groups.
+    """
 
     def __init__(self, a_definition: str, b_definition: bytes):
-        model = PieceModel(b_definition)
-        if not (is_plain_byte_level(json.loads(a_definition)) and model.splits_at_markers):
+        self._a, self._b = PieceEncoder(a_definition), PieceModel(b_definition)
+        if not (is_plain_byte_level(json.loads(a_definition)) and self._b.splits_at_markers):
             raise ValueError("side A must be a plain byte-level BPE, and no piece of side B may span two words")
-        self._a, self._b = PieceEncoder(a_definition), model
-        self._b_memory = ChunkMemory(lambda chunks: pa.array(model.segment(chunks.to_pylist()), IDS))
-        self._b_speller = Speller(model.spellings)
+        self._b_spellings, self._b_bytes = pa.array(self._b.spellings), np.array(list(map(len, self._b.spellings)))
+        self._memory = ChunkMemory(self._align_words)
 
     def fragments(self, contexts: list[bytes], starts: list[int], ends: list[int]) -> Iterator[Fragment]:
         """For each context, the fragment of the tokens that end after its start and no later than its end."""
-        # Side B adds the leading space by itself.
-        encoded = self._a.encode(contexts), self._b_memory.encode(self._b.chunks([text[1:] for text in contexts]))
-        per_context = zip(*(np.split(ids, id_ends[:-1]) for ids, id_ends in encoded))
-        return map(self._fragment, contexts, starts, ends, per_context)
-
-    def _fragment(self, context: bytes, start: int, end: int, sides: tuple[np.ndarray, np.ndarray]) -> Fragment:
-        # A plain byte-level tokenizer always spells its text, but a SentencePiece model may normalise it.
-        spelled, b_ends = self._b_speller.spell(sides[1])
-        if spelled != context:
+        codes, code_ends = self._memory.encode(ChunkedTexts.of(contexts, word_starts))
+        return map(self._fragment, map(len, contexts), starts, ends, np.split(codes.view(np.int32), code_ends[:-1]))
+
+    def _fragment(self, size: int, start: int, end: int, closed: np.ndarray) -> Fragment:
+        if closed.min(initial=0) < 0:
             return UNFAITHFUL
+        if start == 0 and end >= size:
+            return Fragment.of_groups(closed)
         tokens = []
-        for ids, token_ends in zip(sides, (self._a.token_bytes[sides[0]].cumsum(), b_ends)):
+        for side, token_bytes in enumerate((self._a.token_bytes, self._b_bytes)):
+            ids = closed[closed & 1 == side] >> 1
+            token_ends = token_bytes[ids].cumsum()
             inside = slice(*token_ends.searchsorted([start, end], side="right"))
             tokens += ids[inside], token_ends[inside]
         return Fragment.of(*tokens)
 
+    def _align_words(self, new: pa.BinaryArray) -> pa.ListArray:
+        """Each word's closed groups, or one negative code if side B normalises it. Side A spells any text."""
+        b_lists = pa.array(self._b.encode([word[1:] for word in new.to_pylist()]), IDS)
+        spelled = pc.binary_join(pa.ListArray.from_arrays(b_lists.offsets, self._b_spellings.take(b_lists.values)), b"")
+        faithful = pc.equal(spelled, new)
+        words, b_lists = new.filter(faithful).to_pylist(), b_lists.filter(faithful)
+        (a_ids, a_ends), b_ids = self._a.encode([b"", *words]), np.asarray(b_lists.flatten())
 
-class Speller:
-    """Turns numbers into bytes through a table."""
+        together = Fragment.of(a_ids, self._a.token_bytes[a_ids].cumsum(), b_ids, self._b_bytes[b_ids].cumsum())
+        closed = np.append((TEXT_START + together).closed, np.int32(-1)).view(np.uint32)
+        offsets = np.append(a_ends + np.asarray(b_lists.offsets), len(closed)).astype(np.int32)
+        faithful = np.asarray(faithful)
+        return pa.ListArray.from_arrays(offsets, closed).take(np.where(faithful, faithful.cumsum() - 1, len(words)))
 
-    def __init__(self, spellings: list[bytes]):
-        self._spellings = pa.array(spellings, pa.large_binary())
 
-    def spell(self, numbers: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The joined spellings, and the offset at which each ends."""
-        _, offsets, data = self._spellings.take(numbers).buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(numbers) + 1)
-        return data[: offsets[-1]].to_pybytes(), offsets[1:]
+def word_starts(text: bytes) -> np.ndarray:
+    """For each offset from 0 to the length, whether a single space stands there before a character that is no space."""
+    values, starts = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
+    spaces = np.flatnonzero(values[1:-1] == ord(" ")) + 1
+    starts[spaces] = (values[spaces - 1] != ord(" ")) & ~_MAY_BE_SPACE[values[spaces + 1]]
+    return starts
 
 
 def byte_ranges(text: bytes, size: int) -> list[tuple[bytes, int, int]]:
@@ -66,9 +77,8 @@ def byte_ranges(text: bytes, size: int) -> list[tuple[bytes, int, int]]:
     Ranges end anywhere, even within a character. A word that is longer than a range is cut only once, so that no word
     is tokenized more than twice.
     """
-    word_starts = np.unique(np.fromiter([0, *(match.start() for match in _WORD_START.finditer(text))], np.int64))
-    starts = np.arange(0, len(text), size)
-    words, chosen = np.unique(word_starts.searchsorted(starts, side="right") - 1, return_index=True)
-    firsts, word_ends = word_starts[words].tolist(), np.append(word_starts[1:], len(text))
+    begins, starts = np.append(0, np.flatnonzero(word_starts(text))), np.arange(0, len(text), size)
+    words, chosen = np.unique(begins.searchsorted(starts, side="right") - 1, return_index=True)
+    firsts, word_ends = begins[words].tolist(), np.append(begins[1:], len(text))
     lasts, bounds = [*word_ends[words[1:]], len(text)], pairwise([*starts[chosen].tolist(), len(text)])
     return [(text[first:last], start - first, end - first) for first, last, (start, end) in zip(firsts, lasts, bounds)]
