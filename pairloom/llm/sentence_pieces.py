@@ -1,7 +1,7 @@
 """Encode a corpus with a SentencePiece model through a table of its distinct marked words, and decode the ids again.
 
 Segmenting is the costly step, and a corpus has far fewer distinct words than words. So each distinct word, or *chunk*,
-is segmented exactly once in the whole job:
+is segmented once in the whole job:
 
 1. *Cut.* A block of documents becomes a *layout*, which says which of the block's distinct chunks stands at each
    position, and one request for each hash bucket of those chunks.
@@ -37,6 +37,10 @@ from pairloom.workspace import task_count
 # Bytes of text in a block, and bytes of the corpus for each bucket of the chunk table.
 BLOCK_BYTES = 16 << 20
 BUCKET_BYTES = 16 << 20
+# Distinct words grow far more slowly than a corpus, and with more buckets a request would hold only a word or two.
+MAX_BUCKETS = 32_768
+# A bucket that has more chunks than a task should hold forgets them, and segments them again if they recur.
+MAX_BUCKET_CHUNKS = 2_000_000
 
 _BYTES_PER_STEP = 1 << 20
 _ROW_BYTES = 64
@@ -72,7 +76,7 @@ def encode_pieces(documents: DataFrame, model_file: str | Path, round_trip: bool
     texts = documents.select(F.col(DOC_ID).cast("long"), utf8()).toDF(DOC_ID, TEXT)
     size = texts.agg(F.sum(F.length(TEXT))).first()[0] or 0
     tasks = task_count(spark, size, BLOCK_BYTES)
-    buckets = max(tasks, math.ceil(size / BUCKET_BYTES))
+    buckets = min(max(tasks, math.ceil(size / BUCKET_BYTES)), MAX_BUCKETS)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batched(_answer_bucket(model, rows_of(batches)))
@@ -137,18 +141,20 @@ def _cut_block(model: PieceModel, buckets: int, block: int, rows: list[dict]) ->
     asked, starts = np.unique(chunk_buckets[order], return_index=True)
     for bucket, (start, end) in zip(asked.tolist(), pairwise([*starts, len(order)])):
         request = zstandard.compress(_END_OF_CHUNK.join(chunks[order[start:end]]))
-        yield {"address": bucket, "sender": block, "payload": request}
+        yield {"address": bucket, "sender": block, "payload": request, "doc_ids": []}
 
 
 def _answer_bucket(model: PerWorker, requests: Iterator[dict]) -> Iterator[dict]:
     """Answer the requests for one bucket. Its part of the chunk table grows as chunks are first asked for."""
     table: dict[bytes, bytes] = {}
     for request in requests:
+        if len(table) > MAX_BUCKET_CHUNKS:
+            table.clear()
         chunks = zstandard.decompress(request["payload"]).split(_END_OF_CHUNK)
         new = [chunk for chunk in chunks if chunk not in table]
         table.update(zip(new, (np.int32([*ids, _END_OF_IDS]).tobytes() for ids in model.get().segment(new))))
         ids = zstandard.compress(b"".join([table[chunk] for chunk in chunks]))
-        yield {"address": request["sender"], "sender": request["address"], "payload": ids}
+        yield request | {"address": request["sender"], "sender": request["address"], "payload": ids}
 
 
 def _join_block(layout: dict, answers: list[bytes]) -> pa.Table:

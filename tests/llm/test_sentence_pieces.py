@@ -51,6 +51,7 @@ def test_the_chunks_of_a_text_segment_into_its_ids(models, text):
 def test_many_blocks_and_buckets_give_the_librarys_ids_and_texts(spark, model_file, library, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "BLOCK_BYTES", 30_000)
     monkeypatch.setattr(sentence_pieces, "BUCKET_BYTES", 5_000)
+    monkeypatch.setattr(sentence_pieces, "MAX_BUCKET_CHUNKS", 100)
     texts = [*odd_texts(), *AWKWARD, "  two▁words ", *(prose(seed, 300) for seed in range(40))]
     encoded = encode_pieces(documents_of(spark, list(enumerate(texts))).repartition(3), model_file)
     expected = library.encode([text or "" for text in texts])
