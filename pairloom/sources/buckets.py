@@ -4,31 +4,40 @@ Spark learns of buckets only through a catalog. The folder is therefore listed i
 as it takes to write or to open it.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pairloom.columns import quoted
 from pairloom.sources.files import SharedPath
 from pairloom.sources.tables import scratch_database, sql_string
 
+# Spark's readers skip a file whose name begins with an underscore.
+_LAYOUT_FILE = "_layout.json"
+
 
 def write_bucketed(frame: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Write ``frame`` to a new folder, one file per bucket."""
-    target = SharedPath(frame.sparkSession, path)
-    target.require_absent()
+    """Write ``frame`` to a new folder, with one file for each bucket that has rows."""
+    folder = SharedPath(frame.sparkSession, path)
+    folder.require_absent()
     with _passing_table(frame.sparkSession) as table:
-        frame.repartition(buckets, *key).write.bucketBy(buckets, *key).saveAsTable(table, "parquet", path=target.uri)
+        frame.repartition(buckets, *key).write.bucketBy(buckets, *key).saveAsTable(table, "parquet", path=folder.uri)
+    layout = {"schema": frame.schema.toNullable().jsonValue(), "key": key, "buckets": buckets}
+    (folder / _LAYOUT_FILE).publish_text(json.dumps(layout))
 
 
-def read_bucketed(spark: SparkSession, path: str, key: Sequence[str], buckets: int) -> DataFrame:
-    """Open a folder that ``write_bucketed`` wrote with the same key and number of buckets."""
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """Open a folder that ``write_bucketed`` wrote."""
+    folder = SharedPath(spark, path)
+    layout = json.loads((folder / _LAYOUT_FILE).read_text())
     with _passing_table(spark) as table:
         spark.sql(
-            f"CREATE TABLE {table} ({spark.read.parquet(path).schema.toDDL()}) USING parquet"
-            f" CLUSTERED BY ({', '.join(map(quoted, key))}) INTO {buckets} BUCKETS"
-            f" LOCATION {sql_string(SharedPath(spark, path).uri)}"
+            f"CREATE TABLE {table} ({StructType.fromJson(layout['schema']).toDDL()}) USING parquet"
+            f" CLUSTERED BY ({', '.join(map(quoted, layout['key']))}) INTO {layout['buckets']:d} BUCKETS"
+            f" LOCATION {sql_string(folder.uri)}"
         )
         return spark.table(table)
 

@@ -29,13 +29,12 @@ def save_counts(counts: Cooccurrence, folder: str) -> None:
             lambda: counts.nodes.write.parquet(f"{draft}/nodes"),
             lambda: write_bucketed(counts.listed_counts, f"{draft}/pairs", [*counts.by, X, Y], buckets),
         )
-        layout = {"by": counts.by, "giants": counts.giant_count, "buckets": buckets}
+        layout = {"by": counts.by, "giants": counts.giant_count}
         (SharedPath(spark, draft) / _LAYOUT_FILE).publish_text(json.dumps(layout))
 
 
 def load_counts(spark: SparkSession, folder: str) -> Cooccurrence:
     layout = json.loads((SharedPath(spark, folder) / _LAYOUT_FILE).read_text())
-    key = [*layout["by"], X, Y]
-    pairs = read_bucketed(spark, f"{folder}/pairs", key, layout["buckets"])
-    listed = pairs.select(*key, (F.col("fxy") - F.col(SHARED)).alias("fxy"))
+    pairs = read_bucketed(spark, f"{folder}/pairs")
+    listed = pairs.select(*layout["by"], X, Y, (F.col("fxy") - F.col(SHARED)).alias("fxy"))
     return Cooccurrence(spark.read.parquet(f"{folder}/nodes"), listed, tuple(layout["by"]), layout["giants"], pairs)

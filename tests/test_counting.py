@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pairloom import count_cooccurrence
+from pairloom import count_cooccurrence, load_counts, save_counts
 from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.operators import baskets, classes, cooccurrence, skew
 from pairloom.workspace import small_table
@@ -75,6 +75,15 @@ def test_many_giants_in_several_cohorts_count_like_any_occurrence(spark, tiny_bl
     assert by_pair(counts.pooled().observed(3)) == {p: both.of_pair(*p) for p, fxy in both.joint.items() if fxy >= 3}
 
 
+@pytest.mark.parametrize("rows", [[], [(7, 1)], skewed_rows()], ids=["no node", "no pair", "giants"])
+def test_saved_counts_of_several_cohorts_load_unchanged(spark, tiny_blocks, tmp_path, rows):
+    counts = count_cooccurrence(incidence_of(spark, rows).withColumn("site", F.col(OCCURRENCE) % 2), by=["site"])
+    save_counts(counts, f"{tmp_path}/counts")
+    saved = load_counts(spark, f"{tmp_path}/counts")
+    assert sorted(saved.listed.collect()) == sorted(counts.listed.collect())
+    assert sorted(saved.observed().collect()) == sorted(counts.observed().collect())
+
+
 def test_pairs_between_two_lists_of_a_split_group(spark, tiny_blocks):
     node = F.col(NODE)
     lists = {"even": F.when(node % 2 == 0, node), "odd": F.when(node % 2 == 1, node)}
