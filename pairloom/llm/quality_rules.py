@@ -64,7 +64,7 @@ def apply_quality_rules(
     # Measuring before the join spares callers who want only the verdict from shuffling the texts. Exploding one
     # element keeps Spark from copying the whole computation into every filter on a measure.
     measured = keyed.withColumn(measures, F.explode(F.array(text_measures(text_or_empty()))))
-    joined = measured.join(per_document.toDF(key, removal), key, "left")
+    joined = measured.join(materialize(per_document.toDF(key, removal)), key, "left")
 
     measure, removed_lines = F.col(measures), F.col(removal)
     removed_chars = F.coalesce(F.aggregate(F.map_values(removed_lines), F.lit(0), lambda a, b: a + b), F.lit(0))
@@ -150,7 +150,7 @@ def _digests(documents: DataFrame) -> DataFrame:
 
     def sketch(found: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(found) - (SHINGLE_WORDS - 1), F.lit(1)))
-        hashes = F.transform(starts, lambda n: F.md5(F.array_join(F.slice(found, n, SHINGLE_WORDS), " ")).substr(1, 8))
+        hashes = F.transform(starts, lambda n: F.xxhash64(F.slice(found, n, SHINGLE_WORDS)))
         return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_SIZE)
 
     lines = F.transform(F.split(TEXT, "\n"), line_digest).alias("lines")

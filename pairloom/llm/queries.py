@@ -45,6 +45,7 @@ def line_frequency_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(DOC_ID, *measures, "base_failed", "kept", "n_removed_lines", "n_removed_chars")
 
 
+# This takes the exact similarity of two pages, which the operator estimates, so the two can differ near the threshold.
 LINE_FREQUENCY_QUALITY_SQL = r"""
 WITH split AS (
     SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS w
@@ -64,21 +65,17 @@ lines AS (
 widespread AS (
     SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS texts FROM lines
     QUALIFY normal <> '' AND (texts > 20 OR texts >= 3 AND texts > 0.1::DOUBLE * host_size)),
-sketches AS (
-    SELECT doc_id, list_sort(list_distinct([
-        md5(array_to_string(w[j:j + 4], ' '))[:8] FOR j IN range(1, greatest(len(w) - 3, 2))]))[:32] AS sketch
-    FROM split),
-weighed AS (
-    SELECT *, sum(length(line)) OVER (PARTITION BY doc_id) AS shared_chars
-    FROM widespread JOIN sketches USING (doc_id)),
+shingled AS (
+    SELECT doc_id, list_distinct([hash(w[j:j + 4]) FOR j IN range(1, greatest(len(w) - 3, 2))]) AS shingles FROM split),
+weighed AS (SELECT *, sum(length(line)) OVER (PARTITION BY doc_id) AS shared_chars FROM widespread),
 compared AS (
-    SELECT doc_id, content, sketch, first(content) OVER fullest AS model, first(sketch) OVER fullest AS model_sketch
+    SELECT doc_id, content, first(content) OVER fullest AS model, first(doc_id) OVER fullest AS model_id
     FROM weighed WINDOW fullest AS (PARTITION BY source, normal ORDER BY shared_chars DESC, doc_id)
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY length(line) DESC, number) = 1),
 pages AS (
-    SELECT doc_id, list_sort(list_distinct(sketch || model_sketch))[:32] AS sample,
-        if(len([h FOR h IN sample IF h IN sketch AND h IN model_sketch]) >= 0.8 * len(sample), model, content) AS page
-    FROM compared),
+    SELECT compared.doc_id, len(list_intersect(a.shingles, b.shingles)) AS common,
+        if(common >= 0.8 * (len(a.shingles) + len(b.shingles) - common), model, content) AS page
+    FROM compared JOIN shingled a USING (doc_id) JOIN shingled b ON b.doc_id = model_id),
 boilerplate AS (
     SELECT source, normal, true AS removed FROM (
         SELECT source, normal, host_size, texts, count(DISTINCT content) AS copies

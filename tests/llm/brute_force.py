@@ -3,8 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from functools import cache
-from hashlib import md5
+from functools import cache, reduce
 from itertools import accumulate, combinations, groupby, product
 from operator import itemgetter
 
@@ -177,7 +176,9 @@ def removed_chars(rows):
     @cache
     def sketch(text):
         shingles = windows(words(text), 5) or [words(text)]
-        return set(sorted({md5(" ".join(shingle).encode()).hexdigest()[:8] for shingle in shingles})[:32])
+        # Spark hashes an array word by word, each hash seeding the next, and reads the result as signed.
+        hashes = {reduce(lambda seed, word: xxh64_intdigest(word.encode(), seed), own, 42) ^ 2**63 for own in shingles}
+        return set(sorted(hashes)[:32])
 
     lost = {}
     for source in {row[2] for row in rows}:
