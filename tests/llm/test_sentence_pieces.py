@@ -1,7 +1,8 @@
 """Encoding through the table of distinct words must give exactly the library's ids. All texts are made up."""
 
+import hypothesis
+import numpy as np
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -39,8 +40,8 @@ def models(request, model_file):
     return ours, SentencePieceProcessor(model_proto=definition)
 
 
-@settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text())
+@hypothesis.settings(max_examples=300, deadline=None, derandomize=True)
+@hypothesis.given(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text())
 def test_the_chunks_of_a_text_segment_into_its_ids(models, text):
     ours, theirs = models
     chunks = ours.chunks([text.encode()])
@@ -74,6 +75,18 @@ def test_each_distinct_word_of_the_corpus_is_segmented_once(spark, model_file, m
     assert segmented.value == len({word for text in texts for word in text.split()})
 
 
+def test_answers_fit_the_layouts_of_a_task_that_ran_again_on_reordered_rows(spark, model_file, library, settings):
+    def in_any_order(batches):
+        return (batch.take(np.random.default_rng().permutation(len(batch))) for batch in batches)
+
+    # Layouts and requests now come from separate runs of the first step, as they can after the loss of an executor.
+    settings({"spark.sql.exchange.reuse": "false"})
+    texts = [prose(seed, 50) for seed in range(60)]
+    documents = documents_of(spark, list(enumerate(texts)))
+    encoded = encode_pieces(documents.mapInArrow(in_any_order, documents.schema), model_file)
+    assert sorted(encoded.collect()) == list(enumerate(library.encode(texts)))
+
+
 def test_malformed_text_and_missing_ids(spark, model_file, library):
     # The middle byte is corrupted on purpose.
     malformed = spark.range(1).selectExpr("id AS doc_id", "string(unhex('61FF62')) AS text")
