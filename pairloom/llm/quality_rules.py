@@ -64,7 +64,8 @@ def apply_quality_rules(
     # Measuring before the join spares callers who want only the verdict from shuffling the texts. Exploding one
     # element keeps Spark from copying the whole computation into every filter on a measure.
     measured = keyed.withColumn(measures, F.explode(F.array(text_measures(text_or_empty()))))
-    joined = measured.join(materialize(per_document.toDF(key, removal)), key, "left")
+    # The losses grow with the corpus, so they are never broadcast.
+    joined = measured.join(per_document.toDF(key, removal).hint("merge"), key, "left")
 
     measure, removed_lines = F.col(measures), F.col(removal)
     removed_chars = F.coalesce(F.aggregate(F.map_values(removed_lines), F.lit(0), lambda a, b: a + b), F.lit(0))
