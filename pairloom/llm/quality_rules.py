@@ -150,9 +150,11 @@ def _digests(documents: DataFrame) -> DataFrame:
         return F.struct(line_hash.alias("line"), F.length(line).alias("chars"))
 
     def sketch(found: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - (SHINGLE_WORDS - 1), F.lit(1)))
-        hashes = F.transform(starts, lambda n: F.xxhash64(F.slice(found, n, SHINGLE_WORDS)))
-        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_SIZE)
+        def shingle_hash(start: Column) -> Column:
+            return F.xxhash64(*(F.get(found, start + shift) for shift in range(SHINGLE_WORDS)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(found) - SHINGLE_WORDS, F.lit(0)))
+        return F.slice(F.sort_array(F.array_distinct(F.transform(starts, shingle_hash))), 1, SKETCH_SIZE)
 
     lines = F.transform(F.split(TEXT, "\n"), line_digest).alias("lines")
     return documents.select("document", lines, let(words(text_or_empty()), sketch).alias("sketch"))
