@@ -1,104 +1,25 @@
 """A node's *profile* is its score with every node it meets: one row of a sparse, square association matrix."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from pairloom.columns import NEIGHBOR, NODE, X, Y
-from pairloom.functions.hashing import bucket, every_bucket
-from pairloom.functions.scaling import RANK_PRECISION
 from pairloom.functions.scores import NGD, Score
-from pairloom.operators.association import COLUMN, ROW, VALUE, AssociationMatrix
+from pairloom.operators.association import AssociationMatrix
 from pairloom.operators.cooccurrence import Cooccurrence
 from pairloom.operators.dictionary import decode
-from pairloom.operators.neighbors import ITEM, QUERY, SCORE, best_in_rows, match_schema
-from pairloom.operators.ranking import PLACE, top_per_group
-from pairloom.workspace import materialize
-
-TILE_ROWS = 65_536
-TILE_ENTRIES = 4_000_000
-SLAB_ROWS = 1024
-SLAB_COLUMNS = 4096
-
-_NOISE = 1e-12
+from pairloom.operators.neighbors import ITEM, QUERY, SCORE
+from pairloom.operators.ranking import PLACE
+from pairloom.operators.sparse_search import SparseSearch
 
 
 def similar_profiles(counts: Cooccurrence, n: int, score: Score = NGD) -> DataFrame:
     """Each node's ``n`` nearest nodes by the ``cosine`` of their whole profiles, with the two nodes' own ``fxy``.
 
-    One hub makes nearly every cosine positive, so a join on shared partners would emit billions of products.
-    Blocks of rows are multiplied as matrices instead, and only each row's best few leave the task. The pairs of a
-    giant occurrence are folded into a few columns, and are never listed.
+    The result is exact, though a profile is compared only with the blocks of others that could hold one of its
+    nearest. The pairs of a giant occurrence are folded into a few columns, and are never listed.
     """
     profiles = AssociationMatrix.of(counts, score)
-    entries = materialize(profiles.folded())
-    # The matrix is shuffled twice per block, so blocks are as large as a task can hold and the cores allow.
-    busy = math.sqrt(min(entries.sparkSession.sparkContext.defaultParallelism, (counts.node_count / SLAB_ROWS) ** 2))
-    blocks = math.ceil(max(1, busy, counts.node_count / TILE_ROWS, entries.count() / TILE_ENTRIES))
-    slab = F.floor(F.col(COLUMN) / SLAB_COLUMNS).alias("slab")
-    pieces = entries.groupBy(ROW, slab).agg(F.collect_list(F.struct(COLUMN, VALUE)).alias("entries"))
-
-    def side(own: str, other: str) -> GroupedData:
-        # Fresh column identities let the two sides come from the same table.
-        copies = pieces.toDF(*pieces.columns).withColumns({own: bucket(blocks, ROW), other: every_bucket(blocks)})
-        return copies.groupBy("band", "block")
-
-    tiles = side("band", "block").cogroup(side("block", "band"))
-    matches = tiles.applyInArrow(lambda band, block: _match_tile(band, block, n), match_schema(LongType(), LongType()))
-    best = decode(top_per_group(matches, [QUERY], SCORE, [ITEM], n), profiles.dictionary, QUERY, ITEM)
+    best = decode(SparseSearch.of(profiles.folded(), n).nearest(), profiles.dictionary, QUERY, ITEM)
     pairs = counts.look_up(best.withColumns({X: F.least(QUERY, ITEM), Y: F.greatest(QUERY, ITEM)}))
     return pairs.select(QUERY, ITEM, SCORE, "fxy", PLACE).toDF(NODE, NEIGHBOR, "cosine", "fxy", PLACE)
-
-
-class _UnitRows:
-    """The rows of one block, scaled to length 1, as entries sorted by column."""
-
-    def __init__(self, pieces: pa.Table):
-        entries = pieces["entries"].combine_chunks()
-        self.ids, rows = np.unique(pieces[ROW].to_numpy(), return_inverse=True)
-        rows = rows[pc.list_parent_indices(entries).to_numpy()]
-        columns, values = (field.to_numpy() for field in entries.flatten().flatten())
-        squares = np.bincount(rows, np.sign(columns) * values * values)
-        values = values / np.sqrt(np.where(squares > _NOISE, squares, np.inf))[rows]
-        order = np.argsort(columns, kind="stable")
-        self.rows, self.columns, self.values = rows[order], columns[order], values[order]
-
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        """The given ascending columns as a dense matrix."""
-        span = slice(*np.searchsorted(self.columns, [columns[0], columns[-1] + 1]))
-        positions = np.searchsorted(columns, self.columns[span])
-        wanted = columns[positions] == self.columns[span]
-        matrix = np.zeros((len(self.ids), len(columns)))
-        matrix[self.rows[span][wanted], positions[wanted]] = self.values[span][wanted]
-        return matrix
-
-
-def _match_tile(band: pa.Table, block: pa.Table, n: int) -> pa.Table:
-    best, item_slabs = [], _slabs(block)
-    for queries in _slabs(band):
-        found = pa.concat_tables(_match_slabs(queries, items, n) for items in item_slabs)
-        asking, offered, cosines = (found[name].to_numpy() for name in (QUERY, ITEM, SCORE))
-        order = np.lexsort((offered, -np.rint(cosines * RANK_PRECISION), asking))
-        best.append(found.take(order[np.arange(len(order)) - asking[order].searchsorted(asking[order]) < n]))
-    return pa.concat_tables(best).combine_chunks()
-
-
-def _slabs(pieces: pa.Table) -> list[_UnitRows]:
-    slab_of = np.unique_inverse(pieces[ROW].to_numpy()).inverse_indices // SLAB_ROWS
-    return [_UnitRows(pieces.filter(slab_of == slab)) for slab in range(slab_of.max(initial=0) + 1)]
-
-
-def _match_slabs(queries: _UnitRows, items: _UnitRows, n: int) -> pa.Table:
-    shared = np.intersect1d(queries.columns, items.columns)
-    cosines = np.zeros((len(queries.ids), len(items.ids)))
-    for start in range(0, len(shared), SLAB_COLUMNS):
-        columns = shared[start : start + SLAB_COLUMNS]
-        cosines += (np.sign(columns) * queries.dense(columns)) @ items.dense(columns).T
-    cosines[(cosines <= _NOISE) | (queries.ids[:, None] == items.ids)] = -np.inf
-    rows, columns = best_in_rows(cosines, n)
-    return pa.table({QUERY: queries.ids[rows], ITEM: items.ids[columns], SCORE: cosines[rows, columns]})

@@ -12,11 +12,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pairloom import BigramEncoder, Cooccurrence, HostedEncoder, embed_descriptions
-from pairloom.analysis import profiles, vector_index
+from pairloom.analysis import vector_index
 from pairloom.analysis.vector_index import approximate_neighbors
 from pairloom.columns import DESCRIPTION, NODE
 from pairloom.functions.arrays import from_matrix
-from pairloom.operators import baskets, neighbors
+from pairloom.operators import baskets, neighbors, sparse_search
 from pairloom.queries import embeddings, terms
 from pairloom.workspace import small_table
 from tests.comparison import assert_same_table, run_sql
@@ -173,9 +173,9 @@ def test_dense_search_is_exact_across_many_tiles(spark, made_up_folder, monkeypa
 def test_sparse_search_is_exact_across_many_tiles(spark, made_up_folder, monkeypatch, block_size, tile_rows):
     monkeypatch.setattr(baskets, "BLOCK_SIZE", block_size)
     monkeypatch.setattr(Cooccurrence, "_pairs_in_giants", None)
-    monkeypatch.setattr(profiles, "TILE_ROWS", tile_rows)
-    monkeypatch.setattr(profiles, "SLAB_ROWS", 7)
-    monkeypatch.setattr(profiles, "SLAB_COLUMNS", 8)
+    monkeypatch.setattr(sparse_search, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(sparse_search, "SLAB_ROWS", 7)
+    monkeypatch.setattr(sparse_search, "SLAB_COLUMNS", 8)
     found = terms.profile_neighbors(spark, made_up_folder).toArrow()
     assert_same_table(found, run_sql(terms.PROFILE_NEIGHBORS_SQL, made_up_folder))
 
