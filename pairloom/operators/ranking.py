@@ -6,13 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.columns import X, Y
+from pairloom.columns import X, Y, quoted
 from pairloom.functions.hashing import bucket
 from pairloom.functions.scaling import rank_key
+from pairloom.operators.lookup import lookup
+from pairloom.operators.ordering import number_rows
+from pairloom.operators.skew import BLOCKS, size_up
 from pairloom.workspace import materialize
 
 PLACE = "place"
 BEST_RANK = "best_rank"
+MAX_EDGES_PER_SORT = 1_000_000
 
 
 def _place(group: Sequence[str], score: str | None, ties: Sequence[str]) -> Column:
@@ -66,6 +70,32 @@ def keep_top_n(edges: DataFrame, names: Sequence[str], n: int, by: Sequence[str]
 def rank_neighbors(edges: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add every edge's rank among its ``x`` node's edges under each named score, as ``<name>_rank``.
 
-    One task sorts all of a node's edges. That suits a table of all pairs, in which no node has a large share.
+    An ordinary node's edges are sorted in one task. Those of a hub, which has more than about ``MAX_EDGES_PER_SORT``,
+    are sorted in ranges across the cluster, and get the same ranks.
     """
-    return edges.withColumns({f"{name}_rank": _place([X], name, [Y]).cast("long") for name in names})
+    ranks = {f"{name}_rank": _place([X], name, [Y]).cast("long") for name in names}
+    # In a struct, a missing id joins like any other, and no column of the caller's meets a working one.
+    wrapped = edges.select(F.struct(X).alias("node"), F.col(Y).alias("partner"), F.struct("*").alias("edge"))
+    hubs, _ = size_up(wrapped, ["node"], "partner", MAX_EDGES_PER_SORT)
+    if not hubs.count:
+        return edges.withColumns(ranks)
+    marked = hubs.spread(materialize(wrapped.withColumn("serial", F.monotonically_increasing_id())))
+    ordinary = marked.where(F.col(BLOCKS) == 1).select("edge.*").withColumns(ranks)
+    return ordinary.union(_rank_in_ranges(marked.where(F.col(BLOCKS) > 1), names))
+
+
+def _rank_in_ranges(wrapped: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Number all edges by node, score and value in one sort. A rank is then the distance from its list's start."""
+    keys = F.posexplode(F.array(*(rank_key(F.col("edge")[name]) for name in names))).alias("score", "key")
+    order = ["node", "score", F.desc_nulls_last("key"), "partner"]
+    numbered = number_rows(wrapped.select("node", "partner", "serial", keys), order, "number")
+    starts = materialize(numbered.groupBy("node", "score").agg(F.min("number").alias("start")))
+    rank = F.col("number") - F.col("start") + 1
+    ranks = F.array(*(F.max(F.when(F.col("score") == index, rank)) for index in range(len(names))))
+    listed = lookup(numbered, starts, ["node", "score"], spread_by=["serial"])
+
+    edge = F.col("edge")
+    for index, name in enumerate(names):
+        edge = edge.withField(quoted(f"{name}_rank"), F.col("ranks")[index])
+    ranked = wrapped.join(listed.groupBy("serial").agg(ranks.alias("ranks")), "serial")
+    return ranked.select(edge.alias("edge")).select("edge.*")
