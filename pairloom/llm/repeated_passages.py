@@ -8,8 +8,9 @@ it holds, so every document is streamed through one automaton, however large the
 3. *Compile.* Join windows that always come together into passages, and fetch their wording from that occurrence.
 4. *Locate.* Stream all documents through their shard's automaton, and cut every match but the earliest.
 
-A shard reports each anchor and window once. So the largest group, for a passage that all shards hold, has one short
-row per shard: under a hundred-thousandth of the corpus. The texts are shuffled once, and all steps read that exchange.
+A shard reports each anchor and window once. Those that thousands of shards hold are *crowded*: a probe of a few shards
+finds them, and their reports are split into blocks. The probe decides only where rows go, never what is removed. The
+texts are shuffled once, and all steps read that exchange.
 
 Only the exact match in step 4 removes text, so a collision of the 64-bit hashes never costs a unique word. It can hide
 a repeat: among w distinct windows that happens to one in 2^64 / w, or about one in a million at 100 TB. The words of a
@@ -35,10 +36,14 @@ from pairloom.llm.tasks import slices
 from pairloom.llm.text import DOC_ID, TEXT, document_key, utf8
 from pairloom.llm.word_windows import WordStream, WordWindows
 from pairloom.operators.lookup import lookup
-from pairloom.workspace import materialize, shuffle_partitions
+from pairloom.operators.skew import BLOCK, BLOCKS, LargeGroups, size_up
+from pairloom.workspace import materialize, release, shuffle_partitions
 
 SHARD_BYTES = 4 << 20
 AUTOMATON_CHARS = 2_000_000
+# One shard in so many is probed. A block of a crowded key's reports comes from about so many probed shards.
+PROBE_STRIDE = 128
+PROBED_SHARDS_PER_BLOCK = 32
 
 # A word's address is its shard's number times this, plus its place in the shard.
 _SHARD_STRIDE = 1 << 32
@@ -68,16 +73,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
-    dealt = _deal(documents)
+    dealt, shard_count = _deal(documents)
     shards = dealt.groupBy("shard")
+    crowded_anchors, crowded_windows = _crowded_keys(dealt, shard_count, window)
 
-    anchors = shards.applyInArrow(lambda texts: _list_anchors(window, texts), _ANCHORS)
-    holders = F.count("*").over(Window.partitionBy("anchor"))
-    nominated = anchors.withColumn("holders", holders).where("repeated OR holders > 1").select("shard", "anchor")
-
-    windows = _with_texts(shards, nominated, partial(_list_windows, window), _WINDOWS)
-    earliest = Window.partitionBy("hash").orderBy("rank", "address").rowsBetween(Window.unboundedPreceding, 0)
-    recurring = windows.withColumn("origin", F.first("address").over(earliest)).where("repeated OR origin != address")
+    windows = _nominated_windows(shards, window, crowded_anchors)
+    recurring = _with_origins(windows, crowded_windows).where("repeated OR origin != address")
     recurring = recurring.select(_shard_of("address"), "address", "origin", "continues")
 
     requests = recurring.groupBy("shard").applyInArrow(lambda rows: _request_passages(window, rows), _REQUESTS)
@@ -93,8 +94,56 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     return scanned.select(row.alias("row")).select("row.*")
 
 
-def _deal(documents: DataFrame) -> DataFrame:
-    """Each text with its ``shard``, the ``rank`` and ``draw`` that order it, and the ``rest`` of its row.
+def _crowded_keys(dealt: DataFrame, shard_count: int, window: int) -> tuple[LargeGroups | None, LargeGroups | None]:
+    """The anchors, and the windows, that more than about a block of shards hold; None where there are none."""
+    if shard_count <= PROBE_STRIDE * PROBED_SHARDS_PER_BLOCK:
+        return None, None
+
+    def crowded(reports: DataFrame, key: str, reporter: str) -> LargeGroups | None:
+        groups, _ = size_up(reports, [key], reporter, PROBED_SHARDS_PER_BLOCK)
+        return groups if groups.count else None
+
+    probed = materialize(dealt.where(F.col("shard") % PROBE_STRIDE == 0).drop("rest"))
+    shards = probed.groupBy("shard")
+    anchors = crowded(_anchors(shards, window), "anchor", "shard")
+    # Every holder of a window holds its anchor, so without a crowded anchor no window is crowded.
+    windows = anchors and crowded(_nominated_windows(shards, window, anchors), "hash", "address")
+    release(probed)
+    return anchors, windows
+
+
+def _anchors(shards: GroupedData, window: int) -> DataFrame:
+    return shards.applyInArrow(lambda texts: _list_anchors(window, texts), _ANCHORS)
+
+
+def _nominated_windows(shards: GroupedData, window: int, crowded: LargeGroups | None) -> DataFrame:
+    """Each shard's distinct windows whose anchor recurs, as every crowded anchor does."""
+    anchors, group, recurs = _anchors(shards, window), ["anchor"], F.col("repeated") | (F.col("holders") > 1)
+    if crowded:
+        anchors, group, recurs = crowded.spread(anchors), ["anchor", BLOCK], recurs | (F.col(BLOCKS) > 1)
+    nominated = anchors.withColumn("holders", F.count("*").over(Window.partitionBy(*group))).where(recurs)
+    return _with_texts(shards, nominated.select("shard", "anchor"), partial(_list_windows, window), _WINDOWS)
+
+
+def _with_origins(windows: DataFrame, crowded: LargeGroups | None) -> DataFrame:
+    """Add the address of each window's earliest occurrence. For a crowded one, the blocks' earliest are compared."""
+
+    def earliest(*group: str, then_by: tuple[str, ...] = ()) -> Column:
+        in_order = Window.partitionBy(*group).orderBy("rank", "address", *then_by)
+        return F.first("address").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    if not crowded:
+        return windows.withColumn("origin", earliest("hash"))
+    # Addresses never tie. The further keys keep all columns in every branch below, so that they share one exchange.
+    blocks = crowded.spread(windows).withColumn("head", earliest("hash", BLOCK, then_by=("repeated", "continues")))
+    whole, split = blocks.where(F.col(BLOCKS) == 1), blocks.where(F.col(BLOCKS) > 1)
+    origins = split.where("address = head").select("head", earliest("hash").alias("origin"))
+    placed = whole.withColumn("origin", F.col("head")).unionByName(split.join(origins, "head"))
+    return placed.select(*windows.columns, "origin")
+
+
+def _deal(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Each text with its ``shard``, the ``rank`` and ``draw`` that order it and its row's ``rest``; the shard count.
 
     Shards are intervals of the draw, so rows of equal rank are in the same order for any number of shards.
     """
@@ -107,7 +156,7 @@ def _deal(documents: DataFrame) -> DataFrame:
     size, any_overfull = _piles(rows).agg(F.sum("bytes"), F.bool_or("overfull")).first()
     shards = max(math.ceil((size or 0) / SHARD_BYTES), shuffle_partitions(documents.sparkSession))
     dealt = rows.select(F.floor(F.col("draw") * shards).cast("int").alias("shard"), "*")
-    return _spread_repeated_rows(dealt, shards) if any_overfull else dealt
+    return (_spread_repeated_rows(dealt, shards), 2 * shards) if any_overfull else (dealt, shards)
 
 
 def _piles(rows: DataFrame, *aggregates: Column) -> DataFrame:

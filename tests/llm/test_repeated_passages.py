@@ -7,6 +7,7 @@ import pytest
 
 from pairloom.llm import repeated_passages
 from pairloom.llm.repeated_passages import remove_repeated_passages
+from pairloom.operators import skew
 from tests.frames import plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents_of
@@ -42,7 +43,8 @@ def test_rows_repeated_in_full_are_spread_over_shards_and_still_stay_once(spark,
     rows += [(200, "too short")] * 600 + [(None, f"a row without any id at all {texts[90]}")] * 300
     documents = documents_of(spark, rows[::-1])
 
-    shards = repeated_passages._deal(documents).selectExpr("shard", "length(body) AS size").groupBy("shard").sum("size")
+    dealt, _ = repeated_passages._deal(documents)
+    shards = dealt.selectExpr("shard", "length(body) AS size").groupBy("shard").sum("size")
     assert max(size for _, size in shards.collect()) < 2 * repeated_passages.SHARD_BYTES < 400 * len(texts[70])
     cleaned = remove_repeated_passages(documents, window=5).collect()
     expected = brute_force.without_repeats([text for _, text in rows], 5)
@@ -50,6 +52,32 @@ def test_rows_repeated_in_full_are_spread_over_shards_and_still_stay_once(spark,
     assert found == Counter((key, *staying) for (key, _), staying in zip(rows, expected))
 
 
+@pytest.mark.parametrize("broadcast_groups", [skew.MAX_BROADCAST_GROUPS, 0])
+def test_a_passage_in_every_shard_is_counted_in_blocks_and_stays_once(
+    spark, like_a_cluster, monkeypatch, broadcast_groups
+):
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 600)
+    monkeypatch.setattr(repeated_passages, "PROBE_STRIDE", 2)
+    monkeypatch.setattr(repeated_passages, "PROBED_SHARDS_PER_BLOCK", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", broadcast_groups)
+    notice = "all rights are reserved by the owner of this page"
+    texts = [f"{text} {notice}" for text in tangled_texts([f"w{n}" for n in range(50)])]
+    documents = documents_of(spark, list(enumerate(texts))[::-1])
+
+    dealt, shard_count = repeated_passages._deal(documents)
+    anchors, windows = repeated_passages._crowded_keys(dealt, shard_count, 5)
+    reports = windows.spread(repeated_passages._nominated_windows(dealt.groupBy("shard"), 5, anchors)).collect()
+    largest_block = max(Counter((row.hash, row[skew.BLOCK]) for row in reports).values())
+    assert 3 * largest_block < max(Counter(row.hash for row in reports).values())
+
+    cleaned = remove_repeated_passages(documents, window=5)
+    found = [brute_force.words(row.text) for row in sorted(cleaned.collect())]
+    assert found == brute_force.without_repeats(texts, 5)
+    steps = plan_of(cleaned).partition("Initial Plan")[0].splitlines()
+    assert sum("TableScan" in step and skew.BLOCKS not in step for step in steps) == 1, "the texts are read again"
+    assert sum("FlatMapCoGroupsInArrow" in step and "continues#" in step for step in steps) == 1, "windows are relisted"
+
+
 def test_spans_point_into_the_original_and_the_rest_keeps_its_layout(spark):
     rows = [(None, "one two three"), (2, "Größe 😀\n\none\ttwo  three\nend"), (1, "one two three"), (3, "One two three")]
     cleaned = remove_repeated_passages(documents_of(spark, [*rows, *[(4, "x y z")] * 2]), window=3)
