@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.columns import X, Y
-from pairloom.incremental.history import touched
+from pairloom.incremental.history import touched_in
 from pairloom.operators.baskets import pack
 from pairloom.sources.clinical import CONCEPT, LOADED_AT, PERSON, RECORD, SOURCE_TABLE, is_usable
 from pairloom.sources.state import StateStore, adding_up, keeping_latest
@@ -21,7 +21,7 @@ class CorrectedCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         upserts = {"records": _latest, "pairs": adding_up([X, Y], "fxy")}
-        self.store = StateStore(spark, folder, upserts, sorted_by={"records": RECORD, "records_by_person": PERSON})
+        self.store = StateStore(spark, folder, upserts, sorted_by={"records": _KEY, "records_by_person": PERSON})
 
     def merge(self, records: DataFrame, batch: int | None = None) -> None:
         """Upsert rows of ``RECORD_FIELDS`` by table and record id. A version no newer than the stored one is ignored.
@@ -31,15 +31,14 @@ class CorrectedCounts:
         """
         with scratch_scope(self.store.spark):
             load = materialize(_latest(records.select(*RECORD_FIELDS)))
-            stored = self.store.written_rows("records", like=load)
-            previous = _latest(touched(stored, load, _KEY)).select(*_KEY, F.struct(LOADED_AT, PERSON).alias("old"))
+            stored = _latest(touched_in(self.store, "records", load))
+            previous = stored.select(*_KEY, F.struct(LOADED_AT, PERSON).alias("old"))
             newer = F.coalesce(F.col(LOADED_AT) > F.col("old")[LOADED_AT], F.lit(True))
             accepted = materialize(load.join(previous, _KEY, "left").where(newer))
             if self.store.version and accepted.isEmpty():
                 return
             named = accepted.select(PERSON, *_KEY).dropna()
-            shifts = _shifts(stored, self.store.read("records_by_person", like=named), accepted)
-            shifts = materialize(shifts.withColumn("version", F.lit(self.store.version + 1)))
+            shifts = materialize(_shifts(self.store, accepted).withColumn("version", F.lit(self.store.version + 1)))
             net = shifts.select(X, Y, (F.col("gained") - F.col("lost")).alias("fxy")).where(F.col("fxy") != 0)
             changes = {"records": accepted.select(*RECORD_FIELDS), "records_by_person": named, "pairs": net}
             self.store.commit(changes, {"shifts": shifts}, batch)
@@ -61,12 +60,14 @@ class CorrectedCounts:
         return report.toDF(X, Y, "fxy_before", "fxy_after", "persons_gained", "persons_lost")
 
 
-def _shifts(stored: DataFrame, by_person: DataFrame, accepted: DataFrame) -> DataFrame:
+def _shifts(store: StateStore, accepted: DataFrame) -> DataFrame:
     """Per pair, the persons who have it only after (``gained``) or only before (``lost``) the accepted versions."""
     persons = accepted.select(F.explode(F.array(PERSON, F.col("old")[PERSON])).alias(PERSON))
     replaced = accepted.select(*_KEY, F.lit(True).alias("replaced"))
-    # ``by_person`` lists the records that ever named each person; their current versions may name another.
-    current = _latest(touched(stored, materialize(touched(by_person, persons, [PERSON]).select(_KEY)), _KEY))
+    like = accepted.select(*RECORD_FIELDS)
+    # These records named one of the persons at some time; their current versions may name another.
+    records = materialize(touched_in(store, "records_by_person", persons, like).select(_KEY))
+    current = _latest(touched_in(store, "records", records, like))
     earlier = current.join(persons.distinct(), PERSON, "left_semi").join(replaced, _KEY, "left")
     versions = earlier.select(PERSON, CONCEPT, F.lit(True), F.col("replaced").isNull()).union(
         accepted.select(PERSON, CONCEPT, F.lit(False), F.lit(True))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairloom.columns import COHORT, FREQUENCY, NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import DEFAULT_SCORES, Score
-from pairloom.incremental.history import touched, unseen
+from pairloom.incremental.history import touched_in
 from pairloom.operators.baskets import pack
 from pairloom.operators.cooccurrence import Cooccurrence, count_pairs
 from pairloom.operators.incidence import from_facts
@@ -22,14 +22,14 @@ class StoredCounts:
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ()):
         self.by = tuple(by)
         upserts = {"nodes": adding_up([*by, NODE], FREQUENCY), "pairs": adding_up([*by, X, Y], "fxy")}
-        self.store = StateStore(spark, folder, upserts, sorted_by={"facts": OCCURRENCE})
+        self.store = StateStore(spark, folder, upserts, sorted_by={"facts": [*by, OCCURRENCE]})
 
     def merge(self, incidence: DataFrame, batch: int | None = None) -> None:
         """Pair each new node with all that its occurrence holds, however long ago. Known facts change nothing."""
         group = [*self.by, OCCURRENCE]
         with scratch_scope(self.store.spark):
             load = materialize(from_facts(incidence, NODE, OCCURRENCE, *self.by).select(*group, NODE).distinct())
-            held = materialize(touched(self.store.read("facts"), load, group)) if self.store.version else load.limit(0)
+            held = materialize(touched_in(self.store, "facts", load)) if self.store.version else load.limit(0)
             rows = load.withColumn("stored", F.lit(False)).unionByName(held.withColumn("stored", F.lit(True)))
             lists = {"listed": F.col(NODE), "held": F.when(F.col("stored"), F.col(NODE))}
             baskets = pack(rows, group, NODE, lists).stored()
@@ -79,7 +79,7 @@ class StoredFrequencies:
     """Per node: its exact ``frequency``, its number of ``mentions`` with repeats, and the latest ``noted_at``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = StateStore(spark, folder, {"nodes": self._per_node}, sorted_by={"facts": OCCURRENCE})
+        self.store = StateStore(spark, folder, {"nodes": self._per_node}, sorted_by={"facts": [NODE, OCCURRENCE]})
 
     def merge(self, mentions: DataFrame, batch: int | None = None) -> None:
         """Add a load. Repeated rows count as mentions, so only its ``batch`` number marks a load as already seen."""
@@ -90,7 +90,7 @@ class StoredFrequencies:
             rows = from_facts(mentions, NODE, OCCURRENCE, "noted_at")
             load = materialize(rows.groupBy(NODE, OCCURRENCE).agg(*tallies))
             keys = load.select(NODE, OCCURRENCE)
-            facts = materialize(unseen(keys, self.store.read("facts", like=keys), keys.columns))
+            facts = materialize(keys.join(touched_in(self.store, "facts", keys), keys.columns, "left_anti"))
             changes = load.withColumn(FREQUENCY, F.lit(0)).unionByName(facts.withColumn(FREQUENCY, F.lit(1)), True)
             self.store.commit({"facts": facts, "nodes": self._per_node(changes)}, batch=batch)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairloom.columns import NODE, OCCURRENCE
-from pairloom.incremental.history import touched
+from pairloom.incremental.history import touched_in
 from pairloom.sources.state import StateStore, adding_up
 from pairloom.workspace import materialize, scratch_scope
 
@@ -41,8 +41,8 @@ class StoredEpisodes:
 
     def _within_reach(self, load: DataFrame) -> DataFrame:
         """The stored episodes near the range of dates that the load has for their occurrence."""
-        written = self.store.written_rows("episodes", like=load.withColumns({NODES: F.array(NODE), "copies": F.lit(1)}))
-        stored = _net(touched(written, load, [OCCURRENCE])).select(_EPISODE)
+        like = load.withColumns({NODES: F.array(NODE), "copies": F.lit(1)})
+        stored = _net(touched_in(self.store, "episodes", load, like)).select(_EPISODE)
         reach = load.groupBy(F.col(OCCURRENCE).alias("loaded")).agg(
             F.date_sub(F.min(FIRST), self._max_gap_days).alias("since"),
             F.date_add(F.max(LAST), self._max_gap_days).alias("until"),

@@ -1,7 +1,7 @@
 """Look a small load up in a long history, which is never shuffled.
 
-Only the files and pages that can hold the load's keys are read. Of a scattered load those are nearly all, so the rows
-are then sieved through a Bloom filter of the keys where they lie.
+Only the files and pages that can hold the load's keys are read. Of a scattered load those are nearly all. Its keys are
+then sent to the buckets of the large folders, and the rows of the small ones are sieved through a Bloom filter.
 """
 
 import operator
@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.operators.lookup import unused_name, will_be_broadcast
+from pairloom.sources.keyed import read_keyed
+from pairloom.sources.state import StateStore
+from pairloom.workspace import materialize
 
 KEY_RANGES = 128
 # The filter is broadcast as at most so many words of 64 bits. It passes 1% of other rows at ten million keys.
@@ -19,6 +22,21 @@ FILTER_WORDS = 2_000_000
 _BITS_PER_KEY = 5
 
 
+def touched_in(store: StateStore, name: str, load: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The rows written to a table of ``store`` whose key appears in ``load``, before the table's upsert rule.
+
+    Until the table's first commit there are none, with the columns of ``like`` or else of ``load``.
+    """
+    key = store.keys[name]
+    small, bucketed = store.by_layout(name, load if like is None else like)
+    found = touched(small, load, key)
+    if not bucketed:
+        return found
+    keys = materialize(load.select(*key).distinct())
+    within = _covering(keys, key[-1])
+    return reduce(DataFrame.unionByName, (read_keyed(path, keys, within) for path in bucketed), found)
+
+
 def touched(history: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``history``, which is stored sorted by the last column of ``key``, whose key appears in ``load``."""
     keys = load.select(*key).distinct()
@@ -42,11 +60,6 @@ def sieved(history: DataFrame, keys: DataFrame) -> DataFrame:
     return history.join(F.broadcast(words), (word == F.col(number)) & (bits.bitwiseAND(F.col(mask)) == bits), "semi")
 
 
-def unseen(load: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``load`` whose key is not in ``history``."""
-    return load.join(touched(history, load, key), list(key), "left_anti")
-
-
 def _covering(load: DataFrame, column: str) -> Column:
     """A filter that Parquet can apply: a few ranges that hold all the load's values, single ones if it has few."""
     ranges = load.select(column).dropna().distinct().repartitionByRange(KEY_RANGES, column)

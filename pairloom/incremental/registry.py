@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.columns import NODE
+from pairloom.incremental.history import touched_in
 from pairloom.operators.dictionary import build_dictionary, encode
 from pairloom.sources.state import StateStore
-from pairloom.workspace import scratch_scope
+from pairloom.workspace import materialize, scratch_scope
 
 
 class NodeRegistry:
     """Gives each id of ``column`` the next free number when it is first seen, and can store rows under the numbers."""
 
     def __init__(self, spark: SparkSession, folder: str, column: str = NODE):
-        self.store = StateStore(spark, folder)
+        self.store = StateStore(spark, folder, sorted_by={"dictionary": f"src_{column}"})
         self.column = column
 
     def extend(self, rows: DataFrame) -> None:
@@ -39,9 +40,10 @@ class NodeRegistry:
         return self.store.read("encoded")
 
     def _known_and_added(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The dictionary's entries for the ids of ``rows``, and new entries for those that have none."""
         source = f"src_{self.column}"
-        ids = rows.select(self.column).distinct()
+        ids = materialize(rows.select(self.column).distinct())
         layout = ids.toDF(source).withColumn(f"tgt_{self.column}", F.lit(0).cast("long"))
-        known = self.store.read("dictionary", like=layout)
+        known = materialize(touched_in(self.store, "dictionary", layout))
         new = ids.join(known, F.col(self.column) == F.col(source), "left").where(F.col(source).isNull())
-        return known, build_dictionary(new, self.column, first=known.count() + 1)
+        return known, build_dictionary(new, self.column, first=self.store.read("dictionary", layout).count() + 1)

@@ -45,7 +45,7 @@ class HotKeys:
     """The keys that would fill half a task, for loops that count them once and join many times.
 
     ``salts`` has the hash of each such key and the number of parts to split it into. It has at most two rows per
-    shuffle partition, whatever the data, and is None if there is nothing to split.
+    task, whatever the data, and is None if there is nothing to split.
     """
 
     keys: list[str]
@@ -56,8 +56,13 @@ class HotKeys:
         """The hot keys of ``rows``; none, without counting, if ``table`` is so small that nothing is shuffled."""
         if will_be_broadcast(table):
             return cls(keys, None)
+        return cls.of(rows, keys, shuffle_partitions(rows.sparkSession))
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: list[str], tasks: int) -> "HotKeys":
+        """The hot keys of ``rows`` when they are dealt to so many ``tasks``."""
         counts, count = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count(), F.col("count")
-        task_rows = counts.agg(F.sum(count) / shuffle_partitions(rows.sparkSession)).scalar()
+        task_rows = counts.agg(F.sum(count) / tasks).scalar()
         hot = counts.where((count >= MIN_HOT_ROWS) & (count * _HOT_KEYS_PER_TASK > task_rows))
         salts = F.least(count, F.ceil(count * _SALTS_PER_TASK / task_rows))
         found = hot.select("key_hash", salts.alias("salts")).toArrow()
@@ -67,14 +72,18 @@ class HotKeys:
         if self.salts is None:
             return rows.join(table, self.keys, how)
         salt = unused_name("salt", rows, table)
-        copies = self._salted(table, rows, salt, every_bucket)
+        copies = self.copies(table, rows, salt)
         return self.spread(rows, salt, spread_by).join(copies, [*self.keys, salt], how).drop(salt)
 
+    def copies(self, table: DataFrame, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row of ``table`` with every ``salt`` that its key has in the spread ``rows``."""
+        return self._salted(table, rows, salt, every_bucket)
+
     def spread(self, rows: DataFrame, salt: str, spread_by: Sequence[Column | str] = ()) -> DataFrame:
         """Add the column ``salt``, which splits the rows of each hot key and is 0 for all others."""
         if self.salts is None:
             return rows.withColumn(salt, F.lit(0))
-        return self._salted(rows, rows, salt, lambda salts: bucket(salts, *(spread_by or _hashable_columns(rows))))
+        return self._salted(rows, rows, salt, lambda salts: bucket(salts, *(spread_by or hashable_columns(rows))))
 
     def _salted(self, side: DataFrame, counted: DataFrame, salt: str, value: Callable[[Column], Column]) -> DataFrame:
         key_hash, salts = unused_name("key_hash", side), unused_name("salts", side)
@@ -99,5 +108,5 @@ def unused_name(wish: str, *frames: DataFrame) -> str:
     return name
 
 
-def _hashable_columns(rows: DataFrame) -> list[str]:
+def hashable_columns(rows: DataFrame) -> list[str]:
     return [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

@@ -19,12 +19,13 @@ from pairloom.sources.tables import scratch_database, sql_string
 _LAYOUT_FILE = "_layout.json"
 
 
-def write_bucketed(frame: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Write ``frame`` to a new folder, with one file for each bucket that has rows."""
+def write_bucketed(frame: DataFrame, path: str, key: Sequence[str], buckets: int, order: str | None = None) -> None:
+    """Write ``frame`` to a new folder, with one file for each bucket that has rows, sorted by ``order`` if given."""
     folder = SharedPath(frame.sparkSession, path)
     folder.require_absent()
     with _passing_table(frame.sparkSession) as table:
-        frame.repartition(buckets, *key).write.bucketBy(buckets, *key).saveAsTable(table, "parquet", path=folder.uri)
+        writer = frame.repartition(buckets, *key).write.bucketBy(buckets, *key)
+        (writer.sortBy(order) if order else writer).saveAsTable(table, "parquet", path=folder.uri)
     layout = {"schema": frame.schema.toNullable().jsonValue(), "key": key, "buckets": buckets}
     (folder / _LAYOUT_FILE).publish_text(json.dumps(layout))
 

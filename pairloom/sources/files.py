@@ -44,6 +44,10 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -6,6 +6,7 @@ complete state in view, and a commit costs as much as its changes, not as much a
 """
 
 import json
+import math
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -14,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairloom.operators.lookup import hashable_columns
 from pairloom.sources.files import OwnFolder, SharedPath
-from pairloom.workspace import concurrently
+from pairloom.sources.keyed import write_keyed
+from pairloom.workspace import MAX_TASKS, concurrently
 
 Upsert = Callable[[DataFrame], DataFrame]
 
 FOLDERS_PER_COMPACTION = 8
 READABLE_VERSIONS = 24
+BUCKET_BYTES = 64 << 20
 
 
 def adding_up(key: Sequence[str], count: str) -> Upsert:
@@ -41,8 +45,9 @@ def keeping_latest(key: Sequence[str], version: str) -> Upsert:
 class StateStore:
     """The tables under ``folder``. ``upserts`` has the rule of each keyed table; the others only gain rows.
 
-    A table named in ``sorted_by`` is written in ranges of that column, so that a filter on it skips most files. A
-    table read from the store stays readable for at least ``READABLE_VERSIONS`` further commits.
+    ``sorted_by`` has the key, of one column or several, by which a table is looked up. Its rows are written in ranges
+    of the key's last column, so that a filter on that skips most of them, and a folder of over ``BUCKET_BYTES`` is
+    bucketed by the key. A table read from the store stays readable for at least ``READABLE_VERSIONS`` further commits.
     """
 
     def __init__(
@@ -50,12 +55,12 @@ class StateStore:
         spark: SparkSession,
         folder: str,
         upserts: Mapping[str, Upsert] | None = None,
-        sorted_by: Mapping[str, str] | None = None,
+        sorted_by: Mapping[str, str | Sequence[str]] | None = None,
     ):
         self.spark = spark
         self.folder = str(folder)
         self._upserts = upserts or {}
-        self._sorted_by = sorted_by or {}
+        self.keys = {name: [key] if isinstance(key, str) else list(key) for name, key in (sorted_by or {}).items()}
         self._manifests = SharedPath(spark, self.folder) / "manifests"
         [self._manifest] = self._published(slice(-1, None)) or [{"version": 0, "batch": -1, "tables": {}}]
         self._written: dict[str, OwnFolder] = {}
@@ -84,6 +89,13 @@ class StateStore:
             raise LookupError(f"{self.folder} has no table {name} yet")
         return like.limit(0)
 
+    def by_layout(self, name: str, like: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+        """The ``written_rows`` in two parts: those of the small folders, and the paths of the bucketed ones."""
+        table = self._manifest["tables"].get(name, {"parts": []})
+        small = [part for part in table["parts"] if not part.get("bucketed")]
+        rows = self._scan(table["schema"], small) if small else self.written_rows(name, like).limit(0)
+        return rows, [self._path(part) for part in table["parts"] if part.get("bucketed")]
+
     def commit(
         self,
         changes: Mapping[str, DataFrame] | None = None,
@@ -130,14 +142,26 @@ class StateStore:
         return {"schema": schema, "parts": parts}
 
     def _write(self, name: str, rows: DataFrame, tier: int) -> dict:
+        folder, key = self._new_folder(name), self.keys.get(name)
+        # The hash lets a range end within the rows of a hot key.
+        (rows.orderBy(key[-1], F.xxhash64(*hashable_columns(rows))) if key else rows).write.parquet(str(folder))
+        if not key or (size := folder.size()) <= BUCKET_BYTES:
+            return {"folder": folder.name, "tier": tier}
+        written, bucketed = self.spark.read.schema(rows.schema).parquet(str(folder)), self._new_folder(name)
+        write_keyed(written, str(bucketed), key, min(math.ceil(size / BUCKET_BYTES), MAX_TASKS))
+        self._written.pop(folder.name).remove()
+        return {"folder": bucketed.name, "tier": tier, "bucketed": True}
+
+    def _new_folder(self, name: str) -> OwnFolder:
         folder = OwnFolder(self.spark, f"{self.folder}/data", name)
         self._written[folder.name] = folder
-        (rows.orderBy(self._sorted_by[name]) if name in self._sorted_by else rows).write.parquet(str(folder))
-        return {"folder": folder.name, "tier": tier}
+        return folder
+
+    def _path(self, part: dict) -> str:
+        return f"{self.folder}/data/{part['folder']}"
 
     def _scan(self, schema: dict, parts: list[dict]) -> DataFrame:
-        paths = [f"{self.folder}/data/{part['folder']}" for part in parts]
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*map(self._path, parts))
 
     def _upserted(self, name: str, rows: DataFrame) -> DataFrame:
         return self._upserts[name](rows) if name in self._upserts else rows
