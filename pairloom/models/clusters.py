@@ -1,7 +1,7 @@
 """K-means on node profiles scaled to length 1.
 
-A cluster's mean is as long as the vocabulary, so the means stay in a table rather than being broadcast, and each
-step of Lloyd's method is two sparse matrix products.
+A cluster's mean is as long as the vocabulary, so the means stay in a table, and each step of Lloyd's method is two
+sparse matrix products.
 """
 
 import numpy as np
@@ -91,7 +91,8 @@ def _measure(
     offsets = constant(np.array([1 + squares[cluster] if cluster in sizes else 5.0 for cluster in range(k)]))
     squared = F.zip_with(offsets, VECTOR, lambda offset, product: offset - 2 * product / F.col("length"))
     keys = F.transform("squared", rank_key)
-    measured = rows.join(profiles.times(means, k), ROW, "left").withColumn("squared", F.coalesce(squared, offsets))
+    products = profiles.times(means, k).hint("shuffle_hash")
+    measured = rows.join(products, ROW, "left").withColumn("squared", F.coalesce(squared, offsets))
     return measured.select(
         ROW,
         "partners",

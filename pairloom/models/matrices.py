@@ -34,7 +34,7 @@ def leading_subspace(
     """
     totals = entries.groupBy(ROW).agg(F.sum(F.abs(VALUE)).alias("total"))
     shifted = entries.union(_slight_diagonal(totals, size))
-    return _iterate(entries.sparkSession, partial(multiply, shifted), size, rank, tolerance)
+    return _iterate(entries.sparkSession, partial(multiply, shifted, height=size), size, rank, tolerance)
 
 
 def _slight_diagonal(row_totals: DataFrame, size: int) -> DataFrame:

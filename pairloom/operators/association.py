@@ -8,6 +8,7 @@ A sparse matrix is a table of ``row``, ``column`` and ``value``; a narrow dense
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pairloom.functions.scores import NGD, Score
 from pairloom.operators.classes import CLASS, class_pairs
 from pairloom.operators.cooccurrence import GIANTS, SHARED, Cooccurrence, both_directions
 from pairloom.operators.dictionary import build_dictionary, encode
-from pairloom.operators.lookup import lookup
+from pairloom.operators.lookup import broadcast_limit, lookup
 from pairloom.operators.neighbors import VECTOR
 from pairloom.workspace import materialize, materialize_all
 
@@ -27,11 +28,20 @@ COLUMN = "column"
 VALUE = "value"
 
 _IMPLIED = "implied"
+_WORDS_BESIDE_VECTOR = 5
 
 
-def multiply(entries: DataFrame, dense: DataFrame, width: int) -> DataFrame:
-    """The product of a sparse matrix and a dense one with ``width`` columns. Rows without entries are left out."""
-    terms = lookup(entries, dense.select(F.col(ROW).alias(COLUMN), VECTOR), COLUMN, spread_by=[ROW])
+def multiply(entries: DataFrame, dense: DataFrame, width: int, height: int) -> DataFrame:
+    """The product of a sparse matrix and a dense one of ``width`` columns and at most ``height`` rows.
+
+    Rows without entries are left out. Only the dense matrix is ever broadcast. Left to choose, Spark would go by the
+    sparse one's compressed size, and collect all its entries for every product of a loop.
+    """
+    vectors = dense.select(F.col(ROW).alias(COLUMN), VECTOR)
+    if 8 * height * (width + _WORDS_BESIDE_VECTOR) <= broadcast_limit(dense.sparkSession):
+        terms = entries.join(F.broadcast(vectors), COLUMN)
+    else:
+        terms = lookup(entries, vectors.hint("shuffle_hash"), COLUMN, spread_by=[ROW])
     return terms.groupBy(ROW).agg(weighted_sum(VECTOR, VALUE, width).alias(VECTOR))
 
 
@@ -74,6 +84,14 @@ class AssociationMatrix:
         entries, blocks = materialize_all(entries.union(diagonal), blocks.where(F.col(VALUE) != 0))
         return cls(dictionary, entries, members, blocks)
 
+    @cached_property
+    def size(self) -> int:
+        return self.dictionary.count()
+
+    @cached_property
+    def _class_count(self) -> int:
+        return self.members.select(CLASS).distinct().count()
+
     def plus(self, entries: DataFrame) -> "AssociationMatrix":
         """The sum of this matrix and a sparse, symmetric one."""
         return replace(self, entries=self.entries.union(entries.withColumn(_IMPLIED, F.lit(0.0))))
@@ -81,12 +99,13 @@ class AssociationMatrix:
     def times(self, dense: DataFrame, width: int, cell: Callable[[Column], Column] = F.positive) -> DataFrame:
         """The product with a table of ``row`` and ``vector``. ``cell`` first maps every value, and must keep 0."""
         corrections = self.entries.withColumn(VALUE, cell(F.col(VALUE)) - cell(F.col(_IMPLIED)))
-        product = multiply(corrections, dense, width)
+        product = multiply(corrections, dense, width, self.size)
         if self.members is None:
             return product
         total = weighted_sum(VECTOR, "1", width).alias(VECTOR)
         by_class = self.members.join(dense, ROW).groupBy(F.col(CLASS).alias(ROW)).agg(total)
-        implied = multiply(self.blocks.withColumn(VALUE, cell(F.col(VALUE))), by_class, width).toDF(CLASS, VECTOR)
+        blocks = self.blocks.withColumn(VALUE, cell(F.col(VALUE)))
+        implied = multiply(blocks, by_class, width, self._class_count).toDF(CLASS, VECTOR)
         return product.union(lookup(self.members, implied, CLASS).select(ROW, VECTOR)).groupBy(ROW).agg(total)
 
     def row_sums(self, name: str, cell: Callable[[Column], Column], weight: Column | None = None) -> DataFrame:

@@ -25,3 +25,19 @@ def by_pair(frame):
 def plan_of(frame):
     """The physical plan; after an action on ``frame``, as it was finally run."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def measured(frame, operator, metric):
+    """After an action on ``frame``, a metric of each step of its plan that runs the named ``operator``."""
+
+    def walk(step):
+        if step.nodeName() == operator:
+            yield step.metrics().apply(metric).value()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            yield from walk(step.plan())
+        for index in range(step.children().size()):
+            yield from walk(step.children().apply(index))
+
+    return list(walk(frame._jdf.queryExecution().executedPlan()))
