@@ -13,7 +13,7 @@ from pairloom.operators.lookup import lookup
 from pairloom.operators.pruning import contending_counts
 from pairloom.operators.ranking import PLACE, keep_top_n, top_per_group
 from pairloom.operators.scoring import add_scores
-from pairloom.workspace import materialize_all
+from pairloom.workspace import materialize, materialize_all
 
 
 def best_partners(directed: DataFrame, score: Score, n: int, by: Sequence[str] = ()) -> DataFrame:
@@ -26,6 +26,8 @@ def best_partners_under_any(counts: Cooccurrence, scores: Sequence[Score], n: in
     """Each node, as ``x``, with the partners among its ``n`` best under any raw score, and their ``best_rank``."""
     names = [score.raw_name for score in scores]
     directed = contending_counts(counts, n, scores, symmetric=True, observed_only=True)
+    if counts.giant_count:
+        directed = materialize(directed)
     return keep_top_n(add_scores(directed, scores).select(X, Y, "fxy", *names), names, n)
 
 

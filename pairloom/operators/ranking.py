@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pairloom.columns import X, Y, quoted
 from pairloom.functions.hashing import bucket
 from pairloom.functions.scaling import rank_key
-from pairloom.operators.lookup import lookup
+from pairloom.operators.lookup import lookup, will_be_broadcast
 from pairloom.operators.ordering import number_rows
-from pairloom.operators.skew import BLOCKS, size_up
-from pairloom.workspace import materialize
+from pairloom.operators.skew import BLOCK, BLOCKS, size_up
+from pairloom.workspace import materialize, sort_tasks
 
 PLACE = "place"
 BEST_RANK = "best_rank"
@@ -48,15 +48,31 @@ def top_of_large_groups(rows: DataFrame, group: Sequence[str], score: str, ties:
 
 def top_under_each(edges: DataFrame, names: Sequence[str], n: int, by: Sequence[str] = ()) -> DataFrame:
     """Each node's ``n`` best edges under each named score: one row per edge and ``score_index``, with its ``place``."""
+    edges = _in_bounded_tasks(edges, [X, *by], len(names))
     # Bringing each node's rows together first is cheap, and halves the time of the larger sort that follows.
     by_score = edges.sortWithinPartitions(X).select("*", F.posexplode(F.array(*names)).alias("score_index", "_score"))
     return top_per_group(by_score, [X, *by, "score_index"], "_score", [Y], n).drop("_score")
 
 
+def _in_bounded_tasks(edges: DataFrame, group: list[str], sorts: int) -> DataFrame:
+    """Deal whole groups, and a hub in blocks, to as many tasks as it takes to sort every edge so many times.
+
+    The partitions that ``edges`` comes in are sized by compressed bytes, and can hold tens of millions of rows.
+    """
+    if will_be_broadcast(edges):
+        return edges
+    keyed = edges.withColumn("_group", F.struct(*group))
+    hubs, _ = size_up(keyed, ["_group"], Y, MAX_EDGES_PER_SORT)
+    tasks = sort_tasks(edges.sparkSession, hubs.total * sorts)
+    if not hubs.count:
+        return edges.repartition(tasks, *group)
+    return hubs.spread(keyed).repartition(tasks, *group, BLOCK).drop("_group", BLOCK, BLOCKS)
+
+
 def keep_top_n(edges: DataFrame, names: Sequence[str], n: int, by: Sequence[str] = ()) -> DataFrame:
     """The edges among their ``x`` node's ``n`` best under any named score, with the smallest rank as ``best_rank``.
 
-    Each value of the ``by`` columns is ranked apart.
+    Each value of the ``by`` columns is ranked apart. A large table is read twice, first to size the tasks.
     """
     if BEST_RANK in map(str.lower, edges.columns):
         raise ValueError(f"the edges already have a column {BEST_RANK}")

@@ -20,12 +20,16 @@ _PROBE_SEED = 17
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """``table`` lists the ``count`` groups that exceed a block, with the number of blocks that each needs."""
+    """``table`` lists the ``count`` groups that exceed a block, with the number of blocks that each needs.
+
+    ``total`` is roughly the sum of all groups' sizes, small ones included, where ``size_up`` has estimated it.
+    """
 
     table: DataFrame
     count: int
     group: list[str]
     member: str
+    total: float = 0
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row its block, and its group's number of blocks. Copies of a row may be merged."""
@@ -62,14 +66,16 @@ def size_up(rows: DataFrame, group: Sequence[str], member: str, block_size: int)
     size = F.col("_size")
     named_if_large = [F.when(size > block_size, F.col(column)).alias(column) for column in group]
     blocks = F.ceil(size / block_size).cast("int").alias(BLOCKS)
-    summary = sizes.groupBy(*named_if_large, blocks).agg(F.sum(size * (size - one_in) / 2).alias("_pairs"))
+    sums = F.sum(size * (size - one_in) / 2).alias("_pairs"), F.sum(size).alias("_total")
+    summary = sizes.groupBy(*named_if_large, blocks).agg(*sums)
 
     is_large = F.col(BLOCKS) > 1
     found = summary.limit(MAX_COLLECTED_GROUPS + 1).toArrow()
     if len(found) > MAX_COLLECTED_GROUPS:
         summary = materialize(summary)
-        count, pairs = summary.agg(F.count_if(is_large), F.sum("_pairs")).first()
+        count, pairs, total = summary.agg(F.count_if(is_large), F.sum("_pairs"), F.sum("_total")).first()
     else:
         summary = rows.sparkSession.createDataFrame(found, summary.schema)
-        count, pairs = sum(blocks > 1 for blocks in found[BLOCKS].to_pylist()), sum(found["_pairs"].to_pylist())
-    return LargeGroups(summary.where(is_large).drop("_pairs"), count, list(group), member), pairs
+        count = sum(blocks > 1 for blocks in found[BLOCKS].to_pylist())
+        pairs, total = (sum(found[name].to_pylist()) for name in ("_pairs", "_total"))
+    return LargeGroups(summary.where(is_large).drop("_pairs", "_total"), count, list(group), member, total), pairs

@@ -31,6 +31,7 @@ from pairloom.sources.files import OwnFolder, SharedPath
 OUTPUT_SETTING = "spark.pairloom.output.dir"
 MIN_TASKS = 2
 MAX_TASKS = 100_000
+ROWS_PER_SORT = 2_000_000
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
@@ -199,5 +200,10 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
     return min(MAX_TASKS, math.ceil(max(MIN_TASKS, needed, min(spark.sparkContext.defaultParallelism, 100 * needed))))
 
 
+def sort_tasks(spark: SparkSession, rows: float) -> int:
+    """Tasks for a step that holds its ``rows`` in memory, so that a task's share does not grow with the table."""
+    return task_count(spark, rows, ROWS_PER_SORT)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
