@@ -1,13 +1,16 @@
 """Measures from shared neighbours: triangles, links that they explain, and links that they suggest."""
 
-from itertools import combinations
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.columns import NEIGHBOR, NODE, X, Y
 from pairloom.functions.statistics import pairs_among
 from pairloom.graph.messages import Graph, from_self
+from pairloom.graph.triangle_tiles import map_link_tiles, triangles_in
 from pairloom.operators.baskets import pack
 from pairloom.operators.cooccurrence import Cooccurrence, both_directions
 from pairloom.operators.lookup import lookup, lookup_ends
@@ -15,29 +18,20 @@ from pairloom.operators.ranking import top_per_group
 from pairloom.workspace import materialize
 
 
-def _list_triangles(graph: Graph) -> DataFrame:
-    """Each triangle once, as its ascending ``corners``.
-
-    Links are pointed towards the end with more links. No node then points to more than the square root of twice the
-    number of links, hubs included.
-    """
-    degrees = graph.nodes.select(NODE, "degree")
-    ours, theirs = F.col("degree"), F.col("their_degree")
-    arcs = lookup(graph.send(degrees), degrees.toDF(NEIGHBOR, "their_degree"), NEIGHBOR, count_in=graph.arcs)
-    upward = arcs.where((ours < theirs) | ((ours == theirs) & (F.col(NODE) < F.col(NEIGHBOR))))
-    above = materialize(upward.groupBy(NODE).agg(F.collect_list(NEIGHBOR).alias("ours")))
-    steps = above.withColumn(NEIGHBOR, F.explode("ours"))
-    return (
-        lookup(steps, above.toDF(NEIGHBOR, "theirs"), NEIGHBOR, spread_by=[NODE])
-        .withColumn("third", F.explode(F.array_intersect("ours", "theirs")))
-        .select(F.sort_array(F.array(NODE, NEIGHBOR, "third")).alias("corners"))
-    )
-
-
 def triangles(graph: Graph) -> DataFrame:
     """Each linked node's ``degree``, ``triangles`` and local ``clustering``."""
-    corners = _list_triangles(graph).select(F.explode("corners").alias(NODE))
-    found = corners.groupBy(NODE).agg(F.count("*").alias("triangles"))
+
+    def count_per_link(tile: pa.Table) -> pa.Table:
+        counts = np.zeros(len(tile), np.int64)
+        for sides in triangles_in(tile):
+            np.add.at(counts, sides.ravel(), 1)
+        return pa.table({X: tile[X], Y: tile[Y], "triangles": counts}).filter(counts > 0)
+
+    links = graph.arcs.where(F.col(NODE) < F.col(NEIGHBOR)).select(NODE, NEIGHBOR).toDF(X, Y)
+    sides = map_link_tiles(links, count_per_link, links.schema.toNullable().add("triangles", "long"))
+    # Two sides of a triangle end in each of its corners.
+    corners = sides.select(F.explode(F.array(X, Y)).alias(NODE), "triangles")
+    found = corners.groupBy(NODE).agg(F.expr("sum(triangles) div 2").alias("triangles"))
     counted = graph.nodes.select(NODE, "degree").join(found, NODE, "left")
     clustering = F.try_divide("triangles", pairs_among(F.col("degree")))
     return counted.withColumn("clustering", clustering).fillna(0, ["triangles", "clustering"])
@@ -49,13 +43,23 @@ def direct_links(links: DataFrame, score: str, tolerance: float) -> DataFrame:
     If two nodes are associated only through a third, their link is the weakest of the triangle. It is dropped when
     its ``score`` is more than the share ``tolerance`` below both others.
     """
+
+    def explained_in(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([(name, "ascending") for name in ("score", X, Y)])
+        scores, explained = tile["score"].to_numpy(), np.zeros(len(tile), bool)
+        for sides in triangles_in(tile):
+            weakest = sides.min(axis=0)
+            middle = sides.sum(axis=0) - weakest - sides.max(axis=0)
+            explained[weakest[scores[weakest] < (1 - tolerance) * scores[middle]]] = True
+        return pa.table({X: tile[X], Y: tile[Y]}).filter(explained)
+
     links = materialize(links)
-    sides = [F.struct(F.col("corners")[i].alias(X), F.col("corners")[j].alias(Y)) for i, j in combinations(range(3), 2)]
-    scored = _list_triangles(Graph.of(links)).select("corners", F.inline(F.array(*sides))).join(links, [X, Y], "left")
-    ranked = scored.groupBy("corners").agg(F.sort_array(F.collect_list(F.struct(score, X, Y))).alias("sides"))
-    weakest, middle = F.col("sides")[0], F.col("sides")[1]
-    explained = ranked.where(weakest[score] < (1 - tolerance) * middle[score]).select(weakest[X], weakest[Y])
-    return links.join(explained.toDF(X, Y).distinct(), [X, Y], "left_anti")
+    scored = links.where((F.col(X) < F.col(Y)) & F.col(score).isNotNull())
+    # Both ends get one type, and NaN is the strongest score, as it is in Spark's order.
+    scored = scored.select(F.least(X, Y), F.greatest(X, Y), F.nanvl(F.col(score).cast("double"), F.lit(math.inf)))
+    scored = scored.toDF(X, Y, "score")
+    explained = map_link_tiles(scored, explained_in, scored.select(X, Y).schema.toNullable())
+    return links.join(explained.hint("merge"), [X, Y], "left_anti")
 
 
 def indirect_links(graph: Graph, counts: Cooccurrence, min_bridges: int, n: int) -> DataFrame:
