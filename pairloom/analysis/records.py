@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.analysis.sorted_search import CELL, CELL_SIZE, TRIAL, cut_into_cells, search_until
+from pairloom.analysis.sorted_search import CELL_SIZE, TRIAL, cut_into_cells, match_in_cells, search_until
 from pairloom.columns import COUNTS, NEIGHBOR, NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import NGD, Score
 from pairloom.functions.statistics import pairs_among
@@ -14,10 +14,10 @@ from pairloom.operators.baskets import MEMBERS
 from pairloom.operators.cooccurrence import count_baskets, pack_occurrences
 from pairloom.operators.incidence import deduplicate
 from pairloom.operators.lookup import lookup
-from pairloom.operators.neighbors import ITEM, QUERY, SCORE, best_in_rows, match_schema
+from pairloom.operators.neighbors import ITEM, QUERY, SCORE, best_in_rows
 from pairloom.operators.pair_sums import sum_over_pairs
 from pairloom.operators.ranking import PLACE, top_per_group
-from pairloom.workspace import materialize, task_count
+from pairloom.workspace import materialize, sort_tasks, task_count
 
 _MINHASHES = 4
 _SLAB_NODES = 4_096
@@ -52,17 +52,19 @@ def similar_occurrences(incidence: DataFrame, n: int, recall: float = 0.92) -> D
     """
     held = materialize(deduplicate(incidence).toDF(NODE, ITEM))
     sets = materialize(held.groupBy(ITEM).agg(F.collect_list(NODE).alias(MEMBERS)))
-    schema, count = match_schema(*[sets.schema[ITEM].dataType] * 2), sets.count()
+    count = sets.count()
 
-    def run_trials(trials: range) -> DataFrame:
+    def run_trials(trials: range, bars: DataFrame | None) -> DataFrame:
         tried = sets.withColumns({"family": F.lit(0), TRIAL: F.explode(F.lit(list(trials)))})
-        cells = cut_into_cells(materialize(tried.withColumn("hash", _minhashes()).drop(MEMBERS))).join(sets, ITEM)
+        cells = cut_into_cells(materialize(tried.withColumn("hash", _minhashes()).drop(MEMBERS)), count * len(trials))
         tasks = task_count(sets.sparkSession, count * len(trials) * CELL_SIZE, _COMPARISONS_PER_TASK)
-        return cells.repartition(tasks, *CELL).groupBy(*CELL).applyInArrow(lambda cell: _match_sets(cell, n), schema)
+        return match_in_cells(cells, sets, bars, lambda cell: _match_sets(cell, n), tasks)
 
-    found = search_until(recall, n, run_trials)
+    found = search_until(recall, n, count, run_trials)
     pairs = materialize(found.select(QUERY, ITEM).union(_to_fill_lists(held, found, n)).distinct())
-    pairs = lookup(lookup(pairs, sets, ITEM), sets.toDF(QUERY, "own"), QUERY, spread_by=[ITEM], count_in=pairs)
+    # Each candidate brings its whole set along, so the sort by query is sized by their nodes.
+    offered = lookup(pairs, sets, ITEM).repartition(sort_tasks(sets.sparkSession, held.count() * n), QUERY)
+    pairs = lookup(offered, sets.toDF(QUERY, "own"), QUERY, spread_by=[ITEM], count_in=pairs)
     shared = F.col("shared_nodes")
     compared = pairs.withColumn("shared_nodes", F.size(F.array_intersect("own", MEMBERS)).cast("long"))
     compared = compared.withColumn("jaccard", shared / (F.size("own") + F.size(MEMBERS) - shared))

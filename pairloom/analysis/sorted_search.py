@@ -8,45 +8,83 @@ new ones mostly find what is already known, so easy data stops early, and no mod
 import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.functions.scaling import rank_key
+from pairloom.functions.scaling import RANK_PRECISION, rank_key
 from pairloom.operators.lookup import lookup
-from pairloom.operators.neighbors import ITEM, QUERY, SCORE
+from pairloom.operators.neighbors import ITEM, QUERY, SCORE, match_schema
 from pairloom.operators.ordering import number_rows
 from pairloom.operators.ranking import PLACE, top_per_group
-from pairloom.workspace import materialize, materialize_step, release
+from pairloom.workspace import materialize, materialize_step, release, sort_tasks
 
 TRIAL = "trial"
 CELL = ["family", TRIAL, "cell"]
 CELL_SIZE = 512
 FIRST_TRIALS = 4
 
+Trials = Callable[[range, DataFrame | None], DataFrame]
 
-def cut_into_cells(hashed: DataFrame, size: int = CELL_SIZE) -> DataFrame:
-    """From rows of ``item``, ``family``, ``trial`` and ``hash``, each item's ``cell``. Families never share one."""
-    ordered = number_rows(hashed, ["family", TRIAL, "hash", F.xxhash64(TRIAL, ITEM), ITEM], "position")
+
+def cut_into_cells(hashed: DataFrame, rows: int, size: int = CELL_SIZE) -> DataFrame:
+    """From so many ``rows`` of ``item``, ``family``, ``trial`` and ``hash``, each item's ``cell``.
+
+    Families never share a cell. The result is partitioned by item, in tasks of bounded size, for the joins that follow.
+    """
+    tasks = sort_tasks(hashed.sparkSession, rows)
+    ordered = number_rows(hashed, ["family", TRIAL, "hash", F.xxhash64(TRIAL, ITEM), ITEM], "position", tasks=tasks)
     runs = ordered.groupBy("family", TRIAL).agg(F.min("position").alias("first"), F.count("*").alias("items"))
     cell = F.floor((F.col("position") - F.col("first")) / F.col("items") * F.ceil(F.col("items") / size))
     placed = lookup(ordered, materialize(runs), ["family", TRIAL], spread_by=[ITEM])
-    return placed.select(ITEM, "family", TRIAL, cell.alias("cell"))
+    return placed.select(ITEM, "family", TRIAL, cell.alias("cell")).repartition(tasks, ITEM)
+
 
+def match_in_cells(
+    cells: DataFrame, points: DataFrame, bars: DataFrame | None, match: Callable[[pa.Table], pa.Table], tasks: int
+) -> DataFrame:
+    """What ``match`` finds among the ``points`` of each cell, except matches that rank below their query's bar."""
 
-def search_until(recall: float, n: int, run_trials: Callable[[range], DataFrame], min_growth: float = 1) -> DataFrame:
+    def contenders(cell: pa.Table) -> pa.Table:
+        found = match(cell)
+        if "bar" not in cell.column_names:
+            return found
+        bar, last = cell.select(["bar", "last"]).take(pc.index_in(found[QUERY], cell[ITEM])).columns
+        key = np.rint(found[SCORE].to_numpy() * RANK_PRECISION)
+        reaches = pc.if_else(pc.equal(key, bar), pc.less_equal(found[ITEM], last), pc.greater(key, bar))
+        return found.filter(reaches.fill_null(True))
+
+    filled = cells.join(points, ITEM)
+    if bars is not None:
+        filled = filled.join(bars.hint("shuffle_hash"), ITEM, "left")
+    schema = match_schema(*[points.schema[ITEM].dataType] * 2)
+    return filled.repartition(tasks, *CELL).groupBy(*CELL).applyInArrow(contenders, schema)
+
+
+def search_until(recall: float, n: int, count: int, run_trials: Trials, min_growth: float = 1) -> DataFrame:
     """Each ``query``'s ``n`` best distinct ``item`` rows, with ``score`` and ``place``, over as many trials as needed.
 
     ``run_trials`` gives the matches of the trials with the given numbers. A pass shows what share of its finds the
     earlier trials had missed, and that share falls about exponentially with the trials. The next pass runs as many as
     should then reach the ``recall``: at least ``min_growth`` times those before it, and at most as many again.
+
+    ``run_trials`` also gets the *bars* for ``match_in_cells``: the last entry of every full list so far. A pass at most
+    doubles the trials, so only about ``n`` new matches per point beat those. Merging them therefore takes memory in
+    proportion to the ``count`` of points, however many trials there are.
     """
     if not 0 < recall < 1:
         raise ValueError(f"the recall must lie between 0 and 1: {recall}")
-    best, trials = materialize(_merged(run_trials(range(FIRST_TRIALS)), None, n)), range(FIRST_TRIALS)
-    growth = min_growth
+    trials, growth = range(FIRST_TRIALS), min_growth
+    matches = run_trials(trials, None)
+    # A merge holds each match three times: in one aggregate and two sorts.
+    tasks = sort_tasks(matches.sparkSession, 3 * count * n * FIRST_TRIALS)
+    best = materialize(_merged(matches, None, n, tasks))
     while True:
         earlier, trials = best, range(trials.stop, math.ceil(trials.stop * (1 + growth)))
-        best = materialize_step(earlier.sparkSession, lambda: _merged(run_trials(trials), earlier, n))
+        bars = earlier.where(F.col(PLACE) == n).select(QUERY, rank_key(F.col(SCORE)), ITEM).toDF(ITEM, "bar", "last")
+        best = materialize_step(earlier.sparkSession, lambda: _merged(run_trials(trials, bars), earlier, n, tasks))
         release(earlier)
         found, missed = best.agg(F.count_if("found"), F.count_if("missed")).first()
         missing = (missed / (found + 1)) ** (trials.stop / trials.start)
@@ -55,13 +93,13 @@ def search_until(recall: float, n: int, run_trials: Callable[[range], DataFrame]
         growth = max(min_growth, min(math.log(1 - recall, missing) - 1, 1))
 
 
-def _merged(matches: DataFrame, earlier: DataFrame | None, n: int) -> DataFrame:
+def _merged(matches: DataFrame, earlier: DataFrame | None, n: int, tasks: int) -> DataFrame:
     """The best of both. ``missed`` marks new matches that did more than tie with the last of a full earlier list."""
     rows = matches.select(QUERY, ITEM, SCORE, F.lit(None).cast("long").alias("was"))
     if earlier is not None:
         rows = rows.union(earlier.select(QUERY, ITEM, SCORE, PLACE))
     tallies = (F.max(SCORE).alias(SCORE), F.max("was").alias("was"), F.max(F.col("was").isNull()).alias("found"))
-    distinct = rows.repartition(QUERY).groupBy(QUERY, ITEM).agg(*tallies)
+    distinct = rows.repartition(tasks, QUERY).groupBy(QUERY, ITEM).agg(*tallies)
     bar = F.max(F.when(F.col("was") == n, rank_key(F.col(SCORE)))).over(Window.partitionBy(QUERY))
     missed = F.col("was").isNull() & F.coalesce(rank_key(F.col(SCORE)) > bar, F.lit(True))
     return top_per_group(distinct.withColumn("missed", missed), [QUERY], SCORE, [ITEM], n)

@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.analysis.sorted_search import CELL, TRIAL, cut_into_cells, search_until
+from pairloom.analysis.sorted_search import TRIAL, cut_into_cells, match_in_cells, search_until
 from pairloom.columns import EMBEDDING, NEIGHBOR, NODE
 from pairloom.functions.arrays import from_matrix, to_matrix, unit_length
 from pairloom.functions.scaling import as_ranked
-from pairloom.operators.neighbors import ITEM, QUERY, SCORE, VECTOR, best_in_rows, match_schema
+from pairloom.operators.neighbors import ITEM, QUERY, SCORE, VECTOR, best_in_rows
 from pairloom.operators.ranking import PLACE
 from pairloom.workspace import materialize, task_count
 
@@ -35,16 +35,16 @@ def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.92) -
     if not 0 < 2 * n < CELL_VECTORS:
         raise ValueError(f"the number of neighbours must lie between 0 and {CELL_VECTORS // 2}: {n}")
     vectors = materialize(embeddings.select(NODE, unit_length(F.col(EMBEDDING))).toDF(ITEM, VECTOR).dropna())
-    schema, count = match_schema(*[vectors.schema[ITEM].dataType] * 2), vectors.count()
+    count = vectors.count()
 
-    def run_trials(trials: range) -> DataFrame:
+    def run_trials(trials: range, bars: DataFrame | None) -> DataFrame:
         hashes = materialize(vectors.select(ITEM, F.size(VECTOR).alias("family"), _signs(trials).alias("hashes")))
         hashes = hashes.select(ITEM, "family", F.posexplode("hashes").alias(TRIAL, "hash"))
-        cells = cut_into_cells(hashes.withColumn(TRIAL, F.col(TRIAL) + trials.start), CELL_VECTORS).join(vectors, ITEM)
+        cells = cut_into_cells(hashes.withColumn(TRIAL, F.col(TRIAL) + trials.start), count * len(trials), CELL_VECTORS)
         tasks = task_count(vectors.sparkSession, count * len(trials) / CELL_VECTORS, _CELLS_PER_TASK)
-        return cells.repartition(tasks, *CELL).groupBy(*CELL).applyInArrow(lambda cell: _match_cell(cell, n), schema)
+        return match_in_cells(cells, vectors, bars, lambda cell: _match_cell(cell, n), tasks)
 
-    best = search_until(recall, n, run_trials, min_growth=0.125)
+    best = search_until(recall, n, count, run_trials, min_growth=0.125)
     return best.withColumn(SCORE, as_ranked(F.col(SCORE))).toDF(NODE, NEIGHBOR, "cosine", PLACE)
 
 

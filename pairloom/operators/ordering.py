@@ -18,11 +18,17 @@ from pairloom.workspace import materialize
 _RANGE = "_range"
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
-    """Number the rows without gaps, from ``first``. The numbers are repeatable if ``order`` has no ties."""
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1, tasks: int | None = None
+) -> DataFrame:
+    """Number the rows without gaps, from ``first``. The numbers are repeatable if ``order`` has no ties.
+
+    The rows are sorted in so many ``tasks``, by default as many as the session's settings give.
+    """
     part, serial = unused_name("range", rows), unused_name("serial", rows)
     marks = {part: F.spark_partition_id(), serial: F.monotonically_increasing_id()}
-    ranges = materialize(rows.orderBy(*order).withColumns(marks))
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+    ranges = materialize(ordered.withColumns(marks))
     shifts = {}
     for index, lowest, size in sorted(ranges.groupBy(part).agg(F.min(serial), F.count("*")).collect()):
         shifts[index] = first - lowest
