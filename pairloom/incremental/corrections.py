@@ -13,15 +13,22 @@ from pairloom.workspace import materialize, scratch_scope
 RECORD_FIELDS = (SOURCE_TABLE, RECORD, LOADED_AT, PERSON, CONCEPT)
 
 _KEY = [SOURCE_TABLE, RECORD]
-_latest = keeping_latest(_KEY, LOADED_AT)
+# Spark sorts on a prefix of the first column, and the few table names would leave nearly all rows tied.
+_SORT_KEY = [RECORD, SOURCE_TABLE]
+_latest = keeping_latest(_SORT_KEY, LOADED_AT)
+_net_support = adding_up([PERSON, CONCEPT], "records")
 
 
 class CorrectedCounts:
-    """The current version of every clinical record, and the number of persons those give each concept pair."""
+    """The current version of every clinical record, and the number of persons those give each concept pair.
+
+    The table ``support`` counts the current versions that give each person each concept. A person's chart is read from
+    that, so a load looks up no records but its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        upserts = {"records": _latest, "pairs": adding_up([X, Y], "fxy")}
-        self.store = StateStore(spark, folder, upserts, sorted_by={"records": _KEY, "records_by_person": PERSON})
+        upserts = {"records": _latest, "support": _net_support, "pairs": adding_up([X, Y], "fxy")}
+        self.store = StateStore(spark, folder, upserts, sorted_by={"records": _KEY, "support": PERSON})
 
     def merge(self, records: DataFrame, batch: int | None = None) -> None:
         """Upsert rows of ``RECORD_FIELDS`` by table and record id. A version no newer than the stored one is ignored.
@@ -30,17 +37,22 @@ class CorrectedCounts:
         whom an old or new version names are looked at again.
         """
         with scratch_scope(self.store.spark):
+            if self.store.version and not self.store.has_table("support"):
+                # A folder from before that table was kept gets it from its records, once.
+                current = self.records().where(is_usable()).withColumn("records", F.lit(1))
+                self.store.commit({"support": _net_support(current)})
             load = materialize(_latest(records.select(*RECORD_FIELDS)))
             stored = _latest(touched_in(self.store, "records", load))
-            previous = stored.select(*_KEY, F.struct(LOADED_AT, PERSON).alias("old"))
+            previous = stored.select(*_KEY, F.struct(LOADED_AT, PERSON, CONCEPT).alias("old"))
             newer = F.coalesce(F.col(LOADED_AT) > F.col("old")[LOADED_AT], F.lit(True))
-            accepted = materialize(load.join(previous, _KEY, "left").where(newer))
-            if self.store.version and accepted.isEmpty():
+            accepted = load.join(previous, _SORT_KEY, "left").where(newer)
+            # A first load is accepted whole, and is stored already.
+            if self.store.version and (accepted := materialize(accepted)).isEmpty():
                 return
-            named = accepted.select(PERSON, *_KEY).dropna()
-            shifts = materialize(_shifts(self.store, accepted).withColumn("version", F.lit(self.store.version + 1)))
+            support = materialize(_support_changes(accepted))
+            shifts = materialize(_shifts(self.store, support).withColumn("version", F.lit(self.store.version + 1)))
             net = shifts.select(X, Y, (F.col("gained") - F.col("lost")).alias("fxy")).where(F.col("fxy") != 0)
-            changes = {"records": accepted.select(*RECORD_FIELDS), "records_by_person": named, "pairs": net}
+            changes = {"records": accepted.select(*RECORD_FIELDS), "support": support, "pairs": net}
             self.store.commit(changes, {"shifts": shifts}, batch)
 
     def records(self) -> DataFrame:
@@ -60,19 +72,21 @@ class CorrectedCounts:
         return report.toDF(X, Y, "fxy_before", "fxy_after", "persons_gained", "persons_lost")
 
 
-def _shifts(store: StateStore, accepted: DataFrame) -> DataFrame:
-    """Per pair, the persons who have it only after (``gained``) or only before (``lost``) the accepted versions."""
-    persons = accepted.select(F.explode(F.array(PERSON, F.col("old")[PERSON])).alias(PERSON))
-    replaced = accepted.select(*_KEY, F.lit(True).alias("replaced"))
-    like = accepted.select(*RECORD_FIELDS)
-    # These records named one of the persons at some time; their current versions may name another.
-    records = materialize(touched_in(store, "records_by_person", persons, like).select(_KEY))
-    current = _latest(touched_in(store, "records", records, like))
-    earlier = current.join(persons.distinct(), PERSON, "left_semi").join(replaced, _KEY, "left")
-    versions = earlier.select(PERSON, CONCEPT, F.lit(True), F.col("replaced").isNull()).union(
-        accepted.select(PERSON, CONCEPT, F.lit(False), F.lit(True))
-    )
-    facts = materialize(versions.toDF(PERSON, CONCEPT, "was", "is").where(is_usable()).distinct())
+def _support_changes(accepted: DataFrame) -> DataFrame:
+    """Per person and concept, the accepted versions that give it less the ``old`` ones that gave it, unless equal."""
+    given = F.struct(PERSON, CONCEPT, F.lit(1).alias("records"))
+    taken = F.struct(*(F.col("old")[name].alias(name) for name in (PERSON, CONCEPT)), F.lit(-1).alias("records"))
+    return _net_support(accepted.select(F.inline(F.array(given, taken))).where(is_usable()))
+
+
+def _shifts(store: StateStore, changes: DataFrame) -> DataFrame:
+    """Per pair, the persons who have it only after (``gained``) or only before (``lost``) the changes of support."""
+    if store.version:
+        held = touched_in(store, "support", changes).withColumn("before", F.col("records"))
+        by_fact = held.unionByName(changes.withColumn("before", F.lit(0))).groupBy(PERSON, CONCEPT)
+        facts = materialize(by_fact.agg((F.sum("before") > 0).alias("was"), (F.sum("records") > 0).alias("is")))
+    else:
+        facts = changes.withColumns({"was": F.lit(False), "is": F.lit(True)})
     lists = {state: F.when(F.col(state), F.col(CONCEPT)) for state in ("was", "is")}
     charts = pack(facts, [PERSON], CONCEPT, lists).stored()
 

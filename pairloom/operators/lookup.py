@@ -95,8 +95,12 @@ class HotKeys:
 
 def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the planner knows ``table`` to be under ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= broadcast_limit(table.sparkSession)
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's idea of a table's size: about that of its files if it is stored, and far too high after a join."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -16,15 +16,20 @@ from pairloom.sources.files import SharedPath
 from pairloom.workspace import small_table
 
 _KEYS_FILE = "_keys.json"
+_PROBES_PER_BUCKET = 10_000
 
 
 def write_keyed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Write ``rows``, which are read twice, to a new folder. Each bucket is sorted by the key's last column."""
-    hot, salt = HotKeys.of(rows, list(key), buckets), unused_name("salt", rows)
+    """Write the stored table ``rows`` to a new folder. Each bucket is sorted by the key's last column."""
+    # A join sorts by the bucket columns in turn, which is next to no work if the rows already follow the first.
+    key = list(reversed(key))
+    # A hot key fills half a bucket, so a sample shows it. That decides only where rows go; all are written.
+    probes = rows.sample(min(1.0, buckets * _PROBES_PER_BUCKET / max(1, rows.count())), seed=0)
+    hot, salt = HotKeys.of(probes, key, buckets), unused_name("salt", rows)
     if hot.salts is None:
-        write_bucketed(rows, path, key, buckets, order=key[-1])
+        write_bucketed(rows, path, key, buckets, order=key[0])
     else:
-        write_bucketed(hot.spread(rows, salt), path, [*key, salt], buckets, order=key[-1])
+        write_bucketed(hot.spread(rows, salt), path, [*key, salt], buckets, order=key[0])
     listed = {"key": list(key), "salt": salt, "hot": [] if hot.salts is None else hot.salts.collect()}
     (SharedPath(rows.sparkSession, path) / _KEYS_FILE).publish_text(json.dumps(listed))
 

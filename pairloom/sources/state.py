@@ -6,19 +6,18 @@ complete state in view, and a commit costs as much as its changes, not as much a
 """
 
 import json
-import math
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairloom.operators.lookup import hashable_columns
+from pairloom.operators.lookup import estimated_bytes, hashable_columns, unused_name
 from pairloom.sources.files import OwnFolder, SharedPath
 from pairloom.sources.keyed import write_keyed
-from pairloom.workspace import MAX_TASKS, concurrently
+from pairloom.workspace import MAX_TASKS, concurrently, task_count
 
 Upsert = Callable[[DataFrame], DataFrame]
 
@@ -33,11 +32,15 @@ def adding_up(key: Sequence[str], count: str) -> Upsert:
 
 
 def keeping_latest(key: Sequence[str], version: str) -> Upsert:
-    """Upsert rule: the row with the highest ``version`` replaces the others."""
+    """Upsert rule: the row with the highest ``version`` replaces the others.
+
+    Rows are sorted by ``key``, which is several times faster if its first column tells most of them apart.
+    """
 
     def latest(rows: DataFrame) -> DataFrame:
-        values = F.struct(version, *(column for column in rows.columns if column not in (*key, version)))
-        return rows.groupBy(*key).agg(F.max(values).alias("latest")).select(*key, "latest.*").select(rows.columns)
+        values = [version, *(column for column in rows.columns if column not in (*key, version))]
+        newest_first, age = Window.partitionBy(*key).orderBy(*map(F.desc, values)), unused_name("age", rows)
+        return rows.withColumn(age, F.row_number().over(newest_first)).where(F.col(age) == 1).drop(age)
 
     return latest
 
@@ -75,6 +78,9 @@ class StateStore:
         """Whether this numbered batch of a stream is already committed."""
         return batch is not None and batch <= self._manifest["batch"]
 
+    def has_table(self, name: str) -> bool:
+        return name in self._manifest["tables"]
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table as of the last commit. Before its first, an empty table with the columns of ``like``."""
         rows = self.written_rows(name, like)
@@ -143,14 +149,21 @@ class StateStore:
 
     def _write(self, name: str, rows: DataFrame, tier: int) -> dict:
         folder, key = self._new_folder(name), self.keys.get(name)
-        # The hash lets a range end within the rows of a hot key.
-        (rows.orderBy(key[-1], F.xxhash64(*hashable_columns(rows))) if key else rows).write.parquet(str(folder))
-        if not key or (size := folder.size()) <= BUCKET_BYTES:
+        # Rows that look large enough for buckets are first written as they come, just to learn their size.
+        in_ranges = key and estimated_bytes(rows) <= BUCKET_BYTES
+        (_in_ranges(rows, key) if in_ranges else rows).write.parquet(str(folder))
+        if not key or ((size := folder.size()) <= BUCKET_BYTES and in_ranges):
             return {"folder": folder.name, "tier": tier}
-        written, bucketed = self.spark.read.schema(rows.schema).parquet(str(folder)), self._new_folder(name)
-        write_keyed(written, str(bucketed), key, min(math.ceil(size / BUCKET_BYTES), MAX_TASKS))
+        written, final = self.spark.read.schema(rows.schema).parquet(str(folder)), self._new_folder(name)
+        part = {"folder": final.name, "tier": tier}
+        if size <= BUCKET_BYTES:
+            _in_ranges(written, key).write.parquet(str(final))
+        else:
+            # One task writes or searches a bucket, so there are enough of them for all cores.
+            write_keyed(written, str(final), key, min(task_count(self.spark, size, BUCKET_BYTES), MAX_TASKS))
+            part["bucketed"] = True
         self._written.pop(folder.name).remove()
-        return {"folder": bucketed.name, "tier": tier, "bucketed": True}
+        return part
 
     def _new_folder(self, name: str) -> OwnFolder:
         folder = OwnFolder(self.spark, f"{self.folder}/data", name)
@@ -173,5 +186,10 @@ class StateStore:
             self._written.pop(name).remove()
 
 
+def _in_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    # The hash lets a range end within the rows of a hot key.
+    return rows.orderBy(key[-1], F.xxhash64(*hashable_columns(rows)))
+
+
 def _folders(manifest: dict) -> set[str]:
     return {part["folder"] for table in manifest["tables"].values() for part in table["parts"]}
