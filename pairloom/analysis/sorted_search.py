@@ -11,7 +11,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions.scaling import RANK_PRECISION, rank_key
@@ -29,10 +29,11 @@ FIRST_TRIALS = 4
 Trials = Callable[[range, DataFrame | None], DataFrame]
 
 
-def cut_into_cells(hashed: DataFrame, rows: int, size: int = CELL_SIZE) -> DataFrame:
+def cut_into_cells(hashed: DataFrame, rows: int, size: Column | int = CELL_SIZE) -> DataFrame:
     """From so many ``rows`` of ``item``, ``family``, ``trial`` and ``hash``, each item's ``cell``.
 
-    Families never share a cell. The result is partitioned by item, in tasks of bounded size, for the joins that follow.
+    Families never share a cell, whose ``size`` may depend on the ``family`` and its number of ``items``. The result is
+    partitioned by item, in tasks of bounded size, for the joins that follow.
     """
     tasks = sort_tasks(hashed.sparkSession, rows)
     ordered = number_rows(hashed, ["family", TRIAL, "hash", F.xxhash64(TRIAL, ITEM), ITEM], "position", tasks=tasks)

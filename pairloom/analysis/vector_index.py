@@ -1,8 +1,11 @@
 """Approximate nearest neighbours among embeddings, by random projections at two levels.
 
-A trial sorts the vectors on the signs of some projections, and shuffles them into cells of a few thousand. Within its
-task, a cell is then halved again and again by several random trees, and only the vectors of a leaf are compared. Small
-leaves find the most neighbours per comparison, and many trees make the most of each shuffle.
+A trial sorts the vectors on the signs of some projections, and shuffles them into cells. Within its task, a cell is
+then halved again and again by several random trees, and only the vectors of a leaf are compared. Small leaves find the
+most neighbours per comparison, and many trees make the most of each shuffle.
+
+Every border between cells parts some neighbours, and only a further shuffle can join them. More vectors therefore get
+larger cells with more trees, rather than more cells, until a cell is as large as a task should hold.
 """
 
 import math
@@ -15,33 +18,43 @@ from pyspark.sql import functions as F
 from pairloom.analysis.sorted_search import TRIAL, cut_into_cells, match_in_cells, search_until
 from pairloom.columns import EMBEDDING, NEIGHBOR, NODE
 from pairloom.functions.arrays import from_matrix, to_matrix, unit_length
-from pairloom.functions.scaling import as_ranked
-from pairloom.operators.neighbors import ITEM, QUERY, SCORE, VECTOR, best_in_rows
+from pairloom.functions.scaling import RANK_PRECISION, as_ranked
+from pairloom.operators.neighbors import ITEM, QUERY, SCORE, VECTOR
 from pairloom.operators.ranking import PLACE
 from pairloom.workspace import materialize, task_count
 
-CELL_VECTORS = 4_096
+SMALL_CELL = 4_096
+CELL_VECTORS = 65_536
+CELL_VALUES = 8_000_000
 TREES = 12
+# One more halving keeps about 2 ** -0.75 of distant neighbours together, and as many more trees make up for it.
+_TREE_GROWTH = 0.75
+_CELLS_PER_TRIAL = 5
 _HASH_BITS = 62
-_CELLS_PER_TASK = 32
+_VECTORS_PER_TASK = 8_192
 
 
 def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.92) -> DataFrame:
     """``n`` near nodes for each node, with their true ``cosine``; about ``recall`` of them are among the nearest.
 
     Vectors are compared only with vectors of the same length, and those that cannot be scaled to length 1 take no
-    part. The work grows with the number of vectors times the number of trials that their geometry needs.
+    part. The work grows with the number of vectors times the number of trees that their geometry needs.
     """
-    if not 0 < 2 * n < CELL_VECTORS:
-        raise ValueError(f"the number of neighbours must lie between 0 and {CELL_VECTORS // 2}: {n}")
-    vectors = materialize(embeddings.select(NODE, unit_length(F.col(EMBEDDING))).toDF(ITEM, VECTOR).dropna())
+    if not 0 < 2 * n < SMALL_CELL:
+        raise ValueError(f"the number of neighbours must lie between 0 and {SMALL_CELL // 2}: {n}")
+    # Scaling is left to the tasks, so that floats travel as they are, at half the size of doubles.
+    kind = "array<float>" if embeddings.select(EMBEDDING).dtypes[0][1] == "array<float>" else "array<double>"
+    usable = embeddings.where(unit_length(F.col(EMBEDDING)).isNotNull())
+    vectors = materialize(usable.select(NODE, F.col(EMBEDDING).cast(kind)).toDF(ITEM, VECTOR).dropna())
     count = vectors.count()
+    wanted = F.least(F.ceil(F.col("items") / _CELLS_PER_TRIAL), CELL_VALUES / F.col("family"))
+    size = F.least(F.greatest(wanted, F.lit(SMALL_CELL)), F.lit(CELL_VECTORS))
 
     def run_trials(trials: range, bars: DataFrame | None) -> DataFrame:
         hashes = materialize(vectors.select(ITEM, F.size(VECTOR).alias("family"), _signs(trials).alias("hashes")))
         hashes = hashes.select(ITEM, "family", F.posexplode("hashes").alias(TRIAL, "hash"))
-        cells = cut_into_cells(hashes.withColumn(TRIAL, F.col(TRIAL) + trials.start), count * len(trials), CELL_VECTORS)
-        tasks = task_count(vectors.sparkSession, count * len(trials) / CELL_VECTORS, _CELLS_PER_TASK)
+        cells = cut_into_cells(hashes.withColumn(TRIAL, F.col(TRIAL) + trials.start), count * len(trials), size)
+        tasks = task_count(vectors.sparkSession, count * len(trials), _VECTORS_PER_TASK)
         return match_in_cells(cells, vectors, bars, lambda cell: _match_cell(cell, n), tasks)
 
     best = search_until(recall, n, count, run_trials, min_growth=0.125)
@@ -51,14 +64,27 @@ def approximate_neighbors(embeddings: DataFrame, n: int, recall: float = 0.92) -
 def _match_cell(cell: pa.Table, n: int) -> pa.Table:
     cell = cell.sort_by(ITEM)
     vectors, chance = to_matrix(cell[VECTOR]), np.random.default_rng([cell[TRIAL][0].as_py(), 1])
-    trees = [_compare_in_leaves(vectors, _leaves(vectors, 4 * (n + 1), chance)) for _ in range(TREES)]
-    others, cosines = map(np.hstack, zip(*trees))
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best, scores = np.full((len(cell), n), -1), np.full((len(cell), n), -np.inf)
+    for _ in range(math.ceil(TREES * max(1, len(cell) / SMALL_CELL) ** _TREE_GROWTH)):
+        others, cosines = _compare_in_leaves(vectors, _leaves(vectors, 4 * (n + 1), chance))
+        cosines[others == np.arange(len(cell))[:, None]] = -np.inf
+        rows = np.flatnonzero(cosines.max(axis=1) >= scores[:, -1] - 1 / RANK_PRECISION)
+        both = np.hstack([best[rows], others[rows]]), np.hstack([scores[rows], cosines[rows]])
+        best[rows], scores[rows] = _best_distinct(*both, n, len(cell))
+    rows, columns = np.nonzero(best >= 0)
+    items = cell[ITEM].take(best[rows, columns])
+    return pa.table({QUERY: cell[ITEM].take(rows), ITEM: items, SCORE: scores[rows, columns]})
+
+
+def _best_distinct(others: np.ndarray, cosines: np.ndarray, n: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``n`` best distinct ``others``, which lie below ``size``. Ties go to the smaller, and -1 is none."""
     by_id = np.argsort(others, axis=1)
     others, cosines = np.take_along_axis(others, by_id, 1), np.take_along_axis(cosines, by_id, 1)
-    cosines[(np.diff(others, prepend=-1) == 0) | (others == np.arange(len(cell))[:, None])] = -np.inf
-    rows, columns = best_in_rows(cosines, n)
-    items = cell[ITEM].take(others[rows, columns])
-    return pa.table({QUERY: cell[ITEM].take(rows), ITEM: items, SCORE: cosines[rows, columns]})
+    cosines[np.diff(others, prepend=-1) == 0] = -np.inf
+    kept = np.argsort(others - np.rint(cosines * RANK_PRECISION) * size, axis=1)[:, :n]
+    others, cosines = np.take_along_axis(others, kept, 1), np.take_along_axis(cosines, kept, 1)
+    return np.where(np.isfinite(cosines), others, -1), cosines
 
 
 def _leaves(vectors: np.ndarray, max_size: int, chance: np.random.Generator) -> np.ndarray:
