@@ -87,16 +87,18 @@ def rank_neighbors(edges: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add every edge's rank among its ``x`` node's edges under each named score, as ``<name>_rank``.
 
     An ordinary node's edges are sorted in one task. Those of a hub, which has more than about ``MAX_EDGES_PER_SORT``,
-    are sorted in ranges across the cluster, and get the same ranks.
+    are sorted in ranges across the cluster, and get the same ranks. A task holds its edges once per score, so the
+    number of tasks follows both.
     """
     ranks = {f"{name}_rank": _place([X], name, [Y]).cast("long") for name in names}
     # In a struct, a missing id joins like any other, and no column of the caller's meets a working one.
     wrapped = edges.select(F.struct(X).alias("node"), F.col(Y).alias("partner"), F.struct("*").alias("edge"))
     hubs, _ = size_up(wrapped, ["node"], "partner", MAX_EDGES_PER_SORT)
+    tasks = sort_tasks(edges.sparkSession, hubs.total * len(names))
     if not hubs.count:
-        return edges.withColumns(ranks)
+        return edges.repartition(tasks, X).withColumns(ranks)
     marked = hubs.spread(materialize(wrapped.withColumn("serial", F.monotonically_increasing_id())))
-    ordinary = marked.where(F.col(BLOCKS) == 1).select("edge.*").withColumns(ranks)
+    ordinary = marked.where(F.col(BLOCKS) == 1).select("edge.*").repartition(tasks, X).withColumns(ranks)
     return ordinary.union(_rank_in_ranges(marked.where(F.col(BLOCKS) > 1), names))
 
 

@@ -41,3 +41,13 @@ def test_pruning_sorts_a_bounded_number_of_rows_per_task(spark, monkeypatch, hub
     expected = [(node, own[at], rank) for node, own in partners.items() if own for at, rank in places.items()]
     assert kept.select(X, Y, "best_rank").orderBy(Y).collect() == sorted(expected, key=lambda edge: edge[1])
     assert max(fullest) < 8_000
+
+
+@pytest.mark.parametrize("hub_edges", [0, 2_000])
+def test_ranking_all_edges_sorts_a_bounded_number_per_task(spark, hub_edges):
+    ranked = ranking.rank_neighbors(edges_in_one_partition(spark, hub_edges), ["up", "down"])
+    found = ranked.withColumn("task", F.spark_partition_id()).toPandas()
+    ordinary = found[found[Y] >= 0]
+    assert len(found) == 40_000 + hub_edges
+    assert all(ordinary.down_rank == ordinary[Y] // 800 + 1) and all(ordinary.up_rank == 51 - ordinary.down_rank)
+    assert found.task.value_counts().max() < 4_000
