@@ -38,11 +38,14 @@ class LargeGroups:
         return self._with_blocks(rows, bucket(F.col(BLOCKS), self.member))
 
     def join(self, per_group: DataFrame, rows: DataFrame) -> DataFrame:
-        """Join two tables of distinct rows on the group, salted so that each block of ``rows`` has its own key."""
+        """Join two tables of distinct rows on the group, salted so that each block of ``rows`` has its own key.
+
+        Neither is broadcast, as a loop would then send it through the driver in every step.
+        """
         if not self.count:
-            return per_group.join(rows, self.group)
+            return per_group.hint("shuffle_hash").join(rows, self.group)
         copies = self._with_blocks(per_group, every_bucket(F.col(BLOCKS))).drop(BLOCKS)
-        return copies.join(self.spread(rows), [*self.group, BLOCK]).drop(BLOCK, BLOCKS)
+        return copies.hint("shuffle_hash").join(self.spread(rows), [*self.group, BLOCK]).drop(BLOCK, BLOCKS)
 
     def _with_blocks(self, rows: DataFrame, block: Column) -> DataFrame:
         if self.count <= MAX_BROADCAST_GROUPS:

@@ -11,7 +11,7 @@ from pairloom.columns import NODE
 from pairloom.graph import communities, connectivity, cores, messages, neighborhoods, pagerank, paths
 from pairloom.graph.messages import Graph
 from tests import brute_force
-from tests.frames import by_pair, links_of
+from tests.frames import by_pair, links_of, measured
 
 WHEEL = dict.fromkeys([*((0, rim) for rim in range(1, 31)), *pairwise(range(1, 31)), (1, 30)], 1.0)
 
@@ -43,6 +43,17 @@ def test_a_split_hub_still_hears_all_its_neighbours(spark, like_a_cluster, monke
     assert [row.triangles for row in sorted(neighborhoods.triangles(graph).collect())] == [30, *[2] * 30, 0, 0]
 
 
+@pytest.mark.parametrize("hub_degree", [7, 100], ids=["a split hub", "no hub"])
+def test_steps_send_neither_arcs_nor_states_through_the_driver(spark, monkeypatch, hub_degree):
+    monkeypatch.setattr(messages, "HUB_DEGREE", hub_degree)
+    graph = graph_of(spark, WHEEL)
+    state = graph.nodes.select(NODE, F.col(NODE).alias("largest"))
+    for _ in range(2):
+        state = graph.send(state).groupBy(messages.receiver()).agg(F.max("largest").alias("largest"))
+    assert dict(state.collect()) == dict.fromkeys(range(31), 30)
+    assert max(measured(state, "BroadcastExchange", "numOutputRows"), default=0) == graph.hubs.count
+
+
 def test_pagerank_converges_on_a_bipartite_graph(spark):
     weights = {(0, leaf): float(leaf**3) for leaf in range(1, 20)} | dict.fromkeys(pairwise(range(20, 40)), 1.0)
     matrix = brute_force.symmetric_matrix(range(40), weights)
