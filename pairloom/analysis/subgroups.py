Shuffle pairs, not pairs times strata, in adjusted_odds_edges

Symptom: adjusted_odds_edges wrote and read 336 MB of shuffle for 0.06 GB of input.
Evidence: each of 190,944 common pairs was repeated for every stratum before its counts were joined; those 5.9 million rows took 108 MB, and regrouping them by pair 72 MB more.
Fix: look_up now carries a pair's counts as maps by stratum number and repeats the pair only in its last join, so the copies are summed where they are made. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 471 s, shuffle 2.32 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 478 -> 336 MB; at 6 GB of input CPU 1918 -> 1372 s, shuffle 9.37 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 816 -> 488 s, shuffle 2.02 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 445 -> 302 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pairloom.columns import COHORT, NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import JLH, excess_over_chance
 from pairloom.operators.cooccurrence import Cooccurrence, count_baskets, pack_occurrences
+from pairloom.operators.dictionary import build_dictionary, encode
 from pairloom.operators.incidence import deduplicate
-from pairloom.operators.lookup import lookup
 from pairloom.operators.ranking import top_per_group
 from pairloom.operators.scoring import add_scores
 from pairloom.workspace import materialize, materialize_all
@@ -49,13 +49,14 @@ def odds_ratios(incidence: DataFrame, membership: DataFrame, stratum: str, min_c
     A ratio is null if its divisor is 0. Strata that lack either node add nothing to either sum, and are skipped.
     """
     membership = materialize(membership)
-    strata = subgroup_counts(incidence, membership, stratum)
+    # A pair carries its counts in maps by stratum, which numbers keep narrow however long the labels are.
+    numbered = encode(membership, build_dictionary(membership, stratum), stratum)
+    strata = subgroup_counts(incidence, numbered, stratum)
     pooled = strata.pooled().with_cohort_size(membership.count()).observed(min_count)
 
     agreeing, differing = _cross_products()
     crude = materialize(pooled.select(X, Y, "fxy", F.try_divide(agreeing, differing)).toDF(X, Y, "total", "crude"))
-    with_x = lookup(crude, strata.nodes.select(stratum, F.col(NODE).alias(X)), X, spread_by=[Y])
-    by_stratum = strata.look_up(with_x).where(F.col("fy").isNotNull())
+    by_stratum = strata.look_up(crude)
     return by_stratum.groupBy(X, Y, F.col("total").alias("fxy"), F.col("crude").alias("crude_odds_ratio")).agg(
         F.try_divide(F.sum(agreeing), F.sum(differing)).alias("adjusted_odds_ratio")
     )

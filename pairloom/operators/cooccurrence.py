@@ -131,12 +131,25 @@ class Cooccurrence:
         return self.listed_counts.select(self.pair_columns).union(unlisted).where(condition)
 
     def look_up(self, pairs: DataFrame) -> DataFrame:
-        """Add the four counts to any pairs ``x < y`` of these nodes."""
-        return self.complete(pairs.join(self.listed, [*self.by, X, Y], "left").fillna({"fxy": 0}))
+        """Add the four counts to any pairs ``x < y`` of these nodes.
+
+        If there is one ``by`` column and the pairs lack it, each gets a row for every cohort that has both its nodes.
+        """
+        if not self._lacks_cohort(pairs):
+            return self.complete(pairs.join(self.listed, [*self.by, X, Y], "left").fillna({"fxy": 0}))
+        # A pair's rows lie in different files, so collecting them before the shuffle would only make them wider.
+        listed = self.listed.repartition(X, Y).groupBy(X, Y).agg(self._by_cohort("fxy"))
+        return self.complete(pairs.join(listed, [X, Y], "left"))
 
     def complete(self, pairs: DataFrame) -> DataFrame:
-        """A pair-count table from pairs whose ``fxy`` is as in ``listed``, or 0 if they are not listed."""
-        return self._with_counts(pairs if will_be_broadcast(self.nodes) else materialize(pairs)).drop(SHARED, GIANT)
+        """A pair-count table from pairs whose ``fxy`` is as in ``listed``, or 0 if they are not listed.
+
+        Pairs that lack the one ``by`` column have ``fxy`` as a map from the cohorts that list them.
+        """
+        pairs = pairs if will_be_broadcast(self.nodes) else materialize(pairs)
+        if self._lacks_cohort(pairs):
+            return self._in_each_cohort(pairs)
+        return self._with_counts(pairs).drop(SHARED, GIANT)
 
     def profiles(self, directed: bool = False, observed_only: bool = False) -> DataFrame:
         """The four counts of all pairs ``x < y`` without their ids; ``pairs`` says how many pairs a row stands for.
@@ -233,6 +246,26 @@ class Cooccurrence:
         rest = [column for column in pairs.columns if column not in (*self.by, X, Y)]
         return joined.withColumns(added).select(*self.by, X, Y, "fx", "fy", *rest, COHORT, SHARED, GIANT)
 
+    def _lacks_cohort(self, pairs: DataFrame) -> bool:
+        return len(self.by) == 1 and self.by[0].lower() not in map(str.lower, pairs.columns)
+
+    def _by_cohort(self, count: str) -> Column:
+        """Aggregate: the column ``count`` as a map from each cohort to its value."""
+        cohort = F.col(*self.by)
+        return F.map_from_entries(F.collect_list(F.when(cohort.isNotNull(), F.struct(cohort, count)))).alias(count)
+
+    def _in_each_cohort(self, pairs: DataFrame) -> DataFrame:
+        """The counts in every cohort that has both nodes. Only the last join repeats a pair, so no copy is shuffled."""
+        xs = self.nodes.groupBy(NODE).agg(self._by_cohort(FREQUENCY), self.giant_sets.union(F.col(GIANTS)))
+        ys = self.nodes.select(*self.by, NODE, FREQUENCY, self.giant_bits(), COHORT)
+        joined = lookup_ends(pairs, xs.toDF(X, "fx", "x_giants"), ys.toDF(*self.by, Y, "fy", "y_giants", COHORT))
+        fx, fxy = (F.col(count)[F.col(*self.by)] for count in ("fx", "fxy"))
+        # A giant belongs to one cohort, so those of y pick that cohort's from all the giants of x.
+        shared = self.giant_sets.shared(F.col("x_giants"), F.col("y_giants"))
+        counted = joined.withColumns({"fx": fx, "fxy": F.coalesce(fxy, F.lit(0)) + shared})
+        rest = [column for column in pairs.columns if column not in (X, Y)]
+        return counted.where(F.col("fx").isNotNull()).select(*self.by, X, Y, "fx", "fy", *rest, COHORT)
+
     def _pairs_in_giants(self, min_shared: int) -> DataFrame:
         """The pair-count table of the pairs that share so many giants. Each is generated by the first of those."""
         sets, group = self.giant_sets, [*self.by, GIANT]
