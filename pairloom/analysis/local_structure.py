Sum the votes of person_concept_suggestions in bounded tasks

Symptom: a task of person_concept_suggestions held 320 MB on 0.06 GB of input, and holds more as its file split fills, until it spills.
Evidence: tasks were sized by the facts read, each of which casts ten votes; a person's facts lay in many tasks, so the partial sums kept and shuffled 9.7 million rows.
Fix: deal votes by person to as many tasks as their count needs, and sum and rank them there. When the graph is too large to broadcast, its join gets those tasks too, and hubs and giant records are split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1049 -> 644 s, shuffle 3.47 -> 0.75 GB, spill 1.75 -> 0.00 GB, read 0.65 -> 0.67 GB, longest task 35 -> 5 s, peak JVM execution memory of a task 887 -> 125 MB; at 6 GB of input CPU 4177 -> 2437 s, shuffle 20.93 -> 4.52 GB, spill 11.84 -> 0.00 GB, read 3.86 -> 3.99 GB, longest task 139 -> 12 s, peak JVM execution memory of a task 1784 -> 503 MB; with hot keys, at 1 GB of input CPU 1058 -> 630 s, shuffle 3.44 -> 0.73 GB, spill 1.72 -> 0.00 GB, read 0.64 -> 0.66 GB, longest task 32 -> 5 s, peak JVM execution memory of a task 885 -> 137 MB.

@@ -9,11 +9,16 @@ from pairloom.columns import NODE, OCCURRENCE, X, Y
 from pairloom.functions.scores import Score
 from pairloom.operators.cooccurrence import Cooccurrence
 from pairloom.operators.incidence import deduplicate
-from pairloom.operators.lookup import lookup
+from pairloom.operators.lookup import HotKeys, lookup, will_be_broadcast
 from pairloom.operators.pruning import contending_counts
 from pairloom.operators.ranking import PLACE, keep_top_n, top_per_group
 from pairloom.operators.scoring import add_scores
-from pairloom.workspace import materialize, materialize_all
+from pairloom.workspace import ROWS_PER_SORT, materialize, materialize_all, shuffle_partitions, task_count
+
+# A task holds its votes up to three times: in the two steps of their sum, and in the sort that ranks them.
+VOTES_PER_TASK = ROWS_PER_SORT // 3
+
+_SALT = "_vote_salt"
 
 
 def best_partners(directed: DataFrame, score: Score, n: int, by: Sequence[str] = ()) -> DataFrame:
@@ -47,13 +52,40 @@ def mutual_partners(counts: Cooccurrence, score: Score, n: int) -> DataFrame:
 def suggest_nodes(incidence: DataFrame, edges: DataFrame, weight: str, n: int) -> DataFrame:
     """For each occurrence, the ``n`` nodes it lacks that the directed ``edges`` of its own nodes point to most.
 
-    ``score`` sums those edges' ``weight``, and ``supporters`` counts them.
+    ``score`` sums those edges' ``weight``, and ``supporters`` counts them. Each edge of a held node is a vote, so
+    votes far outnumber the rows read. They are dealt by occurrence to tasks of bounded size, which sum and rank them.
     """
     held, edges = materialize_all(deduplicate(incidence), edges.select(F.col(X).alias(NODE), Y, weight))
-    votes = lookup(held, edges, NODE).select(OCCURRENCE, F.col(Y).alias(NODE), weight, F.lit(False).alias("held"))
-    candidates = (
-        votes.unionByName(held.withColumn("held", F.lit(True)), allowMissingColumns=True)
-        .groupBy(OCCURRENCE, NODE)
-        .agg(F.sum(weight).alias("score"), F.count(weight).alias("supporters"), F.max("held").alias("held"))
+    per_node = held.groupBy(NODE).count().join(edges, NODE, "left")
+    tasks = task_count(held.sparkSession, per_node.agg(F.sum("count")).first()[0] or 0, VOTES_PER_TASK)
+
+    if will_be_broadcast(edges):
+        # No occurrence has more votes than this small table has rows, so none needs to be split.
+        held, group = held.repartition(tasks, OCCURRENCE), [OCCURRENCE]
+        votes = _with_held(lookup(held, edges, NODE), held, weight)
+    else:
+        votes, group = _with_held(_lookup_in_tasks(held, edges, tasks), held, weight), [OCCURRENCE]
+        giants = HotKeys.of(held, [OCCURRENCE], tasks)
+        if giants.salts is not None:
+            votes, group = giants.spread(votes, _SALT, spread_by=[NODE]), [OCCURRENCE, _SALT]
+        votes = votes.repartition(tasks, *group)
+
+    candidates = votes.groupBy(*group, NODE).agg(
+        F.sum(weight).alias("score"), F.count(weight).alias("supporters"), F.max("held").alias("held")
     )
-    return top_per_group(candidates.where(~F.col("held")).drop("held"), [OCCURRENCE], "score", [NODE], n)
+    return top_per_group(candidates.where(~F.col("held")).drop("held", _SALT), [OCCURRENCE], "score", [NODE], n)
+
+
+def _lookup_in_tasks(held: DataFrame, edges: DataFrame, tasks: int) -> DataFrame:
+    """Join ``edges`` in so many ``tasks``. Spark would size them by the rows that go in, not by those that come out."""
+    # Hubs are split at least as finely as ``lookup`` would split them, so that it need not shuffle the rows again.
+    hubs, keys = HotKeys.of(held, [NODE], max(tasks, shuffle_partitions(held.sparkSession))), [NODE]
+    if hubs.salts is not None:
+        held, edges, keys = hubs.spread(held, _SALT), hubs.copies(edges, held, _SALT), [NODE, _SALT]
+    return lookup(held.repartition(tasks, *keys), edges.repartition(tasks, *keys), keys, count_in=held)
+
+
+def _with_held(reached: DataFrame, held: DataFrame, weight: str) -> DataFrame:
+    """The votes for the nodes ``reached``, and rows without a weight that mark the nodes already ``held``."""
+    votes = reached.select(OCCURRENCE, F.col(Y).alias(NODE), weight, F.lit(False).alias("held"))
+    return votes.unionByName(held.withColumn("held", F.lit(True)), allowMissingColumns=True)
