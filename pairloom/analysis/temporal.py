@@ -11,6 +11,8 @@ from pairloom.operators.scoring import add_scores
 
 YEAR = "fact_year"
 
+_BELOW_ANY_GAP = -(2**31)
+
 
 def pairs_within_days(incidence: DataFrame, date: str, days: int) -> DataFrame:
     """Per pair, the occurrences that hold it at most ``days`` apart (``near``) and at all (``ever``).
@@ -40,21 +42,18 @@ def _spans(days: Column, widest_step: int) -> Column:
 def onset_order(incidence: DataFrame, date: str) -> DataFrame:
     """Per pair, how often each node is recorded first, and the exact median of ``y``'s onset minus ``x``'s in days.
 
-    The median comes from a histogram of gaps, so the calendar bounds a pair's rows, however common the pair is.
+    Spark's median keeps a histogram of gaps, so a task sends one row per pair, and the calendar bounds that row however
+    common the pair is. A gap that is unknown for want of a date ranks lowest, as if it were the smallest known one.
     """
     onsets = incidence.groupBy(OCCURRENCE, NODE).agg(F.min(F.unix_date(date)).alias("onset"))
-    gaps = _pairs_with(onsets, "onset").groupBy(X, Y, (F.col("y.onset") - F.col("x.onset")).alias("gap")).count()
-    by_gap = Window.partitionBy(X, Y).orderBy("gap")
-    histogram = gaps.select(
-        "*",
-        F.sum("count").over(by_gap.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("so_far"),
-        F.sum("count").over(by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
-    )
-    gap, past_half = F.col("gap"), 2 * F.col("so_far") - F.col("total")
+    pairs = _pairs_with(onsets, "onset", will_be_sorted=True)
+    gap, smallest = F.col("gap"), F.min("gap")
+    median = F.median(F.coalesce(gap, F.lit(_BELOW_ANY_GAP)))
     directions = {"x_first": gap > 0, "y_first": gap < 0, "same_day": gap == 0}
-    return histogram.groupBy(X, Y).agg(
-        *(F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in directions.items()),
-        ((F.min(F.when(past_half >= 0, gap)) + F.min(F.when(past_half > 0, gap))) / 2).alias("median_gap_days"),
+    gaps = pairs.select(X, Y, (F.col("y.onset") - F.col("x.onset")).alias("gap"))
+    return gaps.groupBy(X, Y).agg(
+        *(F.count_if(holds).alias(name) for name, holds in directions.items()),
+        F.when(median >= smallest, median).otherwise(smallest).alias("median_gap_days"),
     )
 
 
@@ -67,7 +66,12 @@ def yearly_drift(incidence: DataFrame, date: str, score: Score = NGD) -> DataFra
     return add_scores(counts.observed(), [score]).select(YEAR, X, Y, "fxy", raw, change.alias(f"{score.name}_change"))
 
 
-def _pairs_with(members: DataFrame, carried: str) -> DataFrame:
-    """Pairs within each occurrence, from one row per occurrence and node, as structs ``x`` and ``y`` and their ids."""
-    pairs = pack(members, [OCCURRENCE], NODE, {MEMBERS: F.struct(NODE, carried)}).pairs()
-    return pairs.withColumns({X: F.col("x")[NODE], Y: F.col("y")[NODE]})
+def _pairs_with(members: DataFrame, carried: str, will_be_sorted: bool = False) -> DataFrame:
+    """Pairs within each occurrence, from one row per occurrence and node, as structs ``x`` and ``y`` and their ids.
+
+    Pairs that ``will_be_sorted``, as Spark does to find a median, all stay in memory, and so come in smaller tasks.
+    """
+    baskets = pack(members, [OCCURRENCE], NODE, {MEMBERS: F.struct(NODE, carried)})
+    if will_be_sorted:
+        baskets = baskets.stored().sized_for_sorting()
+    return baskets.pairs().withColumns({X: F.col("x")[NODE], Y: F.col("y")[NODE]})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.hashing import bucket, every_bucket
 from pairloom.operators.skew import BLOCK, BLOCKS, size_up
-from pairloom.workspace import materialize, task_count
+from pairloom.workspace import materialize, sort_tasks, task_count
 
 MEMBERS = "members"
 BLOCK_SIZE = 1024
@@ -55,6 +55,11 @@ class Baskets:
         tasks = task_count(blocks.sparkSession, pairs or 0, PAIRS_PER_TASK)
         return replace(self, blocks=blocks, any_split=(most or 1) > 1, tasks=tasks)
 
+    def sized_for_sorting(self) -> "Baskets":
+        """These baskets in as many tasks as it takes to hold their pairs in memory. Counting those reads them once."""
+        pairs = self.blocks.agg(F.sum(F.size(MEMBERS) ** 2 * F.col(BLOCKS) / 2)).first()[0]
+        return replace(self, tasks=sort_tasks(self.blocks.sparkSession, pairs or 0))
+
     def groups(self) -> DataFrame:
         """One row per group."""
         whole = self.blocks.where(F.col(BLOCKS) == 1).select(self.group)
